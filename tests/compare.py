@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import importlib
+import inspect
 import math
+from collections.abc import Callable, Mapping
+from functools import partial
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from wardlight.session import concurrently
 from wardlight.sources.schemas import TABLES
 
 
@@ -56,3 +62,28 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     result = run_sql(sql, data_dir)
     assert frame.columns == [column[0] for column in result.description]
     assert_same_rows(frame, result.fetchall())
+
+
+def differences_from_sql(spark: SparkSession, cases: Mapping[str, tuple[Callable, str]], data_dir: str) -> dict:
+    """Run (query, SQL) pairs side by side, and return each one's failure or None."""
+
+    def failure(query: Callable, sql: str) -> Exception | None:
+        try:
+            assert_matches_sql(query(spark, data_dir), sql, data_dir)
+        except Exception as error:
+            return error
+        return None
+
+    outcomes = concurrently(spark, [partial(failure, *case) for case in cases.values()], limit=6)
+    return dict(zip(cases, outcomes, strict=True))
+
+
+def cases_of(*modules: ModuleType) -> dict[str, tuple[Callable, str]]:
+    """The queries of some modules, each with the like-named constant of the module's `_sql` sibling."""
+    cases = {}
+    for module in modules:
+        statements = vars(importlib.import_module(f"{module.__name__}_sql"))
+        for name, query in inspect.getmembers(module, inspect.isfunction):
+            if query.__module__ == module.__name__ and name.upper() in statements:
+                cases[name] = (query, statements[name.upper()])
+    return cases

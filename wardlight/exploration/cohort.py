@@ -25,6 +25,7 @@ PERCENTILES = (1, 25, 50, 75, 99)
 # A sketched quantile is off by at most one in this many ranks.
 _SKETCH_ACCURACY = 5_000
 
+_DISTRIBUTION = ("value_count", "null_count", "value_mean", "value_std", "value_min", "p25", "p50", "p75", "value_max")
 _DAYS = {
     "age": calendar_days("date_of_birth", "admission_date"),
     "stay": calendar_days("admission_date", "discharge_date"),
@@ -44,7 +45,8 @@ def cohort_profile(records: Records) -> DataFrame:
             n_active="count_if(discharge_date IS NULL)",
         )
     )
-    described = statistics.describe(melt(records.residents, [], "measure", "days", _DAYS), ["measure"], "days", discrete=True)
+    days = melt(records.residents, [], "measure", "days", _DAYS)
+    described = statistics.describe(days, ["measure"], "days", discrete=True)
     reported = {"mean": "value_mean", "std": "value_std", "min": "value_min", "median": "p50", "max": "value_max"}
     spreads = described.selectExpr(
         *(
@@ -64,14 +66,13 @@ def cohort_histograms(records: Records) -> DataFrame:
 
 
 def _readings(records: Records) -> DataFrame:
-    return records.valid("vitals").where("vital_type IS NOT NULL").selectExpr("vital_type", f"{finite('value')} AS value")
+    typed = records.valid("vitals").where("vital_type IS NOT NULL")
+    return typed.selectExpr("vital_type", f"{finite('value')} AS value")
 
 
 def vital_distributions(records: Records) -> DataFrame:
     """The unclamped distribution of each vital type, with exact quartiles."""
-    return statistics.describe(_readings(records), ["vital_type"], "value").selectExpr(
-        "vital_type", "value_count", "null_count", "value_mean", "value_std", "value_min", "p25", "p50", "p75", "value_max"
-    )
+    return statistics.describe(_readings(records), ["vital_type"], "value").selectExpr("vital_type", *_DISTRIBUTION)
 
 
 def vital_quantile_estimates(records: Records) -> DataFrame:
@@ -125,3 +126,9 @@ def mobility_scores(records: Records) -> DataFrame:
         .groupBy("resident_id")
         .agg(*named(n_responses="count(*)", mean_mobility_adl="avg(try_cast(response AS int))"))
     )
+
+
+def mobility_distribution(records: Records) -> DataFrame:
+    """One row: how the assessed residents' mobility scores are spread, with exact quartiles."""
+    described = statistics.describe(mobility_scores(records), [], "mean_mobility_adl")
+    return described.selectExpr(*_DISTRIBUTION).drop("null_count").fillna(0, ["value_count"])

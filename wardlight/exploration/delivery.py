@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from wardlight.functions.times import whole_days
@@ -47,10 +49,11 @@ LATE_ENTERED_TABLES = (
 _SKETCH_BITS = 14
 
 
-def table_profile(records: Records) -> DataFrame:
-    """Every column of every table with its type, row count and nulls."""
+def table_profile(records: Records, tables: Iterable[str] = tuple(TABLES)) -> DataFrame:
+    """Every column of the tables with its type, row count and nulls. They need no declared schema."""
     return union_all(
-        statistics.column_profile(records.raw(name)).selectExpr(f"{literal(name)} AS table_name", "*") for name in TABLES
+        statistics.column_profile(records.raw(name)).selectExpr(f"{literal(name)} AS table_name", "*")
+        for name in tables
     )
 
 

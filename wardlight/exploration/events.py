@@ -28,7 +28,7 @@ NO_POSITIVES = 9999
 
 @dataclass(frozen=True)
 class StudyPeriod:
-    """A closed range of time, and the round lengths that its rates are quoted for."""
+    """A closed range of time, and the nominal lengths that its rates are quoted for."""
 
     first: datetime = HISTORY_START
     last: datetime = datetime(2025, 1, 31)
@@ -61,6 +61,22 @@ def event_prevalence(records: Records) -> DataFrame:
     return with_all_groups(summary, listed, zero=["n_events", "n_affected"])
 
 
+def transfer_profile(records: Records) -> DataFrame:
+    """One row: how many hospital transfers are unplanned or emergencies, and over what dates."""
+    counts = records.raw("hospital_transfers").agg(
+        *named(
+            n_transfers="count(*)",
+            n_residents="count(DISTINCT resident_id)",
+            first_time="min(effective_date)",
+            last_time="max(effective_date)",
+            n_unplanned=f"count_if({UNPLANNED})",
+            n_emergency="count_if(emergency_flag)",
+        )
+    )
+    shares = (f"try_divide(n_{kind}, n_transfers) AS {kind}_share" for kind in ("unplanned", "emergency"))
+    return counts.selectExpr("*", *shares)
+
+
 def monthly_incidents(records: Records, since: datetime = TREND_START) -> DataFrame:
     """Incidents per calendar month of occurrence; a month without any has no row."""
     recent = records.valid("incidents").where(f"occurred_at >= {literal(since)}")
@@ -69,11 +85,11 @@ def monthly_incidents(records: Records, since: datetime = TREND_START) -> DataFr
 
 def label_feasibility(records: Records, period: StudyPeriod = StudyPeriod()) -> DataFrame:
     """A rough class balance per target: its events against the resident-months of the period."""
-    active = records.residents.where(
-        f"admission_date <= {literal(period.last)} AND (discharge_date IS NULL OR discharge_date >= {literal(period.first)})"
-    ).count()
+    stayed = f"(discharge_date IS NULL OR discharge_date >= {literal(period.first)})"
+    active = records.residents.where(f"admission_date <= {literal(period.last)} AND {stayed}").count()
     counts = (
-        {"event_type": literal(event), "n_events": f"count_if({equals('event_type', event)})"} for event in MODELLED_EVENTS
+        {"event_type": literal(event), "n_events": f"count_if({equals('event_type', event)})"}
+        for event in MODELLED_EVENTS
     )
     months = f"{active * period.months}L"
     imbalance = f"coalesce(bigint(bround(try_divide({months} - n_events, n_events))), {NO_POSITIVES})"
@@ -127,10 +143,10 @@ def transfer_admission_overlap(records: Records, days: int = EPISODE_DAYS) -> Da
 def incident_outcomes(records: Records, days: int = EPISODE_DAYS) -> DataFrame:
     """Each incident with its injuries and the first unplanned transfer within days after it."""
     incidents = records.valid("incidents").selectExpr("incident_id", "resident_id", "incident_type", "occurred_at")
-    transfers = records.raw("hospital_transfers").where(UNPLANNED).selectExpr("resident_id", "effective_date", "transfer_id")
-    injuries = (
-        records.raw("injuries").groupBy("incident_id").agg(*named(injuries="count(*)", later="count_if(is_post_incident)"))
-    )
+    unplanned = records.raw("hospital_transfers").where(UNPLANNED)
+    transfers = unplanned.selectExpr("resident_id", "effective_date", "transfer_id")
+    counts = named(injuries="count(*)", later="count_if(is_post_incident)")
+    injuries = records.raw("injuries").groupBy("incident_id").agg(*counts)
     followed = join_nearest(incidents, transfers, "resident_id", "occurred_at", "effective_date", days)
     return followed.join(injuries, "incident_id", "left").selectExpr(
         *incidents.columns,

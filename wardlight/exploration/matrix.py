@@ -13,7 +13,8 @@ from wardlight.operators.frames import melt, small_frame, with_all_groups
 def column_health(matrix: DataFrame, features: Sequence[str], labels: Sequence[str] = ()) -> DataFrame:
     """Nulls and mean of every feature and label; `null_rank` numbers the features from the sparsest."""
     names = [*features, *labels]
-    cells = matrix.selectExpr(f"posexplode(array({', '.join(f'double({name})' for name in names)})) AS (position, value)")
+    values = matrix.selectExpr(f"array({', '.join(f'double({name})' for name in names)}) AS cells")
+    cells = values.selectExpr("posexplode_outer(cells) AS (position, value)")
     summary = cells.groupBy("position").agg(
         *named(n_rows="count(*)", null_count="count(*) - count(value)", mean_value="avg(value)")
     )
@@ -45,7 +46,8 @@ def split_sizes(windows: DataFrame, labels: Sequence[str], splits: Sequence[str]
     sizes = long.groupBy("target", "split").agg(*named(**counts))
     if splits:
         pairs = [(label, split) for label in labels for split in splits]
-        sizes = with_all_groups(sizes, small_frame(windows.sparkSession, pairs, "target string, split string"), list(counts))
+        groups = small_frame(windows.sparkSession, pairs, "target string, split string")
+        sizes = with_all_groups(sizes, groups, zero=list(counts))
     return sizes.selectExpr("*", "try_divide(positives, n_windows) AS positive_rate")
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from wardlight.operators.tallies import Evidence, Tally, tally_residents, tally_rows, tally_windows
 from wardlight.operators.windows import WINDOW_KEY, Span, WindowGrid
 from wardlight.sources.records import Records
+from wardlight.sources.schemas import ENTERED_AT
 
 
 @dataclass(frozen=True)
@@ -61,6 +62,17 @@ class Block:
         """Per-window aggregates, other than tallies, that the features draw on."""
         return []
 
+    def as_entered(self) -> Block:
+        """The same features from only the rows that had been entered by each cutoff."""
+
+        def delayed(feature: Feature) -> Feature:
+            if not feature.tally or feature.tally.span.known_at:
+                return feature
+            span = replace(feature.tally.span, known_at=ENTERED_AT)
+            return replace(feature, tally=replace(feature.tally, span=span))
+
+        return replace(self, features=tuple(map(delayed, self.features)))
+
 
 def features_of(blocks: Iterable[Block]) -> list[Feature]:
     return [feature for block in blocks for feature in block.features]

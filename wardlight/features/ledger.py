@@ -35,7 +35,11 @@ def build_ledger(records: Records, start: datetime | None = None, end: datetime
         records.valid("hospital_transfers")
         .where(UNPLANNED)
         .selectExpr(
-            "transfer_id AS event_id", "resident_id", "facility_id", "effective_date AS event_time", "'rth' AS event_type"
+            "transfer_id AS event_id",
+            "resident_id",
+            "facility_id",
+            "effective_date AS event_time",
+            "'rth' AS event_type",
         )
     )
     costs = lookup("event_type", {event.name: event.claim_cost for event in EVENT_TYPES})

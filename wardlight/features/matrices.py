@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -54,6 +54,10 @@ class Matrix:
     def tables(self) -> list[str]:
         return tables_of((*self.labels, *self.blocks))
 
+    def as_entered(self) -> Matrix:
+        """The same labels, with each feature as a daily run would have seen it: without late entries."""
+        return replace(self, blocks=tuple(block.as_entered() for block in self.blocks))
+
     def grid(self, records: Records) -> WindowGrid:
         return WindowGrid.over_stays(records.residents, self.start, self.end, self.days, self.require_admission)
 
@@ -138,6 +142,9 @@ def conform(batch: DataFrame, schema: StructType) -> DataFrame:
 
 def pack(table: DataFrame, blocks: Sequence[Block]) -> DataFrame:
     """A narrow view of a flat feature table: each block but age and tenure becomes one array."""
-    owner = {name: block for block in blocks if block != history.DEMOGRAPHICS for name in names_of([block])}
-    arrays = {block.name: f"array({', '.join(names_of([block]))}) AS {block.name}" for block in blocks}
-    return table.selectExpr(*dict.fromkeys(arrays[owner[name].name] if name in owner else name for name in table.columns))
+    array_of = {}
+    for block in blocks:
+        if block != history.DEMOGRAPHICS:
+            names = names_of([block])
+            array_of |= dict.fromkeys(names, f"array({', '.join(names)}) AS {block.name}")
+    return table.selectExpr(*dict.fromkeys(array_of.get(name, name) for name in table.columns))

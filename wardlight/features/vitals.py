@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from wardlight.functions.values import clamp, equals, finite, is_in
 from wardlight.operators.rolling import rolling_stats
 from wardlight.operators.windows import SLOT, WINDOW_KEY, WindowGrid
 from wardlight.sources.records import Records
+from wardlight.sources.schemas import ENTERED_AT
 
 # The vital types that become features, each with its clinically possible range.
 CLINICAL_RANGES = {
@@ -50,8 +51,11 @@ def clamp_readings(vitals: DataFrame, clamped: Sequence[str] = VITAL_TYPES) -> D
     )
 
 
-def _stats_by_type(grid: WindowGrid, vitals: DataFrame, clamped: Sequence[str]) -> DataFrame:
-    return rolling_stats(grid, clamp_readings(vitals, clamped), "vital_type", "measured_at", "value", LOOKBACKS)
+def _stats_by_type(
+    grid: WindowGrid, vitals: DataFrame, clamped: Sequence[str], known_at: str | None = None
+) -> DataFrame:
+    readings = clamp_readings(vitals, clamped)
+    return rolling_stats(grid, readings, "vital_type", "measured_at", "value", LOOKBACKS, known_at)
 
 
 def long_vital_stats(grid: WindowGrid, vitals: DataFrame, clamped: Sequence[str] = MODEL_CLAMPED) -> DataFrame:
@@ -78,9 +82,13 @@ class VitalsBlock(Block):
     """Features drawn from rolling statistics: each type's statistics are attached as one column."""
 
     clamped: tuple[str, ...] = MODEL_CLAMPED
+    known_at: str | None = None
+
+    def as_entered(self) -> Block:
+        return replace(self, known_at=ENTERED_AT)
 
     def attachments(self, records: Records, grid: WindowGrid) -> list[DataFrame]:
-        stats = _stats_by_type(grid, self.rows(records), self.clamped)
+        stats = _stats_by_type(grid, self.rows(records), self.clamped, self.known_at)
         by_type = (f"if({equals('vital_type', kind)}, stats, NULL) AS {_slug(kind)}" for kind in VITAL_TYPES)
         return [stats.selectExpr(*SLOT, *by_type)]
 

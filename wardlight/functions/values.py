@@ -10,6 +10,9 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The brace is escaped because Spark would expand ${...} even inside a string.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "{": r"\{"})
+
 
 def literal(value: object) -> str:
     """A Python value as a SQL literal. Floats are doubles and datetimes have no zone."""
@@ -27,7 +30,7 @@ def literal(value: object) -> str:
         case date():
             return f"DATE '{value.isoformat()}'"
         case str():
-            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            return f"'{value.translate(_ESCAPES)}'"
     raise TypeError(f"no SQL literal for {type(value).__name__}")
 
 

@@ -65,7 +65,8 @@ class Sigmoid:
                 array_to_vector(stretched).alias("features"),
                 *named(label=f"(pos * {literal(hit)} + neg * {literal(miss)}) / (pos + neg)", weight="pos + neg"),
             )
-            fitted = GeneralizedLinearRegression(family="binomial", weightCol="weight", tol=1e-7, maxIter=100).fit(targets)
+            solver = GeneralizedLinearRegression(family="binomial", weightCol="weight", tol=1e-6, maxIter=100)
+            fitted = solver.fit(targets)
         finally:
             counts.unpersist()
         slope = float(fitted.coefficients[0]) / (high - low)

@@ -9,61 +9,55 @@ from pyspark.sql import DataFrame
 
 from wardlight.models.calibration import Sigmoid
 from wardlight.models.risk_model import RiskModel, SigmoidEnsemble
-from wardlight.models.search import Search, Trial
 from wardlight.models.trees import TrainingSet, Trees, TreeSettings, fit_trees
-from wardlight.operators.folds import EVERYTHING, Fold, FoldSize, deal_folds, fold_sizes
+from wardlight.models.validation import FoldedTask
+from wardlight.operators.folds import EVERYTHING, FoldSize, deal_folds, fold_sizes
 from wardlight.operators.frames import union_all
 from wardlight.session import concurrently
 from wardlight.sources.scratch import checkpoint
 
-RESIDENT_SETTINGS = TreeSettings(n_trees=6, learning_rate=0.5, depth=4, column_fraction=0.6, min_leaf_rows=40)
 OUTER_FOLDS = 5
 INNER_FOLDS = 3
 
+Member = tuple[Trees, Sigmoid]
+
 
 def fit_uncalibrated(dataset: DataFrame, features: Sequence[str], target: str, settings: TreeSettings) -> RiskModel:
     """Trees on all residents of a stored dataset."""
-    training = TrainingSet.of(dataset, features, ["resident_id"], [target])
-    rows = training.labelled(target)
-    return RiskModel(training.encoding, fit_trees(rows, *fold_sizes(rows, [EVERYTHING]), settings))
+    task = FoldedTask(TrainingSet.of(dataset, features, ["resident_id"], [target]), target)
+    (everyone,) = fold_sizes(task.rows, [EVERYTHING])
+    return RiskModel(task.encoding, fit_trees(task.rows, everyone, settings))
 
 
-class ResidentTask:
+class ResidentTask(FoldedTask):
     """Predicting a 0/1 target of a dataset with one row per resident.
 
     Residents are dealt once into 15 class-balanced hands. As 5 and 3 share no factor, a hand's
     remainder by 5 is an outer fold, and its remainder by 3 splits the other residents evenly again.
     """
 
+    default_settings = TreeSettings(n_trees=6, learning_rate=0.5, depth=4, column_fraction=0.6, min_leaf_rows=40)
+
     def __init__(self, dataset: DataFrame, features: Sequence[str], target: str):
         dealt = deal_folds(dataset, "resident_id", target, OUTER_FOLDS * INNER_FOLDS).withColumnRenamed("fold", "_hand")
-        training = TrainingSet.of(dealt, features, ["resident_id"], ["_hand", target])
-        self.encoding = training.encoding
-        self.rows = training.labelled(target)
-        self.target = target
-
+        super().__init__(TrainingSet.of(dealt, features, ["resident_id"], ["_hand", target]), target)
         outer = [EVERYTHING.split(f"_hand % {OUTER_FOLDS}", number) for number in range(OUTER_FOLDS)]
         inner = [fold.split(f"_hand % {INNER_FOLDS}", number) for fold in outer for number in range(INNER_FOLDS)]
-        self.everyone, *sizes = fold_sizes(self.rows, [EVERYTHING, *outer, *inner])
-        self.folds, self._inner_folds = sizes[:OUTER_FOLDS], sizes[OUTER_FOLDS:]
-
-    def search(self, search: Search) -> list[Trial]:
-        return search.run(self.rows, self.folds)
-
-    def _fit_member(self, size: FoldSize, settings: TreeSettings) -> tuple[Trees, Sigmoid]:
-        trees = fit_trees(self.rows, size, settings)
-        return trees, Sigmoid.fit(trees.score(self.rows.where(size.fold.tests)))
-
-    def _fit_members(self, folds: Sequence[FoldSize], settings: TreeSettings) -> tuple[RiskModel, list]:
-        jobs = [partial(self._fit_member, size, settings) for size in (*self.folds, *folds)]
-        trees, *members = concurrently(
-            self.rows.sparkSession, [partial(fit_trees, self.rows, self.everyone, settings), *jobs]
-        )
-        return RiskModel(self.encoding, trees, SigmoidEnsemble(tuple(members[:OUTER_FOLDS]))), members[OUTER_FOLDS:]
+        self.everyone, *sizes = fold_sizes(self._labels, [EVERYTHING, *outer, *inner])
+        self.validation_folds = self.search_folds = sizes[:OUTER_FOLDS]
+        self.inner_folds = sizes[OUTER_FOLDS:]
+
+    @property
+    def sizes(self) -> dict:
+        return {
+            "n_residents": self.everyone.train_size,
+            "n_features": len(self.encoding.features),
+            "positive_rate": self.everyone.train_rate,
+        }
 
     def fit(self, settings: TreeSettings) -> RiskModel:
         """Trees on everyone, and an ensemble of the fold models, each calibrated on its test fold."""
-        return self._fit_members([], settings)[0]
+        return self._fit(settings, [])[0]
 
     def fit_and_validate(self, settings: TreeSettings) -> tuple[RiskModel, DataFrame]:
         """`fit`, and every resident's raw and calibrated probability from models that never saw them.
@@ -71,12 +65,24 @@ class ResidentTask:
         The raw one comes from the ensemble's own fold model. The calibrated one needs inner folds,
         because a sigmoid must not be judged on the rows that it was fitted on.
         """
-        model, inner = self._fit_members(self._inner_folds, settings)
+        model, inner = self._fit(settings, self.inner_folds)
         predictions = []
-        for number, (size, (trees, _)) in enumerate(zip(self.folds, model.calibration.members, strict=True)):
+        for number, (trees, _) in enumerate(model.calibration.members):
             nested = SigmoidEnsemble(tuple(inner[number * INNER_FOLDS : (number + 1) * INNER_FOLDS]))
-            scored = RiskModel(self.encoding, trees, nested).predict_encoded(self.rows.where(size.fold.tests))
+            unseen = self.rows.where(self.validation_folds[number].fold.tests)
+            scored = RiskModel(self.encoding, trees, nested).predict_encoded(unseen)
             predictions.append(
                 scored.selectExpr("resident_id", f"{number} AS fold", "label", "raw_probability", "probability")
             )
         return model, checkpoint(union_all(predictions))
+
+    def _fit(self, settings: TreeSettings, further: Sequence[FoldSize]) -> tuple[RiskModel, list[Member]]:
+        """The model, and a calibrated classifier for each further fold, all fitted side by side."""
+        jobs = [partial(fit_trees, self.rows, self.everyone, settings)]
+        jobs += [partial(self._fit_member, size, settings) for size in (*self.validation_folds, *further)]
+        trees, *members = concurrently(self.rows.sparkSession, jobs)
+        return RiskModel(self.encoding, trees, SigmoidEnsemble(tuple(members[:OUTER_FOLDS]))), members[OUTER_FOLDS:]
+
+    def _fit_member(self, size: FoldSize, settings: TreeSettings) -> Member:
+        trees = fit_trees(self.rows, size, settings)
+        return trees, Sigmoid.fit(trees.score(self.rows.where(size.fold.tests)))

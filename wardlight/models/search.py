@@ -27,12 +27,12 @@ LEAF_ROWS = (1, 100)
 class Search:
     """How many settings to try, and how many trees each gets.
 
-    A search runs about trials x folds x trees x depth Spark jobs. The fewer the trees, the more it
-    favours high learning rates.
+    A search runs about trials x folds x trees x depth Spark jobs. The searched learning rates are low,
+    so with few trees no trial converges and the search mostly ranks them by learning rate.
     """
 
     trials: int = 10
-    n_trees: int = 5
+    n_trees: int = 100
     seed: int = SEED
 
     def __post_init__(self) -> None:

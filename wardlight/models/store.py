@@ -58,7 +58,8 @@ class ModelStore:
             "isotonic": "isotonic" in parts,
         }
         with self._versions(target, phase).create("model") as version:
-            concurrently(self.spark, [partial(part.save, files.join(version.path, name)) for name, part in parts.items()])
+            saves = [partial(part.save, files.join(version.path, name)) for name, part in parts.items()]
+            concurrently(self.spark, saves)
             files.write_json(self.spark, files.join(version.path, _CARD), card)
         return version.number
 

@@ -34,13 +34,13 @@ _FIT_SLOTS = threading.BoundedSemaphore(CONCURRENT_JOBS)
 class TreeSettings:
     """The size and pace of a boosted ensemble.
 
-    Spark boosts with plain gradient steps, which are small when events are rare. The defaults
-    therefore take few, large steps.
+    Spark boosts with plain gradient steps, which are small when events are rare, and runs a job per
+    tree level. The defaults therefore take few, large steps; more data can support more and deeper trees.
     """
 
     n_trees: int = 8
-    learning_rate: float = 0.8
-    depth: int = 3
+    learning_rate: float = 1.0
+    depth: int = 2
     row_fraction: float = 1.0
     column_fraction: float = 1.0
     min_leaf_rows: int = 50
@@ -91,9 +91,10 @@ class Encoding:
 
 @dataclass(frozen=True, eq=False)
 class TrainingSet:
-    """Encoded rows, stored once for all the folds and trials that read them."""
+    """Encoded `rows`, stored once for all folds and trials, and their `outline` without the features."""
 
     rows: DataFrame
+    outline: DataFrame
     encoding: Encoding
 
     @classmethod
@@ -106,7 +107,7 @@ class TrainingSet:
         dense = frame.select(*key, *keep, encoding.vector(frame, "_dense"))
         sparse = VectorAssembler(inputCols=["_dense"], outputCol=VECTOR).transform(dense)
         placed = sparse.drop("_dense").withMetadata(VECTOR, {}).repartition(_task_count(frame), *key)
-        return cls(checkpoint(placed.sortWithinPartitions(*key)), encoding)
+        return cls(checkpoint(placed.sortWithinPartitions(*key)), frame.selectExpr(*key, *keep), encoding)
 
     def labelled(self, target: str) -> DataFrame:
         return self.rows.withColumnRenamed(target, "label")

@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
-from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from wardlight.functions.values import is_in
 from wardlight.models.calibration import Isotonic
 from wardlight.models.risk_model import RiskModel
-from wardlight.models.search import Search, Trial
-from wardlight.models.trees import TrainingSet, Trees, TreeSettings, fit_trees
+from wardlight.models.trees import TrainingSet, TreeSettings, fit_trees
+from wardlight.models.validation import FoldedTask
 from wardlight.operators.folds import MIN_TEST_POSITIVES, Fold, FoldSize, expanding_folds, fold_sizes, held_out, matured
-from wardlight.operators.frames import union_all
 from wardlight.operators.windows import WINDOW_KEY
-from wardlight.session import concurrently
 from wardlight.sources.scratch import checkpoint
 
 
@@ -25,73 +23,58 @@ def window_training_set(matrix: DataFrame, features: Sequence[str], targets: Seq
     return TrainingSet.of(matrix, features, WINDOW_KEY, ["window_end", *targets])
 
 
-class WindowTask:
+class WindowTask(FoldedTask):
     """Predicting one target from the windows that have matured by `cutoff`; later ones are the holdout.
 
     Each fold tests the windows that start within `days` of its boundary, one for every resident present.
+
+    Attributes:
+        holdout: all matured windows against those that start at or after the cutoff.
+        search_folds: the folds that train on both classes and have something to test.
+        validation_folds: those of them with enough positives for metrics of their own.
+        calibration_folds: the usable folds when only matured windows are tested, so that no label
+            from the holdout period reaches the calibrator.
     """
 
+    default_settings = TreeSettings()
+
     def __init__(self, training: TrainingSet, target: str, cutoff: datetime, days: int):
-        self.encoding = training.encoding
-        self.rows = training.labelled(target)
-        self.target = target
+        super().__init__(training, target)
         self.cutoff = cutoff
-        self.days = days
-
-    @cached_property
-    def _sizes(self) -> tuple[FoldSize, list[FoldSize], list[FoldSize]]:
-        folds = expanding_folds(self.rows, self.cutoff, self.days)
-        matured_only = [fold.testing_only(matured(self.cutoff)) for fold in folds]
-        holdout = Fold(len(folds), matured(self.cutoff), held_out(self.cutoff), self.cutoff)
-        *sizes, holdout_size = fold_sizes(self.rows, [*folds, *matured_only, holdout])
-        return holdout_size, sizes[: len(folds)], sizes[len(folds) :]
-
-    @property
-    def holdout(self) -> FoldSize:
-        """All matured windows against the holdout."""
-        return self._sizes[0]
-
-    @property
-    def usable_folds(self) -> list[FoldSize]:
-        return [size for size in self._sizes[1] if size.is_usable]
-
-    @property
-    def validation_folds(self) -> list[FoldSize]:
-        """The folds with enough positives for their own metrics."""
-        return [size for size in self.usable_folds if size.test_positives >= MIN_TEST_POSITIVES]
+        folds = expanding_folds(self._labels, cutoff, days)
+        mature = [replace(fold, tests=f"{fold.tests} AND {matured(cutoff)}") for fold in folds]
+        final = Fold(len(folds), matured(cutoff), held_out(cutoff), cutoff)
+        *sizes, self.holdout = fold_sizes(self._labels, [*folds, *mature, final])
+        self.search_folds = [size for size in sizes[: len(folds)] if size.is_usable]
+        self.validation_folds = [size for size in self.search_folds if size.test_positives >= MIN_TEST_POSITIVES]
+        self.calibration_folds = [size for size in sizes[len(folds) :] if size.is_usable]
 
     @property
-    def calibration_folds(self) -> list[FoldSize]:
-        """The usable folds, testing matured windows only so that no holdout label is involved."""
-        return [size for size in self._sizes[2] if size.is_usable]
+    def sizes(self) -> dict:
+        """How many windows train, calibrate and test the model, and their positive rates."""
+        calibration_size = sum(size.test_size for size in self.calibration_folds)
+        calibration_positives = sum(size.test_positives for size in self.calibration_folds)
+        return {
+            "label_cutoff": self.cutoff.date(),
+            "n_features": len(self.encoding.features),
+            "train_size": self.holdout.train_size,
+            "train_positive_rate": self.holdout.train_rate,
+            "calibration_folds": len(self.calibration_folds),
+            "calibration_size": calibration_size,
+            "calibration_positive_rate": calibration_positives / calibration_size if calibration_size else None,
+            "holdout_size": self.holdout.test_size,
+            "holdout_positive_rate": self.holdout.test_rate,
+        }
 
     def check_trainable(self) -> None:
         """Fail unless there are matured windows, and both classes among those that calibrate."""
         if not self.holdout.train_size:
             raise ValueError(f"no window of {self.target} has matured by {self.cutoff:%Y-%m-%d}")
-        folds = self.calibration_folds
-        if not 0 < sum(size.test_positives for size in folds) < sum(size.test_size for size in folds):
+        if self.sizes["calibration_positive_rate"] in (None, 0, 1):
             raise ValueError(f"cannot calibrate {self.target}: its out-of-fold windows are absent or of one class")
 
-    def search(self, search: Search) -> list[Trial]:
-        return search.run(self.rows, self.usable_folds)
-
-    def fit_folds(self, folds: Sequence[FoldSize], settings: TreeSettings) -> dict[int, Trees]:
-        """Fit each fold number once, the largest first so that none is left running alone."""
-        distinct = {size.fold.number: size for size in sorted(folds, key=lambda size: -size.train_size)}
-        fits = [partial(fit_trees, self.rows, size, settings) for size in distinct.values()]
-        return dict(zip(distinct, concurrently(self.rows.sparkSession, fits), strict=True))
-
-    def out_of_fold(self, folds: Sequence[FoldSize], fitted: dict[int, Trees]) -> DataFrame:
-        """Each fold's test windows with their `fold`, `boundary`, `label` and that fold's `score`."""
-        tested = [(size.fold, fitted[size.fold.number]) for size in folds]
-        nothing = (Fold(0, "false", "false", self.cutoff), Trees(constant=0.0))
-        return union_all(
-            trees.score(self.rows.where(fold.tests)).selectExpr(*WINDOW_KEY, "window_end", *fold.columns, "label", "score")
-            for fold, trees in tested or [nothing]
-        )
-
     def fit_uncalibrated(self, settings: TreeSettings) -> RiskModel:
+        """Trees on all matured windows."""
         return RiskModel(self.encoding, fit_trees(self.rows, self.holdout, settings))
 
     def fit(self, settings: TreeSettings) -> RiskModel:
@@ -104,6 +87,7 @@ class WindowTask:
 
     def _fit(self, settings: TreeSettings, validated: Sequence[FoldSize]) -> tuple[RiskModel, DataFrame]:
         self.check_trainable()
+        # A validation fold tests all that its calibration twin does, so it stands in for both.
         folds = list({size.fold.number: size for size in (*self.calibration_folds, *validated)}.values())
         fitted = self.fit_folds([self.holdout, *folds], settings)
         predictions = checkpoint(self.out_of_fold(folds, fitted))

@@ -125,6 +125,8 @@ class Backtest:
         )
         names = ", ".join(literal(policy.name) for policy in self.policies)
         actual = total_by_type(self.period.events(self.ledger)).selectExpr(f"explode(array({names})) AS policy", "*")
+        effectiveness = literal(float(self.assumptions.effectiveness))
+        # The broadcast side has one row per policy and event type.
         return (
             actual.join(F.broadcast(captured), ["policy", "event_type"], "left")
             .fillna(0)
@@ -132,7 +134,7 @@ class Backtest:
                 "*",
                 f"{ratio_or_zero('captured_events', 'actual_events')} AS event_capture_rate",
                 f"{ratio_or_zero('captured_claim_cost', 'actual_claim_cost')} AS claim_cost_capture_rate",
-                f"captured_claim_cost * {literal(float(self.assumptions.effectiveness))} AS estimated_avoided_claim_cost",
+                f"captured_claim_cost * {effectiveness} AS estimated_avoided_claim_cost",
             )
         )
 
@@ -154,13 +156,14 @@ class Backtest:
         rows = [(float(rate), name, alert_set.name) for rate, name, alert_set in self._scenarios]
         scenarios = small_frame(spark, rows, "effectiveness double, name string, policy string")
         actual = self.period.events(self.ledger).selectExpr("count(*)", "coalesce(sum(claim_cost), 0D)").first()
+        # The broadcast side has one row per alert set.
         complete = scenarios.join(F.broadcast(figures), "policy", "left").fillna(0)
-        return checkpoint(self._with_returns(complete, *actual))
+        return checkpoint(self._with_returns(complete.repartition(1), *actual))
 
     def _with_returns(self, figures: DataFrame, actual_events: int, actual_cost: float) -> DataFrame:
         avoided = "captured_claim_cost * effectiveness"
         spent = f"alerts * {literal(float(self.assumptions.review_cost))}"
-        return figures.coalesce(1).selectExpr(
+        return figures.selectExpr(
             "int(round(effectiveness * 100)) AS effectiveness_pct",
             "name AS policy",
             f"{self.period.windows}L AS scored_windows",
@@ -201,4 +204,4 @@ def policy_by_label(by_type: DataFrame, policy: Policy) -> DataFrame:
     """One policy's captures per event type with its display `event_label`, highest actual cost first."""
     labels = lookup("event_type", {event.name: event.label for event in EVENT_TYPES})
     chosen = by_type.where(equals("policy", policy.name)).selectExpr(f"{labels} AS event_label", "*")
-    return chosen.coalesce(1).sortWithinPartitions(F.desc("actual_claim_cost"), "event_type")
+    return chosen.orderBy(F.desc("actual_claim_cost"), "event_type")

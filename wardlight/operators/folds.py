@@ -37,7 +37,7 @@ def purged_split(cutoff: datetime) -> str:
 
 def date_split(test_start: datetime, holdout_start: datetime) -> str:
     """`train`, `test` or `holdout` by window start alone, keeping the windows that straddle a date."""
-    return f"CASE WHEN {held_out(holdout_start)} THEN 'holdout' WHEN {held_out(test_start)} THEN 'test' ELSE 'train' END"
+    return f"if({held_out(holdout_start)}, 'holdout', if({held_out(test_start)}, 'test', 'train'))"
 
 
 @dataclass(frozen=True)
@@ -53,15 +53,13 @@ class Fold:
     def columns(self) -> tuple[str, str]:
         return f"{self.number} AS fold", f"date({literal(self.boundary)}) AS boundary"
 
-    def testing_only(self, condition: str) -> Fold:
-        return replace(self, tests=f"{self.tests} AND {condition}")
-
     def split(self, assignment: str, number: int) -> Fold:
         """A fold within the training rows, which tests those assigned to `number`."""
         return Fold(number, f"{self.trains} AND {assignment} != {number}", f"{self.trains} AND {assignment} = {number}")
 
 
-EVERYTHING = Fold(0, "true", "false")
+EVERYTHING = Fold(0, trains="true", tests="false")
+NOTHING = Fold(0, trains="false", tests="false")
 
 
 @dataclass(frozen=True)
@@ -113,7 +111,7 @@ def fold_roles(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
     roles = ", ".join(
         f"""struct({', '.join(fold.columns)},
                    CASE WHEN {fold.trains} THEN 'train' WHEN {fold.tests} THEN 'test' END AS role)"""
-        for fold in folds or [Fold(0, "false", "false")]
+        for fold in folds or [NOTHING]
     )
     return rows.selectExpr(f"inline(array({roles}))", "*").where("role IS NOT NULL")
 
@@ -131,11 +129,11 @@ def fold_sizes(rows: DataFrame, folds: Sequence[Fold]) -> list[FoldSize]:
 
 def fold_table(spark: SparkSession, sizes: Sequence[FoldSize]) -> DataFrame:
     """One row per fold with its boundary and sizes."""
-    return small_frame(
-        spark,
-        [(size.fold.number, size.fold.boundary, size.train_size, size.test_size, size.test_positives) for size in sizes],
-        "fold int, boundary date, train_size bigint, test_size bigint, test_positives bigint",
-    )
+    rows = [
+        (size.fold.number, size.fold.boundary, size.train_size, size.test_size, size.test_positives) for size in sizes
+    ]
+    schema = "fold int, boundary date, train_size bigint, test_size bigint, test_positives bigint"
+    return small_frame(spark, rows, schema)
 
 
 def deal_folds(rows: DataFrame, key: str, label: str, folds: int = 5, seed: int = SEED) -> DataFrame:

@@ -34,10 +34,13 @@ def aggregate_rows(frame: DataFrame, rows: Iterable[Mapping[str, str]]) -> DataF
     return frame.selectExpr(f"array({entries}) AS _rows").selectExpr("inline(_rows)")
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few settings or results as a local relation, whose exact size the optimizer knows."""
+def small_frame(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str) -> DataFrame:
+    """A few settings or results as a local relation, whose exact size the optimizer knows.
+
+    A row given as a mapping is read by column name, with null for what it lacks.
+    """
     fields = StructType.fromDDL(schema).fields
-    rows = list(rows)
+    rows = [[row.get(field.name) for field in fields] if isinstance(row, Mapping) else row for row in rows]
     values = ", ".join(f"({', '.join(map(literal, row))})" for row in rows or [[None] * len(fields)])
     columns = ", ".join(
         f"CAST(col{position} AS {field.dataType.simpleString()}) AS `{field.name}`"

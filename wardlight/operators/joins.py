@@ -46,14 +46,14 @@ def join_preceding(
     busy key is spread over its blocks. Marks must be sparse in time, as prediction windows are.
     """
     block = block_days * DAY
-    earliest = f"_event - {days} * {DAY}L + 1"
+    earliest = f"_event - ({days}) * {DAY}L + 1"
     reaching = events.selectExpr("*", f"{to_micros(event_time)} AS _event").selectExpr(
         "*", f"explode(sequence({floor_div(earliest, block)}, {floor_div('_event', block)})) AS _block"
     )
     placed = marks.selectExpr("*", f"{to_micros(mark_time)} AS _mark").selectExpr(
         "*", f"{floor_div('_mark', block)} AS _block"
     )
-    pairs = reaching.join(placed.hint("merge"), [key, "_block"]).where(f"_mark BETWEEN {earliest} AND _event")
+    pairs = reaching.join(placed, [key, "_block"]).where(f"_mark BETWEEN {earliest} AND _event")
     return pairs.drop("_event", "_mark", "_block")
 
 

@@ -21,6 +21,7 @@ METRICS = ("roc_auc", "pr_auc", "ks_statistic", "ks_max_threshold", "log_loss",
 POOLED = "pooled"
 FOLD_SCOPE = "concat('fold_', fold)"
 
+_PRECISION = "try_divide(pos_running, pos_running + neg_running)"
 _EPSILON = 2.0**-52
 _BOUNDED_SCORE = f"least(greatest(score, {literal(_EPSILON)}), {literal(1 - _EPSILON)})"
 
@@ -51,7 +52,7 @@ def curve_points(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "neg_running AS fp",
         "try_divide(pos_running, pos_total) AS recall",
         "try_divide(neg_running, neg_total) AS fpr",
-        "try_divide(pos_running, pos_running + neg_running) AS precision",
+        f"{_PRECISION} AS precision",
     )
     groups = table.where("points_running = 1") if by else table.sparkSession.range(0, 1, 1, 1)
     return points.union(groups.selectExpr(*by, "0L", "double(NULL)", "0L", "0L", "0D", "0D", "1D"))
@@ -70,7 +71,7 @@ def threshold_metrics(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     pairs = "(double(sum(pos)) * sum(neg))"
     ranking = {
         "roc_auc": f"sum(neg * (pos_running - pos / 2)) / {pairs}",
-        "pr_auc": f"sum(pos * (try_divide(pos_running, pos_running + neg_running) + {earlier_precision})) / 2 / sum(pos)",
+        "pr_auc": f"sum(pos * ({_PRECISION} + {earlier_precision}) / 2) / sum(pos)",
         "ks_statistic": f"double(max(abs(gap))) / {pairs}",
         "ks_max_threshold": "max_by(score, struct(gap, score))",
     }

@@ -12,7 +12,13 @@ from wardlight.operators.windows import SLOT, WindowGrid, last_days
 
 
 def rolling_stats(
-    grid: WindowGrid, readings: DataFrame, kind: str, time: str, value: str, lookbacks: Sequence[int]
+    grid: WindowGrid,
+    readings: DataFrame,
+    kind: str,
+    time: str,
+    value: str,
+    lookbacks: Sequence[int],
+    known_at: str | None = None,
 ) -> DataFrame:
     """One row per window (`SLOT`) and `kind` that has a reading within the longest lookback.
 
@@ -20,9 +26,9 @@ def rolling_stats(
     `std`, `min` and `max` of the non-null values, or null if that lookback holds no reading at all.
 
     All lookbacks share one pass and one aggregate, which is combined before it is shuffled. The
-    readings may be a stream.
+    readings may be a stream. With `known_at`, a reading counts only once it has been entered.
     """
-    matched = grid.match(readings.selectExpr("resident_id", kind, time, value), last_days(max(lookbacks), time))
+    matched = grid.match(readings, last_days(max(lookbacks), time, known_at=known_at))
     entries = []
     for days in lookbacks:
         recent = f"_age < {days * DAY}L"

@@ -1,19 +1,20 @@
 """Counting records per window or per resident, for any number of tables and counts at once.
 
 A record that counts for a range of windows becomes a +1 where the range opens and a -1 where it
-closes. These changes are summed before each shuffle, which leaves a resident at most one row per
+closes. These changes are summed before they are shuffled, which leaves a resident at most one row per
 window and tally however many records they have. A running sum then yields every count, so the work is
 records plus windows, not their product, and wide rows first exist after the last shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from wardlight.functions.values import any_of, equals, literal, named
+from wardlight.functions.values import any_of, equals, is_in, literal, named
 from wardlight.operators.frames import union_all
 from wardlight.operators.windows import SLOT, Span, WindowGrid
 
@@ -39,122 +40,134 @@ class Evidence:
     tallies: Sequence[Tally]
 
 
-def tally_windows(
-    grid: WindowGrid, evidence: Sequence[Evidence], attachments: Sequence[DataFrame] = ()
-) -> DataFrame:
+def tally_windows(grid: WindowGrid, evidence: Sequence[Evidence], attachments: Sequence[DataFrame] = ()) -> DataFrame:
     """One row per window with its times, the carried columns and a count per tally, 0 without records.
 
     `attachments` are keyed by `SLOT` and hold a bounded number of rows per window. Their non-null
     values are merged into the window's row in the same shuffle, which saves joining them.
     """
     names = [tally.name for source in evidence for tally in source.tallies]
-    if len(set(names)) < len(names):
+    numbers = {name: number for number, name in enumerate(names)}
+    if len(numbers) < len(names):
         raise ValueError("tally names must be unique")
     if not names and not attachments:
         return grid.with_times(grid.slots())
 
     parts = [grid.slots().selectExpr("*", "true AS _exists"), *attachments]
     carried = [column for part in parts for column in part.columns if column not in SLOT]
-    numbers = {name: number for number, name in enumerate(names)}
+    merges = {column: f"any_value({column}, true)" for column in carried}
     if names:
-        parts.append(_net_changes(grid, evidence, numbers))
-    merged = (
-        union_all(parts)
-        .repartition("resident_id")
-        .groupBy(*SLOT)
-        .agg(
-            *named(**{column: f"any_value({column}, true)" for column in carried}),
-            *named(**{name: f"sum(if(_tally = {number}, _change, 0L))" for name, number in numbers.items()}),
-        )
+        parts.append(_net_changes(grid, evidence, numbers).selectExpr(*SLOT, "struct(_tally, _change) AS _entry"))
+        # A window has at most one entry per tally, and few tallies change from one window to the next.
+        merges["_changes"] = "map_from_entries(collect_list(_entry))"
+    merged = union_all(parts).repartition("resident_id").groupBy(*SLOT).agg(*named(**merges))
+
+    totals = (f"coalesce({_so_far(grid, f'_changes[{number}]')}, 0L) AS {name}" for name, number in numbers.items())
+    return grid.with_times(merged.selectExpr(*SLOT, *carried, *totals).where("_exists").drop("_exists"))
+
+
+def tally_rows(evidence: Sequence[Evidence], at: WindowGrid | None = None) -> DataFrame:
+    """One row per record and tally that it meets, at any time or `at` a single moment.
+
+    The records may be streams: rows of separate batches can be merged and totalled together.
+    """
+    if at is not None and not at.is_single_moment:
+        raise ValueError("counting per resident needs a grid whose windows all start at the same moment")
+    names = {tally.name: tally.name for source in evidence for tally in source.tallies}
+    return union_all(_matches(source, names, at, "1L AS _records") for source in evidence)
+
+
+def merge_tally_rows(rows: DataFrame) -> DataFrame:
+    """The same counts in one row per resident, tally and distinct value."""
+    return rows.groupBy("resident_id", "_tally", "_value").agg(*named(_records="sum(_records)"))
+
+
+def tally_residents(residents: DataFrame, rows: DataFrame, tallies: Sequence[Tally]) -> DataFrame:
+    """The given residents with the total of each tally's `tally_rows`, 0 without any."""
+    sums = {
+        tally.name: f"sum({'1L' if tally.distinct else '_records'}) FILTER (WHERE {equals('_tally', tally.name)})"
+        for tally in tallies
+    }
+    totals = merge_tally_rows(rows).groupBy("resident_id").agg(*named(**sums))
+    return residents.join(totals, "resident_id", "left").selectExpr(
+        *residents.columns, *(f"coalesce({name}, 0L) AS {name}" for name in sums)
     )
-    if not grid.is_single_moment:
-        so_far = "OVER (PARTITION BY resident_id, _origin ORDER BY _index ROWS UNBOUNDED PRECEDING)"
-        merged = merged.selectExpr(*SLOT, *carried, *(f"sum({name}) {so_far} AS {name}" for name in names))
-    return grid.with_times(merged.where("_exists").drop("_exists"))
 
 
-def _net_changes(grid: WindowGrid, evidence: Sequence[Evidence], numbers: dict[str, int]) -> DataFrame:
+def _so_far(grid: WindowGrid, change: str, *per: str) -> str:
+    """The sum of a change over a resident's windows up to this one."""
+    if grid.is_single_moment:
+        return change
+    run = ", ".join(["resident_id", "_origin", *per])
+    return f"sum({change}) OVER (PARTITION BY {run} ORDER BY _index ROWS UNBOUNDED PRECEDING)"
+
+
+def _net_changes(grid: WindowGrid, evidence: Sequence[Evidence], numbers: Mapping[str, int]) -> DataFrame:
     """By how much each tally differs from the resident's previous window."""
     changes = []
-    for distinct in (False, True):
-        chosen = [
-            Evidence(source.records, tallies)
-            for source in evidence
-            if (tallies := [tally for tally in source.tallies if bool(tally.distinct) == distinct])
-        ]
-        if chosen:
-            edges = _range_edges(grid, chosen, numbers)
-            changes.append(_value_edges(grid, edges) if distinct else edges.drop("_value"))
+    if plain := _only(evidence, distinct=False):
+        changes.append(_record_edges(grid, plain, numbers).drop("_value"))
+    if distinct := _only(evidence, distinct=True):
+        changes.append(_value_edges(grid, _record_edges(grid, distinct, numbers)))
     return union_all(changes).groupBy(*SLOT, "_tally").agg(*named(_change="sum(_change)")).where("_change != 0")
 
 
-def _range_edges(grid: WindowGrid, evidence: Sequence[Evidence], numbers: dict[str, int]) -> DataFrame:
-    """+1 at the first window a record counts for, and -1 after the last unless the run ends there."""
+def _only(evidence: Sequence[Evidence], distinct: bool) -> list[Evidence]:
+    chosen = (
+        Evidence(source.records, [tally for tally in source.tallies if bool(tally.distinct) == distinct])
+        for source in evidence
+    )
+    return [source for source in chosen if source.tallies]
 
-    def fields(tally: Tally) -> str:
-        since, until = grid.bounds(tally.span)
-        return f"{numbers[tally.name]} AS _tally, {since} AS _since, {until} AS _until"
 
-    spans = union_all(_per_tally(source, [fields(tally) for tally in source.tallies], grid) for source in evidence)
+def _record_edges(grid: WindowGrid, evidence: Sequence[Evidence], numbers: Mapping[str, int]) -> DataFrame:
+    """+1 at the first window a record counts for, and -1 after the last unless the run ends there."""
+    spans = []
+    for source in evidence:
+        since = _by_tally({numbers[tally.name]: grid.since(tally.span) for tally in source.tallies})
+        until = _by_tally({numbers[tally.name]: grid.until(tally.span) for tally in source.tallies})
+        spans.append(_matches(source, numbers, grid, f"{since} AS _since", f"{until} AS _until"))
     edges = "inline(array(struct(_from AS _index, 1L AS _change), struct(_to AS _index, -1L AS _change)))"
     return (
-        grid.locate(spans)
+        grid.locate(union_all(spans))
         .selectExpr("resident_id", "_origin", "_tally", "_value", "_end", edges)
         .where("_index < _end")
         .drop("_end")
     )
 
 
-def _value_edges(grid: WindowGrid, edges: DataFrame) -> DataFrame:
+def _value_edges(grid: WindowGrid, record_edges: DataFrame) -> DataFrame:
     """+1 where a value gains its first counting record and -1 where it loses its last."""
-    net = edges.groupBy(*SLOT, "_tally", "_value").agg(*named(_net="sum(_change)")).where("_net != 0")
-    so_far = "OVER (PARTITION BY resident_id, _origin, _tally, _value ORDER BY _index ROWS UNBOUNDED PRECEDING)"
-    held = "_net" if grid.is_single_moment else f"sum(_net) {so_far}"
-    return net.selectExpr("*", f"{held} AS _held").selectExpr(
-        *SLOT, "_tally", "bigint(_held > 0) - bigint(_held > _net) AS _change"
+    return (
+        record_edges.groupBy(*SLOT, "_tally", "_value")
+        .agg(*named(_net="sum(_change)"))
+        .where("_net != 0")
+        .selectExpr("*", f"{_so_far(grid, '_net', '_tally', '_value')} AS _held")
+        .selectExpr(*SLOT, "_tally", "bigint(_held > 0) - bigint(_held - _net > 0) AS _change")
     )
 
 
-def _per_tally(source: Evidence, fields: Sequence[str], grid: WindowGrid | None) -> DataFrame:
-    """One row per record and tally that it meets, with that tally's `fields` and its `_value`."""
-    timely = [grid.reaches(tally.span) if grid else "true" for tally in source.tallies]
-    entries = ", ".join(
-        f"if(({tally.where}) AND {in_time}, struct({own}, string({tally.distinct or 'NULL'}) AS _value), NULL)"
-        for tally, own, in_time in zip(source.tallies, fields, timely, strict=True)
+def _matches(source: Evidence, ids: Mapping[str, int | str], grid: WindowGrid | None, *columns: str) -> DataFrame:
+    """One row per record and tally that it meets: the tally's id as `_tally`, its `_value`, and `columns`."""
+    in_time = {tally: grid.reaches(tally.span) if grid else "true" for tally in source.tallies}
+    met = ", ".join(
+        f"if(({tally.where}) AND {in_time[tally]}, {literal(ids[tally.name])}, NULL)" for tally in source.tallies
     )
+    value = _by_tally({ids[tally.name]: f"string({tally.distinct or 'NULL'})" for tally in source.tallies})
     wanted = any_of(tally.where for tally in source.tallies)
     return (
-        source.records.where(f"resident_id IS NOT NULL AND {wanted} AND {any_of(timely)}")
-        .selectExpr("resident_id", f"inline(array({entries}))")
+        source.records.where(f"resident_id IS NOT NULL AND {wanted} AND {any_of(in_time.values())}")
+        .selectExpr("*", f"explode(array({met})) AS _tally")
         .where("_tally IS NOT NULL")
+        .selectExpr("resident_id", "_tally", f"{value} AS _value", *columns)
     )
 
 
-def tally_rows(evidence: Sequence[Evidence], at: WindowGrid | None = None) -> DataFrame:
-    """One row per record and tally that it meets, at any time or `at` a single moment.
-
-    The records may be streams: rows of separate batches can be merged and totalled together.
-    """
-    if at is not None and not at.is_single_moment:
-        raise ValueError("counting per resident needs a grid whose windows all start at the same moment")
-    return union_all(
-        _per_tally(source, [f"{literal(tally.name)} AS _tally, 1L AS _records" for tally in source.tallies], at)
-        for source in evidence
-    )
-
-
-def merge_tally_rows(rows: DataFrame) -> DataFrame:
-    """The same counts in one row per resident, tally and distinct value."""
-    return rows.groupBy("resident_id", "_tally", "_value").agg(*named(_records="sum(_records)"))
-
-
-def tally_residents(residents: DataFrame, rows: DataFrame, tallies: Sequence[Tally]) -> DataFrame:
-    """The given residents with the total of each tally's `tally_rows`, 0 without any."""
-    sums = {
-        tally.name: f"sum(if({equals('_tally', tally.name)}, {'1L' if tally.distinct else '_records'}, 0L))"
-        for tally in tallies
-    }
-    totals = merge_tally_rows(rows).groupBy("resident_id").agg(*named(**sums))
-    return residents.join(totals, "resident_id", "left").selectExpr(
-        *residents.columns, *(f"coalesce({name}, 0L) AS {name}" for name in sums)
-    )
+def _by_tally(expressions: Mapping[int | str, str]) -> str:
+    """The expression given for a row's `_tally`. Equal ones share a branch, keeping generated code small."""
+    users = defaultdict(list)
+    for tally, expression in expressions.items():
+        users[expression].append(tally)
+    *others, last = users
+    branches = " ".join(f"WHEN {is_in('_tally', users[expression])} THEN {expression}" for expression in others)
+    return f"CASE {branches} ELSE {last} END" if others else last

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.times import DAY, from_micros, plus_days, to_micros
+from wardlight.functions.times import DAY, from_micros, plus_days, to_micros, whole_days
 from wardlight.functions.values import ceil_div, floor_div, literal, named
 from wardlight.operators.joins import fits_broadcast, join_skewed
 
@@ -72,6 +72,20 @@ def next_days(days: int, time: str) -> Span:
     return Span(time, time, start_shift=1 - days * DAY, end_shift=1, outcome=True)
 
 
+def observed_stays(residents: DataFrame, start: datetime, end: datetime, require_admission: bool = True) -> DataFrame:
+    """The residents who stayed between `start` and `end`, with that part as `obs_start` and `obs_end`.
+
+    Without `require_admission`, a resident lacking an admission date is observed from `start`.
+    """
+    if require_admission:
+        residents = residents.where("admission_date IS NOT NULL")
+    return residents.selectExpr(
+        "*",
+        f"greatest(admission_date, {literal(start)}) AS obs_start",
+        f"least(discharge_date, deceased_date, {literal(end)}) AS obs_end",
+    ).where("obs_start < obs_end")
+
+
 @dataclass(frozen=True, eq=False)
 class WindowGrid:
     """Runs of evenly spaced windows.
@@ -93,16 +107,12 @@ class WindowGrid:
     def over_stays(
         cls, residents: DataFrame, start: datetime, end: datetime, days: int = 7, require_admission: bool = True
     ) -> WindowGrid:
-        """Back-to-back full windows over the part of each stay that lies between `start` and `end`.
-
-        Without `require_admission`, a resident lacking an admission date is observed from `start`.
-        """
-        if require_admission:
-            residents = residents.where("admission_date IS NOT NULL")
-        origin = to_micros(f"greatest(admission_date, {literal(start)})")
-        leaves = to_micros(f"least(discharge_date, deceased_date, {literal(end)})")
-        runs = residents.selectExpr(
-            "*", f"{origin} AS _origin", "0L AS _first", f"({leaves} - {origin}) div {days * DAY}L AS _end"
+        """Back-to-back full windows over `observed_stays`, from each resident's own start."""
+        runs = observed_stays(residents, start, end, require_admission).selectExpr(
+            "* EXCEPT (obs_start, obs_end)",
+            f"{to_micros('obs_start')} AS _origin",
+            "0L AS _first",
+            f"{whole_days('obs_start', 'obs_end')} div {days} AS _end",
         )
         return cls(runs.where("_first < _end"), start, end - timedelta(days=days), days, days)
 
@@ -177,19 +187,23 @@ class WindowGrid:
     def windows(self) -> DataFrame:
         return self.with_times(self.slots()).selectExpr(*WINDOW_COLUMNS)
 
+    def _gap(self, span: Span) -> int:
+        return 0 if span.outcome else self.embargo_days * DAY
+
     def reaches(self, span: Span) -> str:
         """A scan filter that drops records whose span misses every window of the grid."""
-        gap = timedelta(days=0 if span.outcome else self.embargo_days)
+        gap = timedelta(microseconds=self._gap(span))
         return span.touches(self.earliest - gap, self.latest - gap)
 
-    def bounds(self, span: Span) -> tuple[str, str]:
-        """SQL for `_since` and `_until`: the window starts, in microseconds, for which a record counts."""
-        gap = 0 if span.outcome else self.embargo_days * DAY
-        since = f"{to_micros(span.start)} + {span.start_shift + gap}L"
-        if span.known_at:
-            since = f"greatest({since}, {to_micros(span.known_at)} + {gap}L)"
-        until = f"{to_micros(span.end)} + {span.end_shift + gap}L" if span.end else "bigint(NULL)"
-        return since, until
+    def since(self, span: Span) -> str:
+        """SQL for `_since`: the first window start, in microseconds, for which a record counts."""
+        begun = f"{to_micros(span.start)} + {span.start_shift}L"
+        known = f"greatest({begun}, {to_micros(span.known_at)})" if span.known_at else begun
+        return f"({known} + {self._gap(span)}L)"
+
+    def until(self, span: Span) -> str:
+        """SQL for `_until`: the first window start for which it no longer does, or null."""
+        return f"({to_micros(span.end)} + {span.end_shift + self._gap(span)}L)" if span.end else "bigint(NULL)"
 
     @cached_property
     def _is_small(self) -> bool:
@@ -217,12 +231,14 @@ class WindowGrid:
     def match(self, records: DataFrame, span: Span) -> DataFrame:
         """One row per record and window that it counts for; meant for spans of a few steps.
 
-        `_age` says for how many microseconds the record has counted by then.
+        `_age` says how many microseconds before that window's cutoff the span began.
         """
-        since, until = self.bounds(span)
-        bounded = records.where(self.reaches(span)).selectExpr("*", f"{since} AS _since", f"{until} AS _until")
+        bounded = records.where(self.reaches(span)).selectExpr(
+            "*", f"{self.since(span)} AS _since", f"{self.until(span)} AS _until"
+        )
+        began = self.since(replace(span, known_at=None)) if span.known_at else "_since"
         return (
             self.locate(bounded)
             .selectExpr("*", "explode(sequence(_from, _to - 1)) AS _index")
-            .selectExpr(*records.columns, "_origin", "_index", f"_origin + _index * {self._step}L - _since AS _age")
+            .selectExpr(*records.columns, "_origin", "_index", f"_origin + _index * {self._step}L - {began} AS _age")
         )

@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame
 
 from wardlight.domain import HISTORY_END, HISTORY_START
 from wardlight.functions.times import within
-from wardlight.functions.values import literal, named
-from wardlight.operators.frames import small_frame, union_all, with_all_groups
+from wardlight.functions.values import named
+from wardlight.operators.frames import small_frame
 from wardlight.session import concurrently
 from wardlight.sources import files
 from wardlight.sources.records import Records
 from wardlight.sources.schemas import SCORING_TABLES, TABLES, UNPLANNED
 from wardlight.sources.tables import write_report, write_table
 
+_AUDIT = "source string, raw_rows bigint, excluded_rows bigint, out_of_range_rows bigint, kept_rows bigint"
+
 
 def clean_delivery(
     records: Records, output: str, start: datetime = HISTORY_START, end: datetime = HISTORY_END
@@ -26,22 +28,19 @@ def clean_delivery(
     Retracted rows, deleted tags and planned transfers are excluded, and vitals outside [start, end)
     are out of range. The remaining rows are stored unchanged, repeats included.
     """
-    records.check(SCORING_TABLES)
-    writes, verdicts = [], []
-    for name in SCORING_TABLES:
-        counts = UNPLANNED if name == "hospital_transfers" else TABLES[name].valid
+
+    def clean(name: str) -> dict:
+        valid = UNPLANNED if name == "hospital_transfers" else TABLES[name].valid
         in_range = within("measured_at", start, end) if name == "vitals" else "true"
-        raw = records.raw(name)
-        writes.append(partial(write_table, raw.where(f"{counts} AND {in_range}"), files.join(output, f"{name}.parquet")))
-        verdicts.append(
-            raw.selectExpr(f"{literal(name)} AS source", f"({counts}) IS TRUE AS counts", f"({in_range}) IS TRUE AS in_range")
+        write_table(records.raw(name).where(f"{valid} AND {in_range}"), files.join(output, f"{name}.parquet"))
+        counts = named(
+            raw_rows="count(*)",
+            excluded_rows=f"count_if(({valid}) IS NOT TRUE)",
+            out_of_range_rows=f"count_if({valid} AND ({in_range}) IS NOT TRUE)",
+            kept_rows=f"count_if({valid} AND {in_range})",
         )
-    totals = {
-        "raw_rows": "count(*)",
-        "excluded_rows": "count_if(NOT counts)",
-        "out_of_range_rows": "count_if(counts AND NOT in_range)",
-        "kept_rows": "count_if(counts AND in_range)",
-    }
-    sources = small_frame(records.spark, [(name,) for name in SCORING_TABLES], "source string")
-    audit = with_all_groups(union_all(verdicts).groupBy("source").agg(*named(**totals)), sources, zero=list(totals))
-    return concurrently(records.spark, [partial(write_report, audit, files.join(output, "audit"), "source"), *writes])[0]
+        return {"source": name, **records.raw(name).agg(*counts).first().asDict()}
+
+    records.check(SCORING_TABLES)
+    audits = concurrently(records.spark, [partial(clean, name) for name in SCORING_TABLES])
+    return write_report(small_frame(records.spark, audits, _AUDIT), files.join(output, "audit"), "source")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,10 +17,15 @@ from wardlight.sources.schemas import TABLES
 from wardlight.sources.tables import write_report, write_table
 
 
-def explore_delivery(records: Records, output: str, period: StudyPeriod = StudyPeriod()) -> DataFrame:
-    """Write one Parquet table per profile below `output`, and return an index of them."""
+def explore_delivery(
+    records: Records, output: str, period: StudyPeriod = StudyPeriod(), other_tables: Sequence[str] = ()
+) -> DataFrame:
+    """Write one Parquet table per profile below `output`, and return an index of them.
+
+    `other_tables` names exports that no job uses; their columns and nulls are profiled too.
+    """
     profiles = {
-        "columns": delivery.table_profile,
+        "columns": partial(delivery.table_profile, tables=(*TABLES, *other_tables)),
         "categories": delivery.category_counts,
         "top_lists": delivery.top_lists,
         "coverage": delivery.source_coverage,
@@ -29,7 +34,8 @@ def explore_delivery(records: Records, output: str, period: StudyPeriod = StudyP
         "cohort": cohort.cohort_profile,
         "cohort_histograms": cohort.cohort_histograms,
         "medications": cohort.medication_profile,
-        "mobility": cohort.mobility_scores,
+        "mobility": cohort.mobility_distribution,
+        "transfers": events.transfer_profile,
         "event_prevalence": events.event_prevalence,
         "monthly_incidents": events.monthly_incidents,
         "label_feasibility": partial(events.label_feasibility, period=period),

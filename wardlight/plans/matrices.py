@@ -12,10 +12,10 @@ from wardlight.domain import HISTORY_END, HISTORY_START, HOLDOUT_START, TEST_STA
 from wardlight.exploration.matrix import column_health, split_sizes
 from wardlight.features.matrices import Matrix, study
 from wardlight.functions.times import plus_days
-from wardlight.functions.values import any_of, literal, named
+from wardlight.functions.values import literal, named
 from wardlight.operators.folds import date_split
 from wardlight.operators.frames import union_all
-from wardlight.operators.windows import WINDOW_KEY
+from wardlight.operators.windows import WINDOW_KEY, WindowGrid
 from wardlight.session import concurrently
 from wardlight.sources.records import Records
 from wardlight.sources.schemas import TABLES
@@ -36,9 +36,10 @@ def build_matrix(records: Records, matrix: Matrix, matrix_path: str, feature_pat
     """
     records.check(matrix.tables)
     stored = write_table(matrix.build(records), matrix_path)
-    summary = stored.agg(*named(windows="count(*)", **{f"{label}_rate": f"avg({label})" for label in matrix.label_names}))
-    copies = [partial(write_table, stored.drop(*matrix.label_names), feature_path)] if feature_path else []
-    log.info("built the %s matrix: %s", matrix.name, concurrently(records.spark, [summary.first, *copies])[0].asDict())
+    if feature_path:
+        write_table(stored.drop(*matrix.label_names), feature_path)
+    rates = (f"avg({label}) AS {label}_rate" for label in matrix.label_names)
+    log.info("built the %s matrix: %s", matrix.name, stored.selectExpr("count(*) AS windows", *rates).first().asDict())
     return stored
 
 
@@ -74,8 +75,9 @@ def build_study_matrix(
     tagged = matrix.build(records).selectExpr("*", f"{date_split(test_start, holdout_start)} AS split")
     stored = write_table(tagged, workspace.matrix(matrix.name))
     sparsest = column_health(stored, matrix.feature_names).where(f"null_rank <= {SPARSEST_FEATURES}")
+    splits = split_sizes(stored, matrix.label_names)
     reports = [
-        partial(write_report, split_sizes(stored, matrix.label_names), workspace.report("study", "splits"), "target", "split"),
+        partial(write_report, splits, workspace.report("study", "splits"), "target", "split"),
         partial(write_report, sparsest, workspace.report("study", "sparsest_features"), "null_rank"),
     ]
     concurrently(records.spark, reports)
@@ -97,37 +99,38 @@ def refresh_matrix(
     records.check(matrix.tables)
     table = stored_matrix(records.spark, matrix_path)
     before = table.read()
-    earlier = before.selectExpr(*WINDOW_KEY, *(f"{label} AS _was_{label}" for label in matrix.label_names))
-    due = matrix.grid(records).windows().selectExpr(*WINDOW_KEY)
-
-    unmatched = checkpoint(
-        union_all([due.selectExpr("*", "1 AS _due"), before.selectExpr(*WINDOW_KEY, "-1 AS _due")])
-        .groupBy(*WINDOW_KEY)
-        .agg(*named(_due="sum(_due)"))
-        .where("_due != 0")
-    )
-    reasons = [unmatched.where("_due > 0").selectExpr("resident_id", "window_start AS _stale_from")]
-    reasons += [_affected_from(arrived, name, matrix) for name in matrix.tables if arrived.has(name)]
-    stale = union_all(reasons).groupBy("resident_id").agg(*named(_stale_from="min(_stale_from)"))
-    residents = checkpoint(records.residents.join(stale.where("_stale_from IS NOT NULL"), "resident_id"))
-    grid = matrix.grid(records.replacing({"residents": residents})).starting_from_each("_stale_from")
-
-    rebuilt, removed = matrix.build(records, grid), unmatched.where("_due < 0")
+    unmatched = checkpoint(_unmatched(matrix.grid(records).windows(), before))
+    rebuilt = matrix.build(records, _stale_windows(records, arrived, matrix, missing=unmatched.where("is_due")))
+    removed = unmatched.where("NOT is_due")
     if feature_path:
         # The matrix goes last: what is missing from it is what a restarted run recomputes.
         rebuilt = checkpoint(rebuilt)
         stored_matrix(records.spark, feature_path).upsert(rebuilt.drop(*matrix.label_names), removed)
     table.upsert(rebuilt, removed)
 
-    changed = any_of(f"{label} != _was_{label}" for label in matrix.label_names)
+    labels = f"struct({', '.join(matrix.label_names)})"
+    earlier = before.selectExpr(*WINDOW_KEY, f"{labels} AS _earlier")
     return (
         table.read()
         .join(earlier, list(WINDOW_KEY), "left")
-        .selectExpr(*before.columns, f"_was_{matrix.label_names[0]} IS NULL AS is_new", f"{changed} IS TRUE AS label_changed")
+        .selectExpr(*before.columns, "_earlier IS NULL AS is_new", f"(_earlier != {labels}) IS TRUE AS label_changed")
     )
 
 
-def _affected_from(arrived: Records, name: str, matrix: Matrix) -> DataFrame:
-    """The earliest window start that each arrived row can bear on, by label or by feature."""
-    since = literal(matrix.start) if name == "residents" else plus_days(TABLES[name].time, -matrix.days)
-    return arrived.raw(name).selectExpr("resident_id", f"{since} AS _stale_from")
+def _unmatched(due: DataFrame, stored: DataFrame) -> DataFrame:
+    """The windows that are due but not stored (`is_due`), and those stored but no longer due."""
+    wanted, held = due.selectExpr(*WINDOW_KEY, "true AS is_due"), stored.selectExpr(*WINDOW_KEY, "false AS is_due")
+    sides = wanted.union(held).groupBy(*WINDOW_KEY).agg(*named(is_due="bool_or(is_due)", sides="count(*)"))
+    return sides.where("sides = 1").drop("sides")
+
+
+def _stale_windows(records: Records, arrived: Records, matrix: Matrix, missing: DataFrame) -> WindowGrid:
+    """Each resident's windows from the first one that is missing or that an arrived row can bear on."""
+    reasons = [missing.selectExpr("resident_id", "window_start AS _stale_from")]
+    for name in filter(arrived.has, matrix.tables):
+        # A row can label the window that it falls in, and be a feature of all later ones.
+        since = literal(matrix.start) if name == "residents" else plus_days(TABLES[name].time, -matrix.days)
+        reasons.append(arrived.raw(name).selectExpr("resident_id", f"{since} AS _stale_from"))
+    stale = union_all(reasons).groupBy("resident_id").agg(*named(_stale_from="min(_stale_from)"))
+    residents = checkpoint(records.residents.join(stale.where("_stale_from IS NOT NULL"), "resident_id"))
+    return matrix.grid(records.replacing({"residents": residents})).starting_from_each("_stale_from")

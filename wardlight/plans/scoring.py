@@ -14,43 +14,31 @@ from wardlight.domain import HISTORY_START, HOLDOUT_START, Assumptions
 from wardlight.features import residents, rules
 from wardlight.features.blocks import window_features
 from wardlight.features.labels import outcome
+from wardlight.features.matrices import weekly
 from wardlight.functions.times import Day, midnight, parse_day
 from wardlight.models.risk_model import RiskModel
 from wardlight.models.store import FINAL, PHASES, PRODUCTION, ModelStore
 from wardlight.models.trees import VECTOR
 from wardlight.operators import pricing
-from wardlight.operators.alerts import COSTLIEST_FIRST, Policy, mark_alerts
+from wardlight.operators.alerts import COSTLIEST_FIRST
 from wardlight.operators.folds import held_out
 from wardlight.operators.frames import require_columns
-from wardlight.operators.ordering import ranked, sort_keys, top_rows
+from wardlight.operators.ordering import ranked, sort_keys
 from wardlight.operators.windows import WINDOW_COLUMNS, WINDOW_KEY, WindowGrid
 from wardlight.plans import training
 from wardlight.plans.matrices import build_matrices, stored_matrix
+from wardlight.plans.queues import export_top_scores
 from wardlight.plans.rule_validation import load_precisions
+from wardlight.plans.tasks import matrices_of
 from wardlight.session import concurrently
 from wardlight.sources.records import Records
 from wardlight.sources.scratch import checkpoint
-from wardlight.sources.tables import write_csv, write_report, write_table
+from wardlight.sources.tables import write_table
 from wardlight.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 TARGET_OF = {"fall": "fall_7d", "rth": "rth_7d", "wound": "wound_14d"}
-TOP_SCORES = 50
-
-_WHO_AND_COST = ("resident_id", "facility_id", "window_start", "composite_expected_cost", "expected_avoidable_cost")
-_EXPLANATION = ("top_reason", "reason_codes", "recommended_actions")
-QUEUE_COLUMNS = (
-    *_WHO_AND_COST,
-    "economic_action",
-    *_EXPLANATION,
-    "fall_probability",
-    "rth_probability",
-    "wound_probability",
-    "altercation_probability",
-    "med_error_flag",
-    "elopement_flag",
-)
 
 
 @dataclass(frozen=True)
@@ -84,7 +72,7 @@ def altercation_base_rate(records: Records, cutoff: datetime, start: datetime =
 
 def ensure_matrices(records: Records, workspace: Workspace, targets: list[str]) -> None:
     """Build the matrices of these targets over the default history, where none is stored."""
-    matrices = training.matrices_of(targets)
+    matrices = matrices_of(targets)
     absent = (each for each in matrices if not stored_matrix(records.spark, workspace.matrix(each.name)).exists())
     build_matrices(records, workspace, *absent)
 
@@ -182,7 +170,7 @@ def score_features(
     options: ScoringOptions = ScoringOptions(),
 ) -> DataFrame:
     """Score a stored feature table; store the scores, highest cost first, and a CSV of the highest."""
-    require_columns(features, (*WINDOW_COLUMNS, *training.MATRIX_OF["fall_7d"].feature_names), "features")
+    require_columns(features, (*WINDOW_COLUMNS, *weekly().feature_names), "features")
     earliest, latest = features.selectExpr("min(window_start)", "max(window_start)").first()
     if earliest is None:
         raise ValueError("there are no rows to score")
@@ -194,35 +182,23 @@ def score_features(
             lambda: checkpoint(rules.window_rules(records, grid)),
         ],
     )
-    predicted = checkpoint(scorer.predict(features).join(flags.hint("merge"), list(WINDOW_KEY), "left"))
+    predicted = checkpoint(scorer.predict(features).join(flags, list(WINDOW_KEY), "left"))
     scores = write_table(scorer.price(with_score_ids(predicted)).orderBy(*sort_keys(COSTLIEST_FIRST)), output)
     export_top_scores(scores, top_output)
     return scores
 
 
 def score_holdout(
-    records: Records, workspace: Workspace, holdout_start: Day = HOLDOUT_START, options: ScoringOptions = ScoringOptions()
+    records: Records,
+    workspace: Workspace,
+    holdout_start: Day = HOLDOUT_START,
+    options: ScoringOptions = ScoringOptions(),
+    output: str | None = None,
 ) -> DataFrame:
     """Score the weekly windows from the holdout start on, building and training whatever is missing."""
     start = parse_day(holdout_start)
     ensure_window_models(records, workspace, options.phase, start)
     ensure_matrices(records, workspace, ["fall_7d"])
     holdout = stored_matrix(records.spark, workspace.matrix("weekly")).read().where(held_out(start))
-    return score_features(
-        records, holdout, workspace, workspace.holdout_scores, workspace.report("top_scores", "holdout"), options
-    )
-
-
-def export_top_scores(scores: DataFrame, path: str, count: int = TOP_SCORES) -> DataFrame:
-    """Write the costliest windows with their rank, reasons and actions as CSV."""
-    return write_report(top_rows(scores.selectExpr(*_WHO_AND_COST, *_EXPLANATION), COSTLIEST_FIRST, count), path, "rank")
-
-
-def queue_candidates(scores: DataFrame, policy: Policy) -> DataFrame:
-    """The queue's columns for every scored resident, and whether the policy has them `queued`."""
-    return mark_alerts(scores.selectExpr(*(name for name in QUEUE_COLUMNS if name in scores.columns)), policy, "queued")
-
-
-def export_queue(candidates: DataFrame, path: str) -> DataFrame:
-    """Write the queued candidates as CSV, highest cost first, and return the stored queue."""
-    return write_csv(candidates.where("queued").drop("queued").orderBy(*sort_keys(COSTLIEST_FIRST)), path)
+    top_output = workspace.report("top_scores", "holdout")
+    return score_features(records, holdout, workspace, output or workspace.holdout_scores, top_output, options)

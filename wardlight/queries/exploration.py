@@ -80,6 +80,16 @@ def mobility_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort.mobility_scores(Records(spark, data_dir))
 
 
+def mobility_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the assessed residents' mobility scores are spread."""
+    return cohort.mobility_distribution(Records(spark, data_dir))
+
+
+def transfer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hospital transfers are unplanned or emergencies, which decides what counts as a return."""
+    return events.transfer_profile(Records(spark, data_dir))
+
+
 def event_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of residents who ever had each kind of event, and how often they had it."""
     return events.event_prevalence(Records(spark, data_dir))

@@ -89,7 +89,8 @@ VALUE_COUNTS = _UNION.join(
 )
 
 TOP_CODES_AND_REASONS = _UNION.join(
-    f"""SELECT '{column}' AS list_name, row_number() OVER (ORDER BY count(*) DESC, {column} NULLS FIRST)::INTEGER AS rank,
+    f"""SELECT '{column}' AS list_name,
+               row_number() OVER (ORDER BY count(*) DESC, {column} NULLS FIRST)::INTEGER AS rank,
                {column} AS value, count(*) AS n_rows
         FROM {rows} GROUP BY {column} QUALIFY rank <= {count}"""
     for column, rows, count in (
@@ -115,7 +116,8 @@ DESCRIBE_VITALS = f"""
 SELECT vital_type, count(v) AS value_count, count(*) - count(v) AS null_count, avg(v) AS value_mean,
        stddev_samp(v) AS value_std, min(v) AS value_min, {_nearest_rank("v", 0.25)} AS p25,
        {_nearest_rank("v")} AS p50, {_nearest_rank("v", 0.75)} AS p75, max(v) AS value_max
-FROM (SELECT vital_type, if(isfinite(value), value, NULL) AS v FROM vitals WHERE NOT strikeout AND vital_type IS NOT NULL)
+FROM (SELECT vital_type, if(isfinite(value), value, NULL) AS v
+      FROM vitals WHERE NOT strikeout AND vital_type IS NOT NULL)
 GROUP BY vital_type"""
 
 COHORT_PROFILE = f"""
@@ -145,6 +147,19 @@ WHERE resident_id IS NOT NULL AND regexp_full_match(response, '[0-4]')
   AND regexp_full_match(activity, '(Bed mobility|Transfer|Walking in room|Walking in corridor) - Self-Performance')
 GROUP BY resident_id"""
 
+MOBILITY_DISTRIBUTION = f"""
+SELECT count(v) AS value_count, avg(v) AS value_mean, stddev_samp(v) AS value_std, min(v) AS value_min,
+       {_nearest_rank("v", 0.25)} AS p25, {_nearest_rank("v")} AS p50, {_nearest_rank("v", 0.75)} AS p75,
+       max(v) AS value_max
+FROM (SELECT mean_mobility_adl AS v FROM ({MOBILITY_SCORE}))"""
+
+TRANSFER_PROFILE = """
+SELECT count(*) AS n_transfers, count(DISTINCT resident_id) AS n_residents, min(effective_date) AS first_time,
+       max(effective_date) AS last_time, count(*) FILTER (planned_flag IS NOT TRUE) AS n_unplanned,
+       count(*) FILTER (emergency_flag) AS n_emergency, n_unplanned / nullif(n_transfers, 0) AS unplanned_share,
+       n_emergency / nullif(n_transfers, 0) AS emergency_share
+FROM hospital_transfers"""
+
 EVENT_PREVALENCE = _UNION.join(
     f"""SELECT '{group}' AS event_group, coalesce(sum(n), 0)::BIGINT AS n_events, count(*) AS n_affected,
                count(*) / (SELECT nullif(count(*), 0) FROM residents) AS prevalence, avg(n) AS mean_events,
@@ -185,7 +200,8 @@ EVENT_PROXIMITY = _UNION.join(
     f"""SELECT '{direction}' AS direction, count(*) AS n_rows, count(*) FILTER (found) AS n_matched,
                avg(found::INTEGER) AS share
         FROM (SELECT EXISTS (FROM {others} WHERE a.resident_id = t.resident_id
-                             AND a.effective_date BETWEEN t.effective_date AND t.effective_date + INTERVAL 7 DAY) AS found
+                             AND a.effective_date BETWEEN t.effective_date AND t.effective_date + INTERVAL 7 DAY)
+                     AS found
               FROM {rows})"""
     for direction, rows, others in (
         ("transfer_then_admission", "hospital_transfers t", "hospital_admissions a"),
@@ -228,5 +244,9 @@ FEATURE_LIFT = _UNION.join(
                    JOIN ({LABELS_BY_TARGET}) USING (resident_id, window_start)
                    WHERE target = '{target}' AND window_end <= TIMESTAMP '2025-01-01') USING (feature)
         GROUP BY feature"""
-    for target, features in (("fall_7d", ADMISSION_CONTEXT), ("rth_7d", ADMISSION_CONTEXT), ("wound_14d", FORTNIGHT_ADMISSIONS))
+    for target, features in (
+        ("fall_7d", ADMISSION_CONTEXT),
+        ("rth_7d", ADMISSION_CONTEXT),
+        ("wound_14d", FORTNIGHT_ADMISSIONS),
+    )
 )

@@ -9,7 +9,7 @@ from wardlight.features import history, residents, vitals
 from wardlight.features.blocks import Block, resident_features, window_features
 from wardlight.features.matrices import SCORING_BLOCKS, Matrix, fortnightly, pack, study, weekly
 from wardlight.functions.times import within
-from wardlight.operators.windows import WINDOW_KEY
+from wardlight.operators.windows import WINDOW_KEY, WindowGrid, observed_stays
 from wardlight.plans.cleaning import clean_delivery
 from wardlight.plans.matrices import build_matrices, build_study_matrix
 from wardlight.plans.scoring_features import backfill_scoring_features, build_scoring_features, declare_feature_store
@@ -39,11 +39,22 @@ def clip_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     return vitals.clamp_readings(readings.drop("strikeout", "created_at"))
 
 
+def observation_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of each admitted resident's stay that lies within the history period."""
+    observed = observed_stays(Records(spark, data_dir).residents, HISTORY_START, HISTORY_END)
+    return observed.selectExpr("resident_id", "facility_id", "obs_start", "obs_end")
+
+
 def window_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay cut into back-to-back weekly windows, with a feature cutoff one day before each."""
     return weekly().grid(Records(spark, data_dir)).windows()
 
 
+def as_of_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The window to score for each resident present at the end of the history."""
+    return WindowGrid.daily(Records(spark, data_dir).residents, HISTORY_END).windows()
+
+
 def horizon_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a fall or an unplanned hospital transfer happened in each weekly window."""
     return weekly().labelled_windows(Records(spark, data_dir)).drop("facility_id", "feature_cutoff")
@@ -73,9 +84,8 @@ def flat_vitals_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vitals_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """`flat_vitals_features` with one array per type and lookback, and one of flags per lookback."""
-    arrays = (
-        f"array({', '.join(feature.name for feature in group)}) AS {name}" for name, group in vitals.vital_groups().items()
-    )
+    groups = vitals.vital_groups().items()
+    arrays = (f"array({', '.join(feature.name for feature in group)}) AS {name}" for name, group in groups)
     return flat_vitals_features(spark, data_dir).selectExpr(*WINDOW_KEY, *arrays)
 
 
@@ -129,6 +139,11 @@ def training_matrix_14d(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir, fortnightly())
 
 
+def training_matrix_as_entered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the weekly matrix from only the records that had been entered by each cutoff."""
+    return _stored(spark, data_dir, weekly().as_entered())
+
+
 def exploration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the study version of the weekly matrix, tagged train, test or holdout."""
     return pack(build_study_matrix(Records(spark, data_dir), Workspace.scratch(spark)), study().blocks)

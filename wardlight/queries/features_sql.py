@@ -96,11 +96,14 @@ def per_resident(table: str, condition: str, columns: dict[str, str]) -> str:
 
 def incident_label(windows: str, incident_type: str, name: str, days: int = 7) -> str:
     ahead = f"occurred_at >= window_start AND occurred_at < window_start + INTERVAL {days} DAY"
-    return per_window(windows, "incidents", f"NOT strikeout AND incident_type = '{incident_type}' AND {ahead}", {name: flagged()})
+    wanted = f"NOT strikeout AND incident_type = '{incident_type}'"
+    return per_window(windows, "incidents", f"{wanted} AND {ahead}", {name: flagged()})
 
 
 def _clamped(types: tuple) -> str:
-    limits = " ".join(f"WHEN vital_type = '{kind}' THEN least(greatest(value, {low}), {high})" for kind, _, low, high in types)
+    limits = " ".join(
+        f"WHEN vital_type = '{kind}' THEN least(greatest(value, {low}), {high})" for kind, _, low, high in types
+    )
     return f"CASE WHEN value IS NULL OR NOT isfinite(value) THEN NULL {limits} ELSE value END"
 
 
@@ -155,9 +158,10 @@ def _diagnoses(windows: str, score_if_none: str = "0") -> str:
 def _incidents(windows: str) -> str:
     columns = {}
     for kind in ("Fall", "Wound", "Altercation"):
-        columns[f"hist_{kind.lower()}_all"] = counted(f"incident_type = '{kind}'")
+        name, of_kind = f"hist_{kind.lower()}", f"incident_type = '{kind}'"
+        columns[f"{name}_all"] = counted(of_kind)
         for days in (7, 30, 90):
-            columns[f"hist_{kind.lower()}_{days}d"] = counted(f"incident_type = '{kind}' AND {recent('occurred_at', days)}")
+            columns[f"{name}_{days}d"] = counted(f"{of_kind} AND {recent('occurred_at', days)}")
     columns["hist_incident_total"] = counted()
     return per_window(windows, "incidents", "NOT strikeout AND occurred_at <= feature_cutoff", columns)
 
@@ -210,7 +214,11 @@ def _needs_by_keyword(windows: str) -> str:
 
 
 def _labs(windows: str) -> str:
-    severities = {"total": "true", "abnormal": "severity_status = 'Abnormal'", "critical": "severity_status = 'Critical'"}
+    severities = {
+        "total": "true",
+        "abnormal": "severity_status = 'Abnormal'",
+        "critical": "severity_status = 'Critical'",
+    }
     columns = {
         f"labs_{name}_{days}d": counted(f"{severity} AND {recent('reported_at', days)}")
         for days in (14, 30)
@@ -240,7 +248,8 @@ def _matrix(windows: str, labels: str, vitals: str, **replaced: str | None) -> s
     values = f"list_value(*COLUMNS(* EXCLUDE ({_KEY})))"
     parts = [labels, _ages(windows), f"SELECT {_KEY}, flatten({values}) AS vitals_features FROM ({vitals})"]
     parts += [f"SELECT {_KEY}, {values} AS {name} FROM ({block})" for name, block in blocks.items() if block]
-    return f"SELECT * FROM (SELECT {_WINDOW} FROM ({windows})) " + " ".join(f"JOIN ({part}) USING ({_KEY})" for part in parts)
+    joins = " ".join(f"JOIN ({part}) USING ({_KEY})" for part in parts)
+    return f"SELECT * FROM (SELECT {_WINDOW} FROM ({windows})) {joins}"
 
 
 def _scoring_matrix(windows: str) -> str:
@@ -329,6 +338,12 @@ SELECT vital_id, resident_id, facility_id, vital_type, clamped AS value, dystoli
        coalesce(clamped != v.value, false) AS was_clipped
 FROM (SELECT *, {_clamped(_VITALS)} AS clamped FROM vitals) v WHERE NOT strikeout AND {_IN_HISTORY}"""
 
+OBSERVATION_BOUNDS = """
+SELECT resident_id, facility_id, greatest(admission_date, TIMESTAMP '2023-07-01') AS obs_start,
+       least(discharge_date, deceased_date, TIMESTAMP '2025-02-01') AS obs_end
+FROM residents WHERE admission_date IS NOT NULL AND obs_start < obs_end"""
+
+AS_OF_SPINE = f"SELECT {_WINDOW} FROM ({LAST_DAY})"
 WINDOW_SPINE = f"SELECT {_WINDOW} FROM ({WEEKS})"
 HORIZON_LABELS = f"SELECT {_KEY}, window_end, fall_7d, rth_7d FROM ({WEEKS}) JOIN ({WEEK_LABELS}) USING ({_KEY})"
 WOUND_LABELS = f"SELECT {_WINDOW}, wound_14d FROM ({FORTNIGHTS}) JOIN ({FORTNIGHT_LABELS}) USING ({_KEY})"

@@ -4,36 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.domain import HISTORY_END, HOLDOUT_START
+from wardlight.domain import HISTORY_END, HOLDOUT_START, TEST_START
 from wardlight.exploration.matrix import split_sizes
 from wardlight.features import residents
 from wardlight.features.blocks import resident_features
 from wardlight.features.matrices import fortnightly, weekly
-from wardlight.models.resident_model import RESIDENT_SETTINGS
 from wardlight.models.risk_model import PREDICTED_CLASS
+from wardlight.models.search import Search
 from wardlight.models.store import FINAL, ModelStore
-from wardlight.models.trees import TreeSettings
 from wardlight.models.window_models import WindowTask
-from wardlight.operators.folds import deal_folds, expanding_folds, fold_roles, held_out, purged_split
+from wardlight.operators.folds import date_split, deal_folds, expanding_folds, fold_roles, held_out, purged_split
 from wardlight.operators.frames import union_all
 from wardlight.operators.windows import WINDOW_KEY
-from wardlight.plans import training
+from wardlight.plans import tasks, training, tuning
 from wardlight.plans.matrices import build_matrices, stored_matrix
 from wardlight.sources.records import Records
 from wardlight.sources.tables import write_report
 from wardlight.sources.workspace import Workspace
 
+# Ten trials of five trees each: a first look at the settings. Search with more trees before training.
+SHORT_SEARCH = Search(n_trees=5)
+
 
 def _with_matrices(spark: SparkSession, data_dir: str, *targets: str) -> Workspace:
     """A new workspace that holds the matrices of these targets."""
     workspace = Workspace.scratch(spark)
-    build_matrices(Records(spark, data_dir), workspace, *training.matrices_of(targets), feature_stores=False)
+    build_matrices(Records(spark, data_dir), workspace, *tasks.matrices_of(targets), feature_stores=False)
     return workspace
 
 
 def _window_task(spark: SparkSession, data_dir: str, target: str) -> tuple[WindowTask, Workspace]:
     workspace = _with_matrices(spark, data_dir, target)
-    (task,) = training.window_tasks(spark, workspace, [target], HOLDOUT_START)
+    (task,) = tasks.window_tasks(spark, workspace, [target], HOLDOUT_START)
     return task, workspace
 
 
@@ -50,6 +52,13 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def study_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and label rates of the study matrix's train, test and holdout periods."""
+    windows = weekly().labelled_windows(Records(spark, data_dir))
+    tagged = windows.selectExpr("*", f"{date_split(TEST_START, HOLDOUT_START)} AS split")
+    return split_sizes(tagged, weekly().label_names)
+
+
 def purged_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The role of each weekly window in each expanding time fold."""
     windows = weekly().grid(Records(spark, data_dir)).windows()
@@ -65,7 +74,7 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_window_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, validate, calibrate and save the fall, return-to-hospital and wound models."""
-    return training.train_window_models(spark, _with_matrices(spark, data_dir, *training.WINDOW_TARGETS))
+    return training.train_window_models(spark, _with_matrices(spark, data_dir, *tasks.WINDOW_TARGETS))
 
 
 def train_altercation_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,13 +84,19 @@ def train_altercation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_at_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save production models trained on all labels that have matured by the end of the history."""
-    workspace = _with_matrices(spark, data_dir, *training.WINDOW_TARGETS)
+    workspace = _with_matrices(spark, data_dir, *tasks.WINDOW_TARGETS)
     return training.retrain(Records(spark, data_dir), workspace, HISTORY_END)
 
 
 def temporal_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fall model's quality in each purged, expanding time fold."""
-    return training.cross_validate(*_window_task(spark, data_dir, "fall_7d"))
+    return tuning.cross_validate(*_window_task(spark, data_dir, "fall_7d"))
+
+
+def stratified_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The altercation model's quality in each of five class-balanced folds."""
+    task = tasks.altercation_task(Records(spark, data_dir))
+    return tuning.cross_validate(task, Workspace.scratch(spark)).drop("boundary")
 
 
 def temporal_oof_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +104,8 @@ def temporal_oof_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     task, _ = _window_task(spark, data_dir, "rth_7d")
     task.check_trainable()
     folds = task.calibration_folds
-    return task.out_of_fold(folds, task.fit_folds(folds, TreeSettings())).drop("window_end")
+    predictions = task.out_of_fold(folds, task.fit_folds(folds, task.default_settings))
+    return predictions.selectExpr(*WINDOW_KEY, "fold", "boundary", "label", "score AS probability")
 
 
 def calibrated_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,28 +114,29 @@ def calibrated_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     training.fit_and_save(spark, workspace, ["wound_14d"], HOLDOUT_START, FINAL)
     model = ModelStore(spark, workspace.models).load("wound_14d", FINAL)
     holdout = stored_matrix(spark, workspace.matrix("fortnightly")).read().where(held_out(HOLDOUT_START))
-    return model.predict(holdout).selectExpr(*WINDOW_KEY, "wound_14d", "raw_probability", "probability", PREDICTED_CLASS)
+    predicted = model.predict(holdout)
+    return predicted.selectExpr(*WINDOW_KEY, "wound_14d", "raw_probability", "probability", PREDICTED_CLASS)
 
 
 def calibrated_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every resident's raw and calibrated altercation propensity."""
-    task = training.altercation_task(Records(spark, data_dir))
-    predicted = task.fit(RESIDENT_SETTINGS).predict_encoded(task.rows)
+    task = tasks.altercation_task(Records(spark, data_dir))
+    predicted = task.fit(task.default_settings).predict_encoded(task.rows)
     return predicted.selectExpr("resident_id", f"label AS {task.target}", "raw_probability", "probability")
 
 
 def temporal_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search tree settings for the fall model on the time folds, and save the best."""
-    return training.tune(*_window_task(spark, data_dir, "fall_7d"))
+    return tuning.tune(*_window_task(spark, data_dir, "fall_7d"), SHORT_SEARCH)
 
 
 def stratified_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search tree settings for the altercation model on class-balanced folds, and save the best."""
-    return training.tune(training.altercation_task(Records(spark, data_dir)), Workspace.scratch(spark))
+    return tuning.tune(tasks.altercation_task(Records(spark, data_dir)), Workspace.scratch(spark), SHORT_SEARCH)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """All features ranked by how much the fall model relies on them."""
     task, workspace = _window_task(spark, data_dir, "fall_7d")
-    ranking = task.fit_uncalibrated(TreeSettings()).feature_ranking(spark)
+    ranking = task.fit_uncalibrated(task.default_settings).feature_ranking(spark)
     return write_report(ranking, workspace.report("feature_importance", task.target), "rank")

@@ -10,12 +10,20 @@ LABELS_BY_TARGET = " UNION ALL ".join(
 HOLDOUT_SPLIT = f"""
 SELECT target, split, count(label) AS n_windows, count(DISTINCT resident_id) AS n_residents,
        count(*) FILTER (label = 1) AS positives, avg(label) AS positive_rate
-FROM (SELECT target, unnest(['train', 'purged', 'holdout']) AS split FROM unnest(['fall_7d', 'rth_7d', 'wound_14d']) t(target))
+FROM (SELECT target, unnest(['train', 'purged', 'holdout']) AS split
+      FROM unnest(['fall_7d', 'rth_7d', 'wound_14d']) t(target))
 LEFT JOIN (SELECT *, CASE WHEN window_end <= TIMESTAMP '2025-01-01' THEN 'train'
                           WHEN window_start >= TIMESTAMP '2025-01-01' THEN 'holdout' ELSE 'purged' END AS split
            FROM ({LABELS_BY_TARGET})) USING (target, split)
 GROUP BY target, split"""
 
+STUDY_SPLIT = f"""
+SELECT target, CASE WHEN window_start < TIMESTAMP '2024-07-01' THEN 'train'
+                    WHEN window_start < TIMESTAMP '2025-01-01' THEN 'test' ELSE 'holdout' END AS split,
+       count(*) AS n_windows, count(DISTINCT resident_id) AS n_residents, count(*) FILTER (label = 1) AS positives,
+       avg(label) AS positive_rate
+FROM ({LABELS_BY_TARGET}) WHERE target != 'wound_14d' GROUP BY ALL"""
+
 PURGED_FOLDS = f"""
 WITH boundaries AS (
     SELECT unnest(range(min(window_start)::DATE + INTERVAL 182 DAY, TIMESTAMP '2025-01-01', INTERVAL 28 DAY)) AS edge

@@ -27,7 +27,9 @@ _INCIDENT_RULES = {
     "rule_prior_med_error": flagged("incident_type = 'Medication Error'"),
     "rule_prior_elopement": flagged("incident_type = 'Elopement'"),
 }
-_TAG_RULES = {"rule_wander_tag": flagged("tag_id IN ('wandering_risk_assessment', 'elopement_incident', 'elopement_risk')")}
+_TAG_RULES = {
+    "rule_wander_tag": flagged("tag_id IN ('wandering_risk_assessment', 'elopement_incident', 'elopement_risk')"),
+}
 _MEDICATION = ("rule_polypharmacy", "rule_missed_rate", "rule_cognitive", "rule_prior_med_error")
 _ELOPEMENT = ("rule_dementia", "rule_wander_tag", "rule_prior_elopement", "rule_new_admission")
 
@@ -45,7 +47,8 @@ def _doses(windows: str) -> str:
         "med_missed_refused_rate_14d": _MISSED_RATE,
         **_DOSE_RULES,
     }
-    return per_window(windows, "medications", "scheduled_at BETWEEN feature_cutoff - INTERVAL 14 DAY AND feature_cutoff", columns)
+    fortnight = "scheduled_at BETWEEN feature_cutoff - INTERVAL 14 DAY AND feature_cutoff"
+    return per_window(windows, "medications", fortnight, columns)
 
 
 def window_rules(windows: str) -> str:
@@ -68,12 +71,14 @@ def _quality(rows: str, name: str, flag: str, actual: str) -> str:
            coalesce(n_flagged / nullif(n_total, 0), 0) AS coverage
     FROM (SELECT '{name}' AS name, count(*) AS n_total, count(*) FILTER ({actual} = 1) AS n_actual,
                  count(*) FILTER ({flag} = 1) AS n_flagged, count(*) FILTER ({flag} = 1 AND {actual} = 1) AS tp,
-                 count(*) FILTER ({flag} = 1 AND {actual} = 0) AS fp, count(*) FILTER ({flag} = 0 AND {actual} = 1) AS fn
+                 count(*) FILTER ({flag} = 1 AND {actual} = 0) AS fp,
+                 count(*) FILTER ({flag} = 0 AND {actual} = 1) AS fn
           FROM ({rows}))"""
 
 
 _LIFETIME = f"""
-SELECT * FROM (SELECT resident_id, (admission_date > TIMESTAMP '2024-11-02')::TINYINT AS rule_new_admission FROM residents)
+SELECT * FROM (SELECT resident_id, (admission_date > TIMESTAMP '2024-11-02')::TINYINT AS rule_new_admission
+               FROM residents)
 JOIN ({per_resident("medications", "true", {"n_distinct_meds": _DRUGS, "missed_rate": _MISSED_RATE, **_DOSE_RULES})})
      USING (resident_id)
 JOIN ({per_resident("diagnoses", "NOT strikeout", _DIAGNOSIS_RULES)}) USING (resident_id)
@@ -97,7 +102,9 @@ _SETS = (
     (RETRO_ELOPEMENT_RULES, "Elopement", "elopement", _ELOPEMENT),
 )
 
-RULE_VALIDATION = " UNION ALL ".join(_quality(rows, name, f"{event}_flag", f"actual_{event}") for rows, name, event, _ in _SETS)
+RULE_VALIDATION = " UNION ALL ".join(
+    _quality(rows, name, f"{event}_flag", f"actual_{event}") for rows, name, event, _ in _SETS
+)
 
 RULE_BREAKDOWN = " UNION ALL ".join(
     f"""SELECT name, '{rule}' AS rule, n_flagged, coverage AS flagged_share, tp, precision
@@ -107,7 +114,9 @@ RULE_BREAKDOWN = " UNION ALL ".join(
 )
 
 RULE_VALIDATION_POINT_IN_TIME = " UNION ALL ".join(
-    _quality(f"FROM ({RULE_SCORES}) JOIN ({incident_label(WEEKS, kind, 'actual', days)}) USING ({_KEY})", name, flag, "actual")
+    _quality(
+        f"FROM ({RULE_SCORES}) JOIN ({incident_label(WEEKS, kind, 'hit', days)}) USING ({_KEY})", name, flag, "hit"
+    )
     for name, flag, kind, days in (
         ("Medication Errors", "med_error_flag", "Medication Error", 7),
         ("Elopement", "elopement_flag", "Elopement", 30),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +19,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 CONCURRENT_JOBS = 8
@@ -40,6 +44,8 @@ def concurrently(
     pool = ThreadPoolExecutor(limit)
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        for future in as_completed(futures):
+            future.result()
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

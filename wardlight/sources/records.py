@@ -30,11 +30,12 @@ class Records:
         self._checked: set[str] = set()
 
     def raw(self, name: str) -> DataFrame:
-        """Every row of a table, as delivered."""
+        """Every row of a table, as delivered. Only a table that no job uses has its schema inferred."""
         if name in self._frames:
             return self._frames[name]
         if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(TABLES[name].schema).parquet(self._path(name))
+            reader = self.spark.read.schema(TABLES[name].schema) if name in TABLES else self.spark.read
+            self._opened[name] = reader.parquet(self._path(name))
         return self._opened[name]
 
     def valid(self, name: str) -> DataFrame:

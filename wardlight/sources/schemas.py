@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+ENTERED_AT = "created_at"
 # A null strikeout is not known to stand, so the row is dropped with the retracted ones.
 NOT_RETRACTED = "strikeout = false"
 # A transfer that is not marked as planned is a return to hospital.

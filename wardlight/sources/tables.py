@@ -49,17 +49,18 @@ def append_new(
     key: Sequence[str],
     among: str = "true",
     partition: str | None = None,
-    order: str | None = None,
+    cluster: Sequence[str] = (),
 ) -> None:
     """Append one row for each key that a table does not hold yet, so repeating the call is harmless.
 
     `among` narrows down the stored rows that could have the same key. A `partition` column names the
-    table's folders, within which `order` clusters the rows so that such a search can skip most.
+    table's folders, and within them rows are sorted by `cluster`, so that such a search skips the rest.
     """
     stored = read_or_empty(rows.sparkSession, path, rows.schema).where(among).selectExpr(*key)
     new = rows.dropDuplicates(list(key)).join(stored, list(key), "left_anti")
     if partition:
-        new = new.hint("rebalance", partition).sortWithinPartitions(partition, order or partition)
+        # The key is part of the range, so one busy partition is still written by many tasks.
+        new = new.repartitionByRange(partition, *cluster, *key).sortWithinPartitions(partition, *cluster)
     new.write.mode("append").parquet(path, partitionBy=partition)
 
 

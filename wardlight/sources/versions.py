@@ -98,6 +98,12 @@ class KeyedTable:
         untouched = base.join(changed.selectExpr(*self.key), self.key, "left_anti")
         return newest.drop("_recency", *_CHANGE.names).unionByName(untouched)
 
+    def superseded(self) -> list[str]:
+        """The versions before the newest snapshot, which a retention job may remove."""
+        versions = list(self._versions.newest_first())
+        needed = next((count for count, version in enumerate(versions, 1) if version.kind == "snapshot"), len(versions))
+        return [version.path for version in versions[needed:]]
+
     def replace(self, rows: DataFrame) -> None:
         with self._versions.create("snapshot") as version:
             rows.write.parquet(version.path)

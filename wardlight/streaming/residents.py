@@ -14,7 +14,8 @@ from wardlight.functions.times import Day, parse_day
 from wardlight.operators.alerts import Policy
 from wardlight.operators.tallies import merge_tally_rows, tally_rows
 from wardlight.operators.windows import WINDOW_COLUMNS, WindowGrid
-from wardlight.plans.scoring import Scorer, ScoringOptions, export_queue, queue_candidates
+from wardlight.plans.queues import export_queue, queue_candidates
+from wardlight.plans.scoring import Scorer, ScoringOptions
 from wardlight.sources import files
 from wardlight.sources.records import Records
 from wardlight.sources.tables import DatedTable, empty_frame, read_csv, read_or_empty, write_table
@@ -49,7 +50,8 @@ class _ResidentRows:
 
         grid = WindowGrid.daily(records.residents, day)
         self.stream = tally_rows(evidence_of(feed.streaming(records, arriving), self._blocks), at=grid)
-        fixed = window_features(records, grid, [block for block in blocks if block.table not in arriving], WINDOW_COLUMNS)
+        static_blocks = [block for block in blocks if block.table not in arriving]
+        fixed = window_features(records, grid, static_blocks, WINDOW_COLUMNS)
         fixed_path = files.join(self.folder, "_fixed_features")
         if not files.is_complete(self._spark, fixed_path):
             write_table(fixed, fixed_path)
@@ -64,11 +66,13 @@ class _ResidentRows:
         return self._derive(features_from_rows(residents, counts, self._blocks, residents.columns))
 
     def absorb(self, batch: DataFrame, number: int) -> None:
+        """Store a batch's counts, and derive the rows of its residents again."""
         batches = files.join(self.folder, "_counts")
-        touched = write_table(merge_tally_rows(batch), files.join(batches, f"batch={number}")).selectExpr("resident_id")
-        touched = touched.distinct()
-        counts = read_or_empty(self._spark, batches, self.stream.schema)
-        self.table.upsert(self._rows(*(frame.join(touched, "resident_id", "left_semi") for frame in (self._fixed, counts))))
+        stored = write_table(merge_tally_rows(batch), files.join(batches, f"batch={number}"))
+        touched = stored.selectExpr("resident_id").distinct()
+        residents = self._fixed.join(touched, "resident_id", "left_semi")
+        counts = read_or_empty(self._spark, batches, self.stream.schema).join(touched, "resident_id", "left_semi")
+        self.table.upsert(self._rows(residents, counts))
 
 
 def maintain_rule_flags(records: Records, feed: Feed, as_of: Day, output: str) -> LiveTable:

@@ -30,21 +30,28 @@ def ingest_vitals(spark: SparkSession, feed: Feed, output: str) -> LiveTable:
     readings, rejects = files.join(output, "readings"), files.join(output, "rejects")
     vitals = feed.streaming(Records(spark), ["vitals"]).valid("vitals")
     stream = vitals.selectExpr(
-        "* EXCEPT (strikeout)", "date(measured_at) AS measured_date", "trunc(date(measured_at), 'month') AS measured_month"
+        "* EXCEPT (strikeout)",
+        "date(measured_at) AS measured_date",
+        "trunc(date(measured_at), 'month') AS measured_month",
     )
 
-    def land_readings(usable: DataFrame) -> None:
+    def land_readings(batch: DataFrame) -> None:
+        usable = batch.where(_USABLE)
         dates = [row.measured_date for row in usable.selectExpr("measured_date").distinct().collect()]
-        same_dates = f"{is_in('measured_month', {day.replace(day=1) for day in dates})} AND {is_in('measured_date', dates)}"
-        append_new(usable, readings, ["vital_id"], among=same_dates, partition="measured_month", order="measured_date")
+        months = {day.replace(day=1) for day in dates}
+        among = f"{is_in('measured_month', months)} AND {is_in('measured_date', dates)}"
+        append_new(usable, readings, ["vital_id"], among, partition="measured_month", cluster=["measured_date"])
+
+    def land_rejects(batch: DataFrame) -> None:
+        append_new(batch.where(f"NOT ({_USABLE})").drop("measured_month"), rejects, ["vital_id"])
 
     def land(batch: DataFrame, _: int) -> None:
-        unusable = batch.where(f"NOT ({_USABLE})").drop("measured_month")
-        concurrently(spark, [partial(land_readings, batch.where(_USABLE)), partial(append_new, unusable, rejects, ["vital_id"])])
+        concurrently(spark, [partial(land_readings, batch), partial(land_rejects, batch)])
 
-    return LiveTable(
-        feed.start(stream, land, output), lambda: read_or_empty(spark, readings, stream.schema).drop("measured_month")
-    )
+    def stored() -> DataFrame:
+        return read_or_empty(spark, readings, stream.schema).drop("measured_month")
+
+    return LiveTable(feed.start(stream, land, output), stored)
 
 
 def maintain_vital_stats(grid: WindowGrid, feed: Feed, output: str, since: datetime | None = None) -> LiveTable:
