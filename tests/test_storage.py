@@ -42,6 +42,15 @@ def test_an_empty_export_has_its_header(spark, tmp_path):
     assert [part.read_text() for part in tmp_path.glob("export/*.csv")] == ["key,value\n"]
 
 
+@pytest.mark.parametrize("write", [write_table, write_csv])
+def test_a_path_that_is_no_earlier_output_is_never_emptied(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write(pairs(spark, ("a", 1)), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_upserts_and_removals(spark, tmp_path):
     root = str(tmp_path / "table")
     table = KeyedTable(spark, root, ["key"])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from wardlight.features.blocks import Block, Feature
 from wardlight.functions.times import within
 from wardlight.functions.values import clamp, equals, finite, is_in
+from wardlight.operators.frames import melt
 from wardlight.operators.rolling import rolling_stats
 from wardlight.operators.windows import SLOT, WINDOW_KEY, WindowGrid
 from wardlight.sources.records import Records
@@ -61,16 +62,10 @@ def _stats_by_type(
 def long_vital_stats(grid: WindowGrid, vitals: DataFrame, clamped: Sequence[str] = MODEL_CLAMPED) -> DataFrame:
     """One row per window, vital type and lookback that holds a reading. `vitals` may be a stream."""
     stats = grid.with_times(_stats_by_type(grid, vitals.where("vital_type IS NOT NULL"), clamped))
-    return (
-        stats.selectExpr(*WINDOW_KEY, "vital_type", "inline(stats)")
-        .where("days IS NOT NULL")
-        .selectExpr(
-            *WINDOW_KEY,
-            "vital_type",
-            "days AS lookback_days",
-            *(f"{statistic} AS value_{statistic}" for statistic in ("count", "mean", "std", "min", "max")),
-        )
-    )
+    lookbacks = {days: f"stats.last_{days}" for days in LOOKBACKS}
+    long = melt(stats, [*WINDOW_KEY, "vital_type"], "lookback_days", "summary", lookbacks).where("summary IS NOT NULL")
+    values = (f"summary.{statistic} AS value_{statistic}" for statistic in ("count", "mean", "std", "min", "max"))
+    return long.selectExpr("* EXCEPT (summary)", *values)
 
 
 def _slug(vital_type: str) -> str:
@@ -100,14 +95,14 @@ def vital_groups() -> dict[str, list[Feature]]:
     """
     groups = {}
     slugs = [_slug(kind) for kind in VITAL_TYPES]
-    for entry, days in enumerate(LOOKBACKS):
+    for days in LOOKBACKS:
         for slug in slugs:
             groups[f"{slug}_{days}d"] = [
-                Feature(f"{slug}_{statistic}_{days}d", "double", f"{slug}[{entry}].{statistic}")
+                Feature(f"{slug}_{statistic}_{days}d", "double", f"{slug}.last_{days}.{statistic}")
                 for statistic in STATISTICS
             ]
         groups[f"measured_{days}d"] = [
-            Feature(f"{slug}_measured_{days}d", "tinyint", f"{slug}[{entry}] IS NOT NULL") for slug in slugs
+            Feature(f"{slug}_measured_{days}d", "tinyint", f"{slug}.last_{days} IS NOT NULL") for slug in slugs
         ]
     return groups
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -61,7 +61,7 @@ def mentions(column: str, keyword: str) -> str:
     return f"contains(lower({column}), {literal(keyword.lower())})"
 
 
-def lookup(column: str, table: dict) -> str:
+def lookup(column: str, table: Mapping) -> str:
     """The table's entry for the column's value, or null."""
     branches = " ".join(f"WHEN {literal(key)} THEN {literal(value)}" for key, value in table.items())
     return f"CASE {column} {branches} END" if table else "NULL"

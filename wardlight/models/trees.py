@@ -24,7 +24,7 @@ VECTOR = "_features"
 _BELOW_EVERY_COUNT = -1e30
 # Every tree level is a Spark job, so small partitions mostly pay for scheduling. Large ones must
 # still fit an executor's cache in binned form.
-_FEWEST_ROWS_PER_TASK = 20_000
+_FEWEST_ROWS_PER_TASK = 25_000
 _MOST_ROWS_PER_TASK = 250_000
 # Each running fit caches its own binned copy of the rows.
 _FIT_SLOTS = threading.BoundedSemaphore(CONCURRENT_JOBS)
@@ -115,8 +115,8 @@ class TrainingSet:
 
 def _task_count(frame: DataFrame) -> int:
     rows = frame.count()
-    cores_per_fit = max(2, frame.sparkSession.sparkContext.defaultParallelism // CONCURRENT_JOBS)
-    return max(1, min(cores_per_fit, math.ceil(rows / _FEWEST_ROWS_PER_TASK)), math.ceil(rows / _MOST_ROWS_PER_TASK))
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, math.ceil(rows / _FEWEST_ROWS_PER_TASK)), math.ceil(rows / _MOST_ROWS_PER_TASK))
 
 
 class Trees:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +53,10 @@ class Fold:
     def columns(self) -> tuple[str, str]:
         return f"{self.number} AS fold", f"date({literal(self.boundary)}) AS boundary"
 
+    @property
+    def role(self) -> str:
+        return f"CASE WHEN {self.trains} THEN 'train' WHEN {self.tests} THEN 'test' END"
+
     def split(self, assignment: str, number: int) -> Fold:
         """A fold within the training rows, which tests those assigned to `number`."""
         return Fold(number, f"{self.trains} AND {assignment} != {number}", f"{self.trains} AND {assignment} = {number}")
@@ -108,17 +112,13 @@ def expanding_folds(windows: DataFrame, end: datetime, test_days: int) -> list[F
 
 def fold_roles(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
     """One row per input row and fold that uses it, with `fold`, `boundary` and the `role` train or test."""
-    roles = ", ".join(
-        f"""struct({', '.join(fold.columns)},
-                   CASE WHEN {fold.trains} THEN 'train' WHEN {fold.tests} THEN 'test' END AS role)"""
-        for fold in folds or [NOTHING]
-    )
+    roles = ", ".join(f"struct({', '.join(fold.columns)}, {fold.role} AS role)" for fold in folds or [NOTHING])
     return rows.selectExpr(f"inline(array({roles}))", "*").where("role IS NOT NULL")
 
 
 def fold_sizes(rows: DataFrame, folds: Sequence[Fold]) -> list[FoldSize]:
     """The size of every fold over rows with a `label`, from one pass."""
-    roles = fold_roles(rows, [replace(fold, number=position) for position, fold in enumerate(folds)])
+    roles = rows.selectExpr("label", f"posexplode(array({', '.join(fold.role for fold in folds)})) AS (fold, role)")
     counts = roles.groupBy("fold", "role").agg(*named(size="count(*)", positives="count_if(label = 1)"))
     sizes = {(row.fold, row.role): (row.size, row.positives) for row in counts.collect()}
     return [

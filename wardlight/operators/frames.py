@@ -22,7 +22,7 @@ def side_by_side(summaries: Iterable[DataFrame], by: Sequence[str] = ()) -> Data
     return stacked.groupBy(*by).agg(*named(**{name: f"max({name})" for name in stacked.columns if name not in by}))
 
 
-def melt(frame: DataFrame, keep: Sequence[str], name: str, value: str, columns: Mapping[str, str]) -> DataFrame:
+def melt(frame: DataFrame, keep: Sequence[str], name: str, value: str, columns: Mapping[str | int, str]) -> DataFrame:
     """One row per entry of `columns`, with its key as `name` and its expression as `value`."""
     entries = ", ".join(f"struct({literal(key)} AS {name}, {column} AS {value})" for key, column in columns.items())
     return frame.selectExpr(*keep, f"inline(array({entries}))")

@@ -47,25 +47,20 @@ def explain(priced: DataFrame, advice: Mapping[str, str] = DEFAULT_ADVICE) -> Da
                struct({event.name}_expected_cost AS cost, {-position} AS precedence, '{event.name}' AS event), NULL)"""
         for position, event in enumerate(EVENT_TYPES)
     )
-    flagged = [
+    flagged = ", ".join(
         f"if({event.name}_flag = 1, '{event.name}', NULL)" for event in EVENT_TYPES if event.scored_by == "rule"
-    ]
-    costliest = f"slice(sort_array(array({contributions}), false).event, 1, {LEADING_REASONS})"
-    listed = f"array_except(concat(_costliest, array({', '.join(flagged)})), array(string(NULL)))"
-
-    def joined(separator: str, texts: Mapping[str, str], count: int) -> str:
-        parts = ", ".join(lookup(f"get(_listed, {position})", dict(texts)) for position in range(count))
-        return f"concat_ws({literal(separator)}, {parts})"
-
-    codes = {event.name: f"{event.scored_by}:{event.name}" for event in EVENT_TYPES}
+    )
+    code = lookup("event", {event.name: f"{event.scored_by}:{event.name}" for event in EVENT_TYPES})
+    actions = f"transform(slice(_listed, 1, {LEADING_REASONS}), event -> string({lookup('event', advice)}))"
     return (
-        priced.selectExpr("*", f"{costliest} AS _costliest")
-        .selectExpr("*", f"{listed} AS _listed")
+        priced.selectExpr("*", f"sort_array(array({contributions}), false).event AS _ranked")
+        .selectExpr("*", f"array_union(slice(_ranked, 1, {LEADING_REASONS}), array({flagged})) AS _named")
+        .selectExpr("* EXCEPT (_named)", "array_compact(_named) AS _listed")
         .selectExpr(
-            "* EXCEPT (_costliest, _listed)",
-            "coalesce(get(_costliest, 0), '') AS top_reason",
-            f"{joined('|', codes, LEADING_REASONS + len(flagged))} AS reason_codes",
-            f"{joined(' | ', advice, LEADING_REASONS)} AS recommended_actions",
+            "* EXCEPT (_ranked, _listed)",
+            "coalesce(_ranked[0], '') AS top_reason",
+            f"array_join(transform(_listed, event -> {code}), '|') AS reason_codes",
+            f"array_join({actions}, ' | ') AS recommended_actions",
         )
     )
 

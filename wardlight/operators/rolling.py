@@ -22,23 +22,22 @@ def rolling_stats(
 ) -> DataFrame:
     """One row per window (`SLOT`) and `kind` that has a reading within the longest lookback.
 
-    The array `stats` has an entry per lookback: a struct of `days` and the `count`, `mean`, sample
-    `std`, `min` and `max` of the non-null values, or null if that lookback holds no reading at all.
+    The struct `stats` has a field `last_<days>` per lookback, with the `count`, `mean`, sample `std`,
+    `min` and `max` of the non-null values. The field is null if that lookback holds no reading at all.
 
     All lookbacks share one pass and one aggregate, which is combined before it is shuffled. The
     readings may be a stream. With `known_at`, a reading counts only once it has been entered.
     """
     matched = grid.match(readings, last_days(max(lookbacks), time, known_at=known_at))
-    entries = []
-    for days in lookbacks:
-        recent = f"_age < {days * DAY}L"
-        values = f"if({recent}, {value}, NULL)"
-        # Merging partial moments can leave a rounding residue where the spread is exactly 0.
-        spread = f"if(count({values}) > 1 AND min({values}) = max({values}), 0D, stddev_samp({values}))"
-        entries.append(
-            f"""if(min(_age) < {days * DAY}L,
-                   struct({days} AS days, count({values}) AS count, avg({values}) AS mean, {spread} AS std,
-                          min({values}) AS min, max({values}) AS max),
-                   NULL)"""
-        )
-    return matched.groupBy(*SLOT, kind).agg(*named(stats=f"array({', '.join(entries)})"))
+    fields = ", ".join(f"{_summary(value, days)} AS last_{days}" for days in lookbacks)
+    return matched.groupBy(*SLOT, kind).agg(*named(stats=f"struct({fields})"))
+
+
+def _summary(value: str, days: int) -> str:
+    values = f"if(_age < {days * DAY}L, {value}, NULL)"
+    # Merging partial moments can leave a rounding residue where the spread is exactly 0.
+    spread = f"if(count({values}) > 1 AND min({values}) = max({values}), 0D, stddev_samp({values}))"
+    return f"""if(min(_age) < {days * DAY}L,
+                  struct(count({values}) AS count, avg({values}) AS mean, {spread} AS std,
+                         min({values}) AS min, max({values}) AS max),
+                  NULL)"""

@@ -55,15 +55,22 @@ def tally_windows(grid: WindowGrid, evidence: Sequence[Evidence], attachments: S
 
     parts = [grid.slots().selectExpr("*", "true AS _exists"), *attachments]
     carried = [column for part in parts for column in part.columns if column not in SLOT]
-    merges = {column: f"any_value({column}, true)" for column in carried}
     if names:
         parts.append(_net_changes(grid, evidence, numbers).selectExpr(*SLOT, "struct(_tally, _change) AS _entry"))
-        # A window has at most one entry per tally, and few tallies change from one window to the next.
-        merges["_changes"] = "map_from_entries(collect_list(_entry))"
-    merged = union_all(parts).repartition("resident_id").groupBy(*SLOT).agg(*named(**merges))
-
-    totals = (f"coalesce({_so_far(grid, f'_changes[{number}]')}, 0L) AS {name}" for name, number in numbers.items())
-    return grid.with_times(merged.selectExpr(*SLOT, *carried, *totals).where("_exists").drop("_exists"))
+    rows = union_all(parts).repartition("resident_id")
+    if attachments or grid.is_single_moment:
+        # One row per window, whose changes form a small map: there is at most one entry per tally.
+        merges = {column: f"any_value({column}, true)" for column in carried}
+        merges |= {"_changes": "map_from_entries(collect_list(_entry))"} if names else {}
+        rows = rows.groupBy(*SLOT).agg(*named(**merges))
+        totals = (_so_far(grid, f"_changes[{number}]") for number in numbers.values())
+    else:
+        # With nothing to merge, it is enough to sort a window's changes just ahead of its own row.
+        changes = (f"if(_entry._tally = {number}, _entry._change, 0L)" for number in numbers.values())
+        totals = (_so_far(grid, change, order="_index, _exists NULLS FIRST") for change in changes)
+
+    counts = (f"coalesce({total}, 0L) AS {name}" for name, total in zip(names, totals, strict=True))
+    return grid.with_times(rows.selectExpr(*SLOT, *carried, *counts).where("_exists").drop("_exists"))
 
 
 def tally_rows(evidence: Sequence[Evidence], at: WindowGrid | None = None) -> DataFrame:
@@ -94,12 +101,12 @@ def tally_residents(residents: DataFrame, rows: DataFrame, tallies: Sequence[Tal
     )
 
 
-def _so_far(grid: WindowGrid, change: str, *per: str) -> str:
+def _so_far(grid: WindowGrid, change: str, per: Sequence[str] = (), order: str = "_index") -> str:
     """The sum of a change over a resident's windows up to this one."""
     if grid.is_single_moment:
         return change
     run = ", ".join(["resident_id", "_origin", *per])
-    return f"sum({change}) OVER (PARTITION BY {run} ORDER BY _index ROWS UNBOUNDED PRECEDING)"
+    return f"sum({change}) OVER (PARTITION BY {run} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
 
 
 def _net_changes(grid: WindowGrid, evidence: Sequence[Evidence], numbers: Mapping[str, int]) -> DataFrame:
@@ -142,7 +149,7 @@ def _value_edges(grid: WindowGrid, record_edges: DataFrame) -> DataFrame:
         record_edges.groupBy(*SLOT, "_tally", "_value")
         .agg(*named(_net="sum(_change)"))
         .where("_net != 0")
-        .selectExpr("*", f"{_so_far(grid, '_net', '_tally', '_value')} AS _held")
+        .selectExpr("*", f"{_so_far(grid, '_net', per=('_tally', '_value'))} AS _held")
         .selectExpr(*SLOT, "_tally", "bigint(_held > 0) - bigint(_held - _net > 0) AS _change")
     )
 

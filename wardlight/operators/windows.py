@@ -212,9 +212,13 @@ class WindowGrid:
     def locate(self, records: DataFrame) -> DataFrame:
         """Add `_origin` and the indexes `_from <= _index < _to` that `_since` and `_until` enclose.
 
-        Records that reach no window are dropped. An aligned grid needs no join to do so, and keeps the
-        records of absent residents, which fall away once they are aggregated and meet the slots.
+        The records must have passed `reaches`, which for a single moment settles the matter. Those that
+        fall between windows are dropped. An aligned grid needs no join, and so keeps the records of absent
+        residents, which fall away once they are aggregated and meet the slots.
         """
+        if self.is_single_moment:
+            origin = to_micros(literal(self.earliest))
+            return records.selectExpr("*", f"{origin} AS _origin", "1L AS _end", "0L AS _from", "1L AS _to")
         if self.aligned:
             count = (self.latest - self.earliest).days // self.step_days + 1
             origin = to_micros(literal(self.earliest))

@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import SparkSession
 
-# Spark writes this marker last, so a folder without it is the remains of a stopped job.
+# This marker is written last, so a folder without it is the remains of a stopped job.
 COMPLETE = "_SUCCESS"
 
 

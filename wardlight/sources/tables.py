@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from wardlight.sources import files
@@ -25,9 +25,18 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*nulls)
 
 
+def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output. A path that holds anything else is refused, not emptied."""
+    foreign = [name for name in files.list_names(frame.sparkSession, path) if not name.startswith(("part-", "_", "."))]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, so it is not an earlier output that could be replaced")
+    return frame.write.mode("overwrite")
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table and return the stored rows."""
-    frame.write.mode("overwrite").parquet(path)
+    _replacing(frame, path).parquet(path)
+    files.mark_complete(frame.sparkSession, path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -59,8 +68,8 @@ def append_new(
     stored = read_or_empty(rows.sparkSession, path, rows.schema).where(among).selectExpr(*key)
     new = rows.dropDuplicates(list(key)).join(stored, list(key), "left_anti")
     if partition:
-        # The key is part of the range, so one busy partition is still written by many tasks.
-        new = new.repartitionByRange(partition, *cluster, *key).sortWithinPartitions(partition, *cluster)
+        # Rebalancing gathers each small partition in one file and splits a busy one over many tasks.
+        new = new.hint("rebalance", partition).sortWithinPartitions(partition, *cluster)
     new.write.mode("append").parquet(path, partitionBy=partition)
 
 
@@ -69,7 +78,7 @@ def write_csv(frame: DataFrame, path: str) -> DataFrame:
 
     The parts of a sorted frame are in order by name. An empty frame still writes its header.
     """
-    frame.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    _replacing(frame, path).options(**CSV_OPTIONS).csv(path)
     return read_csv(frame.sparkSession, path, frame.schema)
 
 
