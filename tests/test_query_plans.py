@@ -4,12 +4,15 @@ import re
 
 import pytest
 
+from tests.compare import assert_same_rows
 from tests.settings import overriding
 from wardlight.domain import HISTORY_END
 from wardlight.features.blocks import window_features
 from wardlight.features.matrices import SCORING_BLOCKS, weekly
+from wardlight.features.rules import RULE_BLOCKS
 from wardlight.operators.joins import NARROW_ROW_BYTES, SALTS, fits_broadcast, join_skewed
 from wardlight.operators.windows import WindowGrid
+from wardlight.plans.cleaning import clean_delivery
 from wardlight.queries import exploration, features, rules, scoring
 from wardlight.sources.records import Records
 
@@ -46,7 +49,7 @@ def test_the_matrix_shuffles_only_narrow_rows(spark, sample_dir, at_scale, plan_
     assert "Broadcast" not in plan and "_salt" in plan
 
 
-def test_one_date_needs_no_join_and_reads_only_recent_vitals(spark, sample_dir, plan_of):
+def test_one_date_needs_no_join_and_filters_at_the_scan(spark, sample_dir, plan_of):
     records = Records(spark, sample_dir)
     plan = plan_of(window_features(records, WindowGrid.daily(records.residents, HISTORY_END), SCORING_BLOCKS))
     assert "Join" not in plan
@@ -54,6 +57,19 @@ def test_one_date_needs_no_join_and_reads_only_recent_vitals(spark, sample_dir,
     assert "dystolic_value" not in plan and "need_type" not in plan
 
 
+def test_one_date_never_opens_old_months_of_a_partitioned_delivery(spark, odd_dir, tmp_path):
+    def latest_features(folder):
+        records = Records(spark, str(folder))
+        grid = WindowGrid.daily(records.residents, HISTORY_END)
+        return window_features(records, grid, (*SCORING_BLOCKS, *RULE_BLOCKS))
+
+    clean_delivery(Records(spark, odd_dir), str(tmp_path), by_month=True)
+    for table in ("vitals", "medications", "lab_reports"):
+        # Corrupted on purpose: reading this file would fail the job.
+        (tmp_path / f"{table}.parquet" / "event_month=2023-07-01" / "unreadable.parquet").write_text("not parquet")
+    assert_same_rows(latest_features(tmp_path), latest_features(odd_dir))
+
+
 def test_broadcasting_is_decided_by_counting_rows(spark):
     with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": str(100 * NARROW_ROW_BYTES)}):
         assert [fits_broadcast(spark.range(rows)) for rows in (0, 100, 101, 10**12)] == [True, True, False, False]

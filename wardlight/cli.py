@@ -62,6 +62,7 @@ _OPTIONS = {
     "--label-cutoff": {**_DATE, "help": "train on labels known by then; default: the as-of or end date"},
     "--output": {"help": "store the result here and not in the workspace"},
     "--feature-store": {"help": "the label-free feature store, if it is not in the workspace"},
+    "--by-month": {**_SWITCH, "help": "partition the tables by the month of each row's time"},
     "--as-entered": {**_SWITCH, "help": "leave out records entered after a window's cutoff"},
     "--arrived": {"required": True, "help": "folder of the rows that are new since the last run"},
     "--replace": {**_SWITCH, "help": "also recompute dates that are complete"},
@@ -143,10 +144,11 @@ def _job(name: str, *options: str) -> Callable[[Job], Job]:
     return register
 
 
-@_job("clean", "--start", "--end", "--output")
+@_job("clean", "--start", "--end", "--by-month", "--output")
 def _clean(run: Run) -> DataFrame:
     """Store the raw tables without the rows that do not count, with an audit."""
-    return clean_delivery(run.records, run.args.output or run.workspace.path("cleaned"), run.args.start, run.args.end)
+    output = run.args.output or run.workspace.path("cleaned")
+    return clean_delivery(run.records, output, run.args.start, run.args.end, run.args.by_month)
 
 
 @_job("explore", "--other-tables")

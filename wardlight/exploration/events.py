@@ -11,6 +11,7 @@ from wardlight.domain import HISTORY_START, Assumptions
 from wardlight.features.blocks import Block, count, names_of, resident_features
 from wardlight.features.history import HISTORY_INCIDENT_TYPES
 from wardlight.features.ledger import build_ledger
+from wardlight.functions.times import month_of
 from wardlight.functions.values import equals, literal, named
 from wardlight.operators import statistics
 from wardlight.operators.backtest import total_by_type
@@ -80,7 +81,7 @@ def transfer_profile(records: Records) -> DataFrame:
 def monthly_incidents(records: Records, since: datetime = TREND_START) -> DataFrame:
     """Incidents per calendar month of occurrence; a month without any has no row."""
     recent = records.valid("incidents").where(f"occurred_at >= {literal(since)}")
-    return recent.groupBy(*named(month="trunc(date(occurred_at), 'month')")).agg(*named(n_incidents="count(*)"))
+    return recent.groupBy(*named(month=month_of("occurred_at"))).agg(*named(n_incidents="count(*)"))
 
 
 def label_feasibility(records: Records, period: StudyPeriod = StudyPeriod()) -> DataFrame:

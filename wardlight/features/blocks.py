@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from wardlight.operators.tallies import Evidence, Tally, tally_residents, tally_rows, tally_windows
 from wardlight.operators.windows import WINDOW_KEY, Span, WindowGrid
 from wardlight.sources.records import Records
-from wardlight.sources.schemas import ENTERED_AT
+from wardlight.sources.schemas import ENTERED_AT, TABLES
 
 
 @dataclass(frozen=True)
@@ -55,8 +55,14 @@ class Block:
     def tallies(self) -> list[Tally]:
         return [feature.tally for feature in self.features if feature.tally]
 
-    def rows(self, records: Records) -> DataFrame:
-        return records.valid(self.table).where(self.where)
+    @property
+    def spans(self) -> list[Span]:
+        return [tally.span for tally in self.tallies]
+
+    def rows(self, records: Records, grid: WindowGrid | None = None) -> DataFrame:
+        """The block's records, possibly without those too old for the grid."""
+        needed_from = grid.needs_records_from(TABLES[self.table].time, self.spans) if grid else None
+        return records.valid(self.table, needed_from).where(self.where)
 
     def attachments(self, records: Records, grid: WindowGrid) -> list[DataFrame]:
         """Per-window aggregates, other than tallies, that the features draw on."""
@@ -86,8 +92,8 @@ def tables_of(blocks: Iterable[Block]) -> list[str]:
     return list(dict.fromkeys(["residents", *(block.table for block in blocks)]))
 
 
-def evidence_of(records: Records, blocks: Iterable[Block]) -> list[Evidence]:
-    return [Evidence(block.rows(records), block.tallies) for block in blocks if block.tallies]
+def evidence_of(records: Records, blocks: Iterable[Block], grid: WindowGrid | None = None) -> list[Evidence]:
+    return [Evidence(block.rows(records, grid), block.tallies) for block in blocks if block.tallies]
 
 
 def window_features(
@@ -95,7 +101,7 @@ def window_features(
 ) -> DataFrame:
     """One row per window of the grid: the `keep` columns, then the blocks' features."""
     attachments = [frame for block in blocks for frame in block.attachments(records, grid)]
-    counted = tally_windows(grid, evidence_of(records, blocks), attachments)
+    counted = tally_windows(grid, evidence_of(records, blocks, grid), attachments)
     return counted.selectExpr(*keep, *(feature.sql for feature in features_of(blocks)))
 
 

@@ -14,7 +14,7 @@ from wardlight.functions.times import within
 from wardlight.functions.values import clamp, equals, finite, is_in
 from wardlight.operators.frames import melt
 from wardlight.operators.rolling import rolling_stats
-from wardlight.operators.windows import SLOT, WINDOW_KEY, WindowGrid
+from wardlight.operators.windows import SLOT, WINDOW_KEY, Span, WindowGrid, last_days
 from wardlight.sources.records import Records
 from wardlight.sources.schemas import ENTERED_AT
 
@@ -79,11 +79,15 @@ class VitalsBlock(Block):
     clamped: tuple[str, ...] = MODEL_CLAMPED
     known_at: str | None = None
 
+    @property
+    def spans(self) -> list[Span]:
+        return [last_days(days, "measured_at") for days in LOOKBACKS]
+
     def as_entered(self) -> Block:
         return replace(self, known_at=ENTERED_AT)
 
     def attachments(self, records: Records, grid: WindowGrid) -> list[DataFrame]:
-        stats = _stats_by_type(grid, self.rows(records), self.clamped, self.known_at)
+        stats = _stats_by_type(grid, self.rows(records, grid), self.clamped, self.known_at)
         by_type = (f"if({equals('vital_type', kind)}, stats, NULL) AS {_slug(kind)}" for kind in VITAL_TYPES)
         return [stats.selectExpr(*SLOT, *by_type)]
 

@@ -55,6 +55,11 @@ def calendar_days(start: str, end: str) -> str:
     return f"datediff(date({end}), date({start}))"
 
 
+def month_of(timestamp: str) -> str:
+    """The first day of the month."""
+    return f"trunc(date({timestamp}), 'month')"
+
+
 def within(timestamp: str, start: datetime | None, end: datetime | None) -> str:
     """Whether a time lies in [start, end). A missing bound does not restrict."""
     bounds = [f"{timestamp} {test} {literal(bound)}" for test, bound in ((">=", start), ("<", end)) if bound]

@@ -43,7 +43,7 @@ class TreeSettings:
     depth: int = 2
     row_fraction: float = 1.0
     column_fraction: float = 1.0
-    min_leaf_rows: int = 50
+    min_leaf_rows: int = 100
 
     def estimator(self) -> GBTClassifier:
         return GBTClassifier(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardlight.functions.values import literal, named
 from wardlight.operators.frames import aggregate_rows
@@ -96,10 +97,10 @@ def column_profile(frame: DataFrame) -> DataFrame:
 
 
 def value_counts(frame: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """`n_rows` and `share` of each value, null included, within each of a few groups."""
+    """`n_rows` and `share` of each value, null included, per group. The groups must be a fixed few."""
     counts = frame.groupBy(*by, value).agg(*named(n_rows="count(*)"))
     totals = counts.groupBy(*by).agg(*named(_total="sum(n_rows)"))
-    return counts.join(totals, list(by)).selectExpr(*counts.columns, "n_rows / _total AS share")
+    return counts.join(F.broadcast(totals), list(by)).selectExpr(*counts.columns, "n_rows / _total AS share")
 
 
 def top_values(frame: DataFrame, column: str, count: int) -> DataFrame:

@@ -6,6 +6,7 @@ a range of indexes computed from its times. Records are never paired with window
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import cached_property
@@ -195,6 +196,12 @@ class WindowGrid:
         gap = timedelta(microseconds=self._gap(span))
         return span.touches(self.earliest - gap, self.latest - gap)
 
+    def needs_records_from(self, time: str, spans: Sequence[Span]) -> datetime | None:
+        """The oldest value of a time column that the spans reach, or None if one of them sets no limit."""
+        if any((span.start, span.end) != (time, time) for span in spans):
+            return None
+        return self.earliest - timedelta(microseconds=max(self._gap(span) + span.end_shift for span in spans))
+
     def since(self, span: Span) -> str:
         """SQL for `_since`: the first window start, in microseconds, for which a record counts."""
         begun = f"{to_micros(span.start)} + {span.start_shift}L"

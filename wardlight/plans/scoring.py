@@ -1,4 +1,4 @@
-"""Scoring windows with the saved models and rules, and exporting the results for staff."""
+"""Scoring windows with the saved models and rules."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from wardlight.domain import HISTORY_START, HOLDOUT_START, Assumptions
 from wardlight.features import residents, rules
 from wardlight.features.blocks import window_features
 from wardlight.features.labels import outcome
-from wardlight.features.matrices import weekly
+from wardlight.features.matrices import Matrix, weekly
 from wardlight.functions.times import Day, midnight, parse_day
 from wardlight.models.risk_model import RiskModel
 from wardlight.models.store import FINAL, PHASES, PRODUCTION, ModelStore
@@ -71,10 +71,13 @@ def altercation_base_rate(records: Records, cutoff: datetime, start: datetime =
 
 
 def ensure_matrices(records: Records, workspace: Workspace, targets: list[str]) -> None:
-    """Build the matrices of these targets over the default history, where none is stored."""
-    matrices = matrices_of(targets)
-    absent = (each for each in matrices if not stored_matrix(records.spark, workspace.matrix(each.name)).exists())
-    build_matrices(records, workspace, *absent)
+    """Build the targets' matrices over the default history, unless they are stored with their feature store."""
+
+    def is_stored(matrix: Matrix) -> bool:
+        paths = workspace.matrix(matrix.name), workspace.feature_store(matrix.name)
+        return all(stored_matrix(records.spark, path).exists() for path in paths)
+
+    build_matrices(records, workspace, *(matrix for matrix in matrices_of(targets) if not is_stored(matrix)))
 
 
 def ensure_window_models(records: Records, workspace: Workspace, phase: str, scored_from: datetime) -> None:
@@ -92,6 +95,13 @@ def ensure_window_models(records: Records, workspace: Workspace, phase: str, sco
         training.fit_and_save(records.spark, workspace, missing, min(HOLDOUT_START, scored_from), FINAL)
 
 
+def _load(store: ModelStore, target: str, phase: str, scored_from: datetime) -> RiskModel:
+    trained_until = store.card(target, phase).get("label_cutoff")
+    if trained_until and parse_day(trained_until) > scored_from:
+        log.warning("the %s of %s has seen labels of the scored period, up to %s", phase, target, trained_until)
+    return store.load(target, phase)
+
+
 def _propensities(records: Records, store: ModelStore, phase: str, cutoff: datetime) -> DataFrame:
     """Every resident's altercation propensity from their records before the cutoff.
 
@@ -99,7 +109,7 @@ def _propensities(records: Records, store: ModelStore, phase: str, cutoff: datet
     """
     dataset = checkpoint(residents.dataset_as_of(records, cutoff))
     if phase == PRODUCTION and store.has(residents.TARGET, phase):
-        model = store.load(residents.TARGET, phase, calibrated=False)
+        model = _load(store, residents.TARGET, phase, cutoff).uncalibrated()
     else:
         model, _ = training.fit_propensity(dataset, store)
     return checkpoint(model.predict(dataset).selectExpr("resident_id", "probability AS propensity"))
@@ -128,7 +138,7 @@ class Scorer:
                 partial(_propensities, records, store, options.phase, cutoff),
                 lambda: altercation_base_rate(records, cutoff, options.history_start).first().base_rate,
                 partial(load_precisions, spark, workspace.rule_validation),
-                *(partial(store.load, target, options.phase) for target in TARGET_OF.values()),
+                *(partial(_load, store, target, options.phase, cutoff) for target in TARGET_OF.values()),
             ],
         )
         return cls(dict(zip(TARGET_OF, models, strict=True)), propensities, rate, precisions, options)

@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlight.functions.values import literal
 from wardlight.session import concurrently
 from wardlight.sources import files
-from wardlight.sources.schemas import TABLES
+from wardlight.sources.schemas import MONTH, TABLES
 
 
 class Records:
     """The tables `<folder>/<name>.parquet`, each a file or a folder, opened on first use.
 
+    A table may be partitioned by `event_month`. Spark cannot skip Parquet row groups by a timestamp
+    without a zone, so that is what lets the daily run read only the last weeks of the largest tables.
+
     `frames` supplies tables from elsewhere, such as a catalog or a stream, and takes precedence.
     """
 
@@ -29,18 +32,18 @@ class Records:
         self._opened: dict[str, DataFrame] = {}
         self._checked: set[str] = set()
 
-    def raw(self, name: str) -> DataFrame:
-        """Every row of a table, as delivered. Only a table that no job uses has its schema inferred."""
-        if name in self._frames:
-            return self._frames[name]
-        if name not in self._opened:
-            reader = self.spark.read.schema(TABLES[name].schema) if name in TABLES else self.spark.read
-            self._opened[name] = reader.parquet(self._path(name))
-        return self._opened[name]
+    def raw(self, name: str, needed_from: datetime | None = None) -> DataFrame:
+        """The rows of a table as delivered. Those dated before `needed_from` may be left out."""
+        table = self._frames[name] if name in self._frames else self._open(name)
+        if MONTH not in table.columns:
+            return table
+        if needed_from:
+            table = table.where(f"{MONTH} >= {literal(needed_from.date().replace(day=1))}")
+        return table.drop(MONTH)
 
-    def valid(self, name: str) -> DataFrame:
+    def valid(self, name: str, needed_from: datetime | None = None) -> DataFrame:
         """A table without its retracted or deleted rows."""
-        return self.raw(name).where(TABLES[name].valid)
+        return self.raw(name, needed_from).where(TABLES[name].valid)
 
     @property
     def residents(self) -> DataFrame:
@@ -76,6 +79,13 @@ class Records:
         if missing:
             raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
 
+    def _open(self, name: str) -> DataFrame:
+        """Only a table that no job uses has its schema inferred."""
+        if name not in self._opened:
+            reader = self.spark.read.schema(TABLES[name].schema) if name in TABLES else self.spark.read
+            self._opened[name] = reader.parquet(self._path(name))
+        return self._opened[name]
+
     def _path(self, name: str) -> str:
         if self._folder is None:
             raise FileNotFoundError(f"table {name} is missing from the given frames")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 ENTERED_AT = "created_at"
+# The optional partition column of a raw table: the first day of the month of a row's time.
+MONTH = "event_month"
 # A null strikeout is not known to stand, so the row is dropped with the retracted ones.
 NOT_RETRACTED = "strikeout = false"
 # A transfer that is not marked as planned is a return to hospital.

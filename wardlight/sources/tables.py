@@ -25,17 +25,18 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*nulls)
 
 
-def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+def _replacing(frame: DataFrame, path: str, partition: str | None = None) -> DataFrameWriter:
     """A writer that replaces an earlier output. A path that holds anything else is refused, not emptied."""
-    foreign = [name for name in files.list_names(frame.sparkSession, path) if not name.startswith(("part-", "_", "."))]
+    own = ("part-", "_", ".", *([f"{partition}="] if partition else []))
+    foreign = [name for name in files.list_names(frame.sparkSession, path) if not name.startswith(own)]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]}, so it is not an earlier output that could be replaced")
     return frame.write.mode("overwrite")
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
+def write_table(frame: DataFrame, path: str, partition: str | None = None) -> DataFrame:
     """Replace a Parquet table and return the stored rows."""
-    _replacing(frame, path).parquet(path)
+    _replacing(frame, path, partition).parquet(path, partitionBy=partition)
     files.mark_complete(frame.sparkSession, path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.features.vitals import long_vital_stats
-from wardlight.functions.times import within
+from wardlight.functions.times import month_of, within
 from wardlight.functions.values import is_in
 from wardlight.operators.windows import WINDOW_KEY, WindowGrid
 from wardlight.session import concurrently
@@ -32,7 +32,7 @@ def ingest_vitals(spark: SparkSession, feed: Feed, output: str) -> LiveTable:
     stream = vitals.selectExpr(
         "* EXCEPT (strikeout)",
         "date(measured_at) AS measured_date",
-        "trunc(date(measured_at), 'month') AS measured_month",
+        f"{month_of('measured_at')} AS measured_month",
     )
 
     def land_readings(batch: DataFrame) -> None:
