@@ -59,6 +59,8 @@ def test_a_refresh_rewrites_only_affected_windows(spark, deliver, workspace):
     written = spark.read.parquet(f"{path}/_versions/*")
     changes = written.select("resident_id", "window_start", "fall_7d", "hist_fall_all")
     assert_same_rows(changes, [("a", at("01-15"), 1, 0), ("a", at("01-22"), 0, 1)])
+    with pytest.raises(FileNotFoundError, match="feature store"):
+        refresh_matrix(records, records, weekly(), path, workspace.feature_store("weekly"))
 
 
 def test_the_study_matrix_reports_its_splits_and_sparsest_features(spark, odd_dir, workspace):

@@ -99,6 +99,8 @@ def refresh_matrix(
     records.check(matrix.tables)
     table = stored_matrix(records.spark, matrix_path)
     before = table.read()
+    if feature_path and not stored_matrix(records.spark, feature_path).exists():
+        raise FileNotFoundError(f"no complete feature store is stored at {feature_path}")
     unmatched = checkpoint(_unmatched(matrix.grid(records).windows(), before))
     rebuilt = matrix.build(records, _stale_windows(records, arrived, matrix, missing=unmatched.where("is_due")))
     removed = unmatched.where("NOT is_due")
