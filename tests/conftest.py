@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tests.deliveries import odd_tables, write_delivery
+from tests.deliveries import odd_tables, signal_tables, write_delivery
 from tests.settings import overriding
 from wardlight.session import get_session
 from wardlight.sources.records import Records
@@ -35,6 +35,11 @@ def odd_dir(tmp_path_factory) -> str:
     return write_delivery(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def signal_dir(tmp_path_factory) -> str:
+    return write_delivery(tmp_path_factory.mktemp("signal"), **signal_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_delivery(tmp_path_factory.mktemp("empty"))

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.deliveries import at, signal_tables, write_delivery, write_rows
+from tests.deliveries import at, signal_tables, write_rows
 from wardlight import cli
 from wardlight.domain import HISTORY_END, HOLDOUT_START
 from wardlight.features import ledger
@@ -34,13 +34,8 @@ from wardlight.streaming.residents import maintain_model_queue
 
 
 @pytest.fixture(scope="module")
-def data_dir(tmp_path_factory):
-    return write_delivery(tmp_path_factory.mktemp("signal"), **signal_tables())
-
-
-@pytest.fixture(scope="module")
-def records(spark, data_dir):
-    return Records(spark, data_dir)
+def records(spark, signal_dir):
+    return Records(spark, signal_dir)
 
 
 @pytest.fixture(scope="module")
@@ -171,8 +166,8 @@ def test_a_half_saved_model_is_never_the_newest(spark, trained):
     assert store.load("fall_7d", FINAL, version=1).calibration is not None
 
 
-def test_holdout_scores_are_numbered_priced_and_backtested(spark, records, data_dir, trained):
-    cli.main(["backtest", "--data", data_dir, "--workspace", trained.root, "--score-if-missing"])
+def test_holdout_scores_are_numbered_priced_and_backtested(spark, records, signal_dir, trained):
+    cli.main(["backtest", "--data", signal_dir, "--workspace", trained.root, "--score-if-missing"])
     scores = spark.read.parquet(trained.holdout_scores).collect()
     in_order = sorted(scores, key=lambda row: (row.window_start, row.facility_id or "", row.resident_id))
     assert [row.score_id for row in in_order] == list(range(len(scores)))
@@ -227,8 +222,8 @@ def test_a_missing_final_model_is_trained_on_nothing_from_the_scored_period(spar
     assert cutoffs == ["2025-01-01", "2024-12-01"]
 
 
-def test_the_command_line_saves_settings_and_rejects_bad_input(spark, data_dir, workspace):
-    common = ["--data", data_dir, "--workspace", workspace.root]
+def test_the_command_line_saves_settings_and_rejects_bad_input(spark, signal_dir, workspace):
+    common = ["--data", signal_dir, "--workspace", workspace.root]
     cli.main(["set-trees", "fall_7d", "--n-trees", "40", *common])
     assert ModelStore(spark, workspace.models).settings("fall_7d", None) == replace(TreeSettings(), n_trees=40)
     with pytest.raises(SystemExit):

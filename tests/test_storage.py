@@ -1,6 +1,7 @@
 """Reading deliveries, exports that read back, and tables that survive a stopped writer."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -105,3 +106,10 @@ def test_intermediate_results_live_in_the_shared_folder(spark):
     assert scratch_folder(spark) != scratch_folder(spark)
     assert scratch_folder(spark).startswith(shared_folder(spark))
     assert shared_folder(spark).removeprefix("file:") in spark.sparkContext.getCheckpointDir()
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

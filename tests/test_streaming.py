@@ -1,5 +1,6 @@
 """Each stream ends where its batch job does, whatever the arrival order, restarts and repeated batches."""
 
+import os
 import random
 from datetime import datetime
 from pathlib import Path
@@ -114,7 +115,7 @@ def test_the_queue_equals_the_batch_and_keeps_no_displaced_resident(records, wor
     assert_same_rows(run_with_crash(job, ledger.TABLES), expected)
 
 
-def test_a_rule_can_fall_again_as_doses_arrive(deliver, workspace, tmp_path):
+def test_a_rule_falls_again_as_doses_arrive_even_in_a_backdated_file(deliver, workspace, tmp_path):
     records = deliver(residents=[{"admission_date": datetime(2024, 1, 1)}])
     for name in RULE_FEEDS:
         Path(tmp_path, "feed", f"{name}.parquet").mkdir(parents=True)
@@ -122,7 +123,10 @@ def test_a_rule_can_fall_again_as_doses_arrive(deliver, workspace, tmp_path):
     for part, statuses in enumerate([[], ["Missed"], ["On Time"] * 9]):
         doses = [{"status": status, "scheduled_at": datetime(2025, 1, 30)} for status in statuses]
         if doses:
-            write_rows(tmp_path / "feed" / "medications.parquet" / f"{part}.parquet", "medications", doses)
+            path = tmp_path / "feed" / "medications.parquet" / f"{part}.parquet"
+            write_rows(path, "medications", doses)
+            modified = datetime(2025 - part, 1, 1).timestamp()
+            os.utime(path, (modified, modified))
         stored = maintain_rule_flags(records, Feed(str(tmp_path / "feed")), HISTORY_END, workspace.root).wait()
         flags += [row.rule_missed_rate for row in stored.collect()]
     assert flags == [0, 1, 0]

@@ -12,6 +12,9 @@ from wardlight.sources import files
 from wardlight.sources.records import Records
 from wardlight.sources.schemas import TABLES
 
+# By default Spark ignores a file whose modification time is a week behind the newest one seen.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -28,7 +31,7 @@ class Feed:
         """The given records with these tables read from the feed, as streams."""
         streams = {
             name: records.spark.readStream.schema(TABLES[name].schema)
-            .option("maxFilesPerTrigger", self.files_per_batch)
+            .options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=_ANY_AGE)
             .parquet(files.join(self.folder, f"{name}.parquet"))
             for name in tables
         }
