@@ -11,6 +11,8 @@ from wardlight.functions.values import floor_div, named
 SALTS = 16
 # What a row of an id and a few numbers takes in a broadcast hash table.
 NARROW_ROW_BYTES = 96
+# A busy key is spread over one salt for every so many of its rows.
+ROWS_PER_SALT = 128
 
 
 def fits_broadcast(narrow: DataFrame) -> bool:
@@ -37,6 +39,34 @@ def join_skewed(facts: DataFrame, narrow: DataFrame, key: str, spread_by: str, b
     return salted.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
+def hot_keys(sizes: DataFrame, key: str, size: str) -> DataFrame:
+    """The busiest keys, each with the number of `_salts` to spread it over.
+
+    There are at most four per shuffle partition, so the result is always fit to broadcast, and a key that
+    is left out holds less than a quarter of an average partition.
+    """
+    most = 4 * int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    busiest = sizes.where(f"{size} > {ROWS_PER_SALT}").select(key, size).orderBy(F.desc(size), key).limit(most)
+    return busiest.selectExpr(key, f"int(least({most}, ceil({size} / {ROWS_PER_SALT}))) AS _salts")
+
+
+def join_salted(facts: DataFrame, narrow: DataFrame, key: str, spread_by: str, hot: DataFrame) -> DataFrame:
+    """Inner join of skewed facts, which may be a stream, to a table with few rows per key.
+
+    Only the rows of `narrow` whose key is among the `hot_keys` are copied, once per salt. Each of their
+    facts picks a copy by its `spread_by` value, which should differ from row to row.
+    """
+    salts = "coalesce(_salts, 1)"
+    salted = facts.join(F.broadcast(hot), key, "left").selectExpr(
+        "* EXCEPT (_salts)", f"int(pmod(xxhash64({spread_by}), {salts})) AS _salt"
+    )
+    copies = narrow.join(F.broadcast(hot), key, "left").selectExpr(
+        "* EXCEPT (_salts)", f"explode(sequence(0, {salts} - 1)) AS _salt"
+    )
+    # Size estimates ignore explode, so without the hint the copies could be broadcast after all.
+    return salted.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
+
+
 def join_preceding(
     events: DataFrame, marks: DataFrame, key: str, event_time: str, mark_time: str, days: str, block_days: int = 14
 ) -> DataFrame:

@@ -33,3 +33,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once and continue from its reliable copy."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table: compact, of known size, and read by column."""
+    spark, path = frame.sparkSession, scratch_folder(frame.sparkSession)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
