@@ -20,6 +20,7 @@ from wardlight.llm.license_templates import TEMPLATES, Template
 
 _WORD = re.compile(r"\w+(?:\.\d+)*")
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense", "3.0": "3", "2.0": "2"}
+_ASCII_WORDS_ONLY = bytes(byte if bytes([byte]).isalnum() else ord(" ") for byte in range(256))
 _ROUNDING = 1e-9
 
 Pair = tuple[int, int]
@@ -47,6 +48,11 @@ def _words(text: str) -> list[str]:
     return [_SPELLINGS.get(word, word) for word in map(str.lower, _WORD.findall(text))]
 
 
+def _pieces(text: str) -> list[bytes]:
+    """The runs of ASCII letters and digits, which are far quicker to find than words, and the empty piece."""
+    return [*text.lower().encode().translate(_ASCII_WORDS_ONLY).split(), b""]
+
+
 def longest_increasing(pairs: Sequence[Pair]) -> list[Pair]:
     """Of pairs sorted by their first value, a longest chain whose second values rise too, by patience sorting."""
     tops, chains = [], []
@@ -101,13 +107,15 @@ class Scanner:
         self._wordings = [_words(template.text) for template in templates]
         self._keys = [self._key(words, template) for words, template in zip(self._wordings, templates, strict=True)]
         self._needed = np.ceil([max(min_coverage * len(words) - _ROUNDING, 1) for words in self._wordings])
-        uses = defaultdict(lambda: np.zeros(len(templates), int))
+        self._spread = Counter(word for words in self._wordings for word in set(words))
+        # A text has a word only if it has the first piece of one of its spellings.
+        self._uses = defaultdict(lambda: np.zeros(len(templates), int))
         for number, words in enumerate(self._wordings):
             for word in words:
-                uses[word][number] += 1
-        self._uses = dict(uses)
-        self._spread = {word: np.count_nonzero(counts) for word, counts in uses.items()}
-        self._vocabulary = uses.keys() | {variant for variant, word in _SPELLINGS.items() if word in uses}
+                variants = (variant for variant, usual in _SPELLINGS.items() if usual == word)
+                for piece in {_pieces(spelling)[0] for spelling in (word, *variants)}:
+                    self._uses[piece][number] += 1
+        self._vocabulary = set(self._uses)
 
     @staticmethod
     def _key(words: list[str], template: Template) -> range:
@@ -119,8 +127,7 @@ class Scanner:
 
     def __call__(self, text: str) -> list[Finding]:
         """The matches in the order of the text. Of overlapping ones, that with the most cleanly aligned words stays."""
-        present = self._vocabulary.intersection(map(str.lower, set(_WORD.findall(text))))
-        at_most = sum(self._uses[word] for word in {_SPELLINGS.get(word, word) for word in present})
+        at_most = sum(map(self._uses.get, self._vocabulary.intersection(_pieces(text))))
         possible = np.flatnonzero(at_most >= self._needed).tolist()
         if not possible:
             return []
