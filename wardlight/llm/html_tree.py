@@ -93,12 +93,10 @@ def parse(html: str) -> list[Element]:
 
     A comment or tag that the page never finishes is markup up to the end, as in a browser.
     """
-    unfinished = html.find("<!--", html.rfind("-->") + 1)
-    html = html[:unfinished] if unfinished >= 0 else html
-    cut = _MARKUP_START.search(html, html.rfind(">") + 1)
     builder = _Builder()
-    builder.feed(html[: cut.start()] if cut else html)
-    builder.close()
+    builder.feed(html)
+    if not _MARKUP_START.match(builder.rawdata):
+        builder.close()
     return builder.elements
 
 
