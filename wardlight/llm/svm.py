@@ -43,12 +43,28 @@ def sigmoid(values: np.ndarray | float) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(values, -30, 30)))
 
 
-def fit_slope(margins: np.ndarray, signs: np.ndarray) -> float:
-    """The factor with which `sigmoid(factor * margin)` best fits Platt's smoothed targets."""
+def _smoothed_targets(signs: np.ndarray) -> np.ndarray:
+    """Platt's targets, which keep a fit finite on classes that it can separate."""
     positives, negatives = (signs > 0).sum(), (signs < 0).sum()
-    targets = np.where(signs > 0, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    low, high = 1.0, 64.0
+    return np.where(signs > 0, (positives + 1) / (positives + 2), 1 / (negatives + 2))
+
+
+def fit_slope(margins: np.ndarray, signs: np.ndarray) -> float:
+    """The factor from 1 to 64 with which `sigmoid(factor * margin)` fits the signs best."""
+    targets, low, high = _smoothed_targets(signs), 1.0, 64.0
     for _ in range(30):
         slope = (low + high) / 2
         low, high = (low, slope) if (sigmoid(slope * margins) - targets) @ margins > 0 else (slope, high)
     return low
+
+
+def fit_logistic(rows: np.ndarray, signs: np.ndarray, penalties: Sequence[float]) -> np.ndarray:
+    """The weights of a few columns in a logistic curve, each with its own ridge penalty.
+
+    Steps use the largest curvature that the loss can have, so none overshoots.
+    """
+    targets, weights = _smoothed_targets(signs), np.zeros(rows.shape[1])
+    inverse = np.linalg.inv(rows.T @ rows / 4 + np.diag(penalties))
+    for _ in range(2000):
+        weights += inverse @ (rows.T @ (targets - sigmoid(rows @ weights)) - weights * penalties)
+    return weights

@@ -1,18 +1,19 @@
 """Toxicity by a support vector machine with a subsequence string kernel and Nyström landmarks.
 
-One insult makes a sentence toxic, and one sentence a document, however much harmless text surrounds it. So a
-sentence is a bag of short spans and is as toxic as the worst of them, and the machine is trained on such bags
-(MI-SVM; Andrews et al., 2002): it pushes the worst span of each toxic sentence up and the worst spans of the clean
-sentences down, then looks again which those are. The kernel matches an insult through inserted or missing letters.
+One insult makes a sentence toxic, however much harmless text surrounds it. So a sentence is a bag of short spans
+and is as toxic as the worst of them, and the machine is trained on labelled sentences as such bags (MI-SVM; Andrews
+et al., 2002): it pushes the worst span of each toxic sentence up and the worst spans of the clean sentences down,
+then looks again which those are. The kernel matches an insult through inserted or missing letters. A text's score
+is a logistic curve over its few worst margins, wherever in the text they are.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 import re
+import string
 import unicodedata
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -25,84 +26,42 @@ from pyspark.sql import functions as F
 from wardlight.llm.batches import decoded, map_texts
 from wardlight.llm.sampling import balanced_sample
 from wardlight.llm.string_kernel import KernelExpansion, Nystroem, SubsequenceKernel
-from wardlight.llm.svm import fit_slope, fit_svm, sigmoid
+from wardlight.llm.svm import fit_logistic, fit_svm, sigmoid
 from wardlight.sources.scratch import stored
 
 _SENTENCE_END = re.compile(r"(?<=[.!?。！？])\s+(?=\S\S\S)|\n")
 # Three or more single letters in a row spell a word out.
 _SPELLED_OUT = re.compile(r" \w(?:[.\-*_]? \w){2,}(?!\w)")
 _LETTERS = regex.compile(r"[\p{L}\p{M}]+")
-# Digits and signs that stand in for letters.
-_STAND_INS = str.maketrans("013457@$", "oieastas")
+# Digits and signs that stand in for letters inside a word.
+_STAND_INS = str.maketrans("013457@$!", "oieastasi")
+_GAP = "*"
 _SPAN_LENGTH = 16
-_CUE_LENGTH = 4
+_CUE_LENGTHS = (4, 5, 6, 7)
+_HITS_PER_TEXT = 3
+_TELLS_COPIES = 3
 _CACHED_TOKENS = 600_000
+# Penalties on the weights of the worst, second and third worst margin and on the intercept. The worst margin
+# decides alone, unless the labels show that a single hit is often innocent.
+_PENALTIES = (0.05, 2.0, 2.0, 0.05)
 
 
-def tokens_of(text: str) -> set[str]:
-    """The distinct lower-case tokens of a text, and the words that it spells out letter by letter."""
+def tokens_of(text: str) -> list[str]:
+    """The lower-case tokens of a text, and the words that it spells out letter by letter."""
     words = text.lower().split()
-    return {*words, *(spelled.replace(" ", "") for spelled in _SPELLED_OUT.findall(" " + " ".join(words)))}
+    return words + [spelled.replace(" ", "") for spelled in _SPELLED_OUT.findall(" " + " ".join(words))]
 
 
 def spans_of(token: str) -> list[str]:
     """A token's runs of letters and their concatenation, with long ones cut into overlapping windows."""
-    words = [unicodedata.normalize("NFKC", token)]
-    if not words[0].isalpha():
-        runs = _LETTERS.findall(words[0])
-        words = dict.fromkeys([*runs, "".join(_LETTERS.findall(words[0].translate(_STAND_INS)))] if runs else [])
-    half = _SPAN_LENGTH // 2
+    token = unicodedata.normalize("NFKC", token).strip(string.punctuation)
+    if token.isalpha() and len(token) <= _SPAN_LENGTH:
+        return [token]
+    runs, half = _LETTERS.findall(token), _SPAN_LENGTH // 2
+    words = dict.fromkeys([*runs, "".join(_LETTERS.findall(token.translate(_STAND_INS)))] if runs else [])
     return [word[start : start + _SPAN_LENGTH] for word in words for start in range(0, max(len(word) - half, 1), half)]
 
 
-def sentence_spans(text: str) -> list[list[str]]:
-    """The sorted spans of each sentence that has any."""
-    sentences = (chain.from_iterable(map(spans_of, tokens_of(sentence))) for sentence in _SENTENCE_END.split(text))
-    return [spans for spans in (sorted(set(spans)) for spans in sentences) if spans]
-
-
-def _cues(span: str) -> set[str]:
-    marked = f" {span} "
-    return {marked, *(marked[start : start + size] for size in (_CUE_LENGTH, _CUE_LENGTH + 1) for start in range(len(marked) - size + 1))}
-
-
-def _first_suspects(toxic: Sequence[set[str]], clean: Sequence[set[str]]) -> set[str]:
-    """The spans with a fragment that is too frequent in toxic texts to be chance, by the length of either side.
-
-    Fragments are taken greedily, each judged only on the toxic texts that no earlier one explains. Otherwise every
-    rare word of a toxic text would be a suspect.
-    """
-    in_clean, holders, spans_with = Counter(), defaultdict(list), defaultdict(list)
-    for span, count in Counter(chain.from_iterable(clean)).items():
-        for cue in _cues(span):
-            in_clean[cue] += count
-    for number, spans in enumerate(toxic):
-        for span in spans:
-            holders[span].append(number)
-    for span in holders:
-        for cue in _cues(span):
-            spans_with[cue].append(span)
-
-    share = sum(map(len, toxic)) / (sum(map(len, toxic)) + sum(map(len, clean)) + 1)
-    explained, suspects = set(), set()
-
-    def evidence(cue: str) -> float:
-        """The log-likelihood ratio of 'nearly only in toxic texts' to 'spread evenly'."""
-        hits = sum(number not in explained for span in spans_with[cue] for number in holders[span])
-        return hits * math.log((1 - (1 - share) / 20) / share) - in_clean[cue] * math.log(20)
-
-    queue = sorted((-worth, cue) for cue in spans_with if (worth := evidence(cue)) > 0)
-    while queue:
-        _, cue = heapq.heappop(queue)
-        worth = evidence(cue)
-        if worth > 0 and queue and worth < -queue[0][0]:
-            heapq.heappush(queue, (-worth, cue))
-        elif worth > 0:
-            suspects.update(spans_with[cue])
-            explained.update(*(holders[span] for span in spans_with[cue]))
-    return suspects
-
-
 @dataclass(frozen=True)
 class ToxicitySettings:
     """The kernel, the machine, and the bounds on what it is trained on."""
@@ -111,101 +70,159 @@ class ToxicitySettings:
     landmarks: int = 768
     cost: float = 10.0
     rounds: int = 3
+    spans_per_round: int = 1200
     max_documents: int = 3000
-    max_characters: int = 8_000_000
-    spans_per_round: int = 1500
+    max_bytes: int = 6_000_000
     seed: int = 0
 
 
-@dataclass(frozen=True, eq=False)
-class ToxicityModel:
-    """The machine's margin for spans, and the slope that makes a margin a probability."""
-
-    margins: KernelExpansion | None
-    slope: float = 1.0
+@dataclass(frozen=True)
+class Sentences:
+    """Labelled sentences as lists of spans, and the spans that probably make the toxic ones toxic."""
 
-    def scorer(self) -> Callable[[Sequence[str]], list[float]]:
-        """A function from texts to their scores, which evaluates the kernel once for a token that it meets again."""
-        known: dict[str, float] = {}
-
-        def score(texts: Sequence[str]) -> list[float]:
-            if self.margins is None:
-                return [0.0] * len(texts)
-            if len(known) > _CACHED_TOKENS:
-                known.clear()
-            bags = list(map(tokens_of, texts))
-            new = {token: spans_of(token) for token in set().union(*bags).difference(known)}
-            spans = list(set(chain.from_iterable(new.values())).difference(known))
-            known.update(zip(spans, self.margins(spans).tolist(), strict=True))
-            known.update({token: max(map(known.__getitem__, own), default=-math.inf) for token, own in new.items()})
-            worst = np.array([max(map(known.__getitem__, bag), default=-math.inf) for bag in bags])
-            return np.where(np.isfinite(worst), sigmoid(self.slope * worst), 0.0).tolist()
-
-        return score
+    toxic: Sequence[list[str]]
+    clean: Sequence[list[str]]
+    suspects: frozenset[str]
 
-    def score(self, text: Column) -> Column:
-        """The probability, from 0 to 1, that the worst sentence of a whole text is toxic.
+    @classmethod
+    def of(cls, texts: Iterable[tuple[bool, str]]) -> Sentences:
+        """Pass labels from texts to their sentences.
 
-        It is 0 for a null text and one without a letter, and for every text if there was no toxic one to learn from.
+        All sentences of a clean text are clean. In a toxic text, those with a suspect span are toxic and the others
+        get no label. A text of one sentence keeps its label if it has any span that no clean text has. Texts with
+        the same longest spans are taken for copies and count once, or all their words would look suspect.
         """
-        return map_texts(text, self.scorer, "double")
+        spans, parsed = {}, {True: {}, False: {}}
+        for is_toxic, text in texts:
+            tokenised = [set(tokens_of(sentence)) for sentence in _SENTENCE_END.split(text)]
+            spans.update((token, spans_of(token)) for token in set().union(*tokenised).difference(spans))
+            sentences = [sorted({span for token in tokens for span in spans[token]}) for tokens in tokenised]
+            own = sorted(set(chain.from_iterable(sentences)), key=lambda span: (-len(span), span))
+            parsed[is_toxic][tuple(own[:_TELLS_COPIES])] = own, list(filter(None, sentences))
+
+        toxic, clean = list(parsed[True].values()), list(parsed[False].values())
+        in_toxic, in_clean = (Counter(span for own, _ in side for span in own) for side in (toxic, clean))
+        suspects = _suspects([own for own, _ in toxic], in_toxic, in_clean)
+        for own, sentences in toxic:
+            if len(sentences) == 1 and suspects.isdisjoint(own):
+                unseen = [span for span in own if span not in in_clean]
+                suspects.update(sorted(unseen, key=lambda span: (in_toxic[span], len(span)))[-1:])
+        accused = [sentence for _, sentences in toxic for sentence in sentences if not suspects.isdisjoint(sentence)]
+        return cls(accused, [sentence for _, sentences in clean for sentence in sentences], frozenset(suspects))
 
 
-def label_sentences(documents: Iterable[tuple[bool, list[list[str]]]]) -> tuple[list[list[str]], list[list[str]], set[str]]:
-    """Pass labels from texts to their sentences. Returns the toxic ones, the clean ones and the suspect spans.
+def _cues(span: str) -> set[str]:
+    """A span itself and its beginnings, which the forms of a word share."""
+    return {f"{span} ", *(span[:length] for length in _CUE_LENGTHS if length < len(span))}
 
-    All sentences of a clean text are clean. In a toxic text, those with a suspect span are toxic, and the others
-    get no label. A text of one sentence thus keeps its label.
-    """
-    texts = {True: {}, False: {}}
-    for is_toxic, sentences in documents:
-        texts[is_toxic][frozenset(chain.from_iterable(sentences))] = sentences
-    suspects = _first_suspects(list(texts[True]), list(texts[False]))
-    toxic = [spans for spans in chain.from_iterable(texts[True].values()) if not suspects.isdisjoint(spans)]
-    return toxic, list(chain.from_iterable(texts[False].values())), suspects
 
+def _suspects(toxic: Sequence[Sequence[str]], in_toxic: Counter, in_clean: Counter) -> set[str]:
+    """The spans with a cue that is in too many toxic texts to be chance, given how many cues are tried."""
+    share = (in_toxic.total() + 1) / (in_toxic.total() + in_clean.total() + 2)
 
-def _disguised(span: str, random: np.random.Generator) -> str:
-    """The span with one of its own letters inserted somewhere inside."""
-    place = random.integers(1, max(len(span), 2))
-    return span[:place] + span[random.integers(len(span))] + span[place:]
+    def evidence(hits: int, misses: int) -> float:
+        """The log-likelihood ratio of being ten times rarer in clean text than chance would have it."""
+        return hits * math.log((1 - (1 - share) / 10) / share) - misses * math.log(10)
+
+    cues = {span: _cues(span) for span in in_toxic}
+    hits, misses = Counter(), Counter()
+    for spans in toxic:
+        own = Counter(chain.from_iterable(map(cues.__getitem__, spans)))
+        hits.update({cue: min(count, _HITS_PER_TEXT) for cue, count in own.items()})
+    for span, count in in_clean.items():
+        misses.update(dict.fromkeys(_cues(span), count))
+    bar = math.log(sum(count > 1 for count in hits.values()) + 1)
+    telling = {cue for cue in hits if evidence(hits[cue], misses[cue]) > bar}
+    return {span for span in cues if cues[span] & telling and evidence(in_toxic[span], in_clean[span]) > 0}
 
 
 def _fit_machine(positives: list[str], negatives: list[str], settings: ToxicitySettings) -> KernelExpansion:
-    """Both lists start with their most important spans, and those become the landmarks."""
+    """Both lists start with their most important spans, and those become the landmarks.
+
+    Each positive is also shown with a character inserted, so that the margin leaves room for that.
+    """
     landmarks = positives[: settings.landmarks // 2]
     space = Nystroem(settings.kernel, landmarks + negatives[: settings.landmarks - len(landmarks)])
-    random = np.random.default_rng(settings.seed)
-    positives = positives + [_disguised(span, random) for span in landmarks]
-    points = space.embed(positives + negatives)
-    points = np.column_stack([points, np.ones(len(points))])
-    signs = [1] * len(positives) + [-1] * len(negatives)
+    cuts = dict.fromkeys((span, round(len(span) * quarter / 4)) for span in landmarks for quarter in (1, 2, 3))
+    positives = positives + [span[:cut] + _GAP + span[cut:] for span, cut in cuts]
+    # The last column is the intercept's, and the last row a harmless span that resembles no landmark.
+    points = np.pad(space.embed(positives + negatives), (0, 1))
+    points[:, -1] = 1
+    signs = [1] * len(positives) + [-1] * (len(negatives) + 1)
     weights = fit_svm([(slice(None), point) for point in points], signs, points.shape[1], settings.cost)
     return space.expansion(weights[:-1], weights[-1])
 
 
-def fit_sentences(
-    toxic: Sequence[list[str]], clean: Sequence[list[str]], suspects: set[str], settings: ToxicitySettings
-) -> ToxicityModel:
-    """Train on labelled sentences, starting from the suspects as the worst spans of the toxic ones."""
-    if not toxic:
-        return ToxicityModel(None)
-    accused = sorted(set(chain.from_iterable(toxic)))
-    harmless = sorted({"", *chain.from_iterable(clean)} - suspects)
-    worst = Counter(span for spans in toxic for span in spans if span in suspects)
-    hardest = np.random.default_rng(settings.seed).permutation(len(harmless))
-    negatives: list[str] = []
+def fit_sentences(sentences: Sentences, settings: ToxicitySettings) -> KernelExpansion:
+    """The machine's margin for spans. The suspects are the first guess at each toxic sentence's worst span."""
+    accused = sorted(set(chain.from_iterable(sentences.toxic)))
+    harmless = sorted(set(chain.from_iterable(sentences.clean)) - sentences.suspects)
+    worst = Counter(span for spans in sentences.toxic for span in spans if span in sentences.suspects)
+    hardest, negatives, margins = np.random.default_rng(settings.seed).permutation(len(harmless)), [], None
     for _ in range(settings.rounds):
-        negatives = list(dict.fromkeys([*(harmless[index] for index in hardest[: settings.spans_per_round]), *negatives]))
+        if margins:
+            margin_of = dict(zip(accused, margins(accused).tolist(), strict=True))
+            worst |= Counter(max(spans, key=margin_of.__getitem__) for spans in sentences.toxic)
+            hardest = np.argsort(-margins(harmless), kind="stable")
+        negatives = list(dict.fromkeys([harmless[index] for index in hardest[: settings.spans_per_round]] + negatives))
         margins = _fit_machine([span for span, _ in worst.most_common(settings.spans_per_round)], negatives, settings)
-        margin_of = dict(zip(accused, margins(accused).tolist(), strict=True))
-        worst = Counter(max(spans, key=margin_of.__getitem__) for spans in toxic)
-        of_harmless = margins(harmless)
-        hardest = np.argsort(-of_harmless, kind="stable")
+    return margins
+
+
+class WorstMargins:
+    """Finds the three worst margins of texts, within -1 and 1. The kernel is evaluated once for a recurring token."""
+
+    def __init__(self, margins: KernelExpansion):
+        self._margins = margins
+        self._known: dict[str, float] = {}
+
+    def __call__(self, texts: Sequence[str]) -> np.ndarray:
+        """A row for each text: its margins, worst first, and a 1."""
+        known = self._known = self._known if len(self._known) < _CACHED_TOKENS else {}
+        tokenised = list(map(tokens_of, texts))
+        new = {token: spans_of(token) for token in set().union(*tokenised).difference(known)}
+        spans = list(set(chain.from_iterable(new.values())).difference(known))
+        known.update(zip(spans, self._margins(spans).clip(-1, 1).tolist(), strict=True))
+        known.update({token: max(map(known.__getitem__, own), default=-1.0) for token, own in new.items()})
+
+        rows = np.ones((len(texts), len(_PENALTIES)))
+        for row, tokens in zip(rows, tokenised, strict=True):
+            margins = np.fromiter(chain(map(known.__getitem__, tokens), -row[:-1]), float)
+            row[:-1] = np.sort(margins)[: -len(row) : -1]
+        return rows
+
+
+@dataclass(frozen=True, eq=False)
+class ToxicityModel:
+    """The machine's margin for spans, and the weights that make a text's worst margins a probability."""
+
+    margins: KernelExpansion | None = None
+    weights: np.ndarray | None = None
+
+    def scorer(self) -> Callable[[Sequence[str]], list[float]]:
+        if self.margins is None:
+            return lambda texts: [0.0] * len(texts)
+        worst = WorstMargins(self.margins)
+        return lambda texts: sigmoid((worst(texts) * self.weights).sum(axis=1)).tolist()
+
+    def score(self, text: Column) -> Column:
+        """The probability, from 0 to 1, that a whole text is toxic.
+
+        A null text or one without a letter scores like the most harmless text. Every text scores 0 if no toxic
+        sentence was found to learn from.
+        """
+        return map_texts(text, self.scorer, "double")
+
 
-    margin_of |= zip(harmless, of_harmless.tolist(), strict=True)
-    reached = np.array([max(map(margin_of.__getitem__, spans)) for spans in (*toxic, *clean)])
-    return ToxicityModel(margins, fit_slope(reached, np.repeat([1, -1], [len(toxic), len(clean)])))
+def fit_texts(texts: Sequence[tuple[bool, str]], settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
+    """Fit the machine on the sentences of a bounded sample of labelled texts, and the curve on the texts."""
+    sentences = Sentences.of(texts)
+    if not sentences.toxic:
+        return ToxicityModel()
+    margins = fit_sentences(sentences, settings)
+    worst, signs = WorstMargins(margins), np.array([1 if is_toxic else -1 for is_toxic, _ in texts])
+    rows = [worst([text for _, text in texts[start : start + 200]]) for start in range(0, len(texts), 200)]
+    return ToxicityModel(margins, fit_logistic(np.concatenate(rows), signs, _PENALTIES))
 
 
 def fit_toxicity(
@@ -219,16 +236,16 @@ def fit_toxicity(
     """Learn from the texts, sentences or whole documents, that `labels` marks as toxic (non-zero) or clean by id.
 
     At most `max_documents` labels are drawn by a hash of the id, half of them toxic if there are that many. Of their
-    texts, those are used that fit into `max_characters` in the order drawn. Null labels, and labels without an id
-    or a text, teach nothing; repeated texts count once. Other columns are ignored.
+    texts, those are used that fit into `max_bytes` in the order drawn. Null labels, and labels without an id
+    or a text, teach nothing; the sentences of repeated texts count once. Other columns are ignored.
     """
     marks = labels.select(F.col(id_column).alias("id"), (F.col(label_column).cast("double") != 0).alias("label"))
-    drawn = balanced_sample(marks, settings.max_documents, settings.seed, F.col("id"))
-    texts = documents.select(F.col(id_column).alias("example"), F.col(text_column).alias("text"))
-    sample = stored(texts.join(F.broadcast(drawn), "example").where(F.length("text") <= settings.max_characters))
-
-    order = F.xxhash64(F.lit(settings.seed + 1), "example"), "text", "label"
-    used = F.sum(F.length("text")).over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
-    fitting = sample.withColumn("used", used).where(F.col("used") <= settings.max_characters)
-    rows = fitting.orderBy("used").select("label", F.col("text").cast("binary")).collect()
-    return fit_sentences(*label_sentences((label, sentence_spans(decoded(text))) for label, text in rows), settings)
+    drawn = balanced_sample(marks, settings.max_documents, settings.seed, F.col("id")).distinct()
+    texts = documents.select(F.col(id_column).alias("example"), F.col(text_column).cast("binary").alias("text"))
+    sample = stored(texts.join(F.broadcast(drawn), "example").where(F.length("text") <= settings.max_bytes))
+
+    sizes = sample.groupBy("example").agg(F.sum(F.length("text")).alias("size"))
+    used = F.sum("size").over(Window.orderBy(F.xxhash64(F.lit(settings.seed + 1), "example"), "example"))
+    fitting = sizes.withColumn("used", used).where(F.col("used") <= settings.max_bytes)
+    rows = sorted(sample.join(F.broadcast(fitting), "example").select("used", "label", "text").collect())
+    return fit_texts([(label, decoded(text)) for _, label, text in rows], settings)
