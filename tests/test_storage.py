@@ -8,10 +8,10 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.deliveries import at
 from wardlight.operators.frames import small_frame
-from wardlight.sources import versions
+from wardlight.sources import files, versions
 from wardlight.sources.records import Records
 from wardlight.sources.scratch import checkpoint, scratch_folder, shared_folder
-from wardlight.sources.tables import DatedTable, append_new, write_csv, write_table
+from wardlight.sources.tables import DatedTable, append_new, read_csv, read_table, write_csv, write_table
 from wardlight.sources.versions import KeyedTable
 
 
@@ -52,6 +52,32 @@ def test_a_path_that_is_no_earlier_output_is_never_emptied(spark, tmp_path, writ
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+@pytest.mark.parametrize(
+    ("write", "read"),
+    [(write_table, read_table), (write_csv, lambda spark, path: read_csv(spark, path, "key string, value int"))],
+)
+def test_a_failed_replacement_leaves_the_earlier_output_readable(spark, tmp_path, monkeypatch, write, read):
+    path, move = str(tmp_path / "output"), files.move
+    write(pairs(spark, ("a", 1)), path)
+    with pytest.raises(Exception, match="stopped"):
+        write(failing(spark), path)
+    assert files.is_complete(spark, path) and read(spark, path).collect() == [("a", 1)]
+
+    def move_aside_only(spark, source, target):
+        assert target != path, "stopped between the moves"
+        move(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(AssertionError, match="between"):
+        patch.setattr(files, "move", move_aside_only)
+        write(pairs(spark, ("a", 2)), path)
+    assert read(spark, path).collect() == [("a", 1)]
+    assert write(pairs(spark, ("a", 3)), path).collect() == [("a", 3)]
+
+    Path(path, files.COMPLETE).unlink()
+    with pytest.raises(FileNotFoundError, match="no complete table"):
+        read(spark, path)
+
+
 def test_upserts_and_removals(spark, tmp_path):
     root = str(tmp_path / "table")
     table = KeyedTable(spark, root, ["key"])

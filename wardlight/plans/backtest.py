@@ -12,6 +12,7 @@ from wardlight.features import ledger
 from wardlight.operators.backtest import Backtest, policy_by_label
 from wardlight.session import concurrently
 from wardlight.sources import files
+from wardlight.sources.publishing import published
 from wardlight.sources.records import Records
 from wardlight.sources.tables import read_table, write_csv, write_report
 
@@ -25,12 +26,12 @@ def run_backtest(
 ) -> DataFrame:
     """Backtest the alert policies and write the results as CSV below `output`, replacing earlier ones.
 
-    An absent score table is an error, unless `score_if_missing` is given to store it first. Returns
-    the summary per policy.
+    An absent or half-written score table is an error, unless `score_if_missing` is given to store it first.
+    Returns the summary per policy.
     """
     spark = records.spark
     records.check(ledger.TABLES)
-    if score_if_missing and not files.is_complete(spark, scores_path):
+    if score_if_missing and not published(spark, scores_path):
         score_if_missing()
     backtest = Backtest(read_table(spark, scores_path), ledger.build_ledger(records), assumptions)
     captured = backtest.captured_events

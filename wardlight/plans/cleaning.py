@@ -8,35 +8,35 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from wardlight.domain import HISTORY_END, HISTORY_START
-from wardlight.functions.times import month_of, within
+from wardlight.functions.times import within
 from wardlight.functions.values import named
 from wardlight.operators.frames import small_frame
 from wardlight.session import concurrently
 from wardlight.sources import files
 from wardlight.sources.records import Records
-from wardlight.sources.schemas import MONTH, SCORING_TABLES, TABLES, UNPLANNED
+from wardlight.sources.schemas import SCORING_TABLES, TABLES, UNPLANNED
 from wardlight.sources.tables import write_report, write_table
 
 _AUDIT = "source string, raw_rows bigint, excluded_rows bigint, out_of_range_rows bigint, kept_rows bigint"
 
 
 def clean_delivery(
-    records: Records, output: str, start: datetime = HISTORY_START, end: datetime = HISTORY_END, by_month: bool = False
+    records: Records, output: str, start: datetime = HISTORY_START, end: datetime = HISTORY_END
 ) -> DataFrame:
     """Write `<output>/<table>.parquet` for every table the jobs use, and return an audit of the rows.
 
     Retracted rows, deleted tags and planned transfers are excluded, and vitals outside [start, end)
-    are out of range. The remaining rows are stored unchanged, repeats included. With `by_month`, the
-    tables are partitioned so that jobs reading them can skip old months.
+    are out of range. The remaining rows are stored unchanged, repeats included.
+
+    The result is for analysis. Jobs need some of the excluded rows, so they read the delivery itself or
+    its copy from `partition_delivery`.
     """
 
     def clean(name: str) -> dict:
         valid = UNPLANNED if name == "hospital_transfers" else TABLES[name].valid
         in_range = within("measured_at", start, end) if name == "vitals" else "true"
         kept = records.raw(name).where(f"{valid} AND {in_range}")
-        if by_month:
-            kept = kept.selectExpr("*", f"{month_of(TABLES[name].time)} AS {MONTH}").hint("rebalance", MONTH)
-        write_table(kept, files.join(output, f"{name}.parquet"), partition=MONTH if by_month else None)
+        write_table(kept, files.join(output, f"{name}.parquet"))
         counts = named(
             raw_rows="count(*)",
             excluded_rows=f"count_if(({valid}) IS NOT TRUE)",

@@ -135,4 +135,7 @@ def _stale_windows(records: Records, arrived: Records, matrix: Matrix, missing:
         reasons.append(arrived.raw(name).selectExpr("resident_id", f"{since} AS _stale_from"))
     stale = union_all(reasons).groupBy("resident_id").agg(*named(_stale_from="min(_stale_from)"))
     residents = checkpoint(records.residents.join(stale.where("_stale_from IS NOT NULL"), "resident_id"))
-    return matrix.grid(records.replacing({"residents": residents})).starting_from_each("_stale_from")
+    # The oldest stale window bounds the scans, so a partitioned delivery skips the months that no lookback reaches.
+    oldest = residents.selectExpr("min(_stale_from)").first()[0] or matrix.end
+    grid = matrix.grid(records.replacing({"residents": residents}))
+    return grid.starting_from(min(oldest, grid.latest)).starting_from_each("_stale_from")

@@ -30,6 +30,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.isFile(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted entries of a folder; none if it does not exist."""
     system, location = _resolve(spark, folder)
@@ -38,6 +43,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must be free."""
+    (system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    if system.exists(new) or not (system.mkdirs(system.makeQualified(new).getParent()) and system.rename(old, new)):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, COMPLETE))
 

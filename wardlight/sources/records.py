@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlight.functions.values import literal
 from wardlight.session import concurrently
 from wardlight.sources import files
+from wardlight.sources.publishing import published, staging_area
 from wardlight.sources.schemas import MONTH, TABLES
 
+_SUFFIX = ".parquet"
+
 
 class Records:
     """The tables `<folder>/<name>.parquet`, each a file or a folder, opened on first use.
 
-    A table may be partitioned by `event_month`. Spark cannot skip Parquet row groups by a timestamp
-    without a zone, so that is what lets the daily run read only the last weeks of the largest tables.
+    A table may be partitioned by `event_month`, as `partition_delivery` does. Spark cannot skip Parquet row groups
+    by a timestamp without a zone, so that is what lets the daily run read only the last weeks of the largest tables.
 
     `frames` supplies tables from elsewhere, such as a catalog or a stream, and takes precedence.
     """
@@ -41,6 +44,15 @@ class Records:
             table = table.where(f"{MONTH} >= {literal(needed_from.date().replace(day=1))}")
         return table.drop(MONTH)
 
+    def delivered(self, name: str) -> DataFrame:
+        """A table with the columns and types that it came with, declared or not."""
+        return (self._frames[name] if name in self._frames else self.spark.read.parquet(self._path(name))).drop(MONTH)
+
+    def names(self) -> list[str]:
+        """Every table that the delivery holds, known or not."""
+        entries = files.list_names(self.spark, self._folder) if self._folder else []
+        return sorted({*self._frames, *(entry.removesuffix(_SUFFIX) for entry in entries if entry.endswith(_SUFFIX))})
+
     def valid(self, name: str, needed_from: datetime | None = None) -> DataFrame:
         """A table without its retracted or deleted rows."""
         return self.raw(name, needed_from).where(TABLES[name].valid)
@@ -74,8 +86,8 @@ class Records:
     def _check_table(self, name: str) -> None:
         if not self.has(name):
             raise FileNotFoundError(f"table {name} is missing from {self._folder or 'the given frames'}")
-        delivered = self._frames[name] if name in self._frames else self.spark.read.parquet(self._path(name))
-        missing = [column for column in TABLES[name].columns if column not in delivered.columns]
+        present = self.delivered(name).columns
+        missing = [column for column in TABLES[name].columns if column not in present]
         if missing:
             raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
 
@@ -89,4 +101,11 @@ class Records:
     def _path(self, name: str) -> str:
         if self._folder is None:
             raise FileNotFoundError(f"table {name} is missing from the given frames")
-        return files.join(self._folder, f"{name}.parquet")
+        path = files.join(self._folder, name + _SUFFIX)
+        if not files.exists(self.spark, staging_area(path)):
+            return path
+        # A table that a job of this library stored counts only once it is whole.
+        whole = published(self.spark, path)
+        if not whole:
+            raise FileNotFoundError(f"table {name} was not completely stored in {self._folder}")
+        return whole

@@ -35,8 +35,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stored(frame: DataFrame) -> DataFrame:
+def stored(frame: DataFrame, partition: str | None = None) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table: compact, of known size, and read by column."""
     spark, path = frame.sparkSession, scratch_folder(frame.sparkSession)
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition)
     return spark.read.schema(frame.schema).parquet(path)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardlight.sources import files
+from wardlight.sources.publishing import WITHOUT_MARKER, new_attempt, published, publishing
 
 # Standard quoting, with spaces and microseconds kept, so that an export reads back unchanged.
 CSV_OPTIONS = {
@@ -25,27 +26,26 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*nulls)
 
 
-def _replacing(frame: DataFrame, path: str, partition: str | None = None) -> DataFrameWriter:
-    """A writer that replaces an earlier output. A path that holds anything else is refused, not emptied."""
-    own = ("part-", "_", ".", *([f"{partition}="] if partition else []))
-    foreign = [name for name in files.list_names(frame.sparkSession, path) if not name.startswith(own)]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]}, so it is not an earlier output that could be replaced")
-    return frame.write.mode("overwrite")
+def _whole(spark: SparkSession, path: str) -> str:
+    location = published(spark, path)
+    if not location:
+        raise FileNotFoundError(f"no complete table is stored at {path}")
+    return location
 
 
-def write_table(frame: DataFrame, path: str, partition: str | None = None) -> DataFrame:
-    """Replace a Parquet table and return the stored rows."""
-    _replacing(frame, path, partition).parquet(path, partitionBy=partition)
-    files.mark_complete(frame.sparkSession, path)
+def write_table(frame: DataFrame, path: str, partition: str | None = None, flat: bool = False) -> DataFrame:
+    """Replace a Parquet table once the new one is whole, and return the stored rows.
+
+    The `partition` column names the table's folders, unless it is to be stored `flat` this time.
+    """
+    with publishing(frame.sparkSession, path, partition) as staged:
+        frame.write.options(**WITHOUT_MARKER).parquet(staged, partitionBy=None if flat else partition)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table that must exist."""
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"no table is stored at {path}")
-    return spark.read.parquet(path)
+    """A Parquet table that was written to the end. One without its completion marker is refused."""
+    return spark.read.parquet(_whole(spark, path))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -75,11 +75,12 @@ def append_new(
 
 
 def write_csv(frame: DataFrame, path: str) -> DataFrame:
-    """Replace a folder of headed CSV parts and return the stored rows.
+    """Replace a folder of headed CSV parts once the new one is whole, and return the stored rows.
 
     The parts of a sorted frame are in order by name. An empty frame still writes its header.
     """
-    _replacing(frame, path).options(**CSV_OPTIONS).csv(path)
+    with publishing(frame.sparkSession, path) as staged:
+        frame.write.options(**CSV_OPTIONS, **WITHOUT_MARKER).csv(staged)
     return read_csv(frame.sparkSession, path, frame.schema)
 
 
@@ -90,12 +91,12 @@ def write_report(frame: DataFrame, path: str, *order: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read an export, checking its header against the schema.
+    """Read a complete export or a single CSV file, checking its header against the schema.
 
     Naming a null token that is never written keeps `""` an empty string; a bare empty field is null.
     """
     options = {**CSV_OPTIONS, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": "\0"}
-    return spark.read.schema(schema).options(**options).csv(path)
+    return spark.read.schema(schema).options(**options).csv(path if files.is_file(spark, path) else _whole(spark, path))
 
 
 class DatedTable:
@@ -120,15 +121,18 @@ class DatedTable:
     def write_days(self, rows: DataFrame, time: str, days: Iterable[datetime]) -> None:
         """Replace several dates in one job; `time` is the column that dates a row."""
         dated = rows.selectExpr("*", f"date({time}) AS {self.PARTITION}")
-        writer = dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.PARTITION).parquet(self.root)
+        together = new_attempt(files.join(self.root, "days"))
+        dated.write.options(**WITHOUT_MARKER).parquet(together, partitionBy=self.PARTITION)
         for day in days:
-            # A folder that was just replaced has no marker yet. Any other date had no rows this time.
-            if files.exists(self.spark, self.path(day)) and not self.has(day):
-                files.mark_complete(self.spark, self.path(day))
+            written = DatedTable(self.spark, together).path(day)
+            if files.exists(self.spark, written):
+                with publishing(self.spark, self.path(day)) as staged:
+                    files.move(self.spark, written, staged)
             else:
                 self.write_day(empty_frame(self.spark, rows.schema), day)
 
     def read(self, schema: StructType) -> DataFrame:
-        """All dates."""
-        return self.spark.read.schema(schema).parquet(self.root).drop(self.PARTITION)
+        """All complete dates."""
+        folders = (files.join(self.root, name) for name in files.list_names(self.spark, self.root))
+        whole = [folder for folder in folders if files.is_complete(self.spark, folder)]
+        return self.spark.read.schema(schema).parquet(*whole) if whole else empty_frame(self.spark, schema)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardlight.sources import files
+from wardlight.sources.publishing import published
 from wardlight.sources.tables import empty_frame
 
 # Readers merge at most this many change sets before the table is rewritten as one snapshot.
@@ -66,10 +67,10 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str], schema: StructType | None = None):
         self.spark = spark
-        self.root = root
+        self.root = published(spark, root) or root
         self.key = list(key)
         self._schema = schema
-        self._versions = Versions(spark, files.join(root, "_versions"))
+        self._versions = Versions(spark, files.join(self.root, "_versions"))
 
     def _state(self) -> tuple[str | None, list[str]]:
         """The newest snapshot and the change sets made since."""
