@@ -56,6 +56,15 @@ def workspace(tmp_path) -> Workspace:
     return Workspace(str(tmp_path / "workspace"))
 
 
+@pytest.fixture
+def plan_of(capsys):
+    def explain(frame) -> str:
+        frame.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture
 def at_scale(spark):
     """Plan as for large inputs: nothing is broadcast by size, and small partitions are not merged."""

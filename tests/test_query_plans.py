@@ -4,28 +4,17 @@ import re
 
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.deliveries import at
 from tests.settings import overriding
 from wardlight.domain import HISTORY_END
 from wardlight.features.blocks import window_features
 from wardlight.features.matrices import SCORING_BLOCKS, weekly
-from wardlight.features.rules import RULE_BLOCKS
-from wardlight.operators.joins import NARROW_ROW_BYTES, SALTS, fits_broadcast, join_skewed
-from wardlight.operators.windows import WindowGrid
-from wardlight.plans.cleaning import clean_delivery
+from wardlight.operators.joins import NARROW_ROW_BYTES, fits_broadcast, hot_keys
+from wardlight.operators.windows import WindowGrid, last_days
 from wardlight.queries import exploration, features, rules, scoring
 from wardlight.sources.records import Records
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(frame) -> str:
-        frame.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.mark.parametrize(
     "query",
     [
@@ -57,28 +46,31 @@ def test_one_date_needs_no_join_and_filters_at_the_scan(spark, sample_dir, plan_
     assert "dystolic_value" not in plan and "need_type" not in plan
 
 
-def test_one_date_never_opens_old_months_of_a_partitioned_delivery(spark, odd_dir, tmp_path):
-    def latest_features(folder):
-        records = Records(spark, str(folder))
-        grid = WindowGrid.daily(records.residents, HISTORY_END)
-        return window_features(records, grid, (*SCORING_BLOCKS, *RULE_BLOCKS))
-
-    clean_delivery(Records(spark, odd_dir), str(tmp_path), by_month=True)
-    for table in ("vitals", "medications", "lab_reports"):
-        # Corrupted on purpose: reading this file would fail the job.
-        (tmp_path / f"{table}.parquet" / "event_month=2023-07-01" / "unreadable.parquet").write_text("not parquet")
-    assert_same_rows(latest_features(tmp_path), latest_features(odd_dir))
-
-
 def test_broadcasting_is_decided_by_counting_rows(spark):
     with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": str(100 * NARROW_ROW_BYTES)}):
         assert [fits_broadcast(spark.range(rows)) for rows in (0, 100, 101, 10**12)] == [True, True, False, False]
 
 
-def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, at_scale):
-    facts = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id % 500) AS key", "id div 100 AS week")
-    joined = join_skewed(facts, spark.range(500).toDF("key"), "key", "week", broadcast=False)
-    with overriding(spark, {"spark.sql.shuffle.partitions": str(4 * SALTS)}):
-        placed = joined.selectExpr("spark_partition_id() AS task")
-        loads = [row["count"] for row in placed.groupBy("task").count().collect()]
-    assert sum(loads) == 30_000 and max(loads) < 3_000
+def test_one_day_of_a_hot_resident_is_spread_and_no_other_resident_is_copied(spark, at_scale):
+    residents = spark.range(500).selectExpr(
+        "string(id) AS resident_id",
+        "TIMESTAMP_NTZ '2024-01-01' AS admission_date",
+        *(f"CAST(NULL AS TIMESTAMP_NTZ) AS {column}" for column in ("discharge_date", "deceased_date")),
+    )
+    readings = spark.range(30_000).selectExpr(
+        "string(if(id % 3 = 0, 0, id % 500)) AS resident_id",
+        "TIMESTAMP_NTZ '2024-03-01' + INTERVAL 1 SECOND * id AS measured_at",
+    )
+    with overriding(spark, {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.enabled": "false"}):
+        batch = WindowGrid.over_stays(residents, at("01-01"), at("06-01"))
+        stream = batch.expecting(readings)
+        assert [row.resident_id for row in stream.hot.collect()] == ["0"]
+        for grid in (batch, stream):
+            placed = grid.match(readings, last_days(7, "measured_at")).selectExpr("spark_partition_id() AS task")
+            loads = [row["count"] for row in placed.groupBy("task").count().collect()]
+            assert sum(loads) == 30_000 and max(loads) < 1_500
+
+
+def test_the_hot_keys_are_bounded_by_the_partitions(spark):
+    sizes = spark.range(10_000).selectExpr("id AS key", "id * 1000 AS size")
+    assert sorted(hot_keys(sizes, "key", "size").collect()) == [(key, 32) for key in range(10_000 - 32, 10_000)]

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from tests.compare import assert_same_rows
 from tests.deliveries import odd_tables, write_rows
@@ -19,6 +20,7 @@ from wardlight.operators.alerts import capacity_policy
 from wardlight.operators.backtest import ScoredPeriod, capture
 from wardlight.operators.windows import WINDOW_COLUMNS, WindowGrid
 from wardlight.plans.queues import queue_candidates
+from wardlight.sources import versions
 from wardlight.sources.records import Records
 from wardlight.streaming.events import maintain_labels, track_captures
 from wardlight.streaming.feed import Feed
@@ -71,7 +73,7 @@ def test_each_reading_is_landed_once(spark, records, workspace, run_with_crash):
     assert_same_rows(rejects.drop("measured_date"), valid.where(f"NOT ({usable})"))
 
 
-def test_rolling_statistics_equal_the_batch(records, workspace, run_with_crash):
+def test_rolling_statistics_equal_the_batch(records, workspace, run_with_crash, at_scale):
     grid = weekly().grid(records)
     stored = run_with_crash(lambda feed: maintain_vital_stats(grid, feed, workspace.root), ["vitals"])
     assert_same_rows(stored, long_vital_stats(grid, records.valid("vitals")))
@@ -115,6 +117,20 @@ def test_the_queue_equals_the_batch_and_keeps_no_displaced_resident(records, wor
     assert_same_rows(run_with_crash(job, ledger.TABLES), expected)
 
 
+def test_a_batch_reads_no_more_folders_as_the_stream_ages(deliver, workspace, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "COMPACT_AFTER", 2)
+    opened, read = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda *args: opened.append(frame := read(*args)) or frame)
+    for name in RULE_FEEDS:
+        Path(tmp_path, "feed", f"{name}.parquet").mkdir(parents=True)
+    for part in range(5):
+        doses = [{"description": f"drug {part}{form}", "scheduled_at": datetime(2025, 1, 30)} for form in "ab"]
+        write_rows(tmp_path / "feed" / "medications.parquet" / f"{part}.parquet", "medications", doses)
+    records, feed = deliver(residents=[{"admission_date": datetime(2024, 1, 1)}]), Feed(str(tmp_path / "feed"), 1)
+    assert maintain_rule_flags(records, feed, HISTORY_END, workspace.root).wait().first().rule_polypharmacy == 1
+    assert max(len({os.path.dirname(path) for path in frame.inputFiles()}) for frame in opened) <= 3
+
+
 def test_a_rule_falls_again_as_doses_arrive_even_in_a_backdated_file(deliver, workspace, tmp_path):
     records = deliver(residents=[{"admission_date": datetime(2024, 1, 1)}])
     for name in RULE_FEEDS:

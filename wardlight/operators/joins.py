@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wardlight.functions.times import DAY, to_micros
 from wardlight.functions.values import floor_div, named
 
-SALTS = 16
 # What a row of an id and a few numbers takes in a broadcast hash table.
 NARROW_ROW_BYTES = 96
 # A busy key is spread over one salt for every so many of its rows.
@@ -24,21 +23,6 @@ def fits_broadcast(narrow: DataFrame) -> bool:
     return threshold > 0 and narrow.select().offset(threshold // NARROW_ROW_BYTES).isEmpty()
 
 
-def join_skewed(facts: DataFrame, narrow: DataFrame, key: str, spread_by: str, broadcast: bool) -> DataFrame:
-    """Inner join of skewed facts to a narrow table with few rows per key.
-
-    Unless `narrow` may be broadcast, it is copied once per salt and each fact picks a copy by its
-    `spread_by` value. No later step can reuse the salted partitioning, which also leaves adaptive
-    execution free to split whatever partition is still too large.
-    """
-    if broadcast:
-        return facts.join(F.broadcast(narrow), key)
-    copies = narrow.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
-    salted = facts.selectExpr("*", f"hash({spread_by}) & {SALTS - 1} AS _salt")
-    # Size estimates ignore explode, so without the hint the copies could be broadcast after all.
-    return salted.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
-
-
 def hot_keys(sizes: DataFrame, key: str, size: str) -> DataFrame:
     """The busiest keys, each with the number of `_salts` to spread it over.
 

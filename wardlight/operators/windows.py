@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.times import DAY, from_micros, plus_days, to_micros, whole_days
-from wardlight.functions.values import ceil_div, floor_div, literal, named
-from wardlight.operators.joins import fits_broadcast, join_skewed
+from wardlight.functions.values import ceil_div, literal, named
+from wardlight.operators.joins import fits_broadcast, hot_keys, join_salted
+from wardlight.sources.scratch import stored
 
 WINDOW_KEY = ("resident_id", "window_start")
 WINDOW_COLUMNS = ("resident_id", "facility_id", "window_start", "window_end", "feature_cutoff")
@@ -87,13 +88,18 @@ def observed_stays(residents: DataFrame, start: datetime, end: datetime, require
     ).where("obs_start < obs_end")
 
 
+def _busy_residents(records: DataFrame) -> DataFrame:
+    return hot_keys(records.groupBy("resident_id").count(), "resident_id", "count")
+
+
 @dataclass(frozen=True, eq=False)
 class WindowGrid:
     """Runs of evenly spaced windows.
 
     A row of `runs` stands for the windows `_first <= _index < _end` of a resident, each starting
     `_index` steps after `_origin`; its other columns are carried along to every window. All windows
-    start between `earliest` and `latest`. In an `aligned` grid every origin is `earliest`.
+    start between `earliest` and `latest`. In an `aligned` grid every origin is `earliest`. `hot` names the
+    residents whose records are spread over many tasks; without it, they are counted in the records to be placed.
     """
 
     runs: DataFrame
@@ -103,6 +109,7 @@ class WindowGrid:
     horizon_days: int
     embargo_days: int = 1
     aligned: bool = False
+    hot: DataFrame | None = None
 
     @classmethod
     def over_stays(
@@ -216,6 +223,10 @@ class WindowGrid:
     def _is_small(self) -> bool:
         return fits_broadcast(self.runs)
 
+    def expecting(self, records: DataFrame) -> WindowGrid:
+        """The grid for a stream, which cannot be counted: its busy residents are taken to be those of these records."""
+        return self if self.aligned or self._is_small else replace(self, hot=stored(_busy_residents(records)))
+
     def locate(self, records: DataFrame) -> DataFrame:
         """Add `_origin` and the indexes `_from <= _index < _to` that `_since` and `_until` enclose.
 
@@ -230,9 +241,11 @@ class WindowGrid:
             count = (self.latest - self.earliest).days // self.step_days + 1
             origin = to_micros(literal(self.earliest))
             placed = records.selectExpr("*", f"{origin} AS _origin", "0L AS _first", f"{count}L AS _end")
+        elif self._is_small:
+            placed = records.join(F.broadcast(self.runs.selectExpr(*_RUN)), "resident_id")
         else:
-            week = floor_div("_since", 7 * DAY)
-            placed = join_skewed(records, self.runs.selectExpr(*_RUN), "resident_id", week, self._is_small)
+            hot = _busy_residents(records) if self.hot is None else self.hot
+            placed = join_salted(records, self.runs.selectExpr(*_RUN), "resident_id", "_since", hot)
         return placed.selectExpr(
             "*",
             f"greatest(_first, {ceil_div('_since - _origin', self._step)}) AS _from",

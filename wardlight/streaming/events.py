@@ -20,10 +20,13 @@ from wardlight.sources.versions import KeyedTable
 from wardlight.streaming.feed import Feed, LiveTable
 
 
-def maintain_labels(grid: WindowGrid, labels: Sequence[Block], feed: Feed, output: str) -> LiveTable:
+def maintain_labels(
+    grid: WindowGrid, labels: Sequence[Block], feed: Feed, output: str, history: Records | None = None
+) -> LiveTable:
     """Keep a label table current. It starts with every window at 0, and a batch rewrites the windows it hits.
 
-    The stream's state is one row per window with an event.
+    The stream's state is one row per window with an event. The residents with the most events in the feed and
+    the `history`, counted at each start, are spread over tasks.
     """
     spark = grid.runs.sparkSession
     columns, names = (*WINDOW_KEY, "window_end"), names_of(labels)
@@ -31,7 +34,9 @@ def maintain_labels(grid: WindowGrid, labels: Sequence[Block], feed: Feed, outpu
     if not table.exists():
         table.replace(grid.windows().selectExpr(*columns, *(f"0Y AS {name}" for name in names)))
 
-    records = feed.streaming(Records(spark), dict.fromkeys(block.table for block in labels))
+    tables = dict.fromkeys(block.table for block in labels)
+    grid = grid.expecting(feed.residents_seen(history or Records(spark), tables))
+    records = feed.streaming(Records(spark), tables)
     hits = union_all(
         grid.match(block.rows(records), tally.span).selectExpr(*SLOT, f"{literal(tally.name)} AS label")
         for block in labels

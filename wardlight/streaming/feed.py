@@ -7,10 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from wardlight.operators.frames import union_all
 from wardlight.sources import files
 from wardlight.sources.records import Records
 from wardlight.sources.schemas import TABLES
+from wardlight.sources.tables import read_or_empty
 
 # By default Spark ignores a file whose modification time is a week behind the newest one seen.
 _ANY_AGE = "36500d"
@@ -37,6 +40,14 @@ class Feed:
         }
         return records.replacing(streams)
 
+    def residents_seen(self, history: Records, tables: Iterable[str]) -> DataFrame:
+        """The `resident_id` of every row of these tables that has arrived so far or that the history holds."""
+        seen = []
+        for name in tables:
+            path, schema = files.join(self.folder, f"{name}.parquet"), StructType.fromDDL(TABLES[name].schema)
+            seen += [read_or_empty(history.spark, path, schema), *([history.raw(name)] if history.has(name) else [])]
+        return union_all(rows.select("resident_id") for rows in seen)
+
     def start(self, stream: DataFrame, on_batch: Callable[[DataFrame, int], None], output: str) -> StreamingQuery:
         """Hand each batch's new or changed rows to `on_batch`, keeping the progress below `output`."""
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}

@@ -18,6 +18,7 @@ from wardlight.plans.queues import export_queue, queue_candidates
 from wardlight.plans.scoring import Scorer, ScoringOptions
 from wardlight.sources import files
 from wardlight.sources.records import Records
+from wardlight.sources.scratch import checkpoint
 from wardlight.sources.tables import DatedTable, empty_frame, read_csv, read_or_empty, write_table
 from wardlight.sources.versions import KeyedTable
 from wardlight.sources.workspace import Workspace
@@ -25,12 +26,16 @@ from wardlight.streaming.feed import Feed, LiveTable
 
 Derivation = Callable[[DataFrame], DataFrame]
 
+# As a struct, the key also matches where the counted value is null.
+_COUNT_KEY = "struct(resident_id, _tally, _value)"
+
 
 class _ResidentRows:
     """One stored row per present resident, derived from features of which some come from a feed.
 
-    The features of the other tables are computed once. Each batch is reduced to counts that are stored
-    under its number, and only the residents in it are derived again, from all their counts so far.
+    The features of the other tables are computed once. Each batch is reduced to counts that are added to
+    running totals, and only the residents in it are derived again. A total notes the last batch that it
+    includes, so a batch that comes again adds nothing.
     """
 
     def __init__(
@@ -61,17 +66,23 @@ class _ResidentRows:
         self.table = KeyedTable(self._spark, self.folder, ["resident_id"], initial.schema)
         if not self.table.exists():
             self.table.replace(initial)
+        totals = self.stream.selectExpr(f"{_COUNT_KEY} AS _key", "_records", "0L AS _batch")
+        self._totals = KeyedTable(self._spark, files.join(self.folder, "_totals"), ["_key"], totals.schema)
 
     def _rows(self, residents: DataFrame, counts: DataFrame) -> DataFrame:
         return self._derive(features_from_rows(residents, counts, self._blocks, residents.columns))
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        """Store a batch's counts, and derive the rows of its residents again."""
-        batches = files.join(self.folder, "_counts")
-        stored = write_table(merge_tally_rows(batch), files.join(batches, f"batch={number}"))
-        touched = stored.selectExpr("resident_id").distinct()
+        """Add a batch's counts to the totals, and derive the rows of its residents again."""
+        counted = checkpoint(merge_tally_rows(batch))
+        added = counted.selectExpr(f"{_COUNT_KEY} AS _key", "_records AS _added")
+        due = added.join(self._totals.read(), "_key", "left").where(f"_batch IS NULL OR _batch < {number}")
+        totals = due.selectExpr("_key", "_added + coalesce(_records, 0) AS _records", f"{number}L AS _batch")
+        self._totals.upsert(totals)
+
+        touched = counted.selectExpr("resident_id").distinct()
         residents = self._fixed.join(touched, "resident_id", "left_semi")
-        counts = read_or_empty(self._spark, batches, self.stream.schema).join(touched, "resident_id", "left_semi")
+        counts = self._totals.read().selectExpr("_key.*", "_records").join(touched, "resident_id", "left_semi")
         self.table.upsert(self._rows(residents, counts))
 
 

@@ -54,13 +54,17 @@ def ingest_vitals(spark: SparkSession, feed: Feed, output: str) -> LiveTable:
     return LiveTable(feed.start(stream, land, output), stored)
 
 
-def maintain_vital_stats(grid: WindowGrid, feed: Feed, output: str, since: datetime | None = None) -> LiveTable:
+def maintain_vital_stats(
+    grid: WindowGrid, feed: Feed, output: str, since: datetime | None = None, history: Records | None = None
+) -> LiveTable:
     """Keep every window's rolling statistics current, however late a reading taken from `since` on comes.
 
     This is the batch aggregate run as a stream. Its state is one row of moments per window and vital
     type, so it is bounded by the grid and not by the readings, and a batch writes only what it changed.
+    The residents with the most readings in the feed and the `history`, counted at each start, are spread over tasks.
     """
     spark = grid.runs.sparkSession
+    grid = grid.expecting(feed.residents_seen(history or Records(spark), ["vitals"]))
     readings = feed.streaming(Records(spark), ["vitals"]).valid("vitals").where(within("measured_at", since, None))
     stats = long_vital_stats(grid, readings)
     table = KeyedTable(spark, output, [*WINDOW_KEY, "vital_type", "lookback_days"], stats.schema)
