@@ -1,10 +1,14 @@
 """The queries that return a single model's output, on a delivery with a planted signal."""
 
+import math
+from datetime import date
 from statistics import mean
 
 import pytest
 
+from tests.deliveries import DAY, at, incident, write_delivery
 from wardlight.domain import HOLDOUT_START
+from wardlight.models.search import Search
 from wardlight.queries import models
 from wardlight.session import concurrently
 
@@ -60,3 +64,63 @@ def test_class_balanced_folds_share_the_positives(results):
     positives = [row.test_positives for row in rows]
     assert [(row.train_size, row.test_size) for row in rows] == [(192, 48)] * 5
     assert max(positives) - min(positives) <= 1 and mean(row.roc_auc for row in rows) > 0.7
+
+
+@pytest.mark.parametrize(
+    ("query", "size", "rate"),
+    [(models.temporal_parameter_search, 480, 0.0775), (models.stratified_parameter_search, 240, 0.2125)],
+)
+def test_a_search_runs_ten_trials_and_its_best_beats_the_planted_base_rate(spark, signal_dir, query, size, rate):
+    rows = sorted(query(spark, signal_dir, Search(n_trees=3)).collect())
+    (best,) = (row for row in rows if row.is_best)
+    assert [(row.trial, row.n_trees, row.oof_size) for row in rows] == [(trial, 3, size) for trial in range(10)]
+    assert len({row[2:7] for row in rows}) == 10
+    ranges = (0.001, 0.1), (2, 7), (0.1, 1), (0.1, 1), (1, 100)
+    assert all(low <= value <= high for row in rows for value, (low, high) in zip(row[2:7], ranges))
+    assert best.log_loss == min(row.log_loss for row in rows) < -rate * math.log(rate) - (1 - rate) * math.log1p(-rate)
+
+
+@pytest.fixture(scope="module")
+def staggered(spark, tmp_path_factory):
+    """Fourteen residents admitted on consecutive days from 2024-03-02, so the fold boundaries are 182 days later and
+    then every 28 days: 08-31, 09-28, 10-26, 11-23, 12-21 and 2025-01-18.
+
+    Resident i's weekly windows start i mod 7 days after a boundary, so an event six days after it lies in the tested
+    window of whoever has it.
+    """
+    residents = [{"resident_id": str(number), "admission_date": at("03-02") + number * DAY} for number in range(14)]
+    affected = {"08-31": "01", "09-28": "0", "11-23": "012"}
+    events = [(at(day) + 6 * DAY, resident) for day, some in affected.items() for resident in some]
+    folder = write_delivery(
+        tmp_path_factory.mktemp("staggered"),
+        residents=residents,
+        incidents=[incident(time, kind, who) for time, who in events for kind in ("Fall", "Wound", "Altercation")],
+        hospital_transfers=[{"resident_id": resident, "effective_date": time} for time, resident in events],
+    )
+    queries = models.temporal_cv, models.retrain_at_cutoff
+    return dict(zip(queries, concurrently(spark, [lambda query=query: query(spark, folder) for query in queries])))
+
+
+def test_cross_validation_skips_folds_without_both_classes_or_two_positives(staggered):
+    """Fold 0 trains on no event, fold 1 tests one, and folds 2 and 4 none.
+
+    Fold 3 ends on day 266, by which resident 0 has 38 whole weeks, residents 1 to 7 have 37 and the other six 36.
+    """
+    folds = staggered[models.temporal_cv]
+    assert [row[:5] for row in folds.collect()] == [(3, date(2024, 11, 23), 38 + 7 * 37 + 6 * 36, 14, 3)]
+    assert [kind for _, kind in folds.dtypes] == ["int", "date", *["bigint"] * 3, *["double"] * 6]
+
+
+def test_the_retraining_summary_counts_matured_and_calibration_windows(staggered):
+    """The cutoff is day 336. Fold 0 is skipped, and every other fold tests one window of each resident.
+
+    The last boundary is day 322: of its weeks 14 have matured, and of its fortnights only resident 0's.
+    """
+    weeks, fortnights = 48 + 7 * 47 + 6 * 46, 24 + 13 * 23
+    weekly = (True, date(2025, 2, 1), 223, weeks, 6 / weeks, 5, 70, 4 / 70)
+    assert {row.target: row[2:] for row in staggered[models.retrain_at_cutoff].collect()} == {
+        "fall_7d": weekly,
+        "rth_7d": weekly,
+        "wound_14d": (True, date(2025, 2, 1), 223, fortnights, 6 / fortnights, 5, 57, 4 / 57),
+        "has_altercation": (False, date(2025, 2, 1), 39, 14, 3 / 14, None, None, None),
+    }

@@ -72,6 +72,9 @@ class Sigmoid:
         slope = float(fitted.coefficients[0]) / (high - low)
         return cls(slope, fitted.intercept - slope * low)
 
+    def log_odds(self, score: str) -> str:
+        return f"({literal(self.slope)} * {score} + {literal(self.intercept)})"
+
     def of(self, score: str) -> str:
         """SQL for the calibrated probability."""
-        return f"1 / (1 + exp(-({literal(self.slope)} * {score} + {literal(self.intercept)})))"
+        return f"1 / (1 + exp(-{self.log_odds(score)}))"

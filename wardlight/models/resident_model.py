@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from wardlight.models.calibration import Sigmoid
 from wardlight.models.risk_model import RiskModel, SigmoidEnsemble
-from wardlight.models.trees import TrainingSet, Trees, TreeSettings, fit_trees
+from wardlight.models.training_set import TrainingSet
+from wardlight.models.trees import Trees, TreeSettings
 from wardlight.models.validation import FoldedTask
-from wardlight.operators.folds import EVERYTHING, FoldSize, deal_folds, fold_sizes
+from wardlight.operators.folds import EVERYTHING, FoldSize, deal_folds
 from wardlight.operators.frames import union_all
 from wardlight.session import concurrently
 from wardlight.sources.scratch import checkpoint
@@ -24,9 +25,9 @@ Member = tuple[Trees, Sigmoid]
 
 def fit_uncalibrated(dataset: DataFrame, features: Sequence[str], target: str, settings: TreeSettings) -> RiskModel:
     """Trees on all residents of a stored dataset."""
-    task = FoldedTask(TrainingSet.of(dataset, features, ["resident_id"], [target]), target)
-    (everyone,) = fold_sizes(task.rows, [EVERYTHING])
-    return RiskModel(task.encoding, fit_trees(task.rows, everyone, settings))
+    training = TrainingSet.of(dataset, features, [target], ["resident_id"], [EVERYTHING])
+    (everyone,) = training.sizes(target)
+    return RiskModel(training.encoding, FoldedTask(training, target).fit_fold(everyone, settings))
 
 
 class ResidentTask(FoldedTask):
@@ -36,14 +37,15 @@ class ResidentTask(FoldedTask):
     remainder by 5 is an outer fold, and its remainder by 3 splits the other residents evenly again.
     """
 
-    default_settings = TreeSettings(n_trees=6, learning_rate=0.5, depth=4, column_fraction=0.6, min_leaf_rows=40)
+    default_settings = TreeSettings(n_trees=32, learning_rate=0.3, depth=2, column_fraction=0.5, min_leaf_rows=20)
 
     def __init__(self, dataset: DataFrame, features: Sequence[str], target: str):
         dealt = deal_folds(dataset, "resident_id", target, OUTER_FOLDS * INNER_FOLDS).withColumnRenamed("fold", "_hand")
-        super().__init__(TrainingSet.of(dealt, features, ["resident_id"], ["_hand", target]), target)
         outer = [EVERYTHING.split(f"_hand % {OUTER_FOLDS}", number) for number in range(OUTER_FOLDS)]
         inner = [fold.split(f"_hand % {INNER_FOLDS}", number) for fold in outer for number in range(INNER_FOLDS)]
-        self.everyone, *sizes = fold_sizes(self._labels, [EVERYTHING, *outer, *inner])
+        training = TrainingSet.of(dealt, features, [target], ["resident_id"], [EVERYTHING, *outer, *inner])
+        super().__init__(training, target)
+        self.everyone, *sizes = training.sizes(target)
         self.validation_folds = self.search_folds = sizes[:OUTER_FOLDS]
         self.inner_folds = sizes[OUTER_FOLDS:]
 
@@ -69,7 +71,7 @@ class ResidentTask(FoldedTask):
         predictions = []
         for number, (trees, _) in enumerate(model.calibration.members):
             nested = SigmoidEnsemble(tuple(inner[number * INNER_FOLDS : (number + 1) * INNER_FOLDS]))
-            unseen = self.rows.where(self.validation_folds[number].fold.tests)
+            unseen = self.test_rows(self.validation_folds[number].fold)
             scored = RiskModel(self.encoding, trees, nested).predict_encoded(unseen)
             predictions.append(
                 scored.selectExpr("resident_id", f"{number} AS fold", "label", "raw_probability", "probability")
@@ -78,11 +80,11 @@ class ResidentTask(FoldedTask):
 
     def _fit(self, settings: TreeSettings, further: Sequence[FoldSize]) -> tuple[RiskModel, list[Member]]:
         """The model, and a calibrated classifier for each further fold, all fitted side by side."""
-        jobs = [partial(fit_trees, self.rows, self.everyone, settings)]
+        jobs = [partial(self.fit_fold, self.everyone, settings)]
         jobs += [partial(self._fit_member, size, settings) for size in (*self.validation_folds, *further)]
-        trees, *members = concurrently(self.rows.sparkSession, jobs)
+        trees, *members = concurrently(self.spark, jobs)
         return RiskModel(self.encoding, trees, SigmoidEnsemble(tuple(members[:OUTER_FOLDS]))), members[OUTER_FOLDS:]
 
     def _fit_member(self, size: FoldSize, settings: TreeSettings) -> Member:
-        trees = fit_trees(self.rows, size, settings)
-        return trees, Sigmoid.fit(trees.score(self.rows.where(size.fold.tests)))
+        trees = self.fit_fold(size, settings)
+        return trees, Sigmoid.fit(trees.score(self.test_rows(size.fold)))

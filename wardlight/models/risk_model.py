@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.functions.values import flag
 from wardlight.models.calibration import Isotonic, Sigmoid
-from wardlight.models.trees import VECTOR, Encoding, Trees
+from wardlight.models.training_set import VECTOR, Encoding
+from wardlight.models.trees import Trees
 from wardlight.operators.frames import small_frame
 
 UNCALIBRATED, CALIBRATED = "uncalibrated", "calibrated"
@@ -34,11 +35,15 @@ class SigmoidEnsemble:
 
 @dataclass(frozen=True)
 class RiskModel:
-    """Trees fitted on all training rows, with an optional calibrated variant."""
+    """Trees fitted on all training rows, with an optional calibrated variant.
+
+    `out_of_fold` holds the `label` and raw `score` of the predictions that an isotonic map was fitted on.
+    """
 
     encoding: Encoding
     trees: Trees
     calibration: Isotonic | SigmoidEnsemble | None = None
+    out_of_fold: DataFrame | None = None
 
     def uncalibrated(self) -> RiskModel:
         return replace(self, calibration=None)

@@ -1,20 +1,22 @@
-"""Random search over tree settings, judged by pooled out-of-fold log loss."""
+"""A seeded search over tree settings, judged by pooled out-of-fold log loss."""
 
 from __future__ import annotations
 
 import math
 import random
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.models.trees import TreeSettings, fit_trees
+from wardlight.models.validation import FoldedTask
 from wardlight.operators.folds import SEED, FoldSize
 from wardlight.operators.frames import small_frame
 from wardlight.operators.metrics import log_loss_sum
 from wardlight.session import concurrently
+from wardlight.sources.scratch import checkpoint
 
 # The ranges that are searched; the learning rate is drawn on a log scale.
 LEARNING_RATES = (0.001, 0.1)
@@ -23,46 +25,84 @@ FRACTIONS = (0.1, 1.0)
 LEAF_ROWS = (1, 100)
 
 
+def _within_ranges(settings: TreeSettings) -> TreeSettings:
+    ranges = {
+        "learning_rate": LEARNING_RATES,
+        "depth": DEPTHS,
+        "row_fraction": FRACTIONS,
+        "column_fraction": FRACTIONS,
+        "min_leaf_rows": LEAF_ROWS,
+    }
+    limited = {name: min(max(getattr(settings, name), low), high) for name, (low, high) in ranges.items()}
+    return replace(settings, **limited)
+
+
+def _nearby(settings: TreeSettings, draw: random.Random) -> TreeSettings:
+    def nudged(value: float) -> float:
+        return value * math.exp(draw.gauss(0, 0.3))
+
+    return _within_ranges(
+        replace(
+            settings,
+            learning_rate=nudged(settings.learning_rate),
+            depth=settings.depth + draw.randint(-1, 1),
+            row_fraction=nudged(settings.row_fraction),
+            column_fraction=nudged(settings.column_fraction),
+            min_leaf_rows=round(nudged(settings.min_leaf_rows)),
+        )
+    )
+
+
 @dataclass(frozen=True)
 class Search:
     """How many settings to try, and how many trees each gets.
 
-    A search runs about trials x folds x trees x depth Spark jobs. The searched learning rates are low,
-    so with few trees no trial converges and the search mostly ranks them by learning rate.
+    The first trial is the task's defaults, brought within the ranges. The rest of the first half explores the ranges
+    at random, and the second half the surroundings of the best so far. Every ensemble is rescaled, without which
+    the searched learning rates would need several times the trees for the same loss. A search runs about
+    trials x folds x trees x depth Spark jobs.
     """
 
     trials: int = 10
-    n_trees: int = 100
+    n_trees: int = 32
     seed: int = SEED
 
     def __post_init__(self) -> None:
         if self.trials < 1 or self.n_trees < 1:
             raise ValueError("a search needs at least one trial and one tree")
 
-    def candidates(self) -> list[TreeSettings]:
-        draw = random.Random(self.seed)
-        return [
-            TreeSettings(
-                n_trees=self.n_trees,
-                learning_rate=math.exp(draw.uniform(*map(math.log, LEARNING_RATES))),
-                depth=draw.randint(*DEPTHS),
-                row_fraction=draw.uniform(*FRACTIONS),
-                column_fraction=draw.uniform(*FRACTIONS),
-                min_leaf_rows=draw.randint(*LEAF_ROWS),
-            )
-            for _ in range(self.trials)
-        ]
-
-    def run(self, rows: DataFrame, folds: Sequence[FoldSize]) -> list[Trial]:
-        """Try every candidate on every fold of encoded, labelled rows. No fit waits for another."""
-        candidates = self.candidates()
-        jobs = [partial(_test_loss, rows, size, settings) for settings in candidates for size in folds]
-        losses = iter(concurrently(rows.sparkSession, jobs))
-        tested = sum(size.test_size for size in folds)
-        return [
-            Trial(number, settings, tested, math.fsum(next(losses) for _ in folds) / tested if tested else math.inf)
-            for number, settings in enumerate(candidates)
-        ]
+    def _anywhere(self, draw: random.Random) -> TreeSettings:
+        return TreeSettings(
+            n_trees=self.n_trees,
+            learning_rate=math.exp(draw.uniform(*map(math.log, LEARNING_RATES))),
+            depth=draw.randint(*DEPTHS),
+            row_fraction=draw.uniform(*FRACTIONS),
+            column_fraction=draw.uniform(*FRACTIONS),
+            min_leaf_rows=draw.randint(*LEAF_ROWS),
+            rescale=True,
+        )
+
+    def run(self, task: FoldedTask, folds: Sequence[FoldSize]) -> list[Trial]:
+        """Try every candidate on every fold. A fold's rows are laid out once for all of them."""
+        laid_out = concurrently(task.spark, [partial(checkpoint, task.training_rows(size)) for size in folds])
+        sides = [(rows, task.test_rows(size.fold), size) for rows, size in zip(laid_out, folds, strict=True)]
+        tested, draw = sum(size.test_size for size in folds), random.Random(self.seed)
+
+        def tried(candidates: Sequence[TreeSettings], first: int) -> list[Trial]:
+            jobs = [partial(_test_loss, *fold, settings) for settings in candidates for fold in sides]
+            losses = iter(concurrently(task.spark, jobs))
+            return [
+                Trial(number, settings, tested, math.fsum(next(losses) for _ in folds) / tested if tested else math.inf)
+                for number, settings in enumerate(candidates, first)
+            ]
+
+        usual = _within_ranges(replace(task.default_settings, n_trees=self.n_trees, rescale=True))
+        candidates = [usual, *(self._anywhere(draw) for _ in range((self.trials - 1) // 2))]
+        trials = tried(candidates, 0)
+        while len(candidates) < self.trials:
+            if (candidate := _nearby(best_trial(trials).settings, draw)) not in candidates:
+                candidates.append(candidate)
+        return trials + tried(candidates[len(trials) :], len(trials))
 
 
 @dataclass(frozen=True)
@@ -73,8 +113,8 @@ class Trial:
     log_loss: float
 
 
-def _test_loss(rows: DataFrame, size: FoldSize, settings: TreeSettings) -> float:
-    predictions = fit_trees(rows, size, settings).score(rows.where(size.fold.tests))
+def _test_loss(training: DataFrame, test: DataFrame, size: FoldSize, settings: TreeSettings) -> float:
+    predictions = fit_trees(training, size, settings).score(test)
     return predictions.selectExpr(f"coalesce(sum({log_loss_sum('label', '(1 - label)')}), 0D)").first()[0]
 
 
@@ -87,7 +127,7 @@ def trials_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
     best = best_trial(trials)
     return small_frame(
         spark,
-        [(trial.number, *astuple(trial.settings), trial.oof_size, trial.log_loss, trial is best) for trial in trials],
+        [{"trial": trial.number, **vars(trial.settings), **vars(trial), "is_best": trial is best} for trial in trials],
         """trial int, n_trees int, learning_rate double, depth int, row_fraction double, column_fraction double,
            min_leaf_rows int, oof_size bigint, log_loss double, is_best boolean""",
     )

@@ -7,11 +7,12 @@ from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.regression import IsotonicRegressionModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.models.calibration import Isotonic, Sigmoid
 from wardlight.models.risk_model import RiskModel, SigmoidEnsemble
-from wardlight.models.trees import Encoding, Trees, TreeSettings
+from wardlight.models.training_set import Encoding
+from wardlight.models.trees import Trees, TreeSettings
 from wardlight.session import concurrently
 from wardlight.sources import files
 from wardlight.sources.versions import Versions
@@ -21,6 +22,7 @@ FINAL, PRODUCTION = "final_model", "production_model"
 PHASES = (FINAL, PRODUCTION)
 
 _CARD = "card.json"
+_OUT_OF_FOLD = "out_of_fold"
 
 
 class ModelStore:
@@ -54,11 +56,14 @@ class ModelStore:
             **details,
             "encoding": asdict(model.encoding),
             "constants": [trees.constant for trees in ensembles],
+            "links": [asdict(trees.link) for trees in ensembles],
             "sigmoids": [asdict(sigmoid) for _, sigmoid in members],
             "isotonic": "isotonic" in parts,
         }
         with self._versions(target, phase).create("model") as version:
             saves = [partial(part.save, files.join(version.path, name)) for name, part in parts.items()]
+            if model.out_of_fold is not None:
+                saves.append(partial(model.out_of_fold.write.parquet, files.join(version.path, _OUT_OF_FOLD)))
             concurrently(self.spark, saves)
             files.write_json(self.spark, files.join(version.path, _CARD), card)
         return version.number
@@ -75,7 +80,8 @@ class ModelStore:
         def trees(number: int) -> Trees:
             if (constant := card["constants"][number]) is not None:
                 return Trees(constant=constant)
-            return Trees(GBTClassificationModel.load(files.join(folder, f"trees_{number}")))
+            model = GBTClassificationModel.load(files.join(folder, f"trees_{number}"))
+            return Trees(model, Sigmoid(**card["links"][number])) if "links" in card else Trees(model)
 
         calibration = None
         if calibrated and card["isotonic"]:
@@ -86,6 +92,14 @@ class ModelStore:
         encoding = Encoding(**{name: tuple(columns) for name, columns in card["encoding"].items()})
         return RiskModel(encoding, trees(0), calibration)
 
+    def out_of_fold(self, target: str, phase: str) -> DataFrame:
+        """The `label` and raw `score` of the newest window model's out-of-fold predictions."""
+        return self.spark.read.parquet(files.join(self._folder(target, phase, None), _OUT_OF_FOLD))
+
+    def tree_nodes(self, target: str, phase: str) -> DataFrame:
+        """The nodes of the newest model's trees, as Spark ML saved them."""
+        return self.spark.read.parquet(files.join(self._folder(target, phase, None), "trees_0", "data"))
+
     def _folder(self, target: str, phase: str, number: int | None) -> str:
         for version in self._versions(target, phase).newest_first():
             if number in (None, version.number):

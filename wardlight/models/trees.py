@@ -1,31 +1,26 @@
-"""Boosted-tree classifiers, and the training rows that many fits share."""
+"""Boosted-tree classifiers."""
 
 from __future__ import annotations
 
-import math
 import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 
-from wardlight.functions.values import finite, literal
+from wardlight.functions.values import literal, named
+from wardlight.models.calibration import Sigmoid
+from wardlight.models.training_set import VECTOR
 from wardlight.operators.folds import SEED, FoldSize
-from wardlight.operators.frames import require_columns
 from wardlight.session import CONCURRENT_JOBS
-from wardlight.sources.scratch import checkpoint
 
-VECTOR = "_features"
-
-_BELOW_EVERY_COUNT = -1e30
-# Every tree level is a Spark job, so small partitions mostly pay for scheduling. Large ones must
-# still fit an executor's cache in binned form.
-_FEWEST_ROWS_PER_TASK = 25_000
-_MOST_ROWS_PER_TASK = 250_000
+# Margins are counted in steps this fine. Their range is bounded by the settings, and so is the number of steps.
+_MARGIN_STEP = 2.0**-10
+# Spark's own link: its margins are half the log-odds.
+_PLAIN_LINK = Sigmoid(2.0, 0.0)
 # Each running fit caches its own binned copy of the rows.
 _FIT_SLOTS = threading.BoundedSemaphore(CONCURRENT_JOBS)
 
@@ -34,16 +29,18 @@ _FIT_SLOTS = threading.BoundedSemaphore(CONCURRENT_JOBS)
 class TreeSettings:
     """The size and pace of a boosted ensemble.
 
-    Spark boosts with plain gradient steps, which are small when events are rare, and runs a job per
-    tree level. The defaults therefore take few, large steps; more data can support more and deeper trees.
+    Spark boosts with plain gradient steps, which are small when events are rare, so the defaults take full steps.
+    They stop where the loss on later windows stopped falling on a delivery of 2,000 residents; more data can
+    support more and deeper trees. With `rescale`, `fit_link` finishes an ensemble whose steps were too short.
     """
 
-    n_trees: int = 8
+    n_trees: int = 24
     learning_rate: float = 1.0
     depth: int = 2
     row_fraction: float = 1.0
-    column_fraction: float = 1.0
-    min_leaf_rows: int = 50
+    column_fraction: float = 0.15
+    min_leaf_rows: int = 200
+    rescale: bool = False
 
     def estimator(self) -> GBTClassifier:
         return GBTClassifier(
@@ -59,78 +56,25 @@ class TreeSettings:
         )
 
 
-@dataclass(frozen=True)
-class Encoding:
-    """How feature columns become a vector in which a tree can still tell a missing value apart.
-
-    A column's usual state is encoded as 0, which keeps vectors sparse. `measurements` are mostly
-    missing, so missing becomes 0 and values from 0 up move by one. Counts are mostly 0, so there
-    missing becomes a number below all others. Nothing is learned from the data, so nothing can leak.
-    """
-
-    features: tuple[str, ...]
-    measurements: tuple[str, ...]
-
-    @classmethod
-    def of(cls, frame: DataFrame, features: Sequence[str]) -> Encoding:
-        require_columns(frame, features, "features")
-        types = dict(frame.dtypes)
-        return cls(tuple(features), tuple(name for name in features if types[name] in ("double", "float")))
-
-    def vector(self, frame: DataFrame, name: str = VECTOR) -> Column:
-        require_columns(frame, self.features, "features")
-        values = F.expr(f"array({', '.join(map(self._encode, self.features))})")
-        return array_to_vector(values).alias(name, metadata={"ml_attr": {"num_attrs": len(self.features)}})
-
-    def _encode(self, name: str) -> str:
-        value = f"double(`{name}`)"
-        if name in self.measurements:
-            return f"coalesce({finite(value)} + double({value} >= 0), 0D)"
-        return f"coalesce({value}, {literal(_BELOW_EVERY_COUNT)})"
-
-
-@dataclass(frozen=True, eq=False)
-class TrainingSet:
-    """Encoded `rows`, stored once for all folds and trials, and their `outline` without the features."""
-
-    rows: DataFrame
-    outline: DataFrame
-    encoding: Encoding
-
-    @classmethod
-    def of(cls, frame: DataFrame, features: Sequence[str], key: Sequence[str], keep: Sequence[str]) -> TrainingSet:
-        """Encode a stored frame, keeping its `key` and `keep` columns.
-
-        Rows are placed and ordered by key, so a seeded fit does not depend on how they were stored.
-        """
-        encoding = Encoding.of(frame, features)
-        dense = frame.select(*key, *keep, encoding.vector(frame, "_dense"))
-        sparse = VectorAssembler(inputCols=["_dense"], outputCol=VECTOR).transform(dense)
-        placed = sparse.drop("_dense").withMetadata(VECTOR, {}).repartition(_task_count(frame), *key)
-        return cls(checkpoint(placed.sortWithinPartitions(*key)), frame.selectExpr(*key, *keep), encoding)
-
-    def labelled(self, target: str) -> DataFrame:
-        return self.rows.withColumnRenamed(target, "label")
-
-
-def _task_count(frame: DataFrame) -> int:
-    rows = frame.count()
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, math.ceil(rows / _FEWEST_ROWS_PER_TASK)), math.ceil(rows / _MOST_ROWS_PER_TASK))
-
-
 class Trees:
-    """A fitted ensemble, or the label mean where the training rows lacked a class."""
+    """A fitted ensemble with the `link` from its margin to a probability, or the label mean of a single class."""
 
-    def __init__(self, model: GBTClassificationModel | None = None, constant: float | None = None):
-        self.model = model and model.setRawPredictionCol("").setPredictionCol("").setProbabilityCol("_classes")
+    def __init__(
+        self, model: GBTClassificationModel | None = None, link: Sigmoid = _PLAIN_LINK, constant: float | None = None
+    ):
+        self.model = model and model.setRawPredictionCol("_margins").setPredictionCol("").setProbabilityCol("")
+        self.link = link
         self.constant = constant
 
+    def with_margin(self, encoded: DataFrame) -> DataFrame:
+        """Add `_margin`, the weighted sum of the trees."""
+        return self.model.transform(encoded).withColumn("_margin", vector_to_array("_margins")[1]).drop("_margins")
+
     def score(self, encoded: DataFrame, column: str = "score") -> DataFrame:
         """Add the probability of the positive class."""
         if self.model is None:
             return encoded.selectExpr("*", f"{literal(self.constant)} AS {column}")
-        return self.model.transform(encoded).withColumn(column, vector_to_array("_classes")[1]).drop("_classes")
+        return self.with_margin(encoded).selectExpr("* EXCEPT (_margin)", f"{self.link.of('_margin')} AS {column}")
 
     def importances(self, features: Sequence[str]) -> dict[str, float]:
         """Each feature's share of the loss reduction over all splits."""
@@ -138,9 +82,37 @@ class Trees:
         return dict(zip(features, shares, strict=True))
 
 
+def fit_link(margins: np.ndarray, positives: np.ndarray, rows: np.ndarray) -> Sigmoid:
+    """The base score and common step size with the least log loss, against Platt's smoothed targets.
+
+    Spark starts from a tree on the labels themselves and then takes plain gradient steps. At a low learning rate it
+    would spend hundreds of trees on getting the level right, which this last step does at once.
+    """
+    hits, misses = positives.sum(), rows.sum() - positives.sum()
+    targets = (positives * (hits + 1) / (hits + 2) + (rows - positives) / (misses + 2)) / rows
+    design = np.column_stack([margins, np.ones(len(margins))])
+
+    def loss(line: np.ndarray) -> float:
+        return rows @ (np.logaddexp(0, design @ line) - targets * (design @ line))
+
+    mean = np.average(targets, weights=rows)
+    line = np.array([0.0, np.log(mean / (1 - mean))])
+    for _ in range(25):
+        chances = np.exp(-np.logaddexp(0, -design @ line))
+        curvature = design.T @ (design * (rows * chances * (1 - chances))[:, None])
+        step = np.linalg.lstsq(curvature, design.T @ (rows * (targets - chances)), rcond=1e-12)[0]
+        line = min((line + step / 2**halvings for halvings in range(12)), key=loss)
+    return Sigmoid(*line.tolist())
+
+
 def fit_trees(rows: DataFrame, size: FoldSize, settings: TreeSettings) -> Trees:
-    """Fit the training part of a fold of encoded rows with a `label`."""
+    """Fit a fold's encoded training rows, which have a `label`."""
     if not size.has_both_classes:
         return Trees(constant=size.train_rate or 0.0)
     with _FIT_SLOTS:
-        return Trees(settings.estimator().fit(rows.where(size.fold.trains)))
+        trees = Trees(settings.estimator().fit(rows))
+    if not settings.rescale:
+        return trees
+    steps = trees.with_margin(rows).groupBy(*named(step=f"rint(_margin / {literal(_MARGIN_STEP)})"))
+    counted = np.array(sorted(steps.agg(*named(positives="count_if(label = 1)", rows="count(*)")).collect()))
+    return Trees(trees.model, fit_link(counted[:, 0] * _MARGIN_STEP, counted[:, 1], counted[:, 2]))

@@ -7,8 +7,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wardlight.models.trees import VECTOR, TrainingSet, Trees, TreeSettings, fit_trees
-from wardlight.operators.folds import NOTHING, FoldSize
+from wardlight.models.training_set import VECTOR, TrainingSet
+from wardlight.models.trees import Trees, TreeSettings, fit_trees
+from wardlight.operators.folds import NOTHING, Fold, FoldSize
 from wardlight.operators.frames import union_all
 from wardlight.session import concurrently
 
@@ -16,24 +17,37 @@ from wardlight.session import concurrently
 class FoldedTask:
     """Predicting one 0/1 target of a training set."""
 
+    default_settings = TreeSettings()
+
     def __init__(self, training: TrainingSet, target: str):
         self.target = target
         self.encoding = training.encoding
-        self.rows = training.rows.withColumnRenamed(target, "label")
-        # The same rows without their vectors, for counting.
-        self._labels = training.outline.withColumnRenamed(target, "label")
+        self.spark = training.rows.sparkSession
+        self._training = training
+
+    def rows(self, side: str) -> DataFrame:
+        """The labelled rows that meet the training or the test condition of one of the folds."""
+        return self._training.matching(side, self.target)
+
+    def training_rows(self, size: FoldSize) -> DataFrame:
+        return self._training.for_fitting(size, self.target)
+
+    def test_rows(self, fold: Fold) -> DataFrame:
+        return self.rows(fold.tests)
+
+    def fit_fold(self, size: FoldSize, settings: TreeSettings) -> Trees:
+        return fit_trees(self.training_rows(size), size, settings)
 
     def fit_folds(self, folds: Sequence[FoldSize], settings: TreeSettings) -> dict[int, Trees]:
         """Fit the folds by number, the largest first so that none is left running alone."""
         ordered = sorted(folds, key=lambda size: -size.train_size)
-        fits = [partial(fit_trees, self.rows, size, settings) for size in ordered]
-        fitted = concurrently(self.rows.sparkSession, fits)
+        fitted = concurrently(self.spark, [partial(self.fit_fold, size, settings) for size in ordered])
         return {size.fold.number: trees for size, trees in zip(ordered, fitted, strict=True)}
 
     def out_of_fold(self, folds: Sequence[FoldSize], fitted: Mapping[int, Trees]) -> DataFrame:
         """Each fold's test rows with their `fold`, `boundary` and the `score` of that fold's trees."""
         tested = [(size.fold, fitted[size.fold.number]) for size in folds] or [(NOTHING, Trees(constant=0.0))]
         return union_all(
-            trees.score(self.rows.where(fold.tests)).selectExpr(f"* EXCEPT ({VECTOR})", *fold.columns)
+            trees.score(self.test_rows(fold)).selectExpr(f"* EXCEPT ({VECTOR})", *fold.columns)
             for fold, trees in tested
         )

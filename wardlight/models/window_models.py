@@ -11,22 +11,30 @@ from pyspark.sql import DataFrame
 from wardlight.functions.values import is_in
 from wardlight.models.calibration import Isotonic
 from wardlight.models.risk_model import RiskModel
-from wardlight.models.trees import TrainingSet, TreeSettings, fit_trees
+from wardlight.models.training_set import TrainingSet
+from wardlight.models.trees import TreeSettings
 from wardlight.models.validation import FoldedTask
-from wardlight.operators.folds import MIN_TEST_POSITIVES, Fold, FoldSize, expanding_folds, fold_sizes, held_out, matured
+from wardlight.operators.folds import MIN_TEST_POSITIVES, Fold, FoldSize, expanding_folds, held_out, matured
 from wardlight.operators.windows import WINDOW_KEY
 from wardlight.sources.scratch import checkpoint
 
 
-def window_training_set(matrix: DataFrame, features: Sequence[str], targets: Sequence[str]) -> TrainingSet:
-    """Encode a stored matrix once for all of its targets."""
-    return TrainingSet.of(matrix, features, WINDOW_KEY, ["window_end", *targets])
+def window_training_set(
+    matrix: DataFrame, features: Sequence[str], targets: Sequence[str], cutoff: datetime, days: int
+) -> TrainingSet:
+    """Encode a stored matrix once for all of its targets, to learn from the windows that have matured by `cutoff`.
 
+    Each time fold tests the windows that start within `days` of its boundary, one for every resident present.
+    After the time folds come their twins that test only matured windows, and last the holdout.
+    """
+    folds = expanding_folds(matrix, cutoff, days)
+    mature = [replace(fold, tests=f"{fold.tests} AND {matured(cutoff)}") for fold in folds]
+    final = Fold(len(folds), matured(cutoff), held_out(cutoff), cutoff)
+    return TrainingSet.of(matrix, features, targets, WINDOW_KEY, [*folds, *mature, final], keep=["window_end"])
 
-class WindowTask(FoldedTask):
-    """Predicting one target from the windows that have matured by `cutoff`; later ones are the holdout.
 
-    Each fold tests the windows that start within `days` of its boundary, one for every resident present.
+class WindowTask(FoldedTask):
+    """Predicting one target of a `window_training_set`.
 
     Attributes:
         holdout: all matured windows against those that start at or after the cutoff.
@@ -36,18 +44,13 @@ class WindowTask(FoldedTask):
             from the holdout period reaches the calibrator.
     """
 
-    default_settings = TreeSettings()
-
-    def __init__(self, training: TrainingSet, target: str, cutoff: datetime, days: int):
+    def __init__(self, training: TrainingSet, target: str):
         super().__init__(training, target)
-        self.cutoff = cutoff
-        folds = expanding_folds(self._labels, cutoff, days)
-        mature = [replace(fold, tests=f"{fold.tests} AND {matured(cutoff)}") for fold in folds]
-        final = Fold(len(folds), matured(cutoff), held_out(cutoff), cutoff)
-        *sizes, self.holdout = fold_sizes(self._labels, [*folds, *mature, final])
-        self.search_folds = [size for size in sizes[: len(folds)] if size.is_usable]
+        *sizes, self.holdout = training.sizes(target)
+        self.cutoff = self.holdout.fold.boundary
+        self.search_folds = [size for size in sizes[: len(sizes) // 2] if size.is_usable]
         self.validation_folds = [size for size in self.search_folds if size.test_positives >= MIN_TEST_POSITIVES]
-        self.calibration_folds = [size for size in sizes[len(folds) :] if size.is_usable]
+        self.calibration_folds = [size for size in sizes[len(sizes) // 2 :] if size.is_usable]
 
     @property
     def sizes(self) -> dict:
@@ -75,7 +78,7 @@ class WindowTask(FoldedTask):
 
     def fit_uncalibrated(self, settings: TreeSettings) -> RiskModel:
         """Trees on all matured windows."""
-        return RiskModel(self.encoding, fit_trees(self.rows, self.holdout, settings))
+        return RiskModel(self.encoding, self.fit_fold(self.holdout, settings))
 
     def fit(self, settings: TreeSettings) -> RiskModel:
         """Trees on all matured windows, and an isotonic map on their out-of-fold predictions."""
@@ -91,6 +94,6 @@ class WindowTask(FoldedTask):
         folds = list({size.fold.number: size for size in (*self.calibration_folds, *validated)}.values())
         fitted = self.fit_folds([self.holdout, *folds], settings)
         predictions = checkpoint(self.out_of_fold(folds, fitted))
-        calibration = Isotonic.fit(predictions.where(matured(self.cutoff)))
-        model = RiskModel(self.encoding, fitted[self.holdout.fold.number], calibration)
+        unseen = predictions.where(matured(self.cutoff)).select("label", "score")
+        model = RiskModel(self.encoding, fitted[self.holdout.fold.number], Isotonic.fit(unseen), unseen)
         return model, predictions.where(is_in("fold", (size.fold.number for size in validated)))

@@ -3,25 +3,25 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wardlight.domain import HISTORY_START, HOLDOUT_START, Assumptions
+from wardlight.domain import HISTORY_END, HISTORY_START, HOLDOUT_START, Assumptions
 from wardlight.features import residents, rules
 from wardlight.features.blocks import window_features
 from wardlight.features.labels import outcome
 from wardlight.features.matrices import Matrix, weekly
-from wardlight.functions.times import Day, midnight, parse_day
+from wardlight.functions.times import midnight, parse_day
 from wardlight.models.risk_model import RiskModel
 from wardlight.models.store import FINAL, PHASES, PRODUCTION, ModelStore
-from wardlight.models.trees import VECTOR
+from wardlight.models.training_set import VECTOR
 from wardlight.operators import pricing
 from wardlight.operators.alerts import COSTLIEST_FIRST
-from wardlight.operators.folds import held_out
+from wardlight.operators.folds import held_out, matured
 from wardlight.operators.frames import require_columns
 from wardlight.operators.ordering import ranked, sort_keys
 from wardlight.operators.windows import WINDOW_COLUMNS, WINDOW_KEY, WindowGrid
@@ -43,16 +43,27 @@ TARGET_OF = {"fall": "fall_7d", "rth": "rth_7d", "wound": "wound_14d"}
 
 @dataclass(frozen=True)
 class ScoringOptions:
-    """Which models score, and how risk is priced and worded."""
+    """Which models score, and how risk is priced and worded.
+
+    Missing matrices are built from `history_start` to `history_end`, and missing final models are trained up to
+    `holdout_start`; with `refit`, saved ones are trained anew too. A model that has seen labels of the scored period
+    is refused unless `allow_leakage` is set.
+    """
 
     phase: str = FINAL
     assumptions: Assumptions = Assumptions()
     advice: Mapping[str, str] = field(default_factory=pricing.DEFAULT_ADVICE.copy)
     history_start: datetime = HISTORY_START
+    history_end: datetime = HISTORY_END
+    holdout_start: datetime = HOLDOUT_START
+    refit: bool = False
+    allow_leakage: bool = False
 
     def __post_init__(self) -> None:
         if self.phase not in PHASES:
             raise ValueError(f"the model phase must be one of {', '.join(PHASES)}, got {self.phase!r}")
+        if self.refit and self.phase != FINAL:
+            raise ValueError(f"scoring trains only a {FINAL}; retrain to get a new {self.phase}")
 
 
 def with_score_ids(windows: DataFrame) -> DataFrame:
@@ -70,48 +81,70 @@ def altercation_base_rate(records: Records, cutoff: datetime, start: datetime =
     return pricing.base_rate(weeks, label.name)
 
 
-def ensure_matrices(records: Records, workspace: Workspace, targets: list[str]) -> None:
-    """Build the targets' matrices over the default history, unless they are stored with their feature store."""
+def ensure_matrices(
+    records: Records, workspace: Workspace, targets: Sequence[str], options: ScoringOptions = ScoringOptions()
+) -> None:
+    """Build the targets' matrices over the options' history, unless they are stored with their feature store."""
 
     def is_stored(matrix: Matrix) -> bool:
         paths = workspace.matrix(matrix.name), workspace.feature_store(matrix.name)
         return all(stored_matrix(records.spark, path).exists() for path in paths)
 
-    build_matrices(records, workspace, *(matrix for matrix in matrices_of(targets) if not is_stored(matrix)))
+    wanted = matrices_of(targets, options.history_start, options.history_end)
+    build_matrices(records, workspace, *(matrix for matrix in wanted if not is_stored(matrix)))
+
 
+def current_matrix(records: Records, workspace: Workspace, matrix: Matrix) -> DataFrame:
+    """A stored matrix. One that stops short of the layout's last window is an error, not a shorter result."""
+    rows = stored_matrix(records.spark, workspace.matrix(matrix.name)).read()
+    held, due = (frame.selectExpr("max(window_end)").first()[0] for frame in (rows, matrix.grid(records).windows()))
+    if due and (not held or held < due):
+        raise ValueError(f"the stored {matrix.name} matrix lacks windows up to {due:%Y-%m-%d}; refresh or rebuild it")
+    return rows
 
-def ensure_window_models(records: Records, workspace: Workspace, phase: str, scored_from: datetime) -> None:
-    """Train the final models that are missing, on nothing from the scored period.
+
+def ensure_window_models(
+    records: Records, workspace: Workspace, scored_from: datetime, options: ScoringOptions = ScoringOptions()
+) -> None:
+    """Train the final models that are missing, on nothing from the holdout or the scored period.
 
     Production models are only ever made on purpose, so a missing one is an error.
     """
-    store = ModelStore(records.spark, workspace.models)
-    missing = [target for target in TARGET_OF.values() if not store.has(target, phase)]
+    store, phase = ModelStore(records.spark, workspace.models), options.phase
+    missing = [target for target in TARGET_OF.values() if options.refit or not store.has(target, phase)]
     if missing and phase != FINAL:
         raise FileNotFoundError(f"no {phase} is saved for {', '.join(missing)}; retrain first or score with {FINAL}")
     if missing:
-        log.info("training the missing models %s", ", ".join(missing))
-        ensure_matrices(records, workspace, missing)
-        training.fit_and_save(records.spark, workspace, missing, min(HOLDOUT_START, scored_from), FINAL)
+        log.info("training the models %s", ", ".join(missing))
+        ensure_matrices(records, workspace, missing, options)
+        training.fit_and_save(records.spark, workspace, missing, min(options.holdout_start, scored_from), FINAL)
 
 
-def _load(store: ModelStore, target: str, phase: str, scored_from: datetime) -> RiskModel:
-    trained_until = store.card(target, phase).get("label_cutoff")
+def load_model(store: ModelStore, target: str, scored_from: datetime, options: ScoringOptions) -> RiskModel:
+    """The newest model of the options' phase, which must not have seen a label from the scored period."""
+    trained_until = store.card(target, options.phase).get("label_cutoff")
     if trained_until and parse_day(trained_until) > scored_from:
-        log.warning("the %s of %s has seen labels of the scored period, up to %s", phase, target, trained_until)
-    return store.load(target, phase)
+        leak = f"the {options.phase} of {target} has seen labels up to {trained_until}, after {scored_from:%Y-%m-%d}"
+        if not options.allow_leakage:
+            raise ValueError(f"{leak}; train it on an earlier cutoff, or allow the leakage")
+        log.warning(leak)
+    return store.load(target, options.phase)
 
 
-def _propensities(records: Records, store: ModelStore, phase: str, cutoff: datetime) -> DataFrame:
+def _propensities(records: Records, store: ModelStore, cutoff: datetime, options: ScoringOptions) -> DataFrame:
     """Every resident's altercation propensity from their records before the cutoff.
 
-    The saved final model has seen whole lifetimes, scored period included, so it is fitted afresh.
+    The final model has seen whole lifetimes, scored period included. In its place a model is fitted as of the
+    cutoff, and saved under that date so that a rerun scores alike.
     """
     dataset = checkpoint(residents.dataset_as_of(records, cutoff))
-    if phase == PRODUCTION and store.has(residents.TARGET, phase):
-        model = _load(store, residents.TARGET, phase, cutoff).uncalibrated()
+    if options.phase == PRODUCTION and store.has(residents.TARGET, PRODUCTION):
+        model = load_model(store, residents.TARGET, cutoff, options).uncalibrated()
     else:
-        model, _ = training.fit_propensity(dataset, store)
+        dated = f"as_of_{cutoff:%Y-%m-%d}"
+        if options.refit or not store.has(residents.TARGET, dated):
+            training.fit_and_save_propensity(dataset, store, cutoff, dated)
+        model = store.load(residents.TARGET, dated)
     return checkpoint(model.predict(dataset).selectExpr("resident_id", "probability AS propensity"))
 
 
@@ -130,15 +163,15 @@ class Scorer:
         """The newest models of the chosen phase, for windows that start at or after the cutoff."""
         spark = records.spark
         records.check((*residents.TABLES, *rules.TABLES))
-        ensure_window_models(records, workspace, options.phase, cutoff)
+        ensure_window_models(records, workspace, cutoff, options)
         store = ModelStore(spark, workspace.models)
         propensities, rate, precisions, *models = concurrently(
             spark,
             [
-                partial(_propensities, records, store, options.phase, cutoff),
+                partial(_propensities, records, store, cutoff, options),
                 lambda: altercation_base_rate(records, cutoff, options.history_start).first().base_rate,
                 partial(load_precisions, spark, workspace.rule_validation),
-                *(partial(_load, store, target, options.phase, cutoff) for target in TARGET_OF.values()),
+                *(partial(load_model, store, target, cutoff, options) for target in TARGET_OF.values()),
             ],
         )
         return cls(dict(zip(TARGET_OF, models, strict=True)), propensities, rate, precisions, options)
@@ -201,14 +234,15 @@ def score_features(
 def score_holdout(
     records: Records,
     workspace: Workspace,
-    holdout_start: Day = HOLDOUT_START,
     options: ScoringOptions = ScoringOptions(),
     output: str | None = None,
+    top_output: str | None = None,
 ) -> DataFrame:
-    """Score the weekly windows from the holdout start on, building and training whatever is missing."""
-    start = parse_day(holdout_start)
-    ensure_window_models(records, workspace, options.phase, start)
-    ensure_matrices(records, workspace, ["fall_7d"])
-    holdout = stored_matrix(records.spark, workspace.matrix("weekly")).read().where(held_out(start))
-    top_output = workspace.report("top_scores", "holdout")
+    """Score the weekly windows from the holdout start to the history's end, building and training what is missing."""
+    store = ModelStore(records.spark, workspace.models)
+    trains_wound = options.phase == FINAL and not store.has(TARGET_OF["wound"], FINAL)
+    ensure_matrices(records, workspace, list(TARGET_OF.values()) if trains_wound else [TARGET_OF["fall"]], options)
+    matrix = current_matrix(records, workspace, weekly(options.history_start, options.history_end))
+    holdout = matrix.where(f"{held_out(options.holdout_start)} AND {matured(options.history_end)}")
+    top_output = top_output or workspace.report("top_scores", "holdout")
     return score_features(records, holdout, workspace, output or workspace.holdout_scores, top_output, options)

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from wardlight.domain import HISTORY_END, HOLDOUT_START
+from wardlight.domain import HISTORY_END, HISTORY_START, HOLDOUT_START
 from wardlight.features import residents
 from wardlight.features.matrices import Matrix, fortnightly, weekly
 from wardlight.models.resident_model import ResidentTask
@@ -18,8 +18,7 @@ from wardlight.session import concurrently
 from wardlight.sources.records import Records
 from wardlight.sources.workspace import Workspace
 
-_MATRIX_OF = {label: matrix for matrix in (weekly(), fortnightly()) for label in matrix.label_names}
-WINDOW_TARGETS = tuple(_MATRIX_OF)
+WINDOW_TARGETS = (*weekly().label_names, *fortnightly().label_names)
 ALL_TARGETS = (*WINDOW_TARGETS, residents.TARGET)
 
 Task = WindowTask | ResidentTask
@@ -30,10 +29,11 @@ def check_targets(targets: Sequence[str], known: Sequence[str]) -> None:
         raise ValueError(f"targets must be some of {', '.join(known)}, got {list(targets)}")
 
 
-def matrices_of(targets: Sequence[str]) -> list[Matrix]:
-    """The matrices, over the default history, that hold these targets."""
+def matrices_of(targets: Sequence[str], start: datetime = HISTORY_START, end: datetime = HISTORY_END) -> list[Matrix]:
+    """The matrices that hold these targets."""
     check_targets(targets, WINDOW_TARGETS)
-    return list(dict.fromkeys(_MATRIX_OF[target] for target in targets))
+    layouts = weekly(start, end), fortnightly(start, end)
+    return [matrix for matrix in layouts if not set(matrix.label_names).isdisjoint(targets)]
 
 
 def window_tasks(
@@ -44,8 +44,8 @@ def window_tasks(
     def tasks_of(matrix: Matrix) -> list[WindowTask]:
         labels = [label for label in matrix.label_names if label in targets]
         stored = stored_matrix(spark, workspace.matrix(matrix.name)).read()
-        training = window_training_set(stored, matrix.feature_names, labels)
-        return [WindowTask(training, label, cutoff, matrix.days) for label in labels]
+        training = window_training_set(stored, matrix.feature_names, labels, cutoff, matrix.days)
+        return [WindowTask(training, label) for label in labels]
 
     per_matrix = concurrently(spark, [partial(tasks_of, matrix) for matrix in matrices_of(targets)])
     return [task for tasks in per_matrix for task in tasks]

@@ -21,22 +21,21 @@ log = logging.getLogger(__name__)
 
 def tune(task: Task, workspace: Workspace, search: Search = Search()) -> DataFrame:
     """Search tree settings, save the best where training reads them, and return all trials."""
-    spark = task.rows.sparkSession
-    trials = search.run(task.rows, task.search_folds)
+    trials = search.run(task, task.search_folds)
     best = best_trial(trials)
     if best.oof_size:
-        store = ModelStore(spark, workspace.models)
+        store = ModelStore(task.spark, workspace.models)
         store.save_settings(task.target, best.settings, log_loss=best.log_loss, trials=len(trials))
     else:
         log.warning("no fold of %s is usable, so the search saved no settings", task.target)
-    return write_report(trials_table(spark, trials), workspace.report("search", task.target), "trial")
+    return write_report(trials_table(task.spark, trials), workspace.report("search", task.target), "trial")
 
 
 def choose_settings(task: Task, workspace: Workspace, search: Search | None = None) -> TreeSettings:
     """The target's saved settings, after a search if one is asked for, or else its defaults."""
     if search:
         tune(task, workspace, search)
-    return ModelStore(task.rows.sparkSession, workspace.models).settings(task.target, task.default_settings)
+    return ModelStore(task.spark, workspace.models).settings(task.target, task.default_settings)
 
 
 def cross_validate(task: Task, workspace: Workspace, settings: TreeSettings | None = None) -> DataFrame:
@@ -46,5 +45,5 @@ def cross_validate(task: Task, workspace: Workspace, settings: TreeSettings | No
     quality = checkpoint(metrics.evaluate(metrics.fold_scopes(predictions), ["scope"]))
     folder = ("cross_validation", task.target)
     write_report(metrics.summarize_folds(quality), workspace.report(*folder, "fold_summary"), "metric", "scope")
-    table = metrics.with_fold_metrics(fold_table(task.rows.sparkSession, folds), quality)
+    table = metrics.with_fold_metrics(fold_table(task.spark, folds), quality)
     return write_report(table, workspace.report(*folder, "folds"), "fold")

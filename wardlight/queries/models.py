@@ -22,9 +22,6 @@ from wardlight.sources.records import Records
 from wardlight.sources.tables import write_report
 from wardlight.sources.workspace import Workspace
 
-# Ten trials of five trees each: a first look at the settings. Search with more trees before training.
-SHORT_SEARCH = Search(n_trees=5)
-
 
 def _with_matrices(spark: SparkSession, data_dir: str, *targets: str) -> Workspace:
     """A new workspace that holds the matrices of these targets."""
@@ -121,18 +118,18 @@ def calibrated_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibrated_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every resident's raw and calibrated altercation propensity."""
     task = tasks.altercation_task(Records(spark, data_dir))
-    predicted = task.fit(task.default_settings).predict_encoded(task.rows)
+    predicted = task.fit(task.default_settings).predict_encoded(task.rows(task.everyone.fold.trains))
     return predicted.selectExpr("resident_id", f"label AS {task.target}", "raw_probability", "probability")
 
 
-def temporal_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def temporal_parameter_search(spark: SparkSession, data_dir: str, search: Search = Search()) -> DataFrame:
     """Search tree settings for the fall model on the time folds, and save the best."""
-    return tuning.tune(*_window_task(spark, data_dir, "fall_7d"), SHORT_SEARCH)
+    return tuning.tune(*_window_task(spark, data_dir, "fall_7d"), search)
 
 
-def stratified_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_parameter_search(spark: SparkSession, data_dir: str, search: Search = Search()) -> DataFrame:
     """Search tree settings for the altercation model on class-balanced folds, and save the best."""
-    return tuning.tune(tasks.altercation_task(Records(spark, data_dir)), Workspace.scratch(spark), SHORT_SEARCH)
+    return tuning.tune(tasks.altercation_task(Records(spark, data_dir)), Workspace.scratch(spark), search)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
