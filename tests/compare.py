@@ -58,9 +58,15 @@ def assert_same_rows(actual, expected) -> None:
         assert found == wanted or _same(found, wanted), f"{found}\ninstead of\n{wanted}"
 
 
+def _spark_type(duckdb_type: str) -> str:
+    if duckdb_type.endswith("[]"):
+        return f"array<{_spark_type(duckdb_type[:-2])}>"
+    return {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}.get(duckdb_type, duckdb_type.lower())
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     result = run_sql(sql, data_dir)
-    assert frame.columns == [column[0] for column in result.description]
+    assert frame.dtypes == [(name, _spark_type(str(kind))) for name, kind, *_ in result.description]
     assert_same_rows(frame, result.fetchall())
 
 

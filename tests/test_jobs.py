@@ -1,22 +1,30 @@
 """The model-free jobs: what they store, and how they behave when rerun or stopped."""
 
+import shutil
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.deliveries import DAY, at, incident, odd_tables, write_rows
+from tests.deliveries import DAY, at, incident, odd_tables, write_delivery, write_rows
+from wardlight import cli
 from wardlight.domain import HOLDOUT_START
-from wardlight.features.matrices import weekly
-from wardlight.features.rules import FALLBACK_PRECISIONS
+from wardlight.features.blocks import window_features
+from wardlight.features.matrices import SCORING_BLOCKS, fortnightly, weekly
+from wardlight.features.rules import FALLBACK_PRECISIONS, RULE_BLOCKS
 from wardlight.operators.frames import small_frame
+from wardlight.operators.windows import WindowGrid
+from wardlight.plans.backtest import run_backtest
 from wardlight.plans.cleaning import clean_delivery
-from wardlight.plans.exploration import explore_delivery
 from wardlight.plans.matrices import build_matrix, build_study_matrix, refresh_matrix, stored_matrix
+from wardlight.plans.partitioning import partition_delivery
 from wardlight.plans.rule_validation import VALIDATION_SCHEMA, load_precisions
 from wardlight.plans.scoring_features import backfill_scoring_features, build_scoring_features, declare_feature_store
+from wardlight.session import concurrently
 from wardlight.sources.records import Records
+from wardlight.sources.schemas import TABLES
 from wardlight.sources.tables import DatedTable, write_report
 
 
@@ -27,6 +35,85 @@ def test_cleaned_tables_hold_exactly_the_kept_rows(spark, odd_dir, workspace):
         assert (stored.count(), stored.columns) == (row.kept_rows, Records(spark, odd_dir).raw(row.source).columns)
 
 
+@pytest.fixture(scope="module")
+def by_month(odd_dir, tmp_path_factory, spark) -> Path:
+    folder = tmp_path_factory.mktemp("by_month")
+    cli.main(["partition", "--data", odd_dir, "--workspace", str(folder)])
+    return folder / "delivery"
+
+
+@pytest.fixture
+def without_old_months(spark, by_month, tmp_path) -> Records:
+    """The partitioned delivery, in which opening an old month of a large table fails."""
+    folder = shutil.copytree(by_month, tmp_path / "delivery")
+    for table in ("vitals", "medications", "lab_reports"):
+        # Corrupted on purpose.
+        (folder / f"{table}.parquet" / "event_month=2023-07-01" / "unreadable.parquet").write_text("not parquet")
+    return Records(spark, str(folder))
+
+
+def test_a_partitioned_delivery_has_every_row_and_the_same_results(spark, odd_dir, by_month, without_old_months):
+    def late_features(records):
+        grid = WindowGrid.daily(records.residents, datetime(2025, 2, 8))
+        return window_features(records, grid, (*SCORING_BLOCKS, *RULE_BLOCKS))
+
+    raw, store = Records(spark, odd_dir), Records(spark, str(by_month))
+    as_text = ([records.raw(name).selectExpr("to_json(struct(*))") for records in (store, raw)] for name in TABLES)
+    pairs = [(late_features(without_old_months), late_features(raw)), map(fortnightly().build, (store, raw)), *as_text]
+    concurrently(spark, [lambda pair=pair: assert_same_rows(*pair) for pair in pairs])
+
+
+def test_partitioning_again_replaces_the_store_and_a_stopped_table_is_refused(spark, deliver, tmp_path):
+    records, store = deliver(incidents=[incident(at("01-31")), incident(None)]), str(tmp_path)
+    partition_delivery(deliver(vitals=[{}]), store)
+    extended = records.replacing({"incidents": records.raw("incidents").selectExpr("*", "1 AS undeclared")})
+    months = partition_delivery(extended, store).select("source", "month", "n_rows")
+    assert_same_rows(months, [("incidents", None, 1), ("incidents", at("01-01").date(), 1)])
+    assert "undeclared" in Records(spark, store).delivered("incidents").columns
+    (tmp_path / "incidents.parquet" / "_SUCCESS").unlink()
+    with pytest.raises(FileNotFoundError, match="not completely stored"):
+        Records(spark, store).raw("incidents")
+
+
+def test_a_refresh_with_recent_rows_opens_no_old_month(spark, odd_dir, without_old_months, workspace):
+    records, path = Records(spark, odd_dir), workspace.matrix("weekly")
+    built = build_matrix(records, weekly(), path).collect()
+    arrived = Records(spark, frames={"vitals": records.raw("vitals").where("measured_at >= '2025-01-10'")})
+    refreshed = refresh_matrix(without_old_months, arrived, weekly(), path)
+    assert_same_rows(refreshed, [(*row, False, False) for row in built])
+    assert not spark.read.parquet(f"{path}/_versions/*").isEmpty()
+
+
+def test_a_half_written_score_table_is_not_backtested(spark, odd_dir, workspace):
+    write_rows(Path(workspace.holdout_scores, "part-0.parquet"), "residents", [{}])
+    with pytest.raises(FileNotFoundError, match="no complete table"):
+        run_backtest(Records(spark, odd_dir), workspace.holdout_scores, workspace.report("backtest"))
+
+
+def test_the_audit_finds_unknown_tables_and_broken_links(spark, tmp_path, workspace):
+    moved, unknown = {"vital_id": "v", "facility_id": "g"}, {"resident_id": "A", "facility_id": None}
+    folder = write_delivery(
+        tmp_path / "delivery",
+        residents=[{}, {"resident_id": "b", "facility_id": "g"}],
+        vitals=[{}, moved, moved, unknown, {"resident_id": None, "facility_id": "f "}],
+        incidents=[{"incident_id": "i"}],
+        injuries=[{"incident_id": "i"}, {"incident_id": "j"}, {}],
+    )
+    notes = spark.sql("SELECT array(NULL, 1) AS `odd.name`, double('NaN') AS x, int(NULL) AS y FROM range(3)")
+    notes.write.parquet(f"{folder}/notes.parquet")
+    cli.main(["audit", "--data", folder, "--workspace", workspace.root])
+    read = spark.read.options(header=True, inferSchema=True).csv
+    audit = {row[0]: row[1:] for row in read(workspace.report("audit", "tables")).collect()}
+    assert set(audit) == {*TABLES, "notes"}
+    assert audit["notes"] == (3, 3, 3, "odd.name", 2, None, None, None, None)
+    assert audit["vitals"] == (5, 9, 27, "vital_id", 1, 2, 2, None, 2)
+    assert audit["injuries"] == (3, 7, 13, "injury_id", 0, None, 0, 2, None)
+    assert audit["needs"] == (0, 11, 0, "need_id", 0, 0, 0, None, 0)
+    columns = read(workspace.report("audit", "columns")).where("table_name = 'notes'")
+    described = [row[2:] for row in columns.collect()]
+    assert described == [("odd.name", "array<int>", 0), ("x", "double", 0), ("y", "int", 3)]
+
+
 def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, deliver, workspace):
     now = odd_tables()
     late = {
@@ -84,7 +171,7 @@ def test_a_restarted_backfill_fills_only_incomplete_dates(spark, deliver, worksp
     backfill_scoring_features(records, "2024-01-09", "2024-01-10", store.root)
     kept = set(Path(store.path(at("01-10"))).iterdir())
     # What a stopped run leaves: a date with a stray file and no marker.
-    write_rows(Path(store.path(at("01-11")), "stray.parquet"), "residents", [{}])
+    write_rows(Path(store.path(at("01-11")), "part-stray.parquet"), "residents", [{}])
 
     filled = backfill_scoring_features(records, "2024-01-09", "2024-01-12", store.root)
     assert_same_rows(filled.select("window_start", "los_days"), [(at("01-10") + days * DAY, days) for days in range(3)])
@@ -99,9 +186,12 @@ def test_precisions_fall_back_per_rule_set_but_a_stored_zero_stands(spark, works
     assert load_precisions(spark, workspace.rule_validation) == {"med_error": 23 / 240, "elopement": 0.0}
 
 
-def test_the_exploration_report_lists_what_it_wrote(spark, odd_dir, workspace):
-    records = Records(spark, odd_dir, {"care_plans": spark.range(3)})
-    index = explore_delivery(records, workspace.root, other_tables=["care_plans"]).collect()
+def test_the_exploration_report_lists_what_it_wrote(spark, odd_dir, workspace, tmp_path):
+    folder = str(shutil.copytree(odd_dir, tmp_path / "delivery"))
+    spark.range(3).write.parquet(f"{folder}/care_plans.parquet")
+    cli.main(["explore", "--data", folder, "--workspace", workspace.root])
+    path = partial(workspace.report, "exploration")
+    index = spark.read.csv(path("index"), header=True, inferSchema=True).collect()
     assert len(index) == 15
-    assert all(spark.read.parquet(workspace.path(row.report)).count() == row.n_rows > 0 for row in index)
-    assert spark.read.parquet(workspace.path("columns")).where("table_name = 'care_plans'").first().row_count == 3
+    assert all(spark.read.parquet(path(row.report)).count() == row.n_rows > 0 for row in index)
+    assert spark.read.parquet(path("columns")).where("table_name = 'care_plans'").first().row_count == 3

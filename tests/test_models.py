@@ -1,6 +1,7 @@
 """Training, scoring and the daily run, on a delivery with a planted signal."""
 
 import math
+import re
 import shutil
 from dataclasses import replace
 from datetime import datetime
@@ -8,13 +9,14 @@ from pathlib import Path
 
 import pytest
 
-from tests.compare import assert_same_rows
-from tests.deliveries import at, signal_tables, write_rows
+from tests.compare import assert_same_rows, run_sql
+from tests.deliveries import DAY, at, incident, signal_tables, write_delivery, write_rows
+from tests.settings import overriding
 from wardlight import cli
 from wardlight.domain import HISTORY_END, HOLDOUT_START
 from wardlight.features import ledger
 from wardlight.features.matrices import fortnightly, weekly
-from wardlight.models.resident_model import ResidentTask
+from wardlight.models.resident_model import ResidentTask, fit_uncalibrated
 from wardlight.models.search import Search
 from wardlight.models.store import FINAL, PRODUCTION, ModelStore
 from wardlight.models.trees import TreeSettings
@@ -23,15 +25,20 @@ from wardlight.operators.alerts import economic_policy
 from wardlight.operators.folds import held_out, matured
 from wardlight.operators.frames import small_frame
 from wardlight.operators.metrics import evaluate
-from wardlight.plans import scoring, tasks, training, tuning
+from wardlight.operators.pricing import STAFF_ADVICE
+from wardlight.plans import monitoring, scoring, tasks, training, tuning
 from wardlight.plans.daily import run_daily
 from wardlight.plans.matrices import build_matrices
+from wardlight.plans.scoring import ScoringOptions
+from wardlight.queries.monitoring_sql import EVENT_RATE_DRIFT
 from wardlight.sources.records import Records
 from wardlight.sources.tables import DatedTable, read_csv
 from wardlight.sources.workspace import Workspace
 from wardlight.streaming.feed import Feed
 from wardlight.streaming.residents import maintain_model_queue
 
+ONE_FULL_TREE = TreeSettings(n_trees=1, column_fraction=1, min_leaf_rows=50)
+
 
 @pytest.fixture(scope="module")
 def records(spark, signal_dir):
@@ -89,15 +96,41 @@ def test_neither_holdout_labels_nor_row_order_affect_a_model(spark, trained_once
     matrix = spark.read.parquet(workspace.matrix("weekly"))
     flipped = f"if({matured(HOLDOUT_START)}, fall_7d, 1 - fall_7d) AS fall_7d"
     tampered = matrix.selectExpr("* EXCEPT (fall_7d)", flipped).repartition(3)
-    task = WindowTask(window_training_set(tampered, weekly().feature_names, ["fall_7d"]), "fall_7d", HOLDOUT_START, 7)
+    task = WindowTask(window_training_set(tampered, weekly().feature_names, ["fall_7d"], HOLDOUT_START, 7), "fall_7d")
     models = task.fit(task.default_settings), ModelStore(spark, workspace.models).load("fall_7d", FINAL)
     assert_same_rows(*(model.predict(matrix).select("resident_id", "window_start", "probability") for model in models))
 
 
+def test_a_fit_is_the_same_on_any_cluster(spark, monkeypatch):
+    rows = spark.range(60_000).selectExpr(
+        "string(id) AS resident_id", "sin(id) AS x", "cos(id * id) AS y", "int(sin(id) + cos(7 * id) > 1) AS target"
+    )
+    settings, predictions = TreeSettings(n_trees=2, row_fraction=0.5), []
+    for cores in (2, 16):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        cluster = {"spark.sql.shuffle.partitions": str(cores), "spark.sql.files.maxPartitionBytes": f"{cores}00k"}
+        with overriding(spark, cluster):
+            model = fit_uncalibrated(rows.repartition(cores), ["x", "y"], "target", settings)
+        predictions.append(model.predict(rows.where("length(resident_id) < 4")).select("probability").collect())
+    assert predictions[0] == predictions[1] and len(set(predictions[0])) > 4
+
+
+def test_each_fold_opens_only_its_own_periods(spark, trained_once, plan_of):
+    (task,) = tasks.window_tasks(spark, trained_once[0], ["fall_7d"])
+    folds = task.calibration_folds
+    for size in folds:
+        assert re.search(r"PartitionFilters: \[.*_part", plan_of(task.training_rows(size)))
+        opened = task.training_rows(size).selectExpr("count(*)", "max(window_end)").first()
+        assert opened == (size.train_size, size.fold.boundary)
+    plan = plan_of(task.out_of_fold(folds, task.fit_folds(folds, TreeSettings(n_trees=1))))
+    assert len(re.findall(r"PartitionFilters: \[.*_part", plan)) == plan.count(") Scan parquet") == len(folds)
+    assert ") Filter" not in plan
+
+
 def test_labels_without_a_signal_are_not_learned(spark, trained_once):
     matrix = spark.read.parquet(trained_once[0].matrix("weekly"))
     noise = matrix.selectExpr("*", "int(hash(resident_id, window_start) > 0) AS coin")
-    task = WindowTask(window_training_set(noise, weekly().feature_names, ["coin"]), "coin", HOLDOUT_START, 7)
+    task = WindowTask(window_training_set(noise, weekly().feature_names, ["coin"], HOLDOUT_START, 7), "coin")
     folds = task.calibration_folds
     predictions = task.out_of_fold(folds, task.fit_folds(folds, TreeSettings(n_trees=2, depth=6, min_leaf_rows=1)))
     assert predictions.where("window_start < boundary").isEmpty()
@@ -111,7 +144,7 @@ def test_missing_values_are_told_apart_from_zero(spark):
         "if(id % 4 = 1, NULL, 0) AS counted",
         "int(id % 4 < 2) AS target",
     )
-    model = ResidentTask(rows, ["measured", "counted"], "target").fit(TreeSettings(n_trees=1))
+    model = ResidentTask(rows, ["measured", "counted"], "target").fit(ONE_FULL_TREE)
     assert all((row.probability > 0.5) == bool(row.target) for row in model.predict(rows).collect())
 
 
@@ -134,7 +167,7 @@ def test_the_altercation_model_is_judged_on_unseen_residents(spark, records, wor
     task = tasks.altercation_task(records)
     assert {size.test_size for size in task.inner_folds} == {64}
     model = ModelStore(spark, workspace.models).load(task.target, FINAL)
-    mean = model.predict_encoded(task.rows).selectExpr("avg(probability)").first()[0]
+    mean = model.predict_encoded(task.training_rows(task.everyone)).selectExpr("avg(probability)").first()[0]
     assert len(model.calibration.members) == 5 and mean == pytest.approx(summary[0].positive_rate, rel=0.25)
 
 
@@ -143,10 +176,10 @@ def test_a_search_saves_the_settings_with_the_lowest_pooled_loss(spark, trained)
     trials = tuning.tune(task, trained, Search(trials=3, n_trees=2)).collect()
     (best,) = (row for row in trials if row.is_best)
     assert best.log_loss == min(row.log_loss for row in trials) and best.oof_size == 480
-    assert tuning.choose_settings(task, trained) == TreeSettings(*best[1:7])
+    assert tuning.choose_settings(task, trained) == TreeSettings(*best[1:7], rescale=True)
     folds = tuning.cross_validate(task, trained).collect()
     assert sum(row.log_loss * row.test_size for row in folds) / 480 == pytest.approx(best.log_loss)
-    assert [trial.log_loss for trial in Search(trials=1).run(task.rows, [])] == [math.inf]
+    assert [trial.log_loss for trial in Search(trials=1).run(task, [])] == [math.inf]
     with pytest.raises(ValueError):
         Search(trials=0)
 
@@ -180,16 +213,79 @@ def test_holdout_scores_are_numbered_priced_and_backtested(spark, records, signa
     assert [row.captured_claim_cost for row in capacity] == sorted(row.captured_claim_cost for row in capacity)
     assert all(row.claim_cost_capture_rate > 2 * row.alert_rate for row in capacity)
     with pytest.raises(ValueError, match="no rows"):
-        scoring.score_holdout(records, trained, "2025-03-01")
-
-
-def test_the_daily_run_repeats_itself_and_the_live_queue_agrees(spark, records, trained, tmp_path):
+        scoring.score_holdout(records, trained, ScoringOptions(holdout_start=datetime(2025, 3, 1)))
+    with pytest.raises(ValueError, match="lacks windows"):
+        scoring.score_holdout(records, trained, ScoringOptions(history_end=datetime(2025, 3, 1)))
+
+
+def test_a_model_that_saw_the_scored_period_is_refused(spark, records, trained):
+    options = ScoringOptions(holdout_start=at("12-01"))
+    with pytest.raises(ValueError, match="has seen labels"):
+        scoring.score_holdout(records, trained, options)
+    with pytest.raises(ValueError, match="has seen labels"):
+        monitoring.monitor_models(records, trained, "2025-01-15")
+    allowing = replace(options, allow_leakage=True)
+    assert scoring.load_model(ModelStore(spark, trained.models), "fall_7d", at("12-01"), allowing)
+
+
+def test_a_later_delivery_is_scored_from_the_command_line_with_new_models(spark, trained_once, workspace, tmp_path):
+    def a_year_on(row: dict) -> dict:
+        return {name: value + 364 * DAY if isinstance(value, datetime) else value for name, value in row.items()}
+
+    later = {name: list(map(a_year_on, rows)) for name, rows in signal_tables().items()}
+    folder, top = write_delivery(tmp_path / "later", **later), str(tmp_path / "top")
+    shutil.copytree(trained_once[0].models, workspace.models)
+    dates = ["--start", "2024-06-29", "--end", "2026-01-31", "--holdout-start", "2025-12-31"]
+    switches = ["--model-source", "train", "--top-output", top]
+    cli.main(["score", "--data", folder, "--workspace", workspace.root, *dates, *switches])
+    scored = spark.read.parquet(workspace.holdout_scores).selectExpr("min(window_start)", "max(window_end)").first()
+    assert scored == (datetime(2025, 12, 31), datetime(2026, 1, 31))
+    assert ModelStore(spark, workspace.models).card("wound_14d", FINAL)["label_cutoff"] == "2025-12-31"
+    listed = spark.read.csv(top, header=True).collect()
+    assert len(listed) == 50 and all(row.recommended_actions.startswith(STAFF_ADVICE[row.top_reason]) for row in listed)
+
+
+def test_monitoring_asks_to_retrain_where_the_world_has_changed(spark, trained_once, workspace, tmp_path):
+    """From the new year on, it is the residents without the diagnosis who fall, every week."""
+    tables = signal_tables()
+    kept = [row for row in tables["incidents"] if row["incident_type"] != "Fall" or row["occurred_at"] < HOLDOUT_START]
+    sturdy = [row["resident_id"] for number, row in enumerate(tables["residents"]) if number % 8 == 1]
+    falls = [incident(HOLDOUT_START + day * DAY, "Fall", resident) for resident in sturdy for day in range(1, 31, 3)]
+    shutil.copytree(trained_once[0].models, workspace.models)
+    saved = set(Path(workspace.models).rglob("*"))
+    folder = write_delivery(tmp_path / "changed", **tables | {"incidents": kept + falls})
+    cli.main(["monitor", "--as-of", "2025-02-01", "--data", folder, "--workspace", workspace.root])
+    fall, rth, _ = decisions = sorted(spark.read.parquet(workspace.report("monitoring", "decisions")).collect())
+    shifted = run_sql(f"SELECT target FROM ({EVENT_RATE_DRIFT}) WHERE triggered AND week_start >= '2025-01-02'", folder)
+    assert {row[:1] for row in decisions if row.rate_trigger} == set(shifted.fetchall())
+    assert fall.quality_trigger and fall.calibration_trigger and fall.rate_trigger and fall.retrain
+    assert not rth.quality_trigger and rth.recent_pr_auc > 1.5 * fall.recent_pr_auc
+    assert fall.recent_positives / fall.recent_size == pytest.approx(1 / 8, abs=0.01) and len(fall.top_features) == 10
+    drift = spark.read.parquet(workspace.report("monitoring", "features")).where("target = 'fall_7d'").collect()
+    assert {row.feature for row in drift} == set(fall.top_features) and max(row.psi for row in drift) == fall.max_psi
+    assert set(Path(workspace.models).rglob("*")) == saved
+
+
+def test_drivers_add_up_to_the_log_odds_and_name_the_planted_cause(spark, signal_dir, trained):
+    cli.main(["drivers", "--as-of", "2025-02-01", "--drivers", "2", "--data", signal_dir, "--workspace", trained.root])
+    rows = spark.read.parquet(trained.path("scores", "drivers")).collect()
+    assert len(rows) == 3 * 240 and len({(row.target, row.base_log_odds) for row in rows}) == 3
+    for row in rows:
+        shares = row.driver_contributions
+        assert row.base_log_odds + sum(shares) + row.other_contribution == pytest.approx(row.log_odds, abs=1e-9)
+        assert shares == sorted(shares, reverse=True) and len(row.driver_values) == len(shares) <= 2
+    frail = [row.driver_features[0] for row in rows if int(row.resident_id[1:]) % 4 == 0]
+    assert sum(name.startswith("dx_") for name in frail) > 0.9 * len(frail)
+
+
+def test_the_daily_run_repeats_itself_and_the_live_queue_agrees(spark, records, trained, tmp_path, monkeypatch):
     other_day = Path(DatedTable(spark, trained.daily_scores).path(datetime(2025, 1, 31)))
     other_day.mkdir(parents=True)
     result = run_daily(records, trained, "2025-02-01")
     rows, queue = result.collect(), result.where("queued").drop("model_phase", "queued")
     queued = queue.collect()
     assert len(rows) == 240 and 0 < len(queued) < 240 and all(row.queued == row.economic_action for row in rows)
+    monkeypatch.setattr(TreeSettings, "estimator", lambda _: pytest.fail("a second run must fit nothing"))
     assert_same_rows(run_daily(records, trained, "2025-02-01"), rows)
     assert_same_rows(read_csv(spark, trained.action_queue(HISTORY_END), queue.schema), queued)
     assert len(report(spark, trained, "top_scores", "2025-02-01")) == 50 and other_day.exists()
@@ -216,7 +312,7 @@ def test_the_full_refresh_scores_with_new_production_models(spark, records, work
 
 def test_a_missing_final_model_is_trained_on_nothing_from_the_scored_period(spark, records, trained_once, workspace):
     shutil.copytree(trained_once[0].models, workspace.models, ignore=shutil.ignore_patterns("wound_14d"))
-    scoring.ensure_window_models(records, workspace, FINAL, at("12-01"))
+    scoring.ensure_window_models(records, workspace, at("12-01"))
     store = ModelStore(spark, workspace.models)
     cutoffs = [store.card(target, FINAL)["label_cutoff"] for target in ("fall_7d", "wound_14d")]
     assert cutoffs == ["2025-01-01", "2024-12-01"]

@@ -22,13 +22,14 @@ from wardlight.models.trees import TreeSettings
 from wardlight.models.window_models import WindowTask
 from wardlight.operators.alerts import capacity_policy, select_alerts
 from wardlight.operators.backtest import ALERT_COLUMNS, ScoredPeriod
-from wardlight.operators.pricing import DEFAULT_ADVICE
-from wardlight.plans import scoring, training
+from wardlight.operators.pricing import STAFF_ADVICE
+from wardlight.plans import monitoring, scoring, training
 from wardlight.plans.backtest import run_backtest
 from wardlight.plans.cleaning import clean_delivery
 from wardlight.plans.daily import run_daily
-from wardlight.plans.exploration import explore_delivery
+from wardlight.plans.exploration import audit_delivery, explore_delivery
 from wardlight.plans.matrices import build_matrix, build_study_matrix, refresh_matrix, stored_matrix
+from wardlight.plans.partitioning import partition_delivery
 from wardlight.plans.queues import QUEUE_POLICIES, queue_policy
 from wardlight.plans.rule_validation import validate_rules
 from wardlight.plans.scoring_features import backfill_scoring_features, build_scoring_features
@@ -62,16 +63,19 @@ _OPTIONS = {
     "--label-cutoff": {**_DATE, "help": "train on labels known by then; default: the as-of or end date"},
     "--output": {"help": "store the result here and not in the workspace"},
     "--feature-store": {"help": "the label-free feature store, if it is not in the workspace"},
-    "--by-month": {**_SWITCH, "help": "partition the tables by the month of each row's time"},
     "--as-entered": {**_SWITCH, "help": "leave out records entered after a window's cutoff"},
     "--arrived": {"required": True, "help": "folder of the rows that are new since the last run"},
     "--replace": {**_SWITCH, "help": "also recompute dates that are complete"},
-    "--other-tables": {"nargs": "+", "default": (), "help": "further exports to profile"},
     "--targets": {"nargs": "+", "choices": ALL_TARGETS},
     "--search": {**_SWITCH, "help": "search and save tree settings first"},
     "--trials": {"type": int, "default": Search().trials},
     "--search-trees": {"type": int, "default": Search().n_trees},
     "--phase": {"choices": PHASES, "help": "which saved models score"},
+    "--model-source": {"choices": ("saved", "train"), "default": "saved", "help": "train: fit new final models first"},
+    "--allow-leakage": {**_SWITCH, "help": "accept a model that has seen labels of the scored period"},
+    "--top-output": {"help": "store the list of highest risks here and not in the workspace"},
+    "--drivers": {"type": int, "default": monitoring.DRIVERS, "help": "how many features to name per risk"},
+    "--deployed": {**_DATE, "required": True, "help": "the day on which the reviews began"},
     "--features": {"help": "score this stored feature table and not the holdout"},
     "--scores": {"help": "the score table, if not the workspace's holdout scores"},
     "--score-if-missing": _SWITCH,
@@ -88,9 +92,11 @@ _OPTIONS = {
     "--poll-seconds": {"type": int, "help": "keep polling; without it, stop once caught up"},
 }
 _TREE_OPTIONS = {f"--{field.name.replace('_', '-')}": {"type": type(field.default)} for field in fields(TreeSettings)}
+_TREE_OPTIONS["--rescale"] = {"action": argparse.BooleanOptionalAction}
 _MATRIX = ("layout", "--start", "--end", "--as-entered", "--output", "--feature-store")
 _SEARCH = ("--search", "--trials", "--search-trees")
-_SCORING = ("--phase", "--start", "--review-cost", "--effectiveness", "--advice")
+_MODELS = ("--phase", "--start", "--end", "--holdout-start", "--allow-leakage")
+_SCORING = (*_MODELS, "--review-cost", "--effectiveness", "--advice")
 _QUEUE = ("--as-of", "--policy", "--capacity-rate")
 _FEED = ("--feed", "--files-per-batch", "--poll-seconds")
 
@@ -119,12 +125,21 @@ class Run:
         search = Search(self.args.trials, self.args.search_trees)
         return search if self.args.search else None
 
+    @property
+    def models(self) -> scoring.ScoringOptions:
+        return scoring.ScoringOptions(
+            self.args.phase or FINAL,
+            history_start=self.args.start,
+            history_end=self.args.end,
+            holdout_start=self.args.holdout_start,
+            allow_leakage=self.args.allow_leakage,
+        )
+
     @property
     def scoring(self) -> scoring.ScoringOptions:
         args = self.args
-        advice = DEFAULT_ADVICE | (json.loads(args.advice.read_text()) if args.advice else {})
-        assumptions = Assumptions(args.review_cost, args.effectiveness)
-        return scoring.ScoringOptions(args.phase or FINAL, assumptions, advice, args.start)
+        advice = STAFF_ADVICE | (json.loads(args.advice.read_text()) if args.advice else {})
+        return replace(self.models, assumptions=Assumptions(args.review_cost, args.effectiveness), advice=advice)
 
     @property
     def feed(self) -> Feed:
@@ -144,17 +159,30 @@ def _job(name: str, *options: str) -> Callable[[Job], Job]:
     return register
 
 
-@_job("clean", "--start", "--end", "--by-month", "--output")
+@_job("clean", "--start", "--end", "--output")
 def _clean(run: Run) -> DataFrame:
     """Store the raw tables without the rows that do not count, with an audit."""
     output = run.args.output or run.workspace.path("cleaned")
-    return clean_delivery(run.records, output, run.args.start, run.args.end, run.args.by_month)
+    return clean_delivery(run.records, output, run.args.start, run.args.end)
+
+
+@_job("partition", "--output")
+def _partition(run: Run) -> DataFrame:
+    """Store the raw tables unchanged by month, as data for the other jobs."""
+    months = partition_delivery(run.records, run.args.output or run.workspace.path("delivery"))
+    return months.groupBy("source").sum("n_rows").toDF("source", "n_rows").orderBy("source")
+
+
+@_job("audit", "--output")
+def _audit(run: Run) -> DataFrame:
+    """Check every table of a delivery for nulls, repeated keys and broken links."""
+    return audit_delivery(run.records, run.args.output or run.workspace.report("audit"))
 
 
-@_job("explore", "--other-tables")
+@_job("explore")
 def _explore(run: Run) -> DataFrame:
-    """Profile a delivery."""
-    return explore_delivery(run.records, run.workspace.report("exploration"), other_tables=run.args.other_tables)
+    """Profile a delivery, including tables that no job uses."""
+    return explore_delivery(run.records, run.workspace.report("exploration"), every_table=True)
 
 
 @_job("matrix", *_MATRIX)
@@ -225,17 +253,17 @@ def _retrain(run: Run) -> DataFrame:
     return training.retrain(run.records, run.workspace, cutoff, run.args.targets or ALL_TARGETS)
 
 
-@_job("score", "--holdout-start", "--features", "--output", *_SCORING)
+@_job("score", "--features", "--output", "--top-output", "--model-source", *_SCORING)
 def _score(run: Run) -> None:
     """Score the holdout period or a stored feature table."""
-    if not run.args.features:
-        scoring.score_holdout(run.records, run.workspace, run.args.holdout_start, run.scoring, run.args.output)
+    args, options = run.args, replace(run.scoring, refit=run.args.model_source == "train")
+    if not args.features:
+        scoring.score_holdout(run.records, run.workspace, options, args.output, args.top_output)
         return
-    refreshed = stored_matrix(run.spark, run.args.features)
-    features = refreshed.read() if refreshed.exists() else read_table(run.spark, run.args.features)
-    output = run.args.output or run.workspace.path("scores", "ad_hoc")
-    top_output = run.workspace.report("top_scores", "ad_hoc")
-    scoring.score_features(run.records, features, run.workspace, output, top_output, run.scoring)
+    features = stored_matrix(run.spark, args.features).read()
+    output = args.output or run.workspace.path("scores", "ad_hoc")
+    top_output = args.top_output or run.workspace.report("top_scores", "ad_hoc")
+    scoring.score_features(run.records, features, run.workspace, output, top_output, options)
 
 
 @_job("backtest", "--scores", "--score-if-missing", "--effectiveness-sweep", *_SCORING)
@@ -266,6 +294,25 @@ def _daily(run: Run) -> DataFrame:
     return scored.selectExpr("count(*) AS scored", "count_if(queued) AS queued")
 
 
+@_job("drivers", "--as-of", "--drivers", *_MODELS)
+def _drivers(run: Run) -> None:
+    """Name the features that raise each present resident's risks most."""
+    monitoring.explain_risks(run.records, run.workspace, run.args.as_of, run.models, run.args.drivers)
+
+
+@_job("monitor", "--as-of", *_MODELS)
+def _monitor(run: Run) -> DataFrame:
+    """Check the window models for drift and decide which need early retraining."""
+    return monitoring.monitor_models(run.records, run.workspace, run.args.as_of, run.models)
+
+
+@_job("pilot", "--deployed", "--scores", "--output")
+def _pilot(run: Run) -> None:
+    """Compare each facility's actual and expected claims before and after a deployment."""
+    scores, output = run.args.scores or run.workspace.holdout_scores, run.args.output or run.workspace.report("pilot")
+    monitoring.report_pilot(run.records, scores, run.args.deployed, output)
+
+
 @_job("stream-vitals", *_FEED)
 def _stream_vitals(run: Run) -> None:
     """Land the vitals feed in a clean table."""
@@ -276,14 +323,15 @@ def _stream_vitals(run: Run) -> None:
 def _stream_vital_stats(run: Run) -> None:
     """Keep the weekly windows' rolling vitals statistics current."""
     grid = matrices.weekly(run.args.start, run.args.end).grid(run.records)
-    maintain_vital_stats(grid, run.feed, run.workspace.path("live", "vital_stats"), since=run.args.start).wait()
+    maintain_vital_stats(grid, run.feed, run.workspace.path("live", "vital_stats"), run.args.start, run.records).wait()
 
 
 @_job("stream-labels", *_FEED, "--start", "--end")
 def _stream_labels(run: Run) -> None:
     """Keep the weekly labels current."""
     layout = matrices.weekly(run.args.start, run.args.end)
-    maintain_labels(layout.grid(run.records), layout.labels, run.feed, run.workspace.path("live", "labels")).wait()
+    output = run.workspace.path("live", "labels")
+    maintain_labels(layout.grid(run.records), layout.labels, run.feed, output, run.records).wait()
 
 
 @_job("stream-rules", *_FEED, "--as-of")

@@ -31,6 +31,8 @@ def literal(value: object) -> str:
             return f"DATE '{value.isoformat()}'"
         case str():
             return f"'{value.translate(_ESCAPES)}'"
+        case list():
+            return f"array({', '.join(map(literal, value))})"
     raise TypeError(f"no SQL literal for {type(value).__name__}")
 
 

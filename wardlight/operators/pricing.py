@@ -11,6 +11,15 @@ from wardlight.functions.values import clamp, finite, literal, lookup, named
 
 LEADING_REASONS = 3
 DEFAULT_ADVICE = {event.name: f"Review {event.name} risk" for event in EVENT_TYPES}
+# What staff should look at first for each event. A chain's clinical lead can replace any of it.
+STAFF_ADVICE = {
+    "fall": "Watch the resident stand and walk; check footwear, walking aid, night-time toileting and dizziness",
+    "rth": "Have a nurse examine the resident today and take new symptoms or lab results to the physician",
+    "wound": "Look at heels, hips and lower back; confirm turning times, mattress, and food and fluid intake",
+    "altercation": "Find out what upsets the resident, rule out pain, and rethink seating and room sharing",
+    "med_error": "Compare the medication chart with the current orders and follow up every dose not taken",
+    "elopement": "Test door alarms and the resident's tag, and agree who checks their whereabouts each shift",
+}
 # The share of resident weeks with an altercation to assume when none has been observed.
 FALLBACK_BASE_RATE = 0.0024
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wardlight.exploration import cohort, delivery, events
+from wardlight.exploration import audit, cohort, delivery, events
 from wardlight.exploration.events import StudyPeriod
 from wardlight.operators.frames import small_frame
 from wardlight.session import concurrently
@@ -17,15 +17,25 @@ from wardlight.sources.schemas import TABLES
 from wardlight.sources.tables import write_report, write_table
 
 
+def audit_delivery(records: Records, output: str) -> DataFrame:
+    """Audit every table that a delivery holds. Writes `tables` and `columns` below `output`, and returns the first."""
+    spark = records.spark
+    audits = concurrently(spark, [partial(audit.audit_table, records, name) for name in records.names()])
+    columns = small_frame(spark, [column for _, own in audits for column in own], audit.COLUMNS)
+    write_report(columns, files.join(output, "columns"), "table_name", "column_position")
+    tables = small_frame(spark, [summary for summary, _ in audits], audit.AUDIT)
+    return write_report(tables, files.join(output, "tables"), "table_name")
+
+
 def explore_delivery(
-    records: Records, output: str, period: StudyPeriod = StudyPeriod(), other_tables: Sequence[str] = ()
+    records: Records, output: str, period: StudyPeriod = StudyPeriod(), every_table: bool = False
 ) -> DataFrame:
     """Write one Parquet table per profile below `output`, and return an index of them.
 
-    `other_tables` names exports that no job uses; their columns and nulls are profiled too.
+    With `every_table`, the columns and nulls of exports that no job uses are profiled too.
     """
     profiles = {
-        "columns": partial(delivery.table_profile, tables=(*TABLES, *other_tables)),
+        "columns": partial(delivery.table_profile, tables=records.names() if every_table else TABLES),
         "categories": delivery.category_counts,
         "top_lists": delivery.top_lists,
         "coverage": delivery.source_coverage,

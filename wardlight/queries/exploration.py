@@ -10,7 +10,8 @@ from wardlight.features.blocks import names_of
 from wardlight.features.history import ADMISSIONS
 from wardlight.features.matrices import fortnightly, weekly
 from wardlight.operators.frames import union_all
-from wardlight.plans.exploration import explore_delivery
+from wardlight.plans import partitioning
+from wardlight.plans.exploration import audit_delivery, explore_delivery
 from wardlight.sources.records import Records
 from wardlight.sources.scratch import scratch_folder
 
@@ -133,3 +134,13 @@ def feature_lift(spark: SparkSession, data_dir: str) -> DataFrame:
         matrix.feature_lift(layout.labelled_windows(records, [ADMISSIONS]), layout.label_names, names_of([ADMISSIONS]))
         for layout in (weekly(end=HOLDOUT_START), fortnightly(end=HOLDOUT_START))
     )
+
+
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table that the folder holds, known or not, with its nulls, repeated keys and broken links."""
+    return audit_delivery(Records(spark, data_dir), scratch_folder(spark))
+
+
+def partition_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all raw tables unchanged by calendar month, and describe each table's months."""
+    return partitioning.partition_delivery(Records(spark, data_dir), scratch_folder(spark))

@@ -250,3 +250,10 @@ FEATURE_LIFT = _UNION.join(
         ("wound_14d", FORTNIGHT_ADMISSIONS),
     )
 )
+
+PARTITION_DELIVERY = _UNION.join(
+    f"""SELECT '{table}' AS source, date_trunc('month', {time})::DATE AS month, count(*) AS n_rows,
+               count(DISTINCT #1) AS n_ids, min({time}) AS first_time, max({time}) AS last_time
+        FROM {table} GROUP BY month"""
+    for table, time in (_EVENT_TIMES | _OTHER_TIMES).items()
+)
