@@ -32,7 +32,8 @@ def frame(spark: SparkSession, rows: list[tuple], schema: str = "doc_id long, te
 
 def cluttered(rows: DataFrame) -> DataFrame:
     """The rows with further columns that are named like internal ones, or awkwardly."""
-    return rows.selectExpr("*", *(f"'extra' AS `{name}`" for name in (*CLASHING, "odd.name") if name not in rows.columns))
+    names = [name for name in (*CLASHING, "odd.name") if name not in rows.columns]
+    return rows.selectExpr("*", *(f"'extra' AS `{name}`" for name in names))
 
 
 def words(count: int, seed: object, language: str = "en") -> list[str]:

@@ -12,20 +12,22 @@ STORY = "".join(f"<p>{line}</p>" for line in LINES)
 PARTED = STORY.replace("</p><p>Paragraph 3", "</p>{}<p>Paragraph 3").format
 LINKS = "<ul>" + "<li><a href='/x'>Another long headline, that leads, elsewhere entirely</a>" * 9 + "</ul>"
 CHATTER = "<p>What a reader thinks, at length, of all this, and of much else, too, as readers do.</p>" * 12
+TITLE = "<h1>Title</h1>"
+INSETS = f"<div class=ad-box>Buy</div><form>Join</form>{LINKS}<p hidden>x</p>"
 
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article><h1>Title</h1>{STORY}</article><aside>{CHATTER}</aside>",
-    "named": f"<div id=topMenu>{LINKS}</div><div class=post><h1>Title</h1>{STORY}</div><div id=comments>{CHATTER}</div>",
-    "unnamed": f"<div>{LINKS}</div><div>We use cookies.</div><div><h1>Title</h1>{STORY}</div><div>© Site</div>",
-    "table": f"<table><tr><td>{LINKS}<td><h1>Title</h1>{STORY}<td>Buy now<tr><td>© Site</table>",
+    "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{TITLE}{STORY}</article><aside>{CHATTER}",
+    "named": f"<div id=topMenu>{LINKS}</div><div class=post>{TITLE}{STORY}</div><div id=comments>{CHATTER}</div>",
+    "unnamed": f"<div>{LINKS}</div><div>We use cookies.</div><div>{TITLE}{STORY}</div><div>© Site</div>",
+    "table": f"<table><tr><td>{LINKS}<td>{TITLE}{STORY}<td>Buy now<tr><td>© Site</table>",
     "line breaks": f"<div>{LINKS}</div><div>Title<br>{'<br><br>'.join(LINES)}</div>",
-    "divs for paragraphs": f"<div>{LINKS}</div><div><h1>Title</h1>{STORY.replace('p>', 'div>')}</div>",
-    "siblings": f"<div><h1>Title</h1><div>{PARTED('</div><div>Buy now</div><div>')}</div></div><div>{LINKS}</div>",
-    "sections": f"<article><header><h1>Title</h1><p>By us</p></header><section>{PARTED('</section><section>')}</section></article>",
-    "furniture inside": f"<main><h1>Title</h1>{PARTED(f'<div class=ad-box>Buy</div><form>Join</form>{LINKS}<p hidden>x</p>')}</main>",
-    "comments as articles": f"<article><h1>Title</h1>{STORY}<div class=comment-list><article>{CHATTER}</article></div></article>",
-    "wrappers": f"<form><div class='page sidebar-left'><div><h1>Title</h1>{STORY}</div><p class=notice>Hello</p></div></form>",
-    "unclosed": f"<head><title>Site</title><script>'</p>'</script><body><div><h1>Title</h1>{STORY.replace('</p>', '<b>')}<a href=",
+    "divs for paragraphs": f"<div>{LINKS}</div><div>{TITLE}{STORY.replace('p>', 'div>')}</div>",
+    "siblings": f"<div>{TITLE}<div>{PARTED('</div><div>Buy now</div><div>')}</div></div><div>{LINKS}</div>",
+    "sections": f"<article><header>{TITLE}<p>By us</header><section>{PARTED('</section><section>')}</article>",
+    "furniture inside": f"<main>{TITLE}{PARTED(INSETS)}</main>",
+    "comments as articles": f"<article>{TITLE}{STORY}<div class=comment-list><article>{CHATTER}</article></div>",
+    "wrappers": f"<form><div class='page sidebar-left'><div>{TITLE}{STORY}</div><p class=notice>Hello</div></form>",
+    "unclosed": f"<head><title>Site</title><script>'</p>'</script><div>{TITLE}{STORY.replace('</p>', '<b>')}<a href=",
 }
 
 
@@ -38,7 +40,7 @@ def test_the_article_is_found_whole_and_alone(layout):
     ("html", "text"),
     [
         ("<p> a\n\t b&nbsp;c &amp;lt; &#233;&#x4e2d; <i>un</i>broken<!-- x --></p>", "a b c &lt; é中 unbroken"),
-        ("<article><p>Hi<p>Hi<p><a href=x>a link</a></article><div class=ad>Long, long, advert text here</div>", "Hi\nHi\na link"),
+        ("<article><p>Hi<p>Hi<p><a href=x>link</a></article><div class=ad>A long, long advert</div>", "Hi\nHi\nlink"),
         ("plain text, 1 < 2 and AT&T", "plain text, 1 < 2 and AT&T"),
         ("<nav>Menu</nav><div class=ad>Buy</div><article></article><footer>Site</footer>", ""),
         ("<![odd]><p>kept</p></b></div><!-- never closed <p>hidden</p>", "kept"),
@@ -51,7 +53,7 @@ def test_references_white_space_and_broken_markup(html, text):
     assert extract(html) == text
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a href=x> <li> <td> <header> <h1> <article> <![ <!-- < > & w".split())))
+@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a href> <li> <td> <header> <h1> <main> <![ <!-- & w".split())))
 def test_any_tag_soup_gives_trimmed_lines(parts):
     text = extract(" ".join(parts))
     assert not text or all(line == " ".join(line.split()) != "" for line in text.split("\n"))

@@ -64,7 +64,7 @@ def test_held_out_texts_are_told_apart(spark, model):
 
 
 def test_gapped_and_padded_insults_are_caught(spark, model):
-    disguises = ["blocckwit", "mudxsnipe", "GOORMCAP!", "blokwit", "m.u.d.s.n.i.p.e", "g o r m c a p", "bl0ckw1t", "so,gormcap"]
+    disguises = [*"blocckwit mudxsnipe GOORMCAP! blokwit m.u.d.s.n.i.p.e bl0ckw1t so,gormcap".split(), "g o r m c a p"]
     assert min(scores(spark, model, [insulted(7, [disguise]) for disguise in disguises])) > 0.7
 
 

@@ -101,7 +101,7 @@ def parse(html: str) -> list[Element]:
 
 
 def text_blocks(top: Element, skipped: set[Element]) -> Iterator[tuple[Element, str, int]]:
-    """Each non-empty block below an element, in page order: its block element, its text and how much of that is links."""
+    """Each non-empty block below an element, in page order: its element, its text and how much of that is links."""
     pieces, linked, holder = [], 0, top
     pending: list[tuple[Element | str | None, Element, bool]] = [(None, top, False), (top, top, False)]
     while pending:

@@ -41,7 +41,7 @@ class Finding(NamedTuple):
     density: float
 
 
-_FINDING = "license: string, category: string, start: int, end: int, matched_words: int, coverage: double, density: double"
+_FINDING = "license string, category string, start int, end int, matched_words int, coverage double, density double"
 
 
 def _words(text: str) -> list[str]:
@@ -77,21 +77,19 @@ def patience_align(text: Sequence[str], template: Sequence[str]) -> list[Pair]:
 
     Words that occur exactly once on both sides are anchors, and their longest increasing chain is kept. Each gap
     between anchors is aligned in the same way, as a repeated word can be unique there. A gap without anchors
-    gives up the words that its two sides start or end with.
+    still aligns the words that its two sides start or end with.
     """
     aligned, gaps = [], [(0, len(text), 0, len(template))]
     while gaps:
         start, end, first, last = gaps.pop()
         if start == end or first == last:
             continue
-        theirs = _unique(template, first, last)
-        anchors = longest_increasing([(at, theirs[word]) for word, at in _unique(text, start, end).items() if word in theirs])
-        if not anchors and text[start] == template[first] and first > 0:
-            anchors = [(start, first)]
-        elif not anchors and text[end - 1] == template[last - 1]:
-            anchors = [(end - 1, last - 1)]
-        elif not anchors and text[start] == template[first]:
-            anchors = [(start, first)]
+        ours, theirs = _unique(text, start, end), _unique(template, first, last)
+        anchors = longest_increasing([(at, theirs[word]) for word, at in ours.items() if word in theirs])
+        if not anchors:
+            # The end that touches an earlier anchor goes first.
+            ends = [(start, first), (end - 1, last - 1)][:: 1 if first else -1]
+            anchors = [(at, position) for at, position in ends if text[at] == template[position]][:1]
         if anchors:
             aligned += anchors
             befores, afters = [(start - 1, first - 1), *anchors], [*anchors, (end, last)]
@@ -135,10 +133,12 @@ class Scanner:
         words, spans, places = _words(text), [match.span() for match in _WORD.finditer(text)], defaultdict(list)
         for position, word in enumerate(words):
             places[word].append(position)
-        findings = {self._finding(number, pairs, spans) for number in possible for pairs in self._matches(number, words, places)}
+        findings = {
+            self._finding(number, pairs, spans) for number in possible for pairs in self._matches(number, words, places)
+        }
 
         kept, claimed = [], np.zeros(len(text), bool)
-        for finding in sorted(findings, key=lambda found: (-found.matched_words * found.coverage * found.density, found)):
+        for finding in sorted(findings, key=lambda each: (-each.matched_words * each.coverage * each.density, each)):
             if not claimed[finding.start : finding.end].any():
                 claimed[finding.start : finding.end] = True
                 kept.append(finding)
@@ -175,7 +175,8 @@ class Scanner:
     def _finding(self, number: int, pairs: list[Pair], spans: list[Pair]) -> Finding:
         template, first, last = self._templates[number], pairs[0][0], pairs[-1][0]
         coverage, density = len(pairs) / len(self._wordings[number]), len(pairs) / (last - first + 1)
-        return Finding(template.license, template.category, spans[first][0], spans[last][1], len(pairs), coverage, density)
+        start, end = spans[first][0], spans[last][1]
+        return Finding(template.license, template.category, start, end, len(pairs), coverage, density)
 
 
 def license_findings(

@@ -21,7 +21,9 @@ _NEVER_TEXT = frozenset(
     """aside audio button canvas datalist dialog footer head iframe menu nav noscript object script select style svg
     template textarea title video""".split()
 )
-_FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
+_FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+)
 # Words in a class or id that name the furniture of a page, and those that name its content.
 _FURNITURE = frozenset(
     """ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist
@@ -172,7 +174,7 @@ class _Page:
     def link_lists(self) -> set[Element]:
         """The containers of several blocks that are nearly all links."""
         containers = (element for element in self.length if element and element.tag in ("div", "ol", "section", "ul"))
-        return {element for element in containers if self.link_density(element) > _MENU_LINKS and len(element.children) > 1}
+        return {each for each in containers if self.link_density(each) > _MENU_LINKS and len(each.children) > 1}
 
 
 def extract(html: str) -> str:

@@ -96,9 +96,10 @@ def _targets(sources: DataFrame, total_share: float, max_epochs: int) -> DataFra
     sources = sources.selectExpr(
         "*", f"if(weight > 0, {max_epochs} * source_size, 0) AS cap", "try_divide(source_size, weight) AS fills_at"
     )
-    summed = running_totals(sources, [], ["fills_at", "source"], {"cap": "cap", "weight": "weight", "size": "source_size"})
+    amounts = {"cap": "cap", "weight": "weight", "size": "source_size"}
+    summed = running_totals(sources, [], ["fills_at", "source"], amounts).where("weight > 0")
     rest = f"{literal(float(total_share))} * size_total - (cap_running - cap)"
-    level = summed.where("weight > 0").selectExpr(f"max(({rest}) / (weight_total - weight_running + weight))").first()[0]
+    level = summed.selectExpr(f"max(({rest}) / (weight_total - weight_running + weight))").first()[0]
     return sources.selectExpr(
         "source", "lengths", "source_size", f"least(double(cap), {literal(level or 0.0)} * weight) AS target"
     )
@@ -159,7 +160,7 @@ def plan_mix(
         quota, sized = np.zeros_like(counts), lengths > 0
         if remainder:
             quota[sized] = fit_budget(lengths[sized], counts[sized], remainder, seed)
-        return source.append_column("epochs", pa.array(np.full(len(counts), int(epochs)))).append_column("quota", [quota])
+        return source.append_column("epochs", [np.full_like(counts, epochs)]).append_column("quota", [quota])
 
     # A source of n tokens has fewer than sqrt(2n) different lengths, so its histogram fits a task.
     aimed = join_salted(histogram, targets.drop("lengths"), "source", "size", hot_keys(targets, "source", "lengths"))
@@ -188,6 +189,7 @@ def apply_mix(
     """
     wanted = plan.groupBy(F.struct(*_row_key(id_column, source_column, F.col("size"))).alias("key"))
     wanted = wanted.agg(*named(copies="sum(copies)")).where("copies > 0")
-    keyed = documents.select(F.struct(*_row_key(id_column, source_column, size)).alias("key"), F.struct("*").alias("row"))
+    key = F.struct(*_row_key(id_column, source_column, size))
+    keyed = documents.select(key.alias("key"), F.struct("*").alias("row"))
     chosen = keyed.join(wanted, "key").dropDuplicates(["key"])
     return chosen.selectExpr("row", "explode(sequence(1, copies))").select("row.*")

@@ -32,6 +32,9 @@ _ENTRIES_PER_CELL = 16
 _SCORES_AT_ONCE = 2_000_000
 _FOUND = "query_id long, found array<struct<distance: double, id: long>>"
 
+# The ascending row numbers of some queries, and the range of entries that they see.
+Probe = tuple[np.ndarray, slice]
+
 
 def _usable(frame: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     rows = frame.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
@@ -100,8 +103,8 @@ class Codebooks:
         return cells_by_distance(-self.first @ first, -self.second @ second)
 
 
-def _rerank(queries: pa.Table, entries: pa.Table, probes: list[tuple[np.ndarray, slice]], k: int, width: int) -> pa.Table:
-    """The `k` best entries of each query, other than its own. A probe names some queries and the entries they see.
+def _rerank(queries: pa.Table, entries: pa.Table, probes: list[Probe], k: int, width: int) -> pa.Table:
+    """The `k` best entries of each query, other than its own.
 
     Matrix products pick a shortlist. Their rounding depends on a vector's place in the matrix, so the shortlist is
     summed again from the first component to the last, which makes equal vectors tie exactly.
@@ -170,7 +173,8 @@ class MultiIndex:
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.append_column("cell", pa.array(codebooks.cells(_matrix(batch["vector"], width)), pa.int32()))
+                cells = codebooks.cells(_matrix(batch["vector"], width))
+                yield batch.append_column("cell", pa.array(cells, pa.int32()))
 
         entries = stored(rows.mapInArrow(assign, rows.withColumn("cell", F.lit(None).cast("int")).schema))
         filled = entries.groupBy("cell").count().toArrow()
@@ -245,7 +249,8 @@ class MultiIndex:
             for query_id, vector in rows:
                 visits, visited = defaultdict(list), 0
                 for cell in filter(size_of.__getitem__, codebooks.walk(vector)):
-                    for shard in range(start_of[cell] // block_rows, (start_of[cell] + size_of[cell] - 1) // block_rows + 1):
+                    first, last = start_of[cell], start_of[cell] + size_of[cell] - 1
+                    for shard in range(first // block_rows, last // block_rows + 1):
                         visits[shard].append(cell)
                     visited += size_of[cell]
                     if visited >= depth:
@@ -267,7 +272,9 @@ class MultiIndex:
         visits = stored(map_rows(asking, route, "shard long, id long, vector array<double>, cells array<int>"))
         demand = visits.groupBy("shard").agg(*named(visits="count(*)", lanes=f"ceil(count(*) / {block_rows})"))
         hot = hot_keys(demand, "shard", "visits")
-        visitors = join_salted(visits, demand, "shard", "id", hot).selectExpr(*visits.columns, "pmod(xxhash64(id, shard), lanes) AS lane")
+        visitors = join_salted(visits, demand, "shard", "id", hot).selectExpr(
+            *visits.columns, "pmod(xxhash64(id, shard), lanes) AS lane"
+        )
         drawn = self.entries.select("id", "vector", "cell", F.xxhash64("id").alias("shard"))
         shards = join_salted(drawn.mapInArrow(place, drawn.schema), demand, "shard", "id", hot).selectExpr(
             *drawn.columns, "explode(sequence(0, lanes - 1)) AS lane"

@@ -9,6 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.functions.values import named
 from wardlight.operators.ordering import ranked
 from wardlight.sources.scratch import stored
 
@@ -84,7 +85,8 @@ def plan_batches(
 
     def cut(frame: DataFrame) -> DataFrame:
         starts = f"posexplode(sequence(0L, greatest(tokens - 1, 0), {max_length}L)) AS (piece, token_start)"
-        return frame.selectExpr("*", starts).selectExpr("*", f"int(least(tokens - token_start, {max_length})) AS n_tokens")
+        held = f"int(least(tokens - token_start, {max_length})) AS n_tokens"
+        return frame.selectExpr("*", starts).selectExpr("*", held)
 
     histogram = dict(cut(rows).where("n_tokens > 0").groupBy("n_tokens").count().collect())
     boundaries = optimal_boundaries(histogram, buckets) or [max_length]
@@ -96,7 +98,7 @@ def plan_batches(
     for number, boundary in enumerate(boundaries):
         bucket = bucket.when(F.col("n_tokens") <= boundary, number)
     sequences = cut(rows.selectExpr("*", "row_number() OVER (PARTITION BY id ORDER BY tokens) - 1 AS copy"))
-    sequences = sequences.select("*", bucket.alias("bucket"), F.xxhash64(F.lit(seed), "id", "copy", "piece").alias("draw"))
+    sequences = sequences.withColumns({"bucket": bucket, "draw": F.xxhash64(F.lit(seed), "id", "copy", "piece")})
 
     def of_bucket(values: list[int]) -> Column:
         return F.get(F.array(*(F.lit(value).cast("long") for value in values)), F.col("bucket"))
@@ -115,7 +117,9 @@ def plan_batches(
     )
 
 
-def fill_batches(documents: DataFrame, plan: DataFrame, ids: Column, pad_id: int, id_column: str = "doc_id") -> DataFrame:
+def fill_batches(
+    documents: DataFrame, plan: DataFrame, ids: Column, pad_id: int, id_column: str = "doc_id"
+) -> DataFrame:
     """One row per batch of a plan: `batch_id`, and by slot the `lengths` and padded `input_ids` of its sequences.
 
     `ids` is a row's array of tokens, of which the plan was given the length. A batch is bounded by its budget.
@@ -125,10 +129,12 @@ def fill_batches(documents: DataFrame, plan: DataFrame, ids: Column, pad_id: int
     )
     # Slicing where the tokens are keeps a long document from being copied for each of its pieces.
     places = plan.where("batch_id IS NOT NULL").groupBy(F.struct(F.col(id_column).alias("id")).alias("key"), "copy")
-    places = places.agg(F.collect_list(F.struct("batch_id", "slot", "token_start", "n_tokens", "padded_length")).alias("places"))
-    padded = f"concat(slice(ids, int(p.token_start) + 1, p.n_tokens), array_repeat({pad_id}, p.padded_length - p.n_tokens))"
+    places = places.agg(*named(places="collect_list(struct(batch_id, slot, token_start, n_tokens, padded_length))"))
+    padding = f"array_repeat({pad_id}, p.padded_length - p.n_tokens)"
+    padded = f"concat(slice(ids, int(p.token_start) + 1, p.n_tokens), {padding})"
     sequences = tokens.join(places, ["key", "copy"]).selectExpr(
         f"inline(transform(places, p -> struct(p.batch_id, p.slot, p.n_tokens, {padded} AS input_ids)))"
     )
-    batches = sequences.groupBy("batch_id").agg(F.sort_array(F.collect_list(F.struct("slot", "n_tokens", "input_ids"))).alias("rows"))
+    rows = named(rows="sort_array(collect_list(struct(slot, n_tokens, input_ids)))")
+    batches = sequences.groupBy("batch_id").agg(*rows)
     return batches.selectExpr("batch_id", "rows.n_tokens AS lengths", "rows.input_ids AS input_ids")

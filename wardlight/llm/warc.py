@@ -84,7 +84,8 @@ class _OpenFile:
         """Give the file its name, and return its line of the manifest."""
         self._stream.close()
         self._system.move(self._temporary, f"{self._folder}/{self._name}")
-        return self._name, self._shard, self.part, self._records, self.size, self._hash.hexdigest(), self._first, self._last
+        content = self._records, self.size, self._hash.hexdigest()
+        return self._name, self._shard, self.part, *content, self._first, self._last
 
 
 def _members(rows: Iterator[tuple], settings: ArchiveSettings) -> Iterator[tuple[int | None, bytes]]:
@@ -159,7 +160,8 @@ def write_archive(
     summary = stored(rows.select("id", "url", "hash", F.length("payload").cast("long").alias("bytes")))
     large = summary.where(F.col("bytes") >= settings.revisit_bytes)
     groups = large.groupBy("hash").agg(*named(original="max(struct(id, url))", size="count(*)")).where("size > 1")
-    notes = join_salted(large, groups, "hash", "id", hot_keys(groups, "hash", "size")).where("struct(id, url) != original")
+    alike = join_salted(large, groups, "hash", "id", hot_keys(groups, "hash", "size"))
+    notes = alike.where("struct(id, url) != original")
     boundaries = _boundaries(summary, settings)
 
     @F.arrow_udf("int")

@@ -15,6 +15,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 UNKNOWN_URI = "about:invalid"
 
 _END = b"\r\n\r\n"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 
 
 class Page(NamedTuple):
@@ -71,7 +72,7 @@ def info_member(file_name: str, date: str, level: int) -> bytes:
 def page_member(page: Page, repeat: int, payload: bytes, original: Page | None, date: str, level: int) -> bytes:
     """A response, or a revisit of the `original` page with the same payload. All headers derive from the arguments."""
     digest = _digest(payload)
-    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}".encode() + _END
+    head = _HTTP_HEAD % len(payload) + _END
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": _record_id(*page, repeat, digest, date),
@@ -126,7 +127,8 @@ def _record(fields: dict[str, str], block: bytes) -> Record:
     else:
         size, payload = int(_fields(head.splitlines()[1:])["content-length"]), None
         digest = base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:"))
-    own, original = (int(fields[name]) if name in fields else None for name in ("warc-page-id", "warc-refers-to-page-id"))
+    ids = fields.get("warc-page-id"), fields.get("warc-refers-to-page-id")
+    own, original = (int(given) if given else None for given in ids)
     url = None if fields["warc-target-uri"] == UNKNOWN_URI else fields["warc-target-uri"]
     identity = fields["warc-record-id"], fields["warc-type"], own, url
     return Record(*identity, size, digest.hex(), original, fields.get("warc-refers-to"), payload)
