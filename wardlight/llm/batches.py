@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 SLICE_BYTES = 4 << 20
-SLICE_ROWS = 4096
+_ROW_OVERHEAD = 1024
+
+Item = TypeVar("Item")
 
 
 def _slices(batch: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatch]:
@@ -45,6 +48,23 @@ def map_texts(text: Column, prepare: Callable[[], Callable[[list[str]], Iterable
     return from_texts(text.cast("binary"))
 
 
+def portions(items: Iterable[Item], size_of: Callable[[Item], int], enough: int) -> Iterator[list[Item]]:
+    """Successive lists of items, each ending with the item that brings it to `enough`."""
+    portion, size = [], 0
+    for item in items:
+        portion.append(item)
+        size += size_of(item)
+        if size >= enough:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
+
+
+def _row_bytes(row: tuple) -> int:
+    return _ROW_OVERHEAD + sum(len(value) for value in row if isinstance(value, (bytes, str, list)))
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for part in _slices(batch):
@@ -55,18 +75,8 @@ def map_rows(frame: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[t
     """Stream each partition, in order and as tuples, through a function that yields any number of tuples."""
     schema = to_arrow_schema(StructType.fromDDL(returns))
 
-    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.record_batch([list(column) for column in zip(*rows, strict=True)], schema)
-
     def from_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
-        for row in transform(rows_of(batches)):
-            pending.append(row)
-            size += sum(len(value) for value in row if isinstance(value, (bytes, str, list)))
-            if len(pending) >= SLICE_ROWS or size >= SLICE_BYTES:
-                yield as_batch(pending)
-                pending, size = [], 0
-        if pending:
-            yield as_batch(pending)
+        for rows in portions(transform(rows_of(batches)), _row_bytes, SLICE_BYTES):
+            yield pa.record_batch([list(column) for column in zip(*rows, strict=True)], schema)
 
     return frame.mapInArrow(from_rows, returns)

@@ -2,32 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardlight.functions.values import named
-from wardlight.llm.batches import map_rows
+from wardlight.llm.batches import map_rows, portions
+from wardlight.llm.sampling import uniform
 from wardlight.operators.joins import hot_keys, join_salted
 from wardlight.sources.scratch import stored
 
+LINKS_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class Similarity:
-    """`prepare` decodes a member's payload, and `between` tells for two lists of members which are similar."""
+    """`prepare` decodes some members' payloads, and `between` tells for two lists of members which are similar."""
 
-    prepare: Callable[[bytes], object]
+    prepare: Callable[[Sequence[bytes]], Sequence]
     between: Callable[[Sequence, Sequence], np.ndarray]
 
     def within_blocks(self, rows: Iterator[tuple]) -> Iterator[tuple]:
         """Link the members of each block, and mark those that its pivot reaches."""
         for (group, _), block in groupby(rows, itemgetter(0, 1)):
             _, _, ids, loads, payloads, pivots, guests, split = zip(*block, strict=True)
-            members = list(map(self.prepare, payloads))
+            members = self.prepare(payloads)
             similar = self.between(members, members)
             roots, partners = _roots(ids, similar), (similar.sum(axis=1) - 1).tolist()
             core = roots[ids.index(pivots[0])]
@@ -40,7 +44,7 @@ class Similarity:
         """Link the members of each tile's first block to those of its second."""
         for (_, first, second), tile in groupby(rows, itemgetter(0, 1, 2)):
             _, _, _, blocks, ids, payloads = zip(*tile, strict=True)
-            members, cut = list(map(self.prepare, payloads)), blocks.count(first)
+            members, cut = self.prepare(payloads), blocks.count(first)
             if first == second:
                 similar = self.between(members, members)
             elif 0 < cut < len(ids):
@@ -82,8 +86,8 @@ def link_similar(members: DataFrame, payloads: DataFrame, similarity: Similarity
     Each of the other members, the strays, is then compared with the whole group, two blocks to a task.
     """
     groups = members.groupBy("group").agg(
-        *named(size="count(*)", load="sum(load)", pivot="max_by(id, struct(centrality, id))"),
-        *named(roster="bit_xor(xxhash64(id))"),
+        *named(size="count(*)", load="sum(load)", roster="sum(hash(id))"),
+        F.max_by("id", F.col("centrality") + uniform(0, "id")).alias("pivot"),
     )
     # Of several groups with the same members, one is enough.
     groups = stored(
@@ -128,15 +132,38 @@ def _link_strays(members: DataFrame, similarity: Similarity) -> DataFrame:
     return map_rows(tiles, similarity.across_blocks, "id long, root long")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def _contracted(edges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Stars that connect the same nodes as some edges, each around its smallest node."""
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (parent := parents.get(node, node)) != node:
+            parents[node] = node = parents.get(parent, parent)
+        return node
+
+    for edge in edges:
+        low, high = sorted(map(root, edge))
+        if low != high:
+            parents[high] = low
+    return [(node, root(node)) for node in parents]
+
+
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each linked `id` with the smallest id of its component as `root`. That smallest id has no row itself.
 
-    Large-star and small-star steps (Kiveris et al., 2014) alternate until only stars are left, which takes
-    a number of rounds logarithmic in the longest chain. No step adds links, and each is stored.
+    In each round, every task first contracts its own links. Then come a large-star and a small-star step (Kiveris
+    et al., 2014), until only stars are left. That takes a number of rounds logarithmic in the longest chain. No
+    step adds links, and each is stored.
     """
+
+    def contract(edges: Iterator[tuple]) -> Iterator[tuple]:
+        for some in portions(edges, lambda _: 1, links_per_task):
+            yield from _contracted(some)
+
     edges = links.where("id != root").selectExpr("greatest(id, root) AS high", "least(id, root) AS low")
+    tasks = edges.count() // links_per_task + 1
     while True:
-        edges = stored(edges.distinct())
+        edges = stored(map_rows(edges.distinct().coalesce(tasks), contract, "high long, low long"))
         ends = edges.selectExpr("inline(array(struct(high AS node, low AS least), struct(low AS node, low AS least)))")
         nodes = stored(ends.groupBy("node").agg(*named(least="min(least)", degree="count(*)")))
         if nodes.where("least < node AND degree > 1").isEmpty():

@@ -24,13 +24,13 @@ from wardlight.functions.values import named
 from wardlight.llm.batches import map_rows
 from wardlight.llm.exact_dedup import without_dropped
 from wardlight.llm.linking import Similarity, connected_components, link_similar
-from wardlight.llm.shingles import MAX_BROADCAST_SHINGLES, TfIdf, fit_tf_idf
+from wardlight.llm.shingles import MAX_BROADCAST_SHINGLES, TfIdf, content_portions, fit_tf_idf
 from wardlight.llm.weighted_minhash import (
     WeightedMinHash,
     band_keys,
     disagreements,
     occurrences,
-    sketch,
+    sketches,
     weighted_jaccard,
 )
 from wardlight.operators.joins import hot_keys, join_salted
@@ -71,11 +71,12 @@ class NearSettings:
 def _signatures(contents: DataFrame, tf_idf: TfIdf, settings: NearSettings) -> DataFrame:
     def sign(rows: Iterator[tuple]) -> Iterator[tuple]:
         draw = WeightedMinHash(settings.samples, settings.seed)
-        for identifier, content in rows:
-            shingles, counts, idf = tf_idf(content)
-            samples = draw(shingles, counts * idf)
-            form = xxh3_128_digest(shingles.tobytes() + counts.tobytes())
-            yield identifier, form, len(content), band_keys(samples, settings.bands), sketch(samples)
+        for ids, some in content_portions(rows):
+            bags, idf = tf_idf(some)
+            samples = draw(bags.shingles, bags.counts * idf, bags.bounds)
+            forms = (xxh3_128_digest(bags.shingles[own] + bags.counts[own]) for own in bags.texts())
+            buckets = band_keys(samples, settings.bands)
+            yield from zip(ids, forms, map(len, some), buckets, sketches(samples), strict=True)
 
     return map_rows(contents, sign, "id long, form binary, bytes long, buckets array<long>, sketch binary")
 
@@ -86,7 +87,7 @@ def _neighbourhoods(signatures: DataFrame, settings: NearSettings) -> DataFrame:
     buckets = signatures.selectExpr(
         "explode(buckets) AS group", "id", f"1D / {settings.block_members} AS load", "0 AS centrality"
     )
-    plausible = Similarity(bytes, lambda left, right: disagreements(left, right) <= most)
+    plausible = Similarity(list, lambda left, right: disagreements(left, right) <= most)
     links = link_similar(buckets, signatures.selectExpr("id", "sketch AS payload"), plausible)
     ends = links.selectExpr("inline(array(struct(id, partners), struct(root AS id, 0L AS partners)))")
     candidates = ends.groupBy("id").agg(*named(centrality="sum(partners)"))
@@ -123,7 +124,7 @@ def near_copies(
     members = stored(_neighbourhoods(distinct, settings).join(distinct.groupBy("id").agg(*named(load=load)), "id"))
     least = settings.threshold - _ROUNDING
     exact = Similarity(
-        lambda content: occurrences(*tf_idf(content)), lambda left, right: weighted_jaccard(left, right) >= least
+        lambda some: occurrences(*tf_idf(some)), lambda left, right: weighted_jaccard(left, right) >= least
     )
     links = link_similar(members, contents.withColumnRenamed("content", "payload"), exact)
 

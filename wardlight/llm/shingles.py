@@ -12,8 +12,10 @@ documents, and the others are never shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +24,20 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from wardlight.functions.values import named
-from wardlight.llm.batches import decoded, map_rows, map_texts, rows_of
+from wardlight.llm.batches import decoded, map_rows, portions, rows_of
 from wardlight.operators.joins import hot_keys, join_salted
 from wardlight.sources.scratch import stored
 
 # Up to this many counts, 16 bytes each, are sent to every task. More are joined to the documents instead.
 MAX_BROADCAST_SHINGLES = 2_000_000
 
-_SHINGLES_AT_ONCE = 3_000_000
+# Texts are shingled together in portions that stay in the processor's cache, and counted in larger chunks.
+_BYTES_AT_ONCE = 200_000
+_SHINGLES_PER_CHUNK = 2_000_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_NONE = np.empty(0, np.int64)
+_BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_FILTER_MASK = (1 << 19) - 1
+_FREQUENCIES = "shingle long, frequency long"
 
 
 def scrambled(keys: np.ndarray) -> np.ndarray:
@@ -39,101 +45,164 @@ def scrambled(keys: np.ndarray) -> np.ndarray:
     mixed = keys.view(np.uint64)
     for _ in range(2):
         mixed = (mixed ^ (mixed >> np.uint64(32))) * _ODD
-    return (mixed ^ (mixed >> np.uint64(29))).view(np.int64)
+    return (mixed ^ (mixed >> np.uint64(29))).view(keys.dtype)
 
 
-def shingle_counts(text: str, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of a text's runs of `words` lower-case words, and how often each occurs.
+def content_portions(rows: Iterator[tuple]) -> Iterator[tuple[tuple, ...]]:
+    """The columns of a few rows at a time, of which the last is the content."""
+    return (tuple(zip(*some, strict=True)) for some in portions(rows, lambda row: len(row[-1]) + 200, _BYTES_AT_ONCE))
+
+
+def _word_hashes(contents: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each lower-case word of some UTF-8 texts, and how many words each text has."""
+    lowered = [content.lower() if content.isascii() else decoded(content).lower().encode() for content in contents]
+    joined = b" ".join([b"", *lowered, b" " * 16])
+    raw = np.frombuffer(joined, np.uint8)
+    is_space = (raw == 0x20) | (raw - 0x09 <= 0x0D - 0x09)
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+
+    # Nearly every word fits two integers, read straight from the bytes at its start.
+    eight_bytes = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
+    hashes = scrambled(eight_bytes[starts] & _BYTE_MASKS.take(lengths, mode="clip")) + lengths.view(np.uint64) * _ODD
+    hashes = scrambled(hashes ^ (eight_bytes[starts + 8] & _BYTE_MASKS.take(lengths - 8, mode="clip")))
+    longer = np.flatnonzero(lengths > 16)
+    hashes[longer] = [xxh3_64_intdigest(joined[start:end]) for start, end in edges.reshape(-1, 2)[longer].tolist()]
+    return hashes, np.diff(np.searchsorted(starts, np.cumsum([1, *(len(text) + 1 for text in lowered)])))
+
+
+def shingle_hashes(contents: Sequence[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each run of `words` words in some texts, and each text's number of them.
 
     A text with fewer words, or none, is a single shingle.
     """
-    tokens = text.lower().encode().split()
-    hashes = np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64, len(tokens))
-    runs = np.zeros(max(len(tokens) - words + 1, 1), np.uint64)
-    for offset in range(min(words, len(tokens))):
+    hashes, counts = _word_hashes(contents)
+    hashes = np.insert(hashes, np.repeat(np.cumsum(counts), np.maximum(words - counts, 0)), 0)
+    counts = np.maximum(counts, words)
+    runs = hashes.copy()
+    for offset in range(1, words):
         runs *= _ODD
-        runs += hashes[offset : offset + len(runs)]
-    return np.unique(runs.view(np.int64), return_counts=True)
+        runs[:-offset] += hashes[offset:]
+    into_the_next = np.subtract.outer(np.cumsum(counts), np.arange(1, words))
+    return np.delete(runs, into_the_next.ravel()).view(np.int64), counts - words + 1
+
+
+class Bags(NamedTuple):
+    """The distinct shingles of some texts and their counts. Text i has those from `bounds[i]` to `bounds[i + 1]`."""
+
+    shingles: np.ndarray
+    counts: np.ndarray
+    bounds: np.ndarray
 
+    @classmethod
+    def of(cls, contents: Sequence[bytes], words: int) -> Bags:
+        hashes, sizes = shingle_hashes(contents, words)
+        bounds = np.concatenate(([0], np.cumsum(sizes)))
+        for start, end in pairwise(bounds.tolist()):
+            hashes[start:end].sort()
+        is_first = np.concatenate(([True], hashes[1:] != hashes[:-1], [True]))
+        is_first[bounds] = True
+        firsts = np.flatnonzero(is_first)
+        return cls(hashes[firsts[:-1]], np.diff(firsts), np.searchsorted(firsts, bounds))
 
-def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The values of the wanted keys in a table sorted by key, and 0 for those that it lacks."""
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64)
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], 0)
+    def texts(self) -> list[slice]:
+        return [slice(*ends) for ends in pairwise(self.bounds.tolist())]
+
+
+class ShingleTable:
+    """A number for each of some shingles, and 0 for all others. A bitmap spares most of those the search."""
+
+    def __init__(self, shingles: np.ndarray, numbers: np.ndarray):
+        order = np.argsort(shingles)
+        self.shingles, self.numbers = shingles[order], numbers[order]
+        self._filter = np.zeros(_FILTER_MASK + 1, bool)
+        self._filter[shingles & _FILTER_MASK] = True
+
+    def __getitem__(self, wanted: np.ndarray) -> np.ndarray:
+        likely, found = np.flatnonzero(self._filter[wanted & _FILTER_MASK]), np.zeros(len(wanted), np.int64)
+        places = np.minimum(np.searchsorted(self.shingles, wanted[likely]), len(self.shingles) - 1)
+        found[likely] = self.numbers[places] * (self.shingles[places] == wanted[likely])
+        return found
 
 
 @dataclass(frozen=True, eq=False)
 class TfIdf:
-    """Turns the `content` of a document into its shingles, their counts, and their IDF relative to a rare one's.
+    """Turns the `content` of some documents into their bags of shingles, and each one's IDF relative to a rare one's.
 
-    The content is the text, and `common` holds the sorted shingles above the floor and their frequencies.
-    If `common` is None, each content starts with the part of that table which its text needs.
+    The content is the text, and `common` holds the frequencies above the floor. If `common` is None, each content
+    starts with the part of that table which its text needs.
     """
 
     words: int
     documents: int
     floor: float
-    common: tuple[np.ndarray, np.ndarray] | None
+    common: ShingleTable | None
 
-    def __call__(self, content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def __call__(self, contents: Sequence[bytes]) -> tuple[Bags, np.ndarray]:
         common = self.common
         if common is None:
-            size = int.from_bytes(content[:8], "little")
-            common, content = np.frombuffer(content, "<i8", 2 * size, 8).reshape(size, 2).T, content[8 + 16 * size :]
-        shingles, counts = shingle_counts(decoded(content), self.words)
-        frequencies = _lookup(*common, shingles)
-        above, idf = frequencies > self.floor, np.ones(len(shingles))
+            ends = [8 + 16 * int.from_bytes(content[:8], "little") for content in contents]
+            tables = b"".join(content[8:end] for content, end in zip(contents, ends, strict=True))
+            common = ShingleTable(*np.frombuffer(tables, "<i8").reshape(-1, 2).T)
+            contents = [content[end:] for content, end in zip(contents, ends, strict=True)]
+        bags = Bags.of(contents, self.words)
+        frequencies = common[bags.shingles]
+        above, idf = np.flatnonzero(frequencies), np.ones(len(frequencies))
         idf[above] = (1 + np.log(self.documents / frequencies[above])) / (1 + np.log(self.documents / self.floor))
-        return shingles, counts, idf
+        return bags, idf
 
 
-def _chunk_frequencies(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """For successive chunks of documents: their shingles, in how many of them each occurs, and their number."""
-    chunk, size = [], 0
-    for (content,) in rows_of(batches):
-        chunk.append(shingle_counts(decoded(content), words)[0])
-        size += len(chunk[-1])
-        if size >= _SHINGLES_AT_ONCE:
-            yield *np.unique(np.concatenate(chunk), return_counts=True), len(chunk)
-            chunk, size = [], 0
-    if chunk:
-        yield *np.unique(np.concatenate(chunk), return_counts=True), len(chunk)
+def _sightings(contents: DataFrame, words: int, ignored_share: float) -> DataFrame:
+    """How often shingles occur, leaving out the chunks in which that is at most `ignored_share` per document."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingled = (shingle_hashes(some, words) for (some,) in content_portions(rows_of(batches)))
+        for chunk in portions(shingled, lambda portion: len(portion[0]), _SHINGLES_PER_CHUNK):
+            hashes = np.concatenate([portion for portion, _ in chunk])
+            hashes.sort()
+            ignored = int(ignored_share * sum(len(sizes) for _, sizes in chunk))
+            beyond = hashes[ignored:][hashes[ignored:] == hashes[: len(hashes) - ignored]]
+            shingles, counts = np.unique(beyond, return_counts=True)
+            yield pa.record_batch([shingles, counts + ignored], ["shingle", "frequency"])
+
+    return _summed(contents.select("content").mapInArrow(count, _FREQUENCIES))
 
-def _frequencies(contents: DataFrame, words: int, ignored_share: float = 0, only: np.ndarray | None = None) -> DataFrame:
-    """Document frequencies, without the chunks in which a shingle has at most the `ignored_share`."""
+
+def _frequencies(contents: DataFrame, words: int, wanted: np.ndarray) -> DataFrame:
+    """In how many documents each of the wanted shingles occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shingles, counts, documents in _chunk_frequencies(batches, words):
-            if only is not None:
-                shingles, counts = only, _lookup(shingles, counts, only)
-            reported = counts > ignored_share * documents
-            yield pa.record_batch([shingles[reported], counts[reported]], ["shingle", "frequency"])
+        numbered, counts = ShingleTable(wanted, np.arange(1, len(wanted) + 1)), np.zeros(len(wanted), np.int64)
+        for (some,) in content_portions(rows_of(batches)):
+            numbers = numbered[Bags.of(some, words).shingles]
+            np.add.at(counts, numbers[numbers > 0] - 1, 1)
+        yield pa.record_batch([wanted[counts > 0], counts[counts > 0]], ["shingle", "frequency"])
+
+    return _summed(contents.select("content").mapInArrow(count, _FREQUENCIES))
 
-    counted = contents.select("content").mapInArrow(count, "shingle long, frequency long")
-    return counted.groupBy("shingle").agg(*named(frequency="sum(frequency)"))
 
+def _summed(frequencies: DataFrame) -> DataFrame:
+    return frequencies.groupBy("shingle").agg(*named(frequency="sum(frequency)"))
 
-def _columns(frame: DataFrame) -> tuple[np.ndarray, ...]:
-    return tuple(column.to_numpy() for column in frame.toArrow().sort_by("shingle").columns)
 
+def _with_own_tables(contents: DataFrame, words: int, floor: float) -> DataFrame:
+    """Count every shingle, and put in front of each text the frequencies of its common ones."""
 
-def _with_own_tables(contents: DataFrame, common: DataFrame, words: int) -> DataFrame:
-    """Put in front of each text the frequencies of its common shingles."""
-    shingles = map_texts(
-        F.col("content"), lambda: lambda texts: [shingle_counts(text, words)[0] for text in texts], "array<long>"
-    )
-    occurrences = contents.where("id IS NOT NULL").select("id", F.explode_outer(shingles).alias("shingle"))
-    found = join_salted(occurrences, common, "shingle", "id", hot_keys(common, "shingle", "frequency"))
-    tables = found.groupBy("id").agg(*named(entries="sort_array(collect_set(array(shingle, frequency)))"))
+    def listed(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for ids, some in content_portions(rows):
+            bags = Bags.of(some, words)
+            yield from zip(ids, (bags.shingles[own].tolist() for own in bags.texts()), strict=True)
 
     def prefixed(rows: Iterator[tuple]) -> Iterator[tuple]:
         for identifier, content, entries in rows:
             table = np.array(entries or [], "<i8")
             yield identifier, len(table).to_bytes(8, "little") + table.tobytes() + content
 
+    owned = map_rows(contents, listed, "id long, shingles array<long>").selectExpr("id", "explode(shingles) AS shingle")
+    common = stored(_summed(owned.selectExpr("shingle", "1L AS frequency")).where(F.col("frequency") > floor))
+    hot = hot_keys(common, "shingle", "frequency")
+    found = join_salted(owned.where("id IS NOT NULL"), common, "shingle", "id", hot)
+    tables = found.groupBy("id").agg(*named(entries="collect_list(array(shingle, frequency))"))
     return stored(map_rows(contents.join(tables, "id", "left"), prefixed, "id long, content binary"))
 
 
@@ -144,18 +213,14 @@ def fit_tf_idf(
 
     A first pass reports a shingle only from chunks in which it has over half the rare share. That loses at most
     half the floor, so every shingle above the floor is among those found above half of it. A second pass counts
-    these candidates exactly. They number at most `2 / rare_share` times the shingles of an average document,
+    these candidates exactly. They number at most `2 / rare_share` times the words of an average document,
     however many documents there are.
     """
     documents = max(contents.count(), 1)
     floor = max(rare_share * documents, 1.0)
-    sighted = _frequencies(contents, words, ignored_share=rare_share / 2)
-    candidates = stored(sighted.where(F.col("frequency") > floor - rare_share / 2 * documents).select("shingle"))
-    number = candidates.count()
-    if number > max_broadcast:
-        common = stored(_frequencies(contents, words).where(F.col("frequency") > floor))
-        return TfIdf(words, documents, floor, None), _with_own_tables(contents, common, words)
-    if not number:
-        return TfIdf(words, documents, floor, (_NONE, _NONE)), contents
-    counted = _frequencies(contents, words, only=_columns(candidates)[0])
-    return TfIdf(words, documents, floor, _columns(counted.where(F.col("frequency") > floor))), contents
+    sighted = _sightings(contents, words, rare_share / 2).where(F.col("frequency") > floor - rare_share / 2 * documents)
+    candidates = sighted.select("shingle").limit(max_broadcast + 1).toArrow()["shingle"].to_numpy()
+    if len(candidates) > max_broadcast:
+        return TfIdf(words, documents, floor, None), _with_own_tables(contents, words, floor)
+    common = _frequencies(contents, words, candidates).where(F.col("frequency") > floor).toArrow()
+    return TfIdf(words, documents, floor, ShingleTable(*(column.to_numpy() for column in common.columns))), contents

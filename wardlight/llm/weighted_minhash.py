@@ -6,11 +6,12 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from wardlight.llm.shingles import scrambled
+from wardlight.llm.shingles import Bags, scrambled
 
 SKETCH_BITS = 4
 
-_KEYS_AT_ONCE = 512
+_KEYS_AT_ONCE = 128
+_LEVEL_STEP = np.uint32(0x9E3779B1)
 _COLUMNS_AT_ONCE = 2048
 _TO_UNIT = np.float32((1 - 2.0**-23) / 2**32)
 
@@ -22,61 +23,63 @@ class WeightedMinHash:
     t = floor(ln(w) / r + b), and the sample is the key and level with the least a = c / exp(r * (t - b + 1)).
 
     The three variables come from independent exponentials, as c = e1 + e2, r = e3 + ln(c / e1) and b = e3 / r.
-    That is exactly their distribution, and makes a = e1 at weight 1. Nearly all shingles have that weight,
-    and the winner among them is found by comparing one integer hash each.
+    That is exactly their distribution, and turns a into e1 / exp(r * t). At weight 1, which nearly all shingles
+    have, the level is 0, so the winner among those is found by comparing one integer hash each.
     """
 
     def __init__(self, samples: int, seed: int):
-        self._salts = np.random.default_rng(seed).integers(0, 1 << 32, (3, samples, 1), np.uint32)
-        self._each = np.arange(samples)
-
-    def __call__(self, keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The samples of a non-empty set, as 64-bit hashes of key and level."""
-        plain = weights == 1
-        contenders = [(self._plain_winners(keys[plain])[:, None], np.float32(0))] if plain.any() else []
-        others, logs = keys[~plain], np.log(weights[~plain]).astype(np.float32)
+        self._multipliers = np.random.default_rng(seed).integers(0, 1 << 32, (3, samples), np.uint32) | 1
+
+    def __call__(self, keys: np.ndarray, weights: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """A row of samples, as hashes of key and level, for each of the non-empty sets between the `bounds`."""
+        keys, plain = (scrambled(keys) >> 32).astype(np.uint32) | 1, weights == 1
+        sets = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        winners = np.full((len(bounds) - 1, self._multipliers.shape[1]), np.iinfo(np.uint64).max)
+        if plain.any():
+            (owners, starts), some = _runs(sets[plain]), keys[plain]
+            least = np.stack([np.minimum.reduceat(some * factor, starts) for factor in self._multipliers[0]], axis=1)
+            winners[owners] = _ranked(_exponential(least), least)
+
+        others = np.flatnonzero(~plain)
         for start in range(0, len(others), _KEYS_AT_ONCE):
-            contenders.append((others[None, start : start + _KEYS_AT_ONCE], logs[start : start + _KEYS_AT_ONCE]))
-
-        least, samples = np.full(len(self._each), np.inf), np.zeros(len(self._each), np.int64)
-        for some, log_weights in contenders:
-            first, second, third = (self._exponential(stream, some) for stream in range(3))
-            log_c = np.log(first + second)
-            r = third + np.log1p(second / first)
-            b = third / r
-            levels = np.floor(log_weights / r + b)
-            log_a = log_c - r * (levels - b + 1)
-            best = self._each, log_a.argmin(axis=1)
-            drawn = np.broadcast_to(some, log_a.shape)[best] + levels[best].astype(np.int64)
-            samples, least = np.where(log_a[best] < least, drawn, samples), np.minimum(log_a[best], least)
-        return scrambled(samples)
-
-    def _plain_winners(self, keys: np.ndarray) -> np.ndarray:
-        parts = (keys[start : start + _KEYS_AT_ONCE] for start in range(0, len(keys), _KEYS_AT_ONCE))
-        finalists = np.stack([part[self._bits(0, part).argmin(axis=1)] for part in parts], axis=1)
-        return finalists[self._each, self._bits(0, finalists).argmin(axis=1)]
-
-    def _bits(self, stream: int, keys: np.ndarray) -> np.ndarray:
-        bits = (keys ^ (keys >> 32)).astype(np.uint32) ^ self._salts[stream]
-        bits *= np.uint32(0x85EBCA6B)
-        bits ^= bits >> 15
-        bits *= np.uint32(0xC2B2AE35)
-        return bits
-
-    def _exponential(self, stream: int, keys: np.ndarray) -> np.ndarray:
-        return -np.log1p((self._bits(stream, keys).astype(np.float32) + 0.5) * -_TO_UNIT)
+            part = others[start : start + _KEYS_AT_ONCE]
+            (owners, starts), drawn = _runs(sets[part]), self._draw(keys[part, None], weights[part, None])
+            winners[owners] = np.minimum(winners[owners], np.minimum.reduceat(drawn, starts))
+        return scrambled(winners & np.uint64(0xFFFFFFFF)).view(np.int64)
+
+    def _draw(self, keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        hashes = [keys * factors for factors in self._multipliers]
+        first, second, third = map(_exponential, hashes)
+        r = third + np.log1p(second / first)
+        levels = np.floor((np.log(weights, dtype=np.float32) + third) / r)
+        return _ranked(first * np.exp(-r * levels), hashes[0] + levels.astype(np.int32).view(np.uint32) * _LEVEL_STEP)
+
+
+def _exponential(hashes: np.ndarray) -> np.ndarray:
+    return -np.log1p(hashes.astype(np.float32) * -_TO_UNIT)
+
+
+def _ranked(a: np.ndarray, samples: np.ndarray) -> np.ndarray:
+    """Integers that are ordered like `a` and carry the samples in their lower half."""
+    return a.view(np.uint32).astype(np.uint64) << np.uint64(32) | samples
+
+
+def _runs(sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of ascending numbers, and where each starts."""
+    starts = np.flatnonzero(np.concatenate(([True], sets[1:] != sets[:-1])))
+    return sets[starts], starts
 
 
 def band_keys(samples: np.ndarray, bands: int) -> np.ndarray:
-    """One hash for each band of samples, which also tells the bands apart."""
-    return scrambled(samples + np.arange(len(samples))).reshape(bands, -1).sum(axis=1)
+    """For each row of samples, one hash per band, which also tells the bands apart."""
+    return scrambled(samples + np.arange(samples.shape[1])).reshape(len(samples), bands, -1).sum(axis=2)
 
 
-def sketch(samples: np.ndarray) -> bytes:
-    """The lowest `SKETCH_BITS` of every sample, as one plane of 64-bit words per bit."""
-    planes = np.zeros((SKETCH_BITS, -(-len(samples) // 64) * 64), np.uint8)
-    planes[:, : len(samples)] = (samples >> np.arange(SKETCH_BITS)[:, None]) & 1
-    return np.packbits(planes).tobytes()
+def sketches(samples: np.ndarray) -> list[bytes]:
+    """For each row of samples, their lowest `SKETCH_BITS` as one plane of 64-bit words per bit."""
+    planes = samples.astype(np.uint8)[:, None, :] >> np.arange(SKETCH_BITS, dtype=np.uint8)[:, None] & 1
+    padded = np.pad(planes, ((0, 0), (0, 0), (0, -samples.shape[1] % 64)))
+    return [row.tobytes() for row in np.packbits(padded, axis=2)]
 
 
 def disagreements(left: Sequence[bytes], right: Sequence[bytes]) -> np.ndarray:
@@ -90,13 +93,15 @@ def disagreements(left: Sequence[bytes], right: Sequence[bytes]) -> np.ndarray:
     return different
 
 
-def occurrences(shingles: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A key and the IDF for the first, second and each further occurrence of every shingle.
+def occurrences(bags: Bags, idf: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each text, a key and the IDF of the first, second and each further occurrence of every shingle.
 
     The keys that two texts share then weigh as much as the minima of their TF-IDF weights.
     """
-    repeat = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    return np.repeat(shingles, counts) + repeat, np.repeat(idf, counts)
+    ends = np.cumsum(bags.counts)
+    keys = np.repeat(bags.shingles - ends + bags.counts, bags.counts) + np.arange(ends[-1])
+    cuts = ends[bags.bounds[1:-1] - 1]
+    return list(zip(np.split(keys, cuts), np.split(np.repeat(idf, bags.counts), cuts), strict=True))
 
 
 def weighted_jaccard(left: Sequence[tuple], right: Sequence[tuple]) -> np.ndarray:
