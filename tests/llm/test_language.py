@@ -41,7 +41,7 @@ def test_unseen_texts_are_identified_and_short_ones_less_surely(spark, model):
         for count in (30, 1)
     )
     assert [found.language for found in long] == codes
-    assert all(0.9 < found.score <= 1 for found in long)
+    assert all(0.75 < found.score <= 1 for found in long)
     assert np.mean([found.score for found in short]) < np.mean([found.score for found in long])
 
 

@@ -19,6 +19,7 @@ LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{TITLE}{STORY}</article><aside>{CHATTER}",
     "named": f"<div id=topMenu>{LINKS}</div><div class=post>{TITLE}{STORY}</div><div id=comments>{CHATTER}</div>",
     "unnamed": f"<div>{LINKS}</div><div>We use cookies.</div><div>{TITLE}{STORY}</div><div>© Site</div>",
+    "unnamed comments": f"<div>{TITLE}{STORY}</div><div>{'<div><b>Ann</b><p>Well, yes, I do think so too</div>' * 9}",
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{STORY}<td>Buy now<tr><td>© Site</table>",
     "line breaks": f"<div>{LINKS}</div><div>Title<br>{'<br><br>'.join(LINES)}</div>",
     "divs for paragraphs": f"<div>{LINKS}</div><div>{TITLE}{STORY.replace('p>', 'div>')}</div>",
@@ -41,13 +42,14 @@ def test_the_article_is_found_whole_and_alone(layout):
     [
         ("<p> a\n\t b&nbsp;c &amp;lt; &#233;&#x4e2d; <i>un</i>broken<!-- x --></p>", "a b c &lt; é中 unbroken"),
         ("<article><p>Hi<p>Hi<p><a href=x>link</a></article><div class=ad>A long, long advert</div>", "Hi\nHi\nlink"),
+        ("<div><p>A long, long notice, unnamed</div><div class=side><article><h1>Hi</h1></article></div>", "Hi"),
         ("plain text, 1 < 2 and AT&T", "plain text, 1 < 2 and AT&T"),
         ("<nav>Menu</nav><div class=ad>Buy</div><article></article><footer>Site</footer>", ""),
         ("<![odd]><p>kept</p></b></div><!-- never closed <p>hidden</p>", "kept"),
         ("<script>s = '<!--'</script><p>kept</p>", "kept"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_references_white_space_and_broken_markup(html, text):
     assert extract(html) == text

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,6 +69,10 @@ def _is_never_text(element: Element) -> bool:
     )
 
 
+def _has_child(element: Element, tags: Container[str]) -> bool:
+    return any(not isinstance(child, str) and child.tag in tags for child in element.children)
+
+
 def _ancestry(element: Element | None) -> Iterator[Element]:
     while element:
         yield element
@@ -83,7 +87,7 @@ class _Page:
         self.root = self.elements[0]
         self.skipped = {element for element in self.elements if _is_never_text(element)}
         self._skip_named_furniture()
-        self.length, self.linked, self.points = Counter(), Counter(), Counter()
+        self.length, self.linked, self.points, self.own_points = (Counter() for _ in range(4))
         for holder, text, linked in text_blocks(self.root, self.skipped):
             self._credit(holder, text, linked)
         for element in reversed(self.elements):
@@ -92,23 +96,29 @@ class _Page:
                 self.linked[element.parent] += self.linked[element]
 
     def _skip_named_furniture(self) -> None:
-        """Skip forms, headers and what is named as furniture, unless it wraps the page's headline and bulk."""
-        length, leading, in_article = Counter(), set(), set()
+        """Skip forms, headers and what is named as furniture, unless it is a wrapper of the article.
+
+        A wrapper holds the main element, an article with a headline, or a headline and most of the page's text.
+        """
+        length, headlined, wrappers, in_article = Counter(), set(), set(), set()
         for element in reversed(self.elements):
             if element not in self.skipped:
                 length[element] += sum(len(child.strip()) for child in element.children if isinstance(child, str))
                 length[element.parent] += length[element]
-                if element in leading or element.tag in ("h1", "main"):
-                    leading.update((element, element.parent))
+                if element in headlined or element.tag == "h1":
+                    headlined.update((element, element.parent))
+                if element in wrappers or element.tag == "main" or _is_landmark(element) and element in headlined:
+                    wrappers.update((element, element.parent))
         for element in self.elements:
             if element.parent in self.skipped:
                 self.skipped.add(element)
                 continue
             if _is_landmark(element) or element.parent in in_article:
                 in_article.add(element)
-            names, is_bulk = _names(element), 2 * length[element] > length[self.root]
-            if element.tag in ("html", "body") or element in leading and is_bulk and element.tag != "header":
+            is_bulk = element in headlined and 2 * length[element] > length[self.root] and element.tag != "header"
+            if is_bulk or element in wrappers or element.tag in ("html", "body"):
                 continue
+            names = _names(element)
             if element.tag == "form" and length[element] < length[self.root] or names & _FURNITURE:
                 self.skipped.add(element)
             elif element.tag == "header" or "header" in names and element.tag not in HEADINGS:
@@ -127,22 +137,23 @@ class _Page:
         self.linked[holder] += linked
         earned = (1 + sum(map(text.count, _COMMAS)) + min(len(text) / 100, 3)) * min(len(text) / _SHORT, 1) ** 2
         # An element that holds nothing but one block is a paragraph, whatever its tag.
-        is_paragraph = holder.tag in _PARAGRAPHS or not (_is_landmark(holder) or self._has_blocks(holder))
-        for share, ancestor in zip(_ANCESTOR_SHARES, _ancestry(is_paragraph and holder.parent or holder), strict=False):
+        is_paragraph = holder.tag in _PARAGRAPHS or not (_is_landmark(holder) or _has_child(holder, BLOCKS))
+        container = holder.parent if is_paragraph and holder.parent else holder
+        self.own_points[container] += earned
+        for share, ancestor in zip(_ANCESTOR_SHARES, _ancestry(container), strict=False):
             self.points[ancestor] += share * earned
 
-    @staticmethod
-    def _has_blocks(element: Element) -> bool:
-        return any(not isinstance(child, str) and child.tag in BLOCKS for child in element.children)
-
     def link_density(self, element: Element) -> float:
         return self.linked[element] / max(self.length[element], 1)
 
     def score(self, element: Element) -> float:
-        """Markup that calls an element content counts as long as it has some."""
-        is_named = _is_landmark(element) or _names(element) & _CONTENT
-        bonus = min(_CONTENT_BONUS, 5 * self.points[element]) if is_named else 0
-        return (self.points[element] + bonus) * (1 - self.link_density(element))
+        """Paragraphs beside the headline count double, and markup that calls an element content adds a bonus."""
+        points = self.points[element] + self.own_points[element] * _has_child(element, ("h1",))
+        if _is_landmark(element):
+            points += _CONTENT_BONUS
+        elif _names(element) & _CONTENT:
+            points += min(_CONTENT_BONUS, 5 * points)
+        return points * (1 - self.link_density(element))
 
     def article(self) -> Element:
         """The best container, widened to the article that it is a part of or joined by its siblings."""
@@ -159,13 +170,16 @@ class _Page:
         return joined
 
     def _continues(self, sibling: Element | str, best: Element) -> bool:
-        """A marked article is complete but for its equals. Any other container takes along the prose around it."""
+        """A marked or headlined article is complete but for its equals. Another takes along the prose around it.
+
+        A sibling is judged by its own paragraphs, so a list of boxes, as of comments or teasers, does not qualify.
+        """
         if isinstance(sibling, str):
             return not _is_landmark(best) and best.parent.tag not in ("html", "body")
-        earned = self.points[sibling] * (1 - self.link_density(sibling))
+        earned = self.own_points[sibling] * (1 - self.link_density(sibling))
         is_strong = earned >= max(_SIBLING_SHARE * self.points[best], 2)
         is_alike = sibling.tag == best.tag and sibling.attributes.get("class") == best.attributes.get("class")
-        if _is_landmark(best):
+        if _is_landmark(best) or _has_child(best, ("h1",)):
             return is_strong and is_alike
         is_named_alike = is_alike and (best.tag == "section" or "class" in best.attributes)
         is_prose = is_named_alike or sibling.tag in _PARAGRAPHS | _TEXT_STRUCTURES | {"header"}
