@@ -61,8 +61,12 @@ class Ngrams:
             return None
         in_word = self._in_word[codes]
         codes = np.where(in_word, codes, _SPACE)[in_word | np.concatenate(([True], in_word[:-1]))]
-        parts = [self._hashes(codes, start) for start in range(0, len(codes), _CHARACTERS_AT_ONCE)]
-        positions, counts = np.unique(np.concatenate(parts), return_counts=True)
+        if len(codes) <= _CHARACTERS_AT_ONCE:
+            positions, counts = np.unique(self._hashes(codes, 0), return_counts=True)
+        else:
+            starts = range(0, len(codes), _CHARACTERS_AT_ONCE)
+            counts = sum(np.bincount(self._hashes(codes, start), minlength=_WIDTH) for start in starts)
+            positions, counts = np.flatnonzero(counts), counts[counts > 0]
         return positions, np.sqrt(counts / counts.sum(), dtype=np.float32)
 
     @staticmethod

@@ -218,7 +218,8 @@ def fit_tf_idf(
     """
     documents = max(contents.count(), 1)
     floor = max(rare_share * documents, 1.0)
-    sighted = _sightings(contents, words, rare_share / 2).where(F.col("frequency") > floor - rare_share / 2 * documents)
+    unreported = int(rare_share / 2 * documents)
+    sighted = _sightings(contents, words, rare_share / 2).where(F.col("frequency") > floor - unreported)
     candidates = sighted.select("shingle").limit(max_broadcast + 1).toArrow()["shingle"].to_numpy()
     if len(candidates) > max_broadcast:
         return TfIdf(words, documents, floor, None), _with_own_tables(contents, words, floor)
