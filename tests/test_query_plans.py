@@ -64,7 +64,7 @@ def test_one_day_of_a_hot_resident_is_spread_and_no_other_resident_is_copied(spa
     with overriding(spark, {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.enabled": "false"}):
         batch = WindowGrid.over_stays(residents, at("01-01"), at("06-01"))
         stream = batch.expecting(readings)
-        assert [row.resident_id for row in stream.hot.collect()] == ["0"]
+        assert list(stream.hot.values()) == [128]
         for grid in (batch, stream):
             placed = grid.match(readings, last_days(7, "measured_at")).selectExpr("spark_partition_id() AS task")
             loads = [row["count"] for row in placed.groupBy("task").count().collect()]
@@ -72,5 +72,5 @@ def test_one_day_of_a_hot_resident_is_spread_and_no_other_resident_is_copied(spa
 
 
 def test_the_hot_keys_are_bounded_by_the_partitions(spark):
-    sizes = spark.range(10_000).selectExpr("id AS key", "id * 1000 AS size")
-    assert sorted(hot_keys(sizes, "key", "size").collect()) == [(key, 32) for key in range(10_000 - 32, 10_000)]
+    sizes = spark.range(1, 10_000).selectExpr("id AS key", "bigint(1e12 / id) AS size")
+    assert list(hot_keys(sizes, "key", "size").values()) == [8, 4, 4, 2, 2, 2, 2]

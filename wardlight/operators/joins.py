@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.times import DAY, to_micros
-from wardlight.functions.values import floor_div, named
+from wardlight.functions.values import floor_div, is_in, named
 
 # What a row of an id and a few numbers takes in a broadcast hash table.
 NARROW_ROW_BYTES = 96
-# A busy key is spread over one salt for every so many of its rows.
+# A key with no more rows than this is never spread.
 ROWS_PER_SALT = 128
 
+# The number of salts of each hot key, by the key's hash.
+HotKeys = Mapping[int, int]
+
 
 def fits_broadcast(narrow: DataFrame) -> bool:
     """Whether a narrow frame is within the session's broadcast threshold, by counting its rows.
@@ -23,30 +29,31 @@ def fits_broadcast(narrow: DataFrame) -> bool:
     return threshold > 0 and narrow.select().offset(threshold // NARROW_ROW_BYTES).isEmpty()
 
 
-def hot_keys(sizes: DataFrame, key: str, size: str) -> DataFrame:
-    """The busiest keys, each with the number of `_salts` to spread it over.
+def hot_keys(sizes: DataFrame, key: str, size: str) -> HotKeys:
+    """The keys to spread, from a table of the rows per key.
 
-    There are at most four per shuffle partition, so the result is always fit to broadcast, and a key that
-    is left out holds less than a quarter of an average partition.
+    There are at most four per shuffle partition, whatever the data. A key that is left out has few rows, or
+    less than a quarter of an average partition.
     """
     most = 4 * int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    busiest = sizes.where(f"{size} > {ROWS_PER_SALT}").select(key, size).orderBy(F.desc(size), key).limit(most)
-    return busiest.selectExpr(key, f"int(least({most}, ceil({size} / {ROWS_PER_SALT}))) AS _salts")
+    busy = sizes.where(f"{size} > {ROWS_PER_SALT}").selectExpr(f"xxhash64({key}) AS key", f"{size} AS size")
+    busiest = dict(busy.orderBy(F.desc("size"), "key").limit(most).collect())
+    per_salt = max(ROWS_PER_SALT, sum(busiest.values()) / most)
+    return {hashed: 2 ** math.ceil(math.log2(rows / per_salt)) for hashed, rows in busiest.items() if rows > per_salt}
 
 
-def join_salted(facts: DataFrame, narrow: DataFrame, key: str, spread_by: str, hot: DataFrame) -> DataFrame:
+def join_salted(facts: DataFrame, narrow: DataFrame, key: str, spread_by: str, hot: HotKeys) -> DataFrame:
     """Inner join of skewed facts, which may be a stream, to a table with few rows per key.
 
-    Only the rows of `narrow` whose key is among the `hot_keys` are copied, once per salt. Each of their
-    facts picks a copy by its `spread_by` value, which should differ from row to row.
+    Only the rows of `narrow` with a hot key are copied, once per salt. Each of their facts picks a copy by its
+    `spread_by` value, which should differ from row to row.
     """
-    salts = "coalesce(_salts, 1)"
-    salted = facts.join(F.broadcast(hot), key, "left").selectExpr(
-        "* EXCEPT (_salts)", f"int(pmod(xxhash64({spread_by}), {salts})) AS _salt"
-    )
-    copies = narrow.join(F.broadcast(hot), key, "left").selectExpr(
-        "* EXCEPT (_salts)", f"explode(sequence(0, {salts} - 1)) AS _salt"
-    )
+    salts = "1"
+    for count in sorted(set(hot.values())):
+        keys = (hashed for hashed in hot if hot[hashed] == count)
+        salts = f"if({is_in(f'xxhash64({key})', keys)}, {count}, {salts})"
+    salted = facts.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {salts})) AS _salt")
+    copies = narrow.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     # Size estimates ignore explode, so without the hint the copies could be broadcast after all.
     return salted.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
 

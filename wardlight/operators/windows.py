@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.times import DAY, from_micros, plus_days, to_micros, whole_days
 from wardlight.functions.values import ceil_div, literal, named
-from wardlight.operators.joins import fits_broadcast, hot_keys, join_salted
-from wardlight.sources.scratch import stored
+from wardlight.operators.joins import HotKeys, fits_broadcast, hot_keys, join_salted
 
 WINDOW_KEY = ("resident_id", "window_start")
 WINDOW_COLUMNS = ("resident_id", "facility_id", "window_start", "window_end", "feature_cutoff")
@@ -88,7 +87,7 @@ def observed_stays(residents: DataFrame, start: datetime, end: datetime, require
     ).where("obs_start < obs_end")
 
 
-def _busy_residents(records: DataFrame) -> DataFrame:
+def _busy_residents(records: DataFrame) -> HotKeys:
     return hot_keys(records.groupBy("resident_id").count(), "resident_id", "count")
 
 
@@ -109,7 +108,7 @@ class WindowGrid:
     horizon_days: int
     embargo_days: int = 1
     aligned: bool = False
-    hot: DataFrame | None = None
+    hot: HotKeys | None = None
 
     @classmethod
     def over_stays(
@@ -225,7 +224,7 @@ class WindowGrid:
 
     def expecting(self, records: DataFrame) -> WindowGrid:
         """The grid for a stream, which cannot be counted: its busy residents are taken to be those of these records."""
-        return self if self.aligned or self._is_small else replace(self, hot=stored(_busy_residents(records)))
+        return self if self.aligned or self._is_small else replace(self, hot=_busy_residents(records))
 
     def locate(self, records: DataFrame) -> DataFrame:
         """Add `_origin` and the indexes `_from <= _index < _to` that `_since` and `_until` enclose.
