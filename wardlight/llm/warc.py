@@ -159,7 +159,8 @@ def write_archive(
 
     summary = stored(rows.select("id", "url", "hash", F.length("payload").cast("long").alias("bytes")))
     large = summary.where(F.col("bytes") >= settings.revisit_bytes)
-    groups = large.groupBy("hash").agg(*named(original="max(struct(id, url))", size="count(*)")).where("size > 1")
+    groups = large.groupBy("hash").agg(*named(original="max(struct(id, url))", size="count(*)"))
+    groups = stored(groups.where("size > 1"))
     alike = join_salted(large, groups, "hash", "id", hot_keys(groups, "hash", "size"))
     notes = alike.where("struct(id, url) != original")
     boundaries = _boundaries(summary, settings)
