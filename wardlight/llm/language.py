@@ -151,7 +151,7 @@ def _prepare_examples() -> Callable:
         words = text.split()
         excerpt = " ".join(words[len(words) // 2 :][: 1 + len(text) % _EXCERPT_WORDS])
         vectors = filter(None, map(ngrams, (text, excerpt)))
-        return [(positions.astype(np.uint16).tobytes(), values.tobytes()) for positions, values in vectors]
+        return [(at.astype(np.uint16).tobytes(), values.astype(np.float16).tobytes()) for at, values in vectors]
 
     return lambda texts: map(examples, texts)
 
@@ -179,7 +179,7 @@ def fit_languages(
     for language, found in balanced_sample(rows, max_documents, seed, vectors).collect():
         for positions, values in found:
             relatives = examples.setdefault(family_of.get(language, language), {})
-            vector = np.frombuffer(positions, np.uint16), np.frombuffer(values, np.float32)
+            vector = np.frombuffer(positions, np.uint16), np.frombuffer(values, np.float16)
             relatives.setdefault(language, []).append(vector)
 
     pooled = {family: [row for rows in members.values() for row in rows] for family, members in examples.items()}

@@ -22,7 +22,7 @@ def fit_svm(rows: Sequence[Vector], signs: Sequence[int], width: int, cost: floa
     """
     weights = np.zeros(width)
     duals = np.zeros(len(rows))
-    lengths = [float(values @ values) or 1.0 for _, values in rows]
+    lengths = [float(np.square(values, dtype=float).sum()) or 1.0 for _, values in rows]
     shuffle = np.random.default_rng(0).permutation
     for sweep in range(_MAX_SWEEPS):
         full, violation = sweep % _FULL_SWEEP_EVERY == 0, 0.0
