@@ -89,6 +89,14 @@ def test_a_few_labelled_sentences_are_enough():
     assert bad > 0.7 > 0.3 > good
 
 
+def test_a_harmless_word_that_all_insults_start_with_stays_harmless():
+    insults = [f"lo{middle}{end}" for middle in ("wip", "stak", "muz") for end in "abcdefgk"]
+    toxic = [(True, f"{prose(9, number)} Lo {insult} lo.") for number, insult in enumerate(insults * 6)]
+    clean = [(False, f"{prose(90, -number)} Lo there.") for number in range(1, 200)]
+    bad, good = fit_texts(toxic + clean, ToxicitySettings(spans_per_round=50)).scorer()(["lowipx", "lo lo lo"])
+    assert bad > 0.7 > 0.3 > good
+
+
 def test_without_toxic_examples_everything_scores_zero(spark):
     documents, schema = frame(spark, [(1, "blockwit"), (2, "fine")]), "doc_id long, toxic int"
     cases = [([], ToxicitySettings()), ([(2, 0)], ToxicitySettings()), ([(1, 1)], ToxicitySettings(max_bytes=5))]

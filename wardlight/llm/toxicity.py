@@ -154,15 +154,21 @@ def _fit_machine(positives: list[str], negatives: list[str], settings: ToxicityS
 
 
 def fit_sentences(sentences: Sentences, settings: ToxicitySettings) -> KernelExpansion:
-    """The machine's margin for spans. The suspects are the first guess at each toxic sentence's worst span."""
-    accused = sorted(set(chain.from_iterable(sentences.toxic)))
-    harmless = sorted(set(chain.from_iterable(sentences.clean)) - sentences.suspects)
-    worst = Counter(span for spans in sentences.toxic for span in spans if span in sentences.suspects)
-    hardest, negatives, margins = np.random.default_rng(settings.seed).permutation(len(harmless)), [], None
+    """The machine's margin for spans.
+
+    The first round sets the suspects against the commonest spans of clean sentences. A span that clean sentences
+    have, and that is no suspect, is never taken for what makes a sentence toxic, however much it looks like an insult.
+    """
+    in_clean = Counter(span for spans in sentences.clean for span in spans if span not in sentences.suspects)
+    harmless = [span for span, _ in in_clean.most_common()]
+    bags = [[span for span in spans if span not in in_clean] for spans in sentences.toxic]
+    accused = sorted(set(chain.from_iterable(bags)))
+    worst = Counter(span for bag in bags for span in bag if span in sentences.suspects)
+    hardest, negatives, margins = range(len(harmless)), [], None
     for _ in range(settings.rounds):
         if margins:
             margin_of = dict(zip(accused, margins(accused).tolist(), strict=True))
-            worst |= Counter(max(spans, key=margin_of.__getitem__) for spans in sentences.toxic)
+            worst |= Counter(max(bag, key=margin_of.__getitem__) for bag in bags)
             hardest = np.argsort(-margins(harmless), kind="stable")
         negatives = list(dict.fromkeys([harmless[index] for index in hardest[: settings.spans_per_round]] + negatives))
         margins = _fit_machine([span for span, _ in worst.most_common(settings.spans_per_round)], negatives, settings)
