@@ -50,10 +50,10 @@ def exact_copies(
     variants = fetched.groupBy("hash", F.col("content").alias("variant")).agg(
         *named(keep_id="min(id)", group_size="count(*)")
     )
-    verdicts = join_salted(fetched, variants, "hash", "id", hot).where("content = variant")
+    decisions = join_salted(fetched, variants, "hash", "id", hot).where("content = variant")
 
     return digests.join(
-        verdicts.select("id", "text_sha256", "keep_id", "group_size"), ["id", "text_sha256"], "left"
+        decisions.select("id", "text_sha256", "keep_id", "group_size"), ["id", "text_sha256"], "left"
     ).select(
         F.col("id").alias(id_column),
         *named(keep_id="coalesce(keep_id, id)", group_size="coalesce(group_size, 1L)"),
@@ -62,9 +62,9 @@ def exact_copies(
     )
 
 
-def without_dropped(documents: DataFrame, verdicts: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """The rows whose id is `kept` in one of its verdicts or has none, with repeats of id and text taken once."""
-    dropped = verdicts.groupBy(id_column).agg(*named(kept="bool_or(kept)")).where("NOT kept").select(id_column)
+def without_dropped(documents: DataFrame, decisions: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """The rows whose id is `kept` in one of its decisions or has none, with repeats of id and text taken once."""
+    dropped = decisions.groupBy(id_column).agg(*named(kept="bool_or(kept)")).where("NOT kept").select(id_column)
     remaining = documents.join(dropped, id_column, "left_anti").dropDuplicates([id_column, text_column])
     return remaining.select(*(f"`{name.replace('`', '``')}`" for name in documents.columns))
 
