@@ -59,6 +59,7 @@ ROWS = [*corpus(), *corpus()[:2], (None, "no id")]
 CASES = {
     "as in production": (ROWS, NearSettings()),
     "floored, in small blocks, by joins": (ROWS, NearSettings(rare_share=0.3, block_members=8, max_broadcast=0)),
+    "with crowded buckets": (ROWS, NearSettings(rare_share=0.3, crowded_members=4)),
     "empty": ([], replace(NearSettings(), rare_share=0)),
 }
 

@@ -3,7 +3,8 @@
 1. Every text is reduced to consistent weighted samples of its shingles. Texts with the same shingles are
    represented by one of them from here on.
 2. Texts that agree in a whole band of samples share a bucket. Those whose other samples do not rule out the
-   threshold are candidates, and chains of candidates form neighbourhoods.
+   threshold are candidates, and chains of candidates form neighbourhoods. The texts of crowded buckets first pass
+   an exact prefix filter, which parts those that cannot reach the threshold without comparing them.
 3. The texts of each neighbourhood are fetched once and linked where their exact weighted Jaccard similarity
    reaches the threshold. The connected components of these links are the classes.
 
@@ -13,17 +14,20 @@ No bucket or neighbourhood is capped; see `link_similar` for how large ones are
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from wardlight.functions.values import named
-from wardlight.llm.batches import map_rows
+from wardlight.llm.batches import map_rows, rows_of
 from wardlight.llm.exact_dedup import without_dropped
 from wardlight.llm.linking import Similarity, connected_components, link_similar
+from wardlight.llm.prefix_filter import ENTRIES, separate_sets
 from wardlight.llm.shingles import MAX_BROADCAST_SHINGLES, TfIdf, content_portions, fit_tf_idf
 from wardlight.llm.weighted_minhash import (
     WeightedMinHash,
@@ -45,6 +49,7 @@ class NearSettings:
 
     With 32 bands of 6 samples, a pair exactly at the threshold of 0.8 is missed once in 15,000 times, and one
     at 0.85 once in four million. `rare_share` is the floor of the document frequencies; 0 gives plain IDF.
+    A bucket of over `crowded_members` is worth the prefix filter, which saves comparisons and loses no pair.
     """
 
     threshold: float = 0.8
@@ -55,8 +60,13 @@ class NearSettings:
     seed: int = 0
     block_members: int = 512
     block_bytes: int = 2 << 20
+    crowded_members: int = 1024
     max_broadcast: int = MAX_BROADCAST_SHINGLES
 
+    def __post_init__(self) -> None:
+        if not 2 * _ROUNDING < self.threshold <= 1:
+            raise ValueError(f"the threshold must be above 0 and at most 1, got {self.threshold}")
+
     @property
     def samples(self) -> int:
         return self.bands * self.band_samples
@@ -81,18 +91,54 @@ def _signatures(contents: DataFrame, tf_idf: TfIdf, settings: NearSettings) -> D
     return map_rows(contents, sign, "id long, form binary, bytes long, buckets array<long>, sketch binary")
 
 
-def _neighbourhoods(signatures: DataFrame, settings: NearSettings) -> DataFrame:
+def _parts(crowd: DataFrame, contents: DataFrame, tf_idf: TfIdf, threshold: float) -> DataFrame:
+    """The `part` and `centrality` of every id of a crowd. No text is near one of another part."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, some in content_portions(rows_of(batches)):
+            keys, weights = zip(*occurrences(*tf_idf(some)), strict=True)
+            sizes, totals = list(map(len, keys)), list(map(np.sum, weights))
+            columns = np.repeat(ids, sizes), np.concatenate(keys), np.concatenate(weights), np.repeat(totals, sizes)
+            yield pa.record_batch(list(columns), ["id", "key", "weight", "total"])
+
+    if crowd.isEmpty():
+        return crowd.limit(0).selectExpr("id", "id AS part", "0D AS centrality")
+    entries = stored(contents.join(crowd, "id", "left_semi")).mapInArrow(listed, ENTRIES)
+    parts = crowd.join(separate_sets(entries, threshold - 2 * _ROUNDING), "id", "left")
+    return stored(parts.selectExpr("id", "coalesce(part, id) AS part", "coalesce(centrality, 0D) AS centrality"))
+
+
+def _plausibility(most_disagreements: float) -> Similarity:
+    """Compares payloads of a part, which may be empty, a colon and a sketch."""
+
+    def between(left: Sequence[list[bytes]], right: Sequence[list[bytes]]) -> np.ndarray:
+        (our_parts, ours), (their_parts, theirs) = zip(*left, strict=True), zip(*right, strict=True)
+        our_parts, their_parts = np.array(our_parts)[:, None], np.array(their_parts)
+        may_meet = (our_parts == their_parts) | (our_parts == b"") | (their_parts == b"")
+        return may_meet & (disagreements(ours, theirs) <= most_disagreements)
+
+    return Similarity(lambda payloads: [payload.split(b":", 1) for payload in payloads], between)
+
+
+def _neighbourhoods(signatures: DataFrame, contents: DataFrame, tf_idf: TfIdf, settings: NearSettings) -> DataFrame:
     """The `group` and `centrality` of every id that has a candidate."""
-    most = settings.most_disagreements
-    buckets = signatures.selectExpr(
-        "explode(buckets) AS group", "id", f"1D / {settings.block_members} AS load", "0 AS centrality"
-    )
-    plausible = Similarity(list, lambda left, right: disagreements(left, right) <= most)
-    links = link_similar(buckets, signatures.selectExpr("id", "sketch AS payload"), plausible)
+    buckets = signatures.selectExpr("explode(buckets) AS bucket", "id")
+    sizes = stored(buckets.groupBy("bucket").agg(*named(size="count(*)")).where("size > 1"))
+    buckets = stored(join_salted(buckets, sizes, "bucket", "id", hot_keys(sizes, "bucket", "size")))
+    is_crowded = F.col("size") > settings.crowded_members
+    parts = _parts(stored(buckets.where(is_crowded).select("id").distinct()), contents, tf_idf, settings.threshold)
+
+    whole = buckets.where(~is_crowded).selectExpr("bucket AS group", "id", "0D AS centrality")
+    split = buckets.where(is_crowded).join(parts, "id").withColumn("group", F.xxhash64("bucket", "part"))
+    members = whole.union(split.select(whole.columns)).withColumn("load", F.lit(1 / settings.block_members))
+    payload = named(payload="concat(binary(concat_ws('', string(part), ':')), sketch)")
+    payloads = signatures.join(parts, "id", "left").select("id", *payload)
+    links = link_similar(members, payloads, _plausibility(settings.most_disagreements))
+
     ends = links.selectExpr("inline(array(struct(id, partners), struct(root AS id, 0L AS partners)))")
-    candidates = ends.groupBy("id").agg(*named(centrality="sum(partners)"))
+    candidates = ends.groupBy("id").agg(*named(partners="sum(partners)")).join(parts, "id", "left")
     return candidates.join(connected_components(links), "id", "left").selectExpr(
-        "coalesce(root, id) AS group", "id", "centrality"
+        "coalesce(root, id) AS group", "id", "coalesce(centrality, partners) AS centrality"
     )
 
 
@@ -121,7 +167,8 @@ def near_copies(
     distinct = stored(signatures.join(copies, ["id", "form"], "left_anti").dropDuplicates(["id", "form"]).drop("form"))
 
     load = f"greatest(1D / {settings.block_members}, sum(bytes) / {settings.block_bytes})"
-    members = stored(_neighbourhoods(distinct, settings).join(distinct.groupBy("id").agg(*named(load=load)), "id"))
+    loads = distinct.groupBy("id").agg(*named(load=load))
+    members = stored(_neighbourhoods(distinct, contents, tf_idf, settings).join(loads, "id"))
     least = settings.threshold - _ROUNDING
     exact = Similarity(
         lambda some: occurrences(*tf_idf(some)), lambda left, right: weighted_jaccard(left, right) >= least
