@@ -27,6 +27,9 @@ LAYOUTS = {
     "sections": f"<article><header>{TITLE}<p>By us</header><section>{PARTED('</section><section>')}</article>",
     "furniture inside": f"<main>{TITLE}{PARTED(INSETS)}</main>",
     "comments as articles": f"<article>{TITLE}{STORY}<div class=comment-list><article>{CHATTER}</article></div>",
+    "titled comments": f"<article>{TITLE}{STORY}<section> <h3>12 replies to “Title”</h3>{CHATTER}</section></article>",
+    "longer titled comments": f"<div>{TITLE}{STORY}</div><div><h2><b>3</b> Kommentare</h2>{CHATTER}</div>",
+    "microdata": f"<div itemprop=articleBody>{TITLE}{STORY}</div><div itemprop=comment>{CHATTER}</div>",
     "wrappers": f"<form><div class='page sidebar-left'><div>{TITLE}{STORY}</div><p class=notice>Hello</div></form>",
     "unclosed": f"<head><title>Site</title><script>'</p>'</script><div>{TITLE}{STORY.replace('</p>', '<b>')}<a href=",
 }
@@ -55,6 +58,22 @@ def test_references_white_space_and_broken_markup(html, text):
     assert extract(html) == text
 
 
+@pytest.mark.parametrize(
+    ("inset", "lines"),
+    [
+        ("<section id=side-effects><h2>Side effects</h2><p>Few.</section>", ["Side effects", "Few."]),
+        ("<h2 id=related-work>2 Related Work</h2>", ["2 Related Work"]),
+        ("<pre><code>x = 1 <span class=hl-comment># one</span></code></pre>", ["x = 1 # one"]),
+        ("<section><h2>Comments in Python</h2><p>Use them.</section>", ["Comments in Python", "Use them."]),
+        (f"<section id=comments><h2>Comments</h2>{CHATTER}</section>", []),
+        (f"<div id=discussion><h2>Discussion</h2><div>{CHATTER}</div></div>", []),
+    ],
+    ids=range(6),
+)
+def test_anchors_and_highlighting_are_not_taken_for_furniture(inset, lines):
+    assert extract(f"<article>{TITLE}{STORY}{inset}</article>").split("\n") == ["Title", *LINES, *lines]
+
+
 @given(st.lists(st.sampled_from("<p> </p> <div> </div> <a href> <li> <td> <header> <h1> <main> <![ <!-- & w".split())))
 def test_any_tag_soup_gives_trimmed_lines(parts):
     text = extract(" ".join(parts))

@@ -100,6 +100,18 @@ def parse(html: str) -> list[Element]:
     return builder.elements
 
 
+def inline_text(element: Element) -> str:
+    """An element's text without that of the blocks inside it, with white space collapsed."""
+    pieces, pending = [], element.children[::-1]
+    while pending:
+        node = pending.pop()
+        if isinstance(node, str):
+            pieces.append(node)
+        elif node.tag not in BLOCKS:
+            pending += reversed(node.children)
+    return " ".join("".join(pieces).split())
+
+
 def text_blocks(top: Element, skipped: set[Element]) -> Iterator[tuple[Element, str, int]]:
     """Each non-empty block below an element, in page order: its element, its text and how much of that is links."""
     pieces, linked, holder = [], 0, top

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm.batches import map_texts
-from wardlight.llm.html_tree import BLOCKS, HEADINGS, Element, parse, text_blocks
+from wardlight.llm.html_tree import BLOCKS, HEADINGS, Element, inline_text, parse, text_blocks
 
 _NEVER_TEXT = frozenset(
     """aside audio button canvas datalist dialog footer head iframe menu nav noscript object script select style svg
@@ -34,6 +34,14 @@ _FURNITURE = frozenset(
 _CONTENT = frozenset("article body content entry main post story text".split())
 # A class such as has-sidebar or tag-cookies describes an element without saying what it is.
 _DESCRIPTIVE = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
+# Furniture words that are also common in the titles of sections, as in "Side effects" or "Related work".
+_TOPICAL = frozenset("discussion foot related responses share sharing side social".split())
+# A heading that announces what readers wrote, such as "Comments", "12 replies to ..." or "Leave a reply".
+_READERS_HEADING = re.compile(
+    r"(?:\d+ |reader |user )?(?:comments?|kommentare?|commentaires?|comentarios?)(?: \(\d+\))?:?"
+    r"|\d+ (?:comments?|replies|responses?|thoughts?)(?: (?:on|to) [\"“].*)?|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -48,11 +56,31 @@ _PROSE_LINKS = 0.25
 _MENU_LINKS = 0.8
 
 
+def _parts(name: str) -> set[str]:
+    return {part.lower() for part in _NAME_PART.findall(name)}
+
+
+def _title(element: Element) -> str:
+    """The text of a heading, or of the heading that an element starts with."""
+    if element.tag not in HEADINGS:
+        element = next((child for child in element.children if not isinstance(child, str) or child.strip()), "")
+    return inline_text(element) if not isinstance(element, str) and element.tag in HEADINGS else ""
+
+
 def _names(element: Element) -> set[str]:
+    """The words of an element's class, microdata property and id, unless that id is only the anchor of a title."""
     if not element.attributes:
         return set()
-    given = _DESCRIPTIVE.sub("", f"{element.attributes.get('class') or ''} {element.attributes.get('id') or ''}")
-    return {part.lower() for part in _NAME_PART.findall(given)}
+    kind, item, anchor = (element.attributes.get(name) or "" for name in ("class", "itemprop", "id"))
+    anchored = _parts(_DESCRIPTIVE.sub("", anchor))
+    if anchored & _FURNITURE and anchored == _parts(_title(element)):
+        is_section = element.tag in HEADINGS or _has_child(element, ("p",))
+        anchored -= _TOPICAL if is_section else set()
+    return _parts(_DESCRIPTIVE.sub("", f"{kind} {item}")) | anchored
+
+
+def _holds_comments(element: Element) -> bool:
+    return element.tag in ("div", "section") and bool(_READERS_HEADING.fullmatch(_title(element)))
 
 
 def _is_landmark(element: Element) -> bool:
@@ -96,11 +124,12 @@ class _Page:
                 self.linked[element.parent] += self.linked[element]
 
     def _skip_named_furniture(self) -> None:
-        """Skip forms, headers and what is named as furniture, unless it is a wrapper of the article.
+        """Skip forms, headers and what is named or titled as furniture, unless it is a wrapper of the article.
 
         A wrapper holds the main element, an article with a headline, or a headline and most of the page's text.
+        Within program code, names such as `comment` are syntax highlighting.
         """
-        length, headlined, wrappers, in_article = Counter(), set(), set(), set()
+        length, headlined, wrappers, in_article, in_code = Counter(), set(), set(), set(), set()
         for element in reversed(self.elements):
             if element not in self.skipped:
                 length[element] += sum(len(child.strip()) for child in element.children if isinstance(child, str))
@@ -113,13 +142,17 @@ class _Page:
             if element.parent in self.skipped:
                 self.skipped.add(element)
                 continue
+            if element.tag not in BLOCKS and (element.parent in in_code or element.parent.tag in ("code", "pre")):
+                in_code.add(element)
+                continue
             if _is_landmark(element) or element.parent in in_article:
                 in_article.add(element)
             is_bulk = element in headlined and 2 * length[element] > length[self.root] and element.tag != "header"
             if is_bulk or element in wrappers or element.tag in ("html", "body"):
                 continue
             names = _names(element)
-            if element.tag == "form" and length[element] < length[self.root] or names & _FURNITURE:
+            is_form = element.tag == "form" and length[element] < length[self.root]
+            if is_form or names & _FURNITURE or _holds_comments(element):
                 self.skipped.add(element)
             elif element.tag == "header" or "header" in names and element.tag not in HEADINGS:
                 self._skip_header(element, keep_headings=element in in_article or bool(names & _CONTENT - {"main"}))
