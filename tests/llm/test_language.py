@@ -34,6 +34,13 @@ def test_families_are_decided_before_their_languages(model):
     assert [len(model.languages[family].machines) for family in model.families.names] == [1, 1, 0]
 
 
+def test_regional_tags_are_told_apart_within_the_family_of_their_language(spark):
+    tags = {"en": "en-GB", "de": "DE", "fr": "xx_north", "es": "xx_south", "ru": "ru"}
+    tagged = fit_languages(frame(spark, [(*row[:2], tags[row[2]], None) for row in LABELLED], DOCUMENTS))
+    assert tagged.languages["germanic"].names == ("DE", "en-GB")
+    assert identify(spark, tagged, [prose(30, "new", "es")])[0][:2] == ("xx_south", "xx")
+
+
 def test_unseen_texts_are_identified_and_short_ones_less_surely(spark, model):
     codes = list(SYLLABLES) * 20
     long, short = (

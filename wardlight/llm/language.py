@@ -7,6 +7,7 @@ tells those apart. A language costs a machine per relative, not one per language
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
 from collections.abc import Callable, Mapping, Sequence
@@ -168,6 +169,7 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from at most `max_documents` texts, drawn evenly from the languages by a hash of their id.
 
+    A tag such as `pt-BR` is a language of its own in the family of its first part, in any case of letters.
     Rows with a null language or without a letter teach nothing. An empty table gives a model of no language.
     """
     rows = documents.select(
@@ -177,8 +179,10 @@ def fit_languages(
     family_of = {language: family for family, members in families.items() for language in members}
     examples: dict[str, dict[str, list[Vector]]] = {}
     for language, found in balanced_sample(rows, max_documents, seed, vectors).collect():
+        code = re.split("[-_]", language)[0].lower()
+        family = family_of.get(language) or family_of.get(code, code)
         for positions, values in found:
-            relatives = examples.setdefault(family_of.get(language, language), {})
+            relatives = examples.setdefault(family, {})
             vector = np.frombuffer(positions, np.uint16), np.frombuffer(values, np.float16)
             relatives.setdefault(language, []).append(vector)
 
