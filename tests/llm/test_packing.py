@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import cluttered, frame, prose
 from wardlight.llm.packing import fill_batches, optimal_boundaries, plan_batches
 from wardlight.llm.tokens import Tokenizer
+from wardlight.sources.scratch import stored
 
 SCHEMA = "doc_id long, length long"
 SETTINGS = {"max_length": 64, "batch_tokens": 200, "buckets": 4}
@@ -70,6 +71,17 @@ def test_filled_batches_decode_to_the_texts(spark):
     assert decoded == {(key, 0): text.encode() for key, text in texts.items() if text} | {(2, 1): texts[2].encode()}
 
 
+def test_rows_that_share_a_hot_id_are_each_packed(spark, at_scale):
+    rows = [((None, 7, 1000 + number)[number % 3], 1 + number % 50) for number in range(900)]
+    documents = frame(spark, rows, SCHEMA)
+    plan = stored(plan_batches(documents, F.col("length"), **SETTINGS))
+    assert sorted(row["copy"] for row in plan.where("doc_id IS NULL").collect()) == list(range(300))
+    batches = fill_batches(documents, plan, F.expr("sequence(1, int(length))"), 0).collect()
+    sequences = [pair for batch in batches for pair in zip(batch.lengths, batch.input_ids)]
+    assert all(max(ids) == length for length, ids in sequences)
+    assert Counter(length for length, _ in sequences) == Counter(length for _, length in rows)
+
+
 def test_an_empty_table_and_impossible_settings(spark):
     assert plan_batches(frame(spark, [], SCHEMA), F.col("length")).isEmpty()
     with pytest.raises(ValueError):

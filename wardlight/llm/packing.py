@@ -9,7 +9,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.values import named
+from wardlight.functions.values import is_in, named
+from wardlight.operators.joins import HotKeys, hot_keys
 from wardlight.operators.ordering import ranked
 from wardlight.sources.scratch import stored
 
@@ -58,6 +59,20 @@ def _with_one_more_bucket(cost: list[int], seen: list[int], lengths: list[int])
     return improved, cuts
 
 
+def _with_copy_numbers(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """Number the rows of each `id` from 0 by their `tokens`. Those of a hot id are counted over many tasks."""
+    numbered = "row_number() OVER (PARTITION BY id ORDER BY tokens, tie) - 1 AS copy"
+    if not hot:
+        return rows.selectExpr("*", numbered)
+    is_hot = is_in("xxhash64(id)", hot)
+    spread = ranked(rows.where(is_hot), ["id"], ["tokens", "tie"]).selectExpr(*rows.columns, "int(position - 1)")
+    return rows.where(f"NOT {is_hot}").selectExpr("*", numbered).union(spread)
+
+
+def _hot_ids(rows: DataFrame) -> HotKeys:
+    return hot_keys(rows.groupBy("id").count(), "id", "count")
+
+
 def plan_batches(
     documents: DataFrame,
     length: Column,
@@ -81,7 +96,9 @@ def plan_batches(
     if not 0 < max_length <= batch_tokens or buckets < 1:
         raise ValueError("a batch must have room for a sequence of max_length, and there must be a bucket")
     tokens = F.greatest(length.cast("long"), F.lit(0))
-    rows = stored(documents.select(F.col(id_column).alias("id"), tokens.alias("tokens")))
+    # Rows that tie in id and length are interchangeable in a plan, so any order among them gives the same one.
+    tie = F.monotonically_increasing_id().alias("tie")
+    rows = stored(documents.select(F.col(id_column).alias("id"), tokens.alias("tokens"), tie))
 
     def cut(frame: DataFrame) -> DataFrame:
         starts = f"posexplode(sequence(0L, greatest(tokens - 1, 0), {max_length}L)) AS (piece, token_start)"
@@ -97,7 +114,7 @@ def plan_batches(
     bucket = F.when(F.col("n_tokens") == 0, F.lit(None).cast("int"))
     for number, boundary in enumerate(boundaries):
         bucket = bucket.when(F.col("n_tokens") <= boundary, number)
-    sequences = cut(rows.selectExpr("*", "row_number() OVER (PARTITION BY id ORDER BY tokens) - 1 AS copy"))
+    sequences = cut(_with_copy_numbers(rows, _hot_ids(rows)).drop("tie"))
     sequences = sequences.withColumns({"bucket": bucket, "draw": F.xxhash64(F.lit(seed), "id", "copy", "piece")})
 
     def of_bucket(values: list[int]) -> Column:
@@ -124,9 +141,10 @@ def fill_batches(
 
     `ids` is a row's array of tokens, of which the plan was given the length. A batch is bounded by its budget.
     """
-    tokens = documents.select(F.struct(F.col(id_column).alias("id")).alias("key"), ids.alias("ids")).selectExpr(
-        "*", "row_number() OVER (PARTITION BY key ORDER BY greatest(size(ids), 0), ids) - 1 AS copy"
-    )
+    tokens = documents.select(F.col(id_column).alias("id"), ids.alias("ids"))
+    hot = _hot_ids(plan.where("piece = 0").select(F.col(id_column).alias("id")))
+    tokens = _with_copy_numbers(tokens.selectExpr("*", "greatest(size(ids), 0) AS tokens", "xxhash64(ids) AS tie"), hot)
+    tokens = tokens.selectExpr("struct(id) AS key", "copy", "ids")
     # Slicing where the tokens are keeps a long document from being copied for each of its pieces.
     places = plan.where("batch_id IS NOT NULL").groupBy(F.struct(F.col(id_column).alias("id")).alias("key"), "copy")
     places = places.agg(*named(places="collect_list(struct(batch_id, slot, token_start, n_tokens, padded_length))"))
