@@ -11,6 +11,7 @@ from tests.compare import assert_same_rows
 from tests.deliveries import DAY, at, incident, odd_tables, write_delivery, write_rows
 from wardlight import cli
 from wardlight.domain import HOLDOUT_START
+from wardlight.exploration.audit import audit_table
 from wardlight.features.blocks import window_features
 from wardlight.features.matrices import SCORING_BLOCKS, fortnightly, weekly
 from wardlight.features.rules import FALLBACK_PRECISIONS, RULE_BLOCKS
@@ -114,6 +115,15 @@ def test_the_audit_finds_unknown_tables_and_broken_links(spark, tmp_path, worksp
     assert described == [("odd.name", "array<int>", 0), ("x", "double", 0), ("y", "int", 3)]
 
 
+def test_the_audit_takes_any_table_name_and_any_columns(spark, tmp_path):
+    name, columns = "visits [2025] {a,b}*", "map('k', id % 2) AS tags, date(NULL) AS event_month, 7 AS resident_id"
+    spark.sql(f"SELECT {columns} FROM range(3)").write.parquet(f"{tmp_path}/{name}.parquet")
+    records = Records(spark, str(tmp_path))
+    summary, _ = audit_table(records, *records.names())
+    figures = ("table_name", "n_columns", "null_cells", "repeated_keys", "unlinked_resident_rows")
+    assert [summary[figure] for figure in figures] == [name, 3, 3, 1, 3]
+
+
 def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, deliver, workspace):
     now = odd_tables()
     late = {

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from wardlight.functions.values import literal
 from wardlight.session import concurrently
@@ -38,7 +38,7 @@ class Records:
     def raw(self, name: str, needed_from: datetime | None = None) -> DataFrame:
         """The rows of a table as delivered. Those dated before `needed_from` may be left out."""
         table = self._frames[name] if name in self._frames else self._open(name)
-        if MONTH not in table.columns:
+        if name not in TABLES or MONTH not in table.columns:
             return table
         if needed_from:
             table = table.where(f"{MONTH} >= {literal(needed_from.date().replace(day=1))}")
@@ -46,7 +46,8 @@ class Records:
 
     def delivered(self, name: str) -> DataFrame:
         """A table with the columns and types that it came with, declared or not."""
-        return (self._frames[name] if name in self._frames else self.spark.read.parquet(self._path(name))).drop(MONTH)
+        table = self._frames[name] if name in self._frames else self._read(name, self.spark.read)
+        return table.drop(MONTH) if name in TABLES else table
 
     def names(self) -> list[str]:
         """Every table that the delivery holds, known or not."""
@@ -95,9 +96,12 @@ class Records:
         """Only a table that no job uses has its schema inferred."""
         if name not in self._opened:
             reader = self.spark.read.schema(TABLES[name].schema) if name in TABLES else self.spark.read
-            self._opened[name] = reader.parquet(self._path(name))
+            self._opened[name] = self._read(name, reader)
         return self._opened[name]
 
+    def _read(self, name: str, reader: DataFrameReader) -> DataFrame:
+        return reader.parquet(files.unpatterned(self._path(name)))
+
     def _path(self, name: str) -> str:
         if self._folder is None:
             raise FileNotFoundError(f"table {name} is missing from the given frames")
