@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.llm.corpora import cluttered, frame
+from tests.llm.corpora import DOCUMENTS, cluttered, frame
 from wardlight.llm.mixing import apply_mix, fit_budget, plan_mix, word_count
 
 SCHEMA = "doc_id long, source string, text string"
@@ -94,3 +94,16 @@ def test_named_weights_and_an_empty_table(spark):
     plan = plan_mix(documents, F.lit(1), weights, total_share=0.4)
     assert_same_rows(plan.groupBy("source").sum("copies"), [(None, 4), ("a", 8), ("b", 0)])
     assert plan_mix(frame(spark, [], SCHEMA), F.lit(1), (1,)).isEmpty()
+
+
+def test_different_rows_without_an_id_each_get_their_own_copies(spark):
+    rows = [(None, f"text number {number}", "en", "web") for number in range(600)]
+    rows += [(number, f"a longer text, number {number}", "en", "books") for number in range(360)]
+    size, mixes = word_count(F.col("text")), []
+    for documents in (frame(spark, rows, DOCUMENTS), frame(spark, rows[::-1], DOCUMENTS).repartition(5)):
+        documents = documents.withColumn("tags", F.create_map(F.lit("kind"), "source"))
+        mixed = apply_mix(documents, plan_mix(documents, size, (1,), total_share=1.5, max_epochs=2), size)
+        mixes.append(Counter(row.text for row in mixed.collect()))
+    assert mixes[0] == mixes[1]
+    assert Counter(mixes[0][text] for doc_id, text, _, _ in rows if doc_id is None) == {1: 300, 2: 300}
+    assert Counter(mixes[0][text] for doc_id, text, _, _ in rows if doc_id is not None) == {1: 180, 2: 180}

@@ -185,11 +185,17 @@ def apply_mix(
 ) -> DataFrame:
     """Each row, with all its columns, as many times as the plan has `copies` of it.
 
-    Rows that agree in id, source and size are one document, whose first row is taken for all their copies.
+    A plan cannot tell apart rows that agree in id, source and size, as those without an id may. They share their
+    copies evenly, and a hash of their content decides which of them get one more, so reruns agree.
     """
     wanted = plan.groupBy(F.struct(*_row_key(id_column, source_column, F.col("size"))).alias("key"))
-    wanted = wanted.agg(*named(copies="sum(copies)")).where("copies > 0")
+    wanted = stored(wanted.agg(*named(rows="count(*)", copies="sum(copies)")))
     key = F.struct(*_row_key(id_column, source_column, size))
     keyed = documents.select(key.alias("key"), F.struct("*").alias("row"))
-    chosen = keyed.join(wanted, "key").dropDuplicates(["key"])
-    return chosen.selectExpr("row", "explode(sequence(1, copies))").select("row.*")
+    keyed = keyed.selectExpr("*", "xxhash64(string(row)) AS content")
+    chosen = join_salted(keyed, wanted, "key", "content", hot_keys(wanted, "key", "rows"))
+    if not wanted.where("rows > 1").isEmpty():
+        share = F.expr("copies div rows + if(position <= copies % rows, 1, 0)")
+        sharing = ranked(stored(chosen.where("rows > 1")), ["key"], ["content"]).withColumn("copies", share)
+        chosen = chosen.where("rows = 1").union(sharing.select(chosen.columns))
+    return chosen.where("copies > 0").selectExpr("row", "explode(sequence(1, copies))").select("row.*")
