@@ -14,6 +14,8 @@ LINKS = "<ul>" + "<li><a href='/x'>Another long headline, that leads, elsewhere
 CHATTER = "<p>What a reader thinks, at length, of all this, and of much else, too, as readers do.</p>" * 12
 TITLE = "<h1>Title</h1>"
 INSETS = f"<div class=ad-box>Buy</div><form>Join</form>{LINKS}<p hidden>x</p>"
+ADVERTS = "<ins class=adsbygoogle>Buy</ins><div aria-label=Advertisement>Buy</div><div data-ad-slot=3>Buy</div>"
+BOXES = "".join(f"<div class={name}>Box</div>" for name in ("adslot", "cookiebar", "leftsidebar", "relatedposts"))
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{TITLE}{STORY}</article><aside>{CHATTER}",
@@ -29,6 +31,11 @@ LAYOUTS = {
     "comments as articles": f"<article>{TITLE}{STORY}<div class=comment-list><article>{CHATTER}</article></div>",
     "titled comments": f"<article>{TITLE}{STORY}<section> <h3>12 replies to “Title”</h3>{CHATTER}</section></article>",
     "longer titled comments": f"<div>{TITLE}{STORY}</div><div><h2><b>3</b> Kommentare</h2>{CHATTER}</div>",
+    "nested articles": f"<article>{TITLE}{STORY}<section><article>{CHATTER}</article></section></article>",
+    "loose comments": f"<article>{TITLE}{STORY}<h3>2 Comments</h3><ol><li>{CHATTER}</ol><h4>Ann</h4>{CHATTER}",
+    "teaser": f"<article>{TITLE}{STORY}</article><article><h2><a href=/next>Next</a></h2>{STORY}</article>",
+    "marked adverts": f"<article>{TITLE}{PARTED(ADVERTS)}</article>",
+    "names in one word": f"<div class=maincontent>{TITLE}{PARTED(BOXES)}</div>",
     "microdata": f"<div itemprop=articleBody>{TITLE}{STORY}</div><div itemprop=comment>{CHATTER}</div>",
     "wrappers": f"<form><div class='page sidebar-left'><div>{TITLE}{STORY}</div><p class=notice>Hello</div></form>",
     "unclosed": f"<head><title>Site</title><script>'</p>'</script><div>{TITLE}{STORY.replace('</p>', '<b>')}<a href=",
@@ -67,13 +74,22 @@ def test_references_white_space_and_broken_markup(html, text):
         ("<section><h2>Comments in Python</h2><p>Use them.</section>", ["Comments in Python", "Use them."]),
         (f"<section id=comments><h2>Comments</h2>{CHATTER}</section>", []),
         (f"<div id=discussion><h2>Discussion</h2><div>{CHATTER}</div></div>", []),
+        ("<div id=sidebar><h2>Sidebar</h2><p>Aside.</div>", []),
+        ("<h2>Comments</h2><p>They start with a hash.", ["Comments", "They start with a hash."]),
+        (f"<h2>Comments</h2><div>{CHATTER}</div><h2>Sources</h2><p>Few.", ["Sources", "Few."]),
+        ("<p class='footnote address'>Kept.", ["Kept."]),
     ],
-    ids=range(6),
+    ids=range(10),
 )
 def test_anchors_and_highlighting_are_not_taken_for_furniture(inset, lines):
     assert extract(f"<article>{TITLE}{STORY}{inset}</article>").split("\n") == ["Title", *LINES, *lines]
 
 
+def test_a_form_is_kept_only_if_it_wraps_the_page():
+    assert extract(f"<form><div class=menu>{LINKS}</div><div>{STORY}</div></form><div>Site</div>").split("\n") == LINES
+    assert extract(f"<div><p>{LINES[0]}</div><form>{CHATTER}</form>") == LINES[0]
+
+
 @given(st.lists(st.sampled_from("<p> </p> <div> </div> <a href> <li> <td> <header> <h1> <main> <![ <!-- & w".split())))
 def test_any_tag_soup_gives_trimmed_lines(parts):
     text = extract(" ".join(parts))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Container, Iterator
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,15 @@ _FURNITURE = frozenset(
     navbar navigation newsletter notice overlay pager pagination popup promo recommended related replies reply respond
     responses share sharing side sidebar signup skip social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# A furniture word that is written together with its place or its kind, as in leftsidebar or cookiebar.
+_COMPOUND = re.compile(
+    f"(?:bottom|left|main|page|right|site|top|user)?({'|'.join(sorted(_FURNITURE, reverse=True))})"
+    "(?:area|bar|block|box|buttons|bygoogle|container|form|links|list|posts|section|slot|unit|wrap|wrapper)?"
+)
+# The furniture that goes round a whole page.
+_FRAME = frozenset("footer menu nav navbar navigation".split())
+_ADVERT_LABELS = frozenset("ad ads advertisement advertisements sponsored".split())
+_ADVERT_ATTRIBUTES = frozenset("data-ad data-ad-client data-ad-slot data-ad-unit".split())
 _CONTENT = frozenset("article body content entry main post story text".split())
 # A class such as has-sidebar or tag-cookies describes an element without saying what it is.
 _DESCRIPTIVE = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
@@ -45,6 +55,7 @@ _READERS_HEADING = re.compile(
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+_SUBHEADINGS = HEADINGS - {"h1"}
 _PARAGRAPHS = HEADINGS | frozenset("address caption dd dt figcaption legend li p pre summary".split())
 _TEXT_STRUCTURES = frozenset("blockquote dl figure ol table tbody tfoot thead tr ul".split())
 _COMMAS = ",،、，"
@@ -57,7 +68,8 @@ _MENU_LINKS = 0.8
 
 
 def _parts(name: str) -> set[str]:
-    return {part.lower() for part in _NAME_PART.findall(name)}
+    parts = map(str.lower, _NAME_PART.findall(name))
+    return {compound[1] if (compound := _COMPOUND.fullmatch(part)) else part for part in parts}
 
 
 def _title(element: Element) -> str:
@@ -83,6 +95,17 @@ def _holds_comments(element: Element) -> bool:
     return element.tag in ("div", "section") and bool(_READERS_HEADING.fullmatch(_title(element)))
 
 
+def _loose_comments(parent: Element) -> Iterator[Element]:
+    """The children from a readers' heading over boxes or a list, up to the next heading that is not below it."""
+    children, opened = [child for child in parent.children if not isinstance(child, str)], None
+    for child, following in zip(children, [*children[1:], None], strict=False):
+        if child.tag in HEADINGS and not (opened and child.tag > opened):
+            is_over_boxes = following and following.tag in ("article", "div", "form", "ol", "section", "ul")
+            opened = child.tag if is_over_boxes and _READERS_HEADING.fullmatch(inline_text(child)) else None
+        if opened:
+            yield child
+
+
 def _is_landmark(element: Element) -> bool:
     return element.tag in ("article", "main") or element.attributes.get("role") in ("article", "main")
 
@@ -93,6 +116,7 @@ def _is_never_text(element: Element) -> bool:
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or attributes.get("role") in _FURNITURE_ROLES
+        or (attributes.get("aria-label") or "").lower() in _ADVERT_LABELS
         or bool(_INVISIBLE.search(attributes.get("style") or ""))
     )
 
@@ -114,6 +138,8 @@ class _Page:
         self.elements = parse(html)
         self.root = self.elements[0]
         self.skipped = {element for element in self.elements if _is_never_text(element)}
+        for parent in {element.parent for element in self.elements if element.tag in _SUBHEADINGS}:
+            self.skipped.update(_loose_comments(parent))
         self._skip_named_furniture()
         self.length, self.linked, self.points, self.own_points = (Counter() for _ in range(4))
         for holder, text, linked in text_blocks(self.root, self.skipped):
@@ -123,13 +149,28 @@ class _Page:
                 self.length[element.parent] += self.length[element]
                 self.linked[element.parent] += self.linked[element]
 
+    @cached_property
+    def _framed(self) -> set[Element]:
+        """The elements with a menu or a footer inside."""
+        framed = set()
+        for element in reversed(self.elements):
+            if element in framed or element.tag in _FRAME or _names(element) & _FRAME:
+                framed.add(element.parent)
+        return framed
+
+    def _wraps_page(self, form: Element, length: Counter) -> bool:
+        """Some sites put the whole page in a form. It then holds all the text, or most of it and the page's frame."""
+        return length[form] == length[self.root] or 2 * length[form] > length[self.root] and form in self._framed
+
     def _skip_named_furniture(self) -> None:
         """Skip forms, headers and what is named or titled as furniture, unless it is a wrapper of the article.
 
         A wrapper holds the main element, an article with a headline, or a headline and most of the page's text.
-        Within program code, names such as `comment` are syntax highlighting.
+        Within program code, names such as `comment` are syntax highlighting. An article inside one that has a
+        headline and paragraphs of its own is a comment on it.
         """
-        length, headlined, wrappers, in_article, in_code = Counter(), set(), set(), set(), set()
+        length = Counter()
+        headlined, wrappers, in_article, in_story, in_code = (set() for _ in range(5))
         for element in reversed(self.elements):
             if element not in self.skipped:
                 length[element] += sum(len(child.strip()) for child in element.children if isinstance(child, str))
@@ -147,12 +188,17 @@ class _Page:
                 continue
             if _is_landmark(element) or element.parent in in_article:
                 in_article.add(element)
+            is_story = element.tag == "article" and element in headlined and _has_child(element, ("p",))
+            if is_story or element.parent in in_story:
+                in_story.add(element)
             is_bulk = element in headlined and 2 * length[element] > length[self.root] and element.tag != "header"
             if is_bulk or element in wrappers or element.tag in ("html", "body"):
                 continue
             names = _names(element)
-            is_form = element.tag == "form" and length[element] < length[self.root]
-            if is_form or names & _FURNITURE or _holds_comments(element):
+            is_form = element.tag == "form" and not self._wraps_page(element, length)
+            is_advert = not _ADVERT_ATTRIBUTES.isdisjoint(element.attributes)
+            is_comment = element.tag == "article" and element.parent in in_story or _holds_comments(element)
+            if is_form or is_advert or is_comment or names & _FURNITURE:
                 self.skipped.add(element)
             elif element.tag == "header" or "header" in names and element.tag not in HEADINGS:
                 self._skip_header(element, keep_headings=element in in_article or bool(names & _CONTENT - {"main"}))
@@ -213,11 +259,17 @@ class _Page:
         is_strong = earned >= max(_SIBLING_SHARE * self.points[best], 2)
         is_alike = sibling.tag == best.tag and sibling.attributes.get("class") == best.attributes.get("class")
         if _is_landmark(best) or _has_child(best, ("h1",)):
-            return is_strong and is_alike
+            return is_strong and is_alike and not self._is_teaser(sibling)
         is_named_alike = is_alike and (best.tag == "section" or "class" in best.attributes)
         is_prose = is_named_alike or sibling.tag in _PARAGRAPHS | _TEXT_STRUCTURES | {"header"}
         return self.link_density(sibling) < (2 * _PROSE_LINKS if is_strong else _PROSE_LINKS if is_prose else 0)
 
+    def _is_teaser(self, element: Element) -> bool:
+        """An article whose first heading is a link announces another page."""
+        headings = (child for child in element.children if not isinstance(child, str) and child.tag in HEADINGS)
+        heading = next(headings, None)
+        return element.tag == "article" and heading is not None and self.link_density(heading) > _MENU_LINKS
+
     def link_lists(self) -> set[Element]:
         """The containers of several blocks that are nearly all links."""
         containers = (element for element in self.length if element and element.tag in ("div", "ol", "section", "ul"))
