@@ -54,12 +54,17 @@ def test_every_template_is_found_as_itself_amid_other_text():
         ("All rights reserved. " * 3, ["All-Rights-Reserved"] * 3),
         (f"{BSD_2}\n{BSD_3}\n{APACHE_HEADER}", ["BSD-2-Clause", "BSD-3-Clause", "Apache-2.0"]),
         (MIT + MIT, ["MIT", "MIT"]),
+        ("Licensed under the terms of the GNU General Public License v3.0.", ["GPL-3.0"]),
+        ("Licensed under the LGPL-2.1 license. Other parts are released under MIT.", ["LGPL-2.1", "MIT"]),
+        ("Licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 License.", ["CC-BY-NC-ND-3.0"]),
+        ("Text is available under the Creative Commons Attribution-ShareAlike License 4.0", ["CC-BY-SA-4.0"]),
+        ("Released under the Acme License. Mit freundlichen Grüßen", []),
         ("Released under the Acme License.", []),
         ("She studied at MIT under the man who released a fishing license. All seats are reserved.", []),
         (MIT[: len(MIT) // 2], []),
         (" ".join(sorted(MIT.split())), []),
     ],
-    ids=range(11),
+    ids=range(16),
 )
 def test_look_alikes_repeats_and_mere_mentions(text, expected):
     assert [found.license for found in scan(text)] == expected

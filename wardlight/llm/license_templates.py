@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 
@@ -22,21 +23,28 @@ NAMES = {
     "BSD-2-Clause": ("permissive", "BSD 2-Clause License", "Simplified BSD License"),
     "BSD-3-Clause": ("permissive", "BSD 3-Clause License", "New BSD License"),
     "Apache-2.0": ("permissive", "Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0"),
-    "CC-BY-4.0": ("permissive", "CC BY 4.0", "Creative Commons Attribution 4.0"),
+    "BSL-1.0": ("permissive", "Boost Software License"),
+    "Zlib": ("permissive", "zlib License"),
     "CC0-1.0": ("public-domain", "CC0"),
     "Unlicense": ("public-domain", "Unlicense"),
     "MPL-2.0": ("weak-copyleft", "Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"),
+    "EPL-2.0": ("weak-copyleft", "Eclipse Public License, Version 2.0", "Eclipse Public License 2.0"),
     "LGPL-2.1": ("weak-copyleft", "GNU Lesser General Public License, version 2.1", "LGPLv2.1"),
     "LGPL-3.0": ("weak-copyleft", "GNU Lesser General Public License, version 3", "LGPLv3"),
     "GPL-2.0": ("copyleft", "GNU General Public License, version 2", "GPLv2"),
     "GPL-3.0": ("copyleft", "GNU General Public License, version 3", "GPLv3"),
     "AGPL-3.0": ("copyleft", "GNU Affero General Public License, version 3", "AGPLv3"),
-    "CC-BY-SA-4.0": ("copyleft", "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"),
-    "CC-BY-ND-4.0": ("restricted", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0"),
-    "CC-BY-NC-4.0": ("restricted", "CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"),
-    "CC-BY-NC-SA-4.0": ("restricted", "CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0"),
-    "CC-BY-NC-ND-4.0": ("restricted", "CC BY-NC-ND 4.0"),
 }
+# The Creative Commons licenses by their code, with category and title. Each exists in all of these versions.
+COMMONS = {
+    "BY": ("permissive", "Attribution"),
+    "BY-SA": ("copyleft", "Attribution-ShareAlike"),
+    "BY-ND": ("restricted", "Attribution-NoDerivatives"),
+    "BY-NC": ("restricted", "Attribution-NonCommercial"),
+    "BY-NC-SA": ("restricted", "Attribution-NonCommercial-ShareAlike"),
+    "BY-NC-ND": ("restricted", "Attribution-NonCommercial-NoDerivatives"),
+}
+COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 LEAD_INS = ("licensed under", "released under", "distributed under", "available under")
 
 # The public wording of the short licenses, and of the standard headers of the long ones.
@@ -80,6 +88,19 @@ License, or (at your option) any later version."""
 GNU_GRANT = "{} as published by the Free Software Foundation, either {}"
 
 
+def _commons_names() -> dict[str, tuple[str, ...]]:
+    return {
+        f"CC-{code}-{version}": (
+            category,
+            f"CC {code} {version}",
+            f"Creative Commons {title} {version}",
+            f"Creative Commons {title} License {version}",
+        )
+        for code, (category, title) in COMMONS.items()
+        for version in COMMONS_VERSIONS
+    }
+
+
 def _default_templates() -> tuple[Template, ...]:
     wordings = [
         ("MIT", MIT, ""),
@@ -90,14 +111,21 @@ def _default_templates() -> tuple[Template, ...]:
         ("Apache-2.0", APACHE_HEADER, "Apache License, Version 2.0"),
         ("MPL-2.0", MPL_HEADER, "Mozilla Public License, v. 2.0"),
     ]
-    for identifier, (_, *names) in NAMES.items():
+    known = NAMES | _commons_names()
+    for identifier, (_, *names) in known.items():
+        names += [re.sub(", [Vv]ersion ", " v", name) for name in names if ", " in name]
+        if identifier.isalpha():
+            # Such an identifier may be an ordinary word, so it counts only right after the lead-in.
+            wordings += [(identifier, f"{lead_in} {identifier}", f"{lead_in} {identifier}") for lead_in in LEAD_INS]
+        elif identifier in NAMES:
+            names.append(identifier)
         wordings += [(identifier, f"{lead_in} {name}", name) for lead_in in LEAD_INS for name in names]
         wordings.append((identifier, f"SPDX-License-Identifier: {identifier}", identifier))
         if names[0].startswith("GNU"):
             grant = GNU_GRANT.format(*names[0].split(", "))
             wordings.append((identifier, GNU_HEADER.format(grant), grant))
     reserved = Template("All-Rights-Reserved", "proprietary", "All rights reserved", "All rights reserved")
-    return *(Template(identifier, NAMES[identifier][0], text, key) for identifier, text, key in wordings), reserved
+    return *(Template(identifier, known[identifier][0], text, key) for identifier, text, key in wordings), reserved
 
 
 TEMPLATES = _default_templates()

@@ -19,7 +19,16 @@ from wardlight.llm.batches import map_texts
 from wardlight.llm.license_templates import TEMPLATES, Template
 
 _WORD = re.compile(r"\w+(?:\.\d+)*")
-_SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense", "3.0": "3", "2.0": "2"}
+_SPELLINGS = {
+    "licence": "license",
+    "licenced": "licensed",
+    "sublicence": "sublicense",
+    "noderivs": "noderivatives",
+    "2.0": "2",
+    "3.0": "3",
+    "v2.0": "v2",
+    "v3.0": "v3",
+}
 _ASCII_WORDS_ONLY = bytes(byte if bytes([byte]).isalnum() else ord(" ") for byte in range(256))
 _ROUNDING = 1e-9
 
@@ -150,6 +159,8 @@ class Scanner:
         Within a window, words are unique even if the text has the same notice many times.
         """
         template, needed = self._wordings[number], int(self._needed[number])
+        if any(template[at] not in places for at in self._keys[number]):
+            return
         telling = sorted(range(len(template)), key=lambda at: self._spread[template[at]])[: len(template) - needed + 1]
         starts = sorted({place - at for at in telling for place in places.get(template[at], ())})
         wanted, tight, tried = Counter(template), len(template) // 3, None
