@@ -17,10 +17,11 @@ _ROW_OVERHEAD = 1024
 Item = TypeVar("Item")
 
 
-def _slices(batch: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatch]:
+def slices(batch: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatch]:
+    """Successive parts of a batch, each a single row or within `SLICE_BYTES`."""
     if len(batch) > 1 and batch.nbytes > SLICE_BYTES:
-        yield from _slices(batch.slice(0, len(batch) // 2))
-        yield from _slices(batch.slice(len(batch) // 2))
+        yield from slices(batch.slice(0, len(batch) // 2))
+        yield from slices(batch.slice(len(batch) // 2))
     else:
         yield batch
 
@@ -42,7 +43,7 @@ def map_texts(text: Column, prepare: Callable[[], Callable[[list[str]], Iterable
     def from_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
         for batch in batches:
-            texts = ([decoded(raw) for raw in part.to_pylist()] for part in _slices(batch))
+            texts = ([decoded(raw) for raw in part.to_pylist()] for part in slices(batch))
             yield pa.concat_arrays([pa.array(list(compute(some)), arrow_type) for some in texts])
 
     return from_texts(text.cast("binary"))
@@ -67,7 +68,7 @@ def _row_bytes(row: tuple) -> int:
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        for part in _slices(batch):
+        for part in slices(batch):
             yield from zip(*(column.to_pylist() for column in part.columns), strict=True)
 
 
