@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_same_rows
-from wardlight.llm import queries
+from wardlight.llm import queries, queries_sql
 from wardlight.llm.queries_sql import EXACT_DUPLICATES
 from wardlight.session import concurrently
 
@@ -29,6 +29,16 @@ LEADING_COLUMNS = {
     queries.source_mix: "doc_id bigint, size bigint, source_size bigint, target double, taken bigint",
     queries.document_toxicity: "doc_id bigint, held_out boolean, score double, predicted int",
     queries.training_batches: "doc_id bigint, copy int, piece int, token_start bigint, n_tokens int, bucket int",
+    queries.benchmark_contamination: (
+        "doc_id bigint, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, contaminated boolean"
+    ),
+    queries.embedding_clusters: (
+        "vec_id bigint, cluster int, distance bigint, cluster_inertia bigint, inertia bigint, centroid_sha256 string"
+    ),
+    queries.infilling_examples: (
+        "doc_id bigint, n bigint, form string, prefix_chars bigint, middle_chars bigint, output_sha256 string, "
+        "restored_sha256 string"
+    ),
 }
 
 
@@ -41,7 +51,7 @@ def frames(spark, sample_dir):
 @pytest.fixture(scope="module")
 def sql(sample_dir):
     connection = duckdb.connect()
-    for name in ("documents", "labels", "pages", "embeddings"):
+    for name in ("documents", "labels", "pages", "embeddings", "benchmark"):
         connection.execute(f"CREATE VIEW {name} AS FROM '{sample_dir}/{name}.parquet'")
     return lambda statement: connection.execute(statement).fetchall()
 
@@ -51,6 +61,13 @@ def test_columns_and_types(frames):
         assert ", ".join(map(" ".join, frames[query].dtypes)).startswith(columns)
 
 
+@pytest.mark.parametrize(
+    "query", [queries.benchmark_contamination, queries.embedding_clusters, queries.infilling_examples]
+)
+def test_exact_queries_match_their_sql(frames, sql, query):
+    assert_same_rows(frames[query], sql(getattr(queries_sql, query.__name__.upper())))
+
+
 def test_held_out_languages(frames, sql):
     truth, rows = dict(sql("SELECT doc_id, lang FROM documents")), frames[queries.document_languages].collect()
     assert {row.doc_id: row.held_out for row in rows} == {key: zlib.crc32(b"%d" % key) % 4 == 2 for key in truth}

@@ -5,13 +5,26 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.llm import queries
+from wardlight.llm.decontamination import decontaminate
+from wardlight.llm.fill_in_middle import fill_in_middle
 from wardlight.llm.warc import write_archive
 from wardlight.session import get_session
 from wardlight.sources.tables import write_table
 
+
+def _clean_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold no ten-word window of a benchmark item."""
+    return decontaminate(*(queries.read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+def _infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training."""
+    return fill_in_middle(queries.read_corpus_table(spark, data_dir, "documents"), queries.INFILLING)
+
+
 JOBS = {
     "extract": queries.page_texts,
     "languages": queries.document_languages,
@@ -22,6 +35,10 @@ JOBS = {
     "neighbours": queries.nearest_neighbours,
     "mix": queries.source_mix,
     "pack": queries.training_batches,
+    "contamination": queries.benchmark_contamination,
+    "decontaminate": _clean_documents,
+    "clusters": queries.embedding_clusters,
+    "infill": _infilled_documents,
 }
 
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.llm.clustering import KMeans, cluster_vectors
+from wardlight.llm.decontamination import find_contamination
 from wardlight.llm.exact_dedup import exact_copies
+from wardlight.llm.fill_in_middle import Infilling, fill_in_middle, restored
 from wardlight.llm.language import fit_languages
 from wardlight.llm.licenses import scan_licenses
 from wardlight.llm.main_text import with_main_text
@@ -24,6 +27,8 @@ MIX = {"weights": (3, 1, 2), "total_share": 1.5, "max_epochs": 2}
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 TOXIC_FROM = 0.7
+K_MEANS = KMeans(clusters=40, dimensions=64, rounds=5, scale=256, seed=2)
+INFILLING = Infilling(percent=100, suffix_first_percent=50, seed=7)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -97,3 +102,42 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length bucket, batch and slot of every sequence of BPE tokens in the documents."""
     return plan_batches(read_corpus_table(spark, data_dir, "documents"), Tokenizer.load().count(F.col("text")))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of every document's words lie in ten-word windows of benchmark items, and a digest of those items."""
+    found = find_contamination(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    return found.selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(items)) AS n_items",
+        "sha2(array_join(sort_array(CAST(items AS ARRAY<STRING>)), ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster after five rounds of exact k-means, with the inertias and a digest of its centroid."""
+    clustering = cluster_vectors(read_corpus_table(spark, data_dir, "embeddings"), K_MEANS)
+    # One row per centroid.
+    clusters = clustering.clusters().selectExpr(
+        "*", "sha2(array_join(CAST(centroid AS ARRAY<STRING>), ','), 256) AS centroid_sha256"
+    )
+    return clustering.members.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut between lines for fill-in-the-middle training, with digests of the example and its inverse."""
+    examples = fill_in_middle(read_corpus_table(spark, data_dir, "documents"), INFILLING)
+    return examples.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("text"), F.col("form"), INFILLING), 256).alias("restored_sha256"),
+    )
