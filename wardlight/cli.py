@@ -29,7 +29,7 @@ from wardlight.plans.cleaning import clean_delivery
 from wardlight.plans.daily import run_daily
 from wardlight.plans.exploration import audit_delivery, explore_delivery
 from wardlight.plans.matrices import build_matrix, build_study_matrix, refresh_matrix, stored_matrix
-from wardlight.plans.partitioning import partition_delivery
+from wardlight.plans.partitioning import excerpt, partition_delivery
 from wardlight.plans.queues import QUEUE_POLICIES, queue_policy
 from wardlight.plans.rule_validation import validate_rules
 from wardlight.plans.scoring_features import backfill_scoring_features, build_scoring_features
@@ -60,6 +60,8 @@ _OPTIONS = {
     "--as-of": {**_DATE, "required": True},
     "--first": {**_DATE, "required": True},
     "--last": {**_DATE, "required": True},
+    "--since": {**_DATE, "help": "leave out what happened before this day"},
+    "--before": {**_DATE, "help": "leave out what happened on or after this day"},
     "--label-cutoff": {**_DATE, "help": "train on labels known by then; default: the as-of or end date"},
     "--output": {"help": "store the result here and not in the workspace"},
     "--feature-store": {"help": "the label-free feature store, if it is not in the workspace"},
@@ -166,10 +168,11 @@ def _clean(run: Run) -> DataFrame:
     return clean_delivery(run.records, output, run.args.start, run.args.end)
 
 
-@_job("partition", "--output")
+@_job("partition", "--since", "--before", "--output")
 def _partition(run: Run) -> DataFrame:
-    """Store the raw tables unchanged by month, as data for the other jobs."""
-    months = partition_delivery(run.records, run.args.output or run.workspace.path("delivery"))
+    """Store the raw tables, or a period of them, unchanged by month, as data for the other jobs."""
+    records = excerpt(run.records, run.args.since, run.args.before)
+    months = partition_delivery(records, run.args.output or run.workspace.path("delivery"))
     return months.groupBy("source").sum("n_rows").toDF("source", "n_rows").orderBy("source")
 
 

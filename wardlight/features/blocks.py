@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from wardlight.functions.times import ALWAYS
 from wardlight.operators.tallies import Evidence, Tally, tally_residents, tally_rows, tally_windows
 from wardlight.operators.windows import WINDOW_KEY, Span, WindowGrid
 from wardlight.sources.records import Records
@@ -60,9 +61,9 @@ class Block:
         return [tally.span for tally in self.tallies]
 
     def rows(self, records: Records, grid: WindowGrid | None = None) -> DataFrame:
-        """The block's records, possibly without those too old for the grid."""
-        needed_from = grid.needs_records_from(TABLES[self.table].time, self.spans) if grid else None
-        return records.valid(self.table, needed_from).where(self.where)
+        """The block's records, possibly without those too old or too new for the grid."""
+        needed = grid.needs(TABLES[self.table].time, self.spans) if grid else ALWAYS
+        return records.valid(self.table, needed).where(self.where)
 
     def attachments(self, records: Records, grid: WindowGrid) -> list[DataFrame]:
         """Per-window aggregates, other than tallies, that the features draw on."""
@@ -74,7 +75,7 @@ class Block:
         def delayed(feature: Feature) -> Feature:
             if not feature.tally or feature.tally.span.known_at:
                 return feature
-            span = replace(feature.tally.span, known_at=ENTERED_AT)
+            span = replace(feature.tally.span, known_at=(ENTERED_AT,))
             return replace(feature, tally=replace(feature.tally, span=span))
 
         return replace(self, features=tuple(map(delayed, self.features)))

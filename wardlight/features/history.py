@@ -88,15 +88,15 @@ def _incident_features() -> tuple[Feature, ...]:
 
 def _admission_features() -> tuple[Feature, ...]:
     """Admissions are often entered weeks late, so one counts only once it is effective and entered."""
-    known = "greatest(effective_date, created_at)"
-    current = active("effective_date", "ineffective_date", known_at="created_at")
+    entered, known = ("created_at",), ("effective_date", "created_at")
+    current = active("effective_date", "ineffective_date", known_at=entered)
     statuses = {name: equals("admission_status", status) for name, status in ADMISSION_STATUSES.items()}
     return (
         count("admission_active_count", current),
         Feature("admission_active_any", "tinyint", "admission_active_count > 0"),
         *(exists(f"admission_active_{name}", current, status) for name, status in statuses.items()),
         *(
-            count(f"admission_{name}_{days}d", last_days(days, "effective_date", known_at="created_at"), status)
+            count(f"admission_{name}_{days}d", last_days(days, "effective_date", known_at=entered), status)
             for name, status in {"count": "true", **statuses}.items()
             for days in (30, 90)
         ),

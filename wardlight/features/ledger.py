@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from wardlight.domain import EVENT_TYPES
-from wardlight.functions.times import within
+from wardlight.functions.times import Period
 from wardlight.functions.values import is_in, lookup
 from wardlight.sources.records import Records
 from wardlight.sources.schemas import UNPLANNED
@@ -19,6 +19,7 @@ EVENT_KEY = ("event_id", "event_type")
 
 def build_ledger(records: Records, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
     """Priced incidents and unplanned transfers, optionally within [start, end). Either may be a stream."""
+    records = records.within(Period(start, end), TABLES)
     event_of = {event.incident_type: event.name for event in EVENT_TYPES if event.incident_type}
     incidents = (
         records.valid("incidents")
@@ -44,8 +45,5 @@ def build_ledger(records: Records, start: datetime | None = None, end: datetime
     )
     costs = lookup("event_type", {event.name: event.claim_cost for event in EVENT_TYPES})
     horizons = lookup("event_type", {event.name: event.horizon_days for event in EVENT_TYPES})
-    return (
-        incidents.unionByName(transfers)
-        .where(within("event_time", start, end))
-        .selectExpr("*", f"{costs} AS claim_cost", f"smallint({horizons}) AS horizon_days")
-    )
+    events = incidents.unionByName(transfers)
+    return events.selectExpr("*", f"{costs} AS claim_cost", f"smallint({horizons}) AS horizon_days")

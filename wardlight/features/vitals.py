@@ -53,7 +53,7 @@ def clamp_readings(vitals: DataFrame, clamped: Sequence[str] = VITAL_TYPES) -> D
 
 
 def _stats_by_type(
-    grid: WindowGrid, vitals: DataFrame, clamped: Sequence[str], known_at: str | None = None
+    grid: WindowGrid, vitals: DataFrame, clamped: Sequence[str], known_at: tuple[str, ...] = ()
 ) -> DataFrame:
     readings = clamp_readings(vitals, clamped)
     return rolling_stats(grid, readings, "vital_type", "measured_at", "value", LOOKBACKS, known_at)
@@ -77,14 +77,14 @@ class VitalsBlock(Block):
     """Features drawn from rolling statistics: each type's statistics are attached as one column."""
 
     clamped: tuple[str, ...] = MODEL_CLAMPED
-    known_at: str | None = None
+    known_at: tuple[str, ...] = ()
 
     @property
     def spans(self) -> list[Span]:
         return [last_days(days, "measured_at") for days in LOOKBACKS]
 
     def as_entered(self) -> Block:
-        return replace(self, known_at=ENTERED_AT)
+        return replace(self, known_at=(ENTERED_AT,))
 
     def attachments(self, records: Records, grid: WindowGrid) -> list[DataFrame]:
         stats = _stats_by_type(grid, self.rows(records, grid), self.clamped, self.known_at)

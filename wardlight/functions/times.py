@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
 from wardlight.functions.values import literal
 
 DAY = 86_400_000_000
 EPOCH = datetime(1970, 1, 1)
+TICK = timedelta(microseconds=1)
 MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 Day = str | date | datetime
@@ -64,3 +66,33 @@ def within(timestamp: str, start: datetime | None, end: datetime | None) -> str:
     """Whether a time lies in [start, end). A missing bound does not restrict."""
     bounds = [f"{timestamp} {test} {literal(bound)}" for test, bound in ((">=", start), ("<", end)) if bound]
     return " AND ".join(bounds) or "true"
+
+
+@dataclass(frozen=True)
+class Period:
+    """The times in [start, end); a missing bound does not restrict. With `undated`, a null time lies in it too."""
+
+    start: datetime | None = None
+    end: datetime | None = None
+    undated: bool = False
+
+    def holds(self, timestamp: str) -> str:
+        return self._or_undated(timestamp, within(timestamp, self.start, self.end))
+
+    def meets_month(self, month: str) -> str:
+        """Whether the month that starts on a date has a moment of the period."""
+        bounds = [f"{month} >= {literal(self.start.date().replace(day=1))}"] if self.start else []
+        bounds += [f"{month} <= {literal((self.end - TICK).date().replace(day=1))}"] if self.end else []
+        return self._or_undated(month, " AND ".join(bounds) or "true")
+
+    def holds_micros(self, micros: str) -> str:
+        """`holds` for a time in microseconds since 1970."""
+        bounds = (">=", self.start), ("<", self.end)
+        tests = [f"{micros} {test} {(bound - EPOCH) // TICK}L" for test, bound in bounds if bound]
+        return self._or_undated(micros, " AND ".join(tests) or "true")
+
+    def _or_undated(self, column: str, test: str) -> str:
+        return f"({test} OR {column} IS NULL)" if self.undated else test
+
+
+ALWAYS = Period()

@@ -18,7 +18,7 @@ def rolling_stats(
     time: str,
     value: str,
     lookbacks: Sequence[int],
-    known_at: str | None = None,
+    known_at: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per window (`SLOT`) and `kind` that has a reading within the longest lookback.
 

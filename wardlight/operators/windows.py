@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.times import DAY, from_micros, plus_days, to_micros, whole_days
+from wardlight.functions.times import ALWAYS, DAY, TICK, Period, from_micros, plus_days, to_micros, whole_days
 from wardlight.functions.values import ceil_div, literal, named
 from wardlight.operators.joins import HotKeys, fits_broadcast, hot_keys, join_salted
 
@@ -30,42 +30,58 @@ _RUN = ("resident_id", "_origin", "_first", "_end")
 class Span:
     """The moments at which a record counts: from `start` up to, not including, `end`.
 
-    Both are SQL over the record, moved by their shifts in microseconds. A null start never counts
-    and a null end never expires. With `known_at`, the record also has to be entered first. The moment
-    tested is a window's feature cutoff, or for an `outcome` the start of the window.
+    Both are columns of the record, moved by their shifts in microseconds. A null start never counts, unless
+    `undated_is_past`, and a null end never expires. The times in `known_at`, such as that of the record's entry, must
+    have come too. The moment tested is a window's feature cutoff, or for an `outcome` the start of the window.
     """
 
     start: str
     end: str | None = None
     start_shift: int = 0
     end_shift: int = 0
-    known_at: str | None = None
+    known_at: tuple[str, ...] = ()
     outcome: bool = False
+    undated_is_past: bool = False
+
+    @property
+    def beginning(self) -> str:
+        return f"coalesce({self.start}, {literal(datetime.min)})" if self.undated_is_past else self.start
 
     def touches(self, earliest: datetime, latest: datetime) -> str:
         """A test on the bare time columns, fit for the scan, for counting at some moment in a range."""
-        tests = [f"{self.start} <= {literal(latest - timedelta(microseconds=self.start_shift))}"]
-        if self.known_at:
-            tests.append(f"{self.known_at} <= {literal(latest)}")
+        tests = [f"{self.beginning} <= {literal(latest - self.start_shift * TICK)}"]
+        tests += [f"{time} <= {literal(latest)}" for time in self.known_at]
         if self.end:
-            unexpired = f"{self.end} > {literal(earliest - timedelta(microseconds=self.end_shift))}"
+            unexpired = f"{self.end} > {literal(earliest - self.end_shift * TICK)}"
             tests.append(unexpired if self.end == self.start else f"({unexpired} OR {self.end} IS NULL)")
         return " AND ".join(tests)
 
+    def period_of(self, time: str, earliest: datetime, latest: datetime) -> Period:
+        """The values that one time column can have in a record that `touches` a range."""
+        if time == self.start:
+            start = earliest - (self.end_shift - 1) * TICK if time == self.end else None
+            return Period(start, latest - (self.start_shift - 1) * TICK, self.undated_is_past)
+        return Period(end=latest + TICK) if time in self.known_at else Period(undated=True)
+
 
 def ever(time: str) -> Span:
     """At or before the cutoff, however long ago."""
     return Span(time)
 
 
-def last_days(days: int, time: str, closed: bool = False, known_at: str | None = None) -> Span:
+def last_days(days: int, time: str, closed: bool = False, known_at: tuple[str, ...] = ()) -> Span:
     """In (cutoff - days, cutoff], or with `closed` in [cutoff - days, cutoff]."""
     return Span(time, time, end_shift=days * DAY + int(closed), known_at=known_at)
 
 
-def active(start: str, end: str, undated_is_past: bool = False, known_at: str | None = None) -> Span:
+def previous_days(days: int, time: str) -> Span:
+    """In as many days before the `last_days`."""
+    return Span(time, time, start_shift=days * DAY, end_shift=2 * days * DAY)
+
+
+def active(start: str, end: str, undated_is_past: bool = False, known_at: tuple[str, ...] = ()) -> Span:
     """Begun by the cutoff and not ended by it."""
-    return Span(f"coalesce({start}, {literal(datetime.min)})" if undated_is_past else start, end, known_at=known_at)
+    return Span(start, end, known_at=known_at, undated_is_past=undated_is_past)
 
 
 def next_days(days: int, time: str) -> Span:
@@ -197,21 +213,25 @@ class WindowGrid:
     def _gap(self, span: Span) -> int:
         return 0 if span.outcome else self.embargo_days * DAY
 
+    def _moments(self, span: Span) -> tuple[datetime, datetime]:
+        """The first and the last moment at which the grid tests a span."""
+        return self.earliest - self._gap(span) * TICK, self.latest - self._gap(span) * TICK
+
     def reaches(self, span: Span) -> str:
         """A scan filter that drops records whose span misses every window of the grid."""
-        gap = timedelta(microseconds=self._gap(span))
-        return span.touches(self.earliest - gap, self.latest - gap)
+        return span.touches(*self._moments(span))
 
-    def needs_records_from(self, time: str, spans: Sequence[Span]) -> datetime | None:
-        """The oldest value of a time column that the spans reach, or None if one of them sets no limit."""
-        if any((span.start, span.end) != (time, time) for span in spans):
-            return None
-        return self.earliest - timedelta(microseconds=max(self._gap(span) + span.end_shift for span in spans))
+    def needs(self, time: str, spans: Sequence[Span]) -> Period:
+        """The values of a time column outside which no record counts for any of the spans in any window."""
+        periods = [span.period_of(time, *self._moments(span)) for span in spans] or [ALWAYS]
+        starts, ends = [period.start for period in periods], [period.end for period in periods]
+        undated = any(period.undated for period in periods)
+        return Period(min(starts) if all(starts) else None, max(ends) if all(ends) else None, undated)
 
     def since(self, span: Span) -> str:
         """SQL for `_since`: the first window start, in microseconds, for which a record counts."""
-        begun = f"{to_micros(span.start)} + {span.start_shift}L"
-        known = f"greatest({begun}, {to_micros(span.known_at)})" if span.known_at else begun
+        begun = f"{to_micros(span.beginning)} + {span.start_shift}L"
+        known = f"greatest({begun}, {', '.join(map(to_micros, span.known_at))})" if span.known_at else begun
         return f"({known} + {self._gap(span)}L)"
 
     def until(self, span: Span) -> str:
@@ -259,7 +279,7 @@ class WindowGrid:
         bounded = records.where(self.reaches(span)).selectExpr(
             "*", f"{self.since(span)} AS _since", f"{self.until(span)} AS _until"
         )
-        began = self.since(replace(span, known_at=None)) if span.known_at else "_since"
+        began = self.since(replace(span, known_at=())) if span.known_at else "_since"
         return (
             self.locate(bounded)
             .selectExpr("*", "explode(sequence(_from, _to - 1)) AS _index")

@@ -1,4 +1,4 @@
-"""Storing a delivery by calendar month, so that jobs over a date range open fewer files."""
+"""Storing a delivery by calendar month and in time order, so that jobs over a period read little else."""
 
 from __future__ import annotations
 
@@ -6,33 +6,66 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wardlight.functions.times import month_of
+from wardlight.functions.times import Day, Period, month_of, parse_day, to_micros
 from wardlight.functions.values import literal, named
-from wardlight.operators.frames import union_all
+from wardlight.operators.frames import small_frame, union_all, with_all_groups
 from wardlight.session import concurrently
 from wardlight.sources import files
 from wardlight.sources.records import Records
-from wardlight.sources.schemas import MONTH, TABLES
+from wardlight.sources.schemas import MICROS, MONTH, TABLES
 from wardlight.sources.tables import write_table
 
+_SPAN = {"n_ids": "count(DISTINCT id)", "first_time": "min(time)", "last_time": "max(time)"}
 
-def partition_delivery(records: Records, store: str) -> DataFrame:
+
+def store_by_month(records: Records, store: str) -> Records:
     """Copy every row and column of all tables to `store`, which every job accepts in place of the delivery.
 
-    Retracted, planned, repeated and undated rows stay as they are. Each table is replaced only once its copy is
-    whole. Returns the rows, distinct ids and time span of each table and month, as read back.
+    Retracted, planned, repeated and undated rows stay as they are. The files of a month hold successive stretches of
+    it, in order, so the statistics of a row group or page show whether a reader needs it. Rows of one moment, or of
+    none, are split by id, however many they are. Each table is replaced only once its copy is whole.
     """
 
-    def copy(name: str) -> DataFrame:
-        rows, path, time = records.delivered(name), files.join(store, f"{name}.parquet"), TABLES[name].time
-        dated = rows.selectExpr("*", f"{month_of(time)} AS {MONTH}")
+    def copy(name: str) -> None:
+        rows, table = records.delivered(name), TABLES[name]
+        dated = rows.selectExpr("*", f"{to_micros(table.time)} AS {MICROS}", f"{month_of(table.time)} AS {MONTH}")
+        ordered = dated.repartitionByRange(MICROS, table.key).sortWithinPartitions(MONTH, MICROS)
         # Without a row there is no partition, and so no file that would hold the schema.
-        stored = write_table(dated.hint("rebalance", MONTH), path, partition=MONTH, flat=rows.isEmpty())
-        key = next(iter(TABLES[name].columns))
-        return stored.selectExpr(f"{literal(name)} AS source", f"{MONTH} AS month", f"{key} AS id", f"{time} AS time")
+        write_table(ordered, files.join(store, f"{name}.parquet"), partition=MONTH, flat=rows.isEmpty())
 
     records.check(TABLES)
-    copies = concurrently(records.spark, [partial(copy, name) for name in TABLES])
-    return union_all(copies).groupBy("source", "month").agg(
-        *named(n_rows="count(*)", n_ids="count(DISTINCT id)", first_time="min(time)", last_time="max(time)")
+    concurrently(records.spark, [partial(copy, name) for name in TABLES])
+    return Records(records.spark, store)
+
+
+def partition_delivery(records: Records, store: str) -> DataFrame:
+    """`store_by_month`, returning the rows, distinct ids and time span of each table and month, as read back."""
+    by_month = _dated_ids(store_by_month(records, store)).groupBy("source", *named(month=month_of("time")))
+    return by_month.agg(*named(n_rows="count(*)", **_SPAN))
+
+
+def excerpt(records: Records, start: Day | None = None, end: Day | None = None) -> Records:
+    """All residents, with the records of what happened in [start, end). Without a start, it is the snapshot at `end`."""
+    start, end = (day and parse_day(day) for day in (start, end))
+    if start and end and start >= end:
+        raise ValueError(f"the start {start:%Y-%m-%d} must precede the end {end:%Y-%m-%d}")
+    names = [name for name in TABLES if name != "residents"]
+    if start:
+        return records.within(Period(start, end), names)
+    return records.before(end, names) if end else records
+
+
+def table_spans(records: Records) -> DataFrame:
+    """Each table's rows, undated rows, distinct ids, and first and last time."""
+    spans = _dated_ids(records).groupBy("source").agg(
+        *named(n_rows="count(*)", n_undated="count_if(time IS NULL)", **_SPAN)
+    )
+    sources = small_frame(records.spark, [(name,) for name in TABLES], "source string")
+    return with_all_groups(spans, sources, zero=("n_rows", "n_undated", "n_ids"))
+
+
+def _dated_ids(records: Records) -> DataFrame:
+    return union_all(
+        records.raw(name).selectExpr(f"{literal(name)} AS source", f"{table.key} AS id", f"{table.time} AS time")
+        for name, table in TABLES.items()
     )

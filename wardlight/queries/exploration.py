@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.domain import HOLDOUT_START
+from wardlight.domain import HOLDOUT_START, TEST_START
 from wardlight.exploration import cohort, delivery, events, matrix
 from wardlight.features.blocks import names_of
 from wardlight.features.history import ADMISSIONS
@@ -144,3 +144,17 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all raw tables unchanged by calendar month, and describe each table's months."""
     return partitioning.partition_delivery(Records(spark, data_dir), scratch_folder(spark))
+
+
+def _by_month(spark: SparkSession, data_dir: str) -> Records:
+    return partitioning.store_by_month(Records(spark, data_dir), scratch_folder(spark))
+
+
+def time_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each table holds of the test period, read from only these months of a store by month."""
+    return partitioning.table_spans(partitioning.excerpt(_by_month(spark, data_dir), TEST_START, HOLDOUT_START))
+
+
+def snapshot_before(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each table holds of the time before the test period, read without any later month of a store by month."""
+    return partitioning.table_spans(partitioning.excerpt(_by_month(spark, data_dir), end=TEST_START))

@@ -257,3 +257,18 @@ PARTITION_DELIVERY = _UNION.join(
         FROM {table} GROUP BY month"""
     for table, time in (_EVENT_TIMES | _OTHER_TIMES).items()
 )
+
+
+def _table_spans(start: str, end: str, with_undated: tuple[str, ...] = ()) -> str:
+    return _UNION.join(
+        f"""SELECT '{table}' AS source, count(*) AS n_rows, count(*) - count({time}) AS n_undated,
+                   count(DISTINCT #1) AS n_ids, min({time}) AS first_time, max({time}) AS last_time
+            FROM {table}
+            WHERE {table == "residents"}
+               OR coalesce({time} >= TIMESTAMP '{start}' AND {time} < TIMESTAMP '{end}', {table in with_undated})"""
+        for table, time in (_EVENT_TIMES | _OTHER_TIMES).items()
+    )
+
+
+TIME_RANGE = _table_spans("2024-07-01", "2025-01-01")
+SNAPSHOT_BEFORE = _table_spans("-infinity", "2024-07-01", with_undated=("diagnoses", "needs"))

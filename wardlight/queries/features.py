@@ -8,7 +8,7 @@ from wardlight.domain import HISTORY_END, HISTORY_START, HOLDOUT_START
 from wardlight.features import history, residents, vitals
 from wardlight.features.blocks import Block, resident_features, window_features
 from wardlight.features.matrices import SCORING_BLOCKS, Matrix, fortnightly, pack, study, weekly
-from wardlight.functions.times import within
+from wardlight.functions.times import Period
 from wardlight.operators.windows import WINDOW_KEY, WindowGrid, observed_stays
 from wardlight.plans.cleaning import clean_delivery
 from wardlight.plans.matrices import build_matrices, build_study_matrix
@@ -28,6 +28,10 @@ def _stored(spark: SparkSession, data_dir: str, matrix: Matrix) -> DataFrame:
     return pack(stored, matrix.blocks)
 
 
+def _history_readings(records: Records) -> DataFrame:
+    return records.within(Period(HISTORY_START, HISTORY_END), ["vitals"]).valid("vitals")
+
+
 def clean_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw tables without the rows that do not count, and audit what was dropped."""
     return clean_delivery(Records(spark, data_dir), scratch_folder(spark))
@@ -35,8 +39,7 @@ def clean_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clip_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid readings of the history period, with typing slips clamped to each type's clinical range."""
-    readings = Records(spark, data_dir).valid("vitals").where(within("measured_at", HISTORY_START, HISTORY_END))
-    return vitals.clamp_readings(readings.drop("strikeout", "created_at"))
+    return vitals.clamp_readings(_history_readings(Records(spark, data_dir)).drop("strikeout", "created_at"))
 
 
 def observation_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +76,7 @@ def age_and_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
 def vitals_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of every vital type over the 3, 7 and 14 days before each cutoff, in long form."""
     records = Records(spark, data_dir)
-    readings = records.valid("vitals").where(within("measured_at", HISTORY_START, None))
-    return vitals.long_vital_stats(weekly().grid(records), readings)
+    return vitals.long_vital_stats(weekly().grid(records), _history_readings(records))
 
 
 def flat_vitals_features(spark: SparkSession, data_dir: str) -> DataFrame:

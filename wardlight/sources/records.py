@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from wardlight.functions.values import literal
+from wardlight.functions.times import ALWAYS, Period
 from wardlight.session import concurrently
 from wardlight.sources import files
 from wardlight.sources.publishing import published, staging_area
-from wardlight.sources.schemas import MONTH, TABLES
+from wardlight.sources.schemas import ENTERED_AT, MICROS, MONTH, TABLES
 
 _SUFFIX = ".parquet"
 
@@ -20,8 +21,8 @@ _SUFFIX = ".parquet"
 class Records:
     """The tables `<folder>/<name>.parquet`, each a file or a folder, opened on first use.
 
-    A table may be partitioned by `event_month`, as `partition_delivery` does. Spark cannot skip Parquet row groups
-    by a timestamp without a zone, so that is what lets the daily run read only the last weeks of the largest tables.
+    Spark cannot skip Parquet row groups by a timestamp without a zone. In a store made by `partition_delivery`, a
+    reader of some period opens only its months, and skips the rest of the first and last by an integer copy of the time.
 
     `frames` supplies tables from elsewhere, such as a catalog or a stream, and takes precedence.
     """
@@ -35,28 +36,23 @@ class Records:
         self._opened: dict[str, DataFrame] = {}
         self._checked: set[str] = set()
 
-    def raw(self, name: str, needed_from: datetime | None = None) -> DataFrame:
-        """The rows of a table as delivered. Those dated before `needed_from` may be left out."""
-        table = self._frames[name] if name in self._frames else self._open(name)
-        if name not in TABLES or MONTH not in table.columns:
-            return table
-        if needed_from:
-            table = table.where(f"{MONTH} >= {literal(needed_from.date().replace(day=1))}")
-        return table.drop(MONTH)
+    def raw(self, name: str, needed: Period = ALWAYS) -> DataFrame:
+        """The rows of a table as delivered. Those dated outside the `needed` period may be left out."""
+        return self._reaching(name, needed).drop(MONTH, MICROS) if name in TABLES else self._reaching(name, ALWAYS)
 
     def delivered(self, name: str) -> DataFrame:
         """A table with the columns and types that it came with, declared or not."""
         table = self._frames[name] if name in self._frames else self._read(name, self.spark.read)
-        return table.drop(MONTH) if name in TABLES else table
+        return table.drop(MONTH, MICROS) if name in TABLES else table
 
     def names(self) -> list[str]:
         """Every table that the delivery holds, known or not."""
         entries = files.list_names(self.spark, self._folder) if self._folder else []
         return sorted({*self._frames, *(entry.removesuffix(_SUFFIX) for entry in entries if entry.endswith(_SUFFIX))})
 
-    def valid(self, name: str, needed_from: datetime | None = None) -> DataFrame:
+    def valid(self, name: str, needed: Period = ALWAYS) -> DataFrame:
         """A table without its retracted or deleted rows."""
-        return self.raw(name, needed_from).where(TABLES[name].valid)
+        return self.raw(name, needed).where(TABLES[name].valid)
 
     @property
     def residents(self) -> DataFrame:
@@ -69,14 +65,33 @@ class Records:
         """The same delivery with some tables swapped."""
         return Records(self.spark, self._folder, {**self._frames, **frames})
 
+    def within(self, period: Period, names: Iterable[str]) -> Records:
+        """The same delivery, in which the named tables hold only what happened in a period."""
+        return self.replacing({name: self._dated(name, period) for name in names})
+
     def before(self, cutoff: datetime, names: Iterable[str]) -> Records:
-        """A snapshot in which the named tables hold only what happened strictly before the cutoff."""
-        snapshot = {}
-        for name in names:
-            table = TABLES[name]
-            undated = f" OR {table.time} IS NULL" if table.undated_is_past else ""
-            snapshot[name] = self.raw(name).where(f"{table.time} < {literal(cutoff)}{undated}")
-        return self.replacing(snapshot)
+        """A snapshot in which the named tables hold only what happened strictly before the cutoff.
+
+        Diagnoses and needs without a date are taken to be older than any cutoff.
+        """
+        periods = {name: Period(end=cutoff, undated=TABLES[name].undated_is_past) for name in names}
+        return self.replacing({name: self._dated(name, period) for name, period in periods.items()})
+
+    def entered(self, period: Period, names: Iterable[str]) -> Records:
+        """The same delivery, in which the named tables hold only what was entered in a period."""
+        return self.replacing({name: self._reaching(name, ALWAYS).where(period.holds(ENTERED_AT)) for name in names})
+
+    def _dated(self, name: str, period: Period) -> DataFrame:
+        return self._reaching(name, period).where(period.holds(TABLES[name].time))
+
+    def _reaching(self, name: str, period: Period) -> DataFrame:
+        """A table that skips what its layout shows to be outside a period, and keeps the columns to skip more."""
+        table = self._frames[name] if name in self._frames else self._open(name)
+        if period == ALWAYS or MONTH not in table.columns:
+            return table
+        table = table.where(period.meets_month(MONTH))
+        # Files that lack the integer time read it as null, and must not be skipped for that.
+        return table.where(replace(period, undated=True).holds_micros(MICROS)) if MICROS in table.columns else table
 
     def check(self, names: Iterable[str]) -> None:
         """Fail on a missing table or column, which a declared schema would silently read as nulls."""
@@ -95,7 +110,9 @@ class Records:
     def _open(self, name: str) -> DataFrame:
         """Only a table that no job uses has its schema inferred."""
         if name not in self._opened:
-            reader = self.spark.read.schema(TABLES[name].schema) if name in TABLES else self.spark.read
+            reader = self.spark.read
+            if name in TABLES:
+                reader = reader.schema(f"{TABLES[name].schema}, {MICROS} bigint")
             self._opened[name] = self._read(name, reader)
         return self._opened[name]
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 ENTERED_AT = "created_at"
-# The optional partition column of a raw table: the first day of the month of a row's time.
-MONTH = "event_month"
+# What a store by month adds to a raw table: the first day of the month of a row's time, which names its folder, and
+# that time in microseconds since 1970, by which each file is sorted.
+MONTH, MICROS = "event_month", "event_micros"
 # A null strikeout is not known to stand, so the row is dropped with the retracted ones.
 NOT_RETRACTED = "strikeout = false"
 # A transfer that is not marked as planned is a return to hospital.
@@ -32,6 +33,10 @@ class Table:
         """Column names and their types, in order."""
         return dict(column.split() for column in self.schema.split(","))
 
+    @property
+    def key(self) -> str:
+        return next(iter(self.columns))
+
 
 _TABLES = (
     Table(
