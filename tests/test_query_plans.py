@@ -1,17 +1,20 @@
 """The shape of the plans that run on the largest tables."""
 
 import re
+from pathlib import Path
 
 import pytest
 
-from tests.deliveries import at
+from tests.deliveries import at, incident
 from tests.settings import overriding
 from wardlight.domain import HISTORY_END
 from wardlight.features.blocks import window_features
 from wardlight.features.matrices import SCORING_BLOCKS, weekly
 from wardlight.operators.joins import NARROW_ROW_BYTES, fits_broadcast, hot_keys
 from wardlight.operators.windows import WindowGrid, last_days
+from wardlight.plans.matrices import BY_RESIDENT, build_matrix, refresh_matrix, stored_matrix
 from wardlight.queries import exploration, features, rules, scoring
+from wardlight.sources.buckets import Buckets
 from wardlight.sources.records import Records
 
 
@@ -38,6 +41,21 @@ def test_the_matrix_shuffles_only_narrow_rows(spark, sample_dir, at_scale, plan_
     assert "Broadcast" not in plan and "_salt" in plan
 
 
+def test_the_wide_matrix_is_bucketed_and_refreshed_without_being_shuffled(spark, deliver, workspace, at_scale, plan_of):
+    def wide_shuffles(frame) -> list[str]:
+        inputs = re.findall(r"\) Exchange\nInput \[(\d+)\]: (.*)", plan_of(frame))
+        return [columns for width, columns in inputs if int(width) > 32]
+
+    residents = [{"resident_id": str(number), "admission_date": at("12-01")} for number in range(50)]
+    records, path = deliver(residents=residents, incidents=[incident(at("12-20"), resident="7")]), workspace.matrix("w")
+    assert not wide_shuffles(Buckets.by(spark, BY_RESIDENT).deal(weekly().build(records)))
+    build_matrix(deliver(residents=residents), weekly(), path)
+    assert len(list(Path(path).glob("part-*"))) == 8
+    refreshed = refresh_matrix(records, Records(spark, frames={"incidents": records.raw("incidents")}), weekly(), path)
+    (of_changes,) = wide_shuffles(stored_matrix(spark, path).read())
+    assert "_version" in of_changes and len(wide_shuffles(refreshed)) <= 1
+
+
 def test_one_date_needs_no_join_and_filters_at_the_scan(spark, sample_dir, plan_of):
     records = Records(spark, sample_dir)
     plan = plan_of(window_features(records, WindowGrid.daily(records.residents, HISTORY_END), SCORING_BLOCKS))

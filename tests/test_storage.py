@@ -1,5 +1,6 @@
 """Reading deliveries, exports that read back, and tables that survive a stopped writer."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,11 +8,20 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.deliveries import at
+from tests.settings import overriding
 from wardlight.operators.frames import small_frame
 from wardlight.sources import files, versions
 from wardlight.sources.records import Records
 from wardlight.sources.scratch import checkpoint, scratch_folder, shared_folder
-from wardlight.sources.tables import DatedTable, append_new, read_csv, read_table, write_csv, write_table
+from wardlight.sources.tables import (
+    DatedTable,
+    append_new,
+    read_csv,
+    read_table,
+    write_bucketed,
+    write_csv,
+    write_table,
+)
 from wardlight.sources.versions import KeyedTable
 
 
@@ -139,3 +149,39 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def shuffled_columns(plan: str) -> list[str]:
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+
+
+@pytest.mark.parametrize("partitions", ["3", "8", "50"])
+@pytest.mark.parametrize("compact_after", [2, 32])
+def test_pending_changes_do_not_shuffle_the_stored_rows(
+    spark, tmp_path, at_scale, plan_of, monkeypatch, partitions, compact_after
+):
+    monkeypatch.setattr(versions, "COMPACT_AFTER", compact_after)
+    root = str(tmp_path / "a table")
+    rows = spark.range(300).selectExpr("string(id div 10) AS who", "id % 10 AS week", "id AS wide")
+    write_bucketed(rows, root, ["who"])
+    table = KeyedTable(spark, root, ["who", "week"], bucket_by=["who"])
+    for number in range(3):
+        changed = rows.where(f"wide = {number}").selectExpr("who", "week", "-1L AS wide")
+        table.upsert(changed, removed=rows.where(f"wide = {10 + number}"))
+    with overriding(spark, {"spark.sql.shuffle.partitions": partitions}):
+        plan = plan_of(table.read())
+        assert_same_rows(table.read().select("wide"), [(-1,)] * 3 + [(n,) for n in range(3, 300) if not 10 <= n < 13])
+        chosen = table.read(among=rows.where("wide < 14"), without=rows.where("wide BETWEEN 2 AND 8"))
+        assert_same_rows(chosen, [("0", 0, -1), ("0", 1, -1), ("0", 9, 9), ("1", 3, 13)])
+    assert "Bucketed: true" in plan and "Broadcast" not in plan
+    assert ["_version" in columns for columns in shuffled_columns(plan) if "wide" in columns] == [True]
+
+
+@pytest.mark.parametrize("size", [0, 100])
+def test_a_bucketed_table_is_plain_parquet_and_keeps_its_buckets_in_another_session(spark, tmp_path, plan_of, size):
+    path, rows = str(tmp_path / "table"), spark.range(size).selectExpr("string(id % 20) AS who", "id")
+    write_bucketed(rows, path, ["who"])
+    assert_same_rows(spark.read.parquet(path), rows)
+    counts = read_table(spark.newSession(), path).groupBy("who").count()
+    assert_same_rows(counts, rows.groupBy("who").count())
+    assert "Exchange" not in plan_of(counts) and not spark.catalog.listTables()

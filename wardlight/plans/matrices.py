@@ -20,24 +20,26 @@ from wardlight.session import concurrently
 from wardlight.sources.records import Records
 from wardlight.sources.schemas import TABLES
 from wardlight.sources.scratch import checkpoint
-from wardlight.sources.tables import write_report, write_table
+from wardlight.sources.tables import write_bucketed, write_report, write_table
 from wardlight.sources.versions import KeyedTable
 from wardlight.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 SPARSEST_FEATURES = 10
+# A resident has a bounded number of windows, so these buckets are even however skewed the records are.
+BY_RESIDENT = ("resident_id",)
 
 
 def build_matrix(records: Records, matrix: Matrix, matrix_path: str, feature_path: str | None = None) -> DataFrame:
     """Store the labelled matrix, and the same rows without labels as the feature store.
 
-    Both replace what was there. Returns the stored matrix.
+    Both replace what was there, and are bucketed by resident as the build leaves them. Returns the stored matrix.
     """
     records.check(matrix.tables)
-    stored = write_table(matrix.build(records), matrix_path)
+    stored = write_bucketed(matrix.build(records), matrix_path, BY_RESIDENT)
     if feature_path:
-        write_table(stored.drop(*matrix.label_names), feature_path)
+        write_bucketed(stored.drop(*matrix.label_names), feature_path, BY_RESIDENT)
     rates = (f"avg({label}) AS {label}_rate" for label in matrix.label_names)
     log.info("built the %s matrix: %s", matrix.name, stored.selectExpr("count(*) AS windows", *rates).first().asDict())
     return stored
@@ -58,7 +60,7 @@ def build_matrices(
 
 def stored_matrix(spark: SparkSession, path: str) -> KeyedTable:
     """A stored matrix or feature store, including whatever `refresh_matrix` has merged into it."""
-    return KeyedTable(spark, path, WINDOW_KEY)
+    return KeyedTable(spark, path, WINDOW_KEY, bucket_by=BY_RESIDENT)
 
 
 def build_study_matrix(
@@ -94,7 +96,7 @@ def refresh_matrix(
     resident's earliest arrived row on are corrected, and windows outside a corrected stay are removed.
 
     The change is published in one step and merging it again alters nothing. Returns the whole matrix
-    with `is_new` and `label_changed`.
+    with `is_new` and `label_changed`; the features of untouched windows are neither rewritten nor shuffled.
     """
     records.check(matrix.tables)
     table = stored_matrix(records.spark, matrix_path)
@@ -102,21 +104,19 @@ def refresh_matrix(
     if feature_path and not stored_matrix(records.spark, feature_path).exists():
         raise FileNotFoundError(f"no complete feature store is stored at {feature_path}")
     unmatched = checkpoint(_unmatched(matrix.grid(records).windows(), before))
-    rebuilt = matrix.build(records, _stale_windows(records, arrived, matrix, missing=unmatched.where("is_due")))
-    removed = unmatched.where("NOT is_due")
+    stale = _stale_windows(records, arrived, matrix, missing=unmatched.where("is_due"))
+    rebuilt, removed = checkpoint(matrix.build(records, stale)), unmatched.where("NOT is_due")
+    untouched = table.read(without=rebuilt.select(*WINDOW_KEY).union(removed.select(*WINDOW_KEY)))
     if feature_path:
         # The matrix goes last: what is missing from it is what a restarted run recomputes.
-        rebuilt = checkpoint(rebuilt)
         stored_matrix(records.spark, feature_path).upsert(rebuilt.drop(*matrix.label_names), removed)
     table.upsert(rebuilt, removed)
 
     labels = f"struct({', '.join(matrix.label_names)})"
-    earlier = before.selectExpr(*WINDOW_KEY, f"{labels} AS _earlier")
-    return (
-        table.read()
-        .join(earlier, list(WINDOW_KEY), "left")
-        .selectExpr(*before.columns, "_earlier IS NULL AS is_new", f"(_earlier != {labels}) IS TRUE AS label_changed")
+    merged = rebuilt.join(before.selectExpr(*WINDOW_KEY, f"{labels} AS _earlier"), list(WINDOW_KEY), "left").selectExpr(
+        *before.columns, "_earlier IS NULL AS is_new", f"(_earlier != {labels}) IS TRUE AS label_changed"
     )
+    return merged.unionByName(untouched.selectExpr("*", "false AS is_new", "false AS label_changed"))
 
 
 def _unmatched(due: DataFrame, stored: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardlight.sources import files
+from wardlight.sources.buckets import Buckets, read_folder
 from wardlight.sources.publishing import WITHOUT_MARKER, new_attempt, published, publishing
 
 # Standard quoting, with spaces and microseconds kept, so that an export reads back unchanged.
@@ -43,9 +44,17 @@ def write_table(frame: DataFrame, path: str, partition: str | None = None, flat:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def write_bucketed(frame: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
+    """`write_table` in buckets of some columns, by which the stored rows are joined and grouped without a shuffle."""
+    buckets = Buckets.by(frame.sparkSession, columns)
+    with publishing(frame.sparkSession, path) as staged:
+        buckets.write(buckets.deal(frame), staged)
+    return buckets.read(frame.sparkSession, path, frame.schema)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table that was written to the end. One without its completion marker is refused."""
-    return spark.read.parquet(_whole(spark, path))
+    return read_folder(spark, _whole(spark, path))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

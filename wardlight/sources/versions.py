@@ -10,11 +10,14 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlight.sources import files
+from wardlight.sources.buckets import Buckets, read_folder
 from wardlight.sources.publishing import published
 from wardlight.sources.tables import empty_frame
 
@@ -63,13 +66,24 @@ class KeyedTable:
 
     A plain table written at `root` is the starting state. Changes are versions below it, so
     replacing `root` starts afresh. Given its `schema`, a table that was never written reads as empty.
+
+    Snapshots are bucketed by `bucket_by`, a part of the key that leaves few rows per value, or else by the whole key.
+    Pending changes are brought to those buckets, so reading never shuffles the snapshot.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], schema: StructType | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        key: Sequence[str],
+        schema: StructType | None = None,
+        bucket_by: Sequence[str] | None = None,
+    ):
         self.spark = spark
         self.root = published(spark, root) or root
         self.key = list(key)
         self._schema = schema
+        self._bucket_by = bucket_by or self.key
         self._versions = Versions(spark, files.join(self.root, "_versions"))
 
     def _state(self) -> tuple[str | None, list[str]]:
@@ -84,20 +98,40 @@ class KeyedTable:
     def exists(self) -> bool:
         return any(self._state())
 
-    def read(self) -> DataFrame:
-        """The newest row of every key."""
+    def read(self, among: DataFrame | None = None, without: DataFrame | None = None) -> DataFrame:
+        """The newest row of every key, optionally only of those `among` some keys and `without` others."""
         snapshot, changes = self._state()
         if not (snapshot or changes or self._schema):
             raise FileNotFoundError(f"no complete table is stored at {self.root}")
-        schema = self._schema or self.spark.read.parquet(snapshot or changes[0]).drop(*_CHANGE.names).schema
-        base = self.spark.read.schema(schema).parquet(snapshot) if snapshot else empty_frame(self.spark, schema)
-        if not changes:
-            return base
-        changed = self.spark.read.schema(StructType([*schema, *_CHANGE])).parquet(*changes)
-        recency = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC)"
-        newest = changed.selectExpr("*", f"{recency} AS _recency").where("_recency = 1 AND NOT _removed")
-        untouched = base.join(changed.selectExpr(*self.key), self.key, "left_anti")
-        return newest.drop("_recency", *_CHANGE.names).unionByName(untouched)
+        if snapshot:
+            parts = [read_folder(self.spark, snapshot, self._schema)]
+        else:
+            schema = self._schema or self.spark.read.parquet(changes[0]).drop(*_CHANGE.names).schema
+            parts = [empty_frame(self.spark, schema)]
+        buckets = snapshot and Buckets.of(self.spark, snapshot)
+        if changes:
+            changed = self.spark.read.schema(StructType([*parts[0].schema, *_CHANGE])).parquet(*changes)
+            recency = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC)"
+            newest = changed.selectExpr("*", f"{recency} AS _recency").where("_recency = 1 AND NOT _removed")
+            parts = [self._sifted(parts[0], changed, "left_anti", buckets), newest.drop("_recency", *_CHANGE.names)]
+        for keys, how in ((among, "left_semi"), (without, "left_anti")):
+            if keys is not None:
+                parts = [self._sifted(part, keys, how, buckets) for part in parts]
+        return reduce(lambda older, newer: older.unionByName(newer), parts)
+
+    def _sifted(self, rows: DataFrame, keys: DataFrame, how: str, buckets: Buckets | None) -> DataFrame:
+        """A semi or anti join on the key that leaves bucketed rows where they are.
+
+        Spark shuffles again unless it joins on exactly the bucket columns, so the rest of the key is looked up in a list.
+        """
+        by, keys = (buckets.columns, buckets.deal(keys.select(*self.key))) if buckets else (self.key, keys)
+        tests = [f"{column} = _wanted_{column}" for column in by]
+        wanted = [f"{column} AS _wanted_{column}" for column in by]
+        if rest := [column for column in self.key if column not in by]:
+            keys = keys.groupBy(*by).agg(F.collect_set(F.struct(*rest)).alias("_listed"))
+            tests.append(f"array_contains(_listed, struct({', '.join(rest)}))")
+            wanted.append("_listed")
+        return rows.join(keys.selectExpr(*wanted), F.expr(" AND ".join(tests)), how)
 
     def superseded(self) -> list[str]:
         """The versions before the newest snapshot, which a retention job may remove."""
@@ -106,8 +140,9 @@ class KeyedTable:
         return [version.path for version in versions[needed:]]
 
     def replace(self, rows: DataFrame) -> None:
+        buckets = Buckets.by(self.spark, self._bucket_by)
         with self._versions.create("snapshot") as version:
-            rows.write.parquet(version.path)
+            buckets.write(buckets.deal(rows), version.path)
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Add or replace `rows` and drop the `removed` keys, in one step. No key may appear twice."""
