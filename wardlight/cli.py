@@ -27,6 +27,7 @@ from wardlight.plans import monitoring, scoring, training
 from wardlight.plans.backtest import run_backtest
 from wardlight.plans.cleaning import clean_delivery
 from wardlight.plans.daily import run_daily
+from wardlight.plans.daily_state import DailyState, update_scoring_features
 from wardlight.plans.exploration import audit_delivery, explore_delivery
 from wardlight.plans.matrices import build_matrix, build_study_matrix, refresh_matrix, stored_matrix
 from wardlight.plans.partitioning import excerpt, partition_delivery
@@ -35,6 +36,7 @@ from wardlight.plans.rule_validation import validate_rules
 from wardlight.plans.scoring_features import backfill_scoring_features, build_scoring_features
 from wardlight.plans.tasks import ALL_TARGETS, WINDOW_TARGETS
 from wardlight.session import get_session
+from wardlight.sources import files
 from wardlight.sources.records import Records
 from wardlight.sources.scratch import checkpoint
 from wardlight.sources.tables import read_table
@@ -67,6 +69,8 @@ _OPTIONS = {
     "--feature-store": {"help": "the label-free feature store, if it is not in the workspace"},
     "--as-entered": {**_SWITCH, "help": "leave out records entered after a window's cutoff"},
     "--arrived": {"required": True, "help": "folder of the rows that are new since the last run"},
+    "--new-rows": {"help": "folder of the rows entered since the day before; features then come from the daily state"},
+    "--withdrawn": {"help": "folder of earlier rows that have been struck out or changed, as they were entered"},
     "--replace": {**_SWITCH, "help": "also recompute dates that are complete"},
     "--targets": {"nargs": "+", "choices": ALL_TARGETS},
     "--search": {**_SWITCH, "help": "search and save tree settings first"},
@@ -143,6 +147,12 @@ class Run:
         advice = STAFF_ADVICE | (json.loads(args.advice.read_text()) if args.advice else {})
         return replace(self.models, assumptions=Assumptions(args.review_cost, args.effectiveness), advice=advice)
 
+    def rows_in(self, folder: str | None) -> Records | None:
+        """Any table of such a folder may be absent, so a mistyped folder would pass for a day without news."""
+        if folder and not files.exists(self.spark, folder):
+            raise FileNotFoundError(f"there is no folder {folder}")
+        return Records(self.spark, folder) if folder else None
+
     @property
     def feed(self) -> Feed:
         return Feed(self.args.feed, self.args.files_per_batch, self.args.poll_seconds)
@@ -221,6 +231,21 @@ def _backfill(run: Run) -> None:
     backfill_scoring_features(run.records, run.args.first, run.args.last, output, run.args.replace)
 
 
+@_job("start-state", "--as-of")
+def _start_state(run: Run) -> None:
+    """Store the daily state of a date from the whole delivery."""
+    DailyState(run.spark, run.workspace.daily_state).start(run.records, run.args.as_of)
+
+
+@_job("update-features", "--as-of", "--arrived", "--withdrawn", "--output")
+def _update_features(run: Run) -> None:
+    """Build a date's scoring features from the state of the day before and the newly entered rows."""
+    args, daily = run.args, DailyState(run.spark, run.workspace.daily_state)
+    arrived = run.rows_in(args.arrived).with_residents_of(run.records)
+    output = args.output or run.workspace.scoring_features
+    update_scoring_features(daily, arrived, args.as_of, output, run.rows_in(args.withdrawn))
+
+
 @_job("validate-rules", "--end")
 def _validate_rules(run: Run) -> DataFrame:
     """Measure the rule sets and store the precisions that price their flags."""
@@ -279,7 +304,7 @@ def _backtest(run: Run) -> DataFrame:
     return run_backtest(run.records, path, output, assumptions, score if run.args.score_if_missing else None)
 
 
-@_job("daily", *_QUEUE, "--rebuild", "--retrain", "--label-cutoff", *_SCORING)
+@_job("daily", *_QUEUE, "--rebuild", "--retrain", "--label-cutoff", "--new-rows", "--withdrawn", *_SCORING)
 def _daily(run: Run) -> DataFrame:
     """Score the residents present on a date and export the action queue."""
     scored = run_daily(
@@ -292,6 +317,8 @@ def _daily(run: Run) -> DataFrame:
         rebuild=run.args.rebuild,
         retrain=run.args.retrain,
         label_cutoff=run.args.label_cutoff,
+        arrived=run.rows_in(run.args.new_rows),
+        withdrawn=run.rows_in(run.args.withdrawn),
         options=run.scoring,
     )
     return scored.selectExpr("count(*) AS scored", "count_if(queued) AS queued")

@@ -69,6 +69,19 @@ class Block:
         """Per-window aggregates, other than tallies, that the features draw on."""
         return []
 
+    @property
+    def remembered_days(self) -> int:
+        """For how many days a daily state has to keep the `daily_summaries`."""
+        return 0
+
+    def daily_summaries(self, records: Records, grid: WindowGrid) -> list[DataFrame]:
+        """The rows of a daily state from which the attachments of any day of the grid follow."""
+        return []
+
+    def recalled_attachments(self, state: DataFrame, grid: WindowGrid) -> list[DataFrame]:
+        """The `attachments` of a single day, from the rows of a daily state that have come due."""
+        return []
+
     def as_entered(self) -> Block:
         """The same features from only the rows that had been entered by each cutoff."""
 

@@ -10,9 +10,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from wardlight.features.blocks import Block, Feature
-from wardlight.functions.times import within
-from wardlight.functions.values import clamp, equals, finite, is_in
+from wardlight.functions.times import DAY, day_number, within
+from wardlight.functions.values import ceil_div, clamp, equals, finite, is_in, named
 from wardlight.operators.frames import melt
+from wardlight.operators.moments import merged_all, moments_of, statistics_of
 from wardlight.operators.rolling import rolling_stats
 from wardlight.operators.windows import SLOT, WINDOW_KEY, Span, WindowGrid, last_days
 from wardlight.sources.records import Records
@@ -72,6 +73,11 @@ def _slug(vital_type: str) -> str:
     return re.sub(r"[ -]", "_", vital_type.lower())
 
 
+def _column_per_type(stats: DataFrame) -> DataFrame:
+    by_type = (f"if({equals('vital_type', kind)}, stats, NULL) AS {_slug(kind)}" for kind in VITAL_TYPES)
+    return stats.selectExpr(*SLOT, *by_type)
+
+
 @dataclass(frozen=True)
 class VitalsBlock(Block):
     """Features drawn from rolling statistics: each type's statistics are attached as one column."""
@@ -87,9 +93,27 @@ class VitalsBlock(Block):
         return replace(self, known_at=(ENTERED_AT,))
 
     def attachments(self, records: Records, grid: WindowGrid) -> list[DataFrame]:
-        stats = _stats_by_type(grid, self.rows(records, grid), self.clamped, self.known_at)
-        by_type = (f"if({equals('vital_type', kind)}, stats, NULL) AS {_slug(kind)}" for kind in VITAL_TYPES)
-        return [stats.selectExpr(*SLOT, *by_type)]
+        return [_column_per_type(_stats_by_type(grid, self.rows(records, grid), self.clamped, self.known_at))]
+
+    @property
+    def remembered_days(self) -> int:
+        return max(LOOKBACKS)
+
+    def daily_summaries(self, records: Records, grid: WindowGrid) -> list[DataFrame]:
+        span = last_days(self.remembered_days, "measured_at")
+        readings = self.rows(records, grid).where(f"resident_id IS NOT NULL AND {grid.reaches(span)}")
+        by_day = clamp_readings(readings, self.clamped).groupBy(
+            "resident_id", *named(name="vital_type", day=ceil_div(grid.since(span), DAY))
+        )
+        return [by_day.agg(*named(moments=moments_of("value")))]
+
+    def recalled_attachments(self, state: DataFrame, grid: WindowGrid) -> list[DataFrame]:
+        today = day_number(grid.earliest)
+        lookbacks = {f"last_{days}": merged_all(f"if(day > {today - days}, moments, NULL)") for days in LOOKBACKS}
+        stats = ", ".join(f"{statistics_of(lookback)} AS {lookback}" for lookback in lookbacks)
+        by_type = state.where("moments IS NOT NULL").groupBy("resident_id", "name").agg(*named(**lookbacks))
+        slot = "resident_id", f"{today * DAY}L AS _origin", "0L AS _index"
+        return [_column_per_type(by_type.selectExpr(*slot, "name AS vital_type", f"struct({stats}) AS stats"))]
 
 
 def vital_groups() -> dict[str, list[Feature]]:

@@ -36,6 +36,10 @@ def days_from(first: datetime, last: datetime) -> list[datetime]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
+def day_number(day: datetime) -> int:
+    return (day - EPOCH).days
+
+
 def to_micros(timestamp: str) -> str:
     return f"(({timestamp} - {literal(EPOCH)}) div {MICROSECOND})"
 

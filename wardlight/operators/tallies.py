@@ -73,20 +73,31 @@ def tally_windows(grid: WindowGrid, evidence: Sequence[Evidence], attachments: S
     return grid.with_times(rows.selectExpr(*SLOT, *carried, *counts).where("_exists").drop("_exists"))
 
 
-def tally_rows(evidence: Sequence[Evidence], at: WindowGrid | None = None) -> DataFrame:
-    """One row per record and tally that it meets, at any time or `at` a single moment.
+def tally_changes(grid: WindowGrid, evidence: Sequence[Evidence]) -> DataFrame:
+    """By how many records each `_tally` and `_value` differs from the resident's previous window (`SLOT`).
+
+    The `_change`s of separate batches of records add up.
+    """
+    names = {tally.name: tally.name for source in evidence for tally in source.tallies}
+    changes = _record_edges(grid, evidence, names).groupBy(*SLOT, "_tally", "_value")
+    return changes.agg(*named(_change="sum(_change)")).where("_change != 0")
+
+
+def tally_rows(evidence: Sequence[Evidence], at: WindowGrid | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per record and tally that it meets, at any time or `at` a single moment, with the columns to `keep`.
 
     The records may be streams: rows of separate batches can be merged and totalled together.
     """
     if at is not None and not at.is_single_moment:
         raise ValueError("counting per resident needs a grid whose windows all start at the same moment")
     names = {tally.name: tally.name for source in evidence for tally in source.tallies}
-    return union_all(_matches(source, names, at, "1L AS _records") for source in evidence)
+    return union_all(_matches(source, names, at, "1L AS _records", *keep) for source in evidence)
 
 
 def merge_tally_rows(rows: DataFrame) -> DataFrame:
-    """The same counts in one row per resident, tally and distinct value."""
-    return rows.groupBy("resident_id", "_tally", "_value").agg(*named(_records="sum(_records)"))
+    """The same counts in one row per resident, tally and distinct value. Those that cancel out have none."""
+    merged = rows.groupBy("resident_id", "_tally", "_value").agg(*named(_records="sum(_records)"))
+    return merged.where("_records != 0")
 
 
 def tally_residents(residents: DataFrame, rows: DataFrame, tallies: Sequence[Tally]) -> DataFrame:
@@ -127,7 +138,7 @@ def _only(evidence: Sequence[Evidence], distinct: bool) -> list[Evidence]:
     return [source for source in chosen if source.tallies]
 
 
-def _record_edges(grid: WindowGrid, evidence: Sequence[Evidence], numbers: Mapping[str, int]) -> DataFrame:
+def _record_edges(grid: WindowGrid, evidence: Sequence[Evidence], numbers: Mapping[str, int | str]) -> DataFrame:
     """+1 at the first window a record counts for, and -1 after the last unless the run ends there."""
     spans = []
     for source in evidence:

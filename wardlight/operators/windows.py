@@ -24,6 +24,7 @@ WINDOW_COLUMNS = ("resident_id", "facility_id", "window_start", "window_end", "f
 SLOT = ("resident_id", "_origin", "_index")
 
 _RUN = ("resident_id", "_origin", "_first", "_end")
+_END_OF_TIME = datetime(9999, 1, 1)
 
 
 @dataclass(frozen=True)
@@ -156,6 +157,11 @@ class WindowGrid:
         )
         return cls(runs.where("_first < _end"), first, last, 1, horizon_days, aligned=True)
 
+    @classmethod
+    def daily_from(cls, residents: DataFrame, first: datetime) -> WindowGrid:
+        """`daily` without an end, which places a record in all the days to come."""
+        return cls.daily(residents, first, _END_OF_TIME)
+
     @classmethod
     def covering(
         cls, windows: DataFrame, residents: DataFrame, earliest: datetime, latest: datetime, days: int = 7

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.domain import HISTORY_END, HISTORY_START, HOLDOUT_START
@@ -11,6 +13,7 @@ from wardlight.features.matrices import SCORING_BLOCKS, Matrix, fortnightly, pac
 from wardlight.functions.times import Period
 from wardlight.operators.windows import WINDOW_KEY, WindowGrid, observed_stays
 from wardlight.plans.cleaning import clean_delivery
+from wardlight.plans.daily_state import DailyState, replay_daily_runs
 from wardlight.plans.matrices import build_matrices, build_study_matrix
 from wardlight.plans.scoring_features import backfill_scoring_features, build_scoring_features, declare_feature_store
 from wardlight.sources.records import Records
@@ -167,6 +170,13 @@ def scoring_features_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(backfill_scoring_features(records, HISTORY_END, HISTORY_END, output, replace=True), SCORING_BLOCKS)
 
 
+def daily_state_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of the history's last three daily runs, each from the state before it and one day's entries."""
+    workspace, first = Workspace.scratch(spark), HISTORY_END - timedelta(days=2)
+    daily, records = DailyState(spark, workspace.daily_state), Records(spark, data_dir)
+    return pack(replay_daily_runs(daily, records, first, HISTORY_END, workspace.scoring_features), SCORING_BLOCKS)
+
+
 def resident_diagnosis_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each resident's lifetime cognitive, behavioural and mood diagnoses."""
     return resident_features(Records(spark, data_dir), [residents.LIFETIME_DIAGNOSES])

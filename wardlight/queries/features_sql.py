@@ -256,6 +256,14 @@ def _scoring_matrix(windows: str) -> str:
     return _matrix(windows, f"SELECT {_KEY} FROM ({windows})", _vital_arrays(windows, since="-infinity"))
 
 
+def _scoring_matrix_as_entered(day: str) -> str:
+    """A rebuild for one date, in which every table is cut off at the rows entered before it."""
+    tables = "vitals incidents diagnoses hospital_transfers hospital_admissions needs lab_reports document_tags".split()
+    entered = f"coalesce(created_at < TIMESTAMP '{day}', true)"
+    known = ", ".join(f"{table} AS (FROM main.{table} WHERE {entered})" for table in tables)
+    return f"(WITH {known} {_scoring_matrix(day_windows(day, day))})"
+
+
 def _lifetime_diagnoses(dated: str = "true") -> str:
     columns = {f"dx_{name}": flagged(coded(name[-3:])) for name in _RESIDENT_CODES} | {
         "dx_intellectual_F70_F79": flagged(coded("F7")),
@@ -381,6 +389,7 @@ SELECT *, CASE WHEN window_start >= TIMESTAMP '2025-01-01' THEN 'holdout'
 FROM ({_STUDY_MATRIX})"""
 SCORING_FEATURES = _scoring_matrix(LAST_DAY)
 SCORING_FEATURES_BACKFILL = _scoring_matrix(day_windows("2025-01-01", "2025-02-01"))
+DAILY_STATE_UPDATE = " UNION ALL ".join(map(_scoring_matrix_as_entered, ("2025-01-30", "2025-01-31", "2025-02-01")))
 
 RESIDENT_DIAGNOSIS_FLAGS = _lifetime_diagnoses()
 RESIDENT_TAG_NEED_FLAGS = _lifetime_tags_and_needs()

@@ -22,7 +22,7 @@ class Records:
     """The tables `<folder>/<name>.parquet`, each a file or a folder, opened on first use.
 
     Spark cannot skip Parquet row groups by a timestamp without a zone. In a store made by `partition_delivery`, a
-    reader of some period opens only its months, and skips the rest of the first and last by an integer copy of the time.
+    reader of some period opens only its months, and skips the rest of the first and last by an integer time.
 
     `frames` supplies tables from elsewhere, such as a catalog or a stream, and takes precedence.
     """
@@ -65,6 +65,9 @@ class Records:
         """The same delivery with some tables swapped."""
         return Records(self.spark, self._folder, {**self._frames, **frames})
 
+    def with_residents_of(self, other: Records) -> Records:
+        return self.replacing({"residents": other.residents})
+
     def within(self, period: Period, names: Iterable[str]) -> Records:
         """The same delivery, in which the named tables hold only what happened in a period."""
         return self.replacing({name: self._dated(name, period) for name in names})

@@ -41,6 +41,10 @@ class Workspace:
     def scoring_features(self) -> str:
         return self.feature_store("scoring")
 
+    @property
+    def daily_state(self) -> str:
+        return self.feature_store("state")
+
     @property
     def daily_scores(self) -> str:
         return self.path("scores", "daily")
