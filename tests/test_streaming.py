@@ -5,23 +5,29 @@ import random
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameReader
 
 from tests.compare import assert_same_rows
-from tests.deliveries import odd_tables, write_rows
+from tests.deliveries import DAY, at, incident, odd_tables, write_rows
+from tests.settings import overriding
 from wardlight.domain import HISTORY_END
 from wardlight.features import history, ledger, rules
 from wardlight.features.blocks import window_features
 from wardlight.features.matrices import weekly
 from wardlight.features.vitals import long_vital_stats
+from wardlight.operators import windows
 from wardlight.operators.alerts import capacity_policy
 from wardlight.operators.backtest import ScoredPeriod, capture
 from wardlight.operators.windows import WINDOW_COLUMNS, WindowGrid
 from wardlight.plans.queues import queue_candidates
 from wardlight.sources import versions
 from wardlight.sources.records import Records
+from wardlight.sources.schemas import TABLES
+from wardlight.sources.tables import DatedTable, read_table
 from wardlight.streaming.events import maintain_labels, track_captures
 from wardlight.streaming.feed import Feed
 from wardlight.streaming.residents import maintain_queue, maintain_rule_flags
@@ -87,10 +93,10 @@ def test_labels_equal_the_batch(records, workspace, run_with_crash, at_scale):
 
 
 def test_captures_equal_the_batch(records, workspace, run_with_crash):
-    windows = weekly().grid(records).windows()
-    early = windows.where("day(window_start) < 16")
+    weeks = weekly().grid(records).windows()
+    early = weeks.where("day(window_start) < 16")
     alerts = early.selectExpr("*", "'early' AS policy", "1D AS composite_expected_cost")
-    period = ScoredPeriod.of(windows)
+    period = ScoredPeriod.of(weeks)
     stored = run_with_crash(lambda feed: track_captures(alerts, period, feed, workspace.root), ledger.TABLES)
     assert stored.count() > 20
     assert_same_rows(stored, capture(alerts, period.events(ledger.build_ledger(records)), 0.2))
@@ -146,3 +152,88 @@ def test_a_rule_falls_again_as_doses_arrive_even_in_a_backdated_file(deliver, wo
         stored = maintain_rule_flags(records, Feed(str(tmp_path / "feed")), HISTORY_END, workspace.root).wait()
         flags += [row.rule_missed_rate for row in stored.collect()]
     assert flags == [0, 1, 0]
+
+
+def withdraw(feed: Path, part: int, withdrawn: list[tuple]) -> None:
+    (feed / "withdrawals.parquet").mkdir(parents=True, exist_ok=True)
+    table = pa.table([pa.array(column, pa.string()) for column in zip(*withdrawn)], ["table_name", "record_id"])
+    pq.write_table(table, feed / "withdrawals.parquet" / f"{part}.parquet")
+
+
+@pytest.fixture
+def remaining(records, tmp_path) -> Records:
+    """Withdraw the busiest resident's rows and a third of the others: some before they arrive, and many twice.
+
+    The tables number their rows alike, so each withdrawn id is also that of rows which stay.
+    """
+    draw, names = random.Random(2), [*RULE_FEEDS, "hospital_transfers"]
+    gone = {
+        name: [key for key, row in enumerate(odd_tables()[name]) if row["resident_id"] == "r0" or draw.random() < 1 / 3]
+        for name in names
+    }
+    withdrawn = [(name, str(key)) for name in names for key in gone[name]] + [(None, "1"), ("incidents", None)]
+    for part in range(3):
+        withdraw(tmp_path / "feed", part, withdrawn[part::3] + draw.choices(withdrawn, k=900))
+    kept = {name: ~records.raw(name)[TABLES[name].key].cast("int").isin(gone[name]) for name in names}
+    return records.replacing({name: records.raw(name).where(kept[name]) for name in names})
+
+
+def test_withdrawn_rows_leave_no_trace_in_flags_costs_and_queue(spark, records, remaining, workspace, run_with_crash):
+    blocks, policy = (history.INCIDENTS, history.DIAGNOSES, *rules.RULE_BLOCKS), capacity_policy(0.3)
+
+    def score(features):
+        cost = "double(hist_fall_all + 3 * dx_active_count + 7 * n_distinct_meds_14d + 20 * rule_wander_tag)"
+        return features.selectExpr(*WINDOW_COLUMNS, *rules.RULE_COLUMNS, f"{cost} AS composite_expected_cost")
+
+    def rebuilt(known):
+        grid = WindowGrid.daily(records.residents, HISTORY_END)
+        return queue_candidates(score(window_features(known, grid, blocks, WINDOW_COLUMNS)), policy).collect()
+
+    def job(feed):
+        return maintain_queue(records, feed, HISTORY_END, workspace, policy, blocks, score, RULE_FEEDS, withdrawals=True)
+
+    queue, expected = run_with_crash(job, RULE_FEEDS), rebuilt(remaining)
+    assert_same_rows(queue, [row[:-1] for row in expected if row.queued])
+    assert_same_rows(read_table(spark, DatedTable(spark, workspace.live_candidates).path(HISTORY_END)), expected)
+    assert {row[0] for row in expected if row.queued} != {row[0] for row in rebuilt(records) if row.queued}
+
+
+def test_a_label_falls_only_when_both_of_two_entries_are_withdrawn(deliver, workspace, tmp_path):
+    matrix, feed, falls = weekly(), tmp_path / "feed", []
+    grid = matrix.grid(deliver(residents=[{"admission_date": at("01-01"), "discharge_date": at("01-08")}]))
+    write_rows(feed / "hospital_transfers.parquet" / "t.parquet", "hospital_transfers", [])
+    write_rows(feed / "incidents.parquet" / "i.parquet", "incidents", [incident(at("01-03"))] * 2)
+    for part in range(2):
+        withdraw(feed, part, [("incidents", f"i-{part}"), ("incidents", "i-0")])
+        labels = maintain_labels(grid, matrix.labels, Feed(str(feed)), workspace.root, withdrawals=True).wait()
+        falls += [row.fall_7d for row in labels.collect()]
+    assert falls == [1, 0]
+
+
+def test_a_resident_who_turns_busy_is_spread_in_that_very_batch(spark, deliver, workspace, tmp_path, monkeypatch, at_scale):
+    def readings(resident: str, count: int) -> list[dict]:
+        pulse = {"resident_id": resident, "vital_type": "Pulse"}
+        return [pulse | {"value": step % 7, "measured_at": at("01-10") + DAY * step / count} for step in range(count)]
+
+    largest_shares, join = [], windows.join_salted
+
+    def measuring(*arguments):
+        placed = join(*arguments)
+        loads = [row["count"] for row in placed.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+        largest_shares.extend([max(loads) / sum(loads)] if loads else [])
+        return placed
+
+    names = [str(number) for number in range(40)]
+    calm = [reading for name in names for reading in readings(name, 5)]
+    batches = [calm, calm + readings("7", 4000), calm + readings("8", 4000)]
+    for part, rows in enumerate(batches):
+        write_rows(tmp_path / "feed" / "vitals.parquet" / f"{part}.parquet", "vitals", rows)
+    residents = [{"resident_id": name, "admission_date": at("01-01"), "discharge_date": at("02-01")} for name in names]
+    records = deliver(residents=residents, vitals=[row for rows in batches for row in rows])
+    grid = weekly().grid(records)
+    expected = long_vital_stats(grid, records.valid("vitals")).collect()
+    monkeypatch.setattr(windows, "join_salted", measuring)
+    with overriding(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        stored = maintain_vital_stats(grid, Feed(str(tmp_path / "feed"), files_per_batch=1), workspace.root).wait()
+    assert len(largest_shares) == 3 and max(largest_shares) < 0.35
+    assert_same_rows(stored, expected)

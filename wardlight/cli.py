@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.domain import HISTORY_END, HISTORY_START, HOLDOUT_START, Assumptions
-from wardlight.features import matrices, residents
+from wardlight.features import ledger, matrices, residents
 from wardlight.functions.times import parse_day
 from wardlight.models.resident_model import ResidentTask
 from wardlight.models.search import Search
@@ -94,6 +94,8 @@ _OPTIONS = {
     "--rebuild": {**_SWITCH, "help": "rebuild the training matrices first"},
     "--retrain": {**_SWITCH, "help": "train new production models first"},
     "--feed": {"required": True, "help": "folder in which new files of the tables arrive"},
+    "--tables": {"nargs": "+", "default": ledger.TABLES, "help": "the tables that come from the feed"},
+    "--withdrawals": {**_SWITCH, "help": "take back the rows that the feed's withdrawals name"},
     "--files-per-batch": {"type": int, "default": Feed.files_per_batch},
     "--poll-seconds": {"type": int, "help": "keep polling; without it, stop once caught up"},
 }
@@ -353,21 +355,22 @@ def _stream_vitals(run: Run) -> None:
 def _stream_vital_stats(run: Run) -> None:
     """Keep the weekly windows' rolling vitals statistics current."""
     grid = matrices.weekly(run.args.start, run.args.end).grid(run.records)
-    maintain_vital_stats(grid, run.feed, run.workspace.path("live", "vital_stats"), run.args.start, run.records).wait()
+    maintain_vital_stats(grid, run.feed, run.workspace.path("live", "vital_stats"), run.args.start).wait()
 
 
-@_job("stream-labels", *_FEED, "--start", "--end")
+@_job("stream-labels", *_FEED, "--withdrawals", "--start", "--end")
 def _stream_labels(run: Run) -> None:
     """Keep the weekly labels current."""
     layout = matrices.weekly(run.args.start, run.args.end)
     output = run.workspace.path("live", "labels")
-    maintain_labels(layout.grid(run.records), layout.labels, run.feed, output, run.records).wait()
+    maintain_labels(layout.grid(run.records), layout.labels, run.feed, output, run.args.withdrawals).wait()
 
 
-@_job("stream-rules", *_FEED, "--as-of")
+@_job("stream-rules", *_FEED, "--withdrawals", "--as-of")
 def _stream_rules(run: Run) -> None:
     """Keep a date's rule flags current."""
-    maintain_rule_flags(run.records, run.feed, run.args.as_of, run.workspace.path("live", "rule_flags")).wait()
+    output = run.workspace.path("live", "rule_flags")
+    maintain_rule_flags(run.records, run.feed, run.args.as_of, output, run.args.withdrawals).wait()
 
 
 @_job("stream-captures", *_FEED, "--scores", "--capacity-rate")
@@ -378,11 +381,12 @@ def _stream_captures(run: Run) -> None:
     track_captures(alerts, ScoredPeriod.of(scores), run.feed, run.workspace.path("live", "captured_events")).wait()
 
 
-@_job("stream-queue", *_FEED, *_QUEUE, *_SCORING)
+@_job("stream-queue", *_FEED, "--tables", "--withdrawals", *_QUEUE, *_SCORING)
 def _stream_queue(run: Run) -> None:
     """Keep a date's action queue current."""
     policy = queue_policy(run.args.policy, run.args.capacity_rate, run.scoring.assumptions)
-    maintain_model_queue(run.records, run.feed, run.args.as_of, run.workspace, policy, run.scoring).wait()
+    changes = run.args.tables, run.args.withdrawals
+    maintain_model_queue(run.records, run.feed, run.args.as_of, run.workspace, policy, run.scoring, *changes).wait()
 
 
 def build_parser() -> argparse.ArgumentParser:

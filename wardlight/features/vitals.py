@@ -14,7 +14,7 @@ from wardlight.functions.times import DAY, day_number, within
 from wardlight.functions.values import ceil_div, clamp, equals, finite, is_in, named
 from wardlight.operators.frames import melt
 from wardlight.operators.moments import merged_all, moments_of, statistics_of
-from wardlight.operators.rolling import rolling_stats
+from wardlight.operators.rolling import rolling_moments, rolling_stats
 from wardlight.operators.windows import SLOT, WINDOW_KEY, Span, WindowGrid, last_days
 from wardlight.sources.records import Records
 from wardlight.sources.schemas import ENTERED_AT
@@ -35,6 +35,7 @@ VITAL_TYPES = tuple(CLINICAL_RANGES)
 MODEL_CLAMPED = ("BP - Systolic",)
 LOOKBACKS = (3, 7, 14)
 STATISTICS = ("mean", "std", "min", "max", "count")
+LONG_KEY = (*WINDOW_KEY, "vital_type", "lookback_days")
 
 
 def clamp_readings(vitals: DataFrame, clamped: Sequence[str] = VITAL_TYPES) -> DataFrame:
@@ -60,13 +61,27 @@ def _stats_by_type(
     return rolling_stats(grid, readings, "vital_type", "measured_at", "value", LOOKBACKS, known_at)
 
 
+def _per_lookback(grid: WindowGrid, by_type: DataFrame, column: str) -> DataFrame:
+    """One row per `LONG_KEY` whose field of a struct of lookbacks is not null."""
+    lookbacks = {days: f"{column}.last_{days}" for days in LOOKBACKS}
+    return melt(grid.with_times(by_type), LONG_KEY[:-1], LONG_KEY[-1], column, lookbacks).where(f"{column} IS NOT NULL")
+
+
+def long_columns(stats: str) -> list[str]:
+    return [f"{stats}.{statistic} AS value_{statistic}" for statistic in ("count", "mean", "std", "min", "max")]
+
+
 def long_vital_stats(grid: WindowGrid, vitals: DataFrame, clamped: Sequence[str] = MODEL_CLAMPED) -> DataFrame:
-    """One row per window, vital type and lookback that holds a reading. `vitals` may be a stream."""
-    stats = grid.with_times(_stats_by_type(grid, vitals.where("vital_type IS NOT NULL"), clamped))
-    lookbacks = {days: f"stats.last_{days}" for days in LOOKBACKS}
-    long = melt(stats, [*WINDOW_KEY, "vital_type"], "lookback_days", "summary", lookbacks).where("summary IS NOT NULL")
-    values = (f"summary.{statistic} AS value_{statistic}" for statistic in ("count", "mean", "std", "min", "max"))
-    return long.selectExpr("* EXCEPT (summary)", *values)
+    """One row per window, vital type and lookback that holds a reading."""
+    by_type = _stats_by_type(grid, vitals.where("vital_type IS NOT NULL"), clamped)
+    return _per_lookback(grid, by_type, "stats").selectExpr(*LONG_KEY, *long_columns("stats"))
+
+
+def long_vital_moments(grid: WindowGrid, vitals: DataFrame, clamped: Sequence[str] = MODEL_CLAMPED) -> DataFrame:
+    """`long_vital_stats` as `moments`, which can be merged with those of other readings."""
+    readings = clamp_readings(vitals.where("vital_type IS NOT NULL"), clamped)
+    by_type = rolling_moments(grid, readings, "vital_type", "measured_at", "value", LOOKBACKS)
+    return _per_lookback(grid, by_type, "moments")
 
 
 def _slug(vital_type: str) -> str:

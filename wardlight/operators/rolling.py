@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from wardlight.functions.times import DAY
 from wardlight.functions.values import named
+from wardlight.operators.moments import moments_of
 from wardlight.operators.windows import SLOT, WindowGrid, last_days
 
 
@@ -25,14 +26,23 @@ def rolling_stats(
     The struct `stats` has a field `last_<days>` per lookback, with the `count`, `mean`, sample `std`,
     `min` and `max` of the non-null values. The field is null if that lookback holds no reading at all.
 
-    All lookbacks share one pass and one aggregate, which is combined before it is shuffled. The
-    readings may be a stream. With `known_at`, a reading counts only once it has been entered.
+    All lookbacks share one pass and one aggregate, which is combined before it is shuffled.
+    With `known_at`, a reading counts only once it has been entered.
     """
     matched = grid.match(readings, last_days(max(lookbacks), time, known_at=known_at))
     fields = ", ".join(f"{_summary(value, days)} AS last_{days}" for days in lookbacks)
     return matched.groupBy(*SLOT, kind).agg(*named(stats=f"struct({fields})"))
 
 
+def rolling_moments(
+    grid: WindowGrid, readings: DataFrame, kind: str, time: str, value: str, lookbacks: Sequence[int]
+) -> DataFrame:
+    """`rolling_stats` with mergeable `moments` in place of the finished `stats`."""
+    fields = ", ".join(f"{moments_of(value, f'_age < {days * DAY}L')} AS last_{days}" for days in lookbacks)
+    matched = grid.match(readings, last_days(max(lookbacks), time))
+    return matched.groupBy(*SLOT, kind).agg(*named(moments=f"struct({fields})"))
+
+
 def _summary(value: str, days: int) -> str:
     values = f"if(_age < {days * DAY}L, {value}, NULL)"
     # Merging partial moments can leave a rounding residue where the spread is exactly 0.

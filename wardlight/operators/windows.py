@@ -249,7 +249,7 @@ class WindowGrid:
         return fits_broadcast(self.runs)
 
     def expecting(self, records: DataFrame) -> WindowGrid:
-        """The grid for a stream, which cannot be counted: its busy residents are taken to be those of these records."""
+        """The grid that spreads the busy residents of these records, such as a stream's batch, if it must shuffle."""
         return self if self.aligned or self._is_small else replace(self, hot=_busy_residents(records))
 
     def locate(self, records: DataFrame) -> DataFrame:

@@ -55,6 +55,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    system, location = _resolve(spark, path)
+    if not (system.exists(location) or system.mkdirs(location)):
+        raise OSError(f"could not create {path}")
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path, which must be free."""
     (system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)

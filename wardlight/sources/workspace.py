@@ -53,6 +53,10 @@ class Workspace:
     def live_scores(self) -> str:
         return self.path("scores", "live")
 
+    @property
+    def live_candidates(self) -> str:
+        return self.path("scores", "live_candidates")
+
     @property
     def holdout_scores(self) -> str:
         return self.path("scores", "holdout")

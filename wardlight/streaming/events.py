@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -15,36 +16,47 @@ from wardlight.operators.frames import union_all
 from wardlight.operators.windows import SLOT, WINDOW_KEY, WindowGrid
 from wardlight.sources import files
 from wardlight.sources.records import Records
+from wardlight.sources.scratch import checkpoint
 from wardlight.sources.tables import append_new, read_or_empty
 from wardlight.sources.versions import KeyedTable
-from wardlight.streaming.feed import Feed, LiveTable
+from wardlight.streaming.feed import Feed, LiveTable, record_of
+from wardlight.streaming.totals import NO_BATCH, add_batch, without_bookkeeping
 
 
 def maintain_labels(
-    grid: WindowGrid, labels: Sequence[Block], feed: Feed, output: str, history: Records | None = None
+    grid: WindowGrid, labels: Sequence[Block], feed: Feed, output: str, withdrawals: bool = False
 ) -> LiveTable:
     """Keep a label table current. It starts with every window at 0, and a batch rewrites the windows it hits.
 
-    The stream's state is one row per window with an event. The residents with the most events in the feed and
-    the `history`, counted at each start, are spread over tasks.
+    Each label is stored with its number of events, so with `withdrawals` it falls back to 0 when the last of them is
+    struck out. The residents with the most events are counted anew in every batch and spread over tasks.
     """
-    spark = grid.runs.sparkSession
-    columns, names = (*WINDOW_KEY, "window_end"), names_of(labels)
-    table = KeyedTable(spark, output, WINDOW_KEY)
+    spark, names = grid.runs.sparkSession, names_of(labels)
+    table = KeyedTable(spark, output, WINDOW_KEY, bucket_by=["resident_id"])
     if not table.exists():
-        table.replace(grid.windows().selectExpr(*columns, *(f"0Y AS {name}" for name in names)))
-
-    tables = dict.fromkeys(block.table for block in labels)
-    grid = grid.expecting(feed.residents_seen(history or Records(spark), tables))
-    records = feed.streaming(Records(spark), tables)
-    hits = union_all(
-        grid.match(block.rows(records), tally.span).selectExpr(*SLOT, f"{literal(tally.name)} AS label")
-        for block in labels
-        for tally in block.tallies
+        blank = (column for name in names for column in (f"0L AS _{name}", f"0Y AS {name}"))
+        table.replace(grid.windows().selectExpr(*WINDOW_KEY, "window_end", *blank, NO_BATCH))
+
+    records = feed.streaming(Records(spark), dict.fromkeys(block.table for block in labels))
+    outcomes = [(block, tally) for block in labels for tally in block.tallies]
+    events = union_all(
+        block.rows(records).selectExpr(
+            "resident_id", tally.span.start, f"{literal(tally.name)} AS label", "1L AS _records", record_of(block.table)
+        )
+        for block, tally in outcomes
     )
-    labelled = hits.groupBy(*SLOT).agg(*named(**{name: f"max({flag(equals('label', name))})" for name in names}))
-    stream = grid.with_times(labelled).selectExpr(*columns, *names)
-    return LiveTable(feed.start(stream, lambda changed, _: table.upsert(changed), output), table.read)
+
+    def absorb(batch: DataFrame, number: int) -> None:
+        batch = checkpoint(batch.drop("_record"))
+        spread = grid.expecting(batch)
+        hits = union_all(spread.match(batch.where(equals("label", tally.name)), tally.span) for _, tally in outcomes)
+        added = {f"added_{name}": f"sum(if({equals('label', name)}, _records, 0))" for name in names}
+        totals = ((f"_old._{name} + added_{name} AS _{name}", f"{flag(f'_{name} > 0')} AS {name}") for name in names)
+        news = grid.with_times(hits.groupBy(*SLOT).agg(*named(**added)))
+        add_batch(table, news, number, ["window_end", *chain.from_iterable(totals)])
+
+    stream = feed.with_withdrawals(events) if withdrawals else events
+    return LiveTable(feed.start(stream, absorb, output), lambda: without_bookkeeping(table.read()))
 
 
 def track_captures(

@@ -5,25 +5,33 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from wardlight.operators.frames import union_all
+from wardlight.functions.values import literal
 from wardlight.sources import files
 from wardlight.sources.records import Records
 from wardlight.sources.schemas import TABLES
-from wardlight.sources.tables import read_or_empty
 
 # By default Spark ignores a file whose modification time is a week behind the newest one seen.
 _ANY_AGE = "36500d"
 
+WITHDRAWALS = "withdrawals"
+WITHDRAWAL_SCHEMA = "table_name string, record_id string"
+
+
+def record_of(table: str) -> str:
+    """SQL for `_record`, by which a withdrawal finds what a row of this table has led to."""
+    return f"struct({literal(table)} AS table_name, {TABLES[table].key} AS record_id) AS _record"
+
 
 @dataclass(frozen=True)
 class Feed:
     """Parquet files that land in `<folder>/<table>.parquet/`.
 
-    A job polls every `poll_seconds`; without that, it works off what has arrived and stops.
+    The table `withdrawals` names rows of the others that have been struck out or deleted, by `table_name` and
+    `record_id`. A job polls every `poll_seconds`; without that, it works off what has arrived and stops.
     """
 
     folder: str
@@ -32,28 +40,31 @@ class Feed:
 
     def streaming(self, records: Records, tables: Iterable[str]) -> Records:
         """The given records with these tables read from the feed, as streams."""
-        streams = {
-            name: records.spark.readStream.schema(TABLES[name].schema)
-            .options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=_ANY_AGE)
-            .parquet(files.join(self.folder, f"{name}.parquet"))
-            for name in tables
-        }
-        return records.replacing(streams)
-
-    def residents_seen(self, history: Records, tables: Iterable[str]) -> DataFrame:
-        """The `resident_id` of every row of these tables that has arrived so far or that the history holds."""
-        seen = []
-        for name in tables:
-            path, schema = files.join(self.folder, f"{name}.parquet"), StructType.fromDDL(TABLES[name].schema)
-            seen += [read_or_empty(history.spark, path, schema), *([history.raw(name)] if history.has(name) else [])]
-        return union_all(rows.select("resident_id") for rows in seen)
+        return records.replacing({name: self._stream(records.spark, name, TABLES[name].schema) for name in tables})
+
+    def with_withdrawals(self, counts: DataFrame) -> DataFrame:
+        """A stream of `_records` counted from some `_record`, together with their negatives once it is withdrawn.
+
+        Both sides stay in the stream's state, so a withdrawal may come before or after its row and any number of
+        times. That state holds only the rows that count for the job, and the withdrawn ids.
+        """
+        files.make_folder(counts.sparkSession, self._path(WITHDRAWALS))
+        withdrawn = self._stream(counts.sparkSession, WITHDRAWALS, WITHDRAWAL_SCHEMA).selectExpr("struct(*) AS _record")
+        taken_back = counts.join(withdrawn.dropDuplicates(), "_record").withColumn("_records", -F.col("_records"))
+        return counts.unionByName(taken_back)
+
+    def _path(self, table: str) -> str:
+        return files.join(self.folder, f"{table}.parquet")
+
+    def _stream(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
+        reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=_ANY_AGE)
+        return reader.parquet(self._path(table))
 
     def start(self, stream: DataFrame, on_batch: Callable[[DataFrame, int], None], output: str) -> StreamingQuery:
-        """Hand each batch's new or changed rows to `on_batch`, keeping the progress below `output`."""
+        """Hand each batch's rows to `on_batch`, keeping the progress below `output`."""
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
         return (
-            stream.writeStream.outputMode("update")
-            .foreachBatch(on_batch)
+            stream.writeStream.foreachBatch(on_batch)
             .option("checkpointLocation", files.join(output, "_checkpoint"))
             .trigger(**trigger)
             .start()

@@ -12,17 +12,18 @@ from wardlight.features.blocks import Block, evidence_of, features_from_rows, wi
 from wardlight.features.matrices import SCORING_BLOCKS
 from wardlight.functions.times import Day, parse_day
 from wardlight.operators.alerts import Policy
+from wardlight.operators.frames import union_all
 from wardlight.operators.tallies import merge_tally_rows, tally_rows
 from wardlight.operators.windows import WINDOW_COLUMNS, WindowGrid
 from wardlight.plans.queues import export_queue, queue_candidates
 from wardlight.plans.scoring import Scorer, ScoringOptions
 from wardlight.sources import files
 from wardlight.sources.records import Records
-from wardlight.sources.scratch import checkpoint
 from wardlight.sources.tables import DatedTable, empty_frame, read_csv, read_or_empty, write_table
 from wardlight.sources.versions import KeyedTable
 from wardlight.sources.workspace import Workspace
-from wardlight.streaming.feed import Feed, LiveTable
+from wardlight.streaming.feed import Feed, LiveTable, record_of
+from wardlight.streaming.totals import NO_BATCH, add_batch
 
 Derivation = Callable[[DataFrame], DataFrame]
 
@@ -34,8 +35,8 @@ class _ResidentRows:
     """One stored row per present resident, derived from features of which some come from a feed.
 
     The features of the other tables are computed once. Each batch is reduced to counts that are added to
-    running totals, and only the residents in it are derived again. A total notes the last batch that it
-    includes, so a batch that comes again adds nothing.
+    running totals, and only the residents in it are derived again. With `withdrawals`, a row that the feed
+    withdraws is counted once more, negatively, which leaves no trace of it.
     """
 
     def __init__(
@@ -47,14 +48,21 @@ class _ResidentRows:
         blocks: Sequence[Block],
         derive: Derivation,
         root: str,
+        withdrawals: bool,
     ):
         self._spark = records.spark
         self._derive = derive
         self._blocks = [block for block in blocks if block.table in arriving]
+        if not self._blocks or not all(block.tallies for block in self._blocks):
+            raise ValueError(f"only tables whose rows are counted can arrive as a stream, got {', '.join(arriving)}")
         self.folder = DatedTable(self._spark, root).path(day)
 
         grid = WindowGrid.daily(records.residents, day)
-        self.stream = tally_rows(evidence_of(feed.streaming(records, arriving), self._blocks), at=grid)
+        streams = feed.streaming(records, arriving)
+        counts = union_all(
+            tally_rows(evidence_of(streams, [block]), at=grid, keep=[record_of(block.table)]) for block in self._blocks
+        )
+        self.stream = (feed.with_withdrawals(counts) if withdrawals else counts).drop("_record")
         static_blocks = [block for block in blocks if block.table not in arriving]
         fixed = window_features(records, grid, static_blocks, WINDOW_COLUMNS)
         fixed_path = files.join(self.folder, "_fixed_features")
@@ -66,7 +74,7 @@ class _ResidentRows:
         self.table = KeyedTable(self._spark, self.folder, ["resident_id"], initial.schema)
         if not self.table.exists():
             self.table.replace(initial)
-        totals = self.stream.selectExpr(f"{_COUNT_KEY} AS _key", "_records", "0L AS _batch")
+        totals = self.stream.selectExpr(f"{_COUNT_KEY} AS _key", "_records", NO_BATCH)
         self._totals = KeyedTable(self._spark, files.join(self.folder, "_totals"), ["_key"], totals.schema)
 
     def _rows(self, residents: DataFrame, counts: DataFrame) -> DataFrame:
@@ -74,29 +82,26 @@ class _ResidentRows:
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         """Add a batch's counts to the totals, and derive the rows of its residents again."""
-        counted = checkpoint(merge_tally_rows(batch))
-        added = counted.selectExpr(f"{_COUNT_KEY} AS _key", "_records AS _added")
-        due = added.join(self._totals.read(), "_key", "left").where(f"_batch IS NULL OR _batch < {number}")
-        totals = due.selectExpr("_key", "_added + coalesce(_records, 0) AS _records", f"{number}L AS _batch")
-        self._totals.upsert(totals)
+        added = merge_tally_rows(batch).selectExpr(f"{_COUNT_KEY} AS _key", "_records")
+        added = add_batch(self._totals, added, number, ["_records + coalesce(_old._records, 0) AS _records"])
 
-        touched = counted.selectExpr("resident_id").distinct()
+        touched = added.selectExpr("_key.resident_id").distinct()
         residents = self._fixed.join(touched, "resident_id", "left_semi")
         counts = self._totals.read().selectExpr("_key.*", "_records").join(touched, "resident_id", "left_semi")
         self.table.upsert(self._rows(residents, counts))
 
 
-def maintain_rule_flags(records: Records, feed: Feed, as_of: Day, output: str) -> LiveTable:
-    """Re-evaluate both rule sets as doses, incidents, diagnoses and tags arrive.
+def maintain_rule_flags(records: Records, feed: Feed, as_of: Day, output: str, withdrawals: bool = False) -> LiveTable:
+    """Re-evaluate both rule sets as doses, incidents, diagnoses and tags arrive, and with `withdrawals` as they go.
 
-    A flag can fall again, because more doses can dilute the missed rate.
+    Even without these a flag can fall again, because more doses can dilute the missed rate.
     """
     arriving = [table for table in rules.TABLES if table != "residents"]
 
     def flags(features: DataFrame) -> DataFrame:
         return features.selectExpr("resident_id", *rules.RULE_COLUMNS)
 
-    rows = _ResidentRows(records, feed, arriving, parse_day(as_of), rules.RULE_BLOCKS, flags, output)
+    rows = _ResidentRows(records, feed, arriving, parse_day(as_of), rules.RULE_BLOCKS, flags, output, withdrawals)
     return LiveTable(feed.start(rows.stream, rows.absorb, rows.folder), rows.table.read)
 
 
@@ -108,24 +113,29 @@ def maintain_queue(
     policy: Policy,
     blocks: Sequence[Block],
     score: Derivation,
+    arriving: Sequence[str] = ledger.TABLES,
+    withdrawals: bool = False,
 ) -> LiveTable:
-    """Keep a date's action queue current as incidents and transfers arrive.
+    """Keep a date's action queue current as rows of the `arriving` tables come, and with `withdrawals` as they go.
 
     `score` turns the features of `blocks` into priced, explained rows. Only residents with news are
     scored again, but the queue is chosen anew from everyone, since one resident can displace another.
+    After each batch, the date's `live_candidates` hold everyone's flags and costs and whether they are `queued`.
+    A restart must name the same tables and withdrawals as the first start.
     """
     day = parse_day(as_of)
-    rows = _ResidentRows(records, feed, ledger.TABLES, day, blocks, score, workspace.live_scores)
+    rows = _ResidentRows(records, feed, arriving, day, blocks, score, workspace.live_scores, withdrawals)
     path = workspace.action_queue(day)
 
-    def candidates() -> DataFrame:
-        return queue_candidates(rows.table.read(), policy)
+    def publish() -> DataFrame:
+        candidates = queue_candidates(rows.table.read(), policy)
+        return export_queue(DatedTable(records.spark, workspace.live_candidates).write_day(candidates, day), path)
 
     def refresh(batch: DataFrame, number: int) -> None:
         rows.absorb(batch, number)
-        export_queue(candidates(), path)
+        publish()
 
-    schema = export_queue(candidates(), path).schema
+    schema = publish().schema
     return LiveTable(feed.start(rows.stream, refresh, rows.folder), lambda: read_csv(records.spark, path, schema))
 
 
@@ -136,12 +146,18 @@ def maintain_model_queue(
     workspace: Workspace,
     policy: Policy,
     options: ScoringOptions = ScoringOptions(),
+    arriving: Sequence[str] = ledger.TABLES,
+    withdrawals: bool = False,
 ) -> LiveTable:
-    """`maintain_queue` with the saved models and the rules, as the daily run scores."""
+    """`maintain_queue` with the saved models and the rules, as the daily run scores.
+
+    The lifetime altercation propensities come from `records` and stay as they are during the day.
+    """
     scorer = Scorer.load(records, workspace, parse_day(as_of), options)
 
     def score(features: DataFrame) -> DataFrame:
         probabilities = (f"{event}_probability" for event in scorer.models)
         return scorer.price(scorer.predict(features).selectExpr(*WINDOW_COLUMNS, *probabilities, *rules.RULE_COLUMNS))
 
-    return maintain_queue(records, feed, as_of, workspace, policy, (*SCORING_BLOCKS, *rules.RULE_BLOCKS), score)
+    blocks = (*SCORING_BLOCKS, *rules.RULE_BLOCKS)
+    return maintain_queue(records, feed, as_of, workspace, policy, blocks, score, arriving, withdrawals)

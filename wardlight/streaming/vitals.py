@@ -7,16 +7,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.features.vitals import long_vital_stats
+from wardlight.features.vitals import LONG_KEY, long_columns, long_vital_moments
 from wardlight.functions.times import month_of, within
 from wardlight.functions.values import is_in
-from wardlight.operators.windows import WINDOW_KEY, WindowGrid
+from wardlight.operators.moments import merged, statistics_of
+from wardlight.operators.windows import WindowGrid
 from wardlight.session import concurrently
 from wardlight.sources import files
 from wardlight.sources.records import Records
-from wardlight.sources.tables import append_new, read_or_empty
+from wardlight.sources.tables import append_new, empty_frame, read_or_empty
 from wardlight.sources.versions import KeyedTable
 from wardlight.streaming.feed import Feed, LiveTable
+from wardlight.streaming.totals import NO_BATCH, add_batch, without_bookkeeping
 
 _USABLE = "resident_id IS NOT NULL AND measured_at IS NOT NULL"
 
@@ -54,18 +56,23 @@ def ingest_vitals(spark: SparkSession, feed: Feed, output: str) -> LiveTable:
     return LiveTable(feed.start(stream, land, output), stored)
 
 
-def maintain_vital_stats(
-    grid: WindowGrid, feed: Feed, output: str, since: datetime | None = None, history: Records | None = None
-) -> LiveTable:
+def maintain_vital_stats(grid: WindowGrid, feed: Feed, output: str, since: datetime | None = None) -> LiveTable:
     """Keep every window's rolling statistics current, however late a reading taken from `since` on comes.
 
-    This is the batch aggregate run as a stream. Its state is one row of moments per window and vital
-    type, so it is bounded by the grid and not by the readings, and a batch writes only what it changed.
-    The residents with the most readings in the feed and the `history`, counted at each start, are spread over tasks.
+    Each batch is reduced to moments per window, vital type and lookback, which are merged with those stored beside
+    the statistics. So nothing grows with the readings, and a batch writes only what it changed. The busiest residents
+    are counted anew in every batch, so a monitor that starts sending is spread over tasks at once.
     """
     spark = grid.runs.sparkSession
-    grid = grid.expecting(feed.residents_seen(history or Records(spark), ["vitals"]))
     readings = feed.streaming(Records(spark), ["vitals"]).valid("vitals").where(within("measured_at", since, None))
-    stats = long_vital_stats(grid, readings)
-    table = KeyedTable(spark, output, [*WINDOW_KEY, "vital_type", "lookback_days"], stats.schema)
-    return LiveTable(feed.start(stats, lambda changed, _: table.upsert(changed), output), table.read)
+    readings = readings.select("resident_id", "vital_type", "value", "measured_at")
+    statistics = long_columns(statistics_of("_moments"))
+    blank = long_vital_moments(grid, empty_frame(spark, readings.schema))
+    layout = blank.selectExpr(*LONG_KEY, "moments AS _moments", *statistics, NO_BATCH)
+    table = KeyedTable(spark, output, LONG_KEY, layout.schema)
+
+    def absorb(batch: DataFrame, number: int) -> None:
+        news = long_vital_moments(grid.expecting(batch), batch)
+        add_batch(table, news, number, [f"{merged('_old._moments', 'moments')} AS _moments", *statistics])
+
+    return LiveTable(feed.start(readings, absorb, output), lambda: without_bookkeeping(table.read()))
