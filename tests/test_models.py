@@ -176,7 +176,8 @@ def test_a_search_saves_the_settings_with_the_lowest_pooled_loss(spark, trained)
     trials = tuning.tune(task, trained, Search(trials=3, n_trees=2)).collect()
     (best,) = (row for row in trials if row.is_best)
     assert best.log_loss == min(row.log_loss for row in trials) and best.oof_size == 480
-    assert tuning.choose_settings(task, trained) == TreeSettings(*best[1:7], rescale=True)
+    assert tuning.choose_settings(task, trained) == TreeSettings(*best[1:7], rescale=True, l2_penalty=best.l2_penalty)
+    assert len({row.l2_penalty for row in trials}) > 1 and all(1 <= row.l2_penalty <= 20 for row in trials)
     folds = tuning.cross_validate(task, trained).collect()
     assert sum(row.log_loss * row.test_size for row in folds) / 480 == pytest.approx(best.log_loss)
     assert [trial.log_loss for trial in Search(trials=1).run(task, [])] == [math.inf]

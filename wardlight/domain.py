@@ -10,6 +10,7 @@ from fractions import Fraction
 HISTORY_START = datetime(2023, 7, 1)
 HISTORY_END = datetime(2025, 2, 1)
 TEST_START = datetime(2024, 7, 1)
+VALIDATION_START = datetime(2024, 11, 1)
 HOLDOUT_START = datetime(2025, 1, 1)
 
 

@@ -18,11 +18,12 @@ from wardlight.operators.metrics import log_loss_sum
 from wardlight.session import concurrently
 from wardlight.sources.scratch import checkpoint
 
-# The ranges that are searched; the learning rate is drawn on a log scale.
+# The ranges that are searched; the learning rate and the penalty are drawn on a log scale.
 LEARNING_RATES = (0.001, 0.1)
 DEPTHS = (2, 7)
 FRACTIONS = (0.1, 1.0)
 LEAF_ROWS = (1, 100)
+PENALTIES = (1.0, 20.0)
 
 
 def _within_ranges(settings: TreeSettings) -> TreeSettings:
@@ -32,6 +33,7 @@ def _within_ranges(settings: TreeSettings) -> TreeSettings:
         "row_fraction": FRACTIONS,
         "column_fraction": FRACTIONS,
         "min_leaf_rows": LEAF_ROWS,
+        "l2_penalty": PENALTIES,
     }
     limited = {name: min(max(getattr(settings, name), low), high) for name, (low, high) in ranges.items()}
     return replace(settings, **limited)
@@ -49,6 +51,7 @@ def _nearby(settings: TreeSettings, draw: random.Random) -> TreeSettings:
             row_fraction=nudged(settings.row_fraction),
             column_fraction=nudged(settings.column_fraction),
             min_leaf_rows=round(nudged(settings.min_leaf_rows)),
+            l2_penalty=nudged(settings.l2_penalty),
         )
     )
 
@@ -60,7 +63,7 @@ class Search:
     The first trial is the task's defaults, brought within the ranges. The rest of the first half explores the ranges
     at random, and the second half the surroundings of the best so far. Every ensemble is rescaled, without which
     the searched learning rates would need several times the trees for the same loss. A search runs about
-    trials x folds x trees x depth Spark jobs.
+    2 x trials x folds x trees Spark jobs.
     """
 
     trials: int = 10
@@ -80,6 +83,7 @@ class Search:
             column_fraction=draw.uniform(*FRACTIONS),
             min_leaf_rows=draw.randint(*LEAF_ROWS),
             rescale=True,
+            l2_penalty=math.exp(draw.uniform(*map(math.log, PENALTIES))),
         )
 
     def run(self, task: FoldedTask, folds: Sequence[FoldSize]) -> list[Trial]:
@@ -129,5 +133,5 @@ def trials_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
         spark,
         [{"trial": trial.number, **vars(trial.settings), **vars(trial), "is_best": trial is best} for trial in trials],
         """trial int, n_trees int, learning_rate double, depth int, row_fraction double, column_fraction double,
-           min_leaf_rows int, oof_size bigint, log_loss double, is_best boolean""",
+           min_leaf_rows int, oof_size bigint, log_loss double, is_best boolean, l2_penalty double""",
     )

@@ -1,30 +1,109 @@
-"""Saved models and tree settings, versioned per target and phase."""
+"""Saved models and tree settings, versioned per target and phase, and the fold fits that went into them."""
 
 from __future__ import annotations
 
+import hashlib
+import json
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.regression import IsotonicRegressionModel
+from pyspark.ml.regression import IsotonicRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlight import __version__
+from wardlight.models.boosting import Stage
 from wardlight.models.calibration import Isotonic, Sigmoid
 from wardlight.models.risk_model import RiskModel, SigmoidEnsemble
 from wardlight.models.training_set import Encoding
-from wardlight.models.trees import Trees, TreeSettings
+from wardlight.models.trees import GradientStage, Trees, TreeSettings
 from wardlight.session import concurrently
 from wardlight.sources import files
 from wardlight.sources.versions import Versions
 
+log = logging.getLogger(__name__)
+
 # A final model stops at the holdout, so it can be judged on it; a production model learns from all.
 FINAL, PRODUCTION = "final_model", "production_model"
 PHASES = (FINAL, PRODUCTION)
+# The outcome of sizing an ensemble, which is not calibrated and so does not score.
+SIZED = "sized_model"
 
 _CARD = "card.json"
 _OUT_OF_FOLD = "out_of_fold"
 
 
+def _stage_folder(folder: str, ensemble: int, stage: int) -> str:
+    return files.join(folder, f"trees_{ensemble}_{stage}" if stage else f"trees_{ensemble}")
+
+
+def _described(ensembles: Sequence[Trees]) -> dict:
+    """What a card says of some ensembles, beyond the parts that Spark ML saves."""
+    return {
+        "constants": [trees.constant for trees in ensembles],
+        "links": [asdict(trees.link) for trees in ensembles],
+        "stages": [
+            [{"leaf_values": each.leaf_values, "gains": each.gains} for each in trees.stages if isinstance(each, Stage)]
+            for trees in ensembles
+        ],
+    }
+
+
+def _saves(ensembles: Sequence[Trees], folder: str) -> list[Callable[[], None]]:
+    return [
+        partial(stage.model.save, _stage_folder(folder, ensemble, number))
+        for ensemble, trees in enumerate(ensembles)
+        for number, stage in enumerate(trees.stages)
+    ]
+
+
+def _load_trees(spark: SparkSession, folder: str, card: dict, ensemble: int = 0) -> Trees:
+    def load_stage(number: int, values: dict) -> Stage:
+        return Stage(RandomForestRegressionModel.load(_stage_folder(folder, ensemble, number)), **values)
+
+    if (constant := card["constants"][ensemble]) is not None:
+        return Trees(constant=constant)
+    if "stages" in card and card["stages"][ensemble]:
+        stages = concurrently(spark, [partial(load_stage, *each) for each in enumerate(card["stages"][ensemble])])
+    else:
+        stages = [GradientStage(GBTClassificationModel.load(_stage_folder(folder, ensemble, 0)))]
+    return Trees(tuple(stages), Sigmoid(**card["links"][ensemble])) if "links" in card else Trees(tuple(stages))
+
+
+class FoldFits:
+    """`<root>/<target>/fold_fits/<digest>` holds the trees that were fitted on some rows with some settings.
+
+    A fit is a function of exactly these, so the stored one is the one that a new fit would give. Expanding folds keep
+    their rows from one label cutoff to the next, and retraining then costs only the folds that are new or that a late
+    entry has changed. Any of these folders may be removed; it is then fitted again when needed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self._loaded: dict[str, Trees] = {}
+
+    def fitted(self, target: str, fingerprint: str, settings: TreeSettings, fit: Callable[[], Trees]) -> Trees:
+        """The stored trees for the rows with this fingerprint, or else those of `fit`, which are stored."""
+        recipe = json.dumps([fingerprint, asdict(settings), __version__, self.spark.version])
+        folder = files.join(self.root, target, "fold_fits", hashlib.sha256(recipe.encode()).hexdigest())
+        if folder not in self._loaded:
+            self._loaded[folder] = self._load_or_fit(Versions(self.spark, folder), fit)
+        return self._loaded[folder]
+
+    def _load_or_fit(self, versions: Versions, fit: Callable[[], Trees]) -> Trees:
+        if stored := versions.newest():
+            log.debug("reusing the fit in %s", stored.path)
+            return _load_trees(self.spark, stored.path, files.read_json(self.spark, files.join(stored.path, _CARD)))
+        trees = fit()
+        with versions.create("trees") as version:
+            concurrently(self.spark, _saves([trees], version.path))
+            files.write_json(self.spark, files.join(version.path, _CARD), _described([trees]))
+        return trees
+
+
 class ModelStore:
     """`<root>/<target>/<phase>/<version>` holds a model's Spark ML parts and a card describing it.
 
@@ -46,22 +125,20 @@ class ModelStore:
         """Store a model as the newest version, with its settings and any details, and return its number."""
         members = model.calibration.members if isinstance(model.calibration, SigmoidEnsemble) else ()
         ensembles = [model.trees, *(trees for trees, _ in members)]
-        parts = {f"trees_{number}": trees.model for number, trees in enumerate(ensembles) if trees.model}
-        if isinstance(model.calibration, Isotonic):
-            parts["isotonic"] = model.calibration.model
         card = {
             "target": target,
             "phase": phase,
             "settings": asdict(settings),
             **details,
             "encoding": asdict(model.encoding),
-            "constants": [trees.constant for trees in ensembles],
-            "links": [asdict(trees.link) for trees in ensembles],
+            **_described(ensembles),
             "sigmoids": [asdict(sigmoid) for _, sigmoid in members],
-            "isotonic": "isotonic" in parts,
+            "isotonic": isinstance(model.calibration, Isotonic),
         }
         with self._versions(target, phase).create("model") as version:
-            saves = [partial(part.save, files.join(version.path, name)) for name, part in parts.items()]
+            saves = _saves(ensembles, version.path)
+            if card["isotonic"]:
+                saves.append(partial(model.calibration.model.save, files.join(version.path, "isotonic")))
             if model.out_of_fold is not None:
                 saves.append(partial(model.out_of_fold.write.parquet, files.join(version.path, _OUT_OF_FOLD)))
             concurrently(self.spark, saves)
@@ -76,14 +153,7 @@ class ModelStore:
         """The given version of a model, by default the newest."""
         folder = self._folder(target, phase, version)
         card = files.read_json(self.spark, files.join(folder, _CARD))
-
-        def trees(number: int) -> Trees:
-            if (constant := card["constants"][number]) is not None:
-                return Trees(constant=constant)
-            model = GBTClassificationModel.load(files.join(folder, f"trees_{number}"))
-            return Trees(model, Sigmoid(**card["links"][number])) if "links" in card else Trees(model)
-
-        calibration = None
+        trees, calibration = partial(_load_trees, self.spark, folder, card), None
         if calibrated and card["isotonic"]:
             calibration = Isotonic(IsotonicRegressionModel.load(files.join(folder, "isotonic")))
         elif calibrated and card["sigmoids"]:
@@ -96,9 +166,9 @@ class ModelStore:
         """The `label` and raw `score` of the newest window model's out-of-fold predictions."""
         return self.spark.read.parquet(files.join(self._folder(target, phase, None), _OUT_OF_FOLD))
 
-    def tree_nodes(self, target: str, phase: str) -> DataFrame:
-        """The nodes of the newest model's trees, as Spark ML saved them."""
-        return self.spark.read.parquet(files.join(self._folder(target, phase, None), "trees_0", "data"))
+    def tree_nodes(self, target: str, phase: str, stage: int) -> DataFrame:
+        """The nodes of one stage of the newest model's trees, as Spark ML saved them."""
+        return self.spark.read.parquet(files.join(_stage_folder(self._folder(target, phase, None), 0, stage), "data"))
 
     def _folder(self, target: str, phase: str, number: int | None) -> str:
         for version in self._versions(target, phase).newest_first():

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -68,6 +69,7 @@ class TrainingSet:
 
     rows: DataFrame
     key: Sequence[str]
+    targets: Sequence[str]
     encoding: Encoding
     folds: Sequence[Fold]
     counts: Sequence[Row]
@@ -100,7 +102,7 @@ class TrainingSet:
         dense = frame.select(*key, *keep, *targets, encoding.vector(frame, "_dense"), *part)
         sparse = VectorAssembler(inputCols=["_dense"], outputCol=VECTOR).transform(dense)
         rows = stored(sparse.drop("_dense").withMetadata(VECTOR, {}).hint("rebalance", "_part"), partition="_part")
-        return cls(rows, key, encoding, folds, counts, parts)
+        return cls(rows, key, targets, encoding, folds, counts, parts)
 
     def sizes(self, target: str) -> list[FoldSize]:
         def size(condition: str) -> list[int]:
@@ -108,6 +110,19 @@ class TrainingSet:
 
         return [FoldSize(fold, *size(fold.trains), *size(fold.tests)) for fold in self.folds]
 
+    @cached_property
+    def _hash_sums(self) -> dict[int, Row]:
+        """For each part and target, the exact sum of its rows' hashes, which no order or layout changes."""
+        hashed = self.rows.selectExpr("*", f"xxhash64({', '.join(self.key)}, {VECTOR}) AS _row")
+        sums = {target: f"sum(CAST(xxhash64(_row, {target}) AS DECIMAL(28, 0)))" for target in self.targets}
+        return {row["_part"]: row for row in hashed.groupBy("_part").agg(*named(**sums)).collect()}
+
+    def fingerprint(self, condition: str, target: str) -> str:
+        """What identifies the keys, features and labels of the rows on one side of a fold, whatever other folds exist."""
+        parts = self.parts[condition]
+        size = sum(self.counts[part]["_rows"] for part in parts)
+        return f"{self.encoding} {size} {sum(int(self._hash_sums[part][target]) for part in parts)}"
+
     def matching(self, condition: str, target: str) -> DataFrame:
         """The rows on one side of a fold, with the target as `label`."""
         return self.rows.where(is_in("_part", self.parts[condition])).drop("_part").withColumnRenamed(target, "label")

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import threading
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardlight.functions.values import literal, named
+from wardlight.models.boosting import Margins, Stage, boost
 from wardlight.models.calibration import Sigmoid
 from wardlight.models.training_set import VECTOR
 from wardlight.operators.folds import SEED, FoldSize
@@ -29,9 +34,10 @@ _FIT_SLOTS = threading.BoundedSemaphore(CONCURRENT_JOBS)
 class TreeSettings:
     """The size and pace of a boosted ensemble.
 
-    Spark boosts with plain gradient steps, which are small when events are rare, so the defaults take full steps.
-    They stop where the loss on later windows stopped falling on a delivery of 2,000 residents; more data can
-    support more and deeper trees. With `rescale`, `fit_link` finishes an ensemble whose steps were too short.
+    Without an `l2_penalty`, Spark's own boosting is used. Its plain gradient steps are small when events are rare, so
+    the defaults take full steps, and stop where the loss on later windows stopped falling on 2,000 residents. A positive
+    penalty selects the second-order steps of `boosting`, for which `Sizing` finds the number of trees that a delivery
+    supports. With `rescale`, `fit_link` finishes an ensemble whose steps were too short.
     """
 
     n_trees: int = 24
@@ -41,45 +47,79 @@ class TreeSettings:
     column_fraction: float = 0.15
     min_leaf_rows: int = 200
     rescale: bool = False
+    l2_penalty: float = 0.0
 
-    def estimator(self) -> GBTClassifier:
-        return GBTClassifier(
-            featuresCol=VECTOR,
-            lossType="logistic",
-            seed=SEED,
-            maxIter=self.n_trees,
-            stepSize=self.learning_rate,
-            maxDepth=self.depth,
-            subsamplingRate=self.row_fraction,
-            featureSubsetStrategy=str(float(self.column_fraction)),
-            minInstancesPerNode=self.min_leaf_rows,
-        )
+    def __post_init__(self) -> None:
+        if not 0 <= self.l2_penalty < math.inf:
+            raise ValueError(f"the L2 penalty must be finite and not negative, got {self.l2_penalty}")
 
+    @property
+    def _shape(self) -> dict:
+        return {
+            "featuresCol": VECTOR,
+            "seed": SEED,
+            "maxDepth": self.depth,
+            "subsamplingRate": self.row_fraction,
+            "featureSubsetStrategy": str(float(self.column_fraction)),
+            "minInstancesPerNode": self.min_leaf_rows,
+        }
 
+    def estimator(self) -> GBTClassifier | RandomForestRegressor:
+        """What grows the trees: all of them, or with a penalty one stage at a time."""
+        if self.l2_penalty:
+            return RandomForestRegressor(bootstrap=False, **self._shape)
+        return GBTClassifier(lossType="logistic", maxIter=self.n_trees, stepSize=self.learning_rate, **self._shape)
+
+
+class GradientStage:
+    """An ensemble of Spark's own boosting, which takes the place of all `Stage`s."""
+
+    def __init__(self, model: GBTClassificationModel):
+        self.model = model.setRawPredictionCol("_margins").setPredictionCol("").setProbabilityCol("")
+
+    @cached_property
+    def _weights(self) -> list[float]:
+        return self.model.treeWeights
+
+    def added_to(self, rows: DataFrame) -> DataFrame:
+        margin = F.col("_margin") + vector_to_array("_margins")[1]
+        return self.model.transform(rows).withColumn("_margin", margin).drop("_margins")
+
+    def importances(self) -> np.ndarray:
+        return self.model.featureImportances.toArray()
+
+    def value_of(self, tree: int, leaf: int, prediction: float) -> float:
+        return self._weights[tree] * prediction
+
+    def __len__(self) -> int:
+        return len(self._weights)
+
+
+@dataclass(frozen=True, eq=False)
 class Trees:
-    """A fitted ensemble with the `link` from its margin to a probability, or the label mean of a single class."""
+    """Fitted `stages` with the `link` from their margin to a probability, or the label mean of a single class."""
 
-    def __init__(
-        self, model: GBTClassificationModel | None = None, link: Sigmoid = _PLAIN_LINK, constant: float | None = None
-    ):
-        self.model = model and model.setRawPredictionCol("_margins").setPredictionCol("").setProbabilityCol("")
-        self.link = link
-        self.constant = constant
+    stages: tuple[Stage | GradientStage, ...] = ()
+    link: Sigmoid = _PLAIN_LINK
+    constant: float | None = None
 
     def with_margin(self, encoded: DataFrame) -> DataFrame:
         """Add `_margin`, the weighted sum of the trees."""
-        return self.model.transform(encoded).withColumn("_margin", vector_to_array("_margins")[1]).drop("_margins")
+        rows = encoded.withColumn("_margin", F.lit(0.0))
+        for stage in self.stages:
+            rows = stage.added_to(rows)
+        return rows
 
     def score(self, encoded: DataFrame, column: str = "score") -> DataFrame:
         """Add the probability of the positive class."""
-        if self.model is None:
+        if self.constant is not None:
             return encoded.selectExpr("*", f"{literal(self.constant)} AS {column}")
         return self.with_margin(encoded).selectExpr("* EXCEPT (_margin)", f"{self.link.of('_margin')} AS {column}")
 
     def importances(self, features: Sequence[str]) -> dict[str, float]:
         """Each feature's share of the loss reduction over all splits."""
-        shares = self.model.featureImportances.toArray().tolist() if self.model else [0.0] * len(features)
-        return dict(zip(features, shares, strict=True))
+        gains = sum((stage.importances() for stage in self.stages), np.zeros(len(features)))
+        return dict(zip(features, (gains / (gains.sum() or 1)).tolist(), strict=True))
 
 
 def fit_link(margins: np.ndarray, positives: np.ndarray, rows: np.ndarray) -> Sigmoid:
@@ -105,14 +145,28 @@ def fit_link(margins: np.ndarray, positives: np.ndarray, rows: np.ndarray) -> Si
     return Sigmoid(*line.tolist())
 
 
+def base_log_odds(size: FoldSize) -> float:
+    return math.log(size.train_positives / (size.train_size - size.train_positives))
+
+
+def penalised_stages(rows: DataFrame, size: FoldSize, settings: TreeSettings) -> Iterator[tuple[Margins, Stage]]:
+    """`boost` a fold's encoded training rows, starting from their label mean."""
+    start = Margins.starting_at(rows.select("label", VECTOR), base_log_odds(size))
+    return boost(start, settings.estimator(), settings.n_trees, settings.learning_rate, settings.l2_penalty)
+
+
 def fit_trees(rows: DataFrame, size: FoldSize, settings: TreeSettings) -> Trees:
     """Fit a fold's encoded training rows, which have a `label`."""
     if not size.has_both_classes:
         return Trees(constant=size.train_rate or 0.0)
     with _FIT_SLOTS:
-        trees = Trees(settings.estimator().fit(rows))
+        if settings.l2_penalty:
+            stages = tuple(stage for _, stage in penalised_stages(rows, size, settings))
+            trees = Trees(stages, Sigmoid(1.0, base_log_odds(size)))
+        else:
+            trees = Trees((GradientStage(settings.estimator().fit(rows)),))
     if not settings.rescale:
         return trees
     steps = trees.with_margin(rows).groupBy(*named(step=f"rint(_margin / {literal(_MARGIN_STEP)})"))
     counted = np.array(sorted(steps.agg(*named(positives="count_if(label = 1)", rows="count(*)")).collect()))
-    return Trees(trees.model, fit_link(counted[:, 0] * _MARGIN_STEP, counted[:, 1], counted[:, 2]))
+    return replace(trees, link=fit_link(counted[:, 0] * _MARGIN_STEP, counted[:, 1], counted[:, 2]))

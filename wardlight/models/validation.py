@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from wardlight.models.store import FoldFits
 from wardlight.models.training_set import VECTOR, TrainingSet
 from wardlight.models.trees import Trees, TreeSettings, fit_trees
 from wardlight.operators.folds import NOTHING, Fold, FoldSize
@@ -15,15 +16,17 @@ from wardlight.session import concurrently
 
 
 class FoldedTask:
-    """Predicting one 0/1 target of a training set."""
+    """Predicting one 0/1 target of a training set. Given stored `fits`, no fold is fitted a second time."""
 
     default_settings = TreeSettings()
 
-    def __init__(self, training: TrainingSet, target: str):
+    def __init__(self, training: TrainingSet, target: str, fits: FoldFits | None = None):
         self.target = target
         self.encoding = training.encoding
         self.spark = training.rows.sparkSession
         self._training = training
+        self._fits = fits
+        self._fingerprints = {fold: training.fingerprint(fold.trains, target) for fold in training.folds if fits}
 
     def rows(self, side: str) -> DataFrame:
         """The labelled rows that meet the training or the test condition of one of the folds."""
@@ -36,7 +39,10 @@ class FoldedTask:
         return self.rows(fold.tests)
 
     def fit_fold(self, size: FoldSize, settings: TreeSettings) -> Trees:
-        return fit_trees(self.training_rows(size), size, settings)
+        def fit() -> Trees:
+            return fit_trees(self.training_rows(size), size, settings)
+
+        return self._fits.fitted(self.target, self._fingerprints[size.fold], settings, fit) if self._fits else fit()
 
     def fit_folds(self, folds: Sequence[FoldSize], settings: TreeSettings) -> dict[int, Trees]:
         """Fit the folds by number, the largest first so that none is left running alone."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from wardlight.functions.values import is_in
 from wardlight.models.calibration import Isotonic
 from wardlight.models.risk_model import RiskModel
+from wardlight.models.store import FoldFits
 from wardlight.models.training_set import TrainingSet
 from wardlight.models.trees import TreeSettings
 from wardlight.models.validation import FoldedTask
@@ -44,8 +45,8 @@ class WindowTask(FoldedTask):
             from the holdout period reaches the calibrator.
     """
 
-    def __init__(self, training: TrainingSet, target: str):
-        super().__init__(training, target)
+    def __init__(self, training: TrainingSet, target: str, fits: FoldFits | None = None):
+        super().__init__(training, target, fits)
         *sizes, self.holdout = training.sizes(target)
         self.cutoff = self.holdout.fold.boundary
         self.search_folds = [size for size in sizes[: len(sizes) // 2] if size.is_usable]

@@ -8,7 +8,7 @@ of a product is the integral of a polynomial, which a few quadrature points give
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -24,26 +24,33 @@ Passage = tuple[float, float, float]
 Leaf = tuple[float, dict[int, Passage]]
 
 
-def leaves_of(trees: Trees, saved_nodes: Iterable[Row]) -> list[Leaf]:
-    """What each leaf adds to the log-odds, and its passages by feature number."""
-    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in saved_nodes}
+def leaves_of(trees: Trees, saved_nodes: Callable[[int], DataFrame]) -> list[Leaf]:
+    """What each leaf adds to the log-odds, and its passages by feature number, from the saved nodes of each stage."""
     leaves = []
-    for tree, weight in enumerate(trees.model.treeWeights):
-        pending = [(nodes[tree, 0], {})]
-        while pending:
-            node, path = pending.pop()
-            if node.leftChild < 0:
-                leaves.append((trees.link.slope * weight * node.prediction, path))
-                continue
-            feature, (threshold,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
-            low, high, share = path.get(feature, (-math.inf, math.inf, 1.0))
-            left, right = nodes[tree, node.leftChild], nodes[tree, node.rightChild]
-            to_left = left.rawCount / (left.rawCount + right.rawCount)
-            pending.append((left, path | {feature: (low, min(high, threshold), share * to_left)}))
-            pending.append((right, path | {feature: (max(low, threshold), high, share * (1 - to_left))}))
+    for number, stage in enumerate(trees.stages):
+        rows = saved_nodes(number).collect()
+        for tree in range(len(stage)):
+            nodes = {row.nodeData.id: row.nodeData for row in rows if row.treeID == tree}
+            for leaf, (prediction, path) in enumerate(_left_to_right(nodes)):
+                leaves.append((trees.link.slope * stage.value_of(tree, leaf, prediction), path))
     return leaves
 
 
+def _left_to_right(nodes: Mapping[int, Row]) -> Iterator[Leaf]:
+    pending = [(nodes[0], {})]
+    while pending:
+        node, path = pending.pop()
+        if node.leftChild < 0:
+            yield node.prediction, path
+            continue
+        feature, (threshold,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
+        low, high, share = path.get(feature, (-math.inf, math.inf, 1.0))
+        left, right = nodes[node.leftChild], nodes[node.rightChild]
+        to_left = left.rawCount / (left.rawCount + right.rawCount)
+        pending.append((right, path | {feature: (max(low, threshold), high, share * (1 - to_left))}))
+        pending.append((left, path | {feature: (low, min(high, threshold), share * to_left)}))
+
+
 def contributions(values: Column, leaves: list[Leaf], width: int) -> Column:
     """The Shapley value of every feature, for an array of `width` encoded feature values."""
 

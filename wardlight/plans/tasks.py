@@ -12,6 +12,7 @@ from wardlight.domain import HISTORY_END, HISTORY_START, HOLDOUT_START
 from wardlight.features import residents
 from wardlight.features.matrices import Matrix, fortnightly, weekly
 from wardlight.models.resident_model import ResidentTask
+from wardlight.models.store import FoldFits
 from wardlight.models.window_models import WindowTask, window_training_set
 from wardlight.plans.matrices import stored_matrix
 from wardlight.session import concurrently
@@ -37,7 +38,11 @@ def matrices_of(targets: Sequence[str], start: datetime = HISTORY_START, end: da
 
 
 def window_tasks(
-    spark: SparkSession, workspace: Workspace, targets: Sequence[str], cutoff: datetime = HOLDOUT_START
+    spark: SparkSession,
+    workspace: Workspace,
+    targets: Sequence[str],
+    cutoff: datetime = HOLDOUT_START,
+    fits: FoldFits | None = None,
 ) -> list[WindowTask]:
     """A task per target over the stored matrices. Targets of one matrix share its encoded rows."""
 
@@ -45,7 +50,7 @@ def window_tasks(
         labels = [label for label in matrix.label_names if label in targets]
         stored = stored_matrix(spark, workspace.matrix(matrix.name)).read()
         training = window_training_set(stored, matrix.feature_names, labels, cutoff, matrix.days)
-        return [WindowTask(training, label) for label in labels]
+        return [WindowTask(training, label, fits) for label in labels]
 
     per_matrix = concurrently(spark, [partial(tasks_of, matrix) for matrix in matrices_of(targets)])
     return [task for tasks in per_matrix for task in tasks]

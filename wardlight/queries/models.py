@@ -18,6 +18,7 @@ from wardlight.operators.frames import union_all
 from wardlight.operators.windows import WINDOW_KEY
 from wardlight.plans import tasks, training, tuning
 from wardlight.plans.matrices import build_matrices, stored_matrix
+from wardlight.plans.replay import replay_retraining
 from wardlight.sources.records import Records
 from wardlight.sources.tables import write_report
 from wardlight.sources.workspace import Workspace
@@ -85,6 +86,17 @@ def retrain_at_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.retrain(Records(spark, data_dir), workspace, HISTORY_END)
 
 
+def monthly_retraining_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the window models at the start of each of the last three months, against keeping the first models."""
+    workspace = _with_matrices(spark, data_dir, *tasks.WINDOW_TARGETS)
+    return replay_retraining(spark, workspace, ["2024-11-01", "2024-12-01", "2025-01-01"])
+
+
+def ensemble_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow the fall model until its loss on the last two months before the holdout stops falling, and save it."""
+    return training.size_ensemble(spark, _with_matrices(spark, data_dir, "fall_7d"), "fall_7d")
+
+
 def temporal_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fall model's quality in each purged, expanding time fold."""
     return tuning.cross_validate(*_window_task(spark, data_dir, "fall_7d"))
@@ -124,12 +136,13 @@ def calibrated_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temporal_parameter_search(spark: SparkSession, data_dir: str, search: Search = Search()) -> DataFrame:
     """Search tree settings for the fall model on the time folds, and save the best."""
-    return tuning.tune(*_window_task(spark, data_dir, "fall_7d"), search)
+    return tuning.tune(*_window_task(spark, data_dir, "fall_7d"), search).drop("l2_penalty")
 
 
 def stratified_parameter_search(spark: SparkSession, data_dir: str, search: Search = Search()) -> DataFrame:
     """Search tree settings for the altercation model on class-balanced folds, and save the best."""
-    return tuning.tune(tasks.altercation_task(Records(spark, data_dir)), Workspace.scratch(spark), search)
+    task = tasks.altercation_task(Records(spark, data_dir))
+    return tuning.tune(task, Workspace.scratch(spark), search).drop("l2_penalty")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

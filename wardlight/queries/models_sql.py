@@ -32,3 +32,30 @@ SELECT fold, edge::DATE AS boundary, resident_id, window_start,
        CASE WHEN window_end <= edge THEN 'train' ELSE 'test' END AS role
 FROM (SELECT edge, (row_number() OVER (ORDER BY edge) - 1)::INTEGER AS fold FROM boundaries)
 JOIN ({WEEKS}) ON window_end <= edge OR (window_start >= edge AND window_start < edge + INTERVAL 7 DAY)"""
+
+
+def replayed_sizes(*cutoffs: str) -> str:
+    """The columns of a retraining replay that need no model."""
+    return f"""
+    WITH windows AS MATERIALIZED ({LABELS_BY_TARGET}),
+    months AS (
+        SELECT target, min(window_start)::DATE AS first_day, any_value(window_end - window_start) AS horizon,
+               unnest({list(cutoffs)}::TIMESTAMP[]) AS cutoff
+        FROM windows GROUP BY target),
+    folds AS (
+        SELECT target, cutoff, edge,
+               count(*) FILTER (window_start >= edge AND window_start < edge + horizon AND window_end <= cutoff) AS size
+        FROM (SELECT *, unnest(range(first_day + INTERVAL 182 DAY, cutoff, INTERVAL 28 DAY)) AS edge FROM months)
+        JOIN windows USING (target)
+        GROUP BY ALL HAVING size > 0 AND count(DISTINCT label) FILTER (window_end <= edge) = 2)
+    SELECT target, cutoff::DATE AS label_cutoff, train_size, calibration_folds, calibration_size, new_folds, test_size,
+           test_positives
+    FROM (SELECT target, cutoff, count(*) FILTER (window_end <= cutoff) AS train_size,
+                 count(*) FILTER (is_tested) AS test_size, count(*) FILTER (is_tested AND label = 1) AS test_positives
+          FROM (SELECT *, window_start >= cutoff AND window_start < cutoff + INTERVAL 1 MONTH AS is_tested
+                FROM months JOIN windows USING (target))
+          GROUP BY ALL)
+    JOIN (SELECT target, cutoff, count(*)::INTEGER AS calibration_folds, sum(size)::BIGINT AS calibration_size,
+                 (count(*) FILTER (is_new))::INTEGER AS new_folds
+          FROM (SELECT *, cutoff = min(cutoff) OVER (PARTITION BY target, edge) AS is_new FROM folds)
+          GROUP BY ALL) USING (target, cutoff)"""
