@@ -2,7 +2,6 @@
 
 import re
 import shutil
-from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq

@@ -9,14 +9,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields, replace
 from functools import partial
 from pathlib import Path
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.domain import HISTORY_END, HISTORY_START, HOLDOUT_START, Assumptions
+from wardlight.domain import HISTORY_END, HISTORY_START, HOLDOUT_START, VALIDATION_START, Assumptions
 from wardlight.features import ledger, matrices, residents
+from wardlight.features.escalation import Thresholds
 from wardlight.functions.times import parse_day
 from wardlight.models.resident_model import ResidentTask
 from wardlight.models.search import Search
+from wardlight.models.sizing import PENALISED, Sizing
 from wardlight.models.store import FINAL, PHASES, ModelStore
 from wardlight.models.trees import TreeSettings
 from wardlight.models.window_models import WindowTask
@@ -28,10 +31,12 @@ from wardlight.plans.backtest import run_backtest
 from wardlight.plans.cleaning import clean_delivery
 from wardlight.plans.daily import run_daily
 from wardlight.plans.daily_state import DailyState, update_scoring_features
+from wardlight.plans.escalations import alert_escalations
 from wardlight.plans.exploration import audit_delivery, explore_delivery
 from wardlight.plans.matrices import build_matrix, build_study_matrix, refresh_matrix, stored_matrix
 from wardlight.plans.partitioning import excerpt, partition_delivery
 from wardlight.plans.queues import QUEUE_POLICIES, queue_policy
+from wardlight.plans.replay import replay_retraining
 from wardlight.plans.rule_validation import validate_rules
 from wardlight.plans.scoring_features import backfill_scoring_features, build_scoring_features
 from wardlight.plans.tasks import ALL_TARGETS, WINDOW_TARGETS
@@ -46,6 +51,8 @@ from wardlight.streaming.feed import Feed
 from wardlight.streaming.residents import maintain_model_queue, maintain_rule_flags
 from wardlight.streaming.vitals import ingest_vitals, maintain_vital_stats
 
+Settings = TypeVar("Settings")
+
 _LAYOUTS = {"weekly": matrices.weekly, "fortnightly": matrices.fortnightly}
 _DATE = {"type": parse_day, "metavar": "YYYY-MM-DD"}
 _SWITCH = {"action": "store_true"}
@@ -76,6 +83,11 @@ _OPTIONS = {
     "--search": {**_SWITCH, "help": "search and save tree settings first"},
     "--trials": {"type": int, "default": Search().trials},
     "--search-trees": {"type": int, "default": Search().n_trees},
+    "--validation-start": {**_DATE, "default": VALIDATION_START, "help": "windows from then on validate"},
+    "--patience": {"type": int, "default": Sizing.patience, "help": "stop after so many trees without a lower loss"},
+    "--adopt": {**_SWITCH, "help": "make the best size and its settings those that training uses"},
+    "--cutoffs": {**_DATE, "nargs": "+", "required": True, "help": "the label cutoffs to retrain at"},
+    "--models": {"help": "store the models here and not in the workspace"},
     "--phase": {"choices": PHASES, "help": "which saved models score"},
     "--model-source": {"choices": ("saved", "train"), "default": "saved", "help": "train: fit new final models first"},
     "--allow-leakage": {**_SWITCH, "help": "accept a model that has seen labels of the scored period"},
@@ -99,7 +111,10 @@ _OPTIONS = {
     "--files-per-batch": {"type": int, "default": Feed.files_per_batch},
     "--poll-seconds": {"type": int, "help": "keep polling; without it, stop once caught up"},
 }
-_TREE_OPTIONS = {f"--{field.name.replace('_', '-')}": {"type": type(field.default)} for field in fields(TreeSettings)}
+_TREE_OPTIONS, _TRIGGER_OPTIONS = (
+    {f"--{field.name.replace('_', '-')}": {"type": type(field.default)} for field in fields(settings)}
+    for settings in (TreeSettings, Thresholds)
+)
 _TREE_OPTIONS["--rescale"] = {"action": argparse.BooleanOptionalAction}
 _MATRIX = ("layout", "--start", "--end", "--as-entered", "--output", "--feature-store")
 _SEARCH = ("--search", "--trials", "--search-trees")
@@ -149,6 +164,11 @@ class Run:
         advice = STAFF_ADVICE | (json.loads(args.advice.read_text()) if args.advice else {})
         return replace(self.models, assumptions=Assumptions(args.review_cost, args.effectiveness), advice=advice)
 
+    def overriding(self, settings: Settings) -> Settings:
+        """Settings with the fields replaced for which an option is given."""
+        given = {name: value for name, value in vars(self.args).items() if name in vars(settings) and value is not None}
+        return replace(settings, **given)
+
     def rows_in(self, folder: str | None) -> Records | None:
         """Any table of such a folder may be absent, so a mistyped folder would pass for a day without news."""
         if folder and not files.exists(self.spark, folder):
@@ -259,8 +279,15 @@ def _set_trees(run: Run) -> None:
     """Change the tree settings that a target is trained with."""
     store, target = ModelStore(run.spark, run.workspace.models), run.args.target
     current = store.settings(target, (ResidentTask if target == residents.TARGET else WindowTask).default_settings)
-    given = {name: value for name, value in vars(run.args).items() if hasattr(current, name) and value is not None}
-    store.save_settings(target, replace(current, **given))
+    store.save_settings(target, run.overriding(current))
+
+
+@_job("size-trees", "target", "--validation-start", "--holdout-start", "--patience", "--adopt", *_TREE_OPTIONS)
+def _size_trees(run: Run) -> DataFrame:
+    """Let the last windows before the holdout decide how many trees a window model gets, up to --n-trees."""
+    args, sizing = run.args, Sizing(run.overriding(PENALISED), run.args.patience)
+    dates = args.validation_start, args.holdout_start
+    return training.size_ensemble(run.spark, run.workspace, args.target, *dates, sizing, args.adopt).where("is_best")
 
 
 @_job("train", "--targets", "--holdout-start", *_SEARCH)
@@ -283,6 +310,13 @@ def _retrain(run: Run) -> DataFrame:
     return training.retrain(run.records, run.workspace, cutoff, run.args.targets or ALL_TARGETS)
 
 
+@_job("replay", "--cutoffs", "--targets", "--models")
+def _replay(run: Run) -> DataFrame:
+    """Retrain at each of some past cutoffs, and compare each next month with keeping the first models."""
+    targets = run.args.targets or WINDOW_TARGETS
+    return replay_retraining(run.spark, run.workspace, run.args.cutoffs, targets, run.args.models)
+
+
 @_job("score", "--features", "--output", "--top-output", "--model-source", *_SCORING)
 def _score(run: Run) -> None:
     """Score the holdout period or a stored feature table."""
@@ -326,6 +360,13 @@ def _daily(run: Run) -> DataFrame:
     return scored.selectExpr("count(*) AS scored", "count_if(queued) AS queued")
 
 
+@_job("escalations", "--output", *_MODELS, *_TRIGGER_OPTIONS)
+def _escalations(run: Run) -> DataFrame:
+    """Alert on the weeks in which a resident who is prone to altercations shows signs of escalation."""
+    windows = alert_escalations(run.records, run.workspace, run.models, run.overriding(Thresholds()), run.args.output)
+    return windows.selectExpr("count(*) AS windows", "count_if(alert) AS alerts")
+
+
 @_job("drivers", "--as-of", "--drivers", *_MODELS)
 def _drivers(run: Run) -> None:
     """Name the features that raise each present resident's risks most."""
@@ -396,7 +437,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for option in ("--data", "--workspace", *options):
-            command.add_argument(option, **(_OPTIONS | _TREE_OPTIONS)[option])
+            command.add_argument(option, **(_OPTIONS | _TREE_OPTIONS | _TRIGGER_OPTIONS)[option])
     return parser
 
 

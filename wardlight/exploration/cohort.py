@@ -4,22 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from wardlight.features.assessments import MEAN_DEPENDENCE, mobility_responses
 from wardlight.features.history import DAYS_PER_YEAR
 from wardlight.functions.times import calendar_days
-from wardlight.functions.values import finite, is_in, literal, lookup, named
+from wardlight.functions.values import finite, literal, lookup, named
 from wardlight.operators import statistics
 from wardlight.operators.frames import melt, side_by_side
 from wardlight.sources.records import Records
 
-# The daily-living activities that make up mobility, and the responses from independent to dependent.
-MOBILITY_ACTIVITIES = (
-    "Bed mobility - Self-Performance",
-    "Transfer - Self-Performance",
-    "Walking in room - Self-Performance",
-    "Walking in corridor - Self-Performance",
-)
-DEPENDENCE_RESPONSES = ("0", "1", "2", "3", "4")
-
 HISTOGRAM_BINS = {"age": 30, "stay": 50}
 PERCENTILES = (1, 25, 50, 75, 99)
 # A sketched quantile is off by at most one in this many ranks.
@@ -119,13 +111,8 @@ def medication_profile(records: Records) -> DataFrame:
 
 def mobility_scores(records: Records) -> DataFrame:
     """Each assessed resident's mean dependence over the mobility activities, from 0 to 4."""
-    scored = f"{is_in('activity', MOBILITY_ACTIVITIES)} AND {is_in('response', DEPENDENCE_RESPONSES)}"
-    return (
-        records.raw("adl_responses")
-        .where(f"resident_id IS NOT NULL AND {scored}")
-        .groupBy("resident_id")
-        .agg(*named(n_responses="count(*)", mean_mobility_adl="avg(try_cast(response AS int))"))
-    )
+    per_resident = mobility_responses(records).groupBy("resident_id")
+    return per_resident.agg(*named(n_responses="count(*)", mean_mobility_adl=MEAN_DEPENDENCE))
 
 
 def mobility_distribution(records: Records) -> DataFrame:

@@ -14,7 +14,7 @@ from wardlight.functions.times import DAY, day_number, within
 from wardlight.functions.values import ceil_div, clamp, equals, finite, is_in, named
 from wardlight.operators.frames import melt
 from wardlight.operators.moments import merged_all, moments_of, statistics_of
-from wardlight.operators.rolling import rolling_moments, rolling_stats
+from wardlight.operators.rolling import rolling_moments, rolling_slopes, rolling_stats
 from wardlight.operators.windows import SLOT, WINDOW_KEY, Span, WindowGrid, last_days
 from wardlight.sources.records import Records
 from wardlight.sources.schemas import ENTERED_AT
@@ -34,6 +34,7 @@ VITAL_TYPES = tuple(CLINICAL_RANGES)
 # The models are trained and served with only blood pressure clamped.
 MODEL_CLAMPED = ("BP - Systolic",)
 LOOKBACKS = (3, 7, 14)
+TREND_LOOKBACKS = (7, 14)
 STATISTICS = ("mean", "std", "min", "max", "count")
 LONG_KEY = (*WINDOW_KEY, "vital_type", "lookback_days")
 
@@ -61,9 +62,9 @@ def _stats_by_type(
     return rolling_stats(grid, readings, "vital_type", "measured_at", "value", LOOKBACKS, known_at)
 
 
-def _per_lookback(grid: WindowGrid, by_type: DataFrame, column: str) -> DataFrame:
+def _per_lookback(grid: WindowGrid, by_type: DataFrame, column: str, lengths: Sequence[int] = LOOKBACKS) -> DataFrame:
     """One row per `LONG_KEY` whose field of a struct of lookbacks is not null."""
-    lookbacks = {days: f"{column}.last_{days}" for days in LOOKBACKS}
+    lookbacks = {days: f"{column}.last_{days}" for days in lengths}
     return melt(grid.with_times(by_type), LONG_KEY[:-1], LONG_KEY[-1], column, lookbacks).where(f"{column} IS NOT NULL")
 
 
@@ -84,6 +85,13 @@ def long_vital_moments(grid: WindowGrid, vitals: DataFrame, clamped: Sequence[st
     return _per_lookback(grid, by_type, "moments")
 
 
+def vital_trends(grid: WindowGrid, vitals: DataFrame, lookbacks: Sequence[int] = TREND_LOOKBACKS) -> DataFrame:
+    """How fast each of the clamped vital types moves: one row per window, type and lookback that holds a value."""
+    readings = clamp_readings(vitals.where(is_in("vital_type", VITAL_TYPES))).where("value IS NOT NULL")
+    by_type = rolling_slopes(grid, readings, "vital_type", "measured_at", "value", lookbacks)
+    return _per_lookback(grid, by_type, "trend", lookbacks).selectExpr(*LONG_KEY, "trend.*")
+
+
 def _slug(vital_type: str) -> str:
     return re.sub(r"[ -]", "_", vital_type.lower())
 
@@ -154,4 +162,4 @@ def vitals_block(since: datetime | None = None, clamped: Sequence[str] = MODEL_C
     """The vitals features, from readings taken at or after `since` if it is given."""
     features = tuple(feature for group in vital_groups().values() for feature in group)
     wanted = f"{is_in('vital_type', VITAL_TYPES)} AND {within('measured_at', since, None)}"
-    return VitalsBlock("vitals_features", "vitals", features, wanted, tuple(clamped))
+    return VitalsBlock("vitals_features", "vitals", features, wanted, clamped=tuple(clamped))

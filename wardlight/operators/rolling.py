@@ -1,4 +1,4 @@
-"""Statistics of irregular readings over several lookbacks before each window's cutoff."""
+"""Statistics, trends and the latest of irregular readings, as they stood at each window's cutoff."""
 
 from __future__ import annotations
 
@@ -6,10 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wardlight.functions.times import DAY
-from wardlight.functions.values import named
+from wardlight.functions.times import DAY, to_micros
+from wardlight.functions.values import floor_div, literal, named
+from wardlight.operators.frames import union_all
 from wardlight.operators.moments import moments_of
-from wardlight.operators.windows import SLOT, WindowGrid, last_days
+from wardlight.operators.ordering import running_totals
+from wardlight.operators.windows import SLOT, WindowGrid, ever, last_days
+
+# A smaller slope per day is rounding residue.
+_FLAT = 1e-6
 
 
 def rolling_stats(
@@ -51,3 +56,67 @@ def _summary(value: str, days: int) -> str:
                   struct(count({values}) AS count, avg({values}) AS mean, {spread} AS std,
                          min({values}) AS min, max({values}) AS max),
                   NULL)"""
+
+
+def rolling_slopes(
+    grid: WindowGrid, readings: DataFrame, kind: str, time: str, value: str, lookbacks: Sequence[int]
+) -> DataFrame:
+    """`rolling_stats` with a `trend` per lookback: its `n_values` and the least-squares `slope_per_day` through them.
+
+    The slope is null without two different times. Times are counted back from the cutoff, so their size costs no
+    precision and the same readings give the same slope in any year.
+    """
+
+    def trend(days: int) -> str:
+        age = f"if(_age < {days * DAY}L, _age, NULL)"
+        slope = f"regr_slope({value}, -{age}) * {DAY}L"
+        slope = f"CASE WHEN min({age}) = max({age}) THEN NULL WHEN abs({slope}) > {literal(_FLAT)} THEN {slope} ELSE 0D END"
+        return f"if(count({age}) > 0, struct(count({age}) AS n_values, {slope} AS slope_per_day), NULL) AS last_{days}"
+
+    matched = grid.match(readings, last_days(max(lookbacks), time))
+    return matched.groupBy(*SLOT, kind).agg(*named(trend=f"struct({', '.join(map(trend, lookbacks))})"))
+
+
+def latest_two(grid: WindowGrid, records: DataFrame, time: str) -> DataFrame:
+    """Every window with the structs `latest` and `previous`: the resident's last two records by its cutoff, or null.
+
+    A resident's records must differ in time. Of those that first count for the same window only the last two are kept,
+    and before any shuffle, so the work per resident is bounded by their windows.
+    """
+    span, run = ever(time), "PARTITION BY resident_id, _origin"
+    bounds = f"{grid.since(span)} AS _since", f"{grid.until(span)} AS _until"
+    placed = grid.locate(records.where(grid.reaches(span)).selectExpr("resident_id", "struct(*) AS _record", *bounds))
+    recency = f"row_number() OVER ({run}, _from ORDER BY _since DESC) AS _recency"
+    candidates = placed.selectExpr(*SLOT[:2], "_from AS _index", "_record", recency).where("_recency <= 2")
+
+    so_far = f"OVER ({run} ORDER BY _index, _recency DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    timeline = (
+        union_all([candidates, grid.slots().selectExpr(*SLOT, "0 AS _recency")])
+        .selectExpr("*", f"last(_record, true) {so_far} AS latest")
+        .selectExpr("*", f"last(if(_recency > 0, latest, NULL), true) {so_far} AS previous")
+    )
+    return grid.with_times(timeline.where("_recency = 0").drop("_record", "_recency"))
+
+
+def with_recent_members(windows: DataFrame, events: DataFrame, key: str, member: str, time: str, days: int) -> DataFrame:
+    """Add `recent_members`: how many different members had an event of the window's key in the days up to its cutoff.
+
+    A member counts from their first event until `days` pass without another. These ends of stretches and the windows
+    form one timeline per key, summed in slices, so no window meets an event and no key has to fit in a task. A null
+    key, member or time counts for nothing.
+    """
+    in_order, length = f"OVER (PARTITION BY {key}, {member} ORDER BY _first)", f"{days * DAY}L"
+    opens, closes = f"(_first > lag(_until) {in_order}) IS NOT FALSE", f"(lead(_first) {in_order} > _until) IS NOT FALSE"
+    changes = (
+        events.dropna(subset=[key, member, time])
+        .groupBy(key, member, *named(_day=floor_div(to_micros(time), DAY)))
+        .agg(*named(_first=f"min({to_micros(time)})", _until=f"max({to_micros(time)}) + {length}"))
+        .selectExpr(key, "_first", "_until", f"bigint({opens}) AS _opens", f"-bigint({closes}) AS _closes")
+        .selectExpr(key, "stack(2, _first, _opens, _until, _closes) AS (_time, _change)")
+        .groupBy(key, "_time")
+        .agg(*named(_change="sum(_change)"))
+    )
+    timeline = union_all([windows.selectExpr("*", f"{to_micros('feature_cutoff')} AS _time", "0L AS _change"), changes])
+    # A change has no resident, and so comes before the windows of its moment.
+    counted = running_totals(timeline, [key], ["_time", "resident_id"], {"members": "_change"})
+    return counted.where("resident_id IS NOT NULL").selectExpr(*windows.columns, "members_running AS recent_members")

@@ -131,8 +131,10 @@ def load_model(store: ModelStore, target: str, scored_from: datetime, options: S
     return store.load(target, options.phase)
 
 
-def _propensities(records: Records, store: ModelStore, cutoff: datetime, options: ScoringOptions) -> DataFrame:
-    """Every resident's altercation propensity from their records before the cutoff.
+def altercation_propensities(
+    records: Records, store: ModelStore, cutoff: datetime, options: ScoringOptions
+) -> DataFrame:
+    """Every resident's altercation `propensity` and label, from their records before the cutoff.
 
     The final model has seen whole lifetimes, scored period included. In its place a model is fitted as of the
     cutoff, and saved under that date so that a rerun scores alike.
@@ -145,7 +147,7 @@ def _propensities(records: Records, store: ModelStore, cutoff: datetime, options
         if options.refit or not store.has(residents.TARGET, dated):
             training.fit_and_save_propensity(dataset, store, cutoff, dated)
         model = store.load(residents.TARGET, dated)
-    return checkpoint(model.predict(dataset).selectExpr("resident_id", "probability AS propensity"))
+    return checkpoint(model.predict(dataset).selectExpr("resident_id", residents.TARGET, "probability AS propensity"))
 
 
 @dataclass(frozen=True, eq=False)
@@ -168,7 +170,7 @@ class Scorer:
         propensities, rate, precisions, *models = concurrently(
             spark,
             [
-                partial(_propensities, records, store, cutoff, options),
+                partial(altercation_propensities, records, store, cutoff, options),
                 lambda: altercation_base_rate(records, cutoff, options.history_start).first().base_rate,
                 partial(load_precisions, spark, workspace.rule_validation),
                 *(partial(load_model, store, target, cutoff, options) for target in TARGET_OF.values()),

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.domain import HISTORY_END, HISTORY_START, HOLDOUT_START
 from wardlight.features import history, residents, vitals
+from wardlight.features.assessments import latest_mobility
 from wardlight.features.blocks import Block, resident_features, window_features
+from wardlight.features.comorbidity import COMORBIDITY
 from wardlight.features.matrices import SCORING_BLOCKS, Matrix, fortnightly, pack, study, weekly
 from wardlight.functions.times import Period
 from wardlight.operators.windows import WINDOW_KEY, WindowGrid, observed_stays
@@ -82,6 +84,12 @@ def vitals_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return vitals.long_vital_stats(weekly().grid(records), _history_readings(records))
 
 
+def vitals_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each vital sign rose or fell over the 7 and 14 days before each cutoff."""
+    records = Records(spark, data_dir)
+    return vitals.vital_trends(weekly().grid(records), _history_readings(records))
+
+
 def flat_vitals_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 144 vitals features of each weekly window as named columns."""
     return _per_window(spark, data_dir, vitals.vitals_block(since=HISTORY_START))
@@ -99,6 +107,17 @@ def diagnosis_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_window(spark, data_dir, history.DIAGNOSES)
 
 
+def comorbidity_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 17 Charlson conditions among the diagnoses active at each cutoff, and their weighted index."""
+    return _per_window(spark, data_dir, COMORBIDITY)
+
+
+def latest_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recent mobility assessment at each cutoff, and the change since the one before."""
+    records = Records(spark, data_dir)
+    return latest_mobility(records, weekly().grid(records))
+
+
 def incident_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier falls, wounds and altercations at each cutoff, over several lookbacks."""
     return _per_window(spark, data_dir, history.INCIDENTS)

@@ -1,8 +1,10 @@
 """The feature queries in DuckDB SQL: every window is paired with every record and then filtered.
 
-Names and code lists are spelled out again here, so that a slip in the library shows as a difference.
+Names and short code lists are spelled out again here, so that a slip in the library shows as a difference.
 """
 
+from wardlight.features.comorbidity import CONDITIONS
+
 _KEY = "resident_id, window_start"
 _WINDOW = "resident_id, facility_id, window_start, window_end, feature_cutoff"
 _UNPLANNED = "planned_flag IS NOT TRUE"
@@ -367,6 +369,46 @@ OPEN_NEEDS_BY_KEYWORD = _needs_by_keyword(FORTNIGHTS)
 LAB_SEVERITY_COUNTS = _labs(WEEKS)
 TAG_FLAGS = _tags(WEEKS)
 
+VITALS_TRENDS = f"""
+SELECT {_KEY}, vital_type, lookback_days, n_values, CASE WHEN abs(slope) <= 1e-6 THEN 0 ELSE slope END AS slope_per_day
+FROM (SELECT {_KEY}, vital_type, lookback_days, count(*) AS n_values,
+             CASE WHEN count(DISTINCT measured_at) > 1
+                  THEN regr_slope(value, epoch_us(measured_at) - epoch_us(feature_cutoff)) * 86400e6 END AS slope
+      FROM (SELECT *, unnest([7, 14]) AS lookback_days FROM ({WEEKS})) JOIN ({CLIP_VITALS}) USING (resident_id)
+      WHERE value IS NOT NULL AND vital_type IN {tuple(kind for kind, *_ in _VITALS)}
+        AND {recent("measured_at", "lookback_days")}
+      GROUP BY ALL)"""
+
+LATEST_ASSESSMENT = f"""
+SELECT w.resident_id, window_start, assessed_at, coalesce(responses, 0) AS n_responses, score, previous_assessed_at,
+       score_change
+FROM ({WEEKS}) w ASOF LEFT JOIN (
+    SELECT resident_id, assessment_date AS assessed_at, count(*) AS responses, avg(response::INTEGER) AS score,
+           lag(assessed_at) OVER own AS previous_assessed_at, score - lag(score) OVER own AS score_change
+    FROM adl_responses
+    WHERE assessment_date IS NOT NULL AND response IN ('0', '1', '2', '3', '4')
+      AND regexp_full_match(activity, '(Bed mobility|Transfer|Walking in room|Walking in corridor) - Self-Performance')
+    GROUP BY resident_id, assessment_date
+    WINDOW own AS (PARTITION BY resident_id ORDER BY assessment_date)
+) a ON a.resident_id = w.resident_id AND assessed_at <= feature_cutoff"""
+
+_CHARLSON_CODES = ", ".join(
+    str((condition.name, condition.weight, condition.yields_to or "", entry.split("-")[0], entry.split("-")[-1]))
+    for condition in CONDITIONS
+    for entry in condition.codes.replace(".", "").split()
+)
+COMORBIDITY_INDEX = f"""
+WITH present AS (
+    SELECT DISTINCT {_KEY}, name, weight, yields_to
+    FROM ({WEEKS}) JOIN (SELECT *, upper(replace(trim(icd_10_code), '.', '')) AS code FROM diagnoses) USING (resident_id)
+    JOIN (VALUES {_CHARLSON_CODES}) charlson(name, weight, yields_to, low, high)
+      ON code >= low AND (code <= high OR starts_with(code, high))
+    WHERE NOT strikeout AND {open_at_cutoff("onset_at", "resolved_at")}),
+counting AS (FROM present QUALIFY NOT list_contains(list(name) OVER (PARTITION BY {_KEY}), yields_to))
+SELECT {_KEY}, {", ".join(f"(count(*) FILTER (name = '{each.name}'))::TINYINT AS {each.name}" for each in CONDITIONS)},
+       count(name)::INTEGER AS n_conditions, coalesce(sum(weight), 0)::INTEGER AS charlson_index
+FROM ({WEEKS}) LEFT JOIN counting USING ({_KEY}) GROUP BY {_KEY}"""
+
 TRAINING_MATRIX_7D = _matrix(WEEKS, WEEK_LABELS, VITALS_FEATURES)
 TRAINING_MATRIX_14D = _matrix(
     FORTNIGHTS,

@@ -1,6 +1,6 @@
 """The scoring queries that involve no fitted model, in DuckDB SQL."""
 
-from wardlight.queries.features_sql import WEEKS, WINDOW_SPINE, incident_label
+from wardlight.queries.features_sql import CLIP_VITALS, WEEKS, WINDOW_SPINE, incident_label, recent
 
 HOLDOUT_SCORING_ROWS = f"""
 SELECT row_number() OVER (ORDER BY window_start, facility_id NULLS FIRST, resident_id) - 1 AS score_id, *
@@ -22,3 +22,20 @@ WHERE NOT strikeout
 UNION ALL
 SELECT transfer_id, resident_id, facility_id, effective_date, 'rth', 20000::DOUBLE, 7::SMALLINT
 FROM hospital_transfers WHERE planned_flag IS NOT TRUE"""
+
+# The part of the two-stage altercation alert that needs no model.
+ESCALATION_TRIGGERS = f"""
+SELECT resident_id, facility_id, window_start,
+       EXISTS (FROM needs r WHERE r.resident_id = w.resident_id AND NOT strikeout AND {recent("initiated_at", 7)}
+                              AND contains(lower(need_type), 'psychotropic'))::TINYINT AS new_psychotropic,
+       (SELECT 2 * count(*) FILTER ({recent("scheduled_at", 7)}) - count(*) >= 2 FROM medications r
+        WHERE r.resident_id = w.resident_id AND status = 'Refused' AND {recent("scheduled_at", 14)}
+       )::TINYINT AS refusal_spike,
+       (SELECT coalesce(max(value) FILTER (is_recent) - max(value) FILTER (NOT is_recent) >= 3, false)
+        FROM (SELECT value, {recent("measured_at", 7)} AS is_recent FROM ({CLIP_VITALS}) r
+              WHERE r.resident_id = w.resident_id AND vital_type = 'Pain Level' AND {recent("measured_at", 14)})
+       )::TINYINT AS pain_spike,
+       (SELECT count(DISTINCT r.resident_id) >= 2 FROM incidents r
+        WHERE r.facility_id = w.facility_id AND NOT strikeout AND incident_type = 'Altercation'
+          AND {recent("occurred_at", 7)})::TINYINT AS facility_cluster
+FROM ({HOLDOUT_SCORING_ROWS}) w"""
