@@ -17,7 +17,20 @@ INSETS = f"<div class=ad-box>Buy</div><form>Join</form>{LINKS}<p hidden>x</p>"
 ADVERTS = "<ins class=adsbygoogle>Buy</ins><div aria-label=Advertisement>Buy</div><div data-ad-slot=3>Buy</div>"
 BOXES = "".join(f"<div class={name}>Box</div>" for name in ("adslot", "cookiebar", "leftsidebar", "relatedposts"))
 
+THREAD = "".join(f"<div><b>{name}</b><p>Well, yes, I do think so too, on the whole.</div>" for name in ("Ann", "Bo", "Cy"))
+STRAY = "<div>Copyright 2025 by the site, its owners and friends</div>"
+WIDGET = "<div class='page-widget page-widget-{}'><div class=page-widget-container>{}</div></div>".format
+
 LAYOUTS = {
+    "wrapper named for its sidebar": f"{STRAY}<div class=content-sidebar-wrap><article><h2>Title</h2>{STORY}</article>",
+    "post in a widget": f"<div class='widget Blog'><h3>Title</h3>{STORY}</div><div class='widget Me'>Hi</div>{STRAY}",
+    "open for comments": f"<article class='post comments-open'><h2>Title</h2>{STORY}<div id=comments>{CHATTER}</div>",
+    "hidden until loaded": f"<body style='visibility:hidden'><div>{TITLE}{PARTED('<p hidden>x</p>')}</div>",
+    "page builder": f"<main>{TITLE}<div class=builder-widget-container>{STORY}</div><div class=share>Share</div></main>",
+    "a widget per block": f"<div>{WIDGET('heading', TITLE)}{''.join(WIDGET('text', f'<p>{line}') for line in LINES)}</div>",
+    "split body": f"<div><div class=a><div>{TITLE}{PARTED('</div></div><div class=more-text><div>')}</div></div></div>",
+    "lead and rest": f"<div><div class=a>{TITLE}{STORY.replace('</p>', '</p></div><div class=b><div>', 1)}</div>",
+    "unnamed comments in main": f"<main>{TITLE}{STORY}<section>{THREAD}</section></main>",
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{TITLE}{STORY}</article><aside>{CHATTER}",
     "named": f"<div id=topMenu>{LINKS}</div><div class=post>{TITLE}{STORY}</div><div id=comments>{CHATTER}</div>",
     "unnamed": f"<div>{LINKS}</div><div>We use cookies.</div><div>{TITLE}{STORY}</div><div>© Site</div>",
@@ -58,8 +71,11 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("<![odd]><p>kept</p></b></div><!-- never closed <p>hidden</p>", "kept"),
         ("<script>s = '<!--'</script><p>kept</p>", "kept"),
         ("<div>" * 20_000 + "deep", "deep"),
+        ("<p>The <span class=share-price>price</span> <a class=related-link>rose</a><i class=ad>Buy</i>.", "The price rose."),
+        (f"<p title='&#{'7' * 5000};'>&#{'9' * 5000}; &#{'0' * 5000}65; &#x{'f' * 5000};", "\ufffd A \ufffd"),
+        (f"<div id=comments>{CHATTER}</div>", ""),
     ],
-    ids=range(8),
+    ids=range(11),
 )
 def test_references_white_space_and_broken_markup(html, text):
     assert extract(html) == text
@@ -78,8 +94,9 @@ def test_references_white_space_and_broken_markup(html, text):
         ("<h2>Comments</h2><p>They start with a hash.", ["Comments", "They start with a hash."]),
         (f"<h2>Comments</h2><div>{CHATTER}</div><h2>Sources</h2><p>Few.", ["Sources", "Few."]),
         ("<p class='footnote address'>Kept.", ["Kept."]),
+        ("<h2>Sources</h2><ul><li><a href=/a>One</a><li><a href=/b>Two</a></ul>", ["Sources", "One", "Two"]),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_anchors_and_highlighting_are_not_taken_for_furniture(inset, lines):
     assert extract(f"<article>{TITLE}{STORY}{inset}</article>").split("\n") == ["Title", *LINES, *lines]
@@ -96,6 +113,23 @@ def test_any_tag_soup_gives_trimmed_lines(parts):
     assert not text or all(line == " ".join(line.split()) != "" for line in text.split("\n"))
 
 
+@given(st.lists(st.sampled_from(["&#", "&#x", "0" * 4400, "9" * 4400, "65", ";", "<p ", "a='", "'>"])))
+def test_no_character_reference_raises(parts):
+    assert isinstance(extract("".join(parts)), str)
+
+
+@given(
+    st.lists(st.sampled_from(["", "page", "widget", "sidebar-right", "nav-open", "modal-root", "main-banner"]), max_size=4),
+    st.sampled_from(["article", "main", "div"]),
+    st.lists(st.sampled_from([f"<nav>{LINKS}</nav>", ADVERTS, BOXES, f"<div class=comments>{CHATTER}</div>"]), max_size=3),
+)
+def test_an_article_comes_back_from_any_wrappers_and_furniture(wrappers, tag, furniture):
+    page = f"<{tag}><h2>Title</h2>{PARTED(''.join(furniture))}</{tag}>"
+    for name in wrappers:
+        page = f"<div class='{name}'>{''.join(furniture[:1])}{page}{''.join(furniture[1:])}</div>"
+    assert extract(page).split("\n") == ["Title", *LINES]
+
+
 def test_odd_rows_and_a_very_long_page(spark):
     schema = "page_id long, html string, text string"
     rows = [(1, None, "old"), (2, "", None), (3, "<p>x", None), (3, "<p>x", None), (None, STORY * 20_000, None)]

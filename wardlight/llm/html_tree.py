@@ -27,6 +27,8 @@ _ENDS = {
     "td": (("td", "th"), ("table",)),
     "th": (("td", "th"), ("table",)),
 }
+# No character has eight digits, and Python refuses to convert several thousand.
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 
 
@@ -91,10 +93,11 @@ class _Builder(HTMLParser):
 def parse(html: str) -> list[Element]:
     """The elements of a page in document order, the root first. Omitted end tags are implied, stray ones ignored.
 
-    A comment or tag that the page never finishes is markup up to the end, as in a browser.
+    A comment or tag that the page never finishes is markup up to the end, as in a browser, and a reference to no
+    character is the replacement character.
     """
     builder = _Builder()
-    builder.feed(html)
+    builder.feed(_LONG_REFERENCE.sub(lambda number: f"&#0{number[1].lstrip('0')[:8]}", html))
     if not _MARKUP_START.match(builder.rawdata):
         builder.close()
     return builder.elements

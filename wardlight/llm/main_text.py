@@ -1,8 +1,12 @@
 """Extracting the article from a web page by scoring its tree.
 
-Furniture that the markup gives away is set aside first. Every remaining paragraph earns points for its length
-and commas and passes them up to its ancestors, less with each step. A container's points are discounted by the
-share of its text that is links. The best container is the article, along with the siblings that continue it.
+Every paragraph earns points for its length and commas and passes them up to its ancestors, less with each step. A
+container's points are discounted by the share of its text that is links. The best container is the article, along with
+the siblings that continue it.
+
+A class or id that sounds like furniture costs the paragraphs below it most of their points, but decides nothing: sites
+wrap their articles in `widget` and `content-sidebar-wrap` too. If the paragraphs under some such names outscore all
+others even so, these names mean nothing on this page. Whatever has any of the remaining ones is furniture.
 """
 
 from __future__ import annotations
@@ -10,7 +14,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Container, Iterator
-from functools import cached_property
+from functools import cache, cached_property
+from itertools import islice, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +42,8 @@ _COMPOUND = re.compile(
     f"(?:bottom|left|main|page|right|site|top|user)?({'|'.join(sorted(_FURNITURE, reverse=True))})"
     "(?:area|bar|block|box|buttons|bygoogle|container|form|links|list|posts|section|slot|unit|wrap|wrapper)?"
 )
+_READERS = frozenset("comment commentlist comments discussion disqus replies reply respond responses".split())
+_CONTAINERS = frozenset("area block box container item list section thread wrap wrapper".split())
 # The furniture that goes round a whole page.
 _FRAME = frozenset("footer menu nav navbar navigation".split())
 _ADVERT_LABELS = frozenset("ad ads advertisement advertisements sponsored".split())
@@ -62,6 +69,12 @@ _COMMAS = ",،、，"
 _SHORT = 25
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_BONUS = 25
+# The share of its points that a paragraph keeps under a name that says nothing but furniture, and under one with
+# other words in it. What readers write can outweigh any article, so those names cost far more.
+_TRUST = {"furniture": (0.15, 1 / 3), "readers": (0.0, 0.05)}
+_MARKED_GAIN = 3
+_LEAST_PROSE = 5
+_BYLINE = 60
 _SIBLING_SHARE = 0.2
 _PROSE_LINKS = 0.25
 _MENU_LINKS = 0.8
@@ -79,16 +92,29 @@ def _title(element: Element) -> str:
     return inline_text(element) if not isinstance(element, str) and element.tag in HEADINGS else ""
 
 
-def _names(element: Element) -> set[str]:
-    """The words of an element's class, microdata property and id, unless that id is only the anchor of a title."""
+def _labels(element: Element) -> dict[str, set[str]]:
+    """The words of each of an element's classes, microdata properties and id, unless that only anchors a title."""
     if not element.attributes:
-        return set()
+        return {}
     kind, item, anchor = (element.attributes.get(name) or "" for name in ("class", "itemprop", "id"))
     anchored = _parts(_DESCRIPTIVE.sub("", anchor))
     if anchored & _FURNITURE and anchored == _parts(_title(element)):
         is_section = element.tag in HEADINGS or _has_child(element, ("p",))
         anchored -= _TOPICAL if is_section else set()
-    return _parts(_DESCRIPTIVE.sub("", f"{kind} {item}")) | anchored
+    labels = {anchor: anchored} | {label: _parts(label) for label in _DESCRIPTIVE.sub("", f"{kind} {item}").split()}
+    return {label: words for label, words in labels.items() if words}
+
+
+def _trust(words: set[str], beside_content: bool) -> float:
+    """What a label with a furniture word leaves of the points. Another label that says content takes its edge off."""
+    is_plain = words <= _FURNITURE | _CONTAINERS | _CONTENT
+    is_readers = words & _READERS and (is_plain or not beside_content)
+    if_plain, if_mixed = _TRUST["readers" if is_readers else "furniture"]
+    return if_plain if is_plain else if_mixed
+
+
+def _earned(text: str) -> float:
+    return (1 + sum(map(text.count, _COMMAS)) + min(len(text) / 100, 3)) * min(len(text) / _SHORT, 1) ** 2
 
 
 def _holds_comments(element: Element) -> bool:
@@ -97,7 +123,7 @@ def _holds_comments(element: Element) -> bool:
 
 def _loose_comments(parent: Element) -> Iterator[Element]:
     """The children from a readers' heading over boxes or a list, up to the next heading that is not below it."""
-    children, opened = [child for child in parent.children if not isinstance(child, str)], None
+    children, opened = _elements(parent), None
     for child, following in zip(children, [*children[1:], None], strict=False):
         if child.tag in HEADINGS and not (opened and child.tag > opened):
             is_over_boxes = following and following.tag in ("article", "div", "form", "ol", "section", "ul")
@@ -111,16 +137,22 @@ def _is_landmark(element: Element) -> bool:
 
 
 def _is_never_text(element: Element) -> bool:
-    attributes = element.attributes
+    """A whole page is hidden only until its scripts have run."""
+    attributes = {} if element.tag in ("html", "body") else element.attributes
     return element.tag in _NEVER_TEXT or bool(attributes) and (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or attributes.get("role") in _FURNITURE_ROLES
         or (attributes.get("aria-label") or "").lower() in _ADVERT_LABELS
+        or not _ADVERT_ATTRIBUTES.isdisjoint(attributes)
         or bool(_INVISIBLE.search(attributes.get("style") or ""))
     )
 
 
+def _elements(parent: Element) -> list[Element]:
+    return [child for child in parent.children if not isinstance(child, str)]
+
+
 def _has_child(element: Element, tags: Container[str]) -> bool:
     return any(not isinstance(child, str) and child.tag in tags for child in element.children)
 
@@ -137,10 +169,17 @@ class _Page:
     def __init__(self, html: str):
         self.elements = parse(html)
         self.root = self.elements[0]
+        self.labels = {element: _labels(element) for element in self.elements}
+        self.has_child = cache(_has_child)
         self.skipped = {element for element in self.elements if _is_never_text(element)}
         for parent in {element.parent for element in self.elements if element.tag in _SUBHEADINGS}:
             self.skipped.update(_loose_comments(parent))
-        self._skip_named_furniture()
+        self.doubts: dict[Element, dict[str, float]] = {}
+        self.in_article: set[Element] = set()
+        self._read_markup()
+        self.trust = {None: 1.0}
+        self._skip_doubted()
+
         self.length, self.linked, self.points, self.own_points = (Counter() for _ in range(4))
         for holder, text, linked in text_blocks(self.root, self.skipped):
             self._credit(holder, text, linked)
@@ -149,12 +188,15 @@ class _Page:
                 self.length[element.parent] += self.length[element]
                 self.linked[element.parent] += self.linked[element]
 
+    def _names(self, element: Element) -> set[str]:
+        return set().union(*self.labels[element].values())
+
     @cached_property
     def _framed(self) -> set[Element]:
         """The elements with a menu or a footer inside."""
         framed = set()
         for element in reversed(self.elements):
-            if element in framed or element.tag in _FRAME or _names(element) & _FRAME:
+            if element in framed or element.tag in _FRAME or self._names(element) & _FRAME:
                 framed.add(element.parent)
         return framed
 
@@ -162,46 +204,53 @@ class _Page:
         """Some sites put the whole page in a form. It then holds all the text, or most of it and the page's frame."""
         return length[form] == length[self.root] or 2 * length[form] > length[self.root] and form in self._framed
 
-    def _skip_named_furniture(self) -> None:
-        """Skip forms, headers and what is named or titled as furniture, unless it is a wrapper of the article.
+    def _read_markup(self) -> None:
+        """Skip forms, headers and what is titled as comments, and note the `doubts` that labels raise.
 
-        A wrapper holds the main element, an article with a headline, or a headline and most of the page's text.
-        Within program code, names such as `comment` are syntax highlighting. An article inside one that has a
-        headline and paragraphs of its own is a comment on it.
+        None of this applies to a wrapper, which holds the main element, an article with a headline, or a headline and
+        most of the page's text. Within a sentence or program code, a label describes a few words, unless it calls them
+        an advert. An article inside one that has a headline and paragraphs of its own is a comment on it.
         """
-        length = Counter()
-        headlined, wrappers, in_article, in_story, in_code = (set() for _ in range(5))
+        length, has_text = Counter(), set()
+        headlined, wrappers, in_landmark, in_story, in_line = (set() for _ in range(5))
         for element in reversed(self.elements):
             if element not in self.skipped:
-                length[element] += sum(len(child.strip()) for child in element.children if isinstance(child, str))
+                own = sum(len(child.strip()) for child in element.children if isinstance(child, str))
+                if own or element.tag in ("code", "pre"):
+                    has_text.add(element)
+                length[element] += own
                 length[element.parent] += length[element]
                 if element in headlined or element.tag == "h1":
                     headlined.update((element, element.parent))
                 if element in wrappers or element.tag == "main" or _is_landmark(element) and element in headlined:
                     wrappers.update((element, element.parent))
         for element in self.elements:
-            if element.parent in self.skipped:
+            parent, labels = element.parent, self.labels[element]
+            if parent in self.skipped:
                 self.skipped.add(element)
                 continue
-            if element.tag not in BLOCKS and (element.parent in in_code or element.parent.tag in ("code", "pre")):
-                in_code.add(element)
-                continue
-            if _is_landmark(element) or element.parent in in_article:
-                in_article.add(element)
-            is_story = element.tag == "article" and element in headlined and _has_child(element, ("p",))
-            if is_story or element.parent in in_story:
+            if element.tag not in BLOCKS and (parent in in_line or parent in has_text):
+                in_line.add(element)
+                labels = {label: words for label, words in labels.items() if words <= _ADVERT_LABELS}
+            if _is_landmark(element) or parent in in_landmark:
+                in_landmark.add(element)
+            if element.tag == "article" or parent in self.in_article:
+                self.in_article.add(element)
+            if parent in in_story or element.tag == "article" and element in headlined and _has_child(element, ("p",)):
                 in_story.add(element)
             is_bulk = element in headlined and 2 * length[element] > length[self.root] and element.tag != "header"
             if is_bulk or element in wrappers or element.tag in ("html", "body"):
                 continue
-            names = _names(element)
             is_form = element.tag == "form" and not self._wraps_page(element, length)
-            is_advert = not _ADVERT_ATTRIBUTES.isdisjoint(element.attributes)
-            is_comment = element.tag == "article" and element.parent in in_story or _holds_comments(element)
-            if is_form or is_advert or is_comment or names & _FURNITURE:
+            names = set().union(*labels.values())
+            if is_form or element.tag == "article" and parent in in_story or _holds_comments(element):
                 self.skipped.add(element)
+            elif names & _FURNITURE:
+                is_content = any(words <= _CONTENT for words in labels.values())
+                doubted = (label for label in labels if labels[label] & _FURNITURE)
+                self.doubts[element] = {label: _trust(labels[label], is_content) for label in doubted}
             elif element.tag == "header" or "header" in names and element.tag not in HEADINGS:
-                self._skip_header(element, keep_headings=element in in_article or bool(names & _CONTENT - {"main"}))
+                self._skip_header(element, keep_headings=element in in_landmark or bool(names & _CONTENT - {"main"}))
 
     def _skip_header(self, header: Element, keep_headings: bool) -> None:
         """The headings in an article's own header belong to the article."""
@@ -211,12 +260,41 @@ class _Page:
         else:
             self.skipped.add(header)
 
+    def _skip_doubted(self) -> None:
+        """Clear the labels above the paragraphs that score best despite them, and skip what has any other doubt.
+
+        Paragraphs compete in groups by the labels of their nearest doubted element. One that is marked as content, or
+        stands beside a heading, counts several times.
+        """
+        nearest, marked = {None: None}, set()
+        for element in self.elements:
+            doubts = self.doubts.get(element, {})
+            nearest[element] = element if doubts else nearest[element.parent]
+            self.trust[element] = min([self.trust[element.parent], *doubts.values()])
+            if element.parent in marked or _is_landmark(element) or self._names(element) & _CONTENT:
+                marked.add(element)
+        prose, scores, holders = Counter(), Counter(), {}
+        for holder, text, linked in text_blocks(self.root, self.skipped) if self.doubts else ():
+            is_marked = holder in marked or holder.parent and self.has_child(holder.parent, HEADINGS)
+            points = _earned(text) * (1 - linked / len(text)) * (_MARKED_GAIN if is_marked else 1)
+            if holder.tag not in HEADINGS:
+                group = frozenset(self.doubts.get(nearest[holder], ()))
+                prose[group] += points
+                scores[group] += points * self.trust[holder]
+                holders.setdefault(group, holder)
+        best = max(scores, key=scores.__getitem__, default=None)
+        wrappers = _ancestry(holders[best]) if scores[best] and prose[best] >= _LEAST_PROSE else ()
+        cleared = tuple({f"{label}-" for wrapper in wrappers for label in self.doubts.get(wrapper, ())})
+        for element, doubts in self.doubts.items():
+            if not all(f"{label}-".startswith(cleared) for label in doubts):
+                self.skipped.add(element)
+
     def _credit(self, holder: Element, text: str, linked: int) -> None:
         self.length[holder] += len(text)
         self.linked[holder] += linked
-        earned = (1 + sum(map(text.count, _COMMAS)) + min(len(text) / 100, 3)) * min(len(text) / _SHORT, 1) ** 2
+        earned = _earned(text) * min(_MARKED_GAIN * self.trust[holder], 1)
         # An element that holds nothing but one block is a paragraph, whatever its tag.
-        is_paragraph = holder.tag in _PARAGRAPHS or not (_is_landmark(holder) or _has_child(holder, BLOCKS))
+        is_paragraph = holder.tag in _PARAGRAPHS or not (_is_landmark(holder) or self.has_child(holder, BLOCKS))
         container = holder.parent if is_paragraph and holder.parent else holder
         self.own_points[container] += earned
         for share, ancestor in zip(_ANCESTOR_SHARES, _ancestry(container), strict=False):
@@ -227,10 +305,10 @@ class _Page:
 
     def score(self, element: Element) -> float:
         """Paragraphs beside the headline count double, and markup that calls an element content adds a bonus."""
-        points = self.points[element] + self.own_points[element] * _has_child(element, ("h1",))
+        points = self.points[element] + self.own_points[element] * self.has_child(element, ("h1",))
         if _is_landmark(element):
             points += _CONTENT_BONUS
-        elif _names(element) & _CONTENT:
+        elif self._names(element) & _CONTENT:
             points += min(_CONTENT_BONUS, 5 * points)
         return points * (1 - self.link_density(element))
 
@@ -244,42 +322,85 @@ class _Page:
             best = best.parent
         if not best.parent:
             return best
-        joined = Element("div", {}, None)
-        joined.children = [child for child in best.parent.children if child is best or self._continues(child, best)]
+        joined, siblings = Element("div", {}, None), best.parent.children
+        place, core = siblings.index(best), self._core(best)
+        joined.children = [
+            child for at, child in enumerate(siblings) if at == place or self._continues(child, best, core, at < place)
+        ]
         return joined
 
-    def _continues(self, sibling: Element | str, best: Element) -> bool:
-        """A marked or headlined article is complete but for its equals. Another takes along the prose around it.
+    def _core(self, element: Element) -> Element:
+        """The innermost of some wrappers that all hold the same text."""
+        while not self.own_points[element] and not _is_landmark(element):
+            inner = [child for child in _elements(element) if self.length[child]]
+            if len(inner) != 1:
+                break
+            (element,) = inner
+        return element
+
+    def _continues(self, sibling: Element | str, best: Element, core: Element, precedes: bool) -> bool:
+        """A marked article is complete but for its equals, and a headlined one can only go on after its headline.
 
-        A sibling is judged by its own paragraphs, so a list of boxes, as of comments or teasers, does not qualify.
+        Any other takes along the prose around it. A sibling is judged by the paragraphs of its core, so a list of
+        boxes, as of comments or teasers, does not qualify.
         """
+        is_inner = best.parent.tag not in ("html", "body")
         if isinstance(sibling, str):
-            return not _is_landmark(best) and best.parent.tag not in ("html", "body")
-        earned = self.own_points[sibling] * (1 - self.link_density(sibling))
-        is_strong = earned >= max(_SIBLING_SHARE * self.points[best], 2)
+            return not _is_landmark(best) and is_inner
+        earned = self.own_points[self._core(sibling)] * (1 - self.link_density(sibling))
+        is_strong = earned >= max(_SIBLING_SHARE * self.points[core], 2)
         is_alike = sibling.tag == best.tag and sibling.attributes.get("class") == best.attributes.get("class")
-        if _is_landmark(best) or _has_child(best, ("h1",)):
-            return is_strong and is_alike and not self._is_teaser(sibling)
-        is_named_alike = is_alike and (best.tag == "section" or "class" in best.attributes)
-        is_prose = is_named_alike or sibling.tag in _PARAGRAPHS | _TEXT_STRUCTURES | {"header"}
+        is_content = bool(self._names(sibling) & _CONTENT)
+        if _is_landmark(best) or self.has_child(core, ("h1",)):
+            goes_on = not (_is_landmark(best) or precedes) and (is_content or is_inner and earned >= _LEAST_PROSE)
+            return is_strong and (is_alike or goes_on) and not self._is_teaser(sibling)
+        shares_labels = len(self.labels[sibling].keys() & self.labels[best].keys()) > 1
+        is_named_alike = shares_labels or is_alike and (best.tag == "section" or "class" in best.attributes)
+        is_lead = precedes and (earned >= 2 and is_inner or _has_child(self._core(sibling), ("h1",)))
+        is_part = is_named_alike or is_lead or is_content and earned >= 2
+        is_prose = is_part or sibling.tag in _PARAGRAPHS | _TEXT_STRUCTURES | {"header"}
         return self.link_density(sibling) < (2 * _PROSE_LINKS if is_strong else _PROSE_LINKS if is_prose else 0)
 
     def _is_teaser(self, element: Element) -> bool:
         """An article whose first heading is a link announces another page."""
-        headings = (child for child in element.children if not isinstance(child, str) and child.tag in HEADINGS)
-        heading = next(headings, None)
+        heading = next((child for child in _elements(element) if child.tag in HEADINGS), None)
         return element.tag == "article" and heading is not None and self.link_density(heading) > _MENU_LINKS
 
-    def link_lists(self) -> set[Element]:
-        """The containers of several blocks that are nearly all links."""
-        containers = (element for element in self.length if element and element.tag in ("div", "ol", "section", "ul"))
-        return {each for each in containers if self.link_density(each) > _MENU_LINKS and len(each.children) > 1}
+    def unnamed_furniture(self) -> set[Element]:
+        """Outside an `article` element, which vouches for its content: lists of links, and threads of comments."""
+        found = set()
+        for element in self.elements:
+            if self.length[element] and element not in self.in_article and len(element.children) > 1:
+                if element.tag in ("div", "ol", "section", "ul") and self.link_density(element) > _MENU_LINKS:
+                    found.add(element)
+                if _is_landmark(element) or self.has_child(element, ("h1",)):
+                    found.update(self._closing_thread(element))
+        return found
+
+    def _closing_thread(self, story: Element) -> list[Element]:
+        """The like boxes that a story ends with, if there are several and each has a byline over its text."""
+        holder = story
+        while children := [child for child in _elements(holder) if self.length[child]]:
+            holder, kind = children[-1], (children[-1].tag, children[-1].attributes.get("class"))
+            alike = list(takewhile(lambda box: (box.tag, box.attributes.get("class")) == kind, reversed(children)))
+            boxes = list(takewhile(self._is_signed, alike)) if len(alike) > 1 else []
+            if len(boxes) > 1:
+                return boxes if self.length[story] - sum(self.length[box] for box in boxes) > 2 * _BYLINE else []
+            if _is_landmark(holder) or self.has_child(holder, ("h1",)):
+                break
+        return []
+
+    def _is_signed(self, box: Element) -> bool:
+        if box.tag not in ("article", "div", "li", "section"):
+            return False
+        (holder, byline, _), *rest = islice(text_blocks(box, self.skipped), 2)
+        return bool(rest) and holder.tag not in HEADINGS and len(byline) <= _BYLINE and byline[-1] not in "?!."
 
 
 def extract(html: str) -> str:
     """The main text of a page: its blocks in page order, one per line, with white space collapsed in each."""
     page = _Page(html)
-    return "\n".join(text for _, text, _ in text_blocks(page.article(), page.skipped | page.link_lists()))
+    return "\n".join(text for _, text, _ in text_blocks(page.article(), page.skipped | page.unnamed_furniture()))
 
 
 def main_text(html: Column) -> Column:
@@ -290,7 +411,8 @@ def with_main_text(pages: DataFrame, html_column: str = "html", text_column: str
     """Add the main text of each whole page, with no shuffle.
 
     The text is empty for null or empty HTML and for a page of nothing but furniture. Broken markup is read as
-    far as it makes sense. Of equally good containers the first wins. Rows are independent, so repeated ones
-    stay repeated; other columns pass through, and one named like the result is replaced.
+    far as it makes sense, and a page of any length to its end. Of equally good containers the first wins. Rows are
+    independent, so repeated ones stay repeated and an empty table stays empty; other columns pass through, and one
+    named like the result is replaced.
     """
     return pages.withColumn(text_column, main_text(F.col(html_column)))
