@@ -1,5 +1,6 @@
 """Patience alignment, and the license texts and notices that it finds."""
 
+import random
 from itertools import combinations, pairwise
 
 import pytest
@@ -7,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import cluttered, edited, frame, prose
-from wardlight.llm.license_templates import APACHE_HEADER, BSD_2, BSD_3, MIT, TEMPLATES, Template
+from wardlight.llm.license_templates import APACHE_HEADER, BSD_2, BSD_3, LONG_TERMS, MIT, TEMPLATES, Template
 from wardlight.llm.licenses import Scanner, longest_increasing, patience_align, scan_licenses
 
 scan = Scanner(TEMPLATES, min_coverage=0.8, min_density=0.5)
@@ -86,3 +87,50 @@ def test_odd_rows_and_own_templates(spark):
     assert scan_licenses(frame(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="key phrase"):
         Scanner([Template("Odd", "", "some words", key="others")], 0.8, 0.5)
+
+
+@pytest.mark.parametrize("license", LONG_TERMS)
+def test_the_edited_terms_of_a_long_license_are_found_without_their_appendix(license):
+    before, terms = prose(200, 0), edited(LONG_TERMS[license], 20, 1)
+    (found,) = scan(f"{before}\n# {terms}\n{prose(200, 1)}")
+    assert found.license == license and 0.97 < found.coverage < 1
+    assert found.start > len(before) and found.end - found.start > 0.99 * len(terms)
+
+
+@pytest.mark.parametrize(
+    ("expression", "expected"),
+    [
+        ("MIT AND GPL-3.0", [("MIT", "permissive"), ("GPL-3.0", "copyleft")]),
+        ("MIT-0 */", [("MIT-0", "permissive")]),
+        ("(gpl-2.0+ WITH Linux-syscall-note) OR (ISC)", [("GPL-2.0", "copyleft"), ("ISC", "permissive")]),
+        ("AGPL-3.0-or-later or LicenseRef-Own.", [("AGPL-3.0", "copyleft"), ("LicenseRef-Own", "unknown")]),
+        ("MIT\nand more text", [("MIT", "permissive")]),
+        ("\nMIT", []),
+    ],
+)
+def test_every_license_of_an_spdx_expression_is_reported(expression, expected):
+    assert [found[:2] for found in scan(f"/* SPDX-License-Identifier: {expression}")] == expected
+
+
+def test_the_scan_equals_aligning_every_template_with_the_whole_text():
+    draw = random.Random(0)
+    wordings = [[f"w{number}x{word}" for word in range(length)] for number, length in enumerate((5, 12, 40))]
+    scanner, outcomes = Scanner([Template(own[0], "", " ".join(own)) for own in wordings], 0.8, 0.5), set()
+    for _ in range(300):
+        text = prose(draw.randrange(30), draw.random()).split()
+        for word in draw.choice(wordings):
+            text += draw.choices([[word], [], [word, "noise"]], [7, 1.5, 1.5])[0]
+        aligned = [(own, patience_align(text, own)) for own in wordings]
+        expected = [
+            (own[0], len(pairs))
+            for own, pairs in aligned
+            if len(pairs) / len(own) >= 0.8 and 2 * len(pairs) > pairs[-1][0] - pairs[0][0]
+        ]
+        assert [(found.license, found.matched_words) for found in scanner(" ".join(text))] == expected
+        outcomes.add(bool(expected))
+    assert outcomes == {True, False}
+
+
+def test_of_equal_wordings_the_first_license_by_name_wins():
+    twins = [Template(name, "", "do as you please") for name in ("B", "A", "C")]
+    assert [found.license for found in Scanner(twins, 0.8, 0.5)("Do as you please.")] == ["A"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from importlib import resources
 
 
 @dataclass(frozen=True)
@@ -19,6 +20,7 @@ class Template:
 # SPDX identifiers with the category of each license and the names that notices call it by.
 NAMES = {
     "MIT": ("permissive", "MIT License"),
+    "MIT-0": ("permissive", "MIT No Attribution License"),
     "ISC": ("permissive", "ISC License"),
     "BSD-2-Clause": ("permissive", "BSD 2-Clause License", "Simplified BSD License"),
     "BSD-3-Clause": ("permissive", "BSD 3-Clause License", "New BSD License"),
@@ -58,6 +60,19 @@ MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVE
 HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
 ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
+MIT_0 = re.sub(r", subject to the following conditions:[^.]*", "", MIT)
+
+ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+held liable for any damages arising from the use of this software. Permission is granted to anyone to use this software
+for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the
+following restrictions: 1. The origin of this software must not be misrepresented; you must not claim that you wrote
+the original software."""
+
+BOOST = """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software
+and accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute,
+execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to
+whom the Software is furnished to do so, all subject to the following:"""
+
 ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies."""
 
@@ -87,6 +102,25 @@ GNU_HEADER = """This program is free software: you can redistribute it and/or mo
 License, or (at your option) any later version."""
 GNU_GRANT = "{} as published by the Free Software Foundation, either {}"
 
+# The section by which the terms of the AGPL differ from those of the GPL.
+AFFERO_SECTION = """13. Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other
+provision of this License, if you modify the Program, your modified version must prominently offer all users interacting
+with it remotely through a computer network (if your version supports such interaction) an opportunity to receive the
+Corresponding Source of your version by providing access to the Corresponding Source from a network server at no charge,
+through some standard or customary means of facilitating copying of software. """
+
+
+def _long_terms() -> dict[str, str]:
+    """The public terms of the long licenses, without the appendices on how to apply them."""
+    texts = resources.files("wardlight.llm").joinpath("license_texts").iterdir()
+    terms = dict(sorted((text.name.removesuffix(".txt"), text.read_text("utf-8")) for text in texts))
+    conditions = terms["GPL-3.0"].partition("TERMS AND CONDITIONS")[2]
+    return terms | {"AGPL-3.0": re.sub(r"13\. Use with.*?(?=14\. Revised)", AFFERO_SECTION, conditions, flags=re.DOTALL)}
+
+
+LONG_TERMS = _long_terms()
+_LONG_KEYS = {"GPL-3.0": "Use with the GNU Affero", "AGPL-3.0": "Remote Network Interaction"}
+
 
 def _commons_names() -> dict[str, tuple[str, ...]]:
     return {
@@ -104,12 +138,16 @@ def _commons_names() -> dict[str, tuple[str, ...]]:
 def _default_templates() -> tuple[Template, ...]:
     wordings = [
         ("MIT", MIT, ""),
+        ("MIT-0", MIT_0, "furnished to do so. THE SOFTWARE"),
+        ("Zlib", ZLIB, ""),
+        ("BSL-1.0", BOOST, "or organization"),
         ("ISC", ISC, ""),
         ("BSD-2-Clause", BSD_2, ""),
         ("BSD-3-Clause", BSD_3, "endorse or promote"),
         ("Unlicense", UNLICENSE, "public domain"),
         ("Apache-2.0", APACHE_HEADER, "Apache License, Version 2.0"),
         ("MPL-2.0", MPL_HEADER, "Mozilla Public License, v. 2.0"),
+        *((identifier, terms, _LONG_KEYS.get(identifier, "")) for identifier, terms in LONG_TERMS.items()),
     ]
     known = NAMES | _commons_names()
     for identifier, (_, *names) in known.items():
@@ -120,7 +158,6 @@ def _default_templates() -> tuple[Template, ...]:
         elif identifier in NAMES:
             names.append(identifier)
         wordings += [(identifier, f"{lead_in} {name}", name) for lead_in in LEAD_INS for name in names]
-        wordings.append((identifier, f"SPDX-License-Identifier: {identifier}", identifier))
         if names[0].startswith("GNU"):
             grant = GNU_GRANT.format(*names[0].split(", "))
             wordings.append((identifier, GNU_HEADER.format(grant), grant))

@@ -1,6 +1,7 @@
 """Finding license texts and notices in documents by patience alignment against templates.
 
-Each document is scanned where it lies, with no shuffle. The templates are a fixed parameter.
+Each document is scanned where it lies, with no shuffle. The templates are a fixed parameter. An SPDX tag is no
+wording but a list of identifiers, so it is read directly.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ _SPELLINGS = {
 }
 _ASCII_WORDS_ONLY = bytes(byte if bytes([byte]).isalnum() else ord(" ") for byte in range(256))
 _ROUNDING = 1e-9
+_SPDX_NAME = r"[ \t(]*([A-Za-z0-9](?:[A-Za-z0-9.:-]*[A-Za-z0-9])?\+?)"
+_SPDX_TAG = re.compile(rf"SPDX-License-Identifier:{_SPDX_NAME}", re.IGNORECASE)
+_SPDX_MORE = re.compile(rf"[ \t)]+(AND|OR|WITH)(?=[ \t(]){_SPDX_NAME}", re.IGNORECASE)
+_SPDX_VERSIONS = re.compile(r"(?:-only|-or-later|\+)$")
 
 Pair = tuple[int, int]
 
@@ -123,6 +128,7 @@ class Scanner:
                 for piece in {_pieces(spelling)[0] for spelling in (word, *variants)}:
                     self._uses[piece][number] += 1
         self._vocabulary = set(self._uses)
+        self._by_identifier = {template.license.lower(): template for template in templates}
 
     @staticmethod
     def _key(words: list[str], template: Template) -> range:
@@ -134,15 +140,17 @@ class Scanner:
 
     def __call__(self, text: str) -> list[Finding]:
         """The matches in the order of the text. Of overlapping ones, that with the most cleanly aligned words stays."""
-        at_most = sum(map(self._uses.get, self._vocabulary.intersection(_pieces(text))))
+        pieces = set(_pieces(text))
+        at_most = sum(map(self._uses.get, pieces & self._vocabulary))
         possible = np.flatnonzero(at_most >= self._needed).tolist()
+        tagged = list(self._tagged(text)) if b"spdx" in pieces else []
         if not possible:
-            return []
+            return tagged
 
         words, spans, places = _words(text), [match.span() for match in _WORD.finditer(text)], defaultdict(list)
         for position, word in enumerate(words):
             places[word].append(position)
-        findings = {
+        findings = {*tagged} | {
             self._finding(number, pairs, spans) for number in possible for pairs in self._matches(number, words, places)
         }
 
@@ -153,6 +161,16 @@ class Scanner:
                 kept.append(finding)
         return sorted(kept, key=lambda found: found.start)
 
+    def _tagged(self, text: str) -> Iterator[Finding]:
+        """Every license of every SPDX expression, but not its exceptions. One without a template is `unknown`."""
+        for match in _SPDX_TAG.finditer(text):
+            while match:
+                if match.lastindex == 1 or match[1].upper() != "WITH":
+                    name = match[match.lastindex]
+                    known = self._by_identifier.get(_SPDX_VERSIONS.sub("", name.lower()), Template(name, "unknown", ""))
+                    yield Finding(known.license, known.category, *match.span(match.lastindex), 1, 1.0, 1.0)
+                match = _SPDX_MORE.match(text, match.end())
+
     def _matches(self, number: int, words: list[str], places: dict[str, list[int]]) -> Iterator[list[Pair]]:
         """Align windows around the template's most telling words, of which any match must hold one.
 
@@ -212,7 +230,8 @@ def scan_licenses(
     """One row of id and `Finding` for each license text or notice in a document, repeated notices included.
 
     A document without any, as with a null or empty text, gets one row of nulls. Every row is scanned on its own,
-    whatever its id, and other columns are ignored. Equally good matches go to the first license by name.
+    whatever its id, and to its end, however long. Equally good matches go to the first license by name. Other columns
+    are ignored, and an empty table gives an empty result.
     """
     findings = license_findings(F.col(text_column), templates, min_coverage)
     return documents.select(id_column, F.inline_outer(findings))
