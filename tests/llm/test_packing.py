@@ -1,17 +1,19 @@
 """Bucket boundaries against brute force, and batches that lose no token."""
 
+import json
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import cluttered, frame, prose
 from wardlight.llm.packing import fill_batches, optimal_boundaries, plan_batches
-from wardlight.llm.tokens import Tokenizer
+from wardlight.llm.tokens import SPLIT_PATTERN, Tokenizer
 from wardlight.sources.scratch import stored
 
 SCHEMA = "doc_id long, length long"
@@ -71,6 +73,17 @@ def test_filled_batches_decode_to_the_texts(spark):
     assert decoded == {(key, 0): text.encode() for key, text in texts.items() if text} | {(2, 1): texts[2].encode()}
 
 
+def test_long_runs_get_the_tokens_of_the_plain_encoder(spark):
+    tokenizer = Tokenizer.load()
+    plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={})
+    minified = json.dumps([{"id": number, "name": prose(1, number)} for number in range(2000)], separators=",:")
+    texts = [minified, "没有空格的句子，" * 3000, prose(5000, 0).replace(" ", "").replace(".", ""), "it's" + " \n" * 9000 + " x"]
+    rows = frame(spark, list(enumerate([*texts, " " * 3_000_000 + "x"])))
+    *found, (_, blank) = sorted(rows.select("doc_id", tokenizer.ids(F.col("text"))).collect())
+    assert [ids for _, ids in found] == list(map(plain.encode_ordinary, texts))
+    assert plain.decode(blank) == " " * 3_000_000 + "x"
+
+
 def test_rows_that_share_a_hot_id_are_each_packed(spark, at_scale):
     rows = [((None, 7, 1000 + number)[number % 3], 1 + number % 50) for number in range(900)]
     documents = frame(spark, rows, SCHEMA)

@@ -6,6 +6,7 @@ import base64
 import os
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 import regex
@@ -18,21 +19,22 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How the byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Merging takes time quadratic in the length of a word, so no token spans a cut made in a run of this length.
-_LONGEST_RUN = 4096
-_RUN = regex.compile(rf"\S{{{_LONGEST_RUN}}}|\s{{{_LONGEST_RUN}}}")
+# The encoder's own matcher can run out of stack on a run far longer than this. A text with such a run is split
+# beforehand by the same pattern, which gives the same tokens.
+_LONG_RUN = 4096
+_RUN = regex.compile(rf"\S{{{_LONG_RUN}}}|\s{{{_LONG_RUN}}}")
 
 
 def _encoder(ranks: Mapping[bytes, int]) -> Callable[[str], list[int]]:
-    encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    @cache
+    def splitting_by(pattern: str) -> Callable[[str], list[int]]:
+        return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def encode(text: str) -> list[int]:
-        ends = range(_LONGEST_RUN, len(text), _LONGEST_RUN)
-        cuts = [end for end in ends if _RUN.match(text, end - _LONGEST_RUN)]
-        ids = []
-        for start, end in zip([0, *cuts], [*cuts, len(text)], strict=True):
-            ids += encoding.encode_ordinary(text[start:end])
-        return ids
+        if not any(_RUN.match(text, start) for start in range(0, len(text) - _LONG_RUN, _LONG_RUN)):
+            return splitting_by(SPLIT_PATTERN)(text)
+        merge = splitting_by("(?s).+")
+        return [token for piece in regex.finditer(SPLIT_PATTERN, text) for token in merge(piece[0])]
 
     return encode
 
