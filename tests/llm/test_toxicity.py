@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import cluttered, frame, prose
 from wardlight.llm.string_kernel import Nystroem, SubsequenceKernel
-from wardlight.llm.toxicity import Sentences, ToxicitySettings, fit_texts, fit_toxicity
+from wardlight.llm.toxicity import Sentences, ToxicitySettings, fit_texts, fit_toxicity, spans_of, tokens_of
 
 INSULTS = ("blockwit", "mudsnipe", "gormcap")
 STRINGS = ["blockwit", "blocckwit", "banana", "bandana", "a", "", "éa中"]
@@ -102,3 +102,37 @@ def test_without_toxic_examples_everything_scores_zero(spark):
     cases = [([], ToxicitySettings()), ([(2, 0)], ToxicitySettings()), ([(1, 1)], ToxicitySettings(max_bytes=5))]
     for labels, settings in cases:
         assert fit_toxicity(documents, frame(spark, labels, schema), settings=settings).scorer()(["blockwit"]) == [0]
+
+
+def test_a_shared_footer_of_long_words_hides_no_text():
+    def recall(footer: str) -> tuple[int, int]:
+        texts = [(key % 5 == 0, (insulted(key) if key % 5 == 0 else prose(60, key)) + footer) for key in range(300)]
+        held_out = fit_texts(texts).scorer()([insulted(key) + footer for key in range(1000, 1050)])
+        return len(Sentences.of(texts).toxic), sum(score > 0.7 for score in held_out)
+
+    plain = recall("")
+    assert recall("\nhttps://example.org/internationalisation/telecommunications/responsibilities") == plain
+    assert plain[1] == 50
+
+
+def test_near_copies_of_a_toxic_text_make_no_suspects_but_keep_their_sentences():
+    texts = [(key % 5 == 0, insulted(key) if key % 5 == 0 else prose(60, key)) for key in range(300)]
+    copies = [(True, f"{insulted(0)}\n{ending} blockwit") for ending in "abcdefghijklmnopqrst"]
+    sentences = Sentences.of(texts + copies)
+    assert sentences.suspects == Sentences.of(texts).suspects
+    assert ["a", "blockwit"] in sentences.toxic and ["blockwit", "t"] in sentences.toxic
+
+
+def test_scores_equal_judging_every_token_on_its_own(spark, model):
+    def by_hand(text: str) -> float:
+        margins = (max(model.margins(spans_of(token)).tolist(), default=-1) for token in tokens_of(text))
+        worst = sorted([*np.clip(list(margins), -1, 1), -1, -1, -1], reverse=True)[:3]
+        return 1 / (1 + math.exp(-np.dot([*worst, 1], model.weights)))
+
+    texts = [insulted(3), prose(60, 4), "gormcap", "so,gormcap 1 blockwit blockwit", "m u d s n i p e", ""]
+    assert scores(spark, model, texts) == pytest.approx(list(map(by_hand, texts)))
+
+
+def test_an_empty_table_of_documents(spark):
+    empty = fit_toxicity(frame(spark, []), frame(spark, [(1, 1)], "doc_id long, toxic int"))
+    assert empty.scorer()(["blockwit"]) == [0] and scores(spark, empty, []) == []

@@ -13,7 +13,7 @@ import math
 import re
 import string
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -39,7 +39,7 @@ _GAP = "*"
 _SPAN_LENGTH = 16
 _CUE_LENGTHS = (4, 5, 6, 7)
 _HITS_PER_TEXT = 3
-_TELLS_COPIES = 3
+_COPY_SIMILARITY = 0.6
 _CACHED_TOKENS = 600_000
 # Penalties on the weights of the worst, second and third worst margin and on the intercept. The worst margin
 # decides alone, unless the labels show that a single hit is often innocent.
@@ -89,18 +89,19 @@ class Sentences:
         """Pass labels from texts to their sentences.
 
         All sentences of a clean text are clean. In a toxic text, those with a suspect span are toxic and the others
-        get no label. A text of one sentence keeps its label if it has any span that no clean text has. Texts with
-        the same longest spans are taken for copies and count once, or all their words would look suspect.
+        get no label. A text of one sentence keeps its label if it has any span that no clean text has. Near
+        copies pool their sentences and count as one text, or all their words would look suspect.
         """
-        spans, parsed = {}, {True: {}, False: {}}
+        spans, parsed = {}, []
         for is_toxic, text in texts:
             tokenised = [set(tokens_of(sentence)) for sentence in _SENTENCE_END.split(text)]
             spans.update((token, spans_of(token)) for token in set().union(*tokenised).difference(spans))
             sentences = [sorted({span for token in tokens for span in spans[token]}) for tokens in tokenised]
-            own = sorted(set(chain.from_iterable(sentences)), key=lambda span: (-len(span), span))
-            parsed[is_toxic][tuple(own[:_TELLS_COPIES])] = own, list(filter(None, sentences))
+            parsed.append((is_toxic, set(chain.from_iterable(sentences)), list(filter(None, sentences))))
 
-        toxic, clean = list(parsed[True].values()), list(parsed[False].values())
+        frequency = Counter(span for _, own, _ in parsed for span in own)
+        rarity = {span: math.log(len(parsed) / count) for span, count in frequency.items()}
+        toxic, clean = (_pooled([text for label, *text in parsed if label == side], rarity) for side in (True, False))
         in_toxic, in_clean = (Counter(span for own, _ in side for span in own) for side in (toxic, clean))
         suspects = _suspects([own for own, _ in toxic], in_toxic, in_clean)
         for own, sentences in toxic:
@@ -111,6 +112,37 @@ class Sentences:
         return cls(accused, [sentence for _, sentences in clean for sentence in sentences], frozenset(suspects))
 
 
+def _pooled(texts: Sequence[Sequence], rarity: dict[str, float]) -> list[tuple[list[str], list[list[str]]]]:
+    """The spans and the distinct sentences of each group of near copies among some texts. No sentence is lost.
+
+    A text joins the first group whose founder it resembles by a Jaccard similarity that weighs spans by their rarity, so
+    boilerplate that many texts share makes no copies. Such a founder has one of the text's rarest spans among its own.
+    """
+
+    def weight(spans: Iterable[str]) -> float:
+        return math.fsum(map(rarity.__getitem__, spans))
+
+    founders, groups, founded_with = [], [], defaultdict(list)
+    for own, sentences in texts:
+        total, ordered = weight(own), sorted(sorted(own), key=rarity.__getitem__, reverse=True)
+        reached = np.cumsum([rarity[span] for span in ordered])
+        rarest = ordered[: np.searchsorted(reached, (1 - _COPY_SIMILARITY) * total, "right") + 1]
+        for home in sorted({number for span in rarest for number in founded_with.get(span, ())}):
+            theirs, their_total = founders[home]
+            if min(total, their_total) >= _COPY_SIMILARITY * max(total, their_total):
+                shared = weight(own & theirs)
+                if shared >= _COPY_SIMILARITY * (total + their_total - shared):
+                    break
+        else:
+            home = len(groups)
+            founders.append((own, total))
+            groups.append({})
+            for span in rarest:
+                founded_with[span].append(home)
+        groups[home].update((tuple(sentence), sentence) for sentence in sentences)
+    return [(sorted(set(chain.from_iterable(group))), list(group.values())) for group in groups]
+
+
 def _cues(span: str) -> set[str]:
     """A span itself and its beginnings, which the forms of a word share."""
     return {f"{span} ", *(span[:length] for length in _CUE_LENGTHS if length < len(span))}
@@ -243,7 +275,8 @@ def fit_toxicity(
 
     At most `max_documents` labels are drawn by a hash of the id, half of them toxic if there are that many. Of their
     texts, those are used that fit into `max_bytes` in the order drawn. Null labels, and labels without an id
-    or a text, teach nothing; the sentences of repeated texts count once. Other columns are ignored.
+    or a text, teach nothing; the sentences of repeated texts count once. Other columns are ignored, and empty tables
+    give a model that scores every text 0.
     """
     marks = labels.select(F.col(id_column).alias("id"), (F.col(label_column).cast("double") != 0).alias("label"))
     drawn = balanced_sample(marks, settings.max_documents, settings.seed, F.col("id")).distinct()
