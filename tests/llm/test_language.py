@@ -1,12 +1,15 @@
 """Language identification on held-out, short and odd texts."""
 
+from collections import Counter
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import DOCUMENTS, SYLLABLES, cluttered, frame, prose
 from wardlight.llm import language
-from wardlight.llm.language import Ngrams, fit_languages, keep_identified
+from wardlight.llm.language import Contest, Ngrams, fit_languages, keep_identified
 from wardlight.llm.sampling import balanced_sample
 from wardlight.llm.svm import fit_svm
 
@@ -92,3 +95,28 @@ def test_the_machine_finds_the_widest_margin():
     points = np.array([[2.0, 0], [3, 3], [-2, 0], [-4, 1]])
     weights = fit_svm([(slice(None), point) for point in points], [1, 1, -1, -1], width=2, cost=100)
     assert weights == pytest.approx([0.5, 0], abs=0.03)
+
+
+def test_predictions_equal_counting_the_duels_on_dense_vectors(spark, model):
+    def most_wins(contest: Contest, dense: np.ndarray) -> str:
+        duels = zip(combinations(contest.names, 2), contest.machines @ dense)
+        wins = Counter(pair[int(margin < 0)] for pair, margin in duels)
+        return max(contest.names, key=wins.__getitem__)
+
+    texts, expected = [f"{prose(3, key, code)} {prose(1, key, 'fr')}" for key in range(9) for code in SYLLABLES], []
+    for positions, values in map(Ngrams(), texts):
+        dense = np.bincount(positions, values, model.families.machines.shape[1])
+        family = most_wins(model.families, dense)
+        expected.append((most_wins(model.languages[family], dense), family))
+    assert [found[:2] for found in identify(spark, model, texts)] == expected
+
+
+def test_an_exact_tie_goes_to_the_first_name(model):
+    undecided = Contest(model.families.names, np.zeros_like(model.families.machines))
+    assert undecided.winner(Ngrams()("any text")) == ("germanic", pytest.approx(1 / 3))
+
+
+def test_the_sample_ends_at_its_byte_bound(spark):
+    rows = spark.range(100).selectExpr("id", "id % 2 AS label")
+    whole = balanced_sample(rows, 60, 0, F.col("id")).collect()
+    assert balanced_sample(rows, 60, 0, F.col("id"), size=F.lit(10), max_bytes=259).collect() == whole[:25]

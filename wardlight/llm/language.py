@@ -164,21 +164,25 @@ def fit_languages(
     language_column: str = "lang",
     families: Mapping[str, Sequence[str]] = FAMILIES,
     max_documents: int = 4000,
+    max_bytes: int = 64 << 20,
     cost: float = 1.0,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from at most `max_documents` texts, drawn evenly from the languages by a hash of their id.
 
+    Texts of any length are reduced to their n-gram weights where they lie, and of these at most `max_bytes` are fetched.
     A tag such as `pt-BR` is a language of its own in the family of its first part, in any case of letters.
-    Rows with a null language or without a letter teach nothing. An empty table gives a model of no language.
+    Rows with a null language or without a letter teach nothing, and repeated rows teach as often as they are drawn.
+    Other columns are ignored, and an empty table gives a model of no language.
     """
     rows = documents.select(
         F.col(id_column).alias("id"), F.col(language_column).alias("label"), F.col(text_column).alias("text")
     )
     vectors = map_texts(F.col("text"), _prepare_examples, "array<struct<positions: binary, values: binary>>")
+    size = F.expr("aggregate(example, 0L, (total, part) -> total + length(part.positions) + length(part.values))")
     family_of = {language: family for family, members in families.items() for language in members}
     examples: dict[str, dict[str, list[Vector]]] = {}
-    for language, found in balanced_sample(rows, max_documents, seed, vectors).collect():
+    for language, found in balanced_sample(rows, max_documents, seed, vectors, size, max_bytes).collect():
         code = re.split("[-_]", language)[0].lower()
         family = family_of.get(language) or family_of.get(code, code)
         for positions, values in found:

@@ -145,8 +145,8 @@ def plan_mix(
     allow that, and otherwise the nearest found. The plan depends on the rows and the seed alone.
 
     Null is a source like any other. A null or negative size is 0, and such a row comes along with its source's
-    whole epochs only. Repeated rows and rows without an id each count. Other columns are ignored, and an empty
-    table gives an empty plan.
+    whole epochs only. A row of any size is taken whole or not at all. Repeated rows and rows without an id each count.
+    Other columns are ignored, and an empty table gives an empty plan.
     """
     rows = stored(documents.select(*_row_key(id_column, source_column, size)))
     histogram = stored(rows.groupBy("source", "size").agg(*named(count="count(*)")))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.sources.scratch import stored
+
 MAX_CLASSES = 1000
 
 
@@ -13,11 +17,14 @@ def uniform(seed: int, *columns: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(1 << 53)
 
 
-def balanced_sample(rows: DataFrame, most: int, seed: int, example: Column) -> DataFrame:
+def balanced_sample(
+    rows: DataFrame, most: int, seed: int, example: Column, size: Column | None = None, max_bytes: int = 0
+) -> DataFrame:
     """The `label` and `example` of at most `most` rows, about equally many of each non-null label.
 
     A class with less than its share is taken whole. Rows are drawn and ordered by a hash of their `id`, so the
-    sample is the same however they are partitioned, and `example` is computed for the drawn rows only.
+    sample is the same however they are partitioned, and `example` is computed for the drawn rows only. Given the
+    `size` of an `example`, the sample also ends before the row that would take it beyond `max_bytes`.
     """
     labelled = rows.where(F.col("label").isNotNull())
     classes = labelled.groupBy("label").count().orderBy("label").limit(MAX_CLASSES + 1).collect()
@@ -28,6 +35,12 @@ def balanced_sample(rows: DataFrame, most: int, seed: int, example: Column) -> D
         rate = rate.when(F.col("label") == label, most / len(classes) / count)
     draw = uniform(seed, "id") / rate
     drawn = labelled.where(draw < 1).select(draw.alias("draw"), "label", example.alias("example"))
+    if size is not None:
+        drawn = stored(drawn)
+        first = drawn.select("draw", size).orderBy("draw").limit(most).collect()
+        used = accumulate(cost for _, cost in first)
+        beyond = [draw for (draw, _), total in zip(first, used, strict=True) if total > max_bytes]
+        drawn = drawn.where(F.col("draw") < min(beyond, default=1.0))
     return drawn.orderBy(*drawn.columns).limit(most).drop("draw")
 
 

@@ -146,7 +146,7 @@ def write_archive(
     Among large equal payloads, the row with the largest id and then URL is the response, and the others revisit it,
     as do repeats of that row. A null payload is empty, a null or empty URL is written as `about:invalid`, and null
     ids sort first. Other columns are ignored, and an empty table gives an empty manifest. A stopped job can be run
-    again on the same folder. Payloads are shuffled once.
+    again on the same folder. Payloads are shuffled once, and written whole even if one exceeds the file size.
     """
     spark, manifests = pages.sparkSession, _manifests(pages.sparkSession, folder)
     if manifests.newest():
