@@ -25,8 +25,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, unused location in the shared folder."""
-    return files.join(shared_folder(spark), f"wardlight-{uuid.uuid4().hex}")
+    """A new, unused location in the shared folder, below `wardlight-<application id>`.
+
+    That one folder holds all scratch tables of a run, so a retention job may remove it once the application has ended.
+    """
+    return files.join(shared_folder(spark), f"wardlight-{spark.sparkContext.applicationId}", uuid.uuid4().hex)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
