@@ -1,7 +1,9 @@
 """From raw documents to training batches: filter by language, deduplicate, mix and pack.
 
 Every stage takes all that the one before it kept, and all but the last return the columns of the documents.
-The operators' docstrings say what becomes of nulls, empty texts, repeated rows and empty tables.
+Null and empty texts go in the first stage, and repeated rows in the second, where a hash settles ties. A null language,
+source or id is no reason to drop a row. Every stage reads very long texts whole. Extra columns pass through the first
+four unchanged, whatever their names, and the last ignores them. An empty table gives an empty result at every stage.
 """
 
 from __future__ import annotations
