@@ -12,7 +12,7 @@ others even so, these names mean nothing on this page. Whatever has any of the r
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Container, Iterator
 from functools import cache, cached_property
 from itertools import islice, takewhile
@@ -273,17 +273,18 @@ class _Page:
             self.trust[element] = min([self.trust[element.parent], *doubts.values()])
             if element.parent in marked or _is_landmark(element) or self._names(element) & _CONTENT:
                 marked.add(element)
-        prose, scores, holders = Counter(), Counter(), {}
-        for holder, text, linked in text_blocks(self.root, self.skipped) if self.doubts else ():
+        prose, scores = defaultdict(Counter), Counter()
+        snippets = {each for each in self.doubts if each.tag not in BLOCKS and not self.has_child(each, BLOCKS)}
+        for holder, text, linked in text_blocks(self.root, self.skipped | snippets) if self.doubts else ():
             is_marked = holder in marked or holder.parent and self.has_child(holder.parent, HEADINGS)
             points = _earned(text) * (1 - linked / len(text)) * (_MARKED_GAIN if is_marked else 1)
             if holder.tag not in HEADINGS:
                 group = frozenset(self.doubts.get(nearest[holder], ()))
-                prose[group] += points
+                prose[group][holder] += points
                 scores[group] += points * self.trust[holder]
-                holders.setdefault(group, holder)
         best = max(scores, key=scores.__getitem__, default=None)
-        wrappers = _ancestry(holders[best]) if scores[best] and prose[best] >= _LEAST_PROSE else ()
+        is_article = scores[best] and prose[best].total() >= _LEAST_PROSE
+        wrappers = _ancestry(max(prose[best], key=prose[best].get)) if is_article else ()
         cleared = tuple({f"{label}-" for wrapper in wrappers for label in self.doubts.get(wrapper, ())})
         for element, doubts in self.doubts.items():
             if not all(f"{label}-".startswith(cleared) for label in doubts):
