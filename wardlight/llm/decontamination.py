@@ -52,11 +52,10 @@ class Overlap:
         if not 0 < self.min_containment <= 1:
             raise ValueError(f"the containment must be above 0 and at most 1, got {self.min_containment}")
 
-    @property
-    def shingle(self) -> str:
-        """SQL for the hash of the `width` entries of `words` from `position` on."""
-        words = (f"if(width > {step}, get(words, position + {step}), NULL)" for step in range(self.shingle_words))
-        return f"xxhash64(width, {', '.join(words)})"
+    def shingle(self, width: int | str) -> str:
+        """SQL for the hash of so many entries of `words` from `position` on."""
+        words = (f"if({width} > {step}, get(words, position + {step}), NULL)" for step in range(self.shingle_words))
+        return f"xxhash64({width}, {', '.join(words)})"
 
 
 def words_of(text: Column) -> Column:
@@ -86,17 +85,15 @@ def _window_shingles(item_windows: DataFrame, overlap: Overlap) -> DataFrame:
         .selectExpr("*", f"int(size(words) - ceil(size(words) * {least})) AS misses")
         .selectExpr("*", f"int(least({overlap.shingle_words}, size(words) div (misses + 1))) AS width")
         .selectExpr("*", "explode(sequence(0, size(words) - width)) AS position")
-        .selectExpr("wording", "misses", "width", "position AS offset", f"{overlap.shingle} AS shingle")
+        .selectExpr("wording", "misses", "width", "position AS offset", f"{overlap.shingle('width')} AS shingle")
     )
 
 
 def _text_shingles(texts: DataFrame, widths: Sequence[int], overlap: Overlap) -> DataFrame:
     """A row for each width and each position of a text, and one position before it, which even an empty text has."""
-    return (
-        texts.selectExpr("*", f"explode(sequence({_BEFORE_THE_TEXT}, size(words) - 1)) AS position")
-        .selectExpr("*", f"explode({literal(list(widths))}) AS width")
-        .selectExpr("*", f"{overlap.shingle} AS shingle")
-    )
+    places = texts.selectExpr("*", f"explode(sequence({_BEFORE_THE_TEXT}, size(words) - 1)) AS position")
+    # Coming from a generator, a shingle is hashed once, and not again in every term of a filter.
+    return places.selectExpr("*", f"explode(array({', '.join(map(overlap.shingle, widths))})) AS shingle")
 
 
 def _prefixes(shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
