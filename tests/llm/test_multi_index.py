@@ -42,7 +42,7 @@ def test_the_heap_visits_every_cell_in_the_order_of_summed_distances():
     assert sorted(cells) == list(range(28)) and (np.diff(np.add.outer(first, second).ravel()[cells]) >= 0).all()
 
 
-def test_a_full_search_in_small_shards_is_exact_with_ties_to_the_smaller_id(spark, rows, index):
+def test_a_full_search_in_small_blocks_is_exact_with_ties_to_the_smaller_id(spark, rows, index):
     assert index.sizes.sum() == len(rows)
     found = index.search(frame(spark, rows[::20], SCHEMA), k=5, depth=len(rows), block_rows=50)
     assert sorted(found.collect()) == exact_neighbours(rows, rows[::20], 5)
@@ -55,6 +55,16 @@ def test_the_measured_depth_gives_the_recall_on_other_queries(spark, rows, index
     assert len(found) == len(wanted) and len(found & wanted) >= 0.9 * len(wanted) and depth < len(rows) / 2
 
 
+def test_a_shallow_search_reranks_exactly_the_cells_of_its_walk(spark, rows, index):
+    cell_of, expected = dict(index.entries.select("id", "cell").collect()), []
+    for query in rows[1::150]:
+        walk, cells = index.codebooks.walk(query[1]), []
+        while index.sizes[cells].sum() < 12:
+            cells.append(next(walk))
+        expected += exact_neighbours([row for row in rows if cell_of[row[0]] in cells], [query], 10)
+    assert sorted(index.search(frame(spark, rows[1::150], SCHEMA), 10, depth=12, block_rows=3).collect()) == expected
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [1.0, 0.0, 2.0]), (2, [-1.0]), (3, [0.5, 0.5])]
     unusable = [*enumerate([None, [], [0.0, -0.0], [1.0, None], [math.nan], [-math.inf, 1.0]], 4), (None, [1.0])]

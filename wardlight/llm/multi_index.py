@@ -6,6 +6,9 @@ entries are reranked on the original vectors. The distance is the negated inner
 
 How many entries are enough depends on the data, so it is measured: some queries are answered by brute force, and
 the search goes as deep as it must to find the wanted share of their true neighbours.
+
+The entries are stored in the order of their cells and never move again. A walk is summed up by its reach, the distance
+of its last cell, so a query travels as its vector and one number, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -15,25 +18,30 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.values import literal, named
-from wardlight.llm.batches import map_rows
+from wardlight.functions.values import is_in, literal, named
 from wardlight.llm.sampling import uniform_sample
-from wardlight.operators.joins import hot_keys, join_salted
-from wardlight.sources.scratch import stored
+from wardlight.operators.ordering import ranked
+from wardlight.session import concurrently
+from wardlight.sources import files
+from wardlight.sources.scratch import scratch_folder, stored
 
 _LLOYD_ROUNDS = 12
-_ENTRIES_PER_CELL = 16
+_ENTRIES_AT_ONCE = 512
+_BLOCKS_AT_ONCE = 4
 _SCORES_AT_ONCE = 2_000_000
 _FOUND = "query_id long, found array<struct<distance: double, id: long>>"
 
 # The ascending row numbers of some queries, and the range of entries that they see.
 Probe = tuple[np.ndarray, slice]
+# Row numbers of queries, with a distance and an entry's id each.
+Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _usable(frame: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -98,45 +106,62 @@ class Codebooks:
         first, second = np.hsplit(vectors, 2)
         return _nearest_centroids(first, self.first) * len(self.second) + _nearest_centroids(second, self.second)
 
+    def distances(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each half, a row per centroid with its distance to one query or to each of several."""
+        first, second = np.split(queries.T, 2)
+        return -self.first @ first, -self.second @ second
+
     def walk(self, query: Iterable[float]) -> Iterator[int]:
-        first, second = np.split(np.array([*query, *[0.0] * self.width][: self.width]), 2)
-        return cells_by_distance(-self.first @ first, -self.second @ second)
+        return cells_by_distance(*self.distances(np.array([*query, *[0.0] * self.width][: self.width])))
 
 
-def _rerank(queries: pa.Table, entries: pa.Table, probes: list[Probe], k: int, width: int) -> pa.Table:
-    """The `k` best entries of each query, other than its own.
+def _best(matches: Iterable[Matches], k: int) -> Matches:
+    """The `k` nearest of each query, in the order of the queries, their distances and the ids."""
+    rows, distances, ids = map(np.concatenate, zip(*matches, strict=True))
+    order = np.lexsort((ids, distances, rows))
+    kept = order[np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) < k]
+    return rows[kept], distances[kept], ids[kept]
 
-    Matrix products pick a shortlist. Their rounding depends on a vector's place in the matrix, so the shortlist is
-    summed again from the first component to the last, which makes equal vectors tie exactly.
-    """
-    asking, stock = _matrix(queries["vector"], width), _matrix(entries["vector"], width)
-    query_ids, ids = queries["id"].to_numpy(), entries["id"].to_numpy()
-    noise = 1e-12 * np.linalg.norm(asking, axis=1) * np.linalg.norm(stock, axis=1).max()
-    step, kept = _SCORES_AT_ONCE // len(ids) + 1, []
-    for start in range(0, len(query_ids), step):
-        scores = np.full((min(step, len(query_ids) - start), len(ids)), -np.inf)
+
+class _Reranker:
+    """Keeps the `k` best entries that each query of a block has seen, other than its own."""
+
+    def __init__(self, queries: pa.Table, k: int, width: int):
+        self.vectors, self._ids, self._k = _matrix(queries["vector"], width), queries["id"].to_numpy(), k
+        self._matches: Matches = np.zeros(0, int), np.zeros(0), np.zeros(0, np.int64)
+        self._to_beat = np.full(len(queries), -np.inf)
+
+    def see(self, entries: pa.RecordBatch, probes: Iterable[Probe]) -> None:
+        """Matrix products pick a shortlist. Their rounding depends on a vector's place in the matrix, so the shortlist
+        is summed again from the first component to the last, which makes equal vectors tie exactly.
+        """
+        asking, ids, k = self.vectors, entries["id"].to_numpy(), min(self._k, len(entries))
+        stock, scores = _matrix(entries["vector"], asking.shape[1]), np.full((len(asking), len(ids)), -np.inf)
         for askers, seen in probes:
-            askers = askers[slice(*np.searchsorted(askers, (start, start + step)))]
-            scores[askers - start, seen] = asking[askers] @ stock[seen].T
-        scores[query_ids[start : start + step, None] == ids] = -np.inf
-        bar = np.partition(scores, -min(k, len(ids)))[:, -min(k, len(ids))] - noise[start : start + step]
+            scores[askers, seen] = asking[askers] @ stock[seen].T
+        scores[self._ids[:, None] == ids] = -np.inf
+        noise = 1e-12 * np.linalg.norm(asking, axis=1) * np.linalg.norm(stock, axis=1).max()
+        bar = np.maximum(np.partition(scores, -k)[:, -k], self._to_beat) - noise
         rows, columns = np.nonzero((scores >= bar[:, None]) & (scores > -np.inf))
-        distances = -sum(asking[rows + start, axis] * stock[columns, axis] for axis in range(width))
-        order = np.lexsort((ids[columns], distances, rows))
-        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        kept.append((rows[best] + start, distances[best], ids[columns[best]]))
-    rows, distances, found = map(np.concatenate, zip(*kept, strict=True))
-    offsets = pa.array(np.searchsorted(rows, np.arange(len(query_ids) + 1)), pa.int32())
-    pairs = pa.StructArray.from_arrays([distances, found], ["distance", "id"])
-    return pa.table({"query_id": query_ids, "found": pa.ListArray.from_arrays(offsets, pairs)})
+        distances = -sum(asking[rows, axis] * stock[columns, axis] for axis in range(asking.shape[1]))
+        rows, distances, _ = self._matches = _best([self._matches, (rows, distances, ids[columns])], self._k)
+        is_last = np.arange(len(rows)) - np.searchsorted(rows, rows) == self._k - 1
+        self._to_beat[rows[is_last]] = -distances[is_last]
+
+    def found(self) -> pa.RecordBatch:
+        rows, distances, ids = self._matches
+        answered, firsts = np.unique(rows, return_index=True)
+        pairs = pa.StructArray.from_arrays([distances, ids], ["distance", "id"])
+        lists = pa.ListArray.from_arrays(pa.array([*firsts, len(rows)], pa.int32()), pairs)
+        return pa.record_batch({"query_id": self._ids[answered], "found": lists})
 
 
 def _merged(found: DataFrame, k: int) -> DataFrame:
     """Merge each query's partial lists in two steps, so that no group grows with the number of lists."""
     best = named(found=f"slice(sort_array(flatten(collect_list(found))), 1, {k})")
     partly = found.groupBy("query_id", *named(salt="hash(get(found.id, 0)) & 63")).agg(*best)
-    ranked = partly.groupBy("query_id").agg(*best).selectExpr("query_id", "posexplode(found) AS (place, entry)")
-    return ranked.selectExpr("query_id", "place + 1 AS rank", "entry.id AS id", "0 - entry.distance AS score")
+    listed = partly.groupBy("query_id").agg(*best).selectExpr("query_id", "posexplode(found) AS (place, entry)")
+    return listed.selectExpr("query_id", "place + 1 AS rank", "entry.id AS id", "0 - entry.distance AS score")
 
 
 @dataclass(frozen=True, eq=False)
@@ -158,17 +183,21 @@ class MultiIndex:
         vectors: DataFrame,
         id_column: str = "vec_id",
         vector_column: str = "embedding",
+        entries_per_cell: int = 4,
         max_centroids: int = 1024,
         max_training_rows: int = 32768,
         seed: int = 0,
     ) -> MultiIndex:
-        """Index every row. The codebooks are fitted on at most `max_training_rows`, drawn by a hash of the id."""
+        """Index every row. The codebooks are fitted on at most `max_training_rows`, drawn by a hash of the id.
+
+        They are sized for about `entries_per_cell`. Smaller cells let a search skip more entries, but lengthen its walk.
+        """
         rows = _usable(vectors, id_column, vector_column)
         count, longest = rows.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
         width = longest + longest % 2
         sample = uniform_sample(rows, count, max_training_rows, seed).toArrow()["vector"]
         halves = np.hsplit(_matrix(sample, width) if len(sample) else np.zeros((1, width)), 2)
-        centroids = min(max_centroids, math.isqrt(count // _ENTRIES_PER_CELL) + 1)
+        centroids = min(max_centroids, math.isqrt(count // entries_per_cell) + 1)
         codebooks = Codebooks(*(_k_means(half, centroids, seed) for half in halves))
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,20 +205,62 @@ class MultiIndex:
                 cells = codebooks.cells(_matrix(batch["vector"], width))
                 yield batch.append_column("cell", pa.array(cells, pa.int32()))
 
-        entries = stored(rows.mapInArrow(assign, rows.withColumn("cell", F.lit(None).cast("int")).schema))
+        placed = stored(rows.mapInArrow(assign, rows.withColumn("cell", F.lit(None).cast("int")).schema))
+        ordered = placed.repartitionByRange("cell", "id").sortWithinPartitions("cell")
+        entries = stored(ordered.selectExpr("*", f"int(cell div {len(codebooks.second)}) AS first_code"))
         filled = entries.groupBy("cell").count().toArrow()
         sizes = np.zeros(len(codebooks.first) * len(codebooks.second), np.int64)
         sizes[filled["cell"].to_numpy()] = filled["count"].to_numpy()
         return cls(entries, codebooks, sizes)
 
-    def _brute_force(self, queries: pa.Table, k: int) -> DataFrame:
-        width = self.codebooks.width
+    def _scanned(self, queries: pa.Table, k: int) -> DataFrame:
+        """Each task's best entries for a block of queries: of the cells within their `reach`, or without one of all."""
+        codebooks, entries, has_reach = self.codebooks, self.entries, "reach" in queries.column_names
+        if has_reach:
+            first, second = codebooks.distances(_matrix(queries["vector"], codebooks.width))
+            visited = (first + second.min(axis=0) <= queries["reach"].to_numpy()).any(axis=1)
+            entries = entries.where(is_in("first_code", np.flatnonzero(visited).tolist()))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            reranker = _Reranker(queries, k, codebooks.width)
+            first, second = codebooks.distances(reranker.vectors)
+
+            def probes(cells: np.ndarray) -> Iterator[Probe]:
+                reach, starts = queries["reach"].to_numpy(), np.flatnonzero(np.diff(cells, prepend=-1)).tolist()
+                for start, end in zip(starts, [*starts[1:], len(cells)], strict=True):
+                    row, column = divmod(cells[start], len(second))
+                    yield np.flatnonzero(first[row] + second[column] <= reach), slice(start, end)
+
+            everything = [(np.arange(len(queries)), slice(None))]
+            for batch in batches:
+                for some in (batch.slice(start, _ENTRIES_AT_ONCE) for start in range(0, len(batch), _ENTRIES_AT_ONCE)):
+                    reranker.see(some, probes(some["cell"].to_numpy()) if has_reach else everything)
+            yield reranker.found()
+
+        return entries.mapInArrow(scan, _FOUND)
+
+    def _walked(self, queries: DataFrame, depth: int) -> DataFrame:
+        """Add each query's `nearest` cell, and the `reach` at which its walk has passed `depth` entries."""
+        codebooks, sizes = self.codebooks, self.sizes
+
+        def walk(query: np.ndarray, size_of: list[int]) -> tuple[int, float]:
+            (first, second), visited = codebooks.distances(query), 0
+            for cell in cells_by_distance(first, second):
+                if (visited := visited + size_of[cell]) >= depth:
+                    break
+            # The scan adds these distances up in another order, and must not miss the last cell for that.
+            rounding = 1e-9 * (np.abs(first).max() + np.abs(second).max())
+            reach = first[cell // len(second)] + second[cell % len(second)] + rounding
+            return first.argmin() * len(second) + second.argmin(), reach
+
+        def walks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            size_of = sizes.tolist()
             for batch in batches:
-                yield from _rerank(queries, batch, [(np.arange(len(queries)), slice(None))], k, width).to_batches()
+                nearest, reach = zip(*(walk(query, size_of) for query in _matrix(batch["vector"], codebooks.width)))
+                yield batch.append_column("nearest", pa.array(nearest)).append_column("reach", pa.array(reach))
 
-        return _merged(self.entries.mapInArrow(scan, _FOUND), k)
+        added = queries.selectExpr("*", "bigint(NULL) AS nearest", "double(NULL) AS reach")
+        return stored(queries.mapInArrow(walks, added.schema))
 
     def depth_for_recall(
         self,
@@ -206,9 +277,9 @@ class MultiIndex:
         if not len(sample):
             return k + 1
         # At most k rows for each query of the sample.
-        truth = self.entries.join(F.broadcast(self._brute_force(sample, k)), "id").groupBy("query_id", "cell").count()
+        truth = self.entries.join(F.broadcast(_merged(self._scanned(sample, k), k)), "id")
         wanted = defaultdict(dict)
-        for query_id, cell, count in truth.collect():
+        for query_id, cell, count in truth.groupBy("query_id", "cell").count().collect():
             wanted[query_id][cell] = count
 
         sizes, depths = self.sizes.tolist(), []
@@ -232,52 +303,18 @@ class MultiIndex:
         """Each query's `k` best among at least `depth` entries: `query_id`, `rank` from 1, the id and `score`.
 
         The score is the inner product in double precision, and ties go to the smaller id. An entry with the query's
-        own id is left out. Cells are laid end to end and cut into shards of `block_rows`, which also splits a crowded
-        cell. A task takes one shard and a lane of about as many of the queries that visit it.
+        own id is left out. Queries that start in nearby cells form blocks of `block_rows`. Each block is sent to the
+        stored entries, of which it skips the stretches that none of its queries reaches.
         """
-        codebooks, sizes, width = self.codebooks, self.sizes, self.codebooks.width
-        starts, depth = np.cumsum(sizes) - sizes, max(depth, k + 1)
-
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                cells = batch["cell"].to_numpy()
-                shards = (starts[cells] + batch["shard"].to_numpy() % sizes[cells]) // block_rows
-                yield batch.set_column(3, "shard", pa.array(shards))
-
-        def route(rows: Iterator[tuple]) -> Iterator[tuple]:
-            size_of, start_of = sizes.tolist(), starts.tolist()
-            for query_id, vector in rows:
-                visits, visited = defaultdict(list), 0
-                for cell in filter(size_of.__getitem__, codebooks.walk(vector)):
-                    first, last = start_of[cell], start_of[cell] + size_of[cell] - 1
-                    for shard in range(first // block_rows, last // block_rows + 1):
-                        visits[shard].append(cell)
-                    visited += size_of[cell]
-                    if visited >= depth:
-                        break
-                yield from ((shard, query_id, vector, cells) for shard, cells in visits.items())
-
-        def answer(visitors: pa.Table, shard: pa.Table) -> pa.Table:
-            if not len(visitors) or not len(shard):
-                return pa.table({})
-            shard, asked = shard.sort_by("cell"), visitors["cells"].combine_chunks()
-            held, cells = shard["cell"].to_numpy(), asked.flatten().to_numpy()
-            order = np.argsort(cells, kind="stable")
-            distinct, firsts = np.unique(cells[order], return_index=True)
-            askers = np.split(asked.value_parent_indices().to_numpy()[order], firsts[1:])
-            ranges = map(slice, np.searchsorted(held, distinct), np.searchsorted(held, distinct, "right"))
-            return _rerank(visitors, shard, list(zip(askers, ranges, strict=True)), k, width)
-
-        asking = _usable(queries, id_column, vector_column)
-        visits = stored(map_rows(asking, route, "shard long, id long, vector array<double>, cells array<int>"))
-        demand = visits.groupBy("shard").agg(*named(visits="count(*)", lanes=f"ceil(count(*) / {block_rows})"))
-        hot = hot_keys(demand, "shard", "visits")
-        visitors = join_salted(visits, demand, "shard", "id", hot).selectExpr(
-            *visits.columns, "pmod(xxhash64(id, shard), lanes) AS lane"
-        )
-        drawn = self.entries.select("id", "vector", "cell", F.xxhash64("id").alias("shard"))
-        shards = join_salted(drawn.mapInArrow(place, drawn.schema), demand, "shard", "id", hot).selectExpr(
-            *drawn.columns, "explode(sequence(0, lanes - 1)) AS lane"
-        )
-        found = visitors.groupBy("shard", "lane").cogroup(shards.groupBy("shard", "lane")).applyInArrow(answer, _FOUND)
-        return _merged(found, k).withColumnRenamed("id", id_column)
+        spark, folder = self.entries.sparkSession, scratch_folder(self.entries.sparkSession)
+        walked = self._walked(_usable(queries, id_column, vector_column), max(depth, k + 1))
+        in_order = ranked(walked, [], ["nearest", "id"])
+        blocks = stored(in_order.selectExpr("id", "vector", "reach", f"(position - 1) div {block_rows} AS block"), "block")
+
+        def answer(block: int) -> None:
+            found = self._scanned(blocks.where(F.col("block") == block).toArrow(), k)
+            found.write.parquet(files.join(folder, f"block={block}"))
+
+        count = max(math.ceil(walked.count() / block_rows), 1)
+        concurrently(spark, [partial(answer, block) for block in range(count)], _BLOCKS_AT_ONCE)
+        return _merged(spark.read.schema(_FOUND).parquet(folder), k).withColumnRenamed("id", id_column)
