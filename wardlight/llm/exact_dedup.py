@@ -1,7 +1,8 @@
 """Exact deduplication, with built-in Spark functions only.
 
-Rows are grouped by a 128-bit hash of their text, without moving any text. Only the texts of groups with
-several members are then fetched and compared byte by byte, so that a hash collision cannot drop a document.
+Rows are grouped by a 128-bit hash of their text, without moving any text. The texts of groups with several
+members are then compared byte by byte, so that a hash collision cannot drop a document. A Bloom filter of their ids
+picks them out of a second scan; only if they are too many for one are all texts shuffled to meet these ids.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.values import named
+from wardlight.llm.bloom import might_contain
 from wardlight.operators.joins import hot_keys, join_salted
 from wardlight.sources.scratch import stored
 
@@ -30,9 +32,9 @@ def exact_copies(
     The columns are the id, `keep_id`, `group_size`, `kept` and `text_sha256`. The content hash is the first
     `hash_bytes` of that digest; fewer make more collisions to sort out, but the same result.
 
-    Null and empty texts are equal. Rows that repeat both id and text are one document. A row without an id
-    cannot be referred to, so it is compared with nothing and kept. Other columns are ignored, and an empty
-    table gives an empty result.
+    Null and empty texts are equal, and texts of any length are compared whole. Rows that repeat both id and text are
+    one document. A row without an id cannot be referred to, so it is compared with nothing and kept. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     content = normalised(F.col("text")).cast("binary")
@@ -42,10 +44,11 @@ def exact_copies(
     hashed = digests.where("id IS NOT NULL").withColumn("hash", content_hash)
     groups = stored(hashed.groupBy("hash").agg(*named(size="count(*)")).where("size > 1"))
     hot = hot_keys(groups, "hash", "size")
-    suspects = join_salted(hashed, groups.select("hash"), "hash", "id", hot)
+    suspects = stored(join_salted(hashed, groups.select("hash"), "hash", "id", hot).select("id"))
 
     # Equal texts collapse in each task before they are shuffled, so a large group costs one text per task.
-    fetched = texts.join(suspects.select("id"), "id", "left_semi").select("id", content.alias("content")).distinct()
+    fetched = texts.where(might_contain(suspects, F.col("id"))).join(suspects, "id", "left_semi")
+    fetched = fetched.select("id", content.alias("content")).distinct()
     fetched = stored(fetched.withColumn("text_sha256", F.sha2("content", 256))).withColumn("hash", content_hash)
     variants = fetched.groupBy("hash", F.col("content").alias("variant")).agg(
         *named(keep_id="min(id)", group_size="count(*)")
