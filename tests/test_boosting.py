@@ -61,8 +61,8 @@ def test_each_leaf_takes_the_penalised_newton_step_of_its_rows(rows, model):
 
 
 def test_a_shorter_fit_is_the_start_of_a_longer_one_on_any_partitioning(rows, model):
-    (short,) = fit_uncalibrated(rows.repartition(5), ["x", "y", "unused"], "target", replace(SETTINGS, n_trees=3)).trees.stages
-    assert short.leaf_values == model.trees.stages[0].leaf_values[:3]
+    short = fit_uncalibrated(rows.repartition(5), model.encoding.features, "target", replace(SETTINGS, n_trees=3))
+    assert [stage.leaf_values for stage in short.trees.stages] == [model.trees.stages[0].leaf_values[:3]]
 
 
 def test_a_reloaded_model_scores_alike_and_its_drivers_add_up(spark, rows, model, workspace):
@@ -92,8 +92,8 @@ def test_growth_stops_when_the_patience_runs_out_and_the_best_size_is_fitted_on_
     assert [row.fit_log_loss for row in sizes] == sorted((row.fit_log_loss for row in sizes), reverse=True)
 
     known = matrix.where(matured(HOLDOUT_START))
-    sides = matured(VALIDATION_START), held_out(VALIDATION_START)
-    (fitted, mean), (validating, rate) = (known.where(side).selectExpr("count(*)", "avg(fall_7d)").first() for side in sides)
+    sides = known.where(matured(VALIDATION_START)), known.where(held_out(VALIDATION_START))
+    (fitted, mean), (validating, rate) = (side.selectExpr("count(*)", "avg(fall_7d)").first() for side in sides)
     assert (best.fit_size, best.validation_size) == (fitted, validating)
     assert best.validation_log_loss < -0.9 * (rate * np.log(mean) + (1 - rate) * np.log1p(-mean))
 

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.deliveries import TICK, at, incident
+from tests.deliveries import TICK, at, incident, write_delivery
 from wardlight import cli
 from wardlight.features.blocks import window_features
 from wardlight.features.ledger import build_ledger
@@ -81,7 +81,8 @@ def test_the_needed_period_is_exact_to_the_microsecond(deliver):
     grid = WindowGrid.daily(deliver().residents, at("03-10"), at("03-12"))
     assert grid.needs("t", [last_days(3, "t")]) == Period(at("03-06") + TICK, at("03-11") + TICK)
     assert grid.needs("t", [last_days(3, "t", closed=True), next_days(7, "t")]) == Period(at("03-06"), at("03-19"))
-    assert grid.needs("t", [ever("t"), active("t", "u", undated_is_past=True)]) == Period(None, at("03-11") + TICK, True)
+    undated = active("t", "u", undated_is_past=True)
+    assert grid.needs("t", [ever("t"), undated]) == Period(end=at("03-11") + TICK, undated=True)
     assert grid.needs("t", [last_days(3, "t"), ever("other")]) == Period(undated=True)
 
 
@@ -103,16 +104,16 @@ def test_files_without_the_integer_time_lose_no_row(spark, odd_dir, store, tmp_p
     assert_same_rows(*(spring_ledger(Records(spark, str(path))) for path in (folder, odd_dir)))
 
 
-def test_a_snapshot_is_stored_as_a_delivery_of_its_own(spark, deliver, tmp_path):
+def test_a_snapshot_is_stored_as_a_delivery_of_its_own(spark, tmp_path):
     times = [at("03-01") - TICK, at("03-01"), None]
-    records = deliver(
+    folder = write_delivery(
+        tmp_path / "whole",
         residents=[{"admission_date": at("06-01")}],
         incidents=[incident(time) for time in times],
         diagnoses=[{"onset_at": time} for time in times],
     )
-    folder = str(Path(records.raw("incidents").inputFiles()[0].removeprefix("file:")).parent)
     cli.main(["partition", "--before", "2024-03-01", "--data", folder, "--workspace", str(tmp_path)])
-    spans = table_spans(Records(spark, str(tmp_path / "delivery"))).where("n_rows > 0")
-    assert_same_rows([row[:3] for row in spans.collect()], [("residents", 1, 0), ("incidents", 1, 0), ("diagnoses", 2, 1)])
+    spans = table_spans(Records(spark, str(tmp_path / "delivery"))).select("source", "n_rows", "n_undated")
+    assert_same_rows(spans.where("n_rows > 0"), [("residents", 1, 0), ("incidents", 1, 0), ("diagnoses", 2, 1)])
     with pytest.raises(ValueError, match="must precede"):
-        excerpt(records, "2024-03-01", "2024-03-01")
+        excerpt(Records(spark, folder), "2024-03-01", "2024-03-01")

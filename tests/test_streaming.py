@@ -190,7 +190,8 @@ def test_withdrawn_rows_leave_no_trace_in_flags_costs_and_queue(spark, records,
         return queue_candidates(score(window_features(known, grid, blocks, WINDOW_COLUMNS)), policy).collect()
 
     def job(feed):
-        return maintain_queue(records, feed, HISTORY_END, workspace, policy, blocks, score, RULE_FEEDS, withdrawals=True)
+        scoring = policy, blocks, score
+        return maintain_queue(records, feed, HISTORY_END, workspace, *scoring, RULE_FEEDS, withdrawals=True)
 
     queue, expected = run_with_crash(job, RULE_FEEDS), rebuilt(remaining)
     assert_same_rows(queue, [row[:-1] for row in expected if row.queued])
@@ -210,7 +211,7 @@ def test_a_label_falls_only_when_both_of_two_entries_are_withdrawn(deliver, work
     assert falls == [1, 0]
 
 
-def test_a_resident_who_turns_busy_is_spread_in_that_very_batch(spark, deliver, workspace, tmp_path, monkeypatch, at_scale):
+def test_a_resident_who_turns_busy_is_spread_in_that_batch(spark, deliver, workspace, tmp_path, monkeypatch, at_scale):
     def readings(resident: str, count: int) -> list[dict]:
         pulse = {"resident_id": resident, "vital_type": "Pulse"}
         return [pulse | {"value": step % 7, "measured_at": at("01-10") + DAY * step / count} for step in range(count)]
@@ -219,7 +220,8 @@ def test_a_resident_who_turns_busy_is_spread_in_that_very_batch(spark, deliver,
 
     def measuring(*arguments):
         placed = join(*arguments)
-        loads = [row["count"] for row in placed.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+        tasks = placed.selectExpr("spark_partition_id() AS task")
+        loads = [row["count"] for row in tasks.groupBy("task").count().collect()]
         largest_shares.extend([max(loads) / sum(loads)] if loads else [])
         return placed
 

@@ -72,7 +72,8 @@ def _features() -> tuple[Feature, ...]:
     span, flags = active("onset_at", "resolved_at"), []
     for condition in CONDITIONS:
         flag = exists(condition.name, span, condition.is_coded)
-        flags.append(replace(flag, value=f"{flag.value} AND {condition.yields_to} = 0") if condition.yields_to else flag)
+        unless = f" AND {condition.yields_to} = 0" if condition.yields_to else ""
+        flags.append(replace(flag, value=flag.value + unless))
     present = [f"int({flag.value})" for flag in flags]
     weighted = (f"{condition.weight} * {counts}" for condition, counts in zip(CONDITIONS, present, strict=True))
     totals = Feature("n_conditions", "int", " + ".join(present)), Feature("charlson_index", "int", " + ".join(weighted))

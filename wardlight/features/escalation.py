@@ -76,5 +76,5 @@ def escalation_triggers(records: Records, grid: WindowGrid, limits: Thresholds =
     incidents = records.valid("incidents", grid.needs("occurred_at", [recent]))
     altercations = incidents.where(f"{equals('incident_type', 'Altercation')} AND {grid.reaches(recent)}")
     counted = with_recent_members(own, altercations, "facility_id", "resident_id", "occurred_at", limits.days)
-    cluster = flag(f"recent_members >= {limits.cluster_residents}")
-    return counted.selectExpr("resident_id", "facility_id", "window_start", *TRIGGERS[:-1], f"{cluster} AS {TRIGGERS[-1]}")
+    cluster = f"{flag(f'recent_members >= {limits.cluster_residents}')} AS facility_cluster"
+    return counted.selectExpr("resident_id", "facility_id", "window_start", *TRIGGERS[:-1], cluster)

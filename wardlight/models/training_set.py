@@ -118,7 +118,7 @@ class TrainingSet:
         return {row["_part"]: row for row in hashed.groupBy("_part").agg(*named(**sums)).collect()}
 
     def fingerprint(self, condition: str, target: str) -> str:
-        """What identifies the keys, features and labels of the rows on one side of a fold, whatever other folds exist."""
+        """What identifies the keys, features and labels on one side of a fold, whatever other folds exist."""
         parts = self.parts[condition]
         size = sum(self.counts[part]["_rows"] for part in parts)
         return f"{self.encoding} {size} {sum(int(self._hash_sums[part][target]) for part in parts)}"

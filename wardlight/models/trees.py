@@ -35,7 +35,7 @@ class TreeSettings:
     """The size and pace of a boosted ensemble.
 
     Without an `l2_penalty`, Spark's own boosting is used. Its plain gradient steps are small when events are rare, so
-    the defaults take full steps, and stop where the loss on later windows stopped falling on 2,000 residents. A positive
+    the defaults take full steps, and stop where the loss on later windows stopped falling on 2,000 residents. A
     penalty selects the second-order steps of `boosting`, for which `Sizing` finds the number of trees that a delivery
     supports. With `rescale`, `fit_link` finishes an ensemble whose steps were too short.
     """

@@ -70,7 +70,7 @@ def rolling_slopes(
     def trend(days: int) -> str:
         age = f"if(_age < {days * DAY}L, _age, NULL)"
         slope = f"regr_slope({value}, -{age}) * {DAY}L"
-        slope = f"CASE WHEN min({age}) = max({age}) THEN NULL WHEN abs({slope}) > {literal(_FLAT)} THEN {slope} ELSE 0D END"
+        slope = f"if(min({age}) = max({age}), NULL, if(abs({slope}) > {literal(_FLAT)}, {slope}, 0D))"
         return f"if(count({age}) > 0, struct(count({age}) AS n_values, {slope} AS slope_per_day), NULL) AS last_{days}"
 
     matched = grid.match(readings, last_days(max(lookbacks), time))
@@ -98,7 +98,9 @@ def latest_two(grid: WindowGrid, records: DataFrame, time: str) -> DataFrame:
     return grid.with_times(timeline.where("_recency = 0").drop("_record", "_recency"))
 
 
-def with_recent_members(windows: DataFrame, events: DataFrame, key: str, member: str, time: str, days: int) -> DataFrame:
+def with_recent_members(
+    windows: DataFrame, events: DataFrame, key: str, member: str, time: str, days: int
+) -> DataFrame:
     """Add `recent_members`: how many different members had an event of the window's key in the days up to its cutoff.
 
     A member counts from their first event until `days` pass without another. These ends of stretches and the windows
@@ -106,7 +108,8 @@ def with_recent_members(windows: DataFrame, events: DataFrame, key: str, member:
     key, member or time counts for nothing.
     """
     in_order, length = f"OVER (PARTITION BY {key}, {member} ORDER BY _first)", f"{days * DAY}L"
-    opens, closes = f"(_first > lag(_until) {in_order}) IS NOT FALSE", f"(lead(_first) {in_order} > _until) IS NOT FALSE"
+    opens = f"(_first > lag(_until) {in_order}) IS NOT FALSE"
+    closes = f"(lead(_first) {in_order} > _until) IS NOT FALSE"
     changes = (
         events.dropna(subset=[key, member, time])
         .groupBy(key, member, *named(_day=floor_div(to_micros(time), DAY)))

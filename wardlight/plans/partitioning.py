@@ -45,7 +45,7 @@ def partition_delivery(records: Records, store: str) -> DataFrame:
 
 
 def excerpt(records: Records, start: Day | None = None, end: Day | None = None) -> Records:
-    """All residents, with the records of what happened in [start, end). Without a start, it is the snapshot at `end`."""
+    """All residents with the records of [start, end). Without a start, this is the snapshot before `end`."""
     start, end = (day and parse_day(day) for day in (start, end))
     if start and end and start >= end:
         raise ValueError(f"the start {start:%Y-%m-%d} must precede the end {end:%Y-%m-%d}")

@@ -400,7 +400,8 @@ _CHARLSON_CODES = ", ".join(
 COMORBIDITY_INDEX = f"""
 WITH present AS (
     SELECT DISTINCT {_KEY}, name, weight, yields_to
-    FROM ({WEEKS}) JOIN (SELECT *, upper(replace(trim(icd_10_code), '.', '')) AS code FROM diagnoses) USING (resident_id)
+    FROM ({WEEKS})
+    JOIN (SELECT *, upper(replace(trim(icd_10_code), '.', '')) AS code FROM diagnoses) USING (resident_id)
     JOIN (VALUES {_CHARLSON_CODES}) charlson(name, weight, yields_to, low, high)
       ON code >= low AND (code <= high OR starts_with(code, high))
     WHERE NOT strikeout AND {open_at_cutoff("onset_at", "resolved_at")}),

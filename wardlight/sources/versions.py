@@ -122,7 +122,7 @@ class KeyedTable:
     def _sifted(self, rows: DataFrame, keys: DataFrame, how: str, buckets: Buckets | None) -> DataFrame:
         """A semi or anti join on the key that leaves bucketed rows where they are.
 
-        Spark shuffles again unless it joins on exactly the bucket columns, so the rest of the key is looked up in a list.
+        Spark shuffles again unless it joins on exactly the bucket columns, so the rest of the key is found in a list.
         """
         by, keys = (buckets.columns, buckets.deal(keys.select(*self.key))) if buckets else (self.key, keys)
         tests = [f"{column} = _wanted_{column}" for column in by]
