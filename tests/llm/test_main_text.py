@@ -17,7 +17,7 @@ INSETS = f"<div class=ad-box>Buy</div><form>Join</form>{LINKS}<p hidden>x</p>"
 ADVERTS = "<ins class=adsbygoogle>Buy</ins><div aria-label=Advertisement>Buy</div><div data-ad-slot=3>Buy</div>"
 BOXES = "".join(f"<div class={name}>Box</div>" for name in ("adslot", "cookiebar", "leftsidebar", "relatedposts"))
 
-THREAD = "".join(f"<div><b>{name}</b><p>Well, yes, I do think so too, on the whole.</div>" for name in ("Ann", "Bo", "Cy"))
+THREAD = "".join(f"<div><b>{name}</b><p>Well, yes, I do think so too, in all.</div>" for name in ("Ann", "Bo", "Cy"))
 STRAY = "<div>Copyright 2025 by the site, its owners and friends</div>"
 WIDGET = "<div class='page-widget page-widget-{}'><div class=page-widget-container>{}</div></div>".format
 
@@ -26,8 +26,8 @@ LAYOUTS = {
     "post in a widget": f"<div class='widget Blog'><h3>Title</h3>{STORY}</div><div class='widget Me'>Hi</div>{STRAY}",
     "open for comments": f"<article class='post comments-open'><h2>Title</h2>{STORY}<div id=comments>{CHATTER}</div>",
     "hidden until loaded": f"<body style='visibility:hidden'><div>{TITLE}{PARTED('<p hidden>x</p>')}</div>",
-    "page builder": f"<main>{TITLE}<div class=builder-widget-container>{STORY}</div><div class=share>Share</div></main>",
-    "a widget per block": f"<div>{WIDGET('heading', TITLE)}{''.join(WIDGET('text', f'<p>{line}') for line in LINES)}</div>",
+    "page builder": f"<main>{TITLE}<div class=builder-widget-container>{STORY}</div><div class=share>Share</div>",
+    "a widget per block": "<div>" + WIDGET("heading", TITLE) + "".join(WIDGET("text", f"<p>{line}") for line in LINES),
     "split body": f"<div><div class=a><div>{TITLE}{PARTED('</div></div><div class=more-text><div>')}</div></div></div>",
     "lead and rest": f"<div><div class=a>{TITLE}{STORY.replace('</p>', '</p></div><div class=b><div>', 1)}</div>",
     "unnamed comments in main": f"<main>{TITLE}{STORY}<section>{THREAD}</section></main>",
@@ -71,7 +71,7 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("<![odd]><p>kept</p></b></div><!-- never closed <p>hidden</p>", "kept"),
         ("<script>s = '<!--'</script><p>kept</p>", "kept"),
         ("<div>" * 20_000 + "deep", "deep"),
-        ("<p>The <span class=share-price>price</span> <a class=related-link>rose</a><i class=ad>Buy</i>.", "The price rose."),
+        ("<p>A <span class=share-price>fee</span> <a class=related-link>rose</a><i class=ad>Buy</i>.", "A fee rose."),
         (f"<p title='&#{'7' * 5000};'>&#{'9' * 5000}; &#{'0' * 5000}65; &#x{'f' * 5000};", "\ufffd A \ufffd"),
         (f"<div id=comments>{CHATTER}</div>", ""),
     ],
@@ -119,9 +119,9 @@ def test_no_character_reference_raises(parts):
 
 
 @given(
-    st.lists(st.sampled_from(["", "page", "widget", "sidebar-right", "nav-open", "modal-root", "main-banner"]), max_size=4),
+    st.lists(st.sampled_from("page widget sidebar-right nav-open modal-root main-banner".split()), max_size=4),
     st.sampled_from(["article", "main", "div"]),
-    st.lists(st.sampled_from([f"<nav>{LINKS}</nav>", ADVERTS, BOXES, f"<div class=comments>{CHATTER}</div>"]), max_size=3),
+    st.lists(st.sampled_from([f"<nav>{LINKS}</nav>", ADVERTS, BOXES, f"<div class=comments>{CHATTER}</div>"])),
 )
 def test_an_article_comes_back_from_any_wrappers_and_furniture(wrappers, tag, furniture):
     page = f"<{tag}><h2>Title</h2>{PARTED(''.join(furniture))}</{tag}>"

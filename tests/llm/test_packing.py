@@ -77,7 +77,8 @@ def test_long_runs_get_the_tokens_of_the_plain_encoder(spark):
     tokenizer = Tokenizer.load()
     plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={})
     minified = json.dumps([{"id": number, "name": prose(1, number)} for number in range(2000)], separators=",:")
-    texts = [minified, "没有空格的句子，" * 3000, prose(5000, 0).replace(" ", "").replace(".", ""), "it's" + " \n" * 9000 + " x"]
+    texts = [minified, "没有空格的句子，" * 3000, prose(5000, 0).replace(" ", "").replace(".", "")]
+    texts.append("it's" + " \n" * 9000 + " x")
     rows = frame(spark, list(enumerate([*texts, " " * 3_000_000 + "x"])))
     *found, (_, blank) = sorted(rows.select("doc_id", tokenizer.ids(F.col("text"))).collect())
     assert [ids for _, ids in found] == list(map(plain.encode_ordinary, texts))

@@ -170,7 +170,7 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from at most `max_documents` texts, drawn evenly from the languages by a hash of their id.
 
-    Texts of any length are reduced to their n-gram weights where they lie, and of these at most `max_bytes` are fetched.
+    Texts of any length are reduced to their n-gram weights where they lie; at most `max_bytes` of these are fetched.
     A tag such as `pt-BR` is a language of its own in the family of its first part, in any case of letters.
     Rows with a null language or without a letter teach nothing, and repeated rows teach as often as they are drawn.
     Other columns are ignored, and an empty table gives a model of no language.

@@ -115,7 +115,7 @@ def _long_terms() -> dict[str, str]:
     texts = resources.files("wardlight.llm").joinpath("license_texts").iterdir()
     terms = dict(sorted((text.name.removesuffix(".txt"), text.read_text("utf-8")) for text in texts))
     conditions = terms["GPL-3.0"].partition("TERMS AND CONDITIONS")[2]
-    return terms | {"AGPL-3.0": re.sub(r"13\. Use with.*?(?=14\. Revised)", AFFERO_SECTION, conditions, flags=re.DOTALL)}
+    return terms | {"AGPL-3.0": re.sub(r"(?s)13\. Use with.*?(?=14\. Revised)", AFFERO_SECTION, conditions)}
 
 
 LONG_TERMS = _long_terms()

@@ -190,7 +190,7 @@ class MultiIndex:
     ) -> MultiIndex:
         """Index every row. The codebooks are fitted on at most `max_training_rows`, drawn by a hash of the id.
 
-        They are sized for about `entries_per_cell`. Smaller cells let a search skip more entries, but lengthen its walk.
+        They are sized for about `entries_per_cell`. Smaller cells let a search skip more, but lengthen its walk.
         """
         rows = _usable(vectors, id_column, vector_column)
         count, longest = rows.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
@@ -308,8 +308,8 @@ class MultiIndex:
         """
         spark, folder = self.entries.sparkSession, scratch_folder(self.entries.sparkSession)
         walked = self._walked(_usable(queries, id_column, vector_column), max(depth, k + 1))
-        in_order = ranked(walked, [], ["nearest", "id"])
-        blocks = stored(in_order.selectExpr("id", "vector", "reach", f"(position - 1) div {block_rows} AS block"), "block")
+        numbered = ranked(walked, [], ["nearest", "id"]).selectExpr("*", f"(position - 1) div {block_rows} AS block")
+        blocks = stored(numbered.select("id", "vector", "reach", "block"), partition="block")
 
         def answer(block: int) -> None:
             found = self._scanned(blocks.where(F.col("block") == block).toArrow(), k)

@@ -115,7 +115,7 @@ class Sentences:
 def _pooled(texts: Sequence[Sequence], rarity: dict[str, float]) -> list[tuple[list[str], list[list[str]]]]:
     """The spans and the distinct sentences of each group of near copies among some texts. No sentence is lost.
 
-    A text joins the first group whose founder it resembles by a Jaccard similarity that weighs spans by their rarity, so
+    A text joins the first group whose founder it resembles by a Jaccard similarity that weighs spans by rarity, so
     boilerplate that many texts share makes no copies. Such a founder has one of the text's rarest spans among its own.
     """
 
