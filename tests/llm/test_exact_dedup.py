@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.llm.corpora import cluttered, frame
+from tests.llm.corpora import DOCUMENTS, cluttered, frame
 from wardlight.llm.exact_dedup import drop_exact_copies, exact_copies
 
 TEXTS = ["a b", "a \t\r\n\x0b\x0cb", "a  b", " a b", "a b ", "A b", "a b", None, "", " ", "\n\n"]
@@ -41,3 +41,10 @@ def test_dropping_keeps_all_columns_one_of_repeated_rows_and_rows_without_an_id(
 
 def test_an_empty_table(spark):
     assert exact_copies(frame(spark, [])).isEmpty()
+
+
+def test_the_same_one_of_tied_rows_stays_in_any_order(spark):
+    rows = [(1, "a", None, source) for source in "pqrstu"]
+    orders = (frame(spark, some, DOCUMENTS).coalesce(1) for some in (rows, rows[::-1]))
+    (first,), (second,) = (drop_exact_copies(documents).collect() for documents in orders)
+    assert first == second

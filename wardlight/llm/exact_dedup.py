@@ -66,10 +66,21 @@ def exact_copies(
 
 
 def without_dropped(documents: DataFrame, decisions: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """The rows whose id is `kept` in one of its decisions or has none, with repeats of id and text taken once."""
-    dropped = decisions.groupBy(id_column).agg(*named(kept="bool_or(kept)")).where("NOT kept").select(id_column)
-    remaining = documents.join(dropped, id_column, "left_anti").dropDuplicates([id_column, text_column])
-    return remaining.select(*(f"`{name.replace('`', '``')}`" for name in documents.columns))
+    """The rows whose id is `kept` in one of its decisions or has none, with repeats of id and text taken once.
+
+    Where such repeats differ in other columns, a hash of the whole row picks one, so reruns agree. Only rows whose
+    id may be dropped or repeated are shuffled.
+    """
+    identifier = F.col(id_column)
+    verdicts = decisions.groupBy(identifier.alias("id")).agg(*named(kept="bool_or(kept)"))
+    repeated = documents.groupBy(identifier.alias("id")).count().where("count > 1").selectExpr("id", "true AS kept")
+    affected = stored(verdicts.where("NOT kept").union(repeated))
+    is_affected = might_contain(affected.select("id"), identifier)
+
+    keyed = documents.where(is_affected).select(identifier, F.sha2(F.col(text_column), 256), F.struct("*"))
+    once = keyed.toDF("id", "digest", "row").groupBy("id", "digest").agg(*named(row="min_by(row, md5(string(row)))"))
+    remaining = once.join(affected.where("NOT kept"), "id", "left_anti").select("row.*")
+    return documents.where(~is_affected).union(remaining)
 
 
 def drop_exact_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

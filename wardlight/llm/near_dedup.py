@@ -25,6 +25,7 @@ from xxhash import xxh3_128_digest
 
 from wardlight.functions.values import named
 from wardlight.llm.batches import map_rows, rows_of
+from wardlight.llm.bloom import might_contain
 from wardlight.llm.exact_dedup import without_dropped
 from wardlight.llm.linking import Similarity, connected_components, link_similar
 from wardlight.llm.prefix_filter import ENTRIES, separate_sets
@@ -103,7 +104,8 @@ def _parts(crowd: DataFrame, contents: DataFrame, tf_idf: TfIdf, threshold: floa
 
     if crowd.isEmpty():
         return crowd.limit(0).selectExpr("id", "id AS part", "0D AS centrality")
-    entries = stored(contents.join(crowd, "id", "left_semi")).mapInArrow(listed, ENTRIES)
+    fetched = contents.where(might_contain(crowd, F.col("id"))).join(crowd, "id", "left_semi")
+    entries = stored(fetched).mapInArrow(listed, ENTRIES)
     parts = crowd.join(separate_sets(entries, threshold - 2 * _ROUNDING), "id", "left")
     return stored(parts.selectExpr("id", "coalesce(part, id) AS part", "coalesce(centrality, 0D) AS centrality"))
 
@@ -173,7 +175,8 @@ def near_copies(
     exact = Similarity(
         lambda some: occurrences(*tf_idf(some)), lambda left, right: weighted_jaccard(left, right) >= least
     )
-    links = link_similar(members, contents.withColumnRenamed("content", "payload"), exact)
+    wanted = contents.where(might_contain(members.select("id"), F.col("id")))
+    links = link_similar(members, wanted.withColumnRenamed("content", "payload"), exact)
 
     followers = connected_components(links.select("id", "root").unionByName(copies.select("id", "root")))
     classes = followers.groupBy("root").agg(*named(size="count(*) + 1"))
