@@ -59,6 +59,7 @@ _READERS_HEADING = re.compile(
     r"|\d+ (?:comments?|replies|responses?|thoughts?)(?: (?:on|to) [\"“].*)?|leave a (?:comment|reply)",
     re.IGNORECASE,
 )
+_NAMING = ("class", "itemprop", "id")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -94,10 +95,10 @@ def _title(element: Element) -> str:
 
 def _labels(element: Element) -> dict[str, set[str]]:
     """The words of each of an element's classes, microdata properties and id, unless that only anchors a title."""
-    if not element.attributes:
+    if element.attributes.keys().isdisjoint(_NAMING):
         return {}
-    kind, item, anchor = (element.attributes.get(name) or "" for name in ("class", "itemprop", "id"))
-    anchored = _parts(_DESCRIPTIVE.sub("", anchor))
+    kind, item, anchor = (element.attributes.get(name) or "" for name in _NAMING)
+    anchored = _parts(_DESCRIPTIVE.sub("", anchor)) if anchor else set()
     if anchored & _FURNITURE and anchored == _parts(_title(element)):
         is_section = element.tag in HEADINGS or _has_child(element, ("p",))
         anchored -= _TOPICAL if is_section else set()
@@ -170,6 +171,7 @@ class _Page:
         self.elements = parse(html)
         self.root = self.elements[0]
         self.labels = {element: _labels(element) for element in self.elements}
+        self.names = {element: set().union(*labels.values()) for element, labels in self.labels.items()}
         self.has_child = cache(_has_child)
         self.skipped = {element for element in self.elements if _is_never_text(element)}
         for parent in {element.parent for element in self.elements if element.tag in _SUBHEADINGS}:
@@ -188,15 +190,12 @@ class _Page:
                 self.length[element.parent] += self.length[element]
                 self.linked[element.parent] += self.linked[element]
 
-    def _names(self, element: Element) -> set[str]:
-        return set().union(*self.labels[element].values())
-
     @cached_property
     def _framed(self) -> set[Element]:
         """The elements with a menu or a footer inside."""
         framed = set()
         for element in reversed(self.elements):
-            if element in framed or element.tag in _FRAME or self._names(element) & _FRAME:
+            if element in framed or element.tag in _FRAME or self.names[element] & _FRAME:
                 framed.add(element.parent)
         return framed
 
@@ -271,7 +270,7 @@ class _Page:
             doubts = self.doubts.get(element, {})
             nearest[element] = element if doubts else nearest[element.parent]
             self.trust[element] = min([self.trust[element.parent], *doubts.values()])
-            if element.parent in marked or _is_landmark(element) or self._names(element) & _CONTENT:
+            if element.parent in marked or _is_landmark(element) or self.names[element] & _CONTENT:
                 marked.add(element)
         prose, scores = defaultdict(Counter), Counter()
         snippets = {each for each in self.doubts if each.tag not in BLOCKS and not self.has_child(each, BLOCKS)}
@@ -309,7 +308,7 @@ class _Page:
         points = self.points[element] + self.own_points[element] * self.has_child(element, ("h1",))
         if _is_landmark(element):
             points += _CONTENT_BONUS
-        elif self._names(element) & _CONTENT:
+        elif self.names[element] & _CONTENT:
             points += min(_CONTENT_BONUS, 5 * points)
         return points * (1 - self.link_density(element))
 
@@ -351,7 +350,7 @@ class _Page:
         earned = self.own_points[self._core(sibling)] * (1 - self.link_density(sibling))
         is_strong = earned >= max(_SIBLING_SHARE * self.points[core], 2)
         is_alike = sibling.tag == best.tag and sibling.attributes.get("class") == best.attributes.get("class")
-        is_content = bool(self._names(sibling) & _CONTENT)
+        is_content = bool(self.names[sibling] & _CONTENT)
         if _is_landmark(best) or self.has_child(core, ("h1",)):
             goes_on = not (_is_landmark(best) or precedes) and (is_content or is_inner and earned >= _LEAST_PROSE)
             return is_strong and (is_alike or goes_on) and not self._is_teaser(sibling)
