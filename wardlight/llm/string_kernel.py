@@ -12,6 +12,7 @@ import numpy as np
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _OCCURRENCES_AT_ONCE = 200_000
 _PATTERN_BITS = np.uint64(16)
+_TRAILING_BITS = np.uint64(28)
 
 
 @dataclass(frozen=True)
@@ -61,11 +62,15 @@ def _summed(codes: np.ndarray, patterns: np.ndarray, weights: np.ndarray) -> tup
 
 
 def _places(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the keys are among the sorted known ones, and where. A bitmap rules out most without a search."""
-    bitmap = np.zeros(1 << 20, bool)
-    bitmap[known >> np.uint64(28)] = True
-    likely = np.flatnonzero(bitmap[(keys >> np.uint64(28)).view(np.int64)])
-    places = np.minimum(np.searchsorted(known, keys[likely]), len(known) - 1)
+    """Which of the keys are among the sorted known ones, and where. Their leading bits settle nearly all of them."""
+    slots, firsts = np.unique(known >> _TRAILING_BITS, return_index=True)
+    first_in_slot = np.full(1 << 20, -1, np.int32)
+    first_in_slot[slots] = firsts
+    places = first_in_slot[(keys >> _TRAILING_BITS).view(np.int64)]
+    likely = np.flatnonzero(places >= 0)
+    places = places[likely]
+    further = np.flatnonzero(known[places] < keys[likely])
+    places[further] = np.minimum(np.searchsorted(known, keys[likely[further]]), len(known) - 1)
     found = known[places] == keys[likely]
     return likely[found], places[found]
 

@@ -208,25 +208,33 @@ def fit_sentences(sentences: Sentences, settings: ToxicitySettings) -> KernelExp
 
 
 class WorstMargins:
-    """Finds the three worst margins of texts, within -1 and 1. The kernel is evaluated once for a recurring token."""
+    """Finds the three worst margins of texts, within -1 and 1. The kernel is evaluated once for a recurring token.
+
+    Most tokens are harmless, so only the margins above -1 are kept, in a table small enough to stay in the CPU's cache.
+    """
 
     def __init__(self, margins: KernelExpansion):
         self._margins = margins
-        self._known: dict[str, float] = {}
+        self._known: set[str] = set()
+        self._raised: dict[str, float] = {}
 
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
         """A row for each text: its margins, worst first, and a 1."""
-        known = self._known = self._known if len(self._known) < _CACHED_TOKENS else {}
-        tokenised = list(map(tokens_of, texts))
-        new = {token: spans_of(token) for token in set().union(*tokenised).difference(known)}
-        spans = list(set(chain.from_iterable(new.values())).difference(known))
-        known.update(zip(spans, self._margins(spans).clip(-1, 1).tolist(), strict=True))
-        known.update({token: max(map(known.__getitem__, own), default=-1.0) for token, own in new.items()})
+        if len(self._known) >= _CACHED_TOKENS:
+            self._known, self._raised = set(), {}
+        known, raised, tokenised = self._known, self._raised, list(map(tokens_of, texts))
+        new = {token: spans_of(token) for token in set().union(*tokenised) - known}
+        spans = list(set(chain.from_iterable(new.values())) - known)
+        margins = self._margins(spans).clip(-1, 1)
+        raised.update((spans[index], margins[index].item()) for index in np.flatnonzero(margins > -1).tolist())
+        tainted = (token for token, own in new.items() if not raised.keys().isdisjoint(own))
+        raised.update({token: max(raised.get(span, -1.0) for span in new[token]) for token in tainted})
+        known.update(spans, new)
 
         rows = np.ones((len(texts), len(_PENALTIES)))
         for row, tokens in zip(rows, tokenised, strict=True):
-            margins = np.fromiter(chain(map(known.__getitem__, tokens), -row[:-1]), float)
-            row[:-1] = np.sort(margins)[: -len(row) : -1]
+            found = [*map(raised.__getitem__, filter(raised.__contains__, tokens)), *[-1.0] * len(row)]
+            row[:-1] = np.sort(found)[: -len(row) : -1]
         return rows
 
 
