@@ -28,6 +28,7 @@ from wardlight.operators.metrics import evaluate
 from wardlight.operators.pricing import STAFF_ADVICE
 from wardlight.plans import monitoring, scoring, tasks, training, tuning
 from wardlight.plans.daily import run_daily
+from wardlight.plans.daily_state import DailyState
 from wardlight.plans.matrices import build_matrices
 from wardlight.plans.scoring import ScoringOptions
 from wardlight.queries.monitoring_sql import EVENT_RATE_DRIFT
@@ -297,6 +298,13 @@ def test_the_daily_run_repeats_itself_and_the_live_queue_agrees(spark, records,
     assert_same_rows(live.wait(), queued)
 
 
+def test_the_daily_run_scores_alike_from_its_state(spark, records, trained):
+    rows = run_daily(records, trained, "2025-02-01").collect()
+    DailyState(spark, trained.daily_state).start(records.before(at("12-01"), ["incidents"]), "2025-01-31")
+    arrived = Records(spark, frames={"incidents": records.raw("incidents").where("occurred_at >= '2024-12-01'")})
+    assert_same_rows(run_daily(records, trained, "2025-02-01", arrived=arrived), rows)
+
+
 def test_the_full_refresh_scores_with_new_production_models(spark, records, workspace):
     with pytest.raises(FileNotFoundError, match=PRODUCTION):
         run_daily(records, workspace, "2024-12-01", phase=PRODUCTION)
