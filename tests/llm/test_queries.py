@@ -2,7 +2,10 @@
 
 import hashlib
 import html
+import pickle
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter
 from statistics import mean
@@ -10,6 +13,7 @@ from statistics import mean
 import duckdb
 import numpy as np
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 from tests.compare import assert_same_rows
 from wardlight.llm import queries, queries_sql
@@ -43,8 +47,20 @@ LEADING_COLUMNS = {
 
 
 @pytest.fixture(scope="module")
-def frames(spark, sample_dir):
-    built = concurrently(spark, [lambda query=query: query(spark, sample_dir) for query in LEADING_COLUMNS])
+def sent() -> list[bytes]:
+    """The code that building the `frames` sends to executors."""
+    return []
+
+
+@pytest.fixture(scope="module")
+def frames(spark, sample_dir, sent):
+    def noting(serializer, code, dumps=CloudPickleSerializer.dumps) -> bytes:
+        sent.append(payload := dumps(serializer, code))
+        return payload
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(CloudPickleSerializer, "dumps", noting)
+        built = concurrently(spark, [lambda query=query: query(spark, sample_dir) for query in LEADING_COLUMNS])
     return dict(zip(LEADING_COLUMNS, built))
 
 
@@ -56,6 +72,12 @@ def sql(sample_dir):
     return lambda statement: connection.execute(statement).fetchall()
 
 
+def test_executors_do_not_need_the_library(frames, sent):
+    load = "import pickle, sys; sys.modules['wardlight'] = None; list(map(pickle.loads, pickle.load(sys.stdin.buffer)))"
+    assert len(sent) > len(frames)
+    subprocess.run([sys.executable, "-c", load], input=pickle.dumps(sent), check=True, timeout=120)
+
+
 def test_columns_and_types(frames):
     for query, columns in LEADING_COLUMNS.items():
         assert ", ".join(map(" ".join, frames[query].dtypes)).startswith(columns)

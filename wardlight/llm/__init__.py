@@ -1,7 +1,7 @@
 """Preparing text corpora for language-model training: extract, filter, deduplicate, mix, pack and archive.
 
 The code that runs inside tasks is sent along with them, so executors need this package's dependencies
-but not the package itself.
+but not the package itself. For that, no class that travels may refer to the rest of the library.
 """
 
 import sys

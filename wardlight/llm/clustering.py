@@ -153,7 +153,7 @@ class Centroids:
         partial = points.mapInArrow(summed, "cluster long, size long, totals array<decimal(38, 0)>")
         by_axis = partial.selectExpr("*", "posexplode(totals) AS (axis, total)").groupBy("cluster", "axis")
         # One row per centre and axis.
-        means = by_axis.agg(*named(mean="(sum(total) - pmod(sum(total), sum(size))) div sum(size)")).toArrow()
+        means = by_axis.agg(F.expr("(sum(total) - pmod(sum(total), sum(size))) div sum(size) AS mean")).toArrow()
         centres = self.centres.copy()
         centres[means["cluster"].to_numpy(), means["axis"].to_numpy()] = means["mean"].to_numpy()
         return replace(self, centres=centres)
