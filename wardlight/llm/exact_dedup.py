@@ -72,9 +72,9 @@ def without_dropped(documents: DataFrame, decisions: DataFrame, id_column: str,
     id may be dropped or repeated are shuffled.
     """
     identifier = F.col(id_column)
-    verdicts = decisions.groupBy(identifier.alias("id")).agg(*named(kept="bool_or(kept)"))
+    per_id = decisions.groupBy(identifier.alias("id")).agg(*named(kept="bool_or(kept)"))
     repeated = documents.groupBy(identifier.alias("id")).count().where("count > 1").selectExpr("id", "true AS kept")
-    affected = stored(verdicts.where("NOT kept").union(repeated))
+    affected = stored(per_id.where("NOT kept").union(repeated))
     is_affected = might_contain(affected.select("id"), identifier)
 
     keyed = documents.where(is_affected).select(identifier, F.sha2(F.col(text_column), 256), F.struct("*"))
