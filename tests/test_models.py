@@ -302,7 +302,8 @@ def test_the_daily_run_scores_alike_from_its_state(spark, records, trained):
     rows = run_daily(records, trained, "2025-02-01").collect()
     DailyState(spark, trained.daily_state).start(records.before(at("12-01"), ["incidents"]), "2025-01-31")
     arrived = Records(spark, frames={"incidents": records.raw("incidents").where("occurred_at >= '2024-12-01'")})
-    assert_same_rows(run_daily(records, trained, "2025-02-01", arrived=arrived), rows)
+    without_history = Records(spark, frames={"residents": records.residents})
+    assert_same_rows(run_daily(without_history, trained, "2025-02-01", arrived=arrived), rows)
 
 
 def test_the_full_refresh_scores_with_new_production_models(spark, records, workspace):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from wardlight.functions.times import ALWAYS
 from wardlight.operators.tallies import Evidence, Tally, tally_residents, tally_rows, tally_windows
-from wardlight.operators.windows import WINDOW_KEY, Span, WindowGrid
+from wardlight.operators.windows import WINDOW_KEY, Span, WindowGrid, before_start
 from wardlight.sources.records import Records
 from wardlight.sources.schemas import ENTERED_AT, TABLES
 
@@ -93,6 +93,13 @@ class Block:
 
         return replace(self, features=tuple(map(delayed, self.features)))
 
+    def as_snapshots(self) -> Block:
+        """Features that ignore time, counted for each window over what `Records.before` its start holds."""
+        table = TABLES[self.table]
+        span = before_start(table.time, table.undated_is_past)
+        dated = (replace(each, tally=each.tally and replace(each.tally, span=span)) for each in self.features)
+        return replace(self, features=tuple(dated))
+
 
 def features_of(blocks: Iterable[Block]) -> list[Feature]:
     return [feature for block in blocks for feature in block.features]

@@ -140,9 +140,14 @@ FEATURE_NAMES = tuple(names_of(_feature_blocks(HISTORY_END)))
 TABLES = tuple(tables_of(_feature_blocks(HISTORY_END)))
 
 
+def dataset_blocks(end: datetime = HISTORY_END) -> tuple[Block, ...]:
+    """The label and the features, with age and stay running to `end`."""
+    return (EVER_ALTERCATION, *_feature_blocks(end))
+
+
 def lifetime_dataset(records: Records, end: datetime = HISTORY_END) -> DataFrame:
     """One row per resident with the label and features of all their records; age and stay run to `end`."""
-    return resident_features(records, (EVER_ALTERCATION, *_feature_blocks(end)), RESIDENT_COLUMNS)
+    return resident_features(records, dataset_blocks(end), RESIDENT_COLUMNS)
 
 
 def dataset_as_of(records: Records, cutoff: datetime) -> DataFrame:

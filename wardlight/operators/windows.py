@@ -70,6 +70,11 @@ def ever(time: str) -> Span:
     return Span(time)
 
 
+def before_start(time: str, undated_is_past: bool = False) -> Span:
+    """Strictly before the window's start, however long ago: what a snapshot of that moment holds."""
+    return Span(time, start_shift=1, outcome=True, undated_is_past=undated_is_past)
+
+
 def last_days(days: int, time: str, closed: bool = False, known_at: tuple[str, ...] = ()) -> Span:
     """In (cutoff - days, cutoff], or with `closed` in [cutoff - days, cutoff]."""
     return Span(time, time, end_shift=days * DAY + int(closed), known_at=known_at)

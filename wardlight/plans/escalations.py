@@ -10,7 +10,7 @@ from wardlight.features.matrices import weekly
 from wardlight.functions.times import Period
 from wardlight.functions.values import literal
 from wardlight.models.store import ModelStore
-from wardlight.plans.scoring import ScoringOptions, altercation_propensities
+from wardlight.plans.scoring import Past, ScoringOptions, altercation_propensities
 from wardlight.sources.records import Records
 from wardlight.sources.scratch import checkpoint
 from wardlight.sources.tables import write_table
@@ -32,7 +32,8 @@ def alert_escalations(
     """
     records.check((*residents.TABLES, *escalation.TABLES))
     history, cutoff = Period(options.history_start, options.history_end), options.holdout_start
-    propensities = altercation_propensities(records, ModelStore(records.spark, workspace.models), cutoff, options)
+    store = ModelStore(records.spark, workspace.models)
+    propensities = altercation_propensities(Past(records), store, cutoff, options)
     share = propensities.selectExpr(f"avg({residents.TARGET})").first()[0]
     grid = weekly(history.start, history.end).grid(records).starting_from(cutoff)
     triggers = escalation.escalation_triggers(records.within(history, ["vitals"]), grid, thresholds)

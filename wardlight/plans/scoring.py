@@ -81,6 +81,25 @@ def altercation_base_rate(records: Records, cutoff: datetime, start: datetime =
     return pricing.base_rate(weeks, label.name)
 
 
+@dataclass(frozen=True)
+class Past:
+    """What scoring needs of the residents' records beside the model features, read from a whole delivery."""
+
+    records: Records
+
+    def check(self) -> None:
+        self.records.check((*residents.TABLES, *rules.TABLES))
+
+    def rule_flags(self, grid: WindowGrid) -> DataFrame:
+        return rules.window_rules(self.records, grid)
+
+    def lifetimes(self, cutoff: datetime) -> DataFrame:
+        return residents.dataset_as_of(self.records, cutoff)
+
+    def base_rate(self, cutoff: datetime, start: datetime) -> DataFrame:
+        return altercation_base_rate(self.records, cutoff, start)
+
+
 def ensure_matrices(
     records: Records, workspace: Workspace, targets: Sequence[str], options: ScoringOptions = ScoringOptions()
 ) -> None:
@@ -131,15 +150,13 @@ def load_model(store: ModelStore, target: str, scored_from: datetime, options: S
     return store.load(target, options.phase)
 
 
-def altercation_propensities(
-    records: Records, store: ModelStore, cutoff: datetime, options: ScoringOptions
-) -> DataFrame:
+def altercation_propensities(past: Past, store: ModelStore, cutoff: datetime, options: ScoringOptions) -> DataFrame:
     """Every resident's altercation `propensity` and label, from their records before the cutoff.
 
     The final model has seen whole lifetimes, scored period included. In its place a model is fitted as of the
     cutoff, and saved under that date so that a rerun scores alike.
     """
-    dataset = checkpoint(residents.dataset_as_of(records, cutoff))
+    dataset = checkpoint(past.lifetimes(cutoff))
     if options.phase == PRODUCTION and store.has(residents.TARGET, PRODUCTION):
         model = load_model(store, residents.TARGET, cutoff, options).uncalibrated()
     else:
@@ -161,17 +178,17 @@ class Scorer:
     options: ScoringOptions
 
     @classmethod
-    def load(cls, records: Records, workspace: Workspace, cutoff: datetime, options: ScoringOptions) -> Scorer:
+    def load(cls, past: Past, workspace: Workspace, cutoff: datetime, options: ScoringOptions) -> Scorer:
         """The newest models of the chosen phase, for windows that start at or after the cutoff."""
-        spark = records.spark
-        records.check((*residents.TABLES, *rules.TABLES))
-        ensure_window_models(records, workspace, cutoff, options)
+        spark = past.records.spark
+        past.check()
+        ensure_window_models(past.records, workspace, cutoff, options)
         store = ModelStore(spark, workspace.models)
         propensities, rate, precisions, *models = concurrently(
             spark,
             [
-                partial(altercation_propensities, records, store, cutoff, options),
-                lambda: altercation_base_rate(records, cutoff, options.history_start).first().base_rate,
+                partial(altercation_propensities, past, store, cutoff, options),
+                lambda: past.base_rate(cutoff, options.history_start).first().base_rate,
                 partial(load_precisions, spark, workspace.rule_validation),
                 *(partial(load_model, store, target, cutoff, options) for target in TARGET_OF.values()),
             ],
@@ -213,8 +230,13 @@ def score_features(
     output: str,
     top_output: str,
     options: ScoringOptions = ScoringOptions(),
+    past: Past | None = None,
 ) -> DataFrame:
-    """Score a stored feature table; store the scores, highest cost first, and a CSV of the highest."""
+    """Score a stored feature table; store the scores, highest cost first, and a CSV of the highest.
+
+    Rule flags and altercation risks come from the records, unless another `past` is given.
+    """
+    past = past or Past(records)
     require_columns(features, (*WINDOW_COLUMNS, *weekly().feature_names), "features")
     earliest, latest = features.selectExpr("min(window_start)", "max(window_start)").first()
     if earliest is None:
@@ -223,8 +245,8 @@ def score_features(
     scorer, flags = concurrently(
         records.spark,
         [
-            partial(Scorer.load, records, workspace, midnight(earliest), options),
-            lambda: checkpoint(rules.window_rules(records, grid)),
+            partial(Scorer.load, past, workspace, midnight(earliest), options),
+            lambda: checkpoint(past.rule_flags(grid)),
         ],
     )
     predicted = checkpoint(scorer.predict(features).join(flags, list(WINDOW_KEY), "left"))

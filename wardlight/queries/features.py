@@ -192,7 +192,7 @@ def scoring_features_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_state_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the history's last three daily runs, each from the state before it and one day's entries."""
     workspace, first = Workspace.scratch(spark), HISTORY_END - timedelta(days=2)
-    daily, records = DailyState(spark, workspace.daily_state), Records(spark, data_dir)
+    daily, records = DailyState(spark, workspace.daily_state, SCORING_BLOCKS), Records(spark, data_dir)
     return pack(replay_daily_runs(daily, records, first, HISTORY_END, workspace.scoring_features), SCORING_BLOCKS)
 
 

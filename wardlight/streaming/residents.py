@@ -16,7 +16,7 @@ from wardlight.operators.frames import union_all
 from wardlight.operators.tallies import merge_tally_rows, tally_rows
 from wardlight.operators.windows import WINDOW_COLUMNS, WindowGrid
 from wardlight.plans.queues import export_queue, queue_candidates
-from wardlight.plans.scoring import Scorer, ScoringOptions
+from wardlight.plans.scoring import Past, Scorer, ScoringOptions
 from wardlight.sources import files
 from wardlight.sources.records import Records
 from wardlight.sources.tables import DatedTable, empty_frame, read_csv, read_or_empty, write_table
@@ -153,7 +153,7 @@ def maintain_model_queue(
 
     The lifetime altercation propensities come from `records` and stay as they are during the day.
     """
-    scorer = Scorer.load(records, workspace, parse_day(as_of), options)
+    scorer = Scorer.load(Past(records), workspace, parse_day(as_of), options)
 
     def score(features: DataFrame) -> DataFrame:
         probabilities = (f"{event}_probability" for event in scorer.models)
