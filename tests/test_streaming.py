@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameReader
 
 from tests.compare import assert_same_rows
-from tests.deliveries import DAY, at, incident, odd_tables, write_rows
+from tests.deliveries import DAY, TICK, at, incident, odd_tables, write_rows
 from tests.settings import overriding
 from wardlight.domain import HISTORY_END
 from wardlight.features import history, ledger, rules
@@ -166,7 +166,7 @@ def remaining(records, tmp_path) -> Records:
 
     The tables number their rows alike, so each withdrawn id is also that of rows which stay.
     """
-    draw, names = random.Random(2), [*RULE_FEEDS, "hospital_transfers"]
+    draw, names = random.Random(2), [*RULE_FEEDS, "hospital_transfers", "vitals"]
     gone = {
         name: [key for key, row in enumerate(odd_tables()[name]) if row["resident_id"] == "r0" or draw.random() < 1 / 3]
         for name in names
@@ -199,6 +199,52 @@ def test_withdrawn_rows_leave_no_trace_in_flags_costs_and_queue(spark, records,
     assert {row[0] for row in expected if row.queued} != {row[0] for row in rebuilt(records) if row.queued}
 
 
+def test_withdrawn_readings_leave_no_trace_in_the_statistics(records, remaining, workspace, run_with_crash, at_scale):
+    grid = weekly().grid(records)
+    stored = run_with_crash(lambda feed: maintain_vital_stats(grid, feed, workspace.root, withdrawals=True), ["vitals"])
+    assert 0 < stored.count() < long_vital_stats(grid, records.valid("vitals")).count()
+    assert_same_rows(stored, long_vital_stats(grid, remaining.valid("vitals")))
+
+
+def test_a_withdrawn_extreme_stays_out_when_it_is_sent_again(deliver, workspace, tmp_path):
+    grid = weekly().grid(deliver(residents=[{"admission_date": at("01-20"), "discharge_date": at("01-27")}]))
+    slip = {"vital_id": "slip", "vital_type": "Pulse", "value": 720.0, "measured_at": at("01-19")}
+    oldest = {"vital_id": "oldest", "vital_type": "Pulse", "value": 72.0, "measured_at": at("01-05") + TICK}
+    feed = tmp_path / "feed"
+
+    def maxima() -> dict[int, float]:
+        stats = maintain_vital_stats(grid, Feed(str(feed)), workspace.root, withdrawals=True).wait()
+        return dict(stats.select("lookback_days", "value_max").collect())
+
+    write_rows(feed / "vitals.parquet" / "first.parquet", "vitals", [slip, oldest])
+    assert maxima() == {3: 720, 7: 720, 14: 720}
+    withdraw(feed, 0, [("vitals", "slip"), ("incidents", "oldest")])
+    assert maxima() == {14: 72}
+    write_rows(feed / "vitals.parquet" / "again.parquet", "vitals", [slip, slip | {"vital_id": "new", "value": 70.0}])
+    assert maxima() == {3: 70, 7: 70, 14: 72}
+
+
+def test_withdrawn_readings_are_not_among_those_landed(spark, remaining, workspace, run_with_crash):
+    landed = run_with_crash(lambda feed: ingest_vitals(spark, feed, workspace.root, withdrawals=True), ["vitals"])
+    usable = remaining.valid("vitals").dropna(subset=["resident_id", "measured_at"])
+    assert_same_rows(landed.drop("measured_date"), usable.drop("strikeout").dropDuplicates(["vital_id"]))
+
+
+def test_withdrawn_events_are_credited_to_no_alert(records, remaining, workspace, run_with_crash):
+    weeks = weekly().grid(records).windows()
+    alerts, period = weeks.selectExpr("*", "'all' AS policy", "1D AS composite_expected_cost"), ScoredPeriod.of(weeks)
+
+    def rebuilt(known):
+        return capture(alerts, period.events(ledger.build_ledger(known)), 0.2)
+
+    def job(feed):
+        return track_captures(alerts, period, feed, workspace.root, withdrawals=True)
+
+    stored = run_with_crash(job, ledger.TABLES)
+    assert 0 < stored.count() < rebuilt(records).count()
+    assert_same_rows(stored, rebuilt(remaining))
+
+
 def test_a_label_falls_only_when_both_of_two_entries_are_withdrawn(deliver, workspace, tmp_path):
     matrix, feed, falls = weekly(), tmp_path / "feed", []
     grid = matrix.grid(deliver(residents=[{"admission_date": at("01-01"), "discharge_date": at("01-08")}]))

@@ -76,7 +76,7 @@ _OPTIONS = {
     "--feature-store": {"help": "the label-free feature store, if it is not in the workspace"},
     "--as-entered": {**_SWITCH, "help": "leave out records entered after a window's cutoff"},
     "--arrived": {"required": True, "help": "folder of the rows that are new since the last run"},
-    "--new-rows": {"help": "folder of the rows entered since the day before; features then come from the daily state"},
+    "--new-rows": {"help": "folder of the rows entered since the day before; the daily state stands in for all others"},
     "--withdrawn": {"help": "folder of earlier rows that have been struck out or changed, as they were entered"},
     "--replace": {**_SWITCH, "help": "also recompute dates that are complete"},
     "--targets": {"nargs": "+", "choices": ALL_TARGETS},
@@ -265,7 +265,7 @@ def _update_features(run: Run) -> None:
     args, daily = run.args, DailyState(run.spark, run.workspace.daily_state)
     arrived = run.rows_in(args.arrived).with_residents_of(run.records)
     output = args.output or run.workspace.scoring_features
-    update_scoring_features(daily, arrived, args.as_of, output, run.rows_in(args.withdrawn))
+    update_scoring_features(daily, arrived, args.as_of, output, run.rows_in(args.withdrawn), run.records)
 
 
 @_job("validate-rules", "--end")
@@ -386,17 +386,18 @@ def _pilot(run: Run) -> None:
     monitoring.report_pilot(run.records, scores, run.args.deployed, output)
 
 
-@_job("stream-vitals", *_FEED)
+@_job("stream-vitals", *_FEED, "--withdrawals")
 def _stream_vitals(run: Run) -> None:
     """Land the vitals feed in a clean table."""
-    ingest_vitals(run.spark, run.feed, run.workspace.path("live", "vitals")).wait()
+    ingest_vitals(run.spark, run.feed, run.workspace.path("live", "vitals"), run.args.withdrawals).wait()
 
 
-@_job("stream-vital-stats", *_FEED, "--start", "--end")
+@_job("stream-vital-stats", *_FEED, "--withdrawals", "--start", "--end")
 def _stream_vital_stats(run: Run) -> None:
     """Keep the weekly windows' rolling vitals statistics current."""
     grid = matrices.weekly(run.args.start, run.args.end).grid(run.records)
-    maintain_vital_stats(grid, run.feed, run.workspace.path("live", "vital_stats"), run.args.start).wait()
+    output = run.workspace.path("live", "vital_stats")
+    maintain_vital_stats(grid, run.feed, output, run.args.start, run.args.withdrawals).wait()
 
 
 @_job("stream-labels", *_FEED, "--withdrawals", "--start", "--end")
@@ -414,12 +415,13 @@ def _stream_rules(run: Run) -> None:
     maintain_rule_flags(run.records, run.feed, run.args.as_of, output, run.args.withdrawals).wait()
 
 
-@_job("stream-captures", *_FEED, "--scores", "--capacity-rate")
+@_job("stream-captures", *_FEED, "--withdrawals", "--scores", "--capacity-rate")
 def _stream_captures(run: Run) -> None:
     """Track which reported events a capacity policy's alerts had preceded."""
     scores = read_table(run.spark, run.args.scores or run.workspace.holdout_scores)
     alerts = checkpoint(select_alerts(scores.selectExpr(*ALERT_COLUMNS), [capacity_policy(run.args.capacity_rate)]))
-    track_captures(alerts, ScoredPeriod.of(scores), run.feed, run.workspace.path("live", "captured_events")).wait()
+    output = run.workspace.path("live", "captured_events")
+    track_captures(alerts, ScoredPeriod.of(scores), run.feed, output, withdrawals=run.args.withdrawals).wait()
 
 
 @_job("stream-queue", *_FEED, "--tables", "--withdrawals", *_QUEUE, *_SCORING)

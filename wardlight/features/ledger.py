@@ -15,6 +15,7 @@ from wardlight.sources.schemas import UNPLANNED
 TABLES = ("incidents", "hospital_transfers")
 # An incident and a transfer can have the same id.
 EVENT_KEY = ("event_id", "event_type")
+TABLE_OF_EVENT = "if(event_type = 'rth', 'hospital_transfers', 'incidents')"
 
 
 def build_ledger(records: Records, start: datetime | None = None, end: datetime | None = None) -> DataFrame:

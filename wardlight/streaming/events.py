@@ -21,6 +21,7 @@ from wardlight.sources.tables import append_new, read_or_empty
 from wardlight.sources.versions import KeyedTable
 from wardlight.streaming.feed import Feed, LiveTable, record_of
 from wardlight.streaming.totals import NO_BATCH, add_batch, without_bookkeeping
+from wardlight.streaming.withdrawals import Tombstones
 
 
 def maintain_labels(
@@ -60,15 +61,28 @@ def maintain_labels(
 
 
 def track_captures(
-    alerts: DataFrame, period: ScoredPeriod, feed: Feed, output: str, assumptions: Assumptions = Assumptions()
+    alerts: DataFrame,
+    period: ScoredPeriod,
+    feed: Feed,
+    output: str,
+    assumptions: Assumptions = Assumptions(),
+    withdrawals: bool = False,
 ) -> LiveTable:
-    """Add each reported event of the period that one of the stored alerts preceded to `<output>/captures`, once."""
+    """Add each reported event of the period that one of the stored alerts preceded to `<output>/captures`, once.
+
+    With `withdrawals`, the result leaves out the captures of struck-out events, so they are credited to no alert.
+    """
     spark = alerts.sparkSession
-    path = files.join(output, "captures")
+    path, tombstones = files.join(output, "captures"), Tombstones(spark, output)
     events = period.events(ledger.build_ledger(feed.streaming(Records(spark), ledger.TABLES)))
     schema = capture(alerts, events, assumptions.effectiveness).schema
 
     def add(batch: DataFrame, _: int) -> None:
-        append_new(capture(alerts, batch, assumptions.effectiveness), path, ["policy", *ledger.EVENT_KEY])
+        reported = tombstones.note(batch)[0] if withdrawals else batch
+        append_new(capture(alerts, reported, assumptions.effectiveness), path, ["policy", *ledger.EVENT_KEY])
+
+    def captures() -> DataFrame:
+        return tombstones.standing(read_or_empty(spark, path, schema), ledger.TABLE_OF_EVENT, "event_id")
 
-    return LiveTable(feed.start(events, add, output), lambda: read_or_empty(spark, path, schema))
+    stream = feed.beside_withdrawals(events, ledger.TABLES) if withdrawals else events
+    return LiveTable(feed.start(stream, add, output), captures)

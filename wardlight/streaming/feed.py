@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlight.functions.values import literal
+from wardlight.functions.values import is_in, literal
 from wardlight.sources import files
 from wardlight.sources.records import Records
 from wardlight.sources.schemas import TABLES
@@ -48,11 +48,19 @@ class Feed:
         Both sides stay in the stream's state, so a withdrawal may come before or after its row and any number of
         times. That state holds only the rows that count for the job, and the withdrawn ids.
         """
-        files.make_folder(counts.sparkSession, self._path(WITHDRAWALS))
-        withdrawn = self._stream(counts.sparkSession, WITHDRAWALS, WITHDRAWAL_SCHEMA).selectExpr("struct(*) AS _record")
+        withdrawn = self._withdrawals(counts.sparkSession).selectExpr("struct(*) AS _record")
         taken_back = counts.join(withdrawn.dropDuplicates(), "_record").withColumn("_records", -F.col("_records"))
         return counts.unionByName(taken_back)
 
+    def beside_withdrawals(self, rows: DataFrame, tables: Iterable[str]) -> DataFrame:
+        """A stream of rows and, in rows of their own, what is `_withdrawn` from some tables. It keeps no state."""
+        own = self._withdrawals(rows.sparkSession).where(f"{is_in('table_name', tables)} AND record_id IS NOT NULL")
+        return rows.unionByName(own.selectExpr("struct(*) AS _withdrawn"), allowMissingColumns=True)
+
+    def _withdrawals(self, spark: SparkSession) -> DataFrame:
+        files.make_folder(spark, self._path(WITHDRAWALS))
+        return self._stream(spark, WITHDRAWALS, WITHDRAWAL_SCHEMA)
+
     def _path(self, table: str) -> str:
         return files.join(self.folder, f"{table}.parquet")
 

@@ -7,28 +7,35 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.features.vitals import LONG_KEY, long_columns, long_vital_moments
-from wardlight.functions.times import month_of, within
-from wardlight.functions.values import is_in
+from wardlight.features.vitals import LONG_KEY, LOOKBACKS, long_columns, long_vital_moments
+from wardlight.functions.times import DAY, month_of, to_micros, within
+from wardlight.functions.values import floor_div, is_in
+from wardlight.operators.frames import union_all
 from wardlight.operators.moments import merged, statistics_of
 from wardlight.operators.windows import WindowGrid
 from wardlight.session import concurrently
 from wardlight.sources import files
 from wardlight.sources.records import Records
-from wardlight.sources.tables import append_new, empty_frame, read_or_empty
+from wardlight.sources.scratch import stored
+from wardlight.sources.tables import append_new, empty_frame, read_or_empty, write_table
 from wardlight.sources.versions import KeyedTable
 from wardlight.streaming.feed import Feed, LiveTable
 from wardlight.streaming.totals import NO_BATCH, add_batch, without_bookkeeping
+from wardlight.streaming.withdrawals import Tombstones
 
 _USABLE = "resident_id IS NOT NULL AND measured_at IS NOT NULL"
+_RECORD = "'vitals'", "vital_id"
+_SERIES_DAY = ["resident_id", "vital_type", "_day"]
 
 
-def ingest_vitals(spark: SparkSession, feed: Feed, output: str) -> LiveTable:
+def ingest_vitals(spark: SparkSession, feed: Feed, output: str, withdrawals: bool = False) -> LiveTable:
     """Store each valid reading once in `<output>/readings`; those without resident or time go to `rejects`.
 
     A reading can be sent again at any time, so the stored table, not stream state, remembers what has
     been seen. A copy has the date of its original, so only the batch's own dates are searched.
+    With `withdrawals`, the result leaves out struck-out readings; the folders keep all that was sent.
     """
+    tombstones = Tombstones(spark, output)
     readings, rejects = files.join(output, "readings"), files.join(output, "rejects")
     vitals = feed.streaming(Records(spark), ["vitals"]).valid("vitals")
     stream = vitals.selectExpr(
@@ -48,31 +55,75 @@ def ingest_vitals(spark: SparkSession, feed: Feed, output: str) -> LiveTable:
         append_new(batch.where(f"NOT ({_USABLE})").drop("measured_month"), rejects, ["vital_id"])
 
     def land(batch: DataFrame, _: int) -> None:
-        concurrently(spark, [partial(land_readings, batch), partial(land_rejects, batch)])
+        sent = tombstones.note(batch)[0] if withdrawals else batch
+        concurrently(spark, [partial(land_readings, sent), partial(land_rejects, sent)])
 
-    def stored() -> DataFrame:
-        return read_or_empty(spark, readings, stream.schema).drop("measured_month")
+    def landed() -> DataFrame:
+        return tombstones.standing(read_or_empty(spark, readings, stream.schema).drop("measured_month"), *_RECORD)
 
-    return LiveTable(feed.start(stream, land, output), stored)
+    source = feed.beside_withdrawals(stream, ["vitals"]) if withdrawals else stream
+    return LiveTable(feed.start(source, land, output), landed)
 
 
-def maintain_vital_stats(grid: WindowGrid, feed: Feed, output: str, since: datetime | None = None) -> LiveTable:
+def _moments(grid: WindowGrid, readings: DataFrame, restated: bool = False) -> DataFrame:
+    narrow = readings.select("resident_id", "vital_type", "value", "measured_at")
+    return long_vital_moments(grid.expecting(narrow), narrow).selectExpr("*", f"{restated} AS restated")
+
+
+def _moments_after_withdrawals(grid: WindowGrid, batch: DataFrame, number: int, output: str) -> DataFrame:
+    """A batch's moments, with those of the lookbacks that lose a reading `restated` from all readings that stand.
+
+    A minimum or maximum cannot be subtracted, so every batch leaves its readings in a journal. Of these, only the same
+    resident's and type's within a lookback of a withdrawn one are fetched, by day, which splits a busy resident.
+    """
+    spark, folder, reach = batch.sparkSession, files.join(output, "_journal"), max(LOOKBACKS)
+    tombstones = Tombstones(spark, output)
+    sent, withdrawn = tombstones.note(batch)
+    dated = sent.where(_USABLE).selectExpr("*", f"{floor_div(to_micros('measured_at'), DAY)} AS _day")
+    added = _moments(grid, tombstones.standing(write_table(dated, files.join(folder, f"batch={number}")), *_RECORD))
+    if withdrawn.isEmpty():
+        return added
+
+    journal = read_or_empty(spark, folder, dated.schema)
+    struck = stored(journal.join(withdrawn.selectExpr("record_id AS vital_id"), "vital_id", "left_semi"))
+    first, last = struck.selectExpr(f"min(_day) - {reach}", f"max(_day) + {reach}").first()
+    if first is None:
+        return added
+    around = f"explode(sequence(_day - {reach}, _day + {reach})) AS _day"
+    days = struck.select(_SERIES_DAY).distinct().selectExpr("resident_id", "vital_type", around)
+    near = journal.where(f"_day BETWEEN {first} AND {last}").join(days, _SERIES_DAY, "left_semi")
+    remaining, key = _moments(grid, stored(tombstones.standing(near, *_RECORD))).drop("restated"), list(LONG_KEY)
+    lost = stored(_moments(grid, struck, restated=True).drop("moments"))
+    return union_all([added.join(lost, key, "left_anti"), lost.join(remaining, key, "left")])
+
+
+def maintain_vital_stats(
+    grid: WindowGrid, feed: Feed, output: str, since: datetime | None = None, withdrawals: bool = False
+) -> LiveTable:
     """Keep every window's rolling statistics current, however late a reading taken from `since` on comes.
 
     Each batch is reduced to moments per window, vital type and lookback, which are merged with those stored beside
     the statistics. So nothing grows with the readings, and a batch writes only what it changed. The busiest residents
     are counted anew in every batch, so a monitor that starts sending is spread over tasks at once.
+
+    With `withdrawals`, a struck-out reading leaves no trace, and a lookback that loses its last has no row. That costs
+    a narrow copy of the readings, whose ids are scanned by each batch that withdraws any.
     """
     spark = grid.runs.sparkSession
     readings = feed.streaming(Records(spark), ["vitals"]).valid("vitals").where(within("measured_at", since, None))
-    readings = readings.select("resident_id", "vital_type", "value", "measured_at")
+    readings = readings.select("vital_id", "resident_id", "vital_type", "value", "measured_at")
     statistics = long_columns(statistics_of("_moments"))
     blank = long_vital_moments(grid, empty_frame(spark, readings.schema))
     layout = blank.selectExpr(*LONG_KEY, "moments AS _moments", *statistics, NO_BATCH)
     table = KeyedTable(spark, output, LONG_KEY, layout.schema)
 
     def absorb(batch: DataFrame, number: int) -> None:
-        news = long_vital_moments(grid.expecting(batch), batch)
-        add_batch(table, news, number, [f"{merged('_old._moments', 'moments')} AS _moments", *statistics])
+        news = _moments_after_withdrawals(grid, batch, number, output) if withdrawals else _moments(grid, batch)
+        total = f"if(restated, moments, {merged('_old._moments', 'moments')}) AS _moments"
+        add_batch(table, news, number, [total, *statistics])
+
+    def current() -> DataFrame:
+        return without_bookkeeping(table.read().where("value_count IS NOT NULL"))
 
-    return LiveTable(feed.start(readings, absorb, output), lambda: without_bookkeeping(table.read()))
+    stream = feed.beside_withdrawals(readings, ["vitals"]) if withdrawals else readings.drop("vital_id")
+    return LiveTable(feed.start(stream, absorb, output), current)
