@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_same_rows
 from tests.llm.corpora import cluttered, frame, prose
-from wardlight.llm.decontamination import Overlap, decontaminate, find_contamination
+from wardlight.llm.decontamination import Overlap, decontaminate, find_contamination, match_benchmark
 
 ITEMS = "item_id long, text string"
 QUESTION = "Which of the 7 lamps in the old mill burns longest on a winter night, and why?"
@@ -100,3 +100,19 @@ def test_passages_are_cut_out_and_documents_made_of_them_are_dropped(spark):
 def test_impossible_settings_are_refused(settings):
     with pytest.raises(ValueError):
         Overlap(**settings)
+
+
+def test_each_item_is_told_how_far_it_has_leaked(spark):
+    items = [("whole", "a b c d"), ("split", "p q r s"), ("clean", "x y z"), ("blank", None), (None, "c d")]
+    texts = [(5, "a b c d, a b c"), (4, "A b c"), (None, "p q r"), (9, "q r s"), (8, "p q r"), (8, "p q r"), (1, None)]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    assert set(match_benchmark(documents, benchmark, Overlap(window_words=3)).by_item().collect()) == {
+        ("whole", 2, 2, 2, 5, 1.0),
+        ("split", 2, 2, 3, 8, 0.5),
+        ("clean", 1, 0, 0, None, 0.0),
+        ("blank", 0, 0, 0, None, 0.0),
+        (None, 1, 1, 1, 5, 1.0),
+    }
+    unseen = match_benchmark(documents.limit(0), benchmark).by_item().collect()
+    assert [row.n_leaked for row in unseen] == [0] * len(items)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.llm import queries
-from wardlight.llm.decontamination import decontaminate
+from wardlight.llm.decontamination import decontaminate, match_benchmark
 from wardlight.llm.fill_in_middle import fill_in_middle
 from wardlight.llm.warc import write_archive
 from wardlight.session import get_session
@@ -20,6 +20,12 @@ def _clean_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontaminate(*(queries.read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
 
 
+def _leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, how many of its ten-word windows the documents hold, and which holds most."""
+    tables = (queries.read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return match_benchmark(*tables).by_item()
+
+
 def _infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document rearranged for fill-in-the-middle training."""
     return fill_in_middle(queries.read_corpus_table(spark, data_dir, "documents"), queries.INFILLING)
@@ -37,6 +43,7 @@ JOBS = {
     "pack": queries.training_batches,
     "contamination": queries.benchmark_contamination,
     "decontaminate": _clean_documents,
+    "leaked-items": _leaked_items,
     "clusters": queries.embedding_clusters,
     "infill": _infilled_documents,
 }

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.values import literal, named
 from wardlight.llm.bloom import might_contain
-from wardlight.operators.frames import union_all
+from wardlight.operators.frames import side_by_side, union_all
 from wardlight.operators.joins import hot_keys, join_salted
 from wardlight.sources.scratch import stored
 
@@ -117,8 +117,73 @@ def _occurrences(anchors: DataFrame, prefixes: DataFrame, frequencies: DataFrame
     )
 
 
-def _findings(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
-    """One row per `_DOCUMENT` of some tokenised texts, with what it shares with the tokenised items."""
+@dataclass(frozen=True, eq=False)
+class Matches:
+    """The stored outcome of `match_benchmark`. Its reports by document and by item read the corpus no more."""
+
+    sizes: DataFrame
+    occurrences: DataFrame
+    items: DataFrame
+    item_windows: DataFrame
+
+    def _credited(self) -> DataFrame:
+        hot = hot_keys(self.occurrences.groupBy("wording").count(), "wording", "count")
+        return join_salted(self.occurrences, self.item_windows, "wording", "struct(id, form)", hot)
+
+    def by_document(self) -> DataFrame:
+        """One row per `id` and hash of its text (`form`), with the other columns of `find_contamination`."""
+        stretches, credited = self.occurrences.drop("wording"), self._credited().select(*_DOCUMENT, "item")
+        # A document's hits are at most as many as its words, and its items at most those of the benchmark.
+        gathered = union_all([self.sizes, stretches, credited]).groupBy(*_DOCUMENT).agg(
+            *named(
+                n_words="max(n_words)",
+                hits="sort_array(array_distinct(flatten(collect_set(sequence(start, end - 1)))))",
+                items="sort_array(collect_set(item))",
+            )
+        )
+        edges = "filter(hits, (hit, place) -> NOT get(hits, place {0} 1) <=> hit {0} 1)".format
+        return gathered.selectExpr(
+            *_DOCUMENT,
+            "bigint(n_words) AS n_words",
+            "bigint(size(hits)) AS n_hit",
+            f"zip_with({edges('-')}, {edges('+')}, (first, last) -> struct(first AS start, last + 1 AS end)) AS spans",
+            "items",
+        )
+
+    def by_item(self) -> DataFrame:
+        """How far each item has leaked, so that a model already trained on the corpus is judged on the clean ones.
+
+        Per `item_id`: its different windows `n_windows`, the `n_leaked` of them that occur anywhere, the `n_documents`
+        that hold any, and the `worst_document` with the `worst_share` of the windows that it holds. Of equally bad
+        documents the smallest id is named. An item without words has no windows, and those without an id share a row.
+        """
+        leaked = self.occurrences.select("wording").distinct().selectExpr("*", "true AS leaked")
+        windows = self.item_windows.join(leaked, "wording", "left").groupBy("item")
+        held = self._credited().groupBy("item", *_DOCUMENT).agg(*named(held="count(DISTINCT wording)"))
+        summaries = (
+            self.items.select("item").distinct(),
+            windows.agg(*named(n_windows="count(*)", n_leaked="count(leaked)")),
+            held.groupBy("item").agg(*named(n_documents="count(*)", worst="min(struct(-held, id IS NULL, id, held))")),
+        )
+        return side_by_side(summaries, ["item"]).selectExpr(
+            "item AS item_id",
+            *(f"coalesce({name}, 0L) AS {name}" for name in ("n_windows", "n_leaked", "n_documents")),
+            "worst.id AS worst_document",
+            "coalesce(worst.held / n_windows, 0D) AS worst_share",
+        )
+
+
+def match_benchmark(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    overlap: Overlap = Overlap(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> Matches:
+    """Join a benchmark of `item_id` and `text` to all documents. Odd rows count as in `find_contamination`."""
+    text = F.col(text_column)
+    texts = documents.select(F.col(id_column), F.xxhash64(text), words_of(text)).toDF(*_DOCUMENT, "words")
+    items = benchmark.select(F.col("item_id"), words_of(F.col("text"))).toDF("item", "words")
     item_windows = stored(_item_windows(items, overlap))
     shingles = stored(_window_shingles(item_windows, overlap))
     # There are at most `shingle_words` widths.
@@ -142,32 +207,7 @@ def _findings(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame
         )
     )
     occurrences = stored(_occurrences(scanned.where(~is_header).distinct(), prefixes, frequencies))
-
-    hot = hot_keys(occurrences.groupBy("wording").count(), "wording", "count")
-    credited = join_salted(occurrences, item_windows, "wording", "struct(id, form)", hot).select(*_DOCUMENT, "item")
-    sizes, stretches = scanned.where(is_header).select(*_DOCUMENT, "n_words"), occurrences.drop("wording")
-    # A document's hits are at most as many as its words, and its items at most those of the benchmark.
-    gathered = union_all([sizes, stretches, credited]).groupBy(*_DOCUMENT).agg(
-        *named(
-            n_words="max(n_words)",
-            hits="sort_array(array_distinct(flatten(collect_set(sequence(start, end - 1)))))",
-            items="sort_array(collect_set(item))",
-        )
-    )
-    edges = "filter(hits, (hit, place) -> NOT get(hits, place {0} 1) <=> hit {0} 1)".format
-    return gathered.selectExpr(
-        *_DOCUMENT,
-        "bigint(n_words) AS n_words",
-        "bigint(size(hits)) AS n_hit",
-        f"zip_with({edges('-')}, {edges('+')}, (first, last) -> struct(first AS start, last + 1 AS end)) AS spans",
-        "items",
-    )
-
-
-def _scan(documents: DataFrame, items: DataFrame, overlap: Overlap, id_column: str, text_column: str) -> DataFrame:
-    text = F.col(text_column)
-    texts = documents.select(F.col(id_column), F.xxhash64(text), words_of(text)).toDF(*_DOCUMENT, "words")
-    return _findings(texts, items.select(F.col("item_id"), words_of(F.col("text"))).toDF("item", "words"), overlap)
+    return Matches(scanned.where(is_header).select(*_DOCUMENT, "n_words"), occurrences, items, item_windows)
 
 
 def find_contamination(
@@ -188,7 +228,7 @@ def find_contamination(
     items hold counts for all of them. Other columns are ignored. Without documents the result is empty, and without
     items every document is clean.
     """
-    found = _scan(documents, benchmark, overlap, id_column, text_column)
+    found = match_benchmark(documents, benchmark, overlap, id_column, text_column).by_document()
     return found.select(F.col("id").alias(id_column), "n_words", "n_hit", "spans", "items")
 
 
@@ -219,7 +259,7 @@ def decontaminate(
 
     Clean rows pass unchanged and unshuffled, null texts, repeats and all other columns included.
     """
-    found = _scan(documents, benchmark, overlap, id_column, text_column).where("n_hit > 0")
+    found = match_benchmark(documents, benchmark, overlap, id_column, text_column).by_document().where("n_hit > 0")
     found = stored(found.selectExpr("struct(id, form) AS key", "spans", "n_hit / n_words AS share"))
     key = F.struct(F.col(id_column).alias("id"), F.xxhash64(F.col(text_column)).alias("form"))
     suspect = might_contain(found.select("key"), key)
