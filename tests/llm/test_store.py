@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import DOCUMENTS, frame, prose
 from wardlight.llm import store
+from wardlight.llm.clustering import KMeans, cluster_vectors
 from wardlight.llm.language import fit_languages
 from wardlight.llm.multi_index import MultiIndex
 from wardlight.llm.toxicity import ToxicityModel, fit_texts
@@ -40,3 +41,14 @@ def test_a_loaded_index_finds_the_same_neighbours(spark, tmp_path):
     indexes = built, store.load_index(spark, str(tmp_path))
     before, after = (sorted(index.search(vectors, k=3, depth=20).collect()) for index in indexes)
     assert before == after and len(after) == 300
+
+
+@pytest.mark.parametrize("count", [0, 60])
+def test_a_saved_clustering_assigns_vectors_as_its_fit_did(spark, tmp_path, count):
+    vectors = spark.range(count).selectExpr("id AS vec_id", "array(sin(id), cos(id * 3)) AS embedding")
+    fitted = cluster_vectors(vectors, KMeans(clusters=4, dimensions=2, rounds=2, scale=100.0, seed=3, pivots=3))
+    store.save_clustering(spark, fitted, str(tmp_path))
+    loaded = store.load_clustering(spark, str(tmp_path))
+    members = sorted(fitted.members.collect())
+    assert loaded.settings == fitted.settings and len(members) == count
+    assert sorted(loaded.predict(vectors).collect()) == sorted(loaded.members.collect()) == members

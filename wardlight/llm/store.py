@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import io
 from collections.abc import Mapping
+from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
 from pyspark.sql import SparkSession
 
+from wardlight.llm.clustering import Centroids, Clustering, KMeans, Pivots
 from wardlight.llm.language import Contest, LanguageModel
 from wardlight.llm.multi_index import Codebooks, MultiIndex
 from wardlight.llm.string_kernel import KernelExpansion, SubsequenceKernel
@@ -100,3 +102,18 @@ def load_index(spark: SparkSession, folder: str) -> MultiIndex:
     version = _newest(spark, folder, "index")
     arrays, entries = _read_arrays(spark, version), spark.read.parquet(files.join(version.path, "entries"))
     return MultiIndex(entries, Codebooks(arrays["first"], arrays["second"]), arrays["sizes"])
+
+
+def save_clustering(spark: SparkSession, clustering: Clustering, folder: str) -> None:
+    """The members are copied by the executors; only the settings, centroids and pivots are held in memory."""
+    arrays = {"centres": clustering.centroids.centres, "pivot_points": clustering.centroids.pivots.points}
+    with Versions(spark, folder).create("clustering") as version:
+        _write_arrays(spark, version, arrays | asdict(clustering.settings))
+        clustering.members.write.parquet(files.join(version.path, "members"))
+
+
+def load_clustering(spark: SparkSession, folder: str) -> Clustering:
+    version = _newest(spark, folder, "clustering")
+    arrays, members = _read_arrays(spark, version), spark.read.parquet(files.join(version.path, "members"))
+    centroids = Centroids(arrays.pop("centres"), Pivots(arrays.pop("pivot_points")))
+    return Clustering(KMeans(**{name: value.item() for name, value in arrays.items()}), centroids, members)
