@@ -30,6 +30,7 @@ from wardlight.plans import monitoring, scoring, tasks, training, tuning
 from wardlight.plans.daily import run_daily
 from wardlight.plans.daily_state import DailyState
 from wardlight.plans.matrices import build_matrices
+from wardlight.plans.partitioning import store_by_month, update_store
 from wardlight.plans.scoring import ScoringOptions
 from wardlight.queries.monitoring_sql import EVENT_RATE_DRIFT
 from wardlight.sources.records import Records
@@ -306,6 +307,17 @@ def test_the_daily_run_scores_alike_from_its_state(spark, records, trained):
     assert_same_rows(run_daily(without_history, trained, "2025-02-01", arrived=arrived), rows)
 
 
+def test_the_daily_run_scores_alike_when_it_catches_up_with_a_store(spark, records, trained):
+    rows, store = run_daily(records, trained, "2025-02-01").collect(), trained.path("delivery")
+    store_by_month(records.before(at("12-01"), ["incidents"]), store)
+    cli.main(["features", "--follow", "--as-of", "2024-12-01", "--data", store, "--workspace", trained.root])
+    arrived = Records(spark, frames={"incidents": records.raw("incidents").where("occurred_at >= '2024-12-01'")})
+    update_store(store, "winter", arrived)
+    assert_same_rows(run_daily(Records(spark, store), trained, "2025-02-01", store=store), rows)
+    with pytest.raises(ValueError, match="update the store"):
+        run_daily(records, trained, "2025-02-01", arrived=arrived, store=store)
+
+
 def test_the_full_refresh_scores_with_new_production_models(spark, records, workspace):
     with pytest.raises(FileNotFoundError, match=PRODUCTION):
         run_daily(records, workspace, "2024-12-01", phase=PRODUCTION)

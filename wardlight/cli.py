@@ -30,11 +30,11 @@ from wardlight.plans import monitoring, scoring, training
 from wardlight.plans.backtest import run_backtest
 from wardlight.plans.cleaning import clean_delivery
 from wardlight.plans.daily import run_daily
-from wardlight.plans.daily_state import DailyState, update_scoring_features
+from wardlight.plans.daily_state import DailyState, follow_scoring_features, update_scoring_features
 from wardlight.plans.escalations import alert_escalations
 from wardlight.plans.exploration import audit_delivery, explore_delivery
 from wardlight.plans.matrices import build_matrix, build_study_matrix, refresh_matrix, stored_matrix
-from wardlight.plans.partitioning import excerpt, partition_delivery
+from wardlight.plans.partitioning import excerpt, partition_delivery, update_store
 from wardlight.plans.queues import QUEUE_POLICIES, queue_policy
 from wardlight.plans.replay import replay_retraining
 from wardlight.plans.rule_validation import validate_rules
@@ -76,7 +76,9 @@ _OPTIONS = {
     "--feature-store": {"help": "the label-free feature store, if it is not in the workspace"},
     "--as-entered": {**_SWITCH, "help": "leave out records entered after a window's cutoff"},
     "--arrived": {"required": True, "help": "folder of the rows that are new since the last run"},
+    "--batch": {"required": True, "help": "a name for these rows, such as their date; a store takes each name once"},
     "--new-rows": {"help": "folder of the rows entered since the day before; the daily state stands in for all others"},
+    "--follow": {**_SWITCH, "help": "read only the daily state and the new batches of the store by month in --data"},
     "--withdrawn": {"help": "folder of earlier rows that have been struck out or changed, as they were entered"},
     "--replace": {**_SWITCH, "help": "also recompute dates that are complete"},
     "--targets": {"nargs": "+", "choices": ALL_TARGETS},
@@ -208,6 +210,13 @@ def _partition(run: Run) -> DataFrame:
     return months.groupBy("source").sum("n_rows").toDF("source", "n_rows").orderBy("source")
 
 
+@_job("update-delivery", "--batch", "--arrived", "--withdrawn")
+def _update_delivery(run: Run) -> DataFrame:
+    """Merge new and corrected rows into the store by month that --data names."""
+    args = run.args
+    return update_store(args.data, args.batch, run.rows_in(args.arrived), run.rows_in(args.withdrawn))
+
+
 @_job("audit", "--output")
 def _audit(run: Run) -> DataFrame:
     """Check every table of a delivery for nulls, repeated keys and broken links."""
@@ -238,12 +247,15 @@ def _study_matrix(run: Run) -> None:
     build_study_matrix(run.records, run.workspace, run.args.start, run.args.end, holdout_start=run.args.holdout_start)
 
 
-@_job("features", "--as-of", "--feature-store", "--output")
+@_job("features", "--as-of", "--follow", "--feature-store", "--output")
 def _features(run: Run) -> None:
     """Build the scoring features of one date."""
     schema_source = run.args.feature_store or run.workspace.feature_store("weekly")
     output = run.args.output or run.workspace.scoring_features
-    build_scoring_features(run.records, run.args.as_of, schema_source, output)
+    if run.args.follow:
+        follow_scoring_features(DailyState(run.spark, run.workspace.daily_state), run.args.data, run.args.as_of, output)
+    else:
+        build_scoring_features(run.records, run.args.as_of, schema_source, output)
 
 
 @_job("backfill", "--first", "--last", "--replace", "--output")
@@ -340,7 +352,7 @@ def _backtest(run: Run) -> DataFrame:
     return run_backtest(run.records, path, output, assumptions, score if run.args.score_if_missing else None)
 
 
-@_job("daily", *_QUEUE, "--rebuild", "--retrain", "--label-cutoff", "--new-rows", "--withdrawn", *_SCORING)
+@_job("daily", *_QUEUE, "--rebuild", "--retrain", "--label-cutoff", "--new-rows", "--withdrawn", "--follow", *_SCORING)
 def _daily(run: Run) -> DataFrame:
     """Score the residents present on a date and export the action queue."""
     scored = run_daily(
@@ -355,6 +367,7 @@ def _daily(run: Run) -> DataFrame:
         label_cutoff=run.args.label_cutoff,
         arrived=run.rows_in(run.args.new_rows),
         withdrawn=run.rows_in(run.args.withdrawn),
+        store=run.args.data if run.args.follow else None,
         options=run.scoring,
     )
     return scored.selectExpr("count(*) AS scored", "count_if(queued) AS queued")

@@ -1,47 +1,80 @@
-"""Storing a delivery by calendar month and in time order, so that jobs over a period read little else."""
+"""Storing a delivery by calendar month and keeping it current, so that jobs over a period read little else."""
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wardlight.functions.times import Day, Period, month_of, parse_day, to_micros
+from wardlight.functions.times import Day, Period, month_of, parse_day
 from wardlight.functions.values import literal, named
 from wardlight.operators.frames import small_frame, union_all, with_all_groups
 from wardlight.session import concurrently
-from wardlight.sources import files
+from wardlight.sources.months import Batch, FileSizes, MonthTable
 from wardlight.sources.records import Records
-from wardlight.sources.schemas import MICROS, MONTH, TABLES
-from wardlight.sources.tables import write_table
+from wardlight.sources.schemas import TABLES
 
 _SPAN = {"n_ids": "count(DISTINCT id)", "first_time": "min(time)", "last_time": "max(time)"}
+_UPDATE_SUMMARY = "source string, n_added bigint, n_withdrawn bigint, n_rewritten bigint, files_replaced int"
 
 
 def store_by_month(records: Records, store: str) -> Records:
     """Copy every row and column of all tables to `store`, which every job accepts in place of the delivery.
 
-    Retracted, planned, repeated and undated rows stay as they are. The files of a month hold successive stretches of
-    it, in order, so the statistics of a row group or page show whether a reader needs it. Rows of one moment, or of
-    none, are split by id, however many they are. Each table is replaced only once its copy is whole.
+    Retracted, planned, repeated and undated rows stay as they are. Each table is replaced only once its copy is whole.
     """
 
     def copy(name: str) -> None:
-        rows, table = records.delivered(name), TABLES[name]
-        dated = rows.selectExpr("*", f"{to_micros(table.time)} AS {MICROS}", f"{month_of(table.time)} AS {MONTH}")
-        ordered = dated.repartitionByRange(MICROS, table.key).sortWithinPartitions(MONTH, MICROS)
-        # Without a row there is no partition, and so no file that would hold the schema.
-        write_table(ordered, files.join(store, f"{name}.parquet"), partition=MONTH, flat=rows.isEmpty())
+        MonthTable(records.spark, store, name).replace(records.delivered(name))
 
     records.check(TABLES)
     concurrently(records.spark, [partial(copy, name) for name in TABLES])
     return Records(records.spark, store)
 
 
+def update_store(
+    store: str, batch: str, arrived: Records, withdrawn: Records | None = None, sizes: FileSizes = FileSizes()
+) -> DataFrame:
+    """Bring a store by month up to date, at the cost of the new rows and of the files that hold corrected ones.
+
+    Any table may be absent from `arrived` and `withdrawn`. As for a daily run, `withdrawn` holds earlier rows as they
+    were entered, and the new form of a changed row arrives like a new one. An arriving resident replaces the stored one
+    without that. No table changes unless the batch fits all of them. A table takes a `batch` of one name only once, so
+    an update may be repeated, and must be if it was stopped. Returns what the batch did to each table.
+    """
+    spark, withdrawn = arrived.spark, withdrawn or Records(arrived.spark)
+    tables = [MonthTable(spark, store, name, sizes) for name in TABLES]
+    concurrently(spark, [table.finish for table in tables])
+    for records in (arrived, withdrawn):
+        records.check(filter(records.has, TABLES))
+
+    def prepare(table: MonthTable) -> Batch:
+        new = arrived.delivered(table.name) if arrived.has(table.name) else None
+        old = [withdrawn.raw(table.name)] if withdrawn.has(table.name) else []
+        if table.name == "residents" and new is not None:
+            old.append(Records(spark, store).residents.join(new, "resident_id", "left_semi"))
+        return table.prepare(batch, new, union_all(old) if old else None)
+
+    touched = [table for table in tables if arrived.has(table.name) or withdrawn.has(table.name)]
+    due = [table for table in touched if not table.applied(batch)]
+    for table, prepared in zip(due, concurrently(spark, [partial(prepare, table) for table in due]), strict=True):
+        table.decide(prepared)
+    concurrently(spark, [table.finish for table in due])
+    outcomes = {table.name: table.applied(batch) for table in touched}
+    rows = [{"source": name, "files_replaced": len(done.replaced), **asdict(done)} for name, done in outcomes.items()]
+    return small_frame(spark, rows, _UPDATE_SUMMARY)
+
+
+def month_profile(records: Records) -> DataFrame:
+    """The rows, distinct ids, time span and `n_valid` rows that are not retracted, of each table and month."""
+    by_month = _dated_ids(records).groupBy("source", *named(month=month_of("time")))
+    return by_month.agg(*named(n_rows="count(*)", **_SPAN, n_valid="count_if(valid)"))
+
+
 def partition_delivery(records: Records, store: str) -> DataFrame:
     """`store_by_month`, returning the rows, distinct ids and time span of each table and month, as read back."""
-    by_month = _dated_ids(store_by_month(records, store)).groupBy("source", *named(month=month_of("time")))
-    return by_month.agg(*named(n_rows="count(*)", **_SPAN))
+    return month_profile(store_by_month(records, store)).drop("n_valid")
 
 
 def excerpt(records: Records, start: Day | None = None, end: Day | None = None) -> Records:
@@ -66,6 +99,6 @@ def table_spans(records: Records) -> DataFrame:
 
 def _dated_ids(records: Records) -> DataFrame:
     return union_all(
-        records.raw(name).selectExpr(f"{literal(name)} AS source", f"{table.key} AS id", f"{table.time} AS time")
+        records.raw(name).select(*named(source=literal(name), id=table.key, time=table.time, valid=table.valid))
         for name, table in TABLES.items()
     )

@@ -12,17 +12,27 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from wardlight.functions.times import ALWAYS, Period
 from wardlight.session import concurrently
 from wardlight.sources import files
+from wardlight.sources.months import refuse_pending
 from wardlight.sources.publishing import published, staging_area
-from wardlight.sources.schemas import ENTERED_AT, MICROS, MONTH, TABLES
+from wardlight.sources.schemas import ENTERED_AT, ENTERED_MICROS, LAYOUT_COLUMNS, MICROS, MONTH, TABLES
 
 _SUFFIX = ".parquet"
 
 
+def _skipping(table: DataFrame, period: Period, micros: str) -> DataFrame:
+    """A table of a store by month without the row groups that an integer time shows to lie outside a period."""
+    if not {MONTH, micros} <= set(table.columns):
+        return table
+    # Files that lack the integer time read it as null, and must not be skipped for that.
+    return table.where(replace(period, undated=True).holds_micros(micros))
+
+
 class Records:
     """The tables `<folder>/<name>.parquet`, each a file or a folder, opened on first use.
 
     Spark cannot skip Parquet row groups by a timestamp without a zone. In a store made by `partition_delivery`, a
     reader of some period opens only its months, and skips the rest of the first and last by an integer time.
+    A reader of what was entered in a period likewise skips the batches of other days.
 
     `frames` supplies tables from elsewhere, such as a catalog or a stream, and takes precedence.
     """
@@ -38,12 +48,12 @@ class Records:
 
     def raw(self, name: str, needed: Period = ALWAYS) -> DataFrame:
         """The rows of a table as delivered. Those dated outside the `needed` period may be left out."""
-        return self._reaching(name, needed).drop(MONTH, MICROS) if name in TABLES else self._reaching(name, ALWAYS)
+        return self._reaching(name, needed).drop(*LAYOUT_COLUMNS) if name in TABLES else self._reaching(name, ALWAYS)
 
     def delivered(self, name: str) -> DataFrame:
         """A table with the columns and types that it came with, declared or not."""
         table = self._frames[name] if name in self._frames else self._read(name, self.spark.read)
-        return table.drop(MONTH, MICROS) if name in TABLES else table
+        return table.drop(*LAYOUT_COLUMNS) if name in TABLES else table
 
     def names(self) -> list[str]:
         """Every table that the delivery holds, known or not."""
@@ -82,7 +92,8 @@ class Records:
 
     def entered(self, period: Period, names: Iterable[str]) -> Records:
         """The same delivery, in which the named tables hold only what was entered in a period."""
-        return self.replacing({name: self._reaching(name, ALWAYS).where(period.holds(ENTERED_AT)) for name in names})
+        near = {name: _skipping(self._reaching(name, ALWAYS), period, ENTERED_MICROS) for name in names}
+        return self.replacing({name: table.where(period.holds(ENTERED_AT)) for name, table in near.items()})
 
     def _dated(self, name: str, period: Period) -> DataFrame:
         return self._reaching(name, period).where(period.holds(TABLES[name].time))
@@ -92,9 +103,7 @@ class Records:
         table = self._frames[name] if name in self._frames else self._open(name)
         if period == ALWAYS or MONTH not in table.columns:
             return table
-        table = table.where(period.meets_month(MONTH))
-        # Files that lack the integer time read it as null, and must not be skipped for that.
-        return table.where(replace(period, undated=True).holds_micros(MICROS)) if MICROS in table.columns else table
+        return _skipping(table.where(period.meets_month(MONTH)), period, MICROS)
 
     def check(self, names: Iterable[str]) -> None:
         """Fail on a missing table or column, which a declared schema would silently read as nulls."""
@@ -115,7 +124,7 @@ class Records:
         if name not in self._opened:
             reader = self.spark.read
             if name in TABLES:
-                reader = reader.schema(f"{TABLES[name].schema}, {MICROS} bigint")
+                reader = reader.schema(f"{TABLES[name].schema}, {MICROS} bigint, {ENTERED_MICROS} bigint")
             self._opened[name] = self._read(name, reader)
         return self._opened[name]
 
@@ -126,6 +135,7 @@ class Records:
         if self._folder is None:
             raise FileNotFoundError(f"table {name} is missing from the given frames")
         path = files.join(self._folder, name + _SUFFIX)
+        refuse_pending(self.spark, path)
         if not files.exists(self.spark, staging_area(path)):
             return path
         # A table that a job of this library stored counts only once it is whole.

@@ -5,9 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 ENTERED_AT = "created_at"
-# What a store by month adds to a raw table: the first day of the month of a row's time, which names its folder, and
-# that time in microseconds since 1970, by which each file is sorted.
-MONTH, MICROS = "event_month", "event_micros"
+# What a store by month adds to a raw table: the first day of the month of a row's time, which names its folder, that
+# time in microseconds since 1970, by which each file is sorted, and the entry time in the same unit.
+LAYOUT_COLUMNS = MONTH, MICROS, ENTERED_MICROS = "event_month", "event_micros", "entered_micros"
 # A null strikeout is not known to stand, so the row is dropped with the retracted ones.
 NOT_RETRACTED = "strikeout = false"
 # A transfer that is not marked as planned is a return to hospital.

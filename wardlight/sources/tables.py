@@ -124,6 +124,12 @@ class DatedTable:
         """Whether the date was written to the end."""
         return files.is_complete(self.spark, self.path(day))
 
+    def newest_before(self, day: datetime) -> datetime | None:
+        """The last complete date that precedes a day."""
+        names = (name.partition("=") for name in reversed(files.list_names(self.spark, self.root)))
+        days = (datetime.fromisoformat(value) for column, _, value in names if column == self.PARTITION)
+        return next((earlier for earlier in days if earlier < day and self.has(earlier)), None)
+
     def write_day(self, rows: DataFrame, day: datetime) -> DataFrame:
         return write_table(rows, self.path(day))
 
