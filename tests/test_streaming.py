@@ -28,6 +28,7 @@ from wardlight.sources import versions
 from wardlight.sources.records import Records
 from wardlight.sources.schemas import TABLES
 from wardlight.sources.tables import DatedTable, read_table
+from wardlight.streaming import journal
 from wardlight.streaming.events import maintain_labels, track_captures
 from wardlight.streaming.feed import Feed
 from wardlight.streaming.residents import maintain_queue, maintain_rule_flags
@@ -206,7 +207,21 @@ def test_withdrawn_readings_leave_no_trace_in_the_statistics(records, remaining,
     assert_same_rows(stored, long_vital_stats(grid, remaining.valid("vitals")))
 
 
-def test_a_withdrawn_extreme_stays_out_when_it_is_sent_again(deliver, workspace, tmp_path):
+def test_a_journal_holds_each_batch_once_in_few_folders(spark, tmp_path, monkeypatch):
+    kept, opened = journal.Journal(spark, str(tmp_path), spark.range(0).schema, order=["id"]), []
+    for number in range(9):
+        # The first three batches are left unmerged.
+        monkeypatch.setattr(journal, "FAN_IN", 3 if number > 2 else 32)
+        for _ in range(1 + number % 3 // 2):
+            kept.add(spark.range(2 * number, 2 * number + 2, numPartitions=1), number)
+        rows = kept.through(number)
+        assert sorted(row.id for row in rows.collect()) == list(range(2 * number + 2))
+        opened.append(len({os.path.dirname(path) for path in rows.inputFiles()}))
+    assert opened == [1, 2, 3, 4, 5, 4, 5, 6, 1]
+
+
+def test_a_withdrawn_extreme_stays_out_when_it_is_sent_again(deliver, workspace, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "FAN_IN", 2)
     grid = weekly().grid(deliver(residents=[{"admission_date": at("01-20"), "discharge_date": at("01-27")}]))
     slip = {"vital_id": "slip", "vital_type": "Pulse", "value": 720.0, "measured_at": at("01-19")}
     oldest = {"vital_id": "oldest", "vital_type": "Pulse", "value": 72.0, "measured_at": at("01-05") + TICK}

@@ -17,9 +17,10 @@ from wardlight.session import concurrently
 from wardlight.sources import files
 from wardlight.sources.records import Records
 from wardlight.sources.scratch import stored
-from wardlight.sources.tables import append_new, empty_frame, read_or_empty, write_table
+from wardlight.sources.tables import append_new, empty_frame, read_or_empty
 from wardlight.sources.versions import KeyedTable
 from wardlight.streaming.feed import Feed, LiveTable
+from wardlight.streaming.journal import Journal
 from wardlight.streaming.totals import NO_BATCH, add_batch, without_bookkeeping
 from wardlight.streaming.withdrawals import Tombstones
 
@@ -76,22 +77,23 @@ def _moments_after_withdrawals(grid: WindowGrid, batch: DataFrame, number: int,
     A minimum or maximum cannot be subtracted, so every batch leaves its readings in a journal. Of these, only the same
     resident's and type's within a lookback of a withdrawn one are fetched, by day, which splits a busy resident.
     """
-    spark, folder, reach = batch.sparkSession, files.join(output, "_journal"), max(LOOKBACKS)
+    spark, reach = batch.sparkSession, max(LOOKBACKS)
     tombstones = Tombstones(spark, output)
     sent, withdrawn = tombstones.note(batch)
     dated = sent.where(_USABLE).selectExpr("*", f"{floor_div(to_micros('measured_at'), DAY)} AS _day")
-    added = _moments(grid, tombstones.standing(write_table(dated, files.join(folder, f"batch={number}")), *_RECORD))
+    journal = Journal(spark, files.join(output, "_journal"), dated.schema, order=["_day", "vital_id"])
+    added = _moments(grid, tombstones.standing(journal.add(dated, number), *_RECORD))
     if withdrawn.isEmpty():
         return added
 
-    journal = read_or_empty(spark, folder, dated.schema)
-    struck = stored(journal.join(withdrawn.selectExpr("record_id AS vital_id"), "vital_id", "left_semi"))
+    readings = journal.through(number)
+    struck = stored(readings.join(withdrawn.selectExpr("record_id AS vital_id"), "vital_id", "left_semi"))
     first, last = struck.selectExpr(f"min(_day) - {reach}", f"max(_day) + {reach}").first()
     if first is None:
         return added
     around = f"explode(sequence(_day - {reach}, _day + {reach})) AS _day"
     days = struck.select(_SERIES_DAY).distinct().selectExpr("resident_id", "vital_type", around)
-    near = journal.where(f"_day BETWEEN {first} AND {last}").join(days, _SERIES_DAY, "left_semi")
+    near = readings.where(f"_day BETWEEN {first} AND {last}").join(days, _SERIES_DAY, "left_semi")
     remaining, key = _moments(grid, stored(tombstones.standing(near, *_RECORD))).drop("restated"), list(LONG_KEY)
     lost = stored(_moments(grid, struck, restated=True).drop("moments"))
     return union_all([added.join(lost, key, "left_anti"), lost.join(remaining, key, "left")])
