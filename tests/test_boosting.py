@@ -8,18 +8,20 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 
 from tests.compare import assert_same_rows
+from tests.deliveries import incident, signal_tables, write_delivery
 from wardlight import cli
 from wardlight.domain import HOLDOUT_START, VALIDATION_START
 from wardlight.features.matrices import weekly
+from wardlight.features.residents import TARGET
 from wardlight.models.boosting import TREES_PER_STAGE
 from wardlight.models.resident_model import fit_uncalibrated
 from wardlight.models.sizing import PENALISED, Sizing
-from wardlight.models.store import FINAL, SIZED, ModelStore
+from wardlight.models.store import FINAL, PRODUCTION, SIZED, ModelStore
 from wardlight.models.trees import TreeSettings
 from wardlight.monitoring.attribution import leaves_of, with_drivers
 from wardlight.operators.folds import held_out, matured
 from wardlight.plans.matrices import build_matrices
-from wardlight.plans.training import size_ensemble
+from wardlight.plans.training import retrain, size_altercation_model, size_ensemble
 from wardlight.sources.records import Records
 from wardlight.sources.tables import write_table
 from wardlight.sources.workspace import Workspace
@@ -123,6 +125,24 @@ def test_sizing_needs_windows_on_both_sides(spark, sized, start, reason):
         size_ensemble(spark, sized[0], "fall_7d", start)
 
 
+def test_the_altercation_model_is_sized_on_unseen_residents_and_no_later_event(spark, signal_dir, workspace, tmp_path):
+    records = Records(spark, signal_dir)
+    sizes = size_altercation_model(records, workspace, sizing=QUICK, adopt=True).collect()
+    (best,) = (row for row in sizes if row.is_best)
+    assert len(sizes) == best.n_trees + QUICK.patience and (best.fit_size, best.validation_size) == (192, 48)
+    store = ModelStore(spark, workspace.models)
+    rate = retrain(records, workspace, HOLDOUT_START, [TARGET]).first().train_positive_rate
+    assert best.validation_log_loss < -0.9 * (rate * np.log(rate) + (1 - rate) * np.log1p(-rate))
+    assert store.card(TARGET, SIZED)["train_size"] == 240
+    assert store.card(TARGET, PRODUCTION)["stages"] == store.card(TARGET, SIZED)["stages"]
+
+    tables, other = signal_tables(), Workspace(str(tmp_path / "other"))
+    tables["incidents"] += [incident(HOLDOUT_START, "Altercation", row["resident_id"]) for row in tables["residents"]]
+    quick = ["--learning-rate", "0.5", "--min-leaf-rows", "5", "--patience", "3", "--workspace", other.root]
+    cli.main(["size-trees", TARGET, *quick, "--data", write_delivery(tmp_path / "later", **tables)])
+    assert_same_rows(spark.read.csv(other.report("sizing", TARGET), header=True, inferSchema=True), sizes)
+
+
 def test_impossible_settings_are_refused():
     for make in (lambda: Sizing(patience=0), lambda: Sizing(TreeSettings()), lambda: TreeSettings(l2_penalty=-1)):
         with pytest.raises(ValueError):

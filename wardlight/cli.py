@@ -296,10 +296,13 @@ def _set_trees(run: Run) -> None:
 
 @_job("size-trees", "target", "--validation-start", "--holdout-start", "--patience", "--adopt", *_TREE_OPTIONS)
 def _size_trees(run: Run) -> DataFrame:
-    """Let the last windows before the holdout decide how many trees a window model gets, up to --n-trees."""
+    """Let validation rows from before the holdout decide how many trees a model gets, up to --n-trees."""
     args, sizing = run.args, Sizing(run.overriding(PENALISED), run.args.patience)
-    dates = args.validation_start, args.holdout_start
-    return training.size_ensemble(run.spark, run.workspace, args.target, *dates, sizing, args.adopt).where("is_best")
+    if args.target == residents.TARGET:
+        size = partial(training.size_altercation_model, run.records, run.workspace)
+    else:
+        size = partial(training.size_ensemble, run.spark, run.workspace, args.target, args.validation_start)
+    return size(args.holdout_start, sizing, args.adopt).where("is_best")
 
 
 @_job("train", "--targets", "--holdout-start", *_SEARCH)
