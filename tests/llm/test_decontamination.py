@@ -79,6 +79,15 @@ def test_a_passage_in_a_third_of_the_documents_is_found_natively_without_moving_
     assert not re.search(r"Python|InArrow|Cartesian|NestedLoop|\) Exchange\nInput.*\b(text|words)#", "".join(plans))
 
 
+def test_a_repeated_instruction_meets_the_items_that_share_it_once_per_document(spark):
+    instruction = "Read the passage and choose the best of four answers."
+    items = [(number, f"{instruction} {prose(5, number)}") for number in range(60)]
+    documents = [(number, f"{instruction} page {number}\n" * 200) for number in range(3)]
+    matches = match_benchmark(frame(spark, documents), frame(spark, items, ITEMS))
+    assert (matches.occurrences.count(), matches._credited().count()) == (3 * 200, 3 * 60)
+    assert_same_rows(matches.by_document().drop("form"), by_sliding(documents, items))
+
+
 def test_empty_tables(spark):
     documents, items = frame(spark, [(1, QUESTION)]), frame(spark, [(1, QUESTION)], ITEMS)
     assert find_contamination(documents.limit(0), items).isEmpty()

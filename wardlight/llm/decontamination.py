@@ -127,8 +127,10 @@ class Matches:
     item_windows: DataFrame
 
     def _credited(self) -> DataFrame:
-        hot = hot_keys(self.occurrences.groupBy("wording").count(), "wording", "count")
-        return join_salted(self.occurrences, self.item_windows, "wording", "struct(id, form)", hot)
+        """Each window of a document with each of its items, once however often the document repeats the window."""
+        held = self.occurrences.select(*_DOCUMENT, "wording").distinct()
+        hot = hot_keys(held.groupBy("wording").count(), "wording", "count")
+        return join_salted(held, self.item_windows, "wording", "struct(id, form)", hot)
 
     def by_document(self) -> DataFrame:
         """One row per `id` and hash of its text (`form`), with the other columns of `find_contamination`."""
@@ -159,7 +161,7 @@ class Matches:
         """
         leaked = self.occurrences.select("wording").distinct().selectExpr("*", "true AS leaked")
         windows = self.item_windows.join(leaked, "wording", "left").groupBy("item")
-        held = self._credited().groupBy("item", *_DOCUMENT).agg(*named(held="count(DISTINCT wording)"))
+        held = self._credited().groupBy("item", *_DOCUMENT).agg(*named(held="count(*)"))
         summaries = (
             self.items.select("item").distinct(),
             windows.agg(*named(n_windows="count(*)", n_leaked="count(leaked)")),
