@@ -19,7 +19,7 @@ ODD_TEXTS += ["has <S> in it\n", "<\nP>\n<M\n>"]
 
 def by_hand(text, draws, how: Infilling = Infilling()):
     text, (p, s, m) = text or "", how.markers
-    units = re.findall("[^{0}]*{0}|[^{0}]+".format(how.separator), text)
+    units = re.findall("[^{0}]*{0}|[^{0}]+".format(how.separator), text) if how.separator else list(text)
     if not text or draws is None or any(marker in text for marker in how.markers) or draws[2] % 100 >= how.percent:
         return text, "plain", len(units), None, None
     low, high = sorted(draw % (len(units) + 1) for draw in draws[:2])
@@ -34,15 +34,18 @@ def draws_of(key, seed: int):
     return None if key is None else [int(digest[start : start + 8], 16) for start in range(0, 32, 8)]
 
 
+@pytest.mark.parametrize("how", [Infilling(), Infilling(separator=None)])
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.none() | st.text("a😀\n\n<P>"), st.tuples(*[st.integers(0, 2**32)] * 4)), min_size=2))
-def test_any_slice_of_a_batch_is_cut_as_by_hand(rows):
+def test_any_slice_of_a_batch_is_cut_as_by_hand(how, rows):
     texts, draws = zip(*rows)
-    made = rearrange(pa.array(texts, pa.string())[1:], [pa.array(each)[1:] for each in zip(*draws)], Infilling())
-    assert [tuple(example.values()) for example in made.to_pylist()] == [by_hand(*row) for row in rows[1:]]
+    made = rearrange(pa.array(texts, pa.string())[1:], [pa.array(each)[1:] for each in zip(*draws)], how)
+    assert [tuple(example.values()) for example in made.to_pylist()] == [by_hand(*row, how) for row in rows[1:]]
 
 
-@pytest.mark.parametrize("how", [Infilling(seed=7), Infilling(60, 20, 1, " ", ("<|pre|>", "<|suf|>", "<|mid|>"))])
+@pytest.mark.parametrize(
+    "how", [Infilling(seed=7), Infilling(60, 20, 1, " ", ("<|pre|>", "<|suf|>", "<|mid|>")), Infilling(separator=None)]
+)
 def test_odd_rows_are_cut_as_by_hand_and_restored_exactly(spark, plan_of, how):
     texts = [*ODD_TEXTS * 9, *(prose(50, seed).replace(". ", ".\n") for seed in range(50))]
     rows = [*enumerate(texts), (4, texts[4]), (-3, "a\nb\n"), (None, "no\nid"), (2**62, "a long text\n" * 500_000)]

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import permutations, product
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,7 @@ class Infilling:
     """How texts are cut and marked.
 
     A unit ends with the `separator` or with the text, so the default cuts between lines and a space between words.
+    Without a separator each code point is a unit, which teaches a model to go on from the middle of a word or token.
     `percent` of the texts are rearranged, and `suffix_first_percent` of those start with the suffix. The `markers`
     announce the prefix, the suffix and the middle.
     """
@@ -36,13 +38,13 @@ class Infilling:
     percent: int = 100
     suffix_first_percent: int = 50
     seed: int = 0
-    separator: str = "\n"
+    separator: str | None = "\n"
     markers: tuple[str, str, str] = ("<P>", "<S>", "<M>")
 
     def __post_init__(self) -> None:
         if not (0 <= self.percent <= 100 and 0 <= self.suffix_first_percent <= 100):
             raise ValueError("percentages must lie between 0 and 100")
-        if not self.separator:
+        if self.separator == "":
             raise ValueError("the separator must not be empty")
         nested = any(one in other for one, other in permutations(self.markers, 2))
         pairs = product(self.markers, repeat=2)
@@ -62,8 +64,23 @@ def _flattened(lists: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
     return entries, parents, pc.subtract(pa.arange(0, len(entries)), firsts)
 
 
-def split_units(texts: pa.Array, separator: str) -> pa.Array:
+def _code_points(texts: pa.Array) -> pa.Array:
+    """Each text as the list of its code points. These are new offsets into the same bytes, which are not copied."""
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+    raw = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
+    # Every byte starts a code point unless it continues one. A text starts one too, even if its bytes are not UTF-8.
+    is_start = np.append(raw & 0xC0 != 0x80, True)
+    is_start[bounds - bounds[0]] = True
+    starts = (np.flatnonzero(is_start) + bounds[0]).astype(np.int32)
+    points = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), content)
+    return pa.LargeListArray.from_arrays(np.searchsorted(starts, bounds), points)
+
+
+def split_units(texts: pa.Array, separator: str | None) -> pa.Array:
     """Each text as the list of its units, which keep their separator and join to the text again."""
+    if separator is None:
+        return _code_points(texts)
     pieces = pc.split_pattern(texts, separator)
     separators = pc.subtract(pc.list_value_length(pieces), 1)
     entries, parents, ordinals = _flattened(pieces)
