@@ -90,6 +90,17 @@ def test_huge_components_are_compared_exactly_and_overflow_is_null(spark):
     assert saturated.clusters().collect() == [(0, [2**62, -(2**62)], 1, 0, 0)]
 
 
+def test_a_refit_goes_on_from_the_last_centroids(spark):
+    rows = list(enumerate(np.random.default_rng(1).normal(size=(200, 3)).tolist()))
+    vectors, settings = frame(spark, rows, SCHEMA), KMeans(clusters=6, dimensions=3, rounds=1)
+    first = cluster_vectors(vectors.limit(0), settings).refit(vectors)
+    second, (centroids, members) = first.refit(cluttered(vectors)), plain_k_means(rows, replace(settings, rounds=2))
+    assert first.centroids.centres.tolist() == plain_k_means(rows, settings)[0] != centroids
+    assert_same_rows(second.members.drop("n_measured"), members)
+    idle = second.refit(vectors.limit(0))
+    assert idle.centroids.centres.tolist() == centroids and idle.members.isEmpty()
+
+
 def test_an_empty_table_has_no_clusters(spark):
     clustering = cluster_vectors(frame(spark, [], SCHEMA), KMeans(clusters=3, dimensions=2))
     assert clustering.members.isEmpty() and clustering.clusters().isEmpty()

@@ -228,6 +228,15 @@ class Clustering:
         assigned = self.centroids.assign(points if len(self.centroids.centres) else points.limit(0))
         return assigned.withColumnRenamed("id", id_column)
 
+    def refit(self, vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding") -> Clustering:
+        """Run as many rounds again, from these centroids, so that clusters keep their numbers when the corpus changes.
+
+        Odd rows count as in `cluster_vectors`. Without vectors no centroid moves, and without centroids new ones start.
+        """
+        points = self.settings.points(vectors, id_column, vector_column)
+        start = self.centroids if len(self.centroids.centres) else self.settings.first_centroids(points)
+        return _iterated(points, start, self.settings, id_column)
+
 
 def cluster_vectors(
     vectors: DataFrame, settings: KMeans, id_column: str = "vec_id", vector_column: str = "embedding"
@@ -240,7 +249,10 @@ def cluster_vectors(
     plus and minus 2 to the 62nd, and a distance or inertia beyond 64 bits is compared exactly but reported as null.
     """
     points = stored(settings.points(vectors, id_column, vector_column))
-    centroids = settings.first_centroids(points)
+    return _iterated(points, settings.first_centroids(points), settings, id_column)
+
+
+def _iterated(points: DataFrame, centroids: Centroids, settings: KMeans, id_column: str) -> Clustering:
     points = stored(centroids.with_pivot_distances(points))
     for _ in range(settings.rounds):
         earlier, centroids = centroids, centroids.moved(points)
