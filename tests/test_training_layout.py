@@ -3,9 +3,11 @@
 import time
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
-from wardlight.models import training_set
+from wardlight.models import training_set, trees
 from wardlight.models.training_set import TrainingSet
+from wardlight.models.validation import FoldedTask
 from wardlight.operators.folds import Fold
 
 
@@ -43,3 +45,23 @@ def test_folds_are_placed_by_their_own_keys_without_a_shuffle_each(spark, small_
     while cached(spark) - others:
         assert time.monotonic() < deadline, "the copies outlive their training set"
         time.sleep(0.1)
+
+
+@pytest.mark.parametrize(("memory", "together"), [(0, 1), (50_000, 2)])
+def test_fits_run_side_by_side_only_while_their_rows_fit_the_memory(spark, monkeypatch, memory, together):
+    running, seen, fit = [], [], GBTClassifier.fit
+
+    def counting(estimator, rows):
+        running.append(estimator)
+        seen.append(len(running))
+        try:
+            return fit(estimator, rows)
+        finally:
+            running.remove(estimator)
+
+    assert trees.cache_bytes(spark) > 100 << 20
+    monkeypatch.setattr(GBTClassifier, "fit", counting)
+    monkeypatch.setattr(trees, "cache_bytes", lambda _: memory)
+    training = expanding(spark, 100, 101, 102, 103)
+    fitted = FoldedTask(training, "a").fit_folds(training.sizes("a"), trees.TreeSettings(n_trees=4))
+    assert len(fitted) == 4 and max(seen) == together
