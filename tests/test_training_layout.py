@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 
 from wardlight.models import training_set, trees
+from wardlight.models.search import Search
 from wardlight.models.training_set import TrainingSet
 from wardlight.models.validation import FoldedTask
 from wardlight.operators.folds import Fold
@@ -65,3 +66,10 @@ def test_fits_run_side_by_side_only_while_their_rows_fit_the_memory(spark, monke
     training = expanding(spark, 100, 101, 102, 103)
     fitted = FoldedTask(training, "a").fit_folds(training.sizes("a"), trees.TreeSettings(n_trees=4))
     assert len(fitted) == 4 and max(seen) == together
+
+
+def test_a_search_stores_its_rows_once_for_all_trials_and_folds(spark, monkeypatch):
+    training, others = expanding(spark, 100, 200), cached(spark)
+    monkeypatch.setattr(type(training.rows), "checkpoint", lambda _: pytest.fail("a fit stored rows of its own"))
+    assert len(Search(trials=2, n_trees=1).run(FoldedTask(training, "a"), training.sizes("a"))) == 2
+    assert len(cached(spark) - others) == 1
