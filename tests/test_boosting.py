@@ -13,7 +13,7 @@ from wardlight import cli
 from wardlight.domain import HOLDOUT_START, VALIDATION_START
 from wardlight.features.matrices import weekly
 from wardlight.features.residents import TARGET
-from wardlight.models.boosting import TREES_PER_STAGE
+from wardlight.models.boosting import TREES_PER_STAGE, Margins, _valued, boost
 from wardlight.models.resident_model import fit_uncalibrated
 from wardlight.models.sizing import PENALISED, Sizing
 from wardlight.models.store import FINAL, PRODUCTION, SIZED, ModelStore
@@ -62,6 +62,19 @@ def test_each_leaf_takes_the_penalised_newton_step_of_its_rows(rows, model):
     assert np.mean((margins > 0) == labels) > max(labels.mean(), 1 - labels.mean())
 
 
+def test_a_small_fold_takes_few_jobs_and_gets_the_leaf_values_of_a_spread_one(spark, rows, model):
+    start = Margins.starting_at(rows.select(rows.target.alias("label"), model.encoding.vector(rows)), -1.0)
+    spark.sparkContext.setJobGroup("one stage", "one stage")
+    try:
+        ((_, stage),) = boost(start, SETTINGS.estimator(), TREES_PER_STAGE, 0.3, 4.0)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("one stage")) < TREES_PER_STAGE
+    spread = _valued(stage.model, start.rows.repartition(3), TREES_PER_STAGE, 0.3, 4.0)
+    assert np.concatenate(spread.leaf_values) == pytest.approx(np.concatenate(stage.leaf_values), abs=1e-7)
+    assert spread.gains == pytest.approx(stage.gains)
+
+
 def test_a_shorter_fit_is_the_start_of_a_longer_one_on_any_partitioning(rows, model):
     short = fit_uncalibrated(rows.repartition(5), model.encoding.features, "target", replace(SETTINGS, n_trees=3))
     assert [stage.leaf_values for stage in short.trees.stages] == [model.trees.stages[0].leaf_values[:3]]
