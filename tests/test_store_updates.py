@@ -168,3 +168,20 @@ def test_the_rows_entered_on_a_day_are_read_without_those_of_other_batches(spark
     assert [row.created_at for row in news.collect()] == [at("06-02")] * 50
     scan = news._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() == 50
+
+
+def test_a_large_month_loses_rows_without_being_laid_out_again(spark, store, incidents, monkeypatch):
+    sorted_rows, lay_out, sizes = [], MonthTable._laid_out, FileSizes(small_bytes=1)
+
+    def noting(table, rows, tasks=None):
+        sorted_rows.append(rows.count())
+        return lay_out(table, rows, tasks)
+
+    monkeypatch.setattr(MonthTable, "_laid_out", noting)
+    summary = update_store(store, "one", incidents(MAY), incidents(MARCH, MARCH, UNDATED), sizes)
+    assert summary.collect() == [("incidents", 1, 2, 1, 2)] and sorted_rows == [1]
+    assert ids_in(spark, store) == ["4", "5", "later"]
+    added, withdrawn = MonthTable(spark, store, "incidents").changes(["one"])
+    assert (added.count(), sorted(row.incident_id for row in withdrawn.collect())) == (1, ["3", "undated"])
+    update_store(store, "two", incidents(), incidents(LATER_IN_MARCH, APRIL, MAY), sizes)
+    assert ids_in(spark, store) == []

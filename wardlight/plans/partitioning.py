@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from wardlight.functions.times import Day, Period, month_of, parse_day
 from wardlight.functions.values import literal, named
-from wardlight.operators.frames import small_frame, union_all, with_all_groups
-from wardlight.session import concurrently
+from wardlight.operators.frames import ROWS_PER_TASK, dealt, small_frame, union_all, with_all_groups
+from wardlight.session import concurrently, tasks_for
 from wardlight.sources.months import Batch, FileSizes, MonthTable
 from wardlight.sources.records import Records
 from wardlight.sources.schemas import TABLES
@@ -68,7 +68,10 @@ def update_store(
 
 def month_profile(records: Records) -> DataFrame:
     """The rows, distinct ids, time span and `n_valid` rows that are not retracted, of each table and month."""
-    by_month = _dated_ids(records).groupBy("source", *named(month=month_of("time")))
+    ids = _dated_ids(records)
+    # Nearly every id is a group of its own, so combining them before they are shuffled would only fill the memory.
+    ids = dealt(ids, tasks_for(records.spark, ids.count(), ROWS_PER_TASK), "id")
+    by_month = ids.groupBy("source", *named(month=month_of("time")))
     return by_month.agg(*named(n_rows="count(*)", **_SPAN, n_valid="count_if(valid)"))
 
 
