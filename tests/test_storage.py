@@ -185,3 +185,17 @@ def test_a_bucketed_table_is_plain_parquet_and_keeps_its_buckets_in_another_sess
     counts = read_table(spark.newSession(), path).groupBy("who").count()
     assert_same_rows(counts, rows.groupBy("who").count())
     assert "Exchange" not in plan_of(counts) and not spark.catalog.listTables()
+
+
+def test_many_changes_are_spread_and_those_of_other_keys_are_not_ranked(spark, tmp_path, at_scale, monkeypatch):
+    monkeypatch.setattr(versions, "ROWS_PER_TASK", 10)
+    rows = spark.range(200).selectExpr("id", "0 AS value")
+    table = KeyedTable(spark, str(tmp_path / "table"), ["id"], rows.schema)
+    table.upsert(rows)
+    table.upsert(rows.where("id < 99").selectExpr("id", "1 AS value"), removed=rows.where("id = 99"))
+    assert table.read().rdd.getNumPartitions() >= 30
+    assert_same_rows(table.read(), [(key, int(key < 99)) for key in range(200) if key != 99])
+    chosen = table.read(among=spark.range(98, 101))
+    assert_same_rows(chosen, [(98, 1), (100, 0)])
+    plan = chosen._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Window") < plan.index("LeftSemi")

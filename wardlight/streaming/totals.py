@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from wardlight.operators.frames import ROWS_PER_TASK, dealt
+from wardlight.session import tasks_for
 from wardlight.sources.scratch import checkpoint
 from wardlight.sources.versions import KeyedTable
 
@@ -19,8 +21,9 @@ def add_batch(table: KeyedTable, news: DataFrame, number: int, columns: Sequence
     A row notes in `_batch` the last batch that it includes, so a batch that comes again adds nothing.
     """
     news = checkpoint(news)
+    spread = dealt(news, tasks_for(table.spark, news.count(), ROWS_PER_TASK), *table.key)
     stored = table.read(among=news).selectExpr(*table.key, "struct(*) AS _old")
-    due = news.join(stored, table.key, "left").where(f"_old IS NULL OR _old._batch < {number}")
+    due = spread.join(stored, table.key, "left").where(f"(_old._batch < {number}) IS NOT FALSE")
     table.upsert(due.selectExpr(*table.key, *columns, f"{number}L AS _batch"))
     return news
 

@@ -12,7 +12,8 @@ from wardlight.functions.times import DAY, month_of, to_micros, within
 from wardlight.functions.values import floor_div, is_in
 from wardlight.operators.frames import union_all
 from wardlight.operators.moments import merged, statistics_of
-from wardlight.operators.windows import WindowGrid
+from wardlight.operators.sieve import probably_among
+from wardlight.operators.windows import WINDOW_KEY, WindowGrid
 from wardlight.session import concurrently
 from wardlight.sources import files
 from wardlight.sources.records import Records
@@ -86,14 +87,15 @@ def _moments_after_withdrawals(grid: WindowGrid, batch: DataFrame, number: int,
     if withdrawn.isEmpty():
         return added
 
-    readings = journal.through(number)
-    struck = stored(readings.join(withdrawn.selectExpr("record_id AS vital_id"), "vital_id", "left_semi"))
+    readings, ids = journal.through(number), withdrawn.selectExpr("record_id AS vital_id")
+    struck = stored(probably_among(readings, ids, ["vital_id"]).join(ids, "vital_id", "left_semi"))
     first, last = struck.selectExpr(f"min(_day) - {reach}", f"max(_day) + {reach}").first()
     if first is None:
         return added
     around = f"explode(sequence(_day - {reach}, _day + {reach})) AS _day"
     days = struck.select(_SERIES_DAY).distinct().selectExpr("resident_id", "vital_type", around)
-    near = readings.where(f"_day BETWEEN {first} AND {last}").join(days, _SERIES_DAY, "left_semi")
+    near = probably_among(readings.where(f"_day BETWEEN {first} AND {last}"), days, _SERIES_DAY)
+    near = near.join(days, _SERIES_DAY, "left_semi")
     remaining, key = _moments(grid, stored(tombstones.standing(near, *_RECORD))).drop("restated"), list(LONG_KEY)
     lost = stored(_moments(grid, struck, restated=True).drop("moments"))
     return union_all([added.join(lost, key, "left_anti"), lost.join(remaining, key, "left")])
@@ -117,7 +119,7 @@ def maintain_vital_stats(
     statistics = long_columns(statistics_of("_moments"))
     blank = long_vital_moments(grid, empty_frame(spark, readings.schema))
     layout = blank.selectExpr(*LONG_KEY, "moments AS _moments", *statistics, NO_BATCH)
-    table = KeyedTable(spark, output, LONG_KEY, layout.schema)
+    table = KeyedTable(spark, output, LONG_KEY, layout.schema, bucket_by=WINDOW_KEY)
 
     def absorb(batch: DataFrame, number: int) -> None:
         news = _moments_after_withdrawals(grid, batch, number, output) if withdrawals else _moments(grid, batch)
