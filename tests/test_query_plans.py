@@ -10,7 +10,7 @@ from tests.settings import overriding
 from wardlight.domain import HISTORY_END
 from wardlight.features.blocks import window_features
 from wardlight.features.matrices import SCORING_BLOCKS, weekly
-from wardlight.operators.joins import NARROW_ROW_BYTES, fits_broadcast, hot_keys
+from wardlight.operators.joins import NARROW_ROW_BYTES, fits_broadcast, hot_keys, join_preceding
 from wardlight.operators.windows import WindowGrid, last_days
 from wardlight.plans.matrices import BY_RESIDENT, build_matrix, refresh_matrix, stored_matrix
 from wardlight.queries import exploration, features, rules, scoring
@@ -92,3 +92,10 @@ def test_one_day_of_a_hot_resident_is_spread_and_no_other_resident_is_copied(spa
 def test_the_hot_keys_are_bounded_by_the_partitions(spark):
     sizes = spark.range(1, 10_000).selectExpr("id AS key", "bigint(1e12 / id) AS size")
     assert list(hot_keys(sizes, "key", "size").values()) == [8, 4, 4, 2, 2, 2, 2]
+
+
+def test_neither_events_nor_windows_are_broadcast_for_looking_small(spark, plan_of):
+    events = spark.range(100).selectExpr("id AS who", "TIMESTAMP_NTZ '2024-01-01' + INTERVAL 1 HOUR * id AS time")
+    marks = spark.range(100).selectExpr("id AS who", "TIMESTAMP_NTZ '2024-01-01' + INTERVAL 1 MINUTE * id AS start")
+    pairs = join_preceding(events, marks, "who", "time", "start", "7")
+    assert pairs.count() == 100 and "Broadcast" not in plan_of(pairs)
