@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows
@@ -14,10 +15,10 @@ from wardlight.features.matrices import SCORING_BLOCKS
 from wardlight.functions.times import Period
 from wardlight.operators.windows import WindowGrid
 from wardlight.plans.partitioning import store_by_month, update_store
-from wardlight.sources import files
+from wardlight.sources import files, months
 from wardlight.sources.months import FileSizes, MonthTable
 from wardlight.sources.records import Records
-from wardlight.sources.schemas import TABLES
+from wardlight.sources.schemas import ENTERED_MICROS, MICROS, TABLES
 
 MARCH, APRIL, MAY = (incident(at(f"0{month}-10"), incident_id=str(month)) for month in (3, 4, 5))
 LATER_IN_MARCH, UNDATED = incident(at("03-20"), incident_id="later"), incident(None, incident_id="undated")
@@ -185,3 +186,14 @@ def test_a_large_month_loses_rows_without_being_laid_out_again(spark, store, inc
     assert (added.count(), sorted(row.incident_id for row in withdrawn.collect())) == (1, ["3", "undated"])
     update_store(store, "two", incidents(), incidents(LATER_IN_MARCH, APRIL, MAY), sizes)
     assert ids_in(spark, store) == []
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10])
+def test_a_large_month_keeps_its_layout_however_many_rows_go(spark, store, incidents, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(months, "_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(MonthTable, "_laid_out", lambda *_: pytest.fail("stored rows were sorted again"))
+    summary = update_store(store, "one", incidents(), incidents(MARCH, UNDATED), FileSizes(small_bytes=1))
+    assert summary.collect() == [("incidents", 0, 2, 1, 2)] and ids_in(spark, store) == ["4", "later"]
+    for footer in map(pq.read_metadata, files_in(store)):
+        assert {MICROS, ENTERED_MICROS} <= set(footer.schema.names)
+        assert not footer.num_rows or footer.row_group(0).column(0).compression == "ZSTD"
