@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wardlight.operators.frames import ROWS_PER_TASK, dealt
+from wardlight.operators.frames import ROWS_PER_TASK, dealt, union_all
 from wardlight.session import tasks_for
 from wardlight.sources.scratch import checkpoint
 from wardlight.sources.versions import KeyedTable
@@ -18,15 +18,24 @@ def add_batch(table: KeyedTable, news: DataFrame, number: int, columns: Sequence
     """Merge a batch's rows, one per key of the table, into the stored ones. Returns the batch's rows, computed once.
 
     `columns` is SQL for the table's other columns, over those of `news` and the stored row `_old`, which may be null.
-    A row notes in `_batch` the last batch that it includes, so a batch that comes again adds nothing.
+    A row notes in `_batch` the last batch that it includes, so a batch that comes again adds nothing. Of a large batch,
+    only the rows that may have a stored one are shuffled.
     """
     news = checkpoint(news)
-    spread = dealt(news, tasks_for(table.spark, news.count(), ROWS_PER_TASK), *table.key)
-    stored = table.read(among=news).selectExpr(*table.key, "struct(*) AS _old")
-    due = spread.join(stored, table.key, "left").where(f"(_old._batch < {number}) IS NOT FALSE")
+    if tasks := tasks_for(table.spark, news.count(), ROWS_PER_TASK):
+        known, new = table.known_and_new(news)
+        paired = union_all([_with_old(table, checkpoint(known), tasks), new])
+    else:
+        paired = _with_old(table, news)
+    due = paired.where(f"(_old._batch < {number}) IS NOT FALSE")
     table.upsert(due.selectExpr(*table.key, *columns, f"{number}L AS _batch"))
     return news
 
 
+def _with_old(table: KeyedTable, news: DataFrame, tasks: int | None = None) -> DataFrame:
+    stored = table.read(among=news).selectExpr(*table.key, "struct(*) AS _old")
+    return dealt(news, tasks, *table.key).join(stored, table.key, "left")
+
+
 def without_bookkeeping(rows: DataFrame) -> DataFrame:
     return rows.drop(*(column for column in rows.columns if column.startswith("_")))
