@@ -1,16 +1,19 @@
 """The tasks that hold windows in memory multiply with the windows, and give the same rows."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.deliveries import DAY, at
+from tests.settings import overriding
 from wardlight.features.matrices import weekly
 from wardlight.features.vitals import long_vital_stats, vital_trends
 from wardlight.operators import windows
 from wardlight.plans.matrices import BY_RESIDENT, build_matrix
 from wardlight.sources.buckets import Buckets
+from wardlight.sources.tables import read_table
 
 
 @pytest.fixture
@@ -41,3 +44,14 @@ def test_a_large_matrix_has_a_bucket_per_task_and_no_wide_shuffle(spark, records
     assert buckets.columns == BY_RESIDENT and buckets.count >= 16
     widths = re.findall(r"\) Exchange\nInput \[(\d+)\]", plan_of(buckets.deal(weekly().build(records))))
     assert max(map(int, widths)) < 32
+
+
+def test_the_feature_store_is_copied_by_a_task_per_bucket(spark, records, workspace, monkeypatch):
+    monkeypatch.setattr(windows, "WINDOWS_PER_TASK", 10)
+    path = workspace.feature_store("weekly")
+    with overriding(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        matrix = build_matrix(records, weekly(), workspace.matrix("weekly"), path)
+    writers = [part.name.split("-")[1] for part in Path(path).glob("part-*")]
+    assert len(set(writers)) == len(writers) > 1
+    assert_same_rows(read_table(spark, path), matrix.drop(*weekly().label_names))
+    assert spark.conf.get("spark.sql.sources.bucketing.autoBucketedScan.enabled") == "true"
