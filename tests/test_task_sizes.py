@@ -11,7 +11,7 @@ from tests.settings import overriding
 from wardlight.features.matrices import weekly
 from wardlight.features.vitals import long_vital_stats, vital_trends
 from wardlight.operators import windows
-from wardlight.plans.matrices import BY_RESIDENT, build_matrix
+from wardlight.plans.matrices import BY_RESIDENT, build_matrix, refresh_matrix
 from wardlight.sources.buckets import Buckets
 from wardlight.sources.tables import read_table
 
@@ -55,3 +55,13 @@ def test_the_feature_store_is_copied_by_a_task_per_bucket(spark, records, worksp
     assert len(set(writers)) == len(writers) > 1
     assert_same_rows(read_table(spark, path), matrix.drop(*weekly().label_names))
     assert spark.conf.get("spark.sql.sources.bucketing.autoBucketedScan.enabled") == "true"
+
+
+def test_rebuilt_windows_meet_their_earlier_labels_in_tasks_of_few(records, workspace, plan_of, at_scale, monkeypatch):
+    path = workspace.matrix("weekly")
+    build_matrix(records, weekly(end=at("12-16")), path)
+    monkeypatch.setattr(windows, "WINDOWS_PER_TASK", 10)
+    refreshed = refresh_matrix(records, records, weekly(), path)
+    wide = re.findall(r"\) Exchange\nInput \[\d{3}\].*\nArguments: hashpartitioning\(.*?, (\d+)\)", plan_of(refreshed))
+    assert wide and min(map(int, wide)) >= 16
+    assert dict(refreshed.groupBy("is_new").count().collect()) == {True: 120, False: 40}
