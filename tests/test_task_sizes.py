@@ -10,6 +10,7 @@ from tests.deliveries import DAY, at
 from tests.settings import overriding
 from wardlight.features.matrices import weekly
 from wardlight.features.vitals import long_vital_stats, vital_trends
+from wardlight.monitoring import drift
 from wardlight.operators import windows
 from wardlight.plans.matrices import BY_RESIDENT, build_matrix, refresh_matrix
 from wardlight.sources.buckets import Buckets
@@ -65,3 +66,27 @@ def test_rebuilt_windows_meet_their_earlier_labels_in_tasks_of_few(records, work
     wide = re.findall(r"\) Exchange\nInput \[\d{3}\].*\nArguments: hashpartitioning\(.*?, (\d+)\)", plan_of(refreshed))
     assert wide and min(map(int, wide)) >= 16
     assert dict(refreshed.groupBy("is_new").count().collect()) == {True: 120, False: 40}
+
+
+def test_distinct_feature_values_are_counted_and_ranked_in_tasks_of_few(spark, at_scale, monkeypatch):
+    matrix = spark.range(0, 400, 1, 2).selectExpr(
+        "timestamp_ntz'2024-10-01' + make_dt_interval(int(id div 4)) AS window_start",
+        "window_start + INTERVAL 7 DAYS AS window_end",
+        "sqrt(id) AS rising",
+        "if(id % 3 = 0, NULL, id % 2) AS flag",
+    )
+    arguments = matrix, ["rising", "flag"], at("12-01"), at("12-31")
+    expected, rank, partitions = drift.feature_drift(*arguments).collect(), drift.running_totals, []
+
+    def ranking(counts, *order):
+        ranked = rank(counts, *order)
+        partitions.extend(frame.rdd.getNumPartitions() for frame in (counts, ranked))
+        return ranked
+
+    monkeypatch.setattr(drift, "running_totals", ranking)
+    monkeypatch.setattr(drift, "_VALUES_PER_TASK", 50)
+    spread = drift.feature_drift(*arguments)
+    assert min(partitions) >= 16
+    assert {row.feature: row.drifted for row in expected} == {"rising": True, "flag": False}
+    assert_same_rows(spread, expected)
+    assert spread.sparkSession is spark and spark.conf.get("spark.sql.shuffle.partitions") == "8"
