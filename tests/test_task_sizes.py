@@ -1,6 +1,7 @@
 """The tasks that hold windows in memory multiply with the windows, and give the same rows."""
 
 import re
+import time
 from pathlib import Path
 
 import pytest
@@ -8,10 +9,11 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.deliveries import DAY, at
 from tests.settings import overriding
-from wardlight.features.matrices import weekly
+from wardlight.features.matrices import fortnightly, weekly
 from wardlight.features.vitals import long_vital_stats, vital_trends
 from wardlight.monitoring import drift
 from wardlight.operators import windows
+from wardlight.plans import matrices
 from wardlight.plans.matrices import BY_RESIDENT, build_matrix, refresh_matrix
 from wardlight.sources.buckets import Buckets
 from wardlight.sources.tables import read_table
@@ -47,6 +49,46 @@ def test_a_large_matrix_has_a_bucket_per_task_and_no_wide_shuffle(spark, records
     assert max(map(int, widths)) < 32
 
 
+def test_a_large_matrix_frees_its_shuffle_files_once_it_is_written(spark, records, workspace, monkeypatch):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    write, held, left = matrices.write_bucketed, [], []
+
+    def shuffles() -> set[str]:
+        return {file.name.split("_")[1] for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    def watching(*arguments):
+        earlier = shuffles()
+        held.append(write(*arguments))
+        deadline = time.monotonic() + 5
+        while shuffles() - earlier and time.monotonic() < deadline:
+            time.sleep(0.1)
+        left.extend(shuffles() - earlier)
+        return held[0]
+
+    monkeypatch.setattr(windows, "WINDOWS_PER_TASK", 10)
+    monkeypatch.setattr(matrices, "write_bucketed", watching)
+    with overriding(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "false"}):
+        stored = build_matrix(records, weekly(), workspace.matrix("weekly"))
+    assert held and not left
+    assert stored.sparkSession is spark and stored.count() == 160
+
+
+@pytest.mark.parametrize(("windows_per_task", "together"), [(1, 1), (1000, 2)])
+def test_large_matrices_are_built_in_turn(records, workspace, monkeypatch, windows_per_task, together):
+    running, seen = [], []
+
+    def building(_, matrix, *paths):
+        running.append(matrix)
+        time.sleep(0.5)
+        seen.append(len(running))
+        running.remove(matrix)
+
+    monkeypatch.setattr(windows, "WINDOWS_PER_TASK", windows_per_task)
+    monkeypatch.setattr(matrices, "build_matrix", building)
+    matrices.build_matrices(records, workspace, weekly(), fortnightly())
+    assert len(seen) == 2 and max(seen) == together
+
+
 def test_the_feature_store_is_copied_by_a_task_per_bucket(spark, records, workspace, monkeypatch):
     monkeypatch.setattr(windows, "WINDOWS_PER_TASK", 10)
     path = workspace.feature_store("weekly")
