@@ -1,6 +1,7 @@
 """Training on many rows leaves little on the disks."""
 
 import time
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -9,6 +10,8 @@ import pytest
 from tests.settings import overriding
 from wardlight.models import training_set
 from wardlight.models.training_set import TrainingSet
+from wardlight.models.trees import TreeSettings
+from wardlight.models.window_models import WindowTask, window_training_set
 from wardlight.operators.folds import Fold
 from wardlight.session import concurrently
 
@@ -59,3 +62,17 @@ def test_large_training_sets_are_encoded_in_turn(spark, monkeypatch, large_from,
     monkeypatch.setattr(training_set, "stored", storing)
     concurrently(spark, [partial(encode, spark, 200)] * 2)
     assert len(seen) == 2 and max(seen) == together
+
+
+def test_out_of_fold_predictions_are_kept_as_parquet(spark):
+    matrix = spark.range(640).selectExpr(
+        "string(id % 20) AS resident_id",
+        "timestamp_ntz'2024-01-01' + make_dt_interval(int(id div 20 * 7)) AS window_start",
+        "window_start + INTERVAL 7 DAYS AS window_end",
+        "double(id % 3) AS x",
+        "int(id % 6 = 0) AS y",
+    )
+    task = WindowTask(window_training_set(matrix, ["x"], ["y"], datetime(2024, 8, 1), 7), "y")
+    unseen = task.fit(TreeSettings(n_trees=1, min_leaf_rows=1)).out_of_fold
+    assert unseen.inputFiles() and all(name.endswith(".parquet") for name in unseen.inputFiles())
+    assert unseen.count() == task.sizes["calibration_size"] > 0
